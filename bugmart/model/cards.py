@@ -18,9 +18,8 @@ from bugmart.model import measures
 from bugmart.model.measure import Measure, other_than, row_count
 from bugmart.model.star import Star
 from bugmart.model.summarize import Levels, summarize
-from bugmart.operators.lookup import lookup
 from bugmart.operators.ranking import top_with_ties
-from bugmart.schema import UNKNOWN_MATCH, USER
+from bugmart.schema import UNKNOWN_MATCH
 
 # The text of the developer card, and what it shows when nobody qualifies.
 DEVELOPER_LABEL = "%s : %d bugs (%s d/bug)"
@@ -32,10 +31,8 @@ def top_developer_card(
 ) -> DataFrame:
     """The ``label`` of the developer who resolved most bugs; then the fastest, then the last name."""
     record = {"bugs": measures.RESOLVED_BY_DEVELOPER, "days": measures.AVG_RESOLUTION_DAYS}
-    developers = lookup(
-        _per_candidate(star, "user_id", record, by, subtotals, request),
-        star.dimension(USER),
-        "user_id",
+    developers = star.with_username(
+        _per_candidate(star, "user_id", record, by, subtotals, request), "user_id"
     )
     standing = F.expr(
         "IF(bugs > 0 AND days IS NOT NULL AND username IS NOT NULL,"

@@ -67,6 +67,10 @@ class Measure(ABC):
         filters = as_filters(conditions)
         return self._map(lambda part: replace(part, filters=part.filters + filters))
 
+    def ignoring(self, *attributes: str) -> Measure:
+        """Set the caller's filter and grouping on ``attributes`` aside, as for a share of a total."""
+        return self._map(lambda part: replace(part, ignored=part.ignored + attributes))
+
     def using(self, **roles: str) -> Measure:
         """Read shared dimensions in the given roles, as in ``using(calendar="updated")``."""
         return self._map(lambda part: replace(part, roles=tuple(roles.items()) + part.roles))
@@ -113,6 +117,7 @@ class Aggregate(Measure):
     distinct: bool = False
     filters: tuple[Filter, ...] = ()
     roles: tuple[tuple[str, str], ...] = ()
+    ignored: tuple[str, ...] = ()
 
     def aggregates(self) -> Iterator[Aggregate]:
         yield self

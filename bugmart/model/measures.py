@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bugmart.model.attributes import CLOSED, FIXED, RESOLVED
 from bugmart.model.measure import Measure, average, distinct_count, other_than, row_count
-from bugmart.schema import UNKNOWN_KEY, UNKNOWN_MATCH
+from bugmart.schema import UNKNOWN_KEY
 
 # Volume.
 ALL_BUGS = distinct_count("bug_id")
@@ -33,11 +33,13 @@ UNCLOSED_BUGS = CURRENT_BUGS.where(resolution_name=other_than(*CLOSED))
 OPEN_CLOSED_RATIO = UNCLOSED_BUGS / CLOSED_BUGS
 AVG_CLOSURE_DAYS = average("age_days").within(is_current=True, resolution_name=CLOSED)
 
-# Trends and versions, over the whole history.
+# Trends and versions, over the whole history. To see fixes per version, group by `version_id`.
 CREATED_TREND = ALL_BUGS.using(calendar="submitted")
 RESOLVED_TREND = ALL_BUGS.where(resolution_name=CLOSED).using(calendar="updated")
-FIXED_IN_VERSION = ALL_BUGS.where(version_name=other_than(UNKNOWN_MATCH)).using(
-    version="version_fixed"
+FIXED_IN_VERSION = (
+    ALL_BUGS.within(version_id=other_than(UNKNOWN_KEY))
+    .ignoring("version_name")
+    .using(version="version_fixed")
 )
 VERSION_FIX_RATIO = FIXED_IN_VERSION / CREATED_TREND
 EVER_FIXED_BUGS = ALL_BUGS.where(resolution_name="fixed")

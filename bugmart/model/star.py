@@ -12,7 +12,7 @@ from bugmart.functions.dates import UNKNOWN_DATE, key_date
 from bugmart.functions.text import match_form
 from bugmart.model.attributes import DERIVED, ROLE_OF
 from bugmart.operators.lookup import Lookup, lookup_all
-from bugmart.schema import CALENDAR, UNKNOWN_MATCH, Dimension
+from bugmart.schema import CALENDAR, UNKNOWN_MATCH, USER, Dimension
 
 _UNKNOWN_DAY = {
     "cal_date": f"DATE '{UNKNOWN_DATE}'",
@@ -66,13 +66,14 @@ class Star:
     def describe(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add the attributes that ``rows`` lacks, from the fact keys that it has.
 
-        Names are in match form. A key without a member reads as the Unknown member.
+        Names are in match form. A key without a member reads as the Unknown member, and a null
+        key, which only an open end has, as null.
         """
         missing = _with_prerequisites(attributes, set(rows.columns))
         looked_up = [name for name in missing if name in ROLE_OF]
         if looked_up:
             rows = self._join_members(rows, looked_up, as_stored=False).withColumns(
-                {name: F.expr(f"coalesce({name}, {_unknown_value(name)})") for name in looked_up}
+                {name: _or_unknown(name) for name in looked_up}
             )
         for name in missing:
             if name in DERIVED:
@@ -83,6 +84,10 @@ class Star:
         """Add dimension attributes exactly as stored, and null for a key without a member."""
         return self._join_members(rows, attributes, as_stored=True)
 
+    def with_username(self, totals: DataFrame, key: str) -> DataFrame:
+        """Add the stored ``username`` to rows that are aggregated per user, so have no hot key."""
+        return totals.join(self.dimension(USER).withColumnRenamed(USER.key, key), key, "left")
+
     def _join_members(self, rows: DataFrame, attributes: Iterable[str], as_stored: bool) -> DataFrame:
         wanted = set(attributes)
         roles = dict.fromkeys(ROLE_OF[name] for name in attributes)
@@ -127,7 +132,8 @@ def _with_prerequisites(attributes: Iterable[str], present: set[str]) -> list[st
     return list(ordered)
 
 
-def _unknown_value(attribute: str) -> str | int:
+def _or_unknown(attribute: str) -> Column:
     role = ROLE_OF[attribute]
     column = role.dimension.columns[role.columns.index(attribute)]
-    return _UNKNOWN_DAY.get(column, f"'{UNKNOWN_MATCH}'")
+    unknown = _UNKNOWN_DAY.get(column, f"'{UNKNOWN_MATCH}'")
+    return F.expr(f"IF({role.key} IS NULL, NULL, coalesce({attribute}, {unknown}))")

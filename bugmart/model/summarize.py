@@ -108,6 +108,7 @@ def _place(
 
     own = resolve(aggregate.filters)
     aside = {item.attribute for item in own if item.overrides and not keep_filters}
+    aside.update(in_role(name, roles) for name in aggregate.ignored)
     scope = _Scope(
         tuple((name, in_role(name, roles)) for name in by if in_role(name, roles) not in aside),
         tuple(item for item in resolve(filters) if item.attribute not in aside),

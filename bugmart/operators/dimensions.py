@@ -145,11 +145,11 @@ def with_date_keys(staged: DataFrame) -> DataFrame:
     )
 
 
-def with_keys(staged: DataFrame, tables: Tables) -> DataFrame:
+def with_keys(staged: DataFrame, tables: Tables, costly: bool = False) -> DataFrame:
     """Replace the names of staged rows by dimension keys, and add their date keys.
 
     Of several matching members the smallest key wins. A name without a member gets the Unknown
-    key and counts in ``missed_lookups``.
+    key and counts in ``missed_lookups``. ``costly`` is as in ``lookup_all``.
     """
     keys = {
         dimension: table.groupBy(*map(match_form, dimension.columns)).agg(F.min(dimension.key))
@@ -162,7 +162,7 @@ def with_keys(staged: DataFrame, tables: Tables) -> DataFrame:
     matchable = with_date_keys(staged).withColumns({name: match_form(name) for name in NAME_COLUMNS})
     misses = " + ".join(f"int({key} IS NULL)" for key in NAME_KEYS)
     return (
-        lookup_all(matchable, lookups)
+        lookup_all(matchable, lookups, costly=costly)
         .withColumn("missed_lookups", F.expr(misses))
         .fillna(UNKNOWN_KEY, list(NAME_KEYS))
         .drop(*NAME_COLUMNS)

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bugmart.storage import materialize
+
 HOT_KEY_SHARE = 0.001
 
 
@@ -23,14 +25,19 @@ def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> Da
     return lookup_all(rows, [Lookup(table, on)], how)
 
 
-def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
+def lookup_all(
+    rows: DataFrame, lookups: Sequence[Lookup], how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join ``rows`` to several tables; ``how`` is left, inner, left_semi or left_anti.
 
     A table within the session's broadcast threshold is broadcast. A larger one is shuffled, and
     the rows of its hot keys (the unassigned user, a reporting robot) are spread over all tasks.
-    One pass over the key columns finds the hot keys of all large tables.
+    One pass over the key columns finds the hot keys of all large tables; rows that are ``costly``
+    to compute are stored first, so that this pass does not repeat the work.
     """
     large = {n: item.on for n, item in enumerate(lookups) if not fits_broadcast(item.table)}
+    if large and costly:
+        rows = materialize(rows)
     hot_keys = dict(zip(large, _hot_key_hashes(rows, list(large.values()))))
     for n, (table, on) in enumerate(lookups):
         if n in large:

@@ -13,7 +13,7 @@ KEY_LANES = 1 << 16
 
 
 def number_rows(
-    rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str]
+    rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group 1, 2, 3... in ``order``, even if one group holds them all.
 

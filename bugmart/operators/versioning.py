@@ -42,6 +42,37 @@ def backfill(staged: DataFrame) -> DataFrame:
     )
 
 
+def runs(versions: DataFrame, *columns: str) -> DataFrame:
+    """The first version of each longest stretch in which a bug's ``columns`` do not change.
+
+    ``run_no`` numbers a bug's runs, ``merged_versions`` counts a run's versions,
+    ``last_seen_date_id`` is the start of its last one and ``next_run_on`` the next run's first day.
+    """
+    by_start = timeline()
+    whole_bug = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = F.expr(f"struct({', '.join(columns)})")
+    firsts = versions.withColumns(
+        {
+            "_unchanged": F.lag(state).over(by_start).eqNullSafe(state),
+            "_version_no": F.row_number().over(by_start),
+            "_previous_start": F.lag("start_date_id").over(by_start),
+            "_after_last_no": F.count("*").over(whole_bug) + 1,
+            "_last_start": F.max("start_date_id").over(whole_bug),
+        }
+    ).where("NOT _unchanged")
+
+    def of_next_run(column: str, after_last: str) -> Column:
+        return F.coalesce(F.lead(column).over(by_start), after_last)
+
+    return firsts.select(
+        *versions.columns,
+        F.row_number().over(by_start).alias("run_no"),
+        (of_next_run("_version_no", "_after_last_no") - F.col("_version_no")).alias("merged_versions"),
+        of_next_run("_previous_start", "_last_start").alias("last_seen_date_id"),
+        F.lead(key_date("start_date_id")).over(by_start).alias("next_run_on"),
+    )
+
+
 def apply_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Add one snapshot that is later than the whole history.
 

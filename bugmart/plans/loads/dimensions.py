@@ -87,7 +87,7 @@ def merge_calendar(spark: SparkSession, data_dir: str, output_dir: str | None =
 def lookup_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn staged names and dates into keys of the dimensions as stored; a miss gives key 0."""
     tables = {dimension: read_dimension(spark, data_dir, dimension) for dimension in NAME_DIMENSIONS}
-    return with_keys(stage_dump_rows(spark, data_dir), tables).selectExpr(
+    return with_keys(stage_dump_rows(spark, data_dir), tables, costly=True).selectExpr(
         "bug_id", "start_date_id", "date_submitted_id", "date_updated_id", *NAME_KEYS, "missed_lookups"
     )
 

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from bugmart.functions.text import sql_list
 from bugmart.operators.csv_records import records_from_lines, records_from_texts
 from bugmart.operators.lookup import lookup
+from bugmart.sources.feed import file_stream
 
 DUMP_PREFIX = "tracker-dump-"
 DUMP_SUFFIX = ".csv"
@@ -82,11 +84,11 @@ class DumpFolder:
         )
         return records_from_texts(self._with_arrivals(files))
 
-    def watch(self, files_per_batch: int) -> DataFrame:
+    def watch(self, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the ``file_name`` of each newly arrived file that has content."""
-        return _names(self._files(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")))
+        return _names(self._files(file_stream(self.spark, files_per_batch)))
 
-    def _files(self, reader) -> DataFrame:
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.load(self.path, "binaryFile", _FILE_SCHEMA, pathGlobFilter=self.pattern)
 
     def _with_arrivals(self, rows: DataFrame) -> DataFrame:

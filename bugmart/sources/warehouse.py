@@ -8,7 +8,6 @@ and leaves the settled history alone.
 
 from __future__ import annotations
 
-import datetime
 import hashlib
 import re
 from functools import partial, reduce
@@ -48,9 +47,9 @@ INHERITED_FACTS = "inherited_facts"
 _FACT_FILES = f"{FACT_TABLE}_revisions"
 
 
-def history_period(day: datetime.date) -> int:
-    """The first period of a history that can hold rows still valid on ``day``."""
-    return day.year * 100 + day.month
+def history_period(date_key: int) -> int:
+    """The first period of a history that can hold rows still valid on a given day."""
+    return date_key // 100
 
 
 def is_warehouse(spark: SparkSession, location: str) -> bool:
