@@ -76,14 +76,19 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
         .drop("span")
         .union(rejoined)
         .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-        .where("line != ''")
     )
-    headers = records.groupBy("file_name").agg(
-        F.min("place").alias("header_place"), _positions(F.min_by("line", "place")).alias("positions")
+    headers = (
+        records.groupBy("file_name")
+        .agg(F.expr("min(struct(line = '' AS is_blank, place, line)) AS header"))
+        .select(
+            "file_name",
+            F.col("header.place").alias("header_place"),
+            _positions(F.col("header.line")).alias("positions"),
+        )
     )
     return _pick_fields(
         lookup(records, materialize(headers), "file_name").withColumn(
-            "record", F.expr("IF(place = header_place, NULL, line)")
+            "record", F.expr("IF(place = header_place OR line = '', NULL, line)")
         )
     )
 

@@ -24,6 +24,11 @@ def timeline(start: str = "start_date_id") -> WindowSpec:
     return Window.partitionBy("bug_id").orderBy(start)
 
 
+def next_known(expression: str, bug: str = "bug_id") -> Column:
+    """The first value of a SQL expression that is not null among a bug's later starts."""
+    return F.expr(f"lead({expression}) IGNORE NULLS OVER (PARTITION BY {bug} ORDER BY start_date_id)")
+
+
 def valid_until(rows: DataFrame, next_start: Column) -> DataFrame:
     """End each row the day before the date ``next_start``; where that is null, it is current."""
     return (
@@ -118,12 +123,8 @@ def merged_starts(history: DataFrame, staged: DataFrame) -> DataFrame:
     """
     stored = history.selectExpr(*VERSION_KEY, "bug_fact_key", "false AS is_new")
     new = staged.select("bug_id", date_key("snapshot_date"), F.lit(None), F.lit(True))
-    latest_first = ("bug_id", F.desc("start_date_id"))
-    later = (
-        Window.partitionBy("_lane", "bug_id")
-        .orderBy(F.desc("start_date_id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    # A bug lies within one lane, so its window shares the shuffle and sort that number the lanes.
+    bug = "_lane, bug_id"
     return (
         stored.union(new)
         .groupBy(*VERSION_KEY)
@@ -133,9 +134,9 @@ def merged_starts(history: DataFrame, staged: DataFrame) -> DataFrame:
             *VERSION_KEY,
             "stored_key",
             "is_new",
-            F.min("_day").over(later).alias("next_start"),
-            F.min(F.expr("IF(is_new, start_date_id, NULL)")).over(later).alias("_closed_by"),
-            lane_key("_lane", latest_first).alias("key_offset"),
+            next_known("_day", bug).alias("next_start"),
+            next_known("IF(is_new, start_date_id, NULL)", bug).alias("_closed_by"),
+            lane_key("_lane", VERSION_KEY).alias("key_offset"),
         )
         .where("is_new OR _closed_by IS NOT NULL")
     )

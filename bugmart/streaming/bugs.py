@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import date_key, key_before
 from bugmart.operators.ranking import greatest_row
 from bugmart.operators.staging import collapse, dated, sound_rows
-from bugmart.operators.versioning import valid_until
+from bugmart.operators.versioning import next_known, valid_until
 from bugmart.schema import STAGED_TYPES, ddl
 from bugmart.sources.revisions import RevisedTable
 from bugmart.sources.warehouse import HISTORY_PERIOD, history_period
@@ -42,15 +42,11 @@ class HistorySink(Sink):
                 "start_date_id": date_key("snapshot_date"),
             }
         )
-        later = (
-            Window.partitionBy("bug_id")
-            .orderBy(F.desc("snapshot_date"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        stands = F.isnull("fault")
+        next_version = next_known("IF(fault IS NULL, snapshot_date, NULL)")
         # A marker ends at once, so that it settles into the history with its month.
-        next_start = F.when(stands, F.min(F.when(stands, F.col("snapshot_date"))).over(later))
-        history = valid_until(versions, next_start.otherwise(F.col("snapshot_date")))
+        history = valid_until(
+            versions, F.when(F.isnull("fault"), next_version).otherwise(F.col("snapshot_date"))
+        )
         self._history.replace(history.selectExpr(*self.TYPES), since)
 
     def read(self) -> DataFrame:

@@ -37,7 +37,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
+        columns = list(zip(expected.columns, types))
+        assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
 
 
