@@ -33,17 +33,15 @@ def format_timestamp(timestamp: Column) -> Column:
     return F.substring_index(timestamp.cast("string"), ".", 1)
 
 
-def date_in_name(file_name: Column | str) -> Column:
-    """The first text in a file name that is shaped like a date; empty if there is none."""
-    return F.regexp_extract(file_name, _DAY, 0)
+def is_dated(file_name: Column | str) -> Column:
+    """Whether a file name holds text that is shaped like a date."""
+    return F.rlike(file_name, F.lit(_DAY))
 
 
 def snapshot_date(file_name: Column | str, fetched_at: Column) -> Column:
-    """The date in a file's name, or its day of arrival without one. Null for an impossible date."""
-    written = date_in_name(file_name)
-    return F.when(written == "", fetched_at.cast("date")).when(
-        written >= "0001", written.try_cast("date")
-    )
+    """The first date in a file's name, or else its day of arrival. Null for an impossible date."""
+    written = F.regexp_extract(file_name, f"(?=0000){_DAY}|({_DAY})", 1).try_cast("date")
+    return F.when(is_dated(file_name), written).otherwise(fetched_at.cast("date"))
 
 
 def date_key(day: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bugmart.functions.dates import date_in_name
+from bugmart.functions.dates import is_dated
 from bugmart.operators.ranking import greatest_row
 from bugmart.operators.staging import accepted, clean_rows, collapse
 from bugmart.schema import STAGED_KEY
@@ -29,7 +29,7 @@ def file_verdicts(bugs: DataFrame) -> DataFrame:
         ),
         F.expr("sum(IF(is_record, raw_rows, 0)) AS record_count"),
     )
-    bad_date = F.isnull("snapshot_date") & (date_in_name("file_name") != "")
+    bad_date = F.isnull("snapshot_date") & is_dated("file_name")
     verdict = F.when(bad_date, "bad_date").otherwise(F.col("content"))
     return files.select("file_name", "snapshot_date", verdict.alias("verdict"), "record_count")
 

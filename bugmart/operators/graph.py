@@ -1,7 +1,7 @@
 """Graph algorithms on a table of links with the columns ``src`` and ``dst``.
 
-Each step's result is written to shared storage, so a lost executor costs one step and the plan
-does not grow with the number of steps.
+Results are written to shared storage along the way, so a lost executor costs a few steps at most
+and the plan does not grow with the number of steps.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from bugmart.storage import materialize
 LINKS_PER_SHARD = 100_000
 STEPS_PER_WRITE = 5
 
-_BOTH_WAYS = "inline(array(struct(src AS node, dst AS other), struct(dst AS node, src AS other)))"
+_BOTH_WAYS = "stack(2, src, dst, true, dst, src, false) AS (node, other, leaves)"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,18 +29,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     connected component analysis", 2020): nodes that pick the same neighbour by a hash become one.
     It shrinks geometrically, so even a long chain takes a logarithmic number of steps.
     """
-    pairs = materialize(_undirected(links, "src", "dst"))
-    remaining = pairs.where("src != dst")
+    remaining = materialize(_undirected(links, "src", "dst"))
     merges: list[DataFrame] = []
-    while not remaining.isEmpty():
+    while not (merges and remaining.isEmpty()):
         merges.append(materialize(_pick_neighbours(remaining, step=len(merges))))
         ends = [Lookup(merges[-1].toDF(end, f"new_{end}"), [end]) for end in ("src", "dst")]
         renamed = lookup_all(remaining, ends).where("new_src != new_dst")
         remaining = materialize(_undirected(renamed, "new_src", "new_dst"))
 
     # Going backwards joins each step only to the smaller one after it.
-    nodes = pairs.selectExpr(_BOTH_WAYS).selectExpr("node", "node AS label").distinct()
-    labels = reduce(lambda later, earlier: _follow(earlier, later), reversed([nodes, *merges]))
+    labels = reduce(_follow, reversed(merges))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -48,19 +46,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Each ``node`` with its ``links_in``, ``links_out`` and PageRank ``score`` after ``steps`` steps.
+    """Each ``node`` with its ``links_in``, ``links_out`` and PageRank ``score`` after some steps.
 
     Repeated links weigh more. Scores start equal, and a node without a way out spreads its score
     over all nodes.
 
-    Whatever does not follow a link in a step is shared out evenly, so the scores are a weighted
-    sum of the walks of each length from an even start. The walks need no graph-wide total between
-    steps, and the weights follow from one total per length at the end.
+    Whatever does not follow a link goes to a pool, of which every node owns an equal part. The
+    pool is treated as one more node, so a step is one join and one sum, and needs no total.
     """
     weighted = materialize(links.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    ends = "inline(array(struct(src AS node, true AS leaves), struct(dst AS node, false AS leaves)))"
     nodes = materialize(
-        weighted.selectExpr(ends, "weight")
+        weighted.selectExpr(_BOTH_WAYS, "weight")
         .groupBy("node")
         .agg(
             F.expr("sum(IF(leaves, 0, weight)) AS links_in"),
@@ -68,17 +64,24 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
             F.expr(f"count_if(leaves) div {LINKS_PER_SHARD} + 1 AS shards"),
         )
     )
-    walks = _walks(nodes, _routes(weighted, nodes, damping), steps)
-
-    totals = dict(walks.groupBy("length").agg(F.sum("mass")).collect())
-    even_shares: list[float] = []
-    for _ in range(steps + 1):
-        walking = sum(share * totals.get(age + 1, 0.0) for age, share in enumerate(even_shares))
-        even_shares.insert(0, (1 - walking) / totals.get(0, 1.0))
-    scores = walks.groupBy("node").agg(
-        F.sum(F.get(F.lit(even_shares), "length") * F.col("mass")).alias("score")
+    size = max(nodes.count(), 1)
+    pool = ("bigint(NULL) AS node", f"{size // LINKS_PER_SHARD + 1}L AS shards")
+    routes = materialize(_routes(weighted, nodes, size, pool, damping))
+
+    masses = links.sparkSession.range(1, numPartitions=1).selectExpr(*pool, "1D AS mass")
+    for step in range(1, steps + 1):
+        masses = (
+            masses.selectExpr("node AS holder", "mass", "explode(sequence(0, shards - 1)) AS part")
+            .join(routes, F.expr("holder <=> src AND part = shard"))
+            .groupBy("node", "shards")
+            .agg(F.expr("sum(mass * share) AS mass"))
+        )
+        if step % STEPS_PER_WRITE == 0 or step == steps:
+            masses = materialize(masses)
+    pooled = masses.where("node IS NULL").select("mass").scalar()
+    return nodes.join(masses, "node", "left").select(
+        "node", "links_in", "links_out", (F.zeroifnull("mass") + pooled / size).alias("score")
     )
-    return nodes.drop("shards").join(scores, "node")
 
 
 def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -89,50 +92,40 @@ def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
 def _pick_neighbours(pairs: DataFrame, step: int) -> DataFrame:
     """The neighbour with the least hash, as each node's new ``label``.
 
-    On odd steps a node can pick itself, which guarantees progress. On even steps it cannot, which
-    folds all the leaves around a hub at once.
+    On odd steps a node can pick itself, which guarantees progress. On even steps it does so only
+    without a neighbour, which folds all the leaves around a hub at once.
     """
-    pick = f"min_by(other, xxhash64(other, {step}))"
+    pick = f"coalesce(min_by(other, IF(other = node, NULL, xxhash64(other, {step}))), node)"
     if step % 2:
         pick = f"IF(xxhash64(node, {step}) < min(xxhash64(other, {step})), node, {pick})"
     return pairs.selectExpr(_BOTH_WAYS).groupBy("node").agg(F.expr(pick).alias("label"))
 
 
-def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     followed = lookup(earlier, later.toDF("label", "final"), "label")
     return materialize(followed.selectExpr("node", "coalesce(final, label) AS label"))
 
 
-def _routes(weighted: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share of a node's mass that each link carries. A hub's links are dealt into shards."""
-    ends = [
-        Lookup(nodes.selectExpr("node AS src", "links_out", "shards AS src_shards"), ["src"]),
-        Lookup(nodes.selectExpr("node AS dst", "shards"), ["dst"]),
-    ]
-    return materialize(
-        lookup_all(weighted, ends).selectExpr(
-            "src",
-            "pmod(xxhash64(dst), src_shards) AS shard",
-            f"{damping!r}D * weight / links_out AS share",
-            "dst AS node",
-            "shards",
-        )
-    )
-
+def _routes(
+    weighted: DataFrame, nodes: DataFrame, size: int, pool: tuple[str, str], damping: float
+) -> DataFrame:
+    """The ``share`` of its mass that each ``src`` passes to a ``node``; null stands for the pool.
 
-def _walks(nodes: DataFrame, routes: DataFrame, steps: int) -> DataFrame:
-    """The ``mass`` that reaches each node over walks of each ``length``, from 1 on every node."""
-    reached = nodes.selectExpr("node", "shards", "1.0D AS mass", "0 AS length")
-    stored, pending = [reached], []
-    for length in range(1, steps + 1):
-        reached = (
-            reached.selectExpr("node AS src", "mass", "explode(sequence(0L, shards - 1)) AS shard")
-            .join(routes, ["src", "shard"])
-            .groupBy("node", "shards")
-            .agg(F.expr("sum(mass * share) AS mass"), F.expr(f"{length} AS length"))
-        )
-        pending.append(reached)
-        if len(pending) == STEPS_PER_WRITE or length == steps:
-            stored.append(materialize(reduce(DataFrame.union, pending)))
-            reached, pending = stored[-1].where(f"length = {length}"), []
-    return reduce(DataFrame.union, stored)
+    The routes out of a hub are dealt into shards, and each route knows its target's ``shards``.
+    """
+    senders = nodes.selectExpr("node AS src", "links_out", "shards AS src_shards")
+    ends = [Lookup(senders, ["src"]), Lookup(nodes.selectExpr("node AS dst", "shards"), ["dst"])]
+    along_links = lookup_all(weighted, ends).selectExpr(
+        "src", "src_shards", "dst AS node", "shards", f"{damping}D * weight / links_out AS share"
+    )
+    into_pool = senders.selectExpr("src", "src_shards", *pool, f"IF(links_out = 0, 1, 1 - {damping}D)")
+    from_nodes = along_links.union(into_pool)
+    from_pool = (
+        from_nodes.groupBy("node", "shards")
+        .agg(F.sum("share") / size)
+        .toDF("target", "target_shards", "share")
+        .selectExpr(*pool, "*")
+    )
+    return from_nodes.union(from_pool).selectExpr(
+        "src", "pmod(xxhash64(node), src_shards) AS shard", "share", "node", "shards"
+    )

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bugmart.operators.sizing import fits_broadcast
 from bugmart.storage import materialize
 
 HOT_KEY_SHARE = 0.001
@@ -47,16 +48,6 @@ def lookup_all(
     return rows
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's size estimate, which comes from file sizes and costs no job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
     """For each key, at most ``1 / HOT_KEY_SHARE`` hashes that include all its hot values."""
     if not keys:

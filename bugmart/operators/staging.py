@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bugmart.functions.dates import parse_timestamp, snapshot_date
 from bugmart.functions.text import MISSING_MARKERS, names_where, present
 from bugmart.operators.lookup import lookup
+from bugmart.operators.sizing import spread
 from bugmart.schema import DATE_FIELDS, FIELDS, STAGED_KEY, STAGED_VALUES, TEXT_FIELDS, UNKNOWN
 
 _TOO_LONG = {field.raw: f"length({field.raw}) > {field.limit}" for field in TEXT_FIELDS}
@@ -17,7 +18,12 @@ _TOO_LONG = {field.raw: f"length({field.raw}) > {field.limit}" for field in TEXT
 
 def stage_rows(raw: DataFrame) -> DataFrame:
     """Clean raw rows, count repeats once and leave out faulty and conflicting rows."""
-    return accepted(collapse(clean_rows(raw)))
+    return accepted(screen(raw))
+
+
+def screen(raw: DataFrame) -> DataFrame:
+    """Clean raw rows and ``collapse`` them."""
+    return collapse(clean_rows(spread(raw)))
 
 
 def dated(raw: DataFrame) -> DataFrame:
@@ -82,21 +88,6 @@ def conflicts(collapsed: DataFrame) -> DataFrame:
     return collapsed.where("NOT agree").select(*STAGED_KEY)
 
 
-def rows_sharing_a_key(raw: DataFrame) -> DataFrame:
-    """The raw rows that are not alone with their snapshot date and bug.
-
-    Only these can conflict, and finding them takes no more than the key columns.
-    """
-    rows = dated(raw)
-    repeated = rows.groupBy(*STAGED_KEY).count().where("count > 1").drop("count")
-    return lookup(rows, repeated, *STAGED_KEY, how="left_semi").select(*raw.columns)
-
-
-def conflicting_keys(raw: DataFrame) -> DataFrame:
-    """The ``conflicts`` among raw rows, for callers that do not need the staged rows as well."""
-    return conflicts(collapse(clean_rows(rows_sharing_a_key(raw))))
-
-
 def rejected_rows(raw: DataFrame, conflicting: DataFrame) -> DataFrame:
     """The raw rows that staging leaves out, whole, with ``reason`` and ``long_columns``.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugmart.functions.dates import date_in_name
+from bugmart.functions.dates import is_dated
 from bugmart.operators.csv_records import records_from_texts
 from bugmart.operators.file_checks import bugs_per_file, file_verdicts
 from bugmart.operators.numbering import number_rows
+from bugmart.operators.sizing import spread
 from bugmart.operators.staging import dated
 from bugmart.sources.dump_folder import is_dump
 from bugmart.sources.tables import read_table
@@ -17,7 +18,7 @@ from bugmart.sources.tables import read_table
 def catalog_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell snapshots from other files, date every file and put the snapshots in load order."""
     date_source = (
-        F.when(date_in_name("file_name") == "", "fetched")
+        F.when(~is_dated("file_name"), "fetched")
         .when(F.isnull("snapshot_date"), "impossible")
         .otherwise("name")
     )
@@ -45,4 +46,4 @@ def validate_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ``too_long``, ``conflict`` (two different records of one bug) and ``ok``.
     """
     files = read_table(spark, data_dir, "dump_files").where(is_dump(F.col("file_name")))
-    return file_verdicts(bugs_per_file(records_from_texts(files)))
+    return file_verdicts(bugs_per_file(records_from_texts(spread(files))))

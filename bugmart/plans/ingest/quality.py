@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.dates import parse_timestamp
 from bugmart.functions.text import names_where, present
-from bugmart.operators.staging import rows_sharing_a_key, sound_rows
+from bugmart.operators.sizing import spread
+from bugmart.operators.staging import sound_rows
 from bugmart.schema import DATE_FIELDS, FIELDS, STAGED_KEY, STAGED_VALUES, Field
 from bugmart.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def check_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_bug_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bugs with differing rows in one snapshot, and name the columns in which they differ."""
     variants = (
-        sound_rows(rows_sharing_a_key(read_table(spark, data_dir, "dump_rows")))
+        sound_rows(spread(read_table(spark, data_dir, "dump_rows")))
         .groupBy(*STAGED_KEY, *STAGED_VALUES)
         .agg(F.count("*").alias("copies"))
     )

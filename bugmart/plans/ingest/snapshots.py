@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bugmart.functions.dates import date_key, key_date, monday_of, weeks_between
 from bugmart.functions.text import match_form, names_where
 from bugmart.operators.ranking import top_with_ties
-from bugmart.operators.staging import clean_rows, collapse, dated
+from bugmart.operators.staging import dated, screen
 from bugmart.operators.versioning import VERSION_KEY, timeline
 from bugmart.plans.ingest.staging import stage_dump_rows
 from bugmart.schema import STAGED_KEY, STAGED_VALUES, TEXT_FIELDS, UNKNOWN_MATCH
@@ -115,7 +115,7 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     Inserted rows are split further into those that follow an earlier version of their bug, those
     that replace a stored one, and those that are a bug's first.
     """
-    waiting = collapse(clean_rows(read_table(spark, data_dir, "dump_rows"))).select(
+    waiting = screen(read_table(spark, data_dir, "dump_rows")).select(
         *STAGED_KEY, date_key("snapshot_date").alias("start_date_id"), "raw_rows", "sound_rows", "agree"
     )
     stored = read_star(spark, data_dir).facts.select(*VERSION_KEY).distinct()

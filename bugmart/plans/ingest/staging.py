@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bugmart.operators.staging import conflicting_keys, rejected_rows, stage_rows
+from bugmart.operators.staging import conflicts, rejected_rows, screen, stage_rows
 from bugmart.sources.revisions import publish
 from bugmart.sources.staging_export import read_staging_files, write_staging_files
 from bugmart.sources.tables import read_table
@@ -29,7 +29,7 @@ def quarantine_dump_rows(
     The rows are written whole with their reason, in place of the previous quarantine.
     """
     raw = read_table(spark, data_dir, "dump_rows")
-    rejected = rejected_rows(raw, materialize(conflicting_keys(raw)))
+    rejected = rejected_rows(raw, materialize(conflicts(screen(raw))))
     return publish(rejected, "quarantine", output_dir).select(
         "file_name", "fetched_at", "bug_id", "reason", "long_columns", "summary"
     )

@@ -7,17 +7,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bugmart.functions.dates import date_key
 from bugmart.functions.numbers import percent_label
 from bugmart.functions.text import match_form
 from bugmart.model.attributes import RESOLVED
 from bugmart.operators.dimensions import with_date_keys
 from bugmart.operators.ranking import greatest_row
+from bugmart.operators.staging import accepted, clean_rows, collapse, dated, stage_rows
 from bugmart.operators.versioning import VERSION_KEY, apply_snapshot, backfill
 from bugmart.plans.ingest.staging import stage_dump_rows
 from bugmart.schema import FACT_TABLE, STAGED_KEY
 from bugmart.sources.revisions import publish
-from bugmart.sources.tables import read_star
-from bugmart.storage import materialized
+from bugmart.sources.tables import read_star, read_table
+from bugmart.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -31,16 +33,9 @@ def scd2_apply_snapshot(
     of its rows are left null; ``weekly_load`` is the job that also maintains the dimensions.
     """
     facts = read_star(spark, data_dir).facts
-    last_start = facts.select(F.coalesce(F.max("start_date_id"), F.lit(0))).scalar()
-    later = (
-        with_date_keys(stage_dump_rows(spark, data_dir))
-        .where(F.col("start_date_id") > last_start)
-        .select(*VERSION_KEY, "summary", "date_submitted_id", "date_updated_id")
-    )
-    with materialized(later) as waiting:
-        next_start = waiting.select(F.min("start_date_id")).scalar()
-        snapshot = waiting.where(F.col("start_date_id") == next_start)
-        history = publish(apply_snapshot(facts, snapshot), FACT_TABLE, output_dir)
+    snapshot = with_date_keys(_next_snapshot(read_table(spark, data_dir, "dump_rows"), facts))
+    versions = snapshot.select(*VERSION_KEY, "summary", "date_submitted_id", "date_updated_id")
+    history = publish(apply_snapshot(facts, versions), FACT_TABLE, output_dir)
     counts = history.selectExpr("count_if(action = 'closed')", "count_if(action = 'inserted')")
     logger.info("%d rows closed, %d inserted.", *counts.collect()[0])
     return history.selectExpr(
@@ -93,3 +88,16 @@ def correction_rate_from_dumps(
         .withColumn("rate_label", percent_label(F.col("correction_rate")))
     )
     return publish(report, "correction_rate", output_dir)
+
+
+def _next_snapshot(raw: DataFrame, facts: DataFrame) -> DataFrame:
+    """Stage only the first date after the stored starts, or the next if all its rows are rejected."""
+    last_start = facts.select(F.zeroifnull(F.max("start_date_id"))).scalar()
+    files = raw.selectExpr("file_name", "date(fetched_at) AS fetched_at").distinct()
+    later = F.when(date_key("snapshot_date") > last_start, F.col("snapshot_date"))
+    for day in sorted(day for (day,) in dated(files).select(later).distinct().collect() if day):
+        rows = dated(raw).where(f"snapshot_date = DATE '{day}'").drop("snapshot_date")
+        staged = materialize(accepted(collapse(clean_rows(rows))))
+        if not staged.isEmpty():
+            return staged
+    return stage_rows(raw.where("false"))

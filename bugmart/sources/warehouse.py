@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +44,7 @@ AUDIT_TYPES = {"action": "string", "file_name": "string"}
 # The counter that holds the greatest fact key taken over from a stored warehouse.
 INHERITED_FACTS = "inherited_facts"
 
+_CREATED = "created"
 _FACT_FILES = f"{FACT_TABLE}_revisions"
 
 
@@ -73,22 +74,26 @@ class Warehouse:
         return f"{self.location}/generation-{self._generation}"
 
     def create(self, stored: Star | None = None) -> Warehouse:
-        """Create what is absent, take over ``stored`` unless there are facts, and add key 0.
+        """Create the database and tables that are absent, and fill a new warehouse.
 
-        Every step skips what is already there, so this also reopens or completes a warehouse.
+        A new warehouse takes over the rows of ``stored``, and each dimension that lacks key 0
+        gets its Unknown member. Calling this again reopens the warehouse, or completes it after a
+        failure, and changes nothing else.
         """
         make_folder(self.spark, self.folder)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_list([self.location])}"
         )
-        for dimension in DIMENSIONS:
-            self._create_table(dimension.table, ddl(WAREHOUSE_TYPES[dimension.table]))
-        self._create_table(
-            _FACT_FILES, self._facts.schema, "PARTITIONED BY (revision string, period int)"
-        )
-        if stored is not None and not self._facts.exists():
-            self._take_over(stored)
-        self._add_unknown_members()
+        is_new = not self.counter(_CREATED)
+        steps = [partial(self._create_dimension, each, stored, is_new) for each in DIMENSIONS]
+        if is_new and stored:
+            steps.append(partial(self._reserve_keys, stored.facts))
+        by_period = "PARTITIONED BY (revision string, period int)"
+        steps.append(partial(self._create_table, _FACT_FILES, self._facts.schema, by_period))
+        side_by_side(self.spark, *steps)
+        if is_new and stored:
+            self._facts.replace(stored.facts)
+        self.record(_CREATED, 1)
         self._show_facts()
         return self
 
@@ -115,13 +120,9 @@ class Warehouse:
         schema = ddl(WAREHOUSE_TYPES[dimension.table])
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{dimension.table}")
 
-    def add_members(self, additions: dict[Dimension, DataFrame]) -> None:
-        """Append rows to several dimensions at the same time."""
-        writes = (
-            partial(rows.write.insertInto, f"{self.database}.{dimension.table}")
-            for dimension, rows in additions.items()
-        )
-        side_by_side(self.spark, *writes)
+    def add_members(self, dimension: Dimension, rows: DataFrame) -> None:
+        """Append rows to a dimension."""
+        rows.write.insertInto(f"{self.database}.{dimension.table}")
 
     def facts(self, since: int = FIRST_PERIOD) -> DataFrame:
         """The facts of the period ``since`` and later, with their audit columns."""
@@ -160,40 +161,28 @@ class Warehouse:
             f" USING parquet {layout} LOCATION {sql_list([folder])}"
         )
 
-    def _take_over(self, stored: Star) -> None:
-        self.add_members(
-            {
-                dimension: stored.dimension(dimension).join(
-                    self.dimension(dimension), dimension.key, "left_anti"
-                )
-                for dimension in DIMENSIONS
-            }
-        )
-        # Stored facts can point to erased members, whose keys must not go to new ones.
+    def _create_dimension(self, dimension: Dimension, stored: Star | None, fill: bool) -> None:
+        self._create_table(dimension.table, ddl(WAREHOUSE_TYPES[dimension.table]))
+        if not fill:
+            return
+        rows = unknown_member(self.spark, dimension)
+        if stored:
+            members = stored.dimension(dimension)
+            lacks_unknown = members.where(f"{dimension.key} = {UNKNOWN_KEY}").isEmpty()
+            rows = members.union(rows) if lacks_unknown else members
+        if find(self.spark, f"{self.folder}/{dimension.table}", "*.parquet"):
+            rows = rows.join(self.dimension(dimension), dimension.key, "left_anti")
+        self.add_members(dimension, rows)
+
+    def _reserve_keys(self, facts: DataFrame) -> None:
+        """Keep new rows off the keys that stored facts use, including those of erased members."""
         keys = {
             dimension.table: ", ".join(role.key for role in roles_of(dimension))
             for dimension in NAME_DIMENSIONS
         } | dict.fromkeys((FACT_TABLE, INHERITED_FACTS), "bug_fact_key")
         greatest = (f"max(greatest({columns}, 0))" for columns in keys.values())
-        for name, value in zip(keys, stored.facts.selectExpr(*greatest).collect()[0]):
+        for name, value in zip(keys, facts.selectExpr(*greatest).collect()[0]):
             self.record(name, value or 0)
-        self._facts.replace(stored.facts)
-
-    def _add_unknown_members(self) -> None:
-        unknown_rows = (
-            self.dimension(dimension)
-            .where(f"{dimension.key} = {UNKNOWN_KEY}")
-            .selectExpr(f"'{dimension.name}' AS name")
-            for dimension in DIMENSIONS
-        )
-        seeded = {row.name for row in reduce(DataFrame.union, unknown_rows).collect()}
-        self.add_members(
-            {
-                dimension: unknown_member(self.spark, dimension)
-                for dimension in DIMENSIONS
-                if dimension.name not in seeded
-            }
-        )
 
     def _show_facts(self) -> None:
         """Point the catalog's fact table at the live partitions, in a single statement."""

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -38,16 +40,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for the length of a ``with`` block; the files are removed after it."""
-    folder = new_folder(rows.sparkSession, "scratch")
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """A ``materialize`` whose files are removed when the ``with`` block ends."""
+    folder = new_folder(spark, "scratch")
     try:
-        yield _write_and_read(rows, folder)
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        filesystem, path = _resolve(rows.sparkSession, folder)
+        filesystem, path = _resolve(spark, folder)
         filesystem.delete(path, True)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once and kept for the length of a ``with`` block."""
+    with scratch(rows.sparkSession) as keep:
+        yield keep(rows)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob, relative to it and sorted."""
     filesystem, path = _resolve(spark, f"{folder}/{pattern}")

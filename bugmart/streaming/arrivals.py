@@ -22,6 +22,8 @@ class ArrivalMonitor(Sink):
     A batch reads and rewrites these only from its earliest snapshot on.
     """
 
+    COLUMNS = ("file_name", "fetched_at", "bug_id")
+
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Row counts add up, so they carry the batch that they include and are written last.
         if not self._counts.read().where(F.col("batch_id") >= batch_id).isEmpty():

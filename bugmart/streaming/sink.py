@@ -17,7 +17,12 @@ from bugmart.sources.revisions import RevisedTable
 
 
 class Sink(ABC):
-    """A streaming job whose tables and progress are kept under ``location``."""
+    """A streaming job whose tables and progress are kept under ``location``.
+
+    ``COLUMNS`` are those that it needs. Spark cannot see into ``add_batch`` to prune the others.
+    """
+
+    COLUMNS: tuple[str, ...] = ("*",)
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -27,7 +32,8 @@ class Sink(ABC):
         """Consume ``stream`` at an interval such as ``"1 hour"``, or else just what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.add_batch)
+            stream.select(*self.COLUMNS)
+            .writeStream.foreachBatch(self.add_batch)
             .option("checkpointLocation", f"{self.location}/progress")
             .trigger(**trigger)
             .start()

@@ -21,6 +21,8 @@ class NewUsersSink(Sink):
     fetched can still move back, so that is logged apart.
     """
 
+    COLUMNS = ("fetched_at", *(field.raw for field in _USER_FIELDS))
+
     def __init__(self, spark: SparkSession, location: str, stored: DataFrame) -> None:
         super().__init__(spark, location)
         self._stored_names = stored.select(match_form("username").alias("match_name"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 
-from bugmart.operators.staging import conflicting_keys, rejected_rows, stage_rows
+from bugmart.operators.staging import conflicts, rejected_rows, screen, stage_rows
 from bugmart.plans.ingest.staging import quarantine_dump_rows
 from bugmart.schema import RAW_TYPES, ddl
 from bugmart.sources.revisions import RevisedTable
@@ -42,7 +42,8 @@ def test_every_raw_row_is_staged_repeated_or_rejected_with_a_reason(spark):
     ]
     raw = frame(spark, "dump_rows", rows)
     assert rows_of(stage_rows(raw), "bug_id") == [(1,), (3,)]
-    assert rows_of(rejected_rows(raw, conflicting_keys(raw)), "bug_id", "reason", "long_columns") == [
+    rejected = rejected_rows(raw, conflicts(screen(raw)))
+    assert rows_of(rejected, "bug_id", "reason", "long_columns") == [
         (None, "no_id", None),
         *[(2, "conflict", None)] * 3,
         (3, "too_long", "os,summary"),
