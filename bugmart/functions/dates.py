@@ -44,6 +44,12 @@ def snapshot_date(file_name: Column | str, fetched_at: Column) -> Column:
     return F.when(is_dated(file_name), written).otherwise(fetched_at.cast("date"))
 
 
+def is_one_of(column: str, days: Iterable[datetime.date]) -> Column:
+    """Whether the named date column holds one of ``days``, of which there is at least one."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})")
+
+
 def date_key(day: Column | str) -> Column:
     """The number yyyyMMdd of a date; null stays null."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")

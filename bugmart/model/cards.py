@@ -29,7 +29,7 @@ NO_DEVELOPER_LABEL = "Aucune donnée"
 def top_developer_card(
     star: Star, by: Sequence[str] = (), subtotals: Levels = (), **request: Any
 ) -> DataFrame:
-    """The ``label`` of the developer who resolved most bugs; then the fastest, then the last name."""
+    """The ``label`` of the developer who resolved most; then the fastest, then the last by name."""
     record = {"bugs": measures.RESOLVED_BY_DEVELOPER, "days": measures.AVG_RESOLUTION_DAYS}
     developers = star.with_username(
         _per_candidate(star, "user_id", record, by, subtotals, request), "user_id"
@@ -68,7 +68,7 @@ def leaders(
     subtotals: Levels = (),
     **request: Any,
 ) -> DataFrame:
-    """The ``leaders`` of a small dimension by a measure, their ``value`` and how many are ``tied``."""
+    """A small dimension's ``leaders`` by a measure, their ``value`` and how many are ``tied``."""
     candidates = _per_candidate(star, attribute, {"value": measure}, by, subtotals, request)
     best = top_with_ties(candidates, 1, ["_depth", *by], [F.desc_nulls_last("value")])
     return (

@@ -68,7 +68,7 @@ class Measure(ABC):
         return self._map(lambda part: replace(part, filters=part.filters + filters))
 
     def ignoring(self, *attributes: str) -> Measure:
-        """Set the caller's filter and grouping on ``attributes`` aside, as for a share of a total."""
+        """Set aside the caller's filter and grouping on ``attributes``, to get their total."""
         return self._map(lambda part: replace(part, ignored=part.ignored + attributes))
 
     def using(self, **roles: str) -> Measure:
@@ -184,7 +184,8 @@ def maximum(attribute: str) -> Measure:
 
 def single_value(attribute: str) -> Measure:
     """The value of an attribute if the group has exactly one, otherwise null."""
-    return Formula(lambda low, high: F.when(low == high, low), (minimum(attribute), maximum(attribute)))
+    bounds = (minimum(attribute), maximum(attribute))
+    return Formula(lambda low, high: F.when(low == high, low), bounds)
 
 
 def listed(attribute: str, separator: str = ", ") -> Measure:

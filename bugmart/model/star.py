@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -88,7 +88,9 @@ class Star:
         """Add the stored ``username`` to rows that are aggregated per user, so have no hot key."""
         return totals.join(self.dimension(USER).withColumnRenamed(USER.key, key), key, "left")
 
-    def _join_members(self, rows: DataFrame, attributes: Iterable[str], as_stored: bool) -> DataFrame:
+    def _join_members(
+        self, rows: DataFrame, attributes: Sequence[str], as_stored: bool
+    ) -> DataFrame:
         wanted = set(attributes)
         roles = dict.fromkeys(ROLE_OF[name] for name in attributes)
         tables = {}
@@ -98,7 +100,8 @@ class Star:
                 table = table.withColumns({name: match_form(name) for name in dimension.columns})
             tables[dimension] = table
         lookups = []
-        for role in roles:
+        # Users may need a shuffle, so they come first, while the rows are still narrow.
+        for role in sorted(roles, key=lambda role: role.dimension != USER):
             renames = zip(role.dimension.columns, role.columns)
             table = tables[role.dimension].selectExpr(
                 f"{role.dimension.key} AS {role.key}",
@@ -115,7 +118,8 @@ class Star:
             for column in self.facts.columns
             if column not in (*per, "copies")
         )
-        return replace(self, facts=self.facts.groupBy(*per).agg(*latest, F.expr("count(*) AS copies")))
+        facts = self.facts.groupBy(*per).agg(*latest, F.expr("count(*) AS copies"))
+        return replace(self, facts=facts)
 
 
 def _with_prerequisites(attributes: Iterable[str], present: set[str]) -> list[str]:

@@ -9,7 +9,7 @@ bug together, which spreads a dominant project or user over all tasks.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 from typing import Any, NamedTuple
@@ -75,7 +75,8 @@ def summarize(
     for scope, parts in scopes.items():
         if scope not in full:
             kept = [name for name, _ in scope.by]
-            result = _repeat_on(result, _evaluate(star, {scope: parts}, kept, levels), kept)
+            coarser = _evaluate(star, {scope: parts}, kept, levels)
+            result = _repeat_on(result, coarser, ["_level", *kept] if subtotals else kept, parts)
 
     computed = {aggregate: F.col(name) for aggregate, name in names.items()}
     depths = ", ".join(str(len(level)) for level in levels)
@@ -190,15 +191,21 @@ def _copy_to_levels(cells: DataFrame, scope: _Scope, levels: Levels) -> DataFram
         keeping = ", ".join(str(n) for n, level in enumerate(levels) if name in level)
         return F.expr(f"IF(_level IN ({keeping}), {name}, NULL)")
 
-    return cells.withColumn("_level", F.expr(f"explode(sequence(0, {len(levels) - 1}))")).withColumns(
+    each_level = F.expr(f"explode(sequence(0, {len(levels) - 1}))")
+    return cells.withColumn("_level", each_level).withColumns(
         {name: blanked(name) for name, _ in scope.by}
     )
 
 
-def _repeat_on(result: DataFrame, coarser: DataFrame, shared: Sequence[str]) -> DataFrame:
-    key = F.struct("_level", *shared)
-    values = coarser.withColumn("_key", key).drop("_level", *shared)
-    return result.withColumn("_key", key).join(values, "_key", "left").drop("_key")
+def _repeat_on(
+    result: DataFrame, coarser: DataFrame, shared: Sequence[str], values: Collection[str]
+) -> DataFrame:
+    """Give each row the ``values`` of the coarser row that has the same ``shared`` columns."""
+    if not shared:
+        overall = coarser.select(F.struct(*values)).scalar()
+        return result.withColumn("_overall", overall).select(*result.columns, "_overall.*")
+    key = F.struct(*shared).alias("_key")
+    return result.select("*", key).join(coarser.select(key, *values), "_key", "left").drop("_key")
 
 
 def _all_of(filters: Sequence[Filter]) -> Column:

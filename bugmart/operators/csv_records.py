@@ -21,7 +21,8 @@ from bugmart.storage import materialize
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?=[^\r\n]|\r(?!\n)){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = r"\A﻿"
+_BUG_ID = r"\A[0-9]{1,18}\z"
+_BYTE_ORDER_MARK = r"\A\ufeff"
 
 
 def records_from_texts(files: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
         counted.where("span IS NOT NULL")
         .groupBy("file_name", "fetched_at", "span")
         .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("parts"))
-        .select("file_name", "fetched_at", F.expr("parts[0].place"), F.array_join("parts.line", "\n"))
+        .selectExpr("file_name", "fetched_at", "parts[0].place", r"array_join(parts.line, '\n')")
     )
     records = (
         counted.where("span IS NULL")
@@ -120,6 +121,6 @@ def _pick_fields(records: DataFrame) -> DataFrame:
         "fetched_at",
         "NOT array_contains(positions, 0) AS has_all_columns",
         "record IS NOT NULL AS is_record",
-        rf"IF({picked[0]} RLIKE r'\A[0-9]{{1,18}}\z', try_cast({picked[0]} AS bigint), NULL) AS bug_id",
+        f"try_cast(IF({picked[0]} RLIKE r'{_BUG_ID}', {picked[0]}, NULL) AS bigint) AS bug_id",
         *(f"{value} AS {field.raw}" for value, field in zip(picked[1:], FIELDS[1:])),
     )

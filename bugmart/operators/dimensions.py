@@ -25,6 +25,7 @@ from bugmart.schema import (
     UNKNOWN,
     UNKNOWN_KEY,
     UNKNOWN_MATCH,
+    USER,
     Dimension,
     roles_of,
 )
@@ -79,7 +80,7 @@ def stored_members(tables: Tables) -> DataFrame:
 def new_members(
     seen: DataFrame, stored: DataFrame, reserved: Mapping[Dimension, int] | None = None
 ) -> DataFrame:
-    """The members of ``seen`` that are not stored, with keys after the stored and ``reserved`` ones.
+    """The members of ``seen`` that are not stored, keyed after all stored and ``reserved`` keys.
 
     They are numbered by first snapshot and then by name, so loading a series at once gives the
     same keys as loading it week by week.
@@ -155,11 +156,13 @@ def with_keys(staged: DataFrame, tables: Tables, costly: bool = False) -> DataFr
         dimension: table.groupBy(*map(match_form, dimension.columns)).agg(F.min(dimension.key))
         for dimension, table in tables.items()
     }
+    # Users may need a shuffle, so they come last, when the other names have shrunk to keys.
     lookups = [
         Lookup(keys[role.dimension].toDF(*role.columns, role.key), role.columns)
-        for role in NAME_ROLES
+        for role in sorted(NAME_ROLES, key=lambda role: role.dimension == USER)
     ]
-    matchable = with_date_keys(staged).withColumns({name: match_form(name) for name in NAME_COLUMNS})
+    in_match_form = {name: match_form(name) for name in NAME_COLUMNS}
+    matchable = with_date_keys(staged).withColumns(in_match_form)
     misses = " + ".join(f"int({key} IS NULL)" for key in NAME_KEYS)
     return (
         lookup_all(matchable, lookups, costly=costly)

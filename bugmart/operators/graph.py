@@ -118,7 +118,8 @@ def _routes(
     along_links = lookup_all(weighted, ends).selectExpr(
         "src", "src_shards", "dst AS node", "shards", f"{damping}D * weight / links_out AS share"
     )
-    into_pool = senders.selectExpr("src", "src_shards", *pool, f"IF(links_out = 0, 1, 1 - {damping}D)")
+    unlinked_share = f"IF(links_out = 0, 1, 1 - {damping}D)"
+    into_pool = senders.selectExpr("src", "src_shards", *pool, unlinked_share)
     from_nodes = along_links.union(into_pool)
     from_pool = (
         from_nodes.groupBy("node", "shards")

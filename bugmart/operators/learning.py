@@ -73,13 +73,17 @@ def with_text_class(rows: DataFrame, label: Column, text: str, output: str) -> D
     ).fit(training)
     if len(indexer.labels) < 2 or not vectorizer.vocabulary:
         return rows.withColumn(output, F.get(classes, 0))
-    model = NaiveBayes(modelType="complement").fit(indexer.transform(vectorizer.transform(training)))
+    encoded = indexer.transform(vectorizer.transform(training))
+    model = NaiveBayes(modelType="complement").fit(encoded)
     return model.transform(vectorizer.transform(examples)).select(
         *rows.columns, F.get(classes, F.col("prediction").cast("int")).alias(output)
     )
 
 
-def _hashed(rows: DataFrame, label: Column, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+def _hashed(
+    rows: DataFrame, label: Column, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, int]:
+    """All rows with their features, the training rows among them, and how many those are."""
     hasher = FeatureHasher(
         inputCols=list(keys),
         categoricalCols=list(keys),

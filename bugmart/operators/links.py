@@ -12,7 +12,11 @@ _NAME_ENDS = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
 _NOT_MARKUP = "|".join(
-    [r"<!--.*?(?:-->|\z)", *(rf"<{tag}{_NAME_ENDS}.*?(?:</{tag}|\z)" for tag in ("script", "style"))]
+    [
+        r"<!--.*?(?:-->|\z)",
+        rf"<script{_NAME_ENDS}.*?(?:</script|\z)",
+        rf"<style{_NAME_ENDS}.*?(?:</style|\z)",
+    ]
 )
 _HREF_NAME = r"[\s/]*+href(?=[\s/=>])"
 _OTHER_ATTRIBUTE = rf"(?!{_HREF_NAME})[\s/]*+[^\s/>][^\s/=>]*+(?:\s*+=\s*+{_VALUE})?+"

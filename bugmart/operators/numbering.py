@@ -25,7 +25,8 @@ def number_rows(
         .sortWithinPartitions(*within, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    earlier_rows = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_rows")
+    by_range = Window.partitionBy(*within).orderBy("_range")
+    earlier_rows = F.sum("_rows").over(by_range) - F.col("_rows")
     offsets = (
         placed.groupBy("_range", *within)
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spark gives a scan task at least this many bytes, which as compressed rows is a lot of cleaning.
-_SCAN_TASK_BYTES = 4 * 1024 * 1024
-_CLEANING_TASK_BYTES = 128 * 1024
-
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's size estimate, which comes from file sizes and costs no job."""
@@ -17,11 +13,3 @@ def estimated_bytes(table: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out rows whose scan would leave most cores idle. Larger inputs stay where they are."""
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size // _CLEANING_TASK_BYTES, cores)
-    scan_tasks = size // _SCAN_TASK_BYTES + 1
-    return rows.repartition(tasks) if tasks >= 4 * scan_tasks else rows

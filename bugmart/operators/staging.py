@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from bugmart.functions.dates import parse_timestamp, snapshot_date
 from bugmart.functions.text import MISSING_MARKERS, names_where, present
 from bugmart.operators.lookup import lookup
-from bugmart.operators.sizing import spread
 from bugmart.schema import DATE_FIELDS, FIELDS, STAGED_KEY, STAGED_VALUES, TEXT_FIELDS, UNKNOWN
+from bugmart.storage import materialize
 
 _TOO_LONG = {field.raw: f"length({field.raw}) > {field.limit}" for field in TEXT_FIELDS}
 
@@ -23,7 +23,7 @@ def stage_rows(raw: DataFrame) -> DataFrame:
 
 def screen(raw: DataFrame) -> DataFrame:
     """Clean raw rows and ``collapse`` them."""
-    return collapse(clean_rows(spread(raw)))
+    return collapse(clean_rows(raw))
 
 
 def dated(raw: DataFrame) -> DataFrame:
@@ -88,12 +88,18 @@ def conflicts(collapsed: DataFrame) -> DataFrame:
     return collapsed.where("NOT agree").select(*STAGED_KEY)
 
 
+def find_rejected(raw: DataFrame) -> DataFrame:
+    """``rejected_rows`` for a caller that does not need the staged rows as well."""
+    return rejected_rows(raw, materialize(conflicts(screen(raw))))
+
+
 def rejected_rows(raw: DataFrame, conflicting: DataFrame) -> DataFrame:
     """The raw rows that staging leaves out, whole, with ``reason`` and ``long_columns``.
 
     ``conflicting`` is the output of ``conflicts`` for the same rows.
     """
-    flagged = lookup(dated(raw), conflicting.withColumn("_conflict", F.lit("conflict")), *STAGED_KEY)
+    marks = conflicting.withColumn("_conflict", F.lit("conflict"))
+    flagged = lookup(dated(raw), marks, *STAGED_KEY)
     too_long = {column: F.expr(condition) for column, condition in _TOO_LONG.items()}
     return flagged.select(
         *raw.columns,

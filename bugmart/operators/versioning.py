@@ -26,7 +26,8 @@ def timeline(start: str = "start_date_id") -> WindowSpec:
 
 def next_known(expression: str, bug: str = "bug_id") -> Column:
     """The first value of a SQL expression that is not null among a bug's later starts."""
-    return F.expr(f"lead({expression}) IGNORE NULLS OVER (PARTITION BY {bug} ORDER BY start_date_id)")
+    by_start = f"PARTITION BY {bug} ORDER BY start_date_id"
+    return F.expr(f"lead({expression}) IGNORE NULLS OVER ({by_start})")
 
 
 def valid_until(rows: DataFrame, next_start: Column) -> DataFrame:
@@ -69,10 +70,11 @@ def runs(versions: DataFrame, *columns: str) -> DataFrame:
     def of_next_run(column: str, after_last: str) -> Column:
         return F.coalesce(F.lead(column).over(by_start), after_last)
 
+    length = of_next_run("_version_no", "_after_last_no") - F.col("_version_no")
     return firsts.select(
         *versions.columns,
         F.row_number().over(by_start).alias("run_no"),
-        (of_next_run("_version_no", "_after_last_no") - F.col("_version_no")).alias("merged_versions"),
+        length.alias("merged_versions"),
         of_next_run("_previous_start", "_last_start").alias("last_seen_date_id"),
         F.lead(key_date("start_date_id")).over(by_start).alias("next_run_on"),
     )
@@ -90,17 +92,13 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
-def merge_versions(
-    history: DataFrame, versions: DataFrame, starts: DataFrame, last_key: int, reserved_keys: int
-) -> DataFrame:
+def merge_versions(history: DataFrame, versions: DataFrame, starts: DataFrame) -> DataFrame:
     """Merge versions of any dates into a history: new weeks, late ones and ones sent again.
 
-    ``versions`` has one row per bug and start, without key, end and flag, and ``starts`` is the
-    output of ``merged_starts`` for them. A version replaces the stored rows of its bug and start
-    and cuts short those that were valid on that day. Other rows stay as they are, flaws included.
-
-    New fact keys follow ``last_key``. A version that is loaded again keeps its key, so a repeated
-    load changes nothing; keys up to ``reserved_keys`` are never handed on in this way.
+    ``versions`` has one row per bug and start, without key, end and flag. ``starts`` is the output
+    of ``merged_starts`` for them, with a ``bug_fact_key`` added. A version replaces the stored
+    rows of its bug and start, and cuts short those that were valid on that day. Other rows stay
+    as they are, flaws included. ``action`` is as in ``apply_snapshot``.
     """
     unreplaced = (
         lookup(history, starts.select(*VERSION_KEY, "is_new", "_closed_by"), *VERSION_KEY)
@@ -109,8 +107,9 @@ def merge_versions(
     )
     stored = _close(unreplaced, F.expr("is_current OR end_date_id >= _closed_by"))
 
-    key = f"IF(stored_key > {reserved_keys}, stored_key, {last_key} + key_offset) AS bug_fact_key"
-    placed = starts.where("is_new").selectExpr(*VERSION_KEY, key, "next_start", "'inserted' AS action")
+    placed = starts.where("is_new").selectExpr(
+        *VERSION_KEY, "bug_fact_key", "next_start", "'inserted' AS action"
+    )
     inserted = valid_until(versions.join(placed, list(VERSION_KEY)), F.col("next_start"))
     return stored.unionByName(inserted.drop("next_start"))
 

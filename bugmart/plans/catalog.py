@@ -13,7 +13,7 @@ from bugmart import plans
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in this package whose first parameters are ``spark`` and ``data_dir``."""
+    """The public functions in this package that take ``spark`` and ``data_dir`` first."""
     jobs = {}
     for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(found.name)

@@ -17,7 +17,11 @@ _WITH = "-- with: "
 def definition_of(job: Callable) -> str:
     """The statement in ``sql/`` beside a job's module, ready to run."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    statement = path.read_text(encoding="utf-8")
+    return with_shared(path.read_text(encoding="utf-8"))
+
+
+def with_shared(statement: str) -> str:
+    """A statement together with the shared definitions that its first line names."""
     shared = _shared_definitions(statement)
     if not shared:
         return statement

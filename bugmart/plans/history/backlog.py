@@ -23,7 +23,7 @@ def weekly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*VERSION_KEY, "started_on", "project_name", "is_resolved", "is_assigned")
         .withColumn("first_week", monday_from("started_on"))
         .withColumn("next_week", F.lead("first_week").over(timeline()))
-        .selectExpr("*", "inline(array((first_week, 1), (next_week AS first_week, -1))) AS (week, step)")
+        .selectExpr("*", "stack(2, first_week, 1, next_week, -1) AS (week, step)")
         .where("week IS NOT NULL")
         .groupBy("project_name", "week")
         .agg(
@@ -38,12 +38,35 @@ def weekly_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         changes.withColumns({count: F.sum(count).over(by_week) for count in counts})
         .withColumn("until", F.least(F.date_sub(F.lead("week").over(by_week), 1), star.last_load()))
         .where("known_bugs > 0")
-        .select(F.explode(weeks_between("week", "until")).alias("week_start"), "project_name", *counts)
+        .withColumn("week_start", F.explode(weeks_between("week", "until")))
+        .select("week_start", "project_name", *counts)
+    )
+
+
+def backlog_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each load's change of the open backlog: bugs that arrived, were resolved or reopened.
+
+    A bug that is already resolved when it is first loaded counts as both arrived and resolved, so
+    ``net_change`` adds up over all rows to the number of bugs open at the latest load.
+    """
+    return (
+        read_star(spark, data_dir)
+        .versions()
+        .select(*VERSION_KEY, "started_on", "project_name", "is_resolved")
+        .withColumn("was_resolved", F.lag("is_resolved").over(timeline()))
+        .where("NOT is_resolved <=> was_resolved")
+        .groupBy(F.col("started_on").alias("load_date"), "project_name")
+        .agg(
+            F.expr("count_if(was_resolved IS NULL) AS arrived_bugs"),
+            F.expr("count_if(is_resolved) AS resolved_bugs"),
+            F.expr("count_if(was_resolved) AS reopened_bugs"),
+        )
+        .withColumn("net_change", F.expr("arrived_bugs + reopened_bugs - resolved_bugs"))
     )
 
 
 def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each project's open bugs by age at the latest load; show the unassigned and the idle."""
+    """Split each project's open bugs by age at the latest load, showing unassigned and idle."""
     star = read_star(spark, data_dir)
     age_band = F.expr(
         "CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 365 THEN '91-365'"
@@ -67,6 +90,7 @@ def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 def vanished_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bugs that still count as open although the latest loads no longer list them."""
     star = read_star(spark, data_dir)
+    # The calendar bounds the number of loads, so they can be sorted in one task and broadcast.
     latest_first = Window.orderBy(F.desc("load_date"))
     earlier_loads = (
         star.load_dates()
@@ -78,7 +102,9 @@ def vanished_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("missed_loads > 0")
     )
     last_versions = greatest_row(
-        star.select("bug_id", "started_on", "bug_fact_key", "project_id", "status_id", "resolution_id"),
+        star.select(
+            "bug_id", "started_on", "bug_fact_key", "project_id", "status_id", "resolution_id"
+        ),
         per=["bug_id"],
         by=["started_on", "bug_fact_key"],
     )

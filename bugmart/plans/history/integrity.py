@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import date_key, key_before, key_date
 from bugmart.functions.text import sql_list
 from bugmart.model.star import Star
 from bugmart.operators.versioning import VERSION_KEY, timeline
-from bugmart.schema import DIMENSIONS, NAME_DIMENSIONS, NAME_ROLES, ROLES, UNKNOWN_KEY, Dimension
+from bugmart.schema import (
+    DIMENSIONS,
+    NAME_DIMENSIONS,
+    NAME_ROLES,
+    ROLES,
+    UNKNOWN_KEY,
+    Dimension,
+    Role,
+    roles_of,
+)
 from bugmart.sources.tables import read_star
 
 
@@ -21,21 +30,17 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Facts are counted per key first, so only distinct keys are looked up.
     """
     star = read_star(spark, data_dir)
-    references = ", ".join(
-        f"struct('{role.key}' AS fact_column, '{role.dimension.name}' AS dimension,"
-        f" {role.key} AS member_id)"
-        for role in ROLES.values()
-    )
+    keys = [role.key for role in ROLES.values()]
+    columns = f"array({sql_list(keys)})"
+    dimensions = f"array({sql_list(role.dimension.name for role in ROLES.values())})"
     used = (
-        star.facts.selectExpr(f"inline(array({references}))")
-        .groupBy("fact_column", "dimension", "member_id")
+        star.facts.select(F.posexplode(F.array(*keys)).alias("role", "member_id"))
+        .groupBy("role", "member_id")
         .agg(F.count("*").alias("facts"))
+        .selectExpr("*", f"{columns}[role] AS fact_column", f"{dimensions}[role] AS dimension")
     )
     members = _member_keys(star, DIMENSIONS).withColumn("is_member", F.lit(True))
-    every_column = spark.sql(
-        f"SELECT explode(array({sql_list(role.key for role in ROLES.values())})) AS fact_column,"
-        " 0L AS facts"
-    )
+    every_column = spark.sql(f"SELECT explode({columns}) AS fact_column, 0L AS facts")
     return (
         used.join(members, ["dimension", "member_id"], "left")
         .unionByName(every_column, allowMissingColumns=True)
@@ -54,28 +59,26 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each dimension member is used, including those that no fact points to."""
     star = read_star(spark, data_dir)
-    uses = []
-    for position, role in enumerate(NAME_ROLES):
-        # A row that has one member in several roles uses it once, in the first of them.
-        earlier = [other.key for other in NAME_ROLES[:position] if other.dimension == role.dimension]
-        key = f"IF({role.key} IN ({', '.join(earlier)}), NULL, {role.key})" if earlier else role.key
-        uses.append(f"struct('{role.dimension.name}' AS dimension, {key} AS member_id)")
+    # Dimensions go by their position until the counts are in, which is much faster than by name.
+    positions = F.lit([NAME_DIMENSIONS.index(role.dimension) for role in NAME_ROLES])
+    names = F.lit([dimension.name for dimension in NAME_DIMENSIONS])
     usage = (
-        star.facts.selectExpr(
-            "IF(is_current, bug_id, NULL) AS current_bug",
+        star.facts.select(
+            F.expr("IF(is_current, bug_id, NULL) AS current_bug"),
             "start_date_id",
-            f"inline(array({', '.join(uses)}))",
+            F.posexplode(F.array(*map(_unless_in_earlier_role, NAME_ROLES))).alias("role", "key"),
         )
-        .groupBy("dimension", "member_id")
+        .groupBy(F.get(positions, "role").alias("position"), F.col("key").alias("member_id"))
         .agg(
             F.count("*").alias("history_rows"),
             F.count_distinct("current_bug").alias("current_bugs"),
             F.max("start_date_id").alias("last_start_date_id"),
         )
+        .withColumn("dimension", F.get(names, "position"))
     )
     return (
         _member_keys(star, NAME_DIMENSIONS)
-        .join(usage, ["dimension", "member_id"], "left")
+        .join(usage.drop("position"), ["dimension", "member_id"], "left")
         .fillna(0, ["history_rows", "current_bugs"])
     )
 
@@ -94,7 +97,8 @@ def audit_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("started_on", key_date("start_date_id"))
     )
     # Unknown starts sort first, so the row after a version is always the next version.
-    next_start = F.when(F.isnotnull("started_on"), F.lead("started_on").over(timeline("started_on")))
+    by_start = timeline("started_on")
+    next_start = F.when(F.isnotnull("started_on"), F.lead("started_on").over(by_start))
     end, next_key = F.col("end_date_id"), date_key("next_start")
     return (
         starts.withColumn("next_start", next_start)
@@ -107,7 +111,9 @@ def audit_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.coalesce(end, next_key) >= next_key).alias("overlap_count"),
             F.count_if(end < key_before("next_start")).alias("gap_count"),
         )
-        .where("current_rows != 1 OR repeated_starts + inverted_rows + overlap_count + gap_count > 0")
+        .where(
+            "current_rows != 1 OR repeated_starts + inverted_rows + overlap_count + gap_count > 0"
+        )
     )
 
 
@@ -119,3 +125,11 @@ def _member_keys(star: Star, dimensions: tuple[Dimension, ...]) -> DataFrame:
         for dimension in dimensions
     )
     return reduce(DataFrame.union, keys)
+
+
+def _unless_in_earlier_role(role: Role) -> Column:
+    """A role's key, or null if the row has that member in an earlier role, so it counts once."""
+    siblings = roles_of(role.dimension)
+    earlier = [F.col(other.key) for other in siblings[: siblings.index(role)]]
+    key = F.col(role.key)
+    return F.when(~key.isin(earlier), key) if earlier else key

@@ -121,7 +121,7 @@ def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reopen_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each time a resolved bug became open again, who held it, and when it was resolved anew."""
+    """List each time a resolved bug became open again, who held it and when it was resolved."""
     by_start = timeline()
     versions = (
         read_star(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Jobs that write a mended or smaller copy of the fact table. Stored ends and flags are not trusted."""
+"""Jobs that write a mended or smaller copy of the fact table, with new ends and flags."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from bugmart.sources.tables import read_star
 
 
 def repair_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Undo the damage of replayed loads: drop repeated versions and set every end and flag right."""
+    """Undo the damage of replayed loads: drop repeated versions and set ends and flags right."""
     validity = F.struct("end_date_id", "is_current")
     versions = read_star(spark, data_dir).versions().facts.withColumn("stored", validity)
     repaired = valid_until(versions, F.lead(key_date("start_date_id")).over(timeline())).select(

@@ -10,7 +10,8 @@ joints AS (
            a.end_date_id < strftime(b.started - 1, '%Y%m%d')::BIGINT AS is_gap
     FROM versions a JOIN versions b ON b.bug_id = a.bug_id AND b.n = a.n + 1
 )
-SELECT counts.*, count(*) FILTER (is_overlap) AS overlap_count, count(*) FILTER (is_gap) AS gap_count
+SELECT counts.*, count(*) FILTER (is_overlap) AS overlap_count,
+       count(*) FILTER (is_gap) AS gap_count
 FROM counts LEFT JOIN joints USING (bug_id)
 GROUP BY ALL
 HAVING current_rows <> 1 OR greatest(repeated_starts, inverted_rows, overlap_count, gap_count) > 0

@@ -3,7 +3,8 @@ WITH cells AS (
     SELECT bug_id, n, started,
            unnest(['status', 'resolution', 'assignee', 'priority', 'severity', 'reproducibility',
                    'category', 'version_fixed']) AS field_name,
-           unnest([status_id, resolution_id, assignee_id, priority_id, severity_id, reproducibility_id,
+           unnest([status_id, resolution_id, assignee_id, priority_id, severity_id,
+               reproducibility_id,
                    category_id, version_fixed_id]) AS id,
            unnest([status_name, resolution_name, assignee_name, priority_name, severity_name,
                    reproducibility_name, category_name, version_fixed_name]) AS name

@@ -9,10 +9,9 @@ from bugmart.functions.dates import is_dated
 from bugmart.operators.csv_records import records_from_texts
 from bugmart.operators.file_checks import bugs_per_file, file_verdicts
 from bugmart.operators.numbering import number_rows
-from bugmart.operators.sizing import spread
 from bugmart.operators.staging import dated
 from bugmart.sources.dump_folder import is_dump
-from bugmart.sources.tables import read_table
+from bugmart.sources.tables import read_spread, read_table
 
 
 def catalog_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +44,5 @@ def validate_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     It is the first that applies of ``bad_date`` (in the name), ``missing_column``, ``bad_id``,
     ``too_long``, ``conflict`` (two different records of one bug) and ``ok``.
     """
-    files = read_table(spark, data_dir, "dump_files").where(is_dump(F.col("file_name")))
-    return file_verdicts(bugs_per_file(records_from_texts(spread(files))))
+    files = read_spread(spark, data_dir, "dump_files").where(is_dump(F.col("file_name")))
+    return file_verdicts(bugs_per_file(records_from_texts(files)))

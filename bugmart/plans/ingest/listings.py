@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from bugmart.operators.links import links_in_first
 from bugmart.sources.dump_folder import DUMP_SUFFIX
 from bugmart.sources.revisions import publish
-from bugmart.sources.tables import read_table
+from bugmart.sources.tables import read_spread, read_table
 
 
 def extract_listing_links(spark: SparkSession, data_dir: str, element: str = "table") -> DataFrame:
     """List the links in the first table of every fetched directory page, in document order."""
-    pages = read_table(spark, data_dir, "listing_pages")
+    pages = read_spread(spark, data_dir, "listing_pages")
     return links_in_first(pages.select("page_id", "html"), element)
 
 
@@ -26,7 +26,7 @@ def discover_new_dumps(
     """
     href = F.col("href")
     offered = (
-        links_in_first(read_table(spark, data_dir, "listing_pages"))
+        links_in_first(read_spread(spark, data_dir, "listing_pages"))
         .where(href.contains(token) & href.endswith(DUMP_SUFFIX))
         .groupBy("url", href.alias("file_name"))
         .agg(F.min("fetched_at").alias("first_listed_at"))

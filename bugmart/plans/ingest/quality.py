@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.dates import parse_timestamp
 from bugmart.functions.text import names_where, present
-from bugmart.operators.sizing import spread
-from bugmart.operators.staging import sound_rows
+from bugmart.operators.staging import clean_rows, find_rejected
 from bugmart.schema import DATE_FIELDS, FIELDS, STAGED_KEY, STAGED_VALUES, Field
-from bugmart.sources.tables import read_table
+from bugmart.sources.tables import read_spread, read_table
 
 
 def check_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +32,9 @@ def check_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_bug_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bugs with differing rows in one snapshot, and name the columns in which they differ."""
+    rejected = find_rejected(read_spread(spark, data_dir, "dump_rows"))
     variants = (
-        sound_rows(spread(read_table(spark, data_dir, "dump_rows")))
+        clean_rows(rejected.where("reason = 'conflict'"))
         .groupBy(*STAGED_KEY, *STAGED_VALUES)
         .agg(F.count("*").alias("copies"))
     )
@@ -42,14 +42,10 @@ def check_unique_bug_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
         for name in STAGED_VALUES
     }
-    return (
-        variants.groupBy(*STAGED_KEY)
-        .agg(
-            F.count("*").alias("variants"),
-            F.sum("copies").alias("raw_rows"),
-            names_where(varies).alias("differing_columns"),
-        )
-        .where("variants > 1")
+    return variants.groupBy(*STAGED_KEY).agg(
+        F.count("*").alias("variants"),
+        F.sum("copies").alias("raw_rows"),
+        names_where(varies).alias("differing_columns"),
     )
 
 

@@ -1,4 +1,4 @@
-"""The waiting snapshots: what is in them, how they differ and how they fit the stored history."""
+"""How the waiting snapshots fit the stored history: a preview of what loading them will do."""
 
 from __future__ import annotations
 
@@ -6,107 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import date_key, key_date, monday_of, weeks_between
-from bugmart.functions.text import match_form, names_where
-from bugmart.operators.ranking import top_with_ties
-from bugmart.operators.staging import dated, screen
+from bugmart.functions.text import match_form
+from bugmart.operators.dimensions import with_date_keys
+from bugmart.operators.staging import dated, screen, stage_rows
 from bugmart.operators.versioning import VERSION_KEY, timeline
-from bugmart.plans.ingest.staging import stage_dump_rows
-from bugmart.schema import STAGED_KEY, STAGED_VALUES, TEXT_FIELDS, UNKNOWN_MATCH
-from bugmart.sources.tables import read_star, read_table
-
-PROFILED_COLUMNS = (
-    "priority_name",
-    "severity_name",
-    "category_name",
-    "os_name",
-    "status_name",
-    "resolution_name",
-)
-
-
-def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each snapshot: size, reporters, assigned, public and fixed shares, and date range."""
-    bugs = F.count("*")
-    assigned = F.count_if(match_form("assignee_name") != UNKNOWN_MATCH)
-    known_reporter = F.nullif(match_form("reporter_name"), F.lit(UNKNOWN_MATCH))
-    return (
-        stage_dump_rows(spark, data_dir)
-        .groupBy("snapshot_date")
-        .agg(
-            bugs.alias("bugs"),
-            F.count_distinct(known_reporter).alias("reporters"),
-            assigned.alias("assigned_bugs"),
-            (assigned / bugs).alias("assigned_share"),
-            (F.count_if(match_form("view_status_name") == "public") / bugs).alias("public_share"),
-            (F.count_if(match_form("resolution_name") == "fixed") / bugs).alias("fixed_share"),
-            F.min("date_submitted").cast("date").alias("first_submitted"),
-            F.max("date_submitted").cast("date").alias("last_submitted"),
-        )
-    )
-
-
-def snapshot_frequent_values(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """The most frequent priorities, severities, categories, systems, states and resolutions.
-
-    Each snapshot's size is counted along as a column without a name, so shares need no join.
-    """
-    values = [
-        F.struct(F.lit(name).alias("column_name"), match_form(name).alias("value_text"))
-        for name in PROFILED_COLUMNS
-    ]
-    every_row = F.expr("struct('' AS column_name, '' AS value_text)")
-    counts = (
-        stage_dump_rows(spark, data_dir)
-        .select("snapshot_date", F.inline(F.array(*values, every_row)))
-        .groupBy("snapshot_date", "column_name", "value_text")
-        .agg(F.count("*").alias("bugs"))
-    )
-    return (
-        top_with_ties(counts, top, ["snapshot_date", "column_name"], [F.desc("bugs")], "value_rank")
-        .withColumn("share", F.expr("bugs / max(bugs) OVER (PARTITION BY snapshot_date)"))
-        .where("column_name != ''")
-        .select("snapshot_date", "column_name", "value_text", "bugs", "share", "value_rank")
-    )
-
-
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the bugs that each waiting snapshot adds, removes or changes against the one before.
-
-    Each bug's rows are compared with their neighbours, so snapshots are never joined pairwise.
-    """
-    staged = stage_dump_rows(spark, data_dir)
-    by_date = Window.orderBy("snapshot_date")
-    dates = (
-        staged.select("snapshot_date")
-        .distinct()
-        .withColumn("previous_date", F.lag("snapshot_date").over(by_date))
-        .withColumn("next_date", F.lead("snapshot_date").over(by_date))
-    )
-    bug = timeline("snapshot_date")
-    neighbours = (
-        staged.withColumns({field.staged: match_form(field.staged) for field in TEXT_FIELDS})
-        .selectExpr(*STAGED_KEY, f"struct({', '.join(STAGED_VALUES)}) AS now")
-        .join(F.broadcast(dates), "snapshot_date")  # The calendar bounds the number of dates.
-        .withColumns(
-            {
-                "before": F.lag("now").over(bug),
-                "was_listed": F.lag("snapshot_date").over(bug).eqNullSafe(F.col("previous_date")),
-                "stays_listed": F.lead("snapshot_date").over(bug).eqNullSafe(F.col("next_date")),
-            }
-        )
-    )
-    changed = names_where({name: F.expr(f"NOT now.{name} <=> before.{name}") for name in STAGED_VALUES})
-    events = """stack(3,
-        NOT was_listed, snapshot_date, previous_date, 'added', NULL,
-        was_listed AND changed IS NOT NULL, snapshot_date, previous_date, 'changed', changed,
-        NOT stays_listed, next_date, snapshot_date, 'removed', NULL
-    ) AS (happened, snapshot_date, previous_date, change_kind, changed_columns)"""
-    return (
-        neighbours.withColumn("changed", changed)
-        .selectExpr("bug_id", events)
-        .where("happened AND previous_date IS NOT NULL")
-        .select(*STAGED_KEY, "previous_date", "change_kind", "changed_columns")
-    )
+from bugmart.schema import NAME_COLUMNS, STAGED_VALUES
+from bugmart.sources.tables import read_spread, read_star, read_table
+from bugmart.storage import materialize
 
 
 def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +21,18 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     Inserted rows are split further into those that follow an earlier version of their bug, those
     that replace a stored one, and those that are a bug's first.
     """
-    waiting = screen(read_table(spark, data_dir, "dump_rows")).select(
-        *STAGED_KEY, date_key("snapshot_date").alias("start_date_id"), "raw_rows", "sound_rows", "agree"
+    waiting = (
+        screen(read_spread(spark, data_dir, "dump_rows"))
+        .drop(*STAGED_VALUES)
+        .withColumn("start_date_id", date_key("snapshot_date"))
     )
     stored = read_star(spark, data_dir).facts.select(*VERSION_KEY).distinct()
     bug = timeline()
-    starts = waiting.unionByName(stored, allowMissingColumns=True).withColumn(
-        "is_stored", F.isnull("raw_rows")
-    )
     first_start = F.min(F.expr("IF(is_stored OR agree, start_date_id, NULL)")).over(bug)
     return (
-        starts.withColumns(
+        waiting.unionByName(stored, allowMissingColumns=True)
+        .withColumn("is_stored", F.isnull("raw_rows"))
+        .withColumns(
             {
                 "follows": first_start < F.col("start_date_id"),
                 "replaces": F.max("is_stored").over(bug.rangeBetween(0, 0)),
@@ -145,6 +52,37 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def preview_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored values that loading a resent snapshot would overwrite, with the new ones.
+
+    Only snapshots whose date is already stored are staged. Names are shown in match form and
+    dates as their keys.
+    """
+    star = read_star(spark, data_dir)
+    loaded_dates = F.broadcast(star.load_dates().toDF("snapshot_date"))
+    raw = dated(read_table(spark, data_dir, "dump_rows"))
+    resent = stage_rows(raw.join(loaded_dates, "snapshot_date", "left_semi").drop("snapshot_date"))
+
+    others = ("summary", "date_submitted_id", "date_updated_id")
+    columns = (*NAME_COLUMNS, *others)
+    as_text = (F.col(column).cast("string") for column in others)
+    values = F.array(*map(match_form, NAME_COLUMNS), *as_text)
+    amendments = materialize(with_date_keys(resent).select(*VERSION_KEY, values.alias("new_value")))
+    starts = [start for (start,) in amendments.select("start_date_id").distinct().collect()]
+    stored = star.where(F.col("start_date_id").isin(starts)).versions().facts
+    pairs = stored.join(amendments, list(VERSION_KEY))
+    return (
+        star.describe(pairs, "started_on", *NAME_COLUMNS)
+        .withColumns({"column_name": F.lit(list(columns)), "old_value": values})
+        .selectExpr(
+            "started_on AS snapshot_date",
+            "bug_id",
+            "inline(arrays_zip(column_name, old_value, new_value))",
+        )
+        .where("old_value != new_value")
+    )
+
+
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every week whether its dump is loaded, waiting, resent or missing, and how late."""
     stored = (
@@ -160,13 +98,13 @@ def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     weeks = (
         stored.unionByName(dated(files), allowMissingColumns=True)
-        .where("snapshot_date IS NOT NULL")
         .groupBy(monday_of("snapshot_date").alias("week"))
         .agg(
             F.sum("stored").alias("stored"),
             F.sum("waiting").alias("waiting"),
             F.max(F.datediff("fetched_at", "snapshot_date")).alias("delay"),
         )
+        .where("week IS NOT NULL")
     )
     # Each week with rows also stands in for the empty weeks that follow it.
     until = F.coalesce(F.date_sub(F.lead("week").over(Window.orderBy("week")), 7), "week")

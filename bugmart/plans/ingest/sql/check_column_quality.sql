@@ -4,7 +4,8 @@ WITH cells AS (
            if(list_contains((FROM missing_markers), cell), NULL, cell) AS text,
            CASE WHEN column_name = 'summary' THEN 500
                 WHEN column_name = 'project' THEN 255
-                WHEN column_name IN ('priority', 'severity', 'view_status', 'status', 'resolution') THEN 50
+                WHEN column_name IN ('priority', 'severity', 'view_status', 'status', 'resolution')
+                    THEN 50
                 WHEN column_name NOT IN ('bug_id', 'date_submitted', 'updated') THEN 100 END AS most
     FROM (SELECT * EXCLUDE (fetched_at) REPLACE (bug_id::VARCHAR AS bug_id) FROM dump_rows)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (file_name))))

@@ -2,7 +2,8 @@
 WITH conflicting AS (SELECT * FROM judged_rows WHERE reason = 'conflict'),
 differing AS (
     SELECT snapshot_date, bug_id, name
-    FROM (SELECT snapshot_date, bug_id, coalesce(COLUMNS(* EXCLUDE (snapshot_date, bug_id))::VARCHAR, '')
+    FROM (SELECT snapshot_date, bug_id,
+                 coalesce(COLUMNS(* EXCLUDE (snapshot_date, bug_id))::VARCHAR, '')
           FROM (SELECT snapshot_date, bug_id, v.* FROM conflicting))
     UNPIVOT (cell FOR name IN (COLUMNS(* EXCLUDE (snapshot_date, bug_id))))
     GROUP BY ALL HAVING count(DISTINCT cell) > 1

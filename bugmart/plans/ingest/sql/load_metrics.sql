@@ -11,7 +11,8 @@ WITH placed AS (
     SELECT snapshot_date, true AS is_raw, reason FROM judged_rows
 )
 SELECT snapshot_date, count(is_raw) AS raw_rows, count(reason) AS rejected_rows,
-       count(is_raw) - count(reason) - count(closing) AS repeated_rows, count(closing) AS inserted_rows,
+       count(is_raw) - count(reason) - count(closing) AS repeated_rows,
+       count(closing) AS inserted_rows,
        count(*) FILTER (closing) AS closing_rows, count(*) FILTER (replacing) AS replacing_rows,
        count(*) FILTER (NOT closing AND NOT replacing) AS first_rows
 FROM placed

@@ -1,7 +1,8 @@
 -- with: staged_rows
 WITH cells AS (
     FROM (SELECT snapshot_date AS day, bug_id,
-                 coalesce(lower(rtrim(COLUMNS(* EXCLUDE (snapshot_date, bug_id))::VARCHAR, ' ')), '')
+                 coalesce(lower(rtrim(COLUMNS(* EXCLUDE (snapshot_date, bug_id))::VARCHAR, ' ')),
+                     '')
           FROM staged_rows)
     UNPIVOT (cell FOR name IN (COLUMNS(* EXCLUDE (day, bug_id))))
 ),

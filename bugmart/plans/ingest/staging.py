@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bugmart.operators.staging import conflicts, rejected_rows, screen, stage_rows
+from bugmart.operators.staging import find_rejected, stage_rows
 from bugmart.sources.revisions import publish
 from bugmart.sources.staging_export import read_staging_files, write_staging_files
-from bugmart.sources.tables import read_table
-from bugmart.storage import materialize, new_folder
+from bugmart.sources.tables import read_spread
+from bugmart.storage import new_folder
 
 
 def stage_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def stage_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     become null. Repeats count once. Rows without an id, with an impossible snapshot date or with
     over-long text are left out, and so are all rows of a bug that disagree within a snapshot.
     """
-    return stage_rows(read_table(spark, data_dir, "dump_rows"))
+    return stage_rows(read_spread(spark, data_dir, "dump_rows"))
 
 
 def quarantine_dump_rows(
@@ -28,8 +28,7 @@ def quarantine_dump_rows(
 
     The rows are written whole with their reason, in place of the previous quarantine.
     """
-    raw = read_table(spark, data_dir, "dump_rows")
-    rejected = rejected_rows(raw, materialize(conflicts(screen(raw))))
+    rejected = find_rejected(read_spread(spark, data_dir, "dump_rows"))
     return publish(rejected, "quarantine", output_dir).select(
         "file_name", "fetched_at", "bug_id", "reason", "long_columns", "summary"
     )

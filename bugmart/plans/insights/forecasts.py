@@ -46,7 +46,8 @@ def backlog_projection(spark: SparkSession, data_dir: str, weeks: int = 12) -> D
     )
 
     def per_state(term: str) -> str:
-        total = f"aggregate(cells, 0D, (sum, cell) -> sum + IF(cell.destination = state, {term}, 0))"
+        inflow = f"IF(cell.destination = state, {term}, 0)"
+        total = f"aggregate(cells, 0D, (sum, cell) -> sum + {inflow})"
         return f"map_from_arrays(states, transform(states, state -> {total}))"
 
     next_week = per_state("element_at(so_far, -1)[cell.source] * cell.chance")
@@ -57,7 +58,8 @@ def backlog_projection(spark: SparkSession, data_dir: str, weeks: int = 12) -> D
     return (
         matrices.selectExpr("project_id", f"posexplode({all_weeks}) AS (weeks_ahead, expected)")
         .where("weeks_ahead > 0")
-        .selectExpr("project_id", "weeks_ahead", "explode(expected) AS (status_name, expected_bugs)")
+        .select("project_id", "weeks_ahead", F.explode("expected"))
+        .toDF("project_id", "weeks_ahead", "status_name", "expected_bugs")
     )
 
 

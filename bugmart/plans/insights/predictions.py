@@ -45,7 +45,7 @@ def predict_resolution_days(
 
 
 def suggest_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a category for every bug from its summary, so that uncategorised ones can be placed."""
+    """Suggest a category for every bug from its summary, to place the uncategorised ones."""
     bugs = _bugs(spark, data_dir, "category_id", "summary")
     label = _unless_test(F.nullif("category_id", F.lit(UNKNOWN_KEY)))
     return with_text_class(bugs, label, "summary", "suggested_category_id").drop("summary")

@@ -29,15 +29,14 @@ def approx_distinct_rollup(
     One HyperLogLog summary is written per load date and project. All totals are unions of these,
     so any other period can later be answered without reading the history again.
     """
+    known_reporter = F.nullif("reporter_id", F.lit(UNKNOWN_KEY))
     summaries = (
         read_star(spark, data_dir)
         .facts.groupBy("start_date_id", "project_id")
         .agg(
             F.count("*").alias("history_rows"),
             F.hll_sketch_agg("bug_id", DISTINCT_SKETCH_BITS).alias("bugs"),
-            F.hll_sketch_agg(F.nullif("reporter_id", F.lit(UNKNOWN_KEY)), DISTINCT_SKETCH_BITS).alias(
-                "reporters"
-            ),
+            F.hll_sketch_agg(known_reporter, DISTINCT_SKETCH_BITS).alias("reporters"),
         )
         .withColumn("load_date", key_date("start_date_id"))
         .where("load_date IS NOT NULL")
@@ -56,7 +55,7 @@ def approx_distinct_rollup(
 
 
 def approx_backlog_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the approximate median, 90th and 99th percentile of the age of open bugs at each load."""
+    """Track the approximate median and upper percentiles of the age of open bugs at each load."""
     age = F.datediff("started_on", "submitted_on")
     return (
         read_star(spark, data_dir)

@@ -18,7 +18,8 @@ chances AS (
     GROUP BY project_id, status_name
 ),
 weeks AS (
-    SELECT project_id, 0 AS weeks_ahead, status_name, (count(*) FILTER (is_last))::DOUBLE AS expected_bugs
+    SELECT project_id, 0 AS weeks_ahead, status_name,
+           (count(*) FILTER (is_last))::DOUBLE AS expected_bugs
     FROM owned GROUP BY project_id, status_name
     UNION ALL
     SELECT project_id, weeks_ahead + 1, target, sum(expected_bugs * chance)

@@ -6,7 +6,8 @@ labels (user_id, group_id) USING KEY (user_id) AS (
     SELECT DISTINCT a, a FROM links WHERE a <> 0
     UNION ALL
     SELECT b, min(changed.group_id)
-    FROM labels changed JOIN links ON a = changed.user_id JOIN recurring.labels old ON old.user_id = b
+    FROM labels changed JOIN links ON a = changed.user_id JOIN recurring.labels old
+        ON old.user_id = b
     WHERE changed.group_id < old.group_id
     GROUP BY b
 )

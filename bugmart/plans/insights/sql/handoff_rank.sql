@@ -7,7 +7,8 @@ WITH RECURSIVE handoffs AS (
 scores AS (
     SELECT 0 AS step, assignee_id, count(*) FILTER (takes) AS handoffs_in,
            count(*) FILTER (NOT takes) AS handoffs_out, 1 / count(*) OVER () AS score
-    FROM (SELECT unnest([giver, taker]) AS assignee_id, unnest([false, true]) AS takes FROM handoffs)
+    FROM (SELECT unnest([giver, taker]) AS assignee_id,
+                 unnest([false, true]) AS takes FROM handoffs)
     GROUP BY assignee_id
     UNION ALL
     SELECT step + 1, assignee_id, handoffs_in, handoffs_out,
@@ -15,7 +16,8 @@ scores AS (
                + 0.85 * coalesce(received, 0)
     FROM scores
     LEFT JOIN (SELECT taker, sum(score / handoffs_out) AS received
-               FROM handoffs JOIN scores ON assignee_id = giver GROUP BY taker) ON taker = assignee_id
+               FROM handoffs JOIN scores ON assignee_id = giver GROUP BY taker)
+                   ON taker = assignee_id
     WHERE step < 20
 )
 SELECT * EXCLUDE (step) FROM scores WHERE step = 20

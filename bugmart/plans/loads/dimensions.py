@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugmart.operators.dimensions import merge_members, new_days, with_keys
+from bugmart.operators.dimensions import Tables, merge_members, new_days, with_keys
+from bugmart.operators.versioning import VERSION_KEY
 from bugmart.plans.ingest.staging import stage_dump_rows
 from bugmart.schema import (
     CALENDAR,
@@ -77,21 +78,24 @@ def merge_os_dimension(
 
 
 def merge_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extend the sparse calendar with every day that the waiting snapshots refer to, and write it."""
+    """Extend the sparse calendar with every day in the waiting snapshots, and write it."""
     stored = read_dimension(spark, data_dir, CALENDAR)
     added = new_days(stage_dump_rows(spark, data_dir), stored)
-    calendar = stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
+    calendar = stored.withColumn("is_new", F.lit(False)).union(added.select("*", F.lit(True)))
     return publish(calendar, CALENDAR.table, output_dir)
 
 
 def lookup_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn staged names and dates into keys of the dimensions as stored; a miss gives key 0."""
-    tables = {dimension: read_dimension(spark, data_dir, dimension) for dimension in NAME_DIMENSIONS}
+    tables = _read(spark, data_dir, *NAME_DIMENSIONS)
     return with_keys(stage_dump_rows(spark, data_dir), tables, costly=True).selectExpr(
-        "bug_id", "start_date_id", "date_submitted_id", "date_updated_id", *NAME_KEYS, "missed_lookups"
+        *VERSION_KEY, "date_submitted_id", "date_updated_id", *NAME_KEYS, "missed_lookups"
     )
 
 
 def _merged(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFrame:
-    tables = {dimension: read_dimension(spark, data_dir, dimension) for dimension in dimensions}
-    return merge_members(stage_dump_rows(spark, data_dir), tables)
+    return merge_members(stage_dump_rows(spark, data_dir), _read(spark, data_dir, *dimensions))
+
+
+def _read(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Tables:
+    return {dimension: read_dimension(spark, data_dir, dimension) for dimension in dimensions}

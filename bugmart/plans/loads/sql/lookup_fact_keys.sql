@@ -9,7 +9,8 @@ found AS (
            (SELECT id FROM keys WHERE d = 'severity' AND m = severity_name) AS severity_id,
            (SELECT id FROM keys WHERE d = 'reproducibility' AND m = reproducibility_name)
                AS reproducibility_id,
-           (SELECT id FROM keys WHERE d = 'version' AND m = product_version_name) AS product_version_id,
+           (SELECT id FROM keys WHERE d = 'version' AND m = product_version_name)
+                       AS product_version_id,
            (SELECT id FROM keys WHERE d = 'version' AND m = version_fixed_name) AS version_fixed_id,
            (SELECT id FROM keys WHERE d = 'category' AND m = category_name) AS category_id,
            (SELECT min(o.os_id) FROM dim_os o

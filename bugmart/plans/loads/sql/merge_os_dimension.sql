@@ -1,6 +1,7 @@
 -- with: staged_versions
 WITH kept AS (
-    SELECT lower(rtrim(os_platform, ' ')) AS match_platform, lower(rtrim(os_name, ' ')) AS match_name,
+    SELECT lower(rtrim(os_platform, ' ')) AS match_platform,
+           lower(rtrim(os_name, ' ')) AS match_name,
            lower(rtrim(os_version, ' ')) AS match_version, os_id AS stored_id
     FROM dim_os
 ),
@@ -11,7 +12,8 @@ seen AS (
 )
 SELECT match_platform, match_name, match_version, stored_id,
        coalesce(stored_id, greatest(max(stored_id) OVER (), 0) + row_number() OVER (
-           PARTITION BY stored_id ORDER BY first_seen, match_platform, match_name, match_version)) AS os_id,
+           PARTITION BY stored_id ORDER BY first_seen, match_platform, match_name, match_version))
+               AS os_id,
        coalesce(uses, 0) AS staged_rows
 FROM kept FULL JOIN seen USING (match_platform, match_name, match_version)
 WHERE stored_id IS NOT NULL

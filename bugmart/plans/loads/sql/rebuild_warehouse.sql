@@ -10,6 +10,7 @@ FROM (SELECT os_platform, os_name, os_version FROM staged_versions
 UNION ALL
 SELECT 'dim_' || dimension, count(*), NULL
 FROM (SELECT dimension, match_name FROM staged_names
-      UNION SELECT unnest(['project', 'user', 'version', 'category', 'status', 'priority', 'severity',
+      UNION SELECT unnest(['project', 'user', 'version', 'category', 'status', 'priority',
+          'severity',
                            'reproducibility']), 'unknown')
 GROUP BY dimension

@@ -5,7 +5,8 @@ WITH next_snapshot AS (
     QUALIFY snapshot_date = min(snapshot_date) OVER ()
 )
 SELECT f.bug_id, bug_fact_key AS stored_key, if(s.bug_id IS NULL, 'kept', 'closed') AS action,
-       f.start_date_id, coalesce(strftime(snapshot_date - 1, '%Y%m%d')::BIGINT, end_date_id) AS end_date_id,
+       f.start_date_id,
+       coalesce(strftime(snapshot_date - 1, '%Y%m%d')::BIGINT, end_date_id) AS end_date_id,
        is_current AND s.bug_id IS NULL AS is_current, f.summary, f.date_updated_id
 FROM fact_bug f LEFT JOIN next_snapshot s ON s.bug_id = if(f.is_current, f.bug_id, NULL)
 UNION ALL

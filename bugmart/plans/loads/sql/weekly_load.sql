@@ -17,7 +17,8 @@ merged AS (
 SELECT bug_id, start_date_id, stored_key,
        coalesce(strftime(cut - 1, '%Y%m%d')::BIGINT, end_date_id) AS end_date_id,
        is_current AND cut IS NULL AS is_current, summary, date_submitted_id, date_updated_id,
-       project_name, reporter_name, assignee_name, priority_name, severity_name, reproducibility_name,
+       project_name, reporter_name, assignee_name, priority_name, severity_name,
+       reproducibility_name,
        product_version_name, version_fixed_name, category_name, os_platform, os_name, os_version,
        view_status_name, status_name, resolution_name
 FROM merged

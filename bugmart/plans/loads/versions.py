@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugmart.functions.dates import date_key
+from bugmart.functions.dates import date_key, is_one_of
 from bugmart.functions.numbers import percent_label
 from bugmart.functions.text import match_form
 from bugmart.model.attributes import RESOLVED
 from bugmart.operators.dimensions import with_date_keys
 from bugmart.operators.ranking import greatest_row
-from bugmart.operators.staging import accepted, clean_rows, collapse, dated, stage_rows
+from bugmart.operators.staging import dated, stage_rows
 from bugmart.operators.versioning import VERSION_KEY, apply_snapshot, backfill
 from bugmart.plans.ingest.staging import stage_dump_rows
 from bugmart.schema import FACT_TABLE, STAGED_KEY
@@ -51,7 +51,7 @@ def scd2_apply_snapshot(
 
 
 def scd2_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the version history of all waiting snapshots in one job, whatever their arrival order."""
+    """Write the version history of all waiting snapshots in one job, in any order of arrival."""
     history = backfill(stage_dump_rows(spark, data_dir)).select(
         *VERSION_KEY,
         "end_date_id",
@@ -91,13 +91,13 @@ def correction_rate_from_dumps(
 
 
 def _next_snapshot(raw: DataFrame, facts: DataFrame) -> DataFrame:
-    """Stage only the first date after the stored starts, or the next if all its rows are rejected."""
+    """Stage only the first date after the stored starts, or the next if none of it is accepted."""
     last_start = facts.select(F.zeroifnull(F.max("start_date_id"))).scalar()
     files = raw.selectExpr("file_name", "date(fetched_at) AS fetched_at").distinct()
     later = F.when(date_key("snapshot_date") > last_start, F.col("snapshot_date"))
     for day in sorted(day for (day,) in dated(files).select(later).distinct().collect() if day):
-        rows = dated(raw).where(f"snapshot_date = DATE '{day}'").drop("snapshot_date")
-        staged = materialize(accepted(collapse(clean_rows(rows))))
+        rows = dated(raw).where(is_one_of("snapshot_date", [day])).drop("snapshot_date")
+        staged = materialize(stage_rows(rows))
         if not staged.isEmpty():
             return staged
     return stage_rows(raw.where("false"))

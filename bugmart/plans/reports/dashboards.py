@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.model import measures as m
+from bugmart.model.attributes import submitted_in
 from bugmart.model.cards import leaders
 from bugmart.model.summarize import TOTAL, summarize
 from bugmart.operators.ranking import rank_of, with_count_rank
@@ -34,7 +35,7 @@ def dashboard_general_activity(
             "correction_rate": m.CORRECTION_RATE,
         },
         by=["cal_month"],
-        where=_submitted_in(year),
+        where=submitted_in(year),
         subtotals=TOTAL,
     ).withColumnRenamed("cal_month", "submit_month")
 
@@ -52,7 +53,7 @@ def dashboard_developer_performance(
             "avg_resolution_days": m.AVG_RESOLUTION_DAYS,
         },
         by=["assignee_id"],
-        where=_submitted_in(year),
+        where=submitted_in(year),
     )
     ranked = with_count_rank(materialize(developers), "resolved_bugs", "resolved_rank")
     return star.with_username(ranked, "assignee_id").select(
@@ -68,7 +69,7 @@ def dashboard_developer_performance(
 def dashboard_product_quality(
     spark: SparkSession, data_dir: str, year: int | None = REPORT_YEAR
 ) -> DataFrame:
-    """Which versions draw the most bugs, which contain the most fixes, and their correction rates."""
+    """Which versions draw the most bugs, which hold the most fixes, and their correction rates."""
     return summarize(
         read_star(spark, data_dir).current(),
         {
@@ -78,16 +79,18 @@ def dashboard_product_quality(
             "fixes_contained": m.FIXED_BUGS.using(version="version_fixed"),
         },
         by=["version_name"],
-        where=_submitted_in(year),
-    ).withColumns({"created_rank": rank_of("bugs_created"), "fixes_rank": rank_of("fixes_contained")})
+        where=submitted_in(year),
+    ).withColumns(
+        {"created_rank": rank_of("bugs_created"), "fixes_rank": rank_of("fixes_contained")}
+    )
 
 
 def dashboard_functional_analysis(
     spark: SparkSession, data_dir: str, year: int | None = REPORT_YEAR
 ) -> DataFrame:
-    """Which categories draw the most bugs, their ratio of open to fixed and their top severities."""
+    """Which categories draw the most bugs, their open-to-fixed ratio and their top severities."""
     star = read_star(spark, data_dir).current()
-    request = {"by": ["category_name"], "where": _submitted_in(year)}
+    request = {"by": ["category_name"], "where": submitted_in(year)}
     categories = summarize(
         star,
         {
@@ -122,7 +125,7 @@ def dashboard_environment(
             "always_ratio": m.ALWAYS_REPRODUCIBLE_RATIO,
         },
         by=["os_name"],
-        where=_submitted_in(year),
+        where=submitted_in(year),
         subtotals=TOTAL,
         depth="depth",
     )
@@ -133,7 +136,3 @@ def dashboard_environment(
         "always_reproducible",
         "always_ratio",
     )
-
-
-def _submitted_in(year: int | None) -> dict[str, int]:
-    return {} if year is None else {"submitted_cal_year": year}

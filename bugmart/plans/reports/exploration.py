@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from bugmart.model import measures as m
-from bugmart.model.attributes import HIERARCHIES, RESOLVED
+from bugmart.model.attributes import FIXED, HIERARCHIES, RESOLVED, submitted_in
 from bugmart.model.measure import Measure, distinct_count
 from bugmart.model.summarize import cube, rollup, summarize
 from bugmart.schema import VERSION
@@ -151,7 +151,7 @@ def filter_override(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_resolution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross visibility, workflow state and resolution, with each resolution's share of its state."""
+    """Cross visibility, workflow state and resolution, with each resolution's share of a state."""
     return summarize(
         read_star(spark, data_dir).current(),
         {
@@ -162,7 +162,7 @@ def status_resolution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def os_family_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def os_family_share(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Group the free-text operating system names into families and compare their shares of bugs."""
     return summarize(
         read_star(spark, data_dir).current(),
@@ -172,6 +172,7 @@ def os_family_share(spark: SparkSession, data_dir: str) -> DataFrame:
             "os_names": distinct_count("os_name"),
         },
         by=["os_family"],
+        where=submitted_in(year),
     )
 
 
@@ -190,6 +191,21 @@ def version_fix_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fix_version_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which releases the bugs of each version were fixed, and so what an upgrade brings."""
+    return summarize(
+        read_star(spark, data_dir).current(),
+        {
+            "fixed_bugs": m.FIXED_BUGS,
+            "share_of_fixes": m.FIXED_BUGS / m.FIXED_BUGS.ignoring("version_fixed_name"),
+            "avg_resolution_days": m.AVG_RESOLUTION_DAYS,
+        },
+        by=["product_version_name", "version_fixed_name"],
+        where={"resolution_name": FIXED},
+        keep_filters=True,
+    )
+
+
 def _pick(choices: Mapping[str, Any], name: str, kind: str) -> Any:
     if name not in choices:
         raise ValueError(f"There is no {kind} named {name!r}; choose from {', '.join(choices)}.")

@@ -11,7 +11,7 @@ from bugmart.sources.tables import read_star
 
 
 def model_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main counts, ratios and durations per project and overall, from one pass over the facts."""
+    """The main counts, ratios and durations per project and overall, from one scan of the facts."""
     return summarize(
         read_star(spark, data_dir),
         {
@@ -32,6 +32,14 @@ def model_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def all_measures_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every built-in measure per year and overall, to compare their definitions side by side.
+
+    The year is that of submission, except for ``resolved_trend``, which goes by the last update.
+    """
+    return summarize(read_star(spark, data_dir), m.BY_NAME, by=["cal_year"], subtotals=TOTAL)
+
+
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six headline indicators per submission year and overall, counting each bug once.
 

@@ -44,7 +44,7 @@ def closure_by_assignee(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ever_fixed_and_reopened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the bugs ever held, ever fixed, now reopened and still unfixed, per assignee and overall."""
+    """Count bugs ever held, ever fixed, reopened and still unfixed, per assignee and overall."""
     return summarize(
         read_star(spark, data_dir),
         {
@@ -61,8 +61,8 @@ def ever_fixed_and_reopened(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_reporters_with_ties(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The most active reporters of each project, keeping ties."""
     star = read_star(spark, data_dir).current().where(F.col("reporter_id") != UNKNOWN_KEY)
-    reporters = summarize(star, {"reported_bugs": m.CURRENT_BUGS}, by=["project_name", "reporter_id"])
-    best = top_with_ties(reporters, top, ["project_name"], [F.desc("reported_bugs")], "reporter_rank")
+    counts = summarize(star, {"reported_bugs": m.CURRENT_BUGS}, by=["project_name", "reporter_id"])
+    best = top_with_ties(counts, top, ["project_name"], [F.desc("reported_bugs")], "reporter_rank")
     return star.with_username(best, "reporter_id").select(
         "project_name", "reporter_id", "username", "reported_bugs", "reporter_rank"
     )
@@ -80,7 +80,7 @@ def developer_leaderboard(spark: SparkSession, data_dir: str, top: int = 3) -> D
 
 
 def reporter_footprint(spark: SparkSession, data_dir: str, min_bugs: int = 3) -> DataFrame:
-    """Sum up each frequent reporter: bugs, the project if only one, categories and latest report."""
+    """Sum up each frequent reporter: bugs, the project if only one, categories and last report."""
     return summarize(
         read_star(spark, data_dir).current().where(F.col("reporter_id") != UNKNOWN_KEY),
         {

@@ -79,9 +79,10 @@ def resolution_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("bugs"), F.count_if("is_resolved").alias("resolved_bugs"))
     )
     severity = Window.partitionBy("severity_name")
+    at_risk = F.sum("bugs").over(severity.orderBy(F.desc("duration_days")))
     surviving = F.expr("1 - resolved_bugs / at_risk")
     return (
-        histogram.withColumn("at_risk", F.sum("bugs").over(severity.orderBy(F.desc("duration_days"))))
+        histogram.withColumn("at_risk", at_risk)
         .where("duration_days >= 0 AND resolved_bugs > 0")
         .withColumn("survival", F.product(surviving).over(severity.orderBy("duration_days")))
         .select("severity_name", "duration_days", "at_risk", "resolved_bugs", "survival")

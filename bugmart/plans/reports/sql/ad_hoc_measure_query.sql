@@ -13,7 +13,8 @@ by_role AS (
 )
 SELECT os_family, cal_year,
        nullif(count(DISTINCT bug_id) FILTER (by_submission AND is_current), 0) AS created_bugs,
-       nullif(count(DISTINCT bug_id) FILTER (by_submission AND is_current AND NOT resolved), 0) AS open_bugs,
+       nullif(count(DISTINCT bug_id) FILTER (by_submission AND is_current AND NOT resolved), 0)
+           AS open_bugs,
        if(created_bugs IS NULL, 0,
           nullif(count(DISTINCT bug_id) FILTER (by_submission AND is_current AND resolved), 0)
               / created_bugs) AS correction_rate,

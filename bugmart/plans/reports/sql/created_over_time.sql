@@ -16,4 +16,5 @@ SELECT m.*,
            AS running_total,
        e.bugs_created AS year_earlier
 FROM months m
-LEFT JOIN months e ON e.project_name = m.project_name AND e.month_start + INTERVAL 1 YEAR = m.month_start
+LEFT JOIN months e ON e.project_name = m.project_name
+    AND e.month_start + INTERVAL 1 YEAR = m.month_start

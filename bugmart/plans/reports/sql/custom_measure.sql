@@ -1,5 +1,6 @@
 -- with: facts
-SELECT project_name, category_name, nullif(count(DISTINCT bug_id) FILTER (NOT resolved), 0) AS open_bugs,
+SELECT project_name, category_name,
+       nullif(count(DISTINCT bug_id) FILTER (NOT resolved), 0) AS open_bugs,
        nullif(count(DISTINCT bug_id) FILTER (NOT resolved AND severe), 0) AS severe_open,
        nullif(count(DISTINCT bug_id) FILTER (NOT resolved AND severe AND assignee_id = 0), 0)
            AS severe_unassigned,

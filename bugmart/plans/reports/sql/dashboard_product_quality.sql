@@ -10,7 +10,8 @@ contained AS (
     FROM report_year_facts WHERE is_current GROUP BY 1
 )
 SELECT version_name, bugs_created, bugs_resolved,
-       if(bugs_created IS NULL, 0, bugs_resolved / bugs_created) AS correction_rate, fixes_contained,
+       if(bugs_created IS NULL, 0, bugs_resolved / bugs_created) AS correction_rate,
+       fixes_contained,
        if(bugs_created IS NULL, NULL, rank() OVER (ORDER BY bugs_created DESC)) AS created_rank,
        if(fixes_contained IS NULL, NULL, rank() OVER (ORDER BY fixes_contained DESC)) AS fixes_rank
 FROM reported FULL JOIN contained USING (version_name)

@@ -7,7 +7,8 @@ SELECT project_name, nullif(count(DISTINCT bug_id) FILTER (is_current), 0) AS cu
        nullif(count(DISTINCT bug_id) FILTER (is_current AND fixed), 0) AS fixed_bugs,
        nullif(count(DISTINCT bug_id) FILTER (is_current AND resolved AND assignee_id <> 0), 0)
            AS resolved_assigned_bugs,
-       nullif(count(DISTINCT bug_id) FILTER (reproducibility_name = 'always'), 0) AS always_reproducible,
+       nullif(count(DISTINCT bug_id) FILTER (reproducibility_name = 'always'), 0)
+           AS always_reproducible,
        if(current_bugs IS NULL, 0, resolved_bugs / current_bugs) AS correction_rate,
        if(current_bugs IS NULL, 0, always_reproducible / current_bugs) AS always_ratio,
        avg(fix_days) AS avg_resolution_days

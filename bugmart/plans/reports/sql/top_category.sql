@@ -7,7 +7,8 @@ WITH best AS (
     GROUP BY category_name, ROLLUP (submit_year, submit_month)
     QUALIFY bugs = max(bugs) OVER (PARTITION BY submit_year, submit_month)
 )
-SELECT submit_year, submit_month, string_agg(category_name, ', ' ORDER BY category_name) AS top_category,
+SELECT submit_year, submit_month,
+       string_agg(category_name, ', ' ORDER BY category_name) AS top_category,
        max(bugs) AS bugs_created
 FROM (FROM best UNION ALL SELECT NULL, NULL, NULL, NULL)
 GROUP BY submit_year, submit_month

@@ -11,7 +11,8 @@ best AS (
     GROUP BY submit_year, user_id, username
     HAVING count(fix_days) > 0
     QUALIFY row_number() OVER (PARTITION BY submit_year
-                               ORDER BY bugs DESC, avg(fix_days), lower(username) DESC, user_id DESC) = 1
+                               ORDER BY bugs DESC, avg(fix_days), lower(username) DESC,
+                               user_id DESC) = 1
 )
 SELECT submit_year,
        coalesce(printf('%s : %d bugs (%d.%d d/bug)', username, bugs, tenths // 10, tenths % 10),

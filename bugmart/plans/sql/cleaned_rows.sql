@@ -40,8 +40,10 @@ FROM (
                 FOR text IN [project, reporter, assigned_to, priority, severity, reproducibility,
                              product_version, fixed_in_version, category, platform, os, os_version,
                              view_status, status, resolution, summary]] AS filled,
-               [CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){1,2})?')
-                     THEN try_strptime(text, ['%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S']) END
+               [CASE WHEN regexp_full_match(text,
+                   '\d{4}-\d\d-\d\d( ([01]\d|2[0-3])(:[0-5]\d){1,2})?')
+                     THEN try_strptime(text,
+                         ['%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S']) END
                 FOR text IN [date_submitted, updated]] AS parsed
         FROM (SELECT *, (FROM missing_markers) AS markers FROM raw_rows)
     )

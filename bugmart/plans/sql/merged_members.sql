@@ -7,7 +7,8 @@ WITH seen AS (
 )
 SELECT dimension, match_name, id AS stored_id,
        coalesce(id, greatest(max(id) OVER (PARTITION BY dimension), 0)
-                    + row_number() OVER (PARTITION BY dimension, id ORDER BY first_seen, match_name))
+                    + row_number()
+                        OVER (PARTITION BY dimension, id ORDER BY first_seen, match_name))
            AS member_id,
        coalesce(name, spelling) AS member_name, first_seen
 FROM members FULL JOIN seen USING (dimension, match_name)

@@ -2,7 +2,8 @@
 SELECT f.*, p.project_name, r.username AS reporter_name, a.username AS assignee_name,
        pr.rating_name AS priority_name, se.rating_name AS severity_name,
        re.rating_name AS reproducibility_name, pv.version_name AS product_version_name,
-       fv.version_name AS version_fixed_name, c.category_name, o.os_platform, o.os_name, o.os_version,
+       fv.version_name AS version_fixed_name, c.category_name, o.os_platform, o.os_name,
+       o.os_version,
        vs.status_name AS view_status_name, st.status_name, rs.status_name AS resolution_name
 FROM fact_bug f
 LEFT JOIN dim_project p ON p.project_id = f.project_id

@@ -77,7 +77,7 @@ DIMENSIONS = (*NAME_DIMENSIONS, CALENDAR)
 
 @dataclass(frozen=True)
 class Role:
-    """A fact key that points to a dimension. ``columns`` names the member's columns in this role."""
+    """A fact key that points to a dimension, and what the member's ``columns`` are called here."""
 
     name: str
     key: str

@@ -14,11 +14,14 @@ from bugmart.functions.text import sql_list
 from bugmart.operators.csv_records import records_from_lines, records_from_texts
 from bugmart.operators.lookup import lookup
 from bugmart.sources.feed import file_stream
+from bugmart.storage import find_empty
 
 DUMP_PREFIX = "tracker-dump-"
 DUMP_SUFFIX = ".csv"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+_MODIFIED = "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at"
 
 
 def is_dump(file_name: Column) -> Column:
@@ -43,53 +46,52 @@ class DumpFolder:
 
     def read(self) -> DataFrame:
         """The records of all files, and at least one row for each file, even an empty one."""
-        return self.records().union(self.placeholders(self.empty_files()))
+        return self.records().union(self.empty_files())
 
     def records(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of ``read`` for the files that have content, or for those of them in ``names``.
 
         The conditions are on file metadata, so files that fail them are never opened.
         """
-        name = _decoded(F.col("_metadata.file_name")).alias("file_name")
-        arrival = F.expr("CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at")
-        wanted = "true" if names is None else f"file_name IN ({sql_list([*names, ''])})"
-        is_large = F.expr(f"_metadata.file_size > {self.split_bytes}")
+        wanted = "true" if names is None else f"file_name IN ({sql_list(names or [''])})"
+        is_large = f"_metadata.file_size > {self.split_bytes}"
 
         files = self._files(self.spark.read)
-        texts = files.where(~is_large).select(name, arrival, F.expr("string(content) AS csv_text"))
-        records = records_from_texts(self._with_arrivals(texts.where(wanted)))
-        if files.where(is_large).select(name).where(wanted).isEmpty():
+        texts = (
+            files.where(f"NOT {is_large}")
+            .selectExpr(_FILE_NAME, _MODIFIED, "string(content) AS csv_text")
+            .where(wanted)
+        )
+        records = records_from_texts(self._with_arrivals(texts))
+        if files.where(is_large).selectExpr(_FILE_NAME).where(wanted).isEmpty():
             return records
         lines = (
             self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=self.pattern)
             .where(is_large)
-            .select(name, arrival, F.col("_metadata.file_block_start").alias("block"), "value")
+            .selectExpr(_FILE_NAME, _MODIFIED, "_metadata.file_block_start block", "value line")
             .where(wanted)
             .withColumn("line_no", F.monotonically_increasing_id())
-            .withColumnRenamed("value", "line")
         )
         return records.union(records_from_lines(self._with_arrivals(lines)))
 
     def empty_files(self) -> DataFrame:
-        """The names of files without a byte, which Spark lists but leaves out of every scan."""
-        files = self._files(self.spark.read)
-        uris = self.spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), "string")}))
-        listed = uris.select(_decoded(F.substring_index("uri", "/", -1)).alias("file_name"))
-        return listed.join(_names(files), "file_name", "left_anti")
-
-    def placeholders(self, empty_files: DataFrame) -> DataFrame:
-        """The rows of ``read`` for the given empty files."""
-        files = empty_files.selectExpr(
-            "file_name", "CAST(NULL AS timestamp_ntz) AS fetched_at", "'' AS csv_text"
+        """The rows of ``read`` for files without a byte, which Spark leaves out of every scan."""
+        found = find_empty(self.spark, self.path, self.pattern)
+        columns = [pa.array(list(found), "string"), pa.array(list(found.values()), "int64")]
+        files = self.spark.createDataFrame(pa.table(columns, ["file_name", "modified"])).selectExpr(
+            "file_name",
+            "CAST(timestamp_millis(modified) AS timestamp_ntz) AS fetched_at",
+            "'' AS csv_text",
         )
         return records_from_texts(self._with_arrivals(files))
 
     def watch(self, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the ``file_name`` of each newly arrived file that has content."""
-        return _names(self._files(file_stream(self.spark, files_per_batch)))
+        files = self._files(file_stream(self.spark, files_per_batch))
+        return files.select(F.substring_index("path", "/", -1).alias("file_name"))
 
     def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.load(self.path, "binaryFile", _FILE_SCHEMA, pathGlobFilter=self.pattern)
+        return reader.load(self.path, "binaryFile", _BINARY_SCHEMA, pathGlobFilter=self.pattern)
 
     def _with_arrivals(self, rows: DataFrame) -> DataFrame:
         if self.arrivals is None:
@@ -100,11 +102,3 @@ class DumpFolder:
             .withColumn("fetched_at", F.coalesce("logged_at", "fetched_at"))
             .drop("logged_at")
         )
-
-
-def _names(files: DataFrame) -> DataFrame:
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"))
-
-
-def _decoded(uri_part: Column) -> Column:
-    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

@@ -14,6 +14,8 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def dump_row_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def dump_row_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The raw dump rows in the Parquet files that arrive in ``folder``."""
     return file_stream(spark, files_per_batch).schema(ddl(RAW_TYPES)).parquet(folder)

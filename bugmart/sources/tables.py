@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bugmart.model.star import Star
+from bugmart.operators.sizing import estimated_bytes
 from bugmart.schema import FACT_TABLE, RATINGS, RAW_TYPES, WAREHOUSE_TYPES, Dimension, ddl
 from bugmart.sources.warehouse import Warehouse, is_warehouse
 
@@ -23,12 +24,29 @@ TABLE_TYPES = {
     },
 }
 
+# Spark gives a scan task at least 4 MB, which as compressed text is seconds of cleaning.
+_SCAN_TASK_BYTES = 4 * 1024 * 1024
+_WORK_TASK_BYTES = 128 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which also spares Spark a job to infer one."""
     return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for costly work on each row, such as cleaning or parsing.
+
+    A table so small that its scan would leave most cores idle is dealt out by row number. Larger
+    ones are read as they are.
+    """
+    rows = read_table(spark, data_dir, name)
+    size = estimated_bytes(rows)
+    scan_tasks = size // _SCAN_TASK_BYTES + 1
+    tasks = min(size // _WORK_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "_metadata.row_index") if tasks >= 4 * scan_tasks else rows
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The star schema in a data folder, or in a warehouse that the loads have written there."""
     if is_warehouse(spark, data_dir):

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,10 @@ class Warehouse:
         """Where the tables are. ``drop`` moves on to a new folder."""
         return f"{self.location}/generation-{self._generation}"
 
+    def exists(self) -> bool:
+        """Whether ``create`` has run to its end."""
+        return self.counter(_CREATED) > 0
+
     def create(self, stored: Star | None = None) -> Warehouse:
         """Create the database and tables that are absent, and fill a new warehouse.
 
@@ -80,11 +85,10 @@ class Warehouse:
         gets its Unknown member. Calling this again reopens the warehouse, or completes it after a
         failure, and changes nothing else.
         """
-        make_folder(self.spark, self.folder)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_list([self.location])}"
-        )
-        is_new = not self.counter(_CREATED)
+        self._create_database()
+        if self._catalog_is_stale():
+            self._drop_tables()
+        is_new = not self.exists()
         steps = [partial(self._create_dimension, each, stored, is_new) for each in DIMENSIONS]
         if is_new and stored:
             steps.append(partial(self._reserve_keys, stored.facts))
@@ -99,9 +103,8 @@ class Warehouse:
 
     def drop(self) -> Warehouse:
         """Drop whichever tables exist. Their files stay behind in the old generation's folder."""
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{FACT_TABLE}")
-        for name in (_FACT_FILES, *(dimension.table for dimension in DIMENSIONS)):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
+        self._create_database()
+        self._drop_tables()
         self._generation = _last_number(self.spark, self.location, "generation") + 1
         make_folder(self.spark, self.folder)
         return self
@@ -153,12 +156,32 @@ class Warehouse:
     def _facts(self) -> RevisedTable:
         return self.side_table(_FACT_FILES, ddl(FACT_TYPES | AUDIT_TYPES), HISTORY_PERIOD)
 
+    def _create_database(self) -> None:
+        """Create the database if it is absent, and refuse one of that name that is not ours."""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_list([self.location])}"
+        )
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if absolute(self.spark, location) != self.location:
+            raise ValueError(f"The database {self.database} is already in use at {location}.")
+
+    def _catalog_is_stale(self) -> bool:
+        """Whether the tables point to a generation that another session has dropped since."""
+        catalog, files = self.spark.catalog, f"{self.database}.{_FACT_FILES}"
+        return catalog.tableExists(files) and catalog.getTable(files).description != self.folder
+
+    def _drop_tables(self) -> None:
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{FACT_TABLE}")
+        for name in (_FACT_FILES, *(dimension.table for dimension in DIMENSIONS)):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
+
     def _create_table(self, name: str, schema: str, layout: str = "") -> None:
         folder = f"{self.folder}/{name}"
         make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({schema})"
             f" USING parquet {layout} LOCATION {sql_list([folder])}"
+            f" COMMENT {sql_list([self.folder])}"
         )
 
     def _create_dimension(self, dimension: Dimension, stored: Star | None, fill: bool) -> None:
@@ -189,7 +212,7 @@ class Warehouse:
         files, folders = f"{self.database}.{_FACT_FILES}", self._facts.folders()
         if folders:
             partitions = " ".join(
-                re.sub(r"revision=(.+)/period=(.+)", r"PARTITION (revision='\1', period=\2)", folder)
+                re.sub("revision=(.+)/period=(.+)", r"PARTITION (revision='\1', period=\2)", folder)
                 for folder in folders
             )
             self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")

@@ -65,6 +65,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def find_empty(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The empty files that match a glob, each with its modification time in milliseconds."""
+    filesystem, path = _resolve(spark, f"{folder}/{pattern}")
+    return {
+        status.getPath().getName(): status.getModificationTime()
+        for status in filesystem.globStatus(path) or ()
+        if status.getLen() == 0 and status.isFile()
+    }
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """``location`` with its file system and full path spelled out."""
     filesystem, path = _resolve(spark, location)

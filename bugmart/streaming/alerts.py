@@ -21,7 +21,9 @@ class ResolutionAlerts(Sink):
 
     def __init__(self, spark: SparkSession, location: str, stored: Star) -> None:
         super().__init__(spark, location)
-        self._stored = stored.latest().select("bug_id", "start_date_id", "assignee_id", "is_resolved")
+        self._stored = stored.latest().select(
+            "bug_id", "start_date_id", "assignee_id", "is_resolved"
+        )
         self._alerts = self._table(
             "alerts", "bug_id bigint, alert string, assignee_id bigint, snapshot_date date"
         )
@@ -30,7 +32,8 @@ class ResolutionAlerts(Sink):
         # At most two rows per bug reach the join, however often the batch repeats it.
         outcomes = (
             sound_rows(batch)
-            .groupBy("bug_id", match_form("resolution_name").isin(*RESOLVED).alias("shows_resolved"))
+            .withColumn("shows_resolved", match_form("resolution_name").isin(*RESOLVED))
+            .groupBy("bug_id", "shows_resolved")
             .agg(F.max("snapshot_date").alias("snapshot_date"))
         )
         raised = (

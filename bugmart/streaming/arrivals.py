@@ -80,7 +80,8 @@ def _deliveries(raw: DataFrame) -> DataFrame:
     return (
         dated(raw)
         .where("snapshot_date IS NOT NULL")
-        .groupBy(monday_of(F.col("fetched_at").cast("date")).alias("arrival_week"), "snapshot_date", "bug_id")
+        .withColumn("arrival_week", monday_of(F.col("fetched_at").cast("date")))
+        .groupBy(*_GROUP, "bug_id")
         .agg(
             F.count("*").alias("raw_rows"),
             F.count_if(F.isnull("bug_id")).alias("no_id_rows"),

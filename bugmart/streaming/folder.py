@@ -33,14 +33,14 @@ class FolderLoader(Sink):
         log = verdict_log(self.warehouse)
         judged = log.read().where(F.col("batch_id") < batch_id)
         empty = self.folder.empty_files().join(judged, "file_name", "left_anti")
-        records = self.folder.records(names).union(self.folder.placeholders(empty))
+        records = self.folder.records(names).unionByName(empty)
         with materialized(bugs_per_file(records)) as bugs:
             verdicts = file_verdicts(bugs).withColumn("batch_id", F.lit(batch_id))
             fit = log.replace(verdicts, since=batch_id).where("verdict = 'ok'")
             first_day = fit.agg(date_key(F.min("snapshot_date"))).collect()[0][0]
             if first_day is None:
                 return
-            staged = stage_files(lookup(bugs, fit.select("file_name"), "file_name", how="left_semi"))
+            staged = stage_files(lookup(bugs, fit, "file_name", how="left_semi"))
             with materialized(self._not_outranked(staged, first_day)) as winners:
                 load_snapshots(self.warehouse, winners)
 

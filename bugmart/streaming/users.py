@@ -56,7 +56,9 @@ class NewUsersSink(Sink):
 
 def _first_mentions(raw: DataFrame) -> DataFrame:
     """Each usable user name in match form, with its earliest ``fetched_at`` and spelling."""
-    names = (F.when(F.length(field.raw) <= field.limit, present(field.raw)) for field in _USER_FIELDS)
+    names = (
+        F.when(F.length(field.raw) <= field.limit, present(field.raw)) for field in _USER_FIELDS
+    )
     return (
         raw.select("fetched_at", F.explode(F.array(*names)).alias("name"))
         .groupBy("name")

@@ -27,12 +27,17 @@ SUMMARIES = [
     "#1 崩れる 🐞",
     "🐞" * 500,
 ]
-USERS = ["ann", "ANN", "ann ", " ann", "Änn", "änn", "bob", "Cy", "new", "NEW", "Unknown", " ", "N/a"]
-STATES = ["new", "open", "Fixed ", "fixed", "resolved", "closed", "verified", "won't fix", "reopened"]
+USERS = ["ann", "ANN", "ann ", " ann", "Änn", "änn", "bob", "Cy", "new", "NEW"]
+USERS += ["Unknown", " ", "N/a"]
+STATES = ["new", "open", "Fixed ", "fixed", "resolved", "closed", "verified"]
+STATES += ["won't fix", "reopened"]
 MISSING = [None, "", "N/A", "null"]
 
 DIMENSIONS = {
-    "dim_user": [(0, "Unknown"), (1, "Ann"), (2, "ann "), (3, "Änn"), (5, "bob"), (6, "BOB"), (7, "idle")],
+    "dim_user": [
+        *enumerate(["Unknown", "Ann", "ann ", "Änn"]),
+        *enumerate(["bob", "BOB", "idle"], start=5),
+    ],
     "dim_project": [(1, "App"), (2, "APP "), (3, "Site"), (4, "unknown")],
     "dim_version": [(0, "Unknown"), (1, "4.1"), (2, "4.10"), (4, "5.0-RC")],
     "dim_category": [(0, "Unknown"), (1, "ui"), (2, "Import, Export"), (3, "éclair"), (-4, "odd")],
@@ -102,19 +107,30 @@ def _facts(chance: random.Random) -> list[dict]:
         if bug_id % 9 == 0:
             state |= {"reporter_id": 100 + bug_id % 4, "assignee_id": pick([0, 100, 200])}
         for _ in range(chance.randint(1, 9)):
-            for column in chance.sample([*domains, *["resolution_id", "assignee_id"] * 4], pick([0, 1, 2])):
+            changeable = [*domains, *["resolution_id", "assignee_id"] * 4]
+            for column in chance.sample(changeable, pick([0, 1, 2])):
                 state[column] = pick(domains[column])
             start = pick([*starts, *starts, 0, 20250431])
             end = pick([None, None, 0, 20250309, 20250316, 20250517, 20250518, 20251231])
-            rows.append(fact(keys.pop(), bug_id, start, end, is_current=chance.random() < 0.45, **state))
+            is_current = chance.random() < 0.45
+            rows.append(fact(keys.pop(), bug_id, start, end, is_current=is_current, **state))
     return rows
 
 
 def _record(chance: random.Random, bug_id: int | None) -> dict:
     pick = chance.choice
     dates = [
-        *("2025-03-03", "2025-03-09 02:30", "2025-03-09 02:30:00", "2024-02-29 23:59:59", "1500-01-01"),
-        *("2025-02-29", "2025-03-03 24:00", "2025-3-3", "2025-03-03 ", "2025-03-03\n", "2025-03-03T01:00"),
+        "2025-03-03",
+        "2025-03-09 02:30",
+        "2025-03-09 02:30:00",
+        "2024-02-29 23:59:59",
+        "1500-01-01",
+        "2025-02-29",
+        "2025-03-03 24:00",
+        "2025-3-3",
+        "2025-03-03 ",
+        "2025-03-03\n",
+        "2025-03-03T01:00",
     ]
     values = {
         "project": ["App", "app", "Fresh", "unknown "],
@@ -136,14 +152,17 @@ def _record(chance: random.Random, bug_id: int | None) -> dict:
         "resolution": [*STATES, "on hold"],
         "fixed_in_version": ["5.0-rc", "6 "],
     }
-    picked = {name: pick(MISSING if chance.random() < 0.2 else texts) for name, texts in values.items()}
+    picked = {
+        name: pick(MISSING if chance.random() < 0.2 else texts) for name, texts in values.items()
+    }
     return {"bug_id": bug_id} | picked
 
 
 def _dump_rows(chance: random.Random) -> list[dict]:
     pick = chance.choice
     names = [
-        *("2025-03-10", "2025-04-01", "2025-05-19-amended", "2025-06-09-a", "2025-06-09-b", "2025-07-01"),
+        *("2025-03-10", "2025-04-01", "2025-05-19-amended"),
+        *("2025-06-09-a", "2025-06-09-b", "2025-07-01"),
         *("2025-08-04-of-2025-01-01", "latest", "2025-02-30-or-2025-03-03"),
     ]
     rows = []
@@ -151,9 +170,12 @@ def _dump_rows(chance: random.Random) -> list[dict]:
         record = _record(chance, bug_id)
         for name in chance.choices(names, k=chance.randint(1, 9)):
             column, other = pick(list(record)), _record(chance, bug_id)
-            record = record | pick([{}, {column: other[column]}, {"resolution": other["resolution"]}])
-            flaw = pick([{}] * 20 + [{"summary": "🐞" * 501}, {"reporter": "x" * 101, "os": "x" * 101}])
-            fetched_at = datetime.datetime(2025, 6, 29, 23) + datetime.timedelta(hours=pick([0, 1, 500]))
+            changes = [{}, {column: other[column]}, {"resolution": other["resolution"]}]
+            record = record | pick(changes)
+            too_long = [{"summary": "🐞" * 501}, {"reporter": "x" * 101, "os": "x" * 101}]
+            flaw = pick([{}] * 20 + too_long)
+            delay = datetime.timedelta(hours=pick([0, 1, 500]))
+            fetched_at = datetime.datetime(2025, 6, 29, 23) + delay
             source = {"file_name": f"tracker-dump-{name}.csv", "fetched_at": fetched_at}
             rows += [source | record | flaw] * pick([1, 1, 1, 3])
     return rows
@@ -170,7 +192,7 @@ def _dump_files(chance: random.Random) -> list[dict]:
             lineterminator=ending,
             quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]),
         )
-        start = chance.choice(["", "﻿", f"﻿{ending}"])
+        start = chance.choice(["", "\ufeff", f"\ufeff{ending}"])
         return start + text.removesuffix(ending) + ending * chance.randint(0, 2)
 
     header = ",".join(HEADERS)
@@ -183,14 +205,14 @@ def _dump_files(chance: random.Random) -> list[dict]:
         "2025-11-03-short": f"{header}\n007,App\n\n8,App{',x' * 25}\n",
         "2025-11-10-a": dump(),
         "2025-11-10-empty": "",
-        "2025-11-17-blank": "﻿\r\n",
+        "2025-11-17-blank": "\ufeff\r\n",
         "2025-11-17-page": "<html>Busy</html>\n<p>Later</p>",
         "2025-11-17-column": csv_text([_record(chance, None)], HEADERS[:-1]),
         "2025-11-17-no-id": dump(_record(chance, None), {"bug_id": 50, "summary": "x" * 501}),
         "2025-11-17-odd-id": f"{header}\n-1\n 2\n1e3\n{'9' * 19}\n٣\n \n\"\"\n\"4\n\"",
         "2025-11-17-long": dump({"bug_id": 50, "summary": 'x"\n' * 20_000}),
-        "2025-11-17-conflict": dump({"bug_id": 50, "reporter": "Mo"}, {"bug_id": 50, "reporter": "MO"}),
-        "2025-11-24-respelled": dump({"bug_id": 50, "priority": "Low"}, {"bug_id": 50, "priority": "LOW"}),
+        "2025-11-17-conflict": dump(*({"bug_id": 50, "reporter": name} for name in ("Mo", "MO"))),
+        "2025-11-24-repeat": dump(*({"bug_id": 50, "priority": name} for name in ("Low", "LOW"))),
         "2025-11-31": dump(),
         "2025-13-01-empty": "",
         "latest": dump(),
@@ -206,7 +228,8 @@ def _dump_files(chance: random.Random) -> list[dict]:
 
 def _pages(chance: random.Random) -> list[tuple]:
     pieces = [
-        *("<table>", "<TABLE class='files'>", "</table>", "</TABLE >", "<tablex>", "<tr><td>", "1 < 2"),
+        *("<table>", "<TABLE class='files'>", "</table>", "</TABLE >"),
+        *("<tablex>", "<tr><td>", "1 < 2"),
         '<a href="tracker-dump-2025-10-27-a.csv">',
         '<a href="tracker-new.csv">new</a>',
         '<A HREF="tracker-new.CSV">',

@@ -102,7 +102,7 @@ class _FirstTable(HTMLParser):
 
 
 def _csv_rows(file: dict) -> list[list[str]]:
-    text = io.StringIO(file["csv_text"].removeprefix("﻿"), newline="")
+    text = io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline="")
     return [row for row in csv.reader(text) if row] or [[]]
 
 

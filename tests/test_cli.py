@@ -19,12 +19,14 @@ def test_list_says_what_each_job_does(capsys):
 def test_run_takes_parameters_and_saves_the_result(spark, tmp_path):
     facts = [fact(1, 1, 20240101, 20240107), fact(2, 1, 20240108)]
     data_dir, saved = write_tables(tmp_path / "data", fact_bug=facts), str(tmp_path / "saved")
-    assert main(["run", "bugs_as_of_date", data_dir, "--set", "day=2024-01-07", "--save", saved]) == 0
+    options = ["--set", "day=2024-01-07", "--save", saved]
+    assert main(["run", "bugs_as_of_date", data_dir, *options]) == 0
     assert rows_of(spark.read.parquet(saved), "bug_fact_key") == [(1,)]
 
 
 def test_load_fails_at_a_bad_file_and_reports_run_on_what_it_loaded(spark, tmp_path, capsys):
-    texts = {"bugs-2025-10-06.csv": csv_text([raw_row(1, os="Debian")]), "bugs-2025-10-13.csv": "Busy"}
+    good = csv_text([raw_row(1, os="Debian")])
+    texts = {"bugs-2025-10-06.csv": good, "bugs-2025-10-13.csv": "Busy"}
     folder, warehouse = write_files(tmp_path / "dumps", texts), str(tmp_path / "warehouse")
     assert main(["load", folder, warehouse, "--pattern", "bugs-*.csv"]) == 1
     assert main(["run", "os_family_share", warehouse]) == 0

@@ -57,7 +57,9 @@ def test_the_awkward_files_get_every_verdict(awkward_dir):
 
 
 @pytest.mark.parametrize("split_bytes", [10**9, 3_000, 0], ids=["whole", "mixed", "in_blocks"])
-def test_a_folder_reads_the_same_whole_or_in_blocks(spark, settings, awkward_dir, tmp_path, split_bytes):
+def test_a_folder_reads_the_same_whole_or_in_blocks(
+    spark, settings, awkward_dir, tmp_path, split_bytes
+):
     settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
     files = table_rows(awkward_dir, "dump_files")
     path = write_files(tmp_path, {file["file_name"]: file["csv_text"] for file in files})
@@ -65,18 +67,20 @@ def test_a_folder_reads_the_same_whole_or_in_blocks(spark, settings, awkward_dir
 
     rows = DumpFolder(spark, path, arrivals, split_bytes=split_bytes).read()
 
-    assert_same_rows(rows.where("is_record").select(RECORD_COLUMNS).collect(), expected_records(files))
+    records = rows.where("is_record").select(RECORD_COLUMNS)
+    assert_same_rows(records.collect(), expected_records(files))
     assert_same_rows(file_verdicts(bugs_per_file(rows)).collect(), expected_verdicts(files))
 
 
 def test_without_a_download_log_an_undated_file_takes_its_modification_day(spark, tmp_path):
     write_files(tmp_path, {"bugs.txt": csv_text([raw_row(1)]), "empty.txt": "", "other.csv": "x"})
     noon = dt.datetime(2025, 10, 20, 12, tzinfo=dt.timezone.utc).timestamp()
-    os.utime(tmp_path / "bugs.txt", (noon, noon))
+    for name in ("bugs.txt", "empty.txt"):
+        os.utime(tmp_path / name, (noon, noon))
     rows = DumpFolder(spark, str(tmp_path), pattern="*.txt").read()
     assert rows_of(file_verdicts(bugs_per_file(rows))) == [
         ("bugs.txt", dt.date(2025, 10, 20), "ok", 1),
-        ("empty.txt", None, "missing_column", 0),
+        ("empty.txt", dt.date(2025, 10, 20), "missing_column", 0),
     ]
 
 
@@ -89,6 +93,7 @@ def test_without_a_download_log_an_undated_file_takes_its_modification_day(spark
 )
 def test_any_text_survives_any_layout(spark, values, headers, ending, quoting):
     rows = [dict.fromkeys(RECORD_COLUMNS, value) | {"bug_id": n} for n, value in enumerate(values)]
-    files = [dump_file("tracker-dump-.csv", csv_text(rows, headers, lineterminator=ending, quoting=quoting))]
+    text = csv_text(rows, headers, lineterminator=ending, quoting=quoting)
+    files = [dump_file("tracker-dump-.csv", text)]
     records = records_from_texts(frame(spark, "dump_files", files))
     assert_same_rows(records.selectExpr(RECORD_COLUMNS).collect(), expected_records(files))

@@ -16,7 +16,11 @@ from bugmart.sources.tables import read_star
 from tests.builders import fact, table_rows, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
-MODELS = [predictions.predict_fix, predictions.predict_resolution_days, predictions.suggest_category]
+MODELS = [
+    predictions.predict_fix,
+    predictions.predict_resolution_days,
+    predictions.suggest_category,
+]
 
 
 @pytest.fixture(params=["sf0.1", "awkward_dir"])
@@ -31,7 +35,9 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
         .select("started_on", "project_id", "bug_id", "reporter_id")
         .dropna()
         .cube(F.trunc("started_on", "month"), "project_id")
-        .agg(F.count("*"), F.count_distinct("bug_id"), F.count_distinct(F.nullifzero("reporter_id")))
+        .agg(
+            F.count("*"), F.count_distinct("bug_id"), F.count_distinct(F.nullifzero("reporter_id"))
+        )
     )
     estimates = rows_of(sketches.approx_distinct_rollup(spark, data_dir))
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
@@ -46,7 +52,7 @@ def test_age_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
         ages.setdefault(start, []).append((start - submitted).days)
 
     estimates = rows_of(sketches.approx_backlog_age_quantiles(spark, data_dir))
-    assert [row[:2] for row in estimates] == sorted((day, len(group)) for day, group in ages.items())
+    assert [row[:2] for row in estimates] == sorted((day, len(ages[day])) for day in ages)
     for day, size, *quantiles in estimates:
         group = sorted(ages[day])
         assert quantiles == sorted(quantiles)
@@ -57,7 +63,8 @@ def test_age_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
 
 
 def test_all_frequent_users_and_no_rare_ones_are_reported(spark, data_dir):
-    rows, reported = table_rows(data_dir, "dump_rows"), sketches.approx_frequent_users(spark, data_dir)
+    rows = table_rows(data_dir, "dump_rows")
+    reported = sketches.approx_frequent_users(spark, data_dir)
     for role in ("reporter", "assigned_to"):
         names = (row[role] for row in rows if row[role] and row[role] not in MISSING_MARKERS)
         counts = Counter(name.lower().rstrip(" ") for name in names)
@@ -106,7 +113,8 @@ def test_held_out_labels_and_letter_case_affect_no_prediction(spark, awkward_dir
         row | label | {"summary": row["summary"].swapcase()} if row["bug_id"] % 5 == 0 else row
         for row in table_rows(awkward_dir, "fact_bug")
     ]
-    relabelled = write_tables(tmp_path, fact_bug=facts, dim_status=table_rows(awkward_dir, "dim_status"))
+    statuses = table_rows(awkward_dir, "dim_status")
+    relabelled = write_tables(tmp_path, fact_bug=facts, dim_status=statuses)
     before, after = (model(spark, folder) for folder in (awkward_dir, relabelled))
     assert_same_rows(*(rows_of(each, "bug_id", each.columns[-1]) for each in (before, after)))
 

@@ -73,7 +73,8 @@ def test_timestamps_render_without_a_zone_shift(spark):
 def test_snapshot_date_is_the_first_in_the_name_or_the_arrival(spark):
     column = dates.snapshot_date("x", F.expr("TIMESTAMP_NTZ '2025-12-01 23:59:00'"))
     names = ["a-2025-10-06-of-2025-10-13.csv", "latest.csv", "2025-13-45-2025-10-06", "0000-01-01"]
-    assert evaluate(spark, column, names) == [dt.date(2025, 10, 6), dt.date(2025, 12, 1), None, None]
+    expected = [dt.date(2025, 10, 6), dt.date(2025, 12, 1), None, None]
+    assert evaluate(spark, column, names) == expected
 
 
 def test_key_date_agrees_with_the_calendar_on_every_key(spark):

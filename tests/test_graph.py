@@ -25,7 +25,8 @@ def test_components_of_a_long_chain_a_hub_and_stray_pairs(spark):
         groups.update(dict.fromkeys(small, large))
 
     components = graph.connected_components(spark.createDataFrame(links, "src bigint, dst bigint"))
-    assert rows_of(components) == sorted((node, min(group), len(group)) for node, group in groups.items())
+    expected = sorted((node, min(group), len(group)) for node, group in groups.items())
+    assert rows_of(components) == expected
 
 
 def test_page_rank_equals_power_iteration_when_hubs_are_sharded(spark, monkeypatch):
@@ -41,5 +42,6 @@ def test_page_rank_equals_power_iteration_when_hubs_are_sharded(spark, monkeypat
     for _ in range(steps):
         scores = 0.2 / size + 0.8 * scores @ (weights / weights.sum(axis=1, keepdims=True))
 
-    ranked = graph.page_rank(spark.createDataFrame(links, "src bigint, dst bigint"), steps, damping=0.8)
-    assert [score for _, score in rows_of(ranked, "node", "score")] == pytest.approx(scores, rel=1e-12)
+    ranked = graph.page_rank(spark.createDataFrame(links, "src bigint, dst bigint"), steps, 0.8)
+    found = [score for _, score in rows_of(ranked, "node", "score")]
+    assert found == pytest.approx(scores, rel=1e-12)

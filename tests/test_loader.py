@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from bugmart import loader
 from bugmart.operators.staging import stage_rows
@@ -69,7 +72,7 @@ def test_late_and_amended_snapshots_slot_in_and_spare_settled_history(spark, tmp
 
     def load(*rows):
         report = loader.load_rows(warehouse, frame(spark, "dump_rows", rows))
-        return [(row.snapshot_date.isoformat(), row.closed_rows, row.inserted_rows) for row in report]
+        return [(str(row.snapshot_date), row.closed_rows, row.inserted_rows) for row in report]
 
     weeks = ["2025-01-06", "2025-01-13", "2025-03-10"]
     assert load(*(raw_row(1, day) for day in weeks), raw_row(2, weeks[0])) == [
@@ -95,7 +98,7 @@ def test_late_and_amended_snapshots_slot_in_and_spare_settled_history(spark, tmp
     assert keys[20250106] < keys[20250113] < keys[20250310] < keys[20250301]
 
 
-def test_an_interrupted_load_resumes_to_the_warehouse_of_an_unbroken_one(spark, awkward_dir, tmp_path):
+def test_an_interrupted_load_resumes_to_the_same_warehouse(spark, awkward_dir, tmp_path):
     staged = materialize(stage_rows(read_table(spark, awkward_dir, "dump_rows")))
     unbroken = Warehouse(spark, str(tmp_path / "unbroken")).create()
     loader.load_snapshots(unbroken, staged)
@@ -118,10 +121,45 @@ def test_an_interrupted_load_resumes_to_the_warehouse_of_an_unbroken_one(spark,
     for name in WAREHOUSE_TYPES:
         tables = (each.table(name).drop("bug_fact_key") for each in (resumed, unbroken))
         assert_same_rows(*(table.collect() for table in tables))
-    runs = [run for _, run in rows_of(loader.load_summary(resumed), "snapshot_date", "loaded_in_run")]
+    runs = [row.loaded_in_run for row in sorted(loader.load_summary(resumed).collect())]
     assert runs == [1] * 4 + [2] * (len(runs) - 4)
 
 
+def test_a_finished_snapshot_between_two_pending_ones_is_skipped(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    loader.load_rows(warehouse, frame(spark, "dump_rows", [raw_row(1, "2025-10-13")]))
+    rows = [raw_row(1, f"2025-10-{day}", summary="Later") for day in ("06", "13", "20")]
+    loader.load_rows(warehouse, frame(spark, "dump_rows", rows), skip_finished=True)
+    assert rows_of(warehouse.facts(), "start_date_id", "end_date_id", "summary") == [
+        (20251006, 20251012, "Later"),
+        (20251013, 20251019, "Crash"),
+        (20251020, None, "Later"),
+    ]
+
+
+def test_creating_again_completes_a_warehouse_whose_facts_failed(spark, awkward_dir, tmp_path):
+    stored = read_star(spark, awkward_dir)
+    unreadable = stored.facts.withColumn("summary", F.raise_error("lost").cast("string"))
+    with pytest.raises(PySparkException):
+        Warehouse(spark, str(tmp_path)).create(replace(stored, facts=unreadable))
+    completed = create_warehouse(spark, awkward_dir, str(tmp_path))
+    assert rows_of(completed) == rows_of(create_warehouse(spark, awkward_dir))
+
+
+def test_a_database_follows_its_own_warehouse_and_no_other(spark, awkward_dir, tmp_path):
+    location = str(tmp_path / "our warehouse")
+    Warehouse(spark, location, "ours").create(read_star(spark, awkward_dir))
+    for action in (Warehouse.create, Warehouse.drop):
+        with pytest.raises(ValueError, match="already in use"):
+            action(Warehouse(spark, str(tmp_path / "another"), "ours"))
+    assert not spark.table("ours.fact_bug").isEmpty()
+
+    Warehouse(spark, location).drop().create()
+    reopened = Warehouse(spark, location, "ours").create()
+    assert reopened.table(FACT_TABLE).isEmpty()
+    assert rows_of(reopened.table(USER.table)) == [(0, "Unknown")]
+
+
 def test_a_rebuild_forgets_the_old_contents_and_leaves_no_orphans(spark, awkward_dir, tmp_path):
     location = str(tmp_path)
     create_warehouse(spark, awkward_dir, location)
@@ -134,13 +172,14 @@ def test_a_rebuild_forgets_the_old_contents_and_leaves_no_orphans(spark, awkward
     assert audit_history_intervals(spark, location).isEmpty()
 
 
-def test_a_folder_loads_up_to_its_first_bad_file_however_often_it_runs(spark, awkward_dir, tmp_path):
+def test_a_folder_loads_up_to_its_first_bad_file_on_every_run(spark, awkward_dir, tmp_path):
     files = table_rows(awkward_dir, "dump_files")
     path = write_files(tmp_path / "dumps", {file["file_name"]: file["csv_text"] for file in files})
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     first_bad = "tracker-dump-2025-11-10-empty.csv"
     loaded = [file for file in brute_force.dumps(files) if file["file_name"] < first_bad]
-    expected = [[row[name] for name in NAMED_FACT_COLUMNS] for row in brute_force.loaded_facts(loaded)]
+    facts = brute_force.loaded_facts(loaded)
+    expected = [[row[name] for name in NAMED_FACT_COLUMNS] for row in facts]
 
     for _ in range(2):
         stop = loader.load_folder(warehouse, DumpFolder(spark, path))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 
-from bugmart.operators.staging import conflicts, rejected_rows, screen, stage_rows
+from bugmart.operators.staging import find_rejected, stage_rows
 from bugmart.plans.ingest.staging import quarantine_dump_rows
 from bugmart.schema import RAW_TYPES, ddl
 from bugmart.sources.revisions import RevisedTable
@@ -42,8 +42,7 @@ def test_every_raw_row_is_staged_repeated_or_rejected_with_a_reason(spark):
     ]
     raw = frame(spark, "dump_rows", rows)
     assert rows_of(stage_rows(raw), "bug_id") == [(1,), (3,)]
-    rejected = rejected_rows(raw, conflicts(screen(raw)))
-    assert rows_of(rejected, "bug_id", "reason", "long_columns") == [
+    assert rows_of(find_rejected(raw), "bug_id", "reason", "long_columns") == [
         (None, "no_id", None),
         *[(2, "conflict", None)] * 3,
         (3, "too_long", "os,summary"),
@@ -68,7 +67,8 @@ def test_an_export_is_standard_csv_and_replaces_only_the_snapshots_in_it(spark,
     export(raw_row(1, "2025-10-06"), raw_row(99, "2025-10-13"))
     export(*(raw_row(n, "2025-10-13", summary=text) for n, text in enumerate(SUMMARIES)))
 
-    assert rows_of(read_staging_files(spark, str(tmp_path)), "snapshot_date", "bug_id", "summary") == [
+    exported = read_staging_files(spark, str(tmp_path))
+    assert rows_of(exported, "snapshot_date", "bug_id", "summary") == [
         ("2025-10-06", 1, "Crash"),
         *(("2025-10-13", n, text) for n, text in enumerate(SUMMARIES)),
     ]

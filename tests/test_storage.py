@@ -58,7 +58,8 @@ def test_a_failed_or_unfinished_write_shows_nothing(spark, tmp_path):
     table.replace(spark.range(2))
     with pytest.raises(PySparkException):
         table.replace(spark.range(8).selectExpr("IF(id = 7, raise_error('disk full'), id) AS id"))
-    unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    marks_success = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    unmarked = spark.range(9).write.option(marks_success, False)
     unmarked.parquet(str(tmp_path / "revision=000007-from-0"))
     assert ids(table.read()) == [0, 1]
     table.append(spark.range(3, 4))

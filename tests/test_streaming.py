@@ -77,7 +77,8 @@ def test_a_withdrawn_version_reopens_its_predecessor_and_stays_withdrawn(spark,
     ]
     for batch_id, rows in enumerate(batches):
         sink.add_batch(frame(spark, "dump_rows", rows), batch_id)
-    assert rows_of(sink.read(), "start_date_id", "end_date_id", "is_current") == [(20250908, None, True)]
+    history = rows_of(sink.read(), "start_date_id", "end_date_id", "is_current")
+    assert history == [(20250908, None, True)]
 
 
 def test_current_state_is_each_bugs_greatest_row(spark, awkward_dir, feed):
@@ -120,7 +121,8 @@ def test_each_new_user_gets_one_lasting_key(spark, awkward_dir, feed):
 
     sink.add_batch(frame(spark, "dump_rows", [raw_row(None, reporter="Zoe ")]), 3)
     keys = dict(rows_of(sink.read(), "match_name", "user_id"))
-    assert sorted(keys.values()) == list(range(8, 8 + len(keys))) and keys["zoe"] == max(keys.values())
+    assert sorted(keys.values()) == list(range(8, 8 + len(keys)))
+    assert keys["zoe"] == max(keys.values())
     assert all(keys[row.match_name] == row.user_id for row in earlier)
     assert set(rows_of(stored)) | {(keys["zoe"], "Zoe ")} < set(rows_of(sink.users.read()))
 
@@ -147,9 +149,11 @@ def test_each_change_of_outcome_raises_one_alert(spark, awkward_dir, feed):
 
 def test_a_watched_folder_loads_each_fit_file_once_in_any_order(spark, awkward_dir, tmp_path):
     files = table_rows(awkward_dir, "dump_files")
-    folder = DumpFolder(spark, str(tmp_path / "dumps"), read_table(spark, awkward_dir, "dump_files"))
+    arrivals = read_table(spark, awkward_dir, "dump_files")
+    folder = DumpFolder(spark, str(tmp_path / "dumps"), arrivals)
     # These come last: the earliest snapshot, one that a file already loaded outranks, an empty one.
-    late = [file for file in files if file["file_name"].endswith(("-20.csv", "01-a.csv", "t-empty.csv"))]
+    endings = ("2025-10-20.csv", "2025-11-01-a.csv", "latest-empty.csv")
+    late = [file for file in files if file["file_name"].endswith(endings)]
     for delivery in ([file for file in files if file not in late], late, []):
         write_files(tmp_path / "dumps", {file["file_name"]: file["csv_text"] for file in delivery})
         sink = FolderLoader(Warehouse(spark, str(tmp_path / "warehouse")), folder)
@@ -162,4 +166,5 @@ def test_a_watched_folder_loads_each_fit_file_once_in_any_order(spark, awkward_d
     result = sink.read()
     expected = [[row[name] for name in result.columns] for row in brute_force.loaded_facts(fit)]
     assert_same_rows(result.collect(), expected)
-    assert rows_of(verdict_log(sink.warehouse).read(), "file_name", "verdict") == list(verdicts.items())
+    logged = verdict_log(sink.warehouse).read()
+    assert rows_of(logged, "file_name", "verdict") == list(verdicts.items())
