@@ -40,8 +40,9 @@ def is_dated(file_name: Column | str) -> Column:
 
 def snapshot_date(file_name: Column | str, fetched_at: Column) -> Column:
     """The first date in a file's name, or else its day of arrival. Null for an impossible date."""
-    written = F.regexp_extract(file_name, f"(?=0000){_DAY}|({_DAY})", 1).try_cast("date")
-    return F.when(is_dated(file_name), written).otherwise(fetched_at.cast("date"))
+    # Spark would accept the year 0000, so it is cut out, which makes such a date unreadable.
+    written = F.replace(F.regexp_extract(file_name, _DAY, 0), F.lit("0000")).try_cast("date")
+    return F.coalesce(written, F.when(~is_dated(file_name), fetched_at.cast("date")))
 
 
 def is_one_of(column: str, days: Iterable[datetime.date]) -> Column:

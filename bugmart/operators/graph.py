@@ -65,10 +65,10 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
         )
     )
     size = max(nodes.count(), 1)
-    pool = ("bigint(NULL) AS node", f"{size // LINKS_PER_SHARD + 1}L AS shards")
-    routes = materialize(_routes(weighted, nodes, size, pool, damping))
+    routes = materialize(_routes(weighted, nodes, size, damping))
 
-    masses = links.sparkSession.range(1, numPartitions=1).selectExpr(*pool, "1D AS mass")
+    one_row = links.sparkSession.range(1, numPartitions=1)
+    masses = one_row.selectExpr(*_pool(size, "node", "shards"), "1D AS mass")
     for step in range(1, steps + 1):
         masses = (
             masses.selectExpr("node AS holder", "mass", "explode(sequence(0, shards - 1)) AS part")
@@ -106,10 +106,8 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return materialize(followed.selectExpr("node", "coalesce(final, label) AS label"))
 
 
-def _routes(
-    weighted: DataFrame, nodes: DataFrame, size: int, pool: tuple[str, str], damping: float
-) -> DataFrame:
-    """The ``share`` of its mass that each ``src`` passes to a ``node``; null stands for the pool.
+def _routes(weighted: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``share`` of its mass that each ``src`` passes to a ``node``.
 
     The routes out of a hub are dealt into shards, and each route knows its target's ``shards``.
     """
@@ -118,15 +116,24 @@ def _routes(
     along_links = lookup_all(weighted, ends).selectExpr(
         "src", "src_shards", "dst AS node", "shards", f"{damping}D * weight / links_out AS share"
     )
-    unlinked_share = f"IF(links_out = 0, 1, 1 - {damping}D)"
-    into_pool = senders.selectExpr("src", "src_shards", *pool, unlinked_share)
-    from_nodes = along_links.union(into_pool)
+    into_pool = senders.selectExpr(
+        "src",
+        "src_shards",
+        *_pool(size, "node", "shards"),
+        f"IF(links_out = 0, 1, 1 - {damping}D) AS share",
+    )
+    from_nodes = along_links.unionByName(into_pool)
+    # Every node owns an equal part of the pool, so the pool passes on the mean of their shares.
     from_pool = (
         from_nodes.groupBy("node", "shards")
-        .agg(F.sum("share") / size)
-        .toDF("target", "target_shards", "share")
-        .selectExpr(*pool, "*")
+        .agg((F.sum("share") / size).alias("share"))
+        .selectExpr("*", *_pool(size, "src", "src_shards"))
     )
-    return from_nodes.union(from_pool).selectExpr(
+    return from_nodes.unionByName(from_pool).selectExpr(
         "src", "pmod(xxhash64(node), src_shards) AS shard", "share", "node", "shards"
     )
+
+
+def _pool(size: int, node: str, shards: str) -> list[str]:
+    """The pool as a node: null as its name, and enough shards for routes to all other nodes."""
+    return [f"bigint(NULL) AS {node}", f"{size // LINKS_PER_SHARD + 1}L AS {shards}"]

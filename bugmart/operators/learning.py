@@ -17,6 +17,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bugmart.operators.sizing import for_sketching
+
 HASHED_FEATURES = 1 << 14
 VOCABULARY_SIZE = 1 << 16
 LONGEST_ESTIMATE_DAYS = 36_525
@@ -65,7 +67,7 @@ def with_text_class(rows: DataFrame, label: Column, text: str, output: str) -> D
             "class": label.cast("string"),
         }
     )
-    training = examples.where("class IS NOT NULL")
+    training = for_sketching(examples.where("class IS NOT NULL"))
     indexer = StringIndexer(inputCol="class", outputCol="label").fit(training)
     classes = F.lit(indexer.labels).cast("array<bigint>")
     vectorizer = CountVectorizer(

@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Character references decoded in a link. The ampersand is last, so nothing is decoded twice.
+# The entities that are decoded in a link. The ampersand is last, so nothing is decoded twice.
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
+# Possessive quantifiers keep matching linear and off the stack, however long a tag is.
 _NAME_ENDS = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
 _ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
-_NOT_MARKUP = "|".join(
-    [
-        r"<!--.*?(?:-->|\z)",
-        rf"<script{_NAME_ENDS}.*?(?:</script|\z)",
-        rf"<style{_NAME_ENDS}.*?(?:</style|\z)",
-    ]
+_NOT_MARKUP = (
+    r"<!--.*?(?:-->|\z)",
+    rf"<script{_NAME_ENDS}.*?(?:</script|\z)",
+    rf"<style{_NAME_ENDS}.*?(?:</style|\z)",
 )
+_ANCHOR = rf"(?i)\A<a{_NAME_ENDS}"
 _HREF_NAME = r"[\s/]*+href(?=[\s/=>])"
 _OTHER_ATTRIBUTE = rf"(?!{_HREF_NAME})[\s/]*+[^\s/>][^\s/=>]*+(?:\s*+=\s*+{_VALUE})?+"
-_LINK = rf"(?i)\A<a{_NAME_ENDS}(?:{_OTHER_ATTRIBUTE})*+{_HREF_NAME}(?:\s*+=\s*+({_VALUE}))?"
+_LINK = rf"{_ANCHOR}(?:{_OTHER_ATTRIBUTE})*+{_HREF_NAME}(?:\s*+=\s*+({_VALUE}))?"
 
 
 def links_in_first(pages: DataFrame, element: str = "table") -> DataFrame:
@@ -29,34 +29,47 @@ def links_in_first(pages: DataFrame, element: str = "table") -> DataFrame:
     The element runs to its matching end tag, or to the end of a page that was cut off. The other
     columns of ``pages`` are kept, and ``link_no`` and ``href`` are added. Nothing is shuffled.
     """
-    # Every tag is consumed, so that text in its attributes is not mistaken for markup, but only
-    # anchors and the tags of the element are captured.
-    tag = (
-        rf"(?is){_NOT_MARKUP}|(<(?:a|/?{element}){_NAME_ENDS}{_ATTRIBUTES}>)|</?[a-z]{_ATTRIBUTES}"
-    )
-    tags = F.array_remove(F.regexp_extract_all("html", F.lit(tag), 1), "")
-    depth_changes = F.expr(
-        "transform(_tags, tag -> CASE WHEN startswith(tag, '</') THEN -1"
-        f" WHEN tag RLIKE r'(?i)\\A<a{_NAME_ENDS}' THEN 0 ELSE 1 END)"
-    )
-    after_start = "coalesce(nullif(int(array_position(_changes, 1)), 0), size(_changes)) + 1"
-    tags_inside = F.expr(
-        f"slice(_tags, {after_start}, aggregate("
-        f" slice(_changes, {after_start}, size(_changes)), struct(1 AS depth, 0 AS tags),"
-        " (so_far, change) -> IF(so_far.depth = 0, so_far,"
-        "  struct(so_far.depth + change AS depth, so_far.tags + 1 AS tags))).tags)"
-    )
-    links = F.filter(tags_inside, lambda tag: tag.rlike(_LINK))
     kept = [column for column in pages.columns if column != "html"]
+    inside = _inside_first(F.col("_tags"), F.col("_depth_changes"))
+    links = F.filter(inside, lambda tag: tag.rlike(_LINK))
     return (
         pages.where("html IS NOT NULL")
-        .withColumn("_tags", tags)
-        .withColumn("_changes", depth_changes)
+        .withColumn("_tags", _tags(F.col("html"), element))
+        .withColumn("_depth_changes", F.transform("_tags", _depth_change))
         .select(*kept, F.posexplode(links).alias("_position", "_tag"))
         .select(*kept, F.expr("_position + 1 AS link_no"), _href(F.col("_tag")).alias("href"))
     )
 
 
+def _tags(html: Column, element: str) -> Column:
+    """A page's anchors and the start and end tags of ``element``, in order.
+
+    All other tags are matched too, so that text in their attributes is not taken for markup.
+    """
+    wanted = rf"(<(?:a|/?{element}){_NAME_ENDS}{_ATTRIBUTES}>)"
+    pattern = "(?is)" + "|".join([*_NOT_MARKUP, wanted, rf"</?[a-z]{_ATTRIBUTES}"])
+    return F.array_remove(F.regexp_extract_all(html, F.lit(pattern), 1), "")
+
+
+def _depth_change(tag: Column) -> Column:
+    return F.when(tag.rlike(_ANCHOR), 0).when(tag.startswith("</"), -1).otherwise(1)
+
+
+def _inside_first(tags: Column, depth_changes: Column) -> Column:
+    """The tags after the first start tag, until the depth is back at zero; null without one."""
+
+    def state(depth: Column, count: Column) -> Column:
+        return F.struct(depth.alias("depth"), count.alias("tags"))
+
+    def step(so_far: Column, change: Column) -> Column:
+        deeper = state(so_far["depth"] + change, so_far["tags"] + 1)
+        return F.when(so_far["depth"] > 0, deeper).otherwise(so_far)
+
+    first = F.nullifzero(F.array_position(depth_changes, 1).cast("int")) + 1
+    later_changes = F.slice(depth_changes, first, F.size(depth_changes))
+    return F.slice(tags, first, F.aggregate(later_changes, state(F.lit(1), F.lit(0)), step)["tags"])
+
+
 def _href(anchor: Column) -> Column:
     value = F.regexp_replace(F.regexp_extract(anchor, _LINK, 1), r"""(?s)\A(["'])(.*)\1\z""", "$2")
     for entity, character in ENTITIES.items():

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bugmart.operators.sizing import fits_broadcast
+from bugmart.operators.sizing import fits_broadcast, for_sketching, shuffle_tasks
 from bugmart.storage import materialize
 
 HOT_KEY_SHARE = 0.001
@@ -53,7 +53,7 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list
     if not keys:
         return []
     hashes = rows.select(*(F.xxhash64(*on).alias(f"key_{n}") for n, on in enumerate(keys)))
-    return list(hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first())
+    return list(for_sketching(hashes).freqItems(hashes.columns, HOT_KEY_SHARE).first())
 
 
 def _salted_join(
@@ -61,7 +61,7 @@ def _salted_join(
 ) -> DataFrame:
     if not hot_hashes:
         return rows.join(table, list(on), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_tasks(rows.sparkSession)
     is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(map(str, hot_hashes))})")
     # The input partition is the salt: it tells exact copies apart, and unlike a random number it
     # is the same when a task is retried.

@@ -15,10 +15,10 @@ KEY_LANES = 1 << 16
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each group 1, 2, 3... in ``order``, even if one group holds them all.
+    """Number the rows of each of a few groups 1, 2, 3... in ``order``, however large a group is.
 
     The rows are sorted into ranges and numbered within each range. Only the sizes of the ranges,
-    one row per task and group, are then summed into offsets.
+    one row per task and group, are then summed into offsets and broadcast.
     """
     placed = materialize(
         rows.repartitionByRange(*within, *order)
@@ -32,7 +32,7 @@ def number_rows(
         .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
         .select("_range", *within, (earlier_rows - F.col("_first") + 1).alias("_offset"))
     )
-    return placed.join(offsets, ["_range", *within]).select(
+    return placed.join(F.broadcast(offsets), ["_range", *within]).select(
         *rows.columns, F.expr("_place + _offset").alias(name)
     )
 

@@ -1,8 +1,8 @@
-"""Choices that depend on how large a table is."""
+"""Choices that depend on the size of a table or of the cluster."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -13,3 +13,18 @@ def estimated_bytes(table: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in no more tasks than the cluster needs to be busy, without a shuffle.
+
+    Every task emits a sketch per group, and one task merges a group's sketches. This keeps their
+    number in step with the cluster rather than with the number of files.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle is divided into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

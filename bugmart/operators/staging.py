@@ -13,7 +13,11 @@ from bugmart.operators.lookup import lookup
 from bugmart.schema import DATE_FIELDS, FIELDS, STAGED_KEY, STAGED_VALUES, TEXT_FIELDS, UNKNOWN
 from bugmart.storage import materialize
 
-_TOO_LONG = {field.raw: f"length({field.raw}) > {field.limit}" for field in TEXT_FIELDS}
+# The size in bytes is known without reading a value, so few need their characters counted.
+_TOO_LONG = {
+    field.raw: f"octet_length({field.raw}) > {field.limit} AND length({field.raw}) > {field.limit}"
+    for field in TEXT_FIELDS
+}
 
 
 def stage_rows(raw: DataFrame) -> DataFrame:

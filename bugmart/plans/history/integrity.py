@@ -25,7 +25,7 @@ from bugmart.sources.tables import read_star
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null, unknown and orphaned values of all 17 references from facts to dimensions.
+    """Count the null, unknown and orphaned values of each of the fact table's 17 foreign keys.
 
     Facts are counted per key first, so only distinct keys are looked up.
     """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bugmart.operators.staging import find_rejected, stage_rows
 from bugmart.sources.revisions import publish
-from bugmart.sources.staging_export import read_staging_files, write_staging_files
+from bugmart.sources.staging_export import staging_export, write_staging_files
 from bugmart.sources.tables import read_spread
 from bugmart.storage import new_folder
 
@@ -40,4 +40,4 @@ def export_staging_files(
     """Write the staged rows as CSV, one folder per snapshot date, and return them read back."""
     folder = f"{output_dir or new_folder(spark, 'output')}/staging_files"
     write_staging_files(stage_dump_rows(spark, data_dir), folder)
-    return read_staging_files(spark, folder)
+    return staging_export(spark, folder).read()

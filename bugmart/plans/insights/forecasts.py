@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import monday_of
+from bugmart.model.star import Star
 from bugmart.operators.versioning import VERSION_KEY, timeline
 from bugmart.sources.tables import read_star
 
@@ -18,48 +21,19 @@ def backlog_projection(spark: SparkSession, data_dir: str, weeks: int = 12) -> D
     of its last version. The history is reduced to one small matrix per project, whose size the
     status dimension bounds, and the weeks are then stepped through within that row.
     """
-    by_start = timeline()
-    whole_bug = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gap = F.datediff(F.lead("started_on").over(by_start), "started_on")
-    moves = (
-        read_star(spark, data_dir)
-        .versions()
-        .select(*VERSION_KEY, "started_on", "project_id", "status_name")
-        .select(
-            F.last("project_id").over(whole_bug).alias("project_id"),
-            F.col("status_name").alias("source"),
-            F.when(gap == 7, F.lead("status_name").over(by_start)).alias("target"),
-            gap.isNull().alias("is_last"),
-        )
-        .groupBy("project_id", "source", F.coalesce("target", "source").alias("destination"))
-        .agg(F.count("target").alias("moves"), F.count_if("is_last").alias("bugs"))
-    )
-    from_source = F.sum("moves").over(Window.partitionBy("project_id", "source"))
-    matrices = (
-        moves.repartition("project_id")
-        .withColumn("chance", F.coalesce(F.try_divide("moves", from_source), F.lit(1.0)))
-        .groupBy("project_id")
-        .agg(
-            F.sort_array(F.collect_set("source")).alias("states"),
-            F.expr("sort_array(collect_list(struct(source, destination, chance, bugs))) AS cells"),
-        )
-    )
 
-    def per_state(term: str) -> str:
-        inflow = f"IF(cell.destination = state, {term}, 0)"
-        total = f"aggregate(cells, 0D, (sum, cell) -> sum + {inflow})"
-        return f"map_from_arrays(states, transform(states, state -> {total}))"
+    def add_week(so_far: Column, _: Column) -> Column:
+        last_week = F.element_at(so_far, -1)
+        return F.array_append(so_far, _inflow(lambda cell: last_week[cell.source] * cell.chance))
 
-    next_week = per_state("element_at(so_far, -1)[cell.source] * cell.chance")
-    all_weeks = (
-        f"aggregate(array_repeat(0, {weeks}), array({per_state('cell.bugs')}),"
-        f" (so_far, unused) -> array_append(so_far, {next_week}))"
-    )
+    today = _inflow(lambda cell: cell.bugs)
+    all_weeks = F.aggregate(F.array_repeat(F.lit(0), weeks), F.array(today), add_week)
     return (
-        matrices.selectExpr("project_id", f"posexplode({all_weeks}) AS (weeks_ahead, expected)")
+        _transition_matrices(read_star(spark, data_dir))
+        .select("project_id", F.posexplode(all_weeks).alias("weeks_ahead", "expected"))
         .where("weeks_ahead > 0")
         .select("project_id", "weeks_ahead", F.explode("expected"))
-        .toDF("project_id", "weeks_ahead", "status_name", "expected_bugs")
+        .withColumnsRenamed({"key": "status_name", "value": "expected_bugs"})
     )
 
 
@@ -96,3 +70,44 @@ def forecast_weekly_reports(
         F.round(F.greatest(value, F.lit(0.0)), 4).alias("forecast_bugs"),
         F.round("slope", 4).alias("weekly_slope"),
     )
+
+
+def _transition_matrices(star: Star) -> DataFrame:
+    """Per project, its ``states`` and the ``cells`` of its matrix of weekly moves.
+
+    A cell has the ``chance`` of going from ``source`` to ``destination``. The cells on the
+    diagonal also have the number of ``bugs`` that are in their state today.
+    """
+    by_start = timeline()
+    whole_bug = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gap = F.datediff(F.lead("started_on").over(by_start), "started_on")
+    from_source = F.sum("moves").over(Window.partitionBy("project_id", "source"))
+    return (
+        star.versions()
+        .select(*VERSION_KEY, "started_on", "project_id", "status_name")
+        .select(
+            F.last("project_id").over(whole_bug).alias("project_id"),
+            F.col("status_name").alias("source"),
+            F.when(gap == 7, F.lead("status_name").over(by_start)).alias("target"),
+            gap.isNull().alias("is_last"),
+        )
+        .groupBy("project_id", "source", F.coalesce("target", "source").alias("destination"))
+        .agg(F.count("target").alias("moves"), F.count_if("is_last").alias("bugs"))
+        .repartition("project_id")
+        .withColumn("chance", F.coalesce(F.try_divide("moves", from_source), F.lit(1.0)))
+        .groupBy("project_id")
+        .agg(
+            F.sort_array(F.collect_set("source")).alias("states"),
+            F.expr("sort_array(collect_list(struct(source, destination, chance, bugs))) AS cells"),
+        )
+    )
+
+
+def _inflow(amount: Callable[[Column], Column]) -> Column:
+    """A map from each state to the sum of ``amount`` over the cells that lead to it."""
+
+    def into(state: Column) -> Column:
+        leading_there = F.filter("cells", lambda cell: cell.destination == state)
+        return F.aggregate(leading_there, F.lit(0.0), lambda total, cell: total + amount(cell))
+
+    return F.map_from_arrays("states", F.transform("states", into))

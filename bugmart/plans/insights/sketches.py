@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.dates import key_date
 from bugmart.functions.text import match_form, present
+from bugmart.operators.sizing import for_sketching
 from bugmart.schema import UNKNOWN_KEY, UNKNOWN_MATCH
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star, read_table
@@ -17,8 +18,8 @@ from bugmart.sources.tables import read_star, read_table
 DISTINCT_SKETCH_BITS = 14
 # A quantile is off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 1_000
-# With this many counters, a frequent name's count is off by less than 0.05% of the rows.
-TRACKED_NAMES = 8_000
+# With this many counters per frequent name, a count is off by under a tenth of the share sought.
+COUNTERS_PER_NAME = 40
 
 
 def approx_distinct_rollup(
@@ -31,8 +32,8 @@ def approx_distinct_rollup(
     """
     known_reporter = F.nullif("reporter_id", F.lit(UNKNOWN_KEY))
     summaries = (
-        read_star(spark, data_dir)
-        .facts.groupBy("start_date_id", "project_id")
+        for_sketching(read_star(spark, data_dir).facts)
+        .groupBy("start_date_id", "project_id")
         .agg(
             F.count("*").alias("history_rows"),
             F.hll_sketch_agg("bug_id", DISTINCT_SKETCH_BITS).alias("bugs"),
@@ -57,10 +58,9 @@ def approx_distinct_rollup(
 def approx_backlog_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the approximate median and upper percentiles of the age of open bugs at each load."""
     age = F.datediff("started_on", "submitted_on")
+    facts = read_star(spark, data_dir).select("started_on", "submitted_on", "is_resolved")
     return (
-        read_star(spark, data_dir)
-        .select("started_on", "submitted_on", "is_resolved")
-        .where("NOT is_resolved")
+        for_sketching(facts.where("NOT is_resolved"))
         .groupBy(F.col("started_on").alias("load_date"))
         .agg(
             F.count(age).alias("open_rows"),
@@ -88,14 +88,14 @@ def approx_frequent_users(spark: SparkSession, data_dir: str, share: float = 0.0
         F.struct(F.lit(role).alias("user_role"), match_form(present(role)).alias("user_name"))
         for role in ("reporter", "assigned_to")
     ]
-    most = math.ceil(2 / cutoff)
+    most, counters = math.ceil(2 / share), math.ceil(COUNTERS_PER_NAME / share)
     return (
-        read_table(spark, data_dir, "dump_rows")
+        for_sketching(read_table(spark, data_dir, "dump_rows"))
         .select(F.inline(F.array(*mentions)))
         .where(F.col("user_name") != UNKNOWN_MATCH)
         .groupBy("user_role")
         .agg(
-            F.expr(f"approx_top_k(user_name, {most}, {max(TRACKED_NAMES, 18 * most)}) AS frequent"),
+            F.expr(f"approx_top_k(user_name, {most}, {counters}) AS frequent"),
             F.count("*").alias("role_rows"),
         )
         .selectExpr("user_role", "inline(frequent) AS (user_name, approx_rows)", "role_rows")

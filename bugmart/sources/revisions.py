@@ -1,4 +1,4 @@
-"""All-or-nothing updates of a plain Parquet table.
+"""All-or-nothing updates of a table of plain files.
 
 Each write goes to a new folder, which counts only once Spark has marked it ``_SUCCESS``. Readers
 therefore see a table before or after a write and never in between, a job can replace the table
@@ -7,7 +7,9 @@ that it is reading, and nothing is deleted. A table must have one writer at a ti
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,22 +17,25 @@ from bugmart.schema import ddl
 from bugmart.storage import find, new_folder
 
 FIRST_PERIOD = 0
-_NO_PERIOD = 2**31 - 1
+
+_APPEND, _OWN_PERIODS, _FROM = "append", "periods", "from-"
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A table kept in the folders ``revision=<number>-from-<period>`` under ``path``.
+    """A table kept in the folders ``revision=<number>-<what it replaces>`` under ``path``.
 
     ``period`` is an optional SQL expression that gives each row a non-negative number, such as
-    its month. Such a table is partitioned by it, and its latest periods can be read and replaced
-    without touching the earlier ones.
+    its month. Such a table is partitioned by it, and some of its periods can be read and replaced
+    without touching the others.
     """
 
     spark: SparkSession
     path: str
     schema: str
     period: str | None = None
+    file_format: str = "parquet"
+    options: Mapping[str, str | bool] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -38,47 +43,70 @@ class RevisedTable:
 
     def read(self, since: int = FIRST_PERIOD) -> DataFrame:
         """The rows of the period ``since`` and later. Later writes do not affect the result."""
-        folders = [f"{self.path}/{folder}" for folder in self.folders(since)]
-        if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
+        return self._read([folder for folder, period in self.folders().items() if period >= since])
+
+    def read_periods(self, periods: set[int]) -> DataFrame:
+        """The rows of the given periods."""
+        return self._read([folder for folder, each in self.folders().items() if each in periods])
 
     def replace(self, rows: DataFrame, since: int = FIRST_PERIOD) -> DataFrame:
         """Put ``rows`` in the place of all that ``read(since)`` returns; return them read back."""
-        revisions = find(self.spark, self.path, "revision=*")
-        number = max((_parse(revision)[0] for revision in revisions), default=0) + 1
-        if self.period:
-            writer = rows.selectExpr("*", f"{self.period} AS period").write.partitionBy("period")
-        else:
-            writer = rows.write
-        folder = f"{self.path}/revision={number:06d}-from-{since}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder).drop("period")
+        return self._read([self._write(rows, f"{_FROM}{since}")]).drop("period")
+
+    def replace_periods(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those periods that occur in them."""
+        self._write(rows, _OWN_PERIODS)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, all of them or none."""
-        self.replace(rows, since=_NO_PERIOD)
+        self._write(rows, _APPEND)
 
-    def folders(self, since: int = FIRST_PERIOD) -> list[str]:
-        """The folders that hold the table's rows, relative to ``path``. All others are obsolete."""
+    def folders(self) -> dict[str, int]:
+        """The folders that hold the table's rows, relative to ``path``, each with its period."""
         contents: dict[str, list[str]] = {}
         for entry in find(self.spark, self.path, "revision=*/{_SUCCESS,period=*}"):
             revision, name = entry.split("/")
             contents.setdefault(revision, []).append(name)
 
-        live, replaced_from = [], _NO_PERIOD
-        for revision in sorted(contents, key=_parse, reverse=True):
-            names = contents[revision]
-            if "_SUCCESS" not in names:
+        live, replaced, replaced_from = {}, set(), math.inf
+        for revision in sorted(contents, key=_number, reverse=True):
+            if "_SUCCESS" not in contents[revision]:
                 continue
-            names.remove("_SUCCESS")
-            parts = {int(name.removeprefix("period=")): f"{revision}/{name}" for name in names}
-            for period, folder in (parts if self.period else {FIRST_PERIOD: revision}).items():
-                if since <= period < replaced_from:
-                    live.append(folder)
-            replaced_from = min(replaced_from, _parse(revision)[1])
+            parts = self._parts(revision, contents[revision])
+            for folder, period in parts.items():
+                if period < replaced_from and period not in replaced:
+                    live[folder] = period
+            replaces = revision.partition("-")[2]
+            if replaces == _OWN_PERIODS:
+                replaced.update(parts.values())
+            elif replaces != _APPEND:
+                replaced_from = min(replaced_from, int(replaces.removeprefix(_FROM)))
         return live
 
+    def _parts(self, revision: str, names: list[str]) -> dict[str, int]:
+        if not self.period:
+            return {revision: FIRST_PERIOD}
+        periods = (name for name in names if name != "_SUCCESS")
+        return {f"{revision}/{name}": int(name.removeprefix("period=")) for name in periods}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            no_rows = f"inline(CAST(NULL AS array<struct<{self.schema}>>))"
+            return self.spark.sql(f"SELECT {no_rows} LIMIT 0")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
+
+    def _write(self, rows: DataFrame, replaces: str) -> str:
+        number = max(map(_number, find(self.spark, self.path, "revision=*")), default=0) + 1
+        revision = f"revision={number:06d}-{replaces}"
+        if self.period:
+            writer = rows.selectExpr("*", f"{self.period} AS period").write.partitionBy("period")
+        else:
+            writer = rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(f"{self.path}/{revision}", self.file_format, **self.options)
+        return revision
+
 
 def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Replace the table ``name`` with ``rows`` and return it read back.
@@ -89,6 +117,5 @@ def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFr
     return RevisedTable(rows.sparkSession, f"{folder}/{name}", ddl(dict(rows.dtypes))).replace(rows)
 
 
-def _parse(revision: str) -> tuple[int, int]:
-    number, since = revision.removeprefix("revision=").split("-from-")
-    return int(number), int(since)
+def _number(revision: str) -> int:
+    return int(revision.removeprefix("revision=").partition("-")[0])

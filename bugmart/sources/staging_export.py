@@ -7,32 +7,31 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.dates import format_timestamp
 from bugmart.schema import DATE_FIELDS, STAGED_TYPES, ddl
+from bugmart.sources.revisions import RevisedTable
 
 # Standard CSV with doubled quotes. Spark's defaults would trim values, treat the backslash as an
 # escape and rewrite line ends inside quotes.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
+    "quoteAll": True,
     "escape": '"',
     "lineSep": "\n",
+    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def write_staging_files(staged: DataFrame, folder: str) -> None:
-    """Write one folder per snapshot date. Folders of other dates are left as they are."""
-    as_text = {field.staged: format_timestamp(F.col(field.staged)) for field in DATE_FIELDS}
-    (
-        staged.withColumns(as_text)
-        .write.partitionBy("snapshot_date")
-        .options(**CSV_DIALECT, quoteAll=True, partitionOverwriteMode="dynamic")
-        .csv(folder, mode="overwrite")
-    )
+def staging_export(spark: SparkSession, folder: str) -> RevisedTable:
+    """The export in ``folder``, with dates as text. Its ``folders`` are one per snapshot date."""
+    types = dict.fromkeys(STAGED_TYPES, "string") | {"bug_id": "bigint"}
+    day = "replace(snapshot_date, '-')"
+    return RevisedTable(spark, folder, ddl(types), day, "csv", CSV_DIALECT)
 
 
-def read_staging_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back, with its dates as the text that the files hold."""
-    types = dict.fromkeys(STAGED_TYPES, "string") | {"bug_id": "bigint"}
-    rows = spark.read.options(**CSV_DIALECT, multiLine=True).csv(folder, ddl(types))
-    return rows.selectExpr(*types)
+def write_staging_files(staged: DataFrame, folder: str) -> None:
+    """Write one folder per snapshot date, in place of any earlier folder of that date."""
+    as_text = {field.staged: format_timestamp(F.col(field.staged)) for field in DATE_FIELDS}
+    as_text["snapshot_date"] = F.col("snapshot_date").cast("string")
+    staging_export(staged.sparkSession, folder).replace_periods(staged.withColumns(as_text))

@@ -19,7 +19,7 @@ class ArrivalMonitor(Sink):
     """Rows per arrival week and snapshot date, how many were new, and how late they came.
 
     Beside the published counts it keeps the week in which each bug of each snapshot first came.
-    A batch reads and rewrites these only from its earliest snapshot on.
+    A batch reads and rewrites these only for its own snapshots.
     """
 
     COLUMNS = ("file_name", "fetched_at", "bug_id")
@@ -29,38 +29,29 @@ class ArrivalMonitor(Sink):
         if not self._counts.read().where(F.col("batch_id") >= batch_id).isEmpty():
             return
         with materialized(_deliveries(batch)) as deliveries:
-            since = deliveries.selectExpr(f"min({_DAY_NUMBER})").collect()[0][0]
-            if since is None:
-                return
-            known = self._first_weeks.read(since)
-            first_weeks = self._first_weeks.replace(
-                known.union(deliveries.select(*known.columns))
-                .groupBy("snapshot_date", "bug_id")
-                .agg(F.min("arrival_week").alias("arrival_week"))
-                .where("bug_id IS NOT NULL"),
-                since,
-            )
-            unaffected = F.expr(f"IF({_DAY_NUMBER} < {since}, first_deliveries, 0)")
-            self._counts.replace(
-                self.read()
-                .withColumn("first_deliveries", unaffected)
-                .unionByName(deliveries, allowMissingColumns=True)
-                .unionByName(
-                    first_weeks.withColumn("first_deliveries", F.lit(1)), allowMissingColumns=True
-                )
-                .groupBy(*_GROUP)
-                .agg(
-                    F.sum("raw_rows").alias("raw_rows"),
-                    F.sum("no_id_rows").alias("no_id_rows"),
-                    F.zeroifnull(F.sum("first_deliveries")).alias("first_deliveries"),
-                    F.max("max_delay_days").alias("max_delay_days"),
-                    F.lit(batch_id).cast("bigint").alias("batch_id"),
-                )
+            days = {day for (day,) in deliveries.selectExpr(_DAY_NUMBER).distinct().collect()}
+            first_weeks = self._update_first_weeks(deliveries, days)
+            # A first delivery can move to an earlier week, so these snapshots are counted anew.
+            untouched = F.when(~F.expr(_DAY_NUMBER).isin(days), F.col("first_deliveries"))
+            counts = _add_up(
+                self.read().withColumn("first_deliveries", untouched),
+                deliveries,
+                first_weeks.withColumn("first_deliveries", F.lit(1)),
             )
+            self._counts.replace(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def read(self) -> DataFrame:
         return self._counts.read().drop("batch_id")
 
+    def _update_first_weeks(self, deliveries: DataFrame, days: set[int]) -> DataFrame:
+        known = self._first_weeks.read_periods(days)
+        self._first_weeks.replace_periods(
+            known.union(deliveries.where("bug_id IS NOT NULL").select(*known.columns))
+            .groupBy("snapshot_date", "bug_id")
+            .agg(F.min("arrival_week").alias("arrival_week"))
+        )
+        return self._first_weeks.read_periods(days)
+
     @property
     def _counts(self) -> RevisedTable:
         return self._table(
@@ -88,3 +79,17 @@ def _deliveries(raw: DataFrame) -> DataFrame:
             F.max(F.datediff("fetched_at", "snapshot_date")).alias("max_delay_days"),
         )
     )
+
+
+def _add_up(published: DataFrame, deliveries: DataFrame, firsts: DataFrame) -> DataFrame:
+    return (
+        published.unionByName(deliveries, allowMissingColumns=True)
+        .unionByName(firsts, allowMissingColumns=True)
+        .groupBy(*_GROUP)
+        .agg(
+            F.sum("raw_rows").alias("raw_rows"),
+            F.sum("no_id_rows").alias("no_id_rows"),
+            F.zeroifnull(F.sum("first_deliveries")).alias("first_deliveries"),
+            F.max("max_delay_days").alias("max_delay_days"),
+        )
+    )

@@ -60,10 +60,11 @@ class HistorySink(Sink):
 class CurrentStateSink(Sink):
     """A serving table with one row per bug, which an older snapshot never overwrites.
 
-    The row with the greatest values wins, compared in the order of ``TYPES``. Every batch
-    rewrites the table, whose size is that of one full dump.
+    The row with the greatest values wins, compared in the order of ``TYPES``. The table is
+    partitioned by ranges of bug numbers, and a batch rewrites only the ranges that it touches.
     """
 
+    BUG_RANGE = "int(pmod(bug_id div 1000000, 4096))"
     TYPES = {
         "bug_id": "bigint",
         "snapshot_date": "date",
@@ -77,12 +78,14 @@ class CurrentStateSink(Sink):
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         key, *state = self.TYPES
-        candidates = self.read().union(sound_rows(batch).selectExpr(*self.TYPES))
-        self._states.replace(greatest_row(candidates, per=[key], by=state))
+        touched = {number for (number,) in batch.selectExpr(self.BUG_RANGE).distinct().collect()}
+        arrived = sound_rows(batch).selectExpr(*self.TYPES)
+        candidates = self._states.read_periods(touched).union(arrived)
+        self._states.replace_periods(greatest_row(candidates, per=[key], by=state))
 
     def read(self) -> DataFrame:
         return self._states.read()
 
     @property
     def _states(self) -> RevisedTable:
-        return self._table("current_state", ddl(self.TYPES))
+        return self._table("current_state", ddl(self.TYPES), self.BUG_RANGE)

@@ -9,7 +9,7 @@ from bugmart.operators.staging import find_rejected, stage_rows
 from bugmart.plans.ingest.staging import quarantine_dump_rows
 from bugmart.schema import RAW_TYPES, ddl
 from bugmart.sources.revisions import RevisedTable
-from bugmart.sources.staging_export import read_staging_files, write_staging_files
+from bugmart.sources.staging_export import staging_export, write_staging_files
 from tests.awkward import SUMMARIES
 from tests.builders import frame, raw_row, write_tables
 from tests.comparing import rows_of
@@ -67,13 +67,14 @@ def test_an_export_is_standard_csv_and_replaces_only_the_snapshots_in_it(spark,
     export(raw_row(1, "2025-10-06"), raw_row(99, "2025-10-13"))
     export(*(raw_row(n, "2025-10-13", summary=text) for n, text in enumerate(SUMMARIES)))
 
-    exported = read_staging_files(spark, str(tmp_path))
-    assert rows_of(exported, "snapshot_date", "bug_id", "summary") == [
+    exported = staging_export(spark, str(tmp_path))
+    assert rows_of(exported.read(), "snapshot_date", "bug_id", "summary") == [
         ("2025-10-06", 1, "Crash"),
         *(("2025-10-13", n, text) for n, text in enumerate(SUMMARIES)),
     ]
-    summaries = []
-    for path in (tmp_path / "snapshot_date=2025-10-13").glob("*.csv"):
+    folders, summaries = exported.folders(), []
+    assert sorted(folders.values()) == [20251006, 20251013]
+    for path in (tmp_path / max(folders, key=folders.get)).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             summaries += [row["summary"] for row in csv.DictReader(file)]
     assert sorted(summaries) == sorted(SUMMARIES)

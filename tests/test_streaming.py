@@ -88,6 +88,16 @@ def test_current_state_is_each_bugs_greatest_row(spark, awkward_dir, feed):
     assert rows_of(sink.read()) == list(last.values())
 
 
+def test_an_upsert_rewrites_only_the_bug_ranges_in_its_batch(spark, tmp_path):
+    sink, far = CurrentStateSink(spark, str(tmp_path)), 5_000_000
+    sink.add_batch(frame(spark, "dump_rows", [raw_row(1), raw_row(2), raw_row(far)]), 0)
+    untouched = {path for path in sink.read().inputFiles() if "period=5" in path}
+    rows = [raw_row(1, "2025-10-13", summary="New"), raw_row(2, "2025-09-29", summary="Old")]
+    sink.add_batch(frame(spark, "dump_rows", rows), 1)
+    assert rows_of(sink.read(), "bug_id", "summary") == [(1, "New"), (2, "Crash"), (far, "Crash")]
+    assert untouched and untouched < set(sink.read().inputFiles())
+
+
 def test_arrivals_are_counted_by_week_and_snapshot(awkward_dir, feed):
     sink, _ = feed(ArrivalMonitor)
     groups, seen = {}, set()
