@@ -90,11 +90,6 @@ HIERARCHIES = {
 }
 
 
-def submitted_in(year: int | None) -> dict[str, int]:
-    """The filter for a report on the bugs submitted in ``year``, or on all bugs for None."""
-    return {} if year is None else {"submitted_cal_year": year}
-
-
 def active_roles(*choices: Mapping[str, str]) -> dict[str, str]:
     """The role of each shared dimension after ``choices``, of which later ones win."""
     roles = dict(DEFAULT_ROLES)

@@ -33,6 +33,17 @@ class Star:
         """Only the facts that meet a condition on their own columns."""
         return replace(self, facts=self.facts.where(condition))
 
+    def submitted_in(self, year: int | None) -> Star:
+        """The facts that the calendar places in ``year`` by their submission; all for None.
+
+        The year's days are listed first, so that the filter reaches the scan of the facts.
+        """
+        if year is None:
+            return self
+        days = self.dimension(CALENDAR).where(F.col("cal_year") == year).select(CALENDAR.key)
+        keys = ", ".join(str(key) for (key,) in days.collect())
+        return self.where(f"date_submitted_id IN ({keys or 'NULL'})")
+
     def current(self) -> Star:
         """The rows flagged as current. A damaged history can have several for a bug, or none."""
         return self.where("is_current")

@@ -9,7 +9,7 @@ from bugmart.functions.dates import parse_timestamp
 from bugmart.functions.text import names_where, present
 from bugmart.operators.staging import clean_rows, find_rejected
 from bugmart.schema import DATE_FIELDS, FIELDS, STAGED_KEY, STAGED_VALUES, Field
-from bugmart.sources.tables import read_spread, read_table
+from bugmart.sources.tables import read_spread
 
 
 def check_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def check_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All columns are counted side by side, and only the per-file totals are turned into rows.
     """
-    measured = read_table(spark, data_dir, "dump_rows").select(
+    measured = read_spread(spark, data_dir, "dump_rows").select(
         "file_name",
         "bug_id",
         *(F.length(present(field.raw)).alias(field.raw) for field in FIELDS[1:]),

@@ -43,15 +43,18 @@ def approx_distinct_rollup(
         .where("load_date IS NOT NULL")
         .drop("start_date_id")
     )
+    written = publish(summaries, "load_summaries", output_dir)
+    estimates = (
+        F.zeroifnull(F.sum("history_rows")).alias("history_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("bugs")).alias("approx_bugs"),
+        F.hll_sketch_estimate(F.hll_union_agg("reporters")).alias("approx_reporters"),
+    )
+    axes = ["load_month", "project_id"]
     return (
-        publish(summaries, "load_summaries", output_dir)
-        .withColumn("load_month", F.trunc("load_date", "month"))
-        .cube("load_month", "project_id")
-        .agg(
-            F.sum("history_rows").alias("history_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("bugs")).alias("approx_bugs"),
-            F.hll_sketch_estimate(F.hll_union_agg("reporters")).alias("approx_reporters"),
-        )
+        written.withColumn("load_month", F.trunc("load_date", "month"))
+        .groupingSets([axes, ["load_month"], ["project_id"]], *axes)
+        .agg(*estimates)
+        .unionByName(written.agg(*estimates), allowMissingColumns=True)
     )
 
 

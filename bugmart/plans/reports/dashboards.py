@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.model import measures as m
-from bugmart.model.attributes import submitted_in
 from bugmart.model.cards import leaders
 from bugmart.model.summarize import TOTAL, summarize
 from bugmart.operators.ranking import rank_of, with_count_rank
@@ -25,7 +24,7 @@ def dashboard_general_activity(
 ) -> DataFrame:
     """Bugs created in each month and overall, and how many of them are open, resolved or fixed."""
     return summarize(
-        read_star(spark, data_dir),
+        read_star(spark, data_dir).submitted_in(year),
         {
             "history_rows": m.HISTORY_ROWS,
             "bugs_created": m.CREATED_BUGS,
@@ -35,7 +34,6 @@ def dashboard_general_activity(
             "correction_rate": m.CORRECTION_RATE,
         },
         by=["cal_month"],
-        where=submitted_in(year),
         subtotals=TOTAL,
     ).withColumnRenamed("cal_month", "submit_month")
 
@@ -44,16 +42,15 @@ def dashboard_developer_performance(
     spark: SparkSession, data_dir: str, year: int | None = REPORT_YEAR
 ) -> DataFrame:
     """Bugs assigned to and resolved by each developer, with their rank and mean time to a fix."""
-    star = read_star(spark, data_dir).current().where(F.col("assignee_id") != UNKNOWN_KEY)
+    star = read_star(spark, data_dir).submitted_in(year).current()
     developers = summarize(
-        star,
+        star.where(F.col("assignee_id") != UNKNOWN_KEY),
         {
             "assigned_bugs": m.ASSIGNED_BUGS,
             "resolved_bugs": m.RESOLVED_BY_DEVELOPER,
             "avg_resolution_days": m.AVG_RESOLUTION_DAYS,
         },
         by=["assignee_id"],
-        where=submitted_in(year),
     )
     ranked = with_count_rank(materialize(developers), "resolved_bugs", "resolved_rank")
     return star.with_username(ranked, "assignee_id").select(
@@ -71,7 +68,7 @@ def dashboard_product_quality(
 ) -> DataFrame:
     """Which versions draw the most bugs, which hold the most fixes, and their correction rates."""
     return summarize(
-        read_star(spark, data_dir).current(),
+        read_star(spark, data_dir).submitted_in(year).current(),
         {
             "bugs_created": m.CREATED_BUGS,
             "bugs_resolved": m.RESOLVED_BUGS,
@@ -79,7 +76,6 @@ def dashboard_product_quality(
             "fixes_contained": m.FIXED_BUGS.using(version="version_fixed"),
         },
         by=["version_name"],
-        where=submitted_in(year),
     ).withColumns(
         {"created_rank": rank_of("bugs_created"), "fixes_rank": rank_of("fixes_contained")}
     )
@@ -89,8 +85,7 @@ def dashboard_functional_analysis(
     spark: SparkSession, data_dir: str, year: int | None = REPORT_YEAR
 ) -> DataFrame:
     """Which categories draw the most bugs, their open-to-fixed ratio and their top severities."""
-    star = read_star(spark, data_dir).current()
-    request = {"by": ["category_name"], "where": submitted_in(year)}
+    star = read_star(spark, data_dir).submitted_in(year).current()
     categories = summarize(
         star,
         {
@@ -99,9 +94,9 @@ def dashboard_functional_analysis(
             "fixed_bugs": m.FIXED_BUGS,
             "open_to_fixed": m.OPEN_BUGS / m.FIXED_BUGS,
         },
-        **request,
+        by=["category_name"],
     )
-    severities = leaders(star, "severity_name", m.CURRENT_BUGS, ", ", **request)
+    severities = leaders(star, "severity_name", m.CURRENT_BUGS, ", ", by=["category_name"])
     return categories.join(severities, "category_name").select(
         "category_name",
         "bugs_created",
@@ -118,14 +113,13 @@ def dashboard_environment(
 ) -> DataFrame:
     """Which operating systems draw the most reports, and how many of those always reproduce."""
     systems = summarize(
-        read_star(spark, data_dir),
+        read_star(spark, data_dir).submitted_in(year),
         {
             "current_bugs": m.CURRENT_BUGS,
             "always_reproducible": m.ALWAYS_REPRODUCIBLE,
             "always_ratio": m.ALWAYS_REPRODUCIBLE_RATIO,
         },
         by=["os_name"],
-        where=submitted_in(year),
         subtotals=TOTAL,
         depth="depth",
     )

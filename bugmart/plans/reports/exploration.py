@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from bugmart.model import measures as m
-from bugmart.model.attributes import FIXED, HIERARCHIES, RESOLVED, submitted_in
+from bugmart.model.attributes import FIXED, HIERARCHIES, RESOLVED
 from bugmart.model.measure import Measure, distinct_count
 from bugmart.model.summarize import cube, rollup, summarize
 from bugmart.schema import VERSION
@@ -165,14 +165,13 @@ def status_resolution_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def os_family_share(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Group the free-text operating system names into families and compare their shares of bugs."""
     return summarize(
-        read_star(spark, data_dir).current(),
+        read_star(spark, data_dir).submitted_in(year).current(),
         {
             "current_bugs": m.CURRENT_BUGS,
             "share": m.CURRENT_BUGS / m.CURRENT_BUGS.ignoring("os_family"),
             "os_names": distinct_count("os_name"),
         },
         by=["os_family"],
-        where=submitted_in(year),
     )
 
 

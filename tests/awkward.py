@@ -65,7 +65,7 @@ DIMENSIONS = {
 }
 
 
-def awkward_tables(seed: int) -> dict[str, list]:
+def awkward_tables(seed: int = 1) -> dict[str, list]:
     """The rows of every table."""
     chance = random.Random(seed)
     days = [datetime.date(2024, 2, 29), datetime.date(2025, 3, 3), datetime.date(2025, 5, 11)]

@@ -45,6 +45,12 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
+def test_sketches_of_nothing(spark, empty_dir):
+    assert rows_of(sketches.approx_distinct_rollup(spark, empty_dir)) == [(None, None, 0, 0, 0)]
+    assert sketches.approx_backlog_age_quantiles(spark, empty_dir).isEmpty()
+    assert sketches.approx_frequent_users(spark, empty_dir).isEmpty()
+
+
 def test_age_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     ages = {}
     facts = read_star(spark, data_dir).select("started_on", "submitted_on", "is_resolved")
@@ -77,6 +83,14 @@ def test_all_frequent_users_and_no_rare_ones_are_reported(spark, data_dir):
             assert abs(row.approx_rows - counts[name]) <= max(0.001 * size, 1)
 
 
+def test_frequent_users_stand_out_from_more_names_than_there_are_counters(spark, tmp_path):
+    name = "CASE WHEN id < 1500 THEN 'often' WHEN id < 2699 THEN 'seldom' ELSE string(id) END"
+    rows = spark.range(300_000, numPartitions=4).selectExpr(f"{name} AS reporter")
+    rows.write.parquet(str(tmp_path / "dump_rows.parquet"))
+    (found,) = sketches.approx_frequent_users(spark, str(tmp_path)).collect()
+    assert tuple(found) == ("reporter", "often", pytest.approx(1500, abs=300), 300_000)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_fix_probabilities_rank_held_out_bugs(spark, data_root, scale):
     bugs = predictions.predict_fix(spark, str(data_root / scale)).toArrow().to_pandas()

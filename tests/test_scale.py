@@ -47,6 +47,7 @@ def test_many_distinct_counts_take_one_narrow_scan_and_only_the_dimensions_named
 
 def test_filters_reach_the_scan(plan):
     assert "EqualTo(is_current,true)" in plan("kpi_scorecard")
+    assert "In(date_submitted_id, [2025" in plan("dashboard_environment")
     assert "LessThanOrEqual(start_date_id,20250518)" in plan("bugs_as_of_date")
 
 
