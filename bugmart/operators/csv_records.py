@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.text import sql_list
 from bugmart.operators.lookup import lookup
+from bugmart.operators.sizing import unfused
 from bugmart.schema import FIELDS
 from bugmart.storage import materialize
 
@@ -116,7 +117,7 @@ def _positions(header: Column) -> Column:
 
 def _pick_fields(records: DataFrame) -> DataFrame:
     picked = [f"nullif(get(fields, positions[{n}] - 1), '')" for n in range(len(FIELDS))]
-    return records.withColumn("fields", _fields(F.col("record"))).selectExpr(
+    rows = records.withColumn("fields", _fields(F.col("record"))).selectExpr(
         "file_name",
         "fetched_at",
         "NOT array_contains(positions, 0) AS has_all_columns",
@@ -124,3 +125,4 @@ def _pick_fields(records: DataFrame) -> DataFrame:
         f"try_cast(IF({picked[0]} RLIKE r'{_BUG_ID}', {picked[0]}, NULL) AS bigint) AS bug_id",
         *(f"{value} AS {field.raw}" for value, field in zip(picked[1:], FIELDS[1:])),
     )
+    return unfused(rows)

@@ -7,14 +7,14 @@ the form in which they are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import UNKNOWN_DATE, date_key, date_key_or_unknown
-from bugmart.functions.text import match_form
+from bugmart.functions.text import match_form, sql_list
 from bugmart.operators.lookup import Lookup, lookup_all
 from bugmart.operators.numbering import number_rows
 from bugmart.schema import (
@@ -27,9 +27,10 @@ from bugmart.schema import (
     UNKNOWN_MATCH,
     USER,
     Dimension,
+    Role,
     roles_of,
 )
-from bugmart.storage import materialize
+from bugmart.storage import Keep, materialize
 
 Tables = Mapping[Dimension, DataFrame]
 
@@ -49,15 +50,9 @@ def staged_members(staged: DataFrame, dimensions: Iterable[Dimension]) -> DataFr
 
     Of several spellings, the one from the earliest snapshot is kept, then the smallest.
     """
-    mentions = ", ".join(
-        f"struct('{dimension.name}' AS dimension, array({', '.join(role.columns)}) AS names)"
-        for dimension in dimensions
-        for role in roles_of(dimension)
-    )
+    roles = [role for dimension in dimensions for role in roles_of(dimension)]
     return (
-        staged.selectExpr("snapshot_date", f"inline(array({mentions}))")
-        .groupBy("dimension", "names")
-        .agg(F.min("snapshot_date").alias("first_seen"), F.count("*").alias("uses"))
+        reduce(DataFrame.unionByName, _spellings(staged, roles))
         .groupBy("dimension", _match())
         .agg(F.min(F.struct("first_seen", "names")).alias("first"), F.sum("uses").alias("uses"))
         .select("dimension", "match", "first.*", "uses")
@@ -78,7 +73,10 @@ def stored_members(tables: Tables) -> DataFrame:
 
 
 def new_members(
-    seen: DataFrame, stored: DataFrame, reserved: Mapping[Dimension, int] | None = None
+    seen: DataFrame,
+    stored: DataFrame,
+    reserved: Mapping[Dimension, int] | None = None,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """The members of ``seen`` that are not stored, keyed after all stored and ``reserved`` keys.
 
@@ -92,7 +90,7 @@ def new_members(
     unseen = seen.where(f"exists(match, name -> name != '{UNKNOWN_MATCH}')").join(
         stored, ["dimension", "match"], "left_anti"
     )
-    numbered = number_rows(unseen, "position", order=["first_seen", "match"], within=["dimension"])
+    numbered = number_rows(unseen, "position", ["first_seen", "match"], ["dimension"], keep)
     last_keys = stored.groupBy("dimension").agg(F.max("member_id").alias("last_key"))
     return numbered.join(F.broadcast(last_keys), "dimension", "left").selectExpr(
         "dimension",
@@ -172,6 +170,25 @@ def with_keys(staged: DataFrame, tables: Tables, costly: bool = False) -> DataFr
     )
 
 
+def _spellings(staged: DataFrame, roles: Sequence[Role]) -> Iterator[DataFrame]:
+    """The uses of each spelling. Rows are counted by plain names, which is cheaper than arrays."""
+    usage = (F.min("snapshot_date").alias("first_seen"), F.count("*").alias("uses"))
+    single = [role for role in roles if len(role.columns) == 1]
+    if single:
+        names = F.array(*(role.columns[0] for role in single))
+        dimension = f"array({sql_list(role.dimension.name for role in single)})[role]"
+        yield (
+            staged.select("snapshot_date", F.posexplode(names).alias("role", "name"))
+            .groupBy("role", "name")
+            .agg(*usage)
+            .selectExpr(f"{dimension} AS dimension", "array(name) AS names", "first_seen", "uses")
+        )
+    for role in roles:
+        if role not in single:
+            member = {"dimension": F.lit(role.dimension.name), "names": F.array(*role.columns)}
+            yield staged.groupBy(*role.columns).agg(*usage).withColumns(member).drop(*role.columns)
+
+
 def _match() -> Column:
     return F.transform("names", lambda name: match_form(name)).alias("match")
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import is_dated
 from bugmart.operators.ranking import greatest_row
-from bugmart.operators.staging import accepted, clean_rows, collapse
-from bugmart.schema import STAGED_KEY
+from bugmart.operators.staging import STANDARD, Notation, accepted, clean_rows, collapse, narrowed
+from bugmart.schema import STAGED_KEY, STAGED_VALUES
 
 VERDICT_SCHEMA = "file_name string, snapshot_date date, verdict string, record_count bigint"
 
 
-def bugs_per_file(records: DataFrame) -> DataFrame:
+def bugs_per_file(
+    records: DataFrame, columns: Sequence[str] = STAGED_VALUES, notation: Notation = STANDARD
+) -> DataFrame:
     """Clean the records of dump files and reduce them to one row per file and bug."""
-    return collapse(clean_rows(records), "file_name", "has_all_columns", "is_record")
+    cleaned = narrowed(clean_rows(records, notation), columns)
+    return collapse(cleaned, "file_name", "has_all_columns", "is_record")
 
 
 def file_verdicts(bugs: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bugmart.operators.sizing import fits_broadcast, for_sketching, shuffle_tasks
+from bugmart.operators.sizing import fits_broadcast, for_sketching, shuffle_tasks, unfused
 from bugmart.storage import materialize
 
 HOT_KEY_SHARE = 0.001
+FUSED_JOINS = 7
 
 
 class Lookup(NamedTuple):
@@ -31,7 +32,7 @@ def lookup_all(
 ) -> DataFrame:
     """Join ``rows`` to several tables; ``how`` is left, inner, left_semi or left_anti.
 
-    A table within the session's broadcast threshold is broadcast. A larger one is shuffled, and
+    A table that passes the size check ``fits_broadcast`` is broadcast. Any other is shuffled, and
     the rows of its hot keys (the unassigned user, a reporting robot) are spread over all tasks.
     One pass over the key columns finds the hot keys of all large tables; rows that are ``costly``
     to compute are stored first, so that this pass does not repeat the work.
@@ -41,8 +42,10 @@ def lookup_all(
         rows = materialize(rows)
     hot_keys = dict(zip(large, _hot_key_hashes(rows, list(large.values()))))
     for n, (table, on) in enumerate(lookups):
+        if n and n % FUSED_JOINS == 0:
+            rows = unfused(rows)
         if n in large:
-            rows = _salted_join(rows, table, on, hot_keys[n], how)
+            rows = _salted_join(rows, table.hint("merge"), on, hot_keys[n], how)
         else:
             rows = rows.join(F.broadcast(table), list(on), how)
     return rows

@@ -7,20 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bugmart.storage import materialize
+from bugmart.storage import Keep, materialize
 
 KEY_LANES = 1 << 16
 
 
 def number_rows(
-    rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str],
+    within: Sequence[str] = (),
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Number the rows of each of a few groups 1, 2, 3... in ``order``, however large a group is.
 
     The rows are sorted into ranges and numbered within each range. Only the sizes of the ranges,
     one row per task and group, are then summed into offsets and broadcast.
     """
-    placed = materialize(
+    placed = keep(
         rows.repartitionByRange(*within, *order)
         .sortWithinPartitions(*within, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+BROADCAST_ROWS = 1_000_000
+_UNCOUNTED_BYTES = 1024 * 1024
+_MORE_THAN_ALL_TASKS = 10**8
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's size estimate, which comes from file sizes and costs no job."""
@@ -11,8 +15,15 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold`` and ``BROADCAST_ROWS``.
+
+    Keys compress so well that a few megabytes of files can hold millions of them, so the rows of
+    all but the smallest tables are counted too.
+    """
+    size = estimated_bytes(table)
+    if size > table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return False
+    return size <= _UNCOUNTED_BYTES or table.count() <= BROADCAST_ROWS
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -25,6 +36,15 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
 
 
+def unfused(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, but with the steps after this compiled apart.
+
+    Spark fuses consecutive steps into one Java method, and the JVM only interprets a method of
+    over 8,000 bytes, which is several times slower. Fusion stops at a ``coalesce``.
+    """
+    return rows.coalesce(_MORE_THAN_ALL_TASKS)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a shuffle is divided into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

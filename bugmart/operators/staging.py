@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import parse_timestamp, snapshot_date
-from bugmart.functions.text import MISSING_MARKERS, names_where, present
+from bugmart.functions.text import MISSING_MARKERS, present
 from bugmart.operators.lookup import lookup
 from bugmart.schema import DATE_FIELDS, FIELDS, STAGED_KEY, STAGED_VALUES, TEXT_FIELDS, UNKNOWN
 from bugmart.storage import materialize
 
+DIGEST = "digest"
+
 # The size in bytes is known without reading a value, so few need their characters counted.
 _TOO_LONG = {
     field.raw: f"octet_length({field.raw}) > {field.limit} AND length({field.raw}) > {field.limit}"
@@ -20,14 +23,37 @@ _TOO_LONG = {
 }
 
 
-def stage_rows(raw: DataFrame) -> DataFrame:
-    """Clean raw rows, count repeats once and leave out faulty and conflicting rows."""
-    return accepted(screen(raw))
+@dataclass(frozen=True)
+class Notation:
+    """How a tracker writes its dumps.
+
+    ``markers`` are the texts that stand for a missing value. ``date_formats`` are Spark datetime
+    patterns to try where a date is not written as yyyy-MM-dd.
+    """
+
+    markers: Sequence[str] = MISSING_MARKERS
+    date_formats: Sequence[str] = ()
+
+
+STANDARD = Notation()
+
+
+def stage_rows(
+    raw: DataFrame, columns: Sequence[str] = STAGED_VALUES, notation: Notation = STANDARD
+) -> DataFrame:
+    """Clean raw rows, count repeats once and leave out faulty and conflicting rows.
+
+    The result has the snapshot date, the bug and ``columns``. Naming fewer saves shuffling, and
+    gives the same rows: see ``narrowed``.
+    """
+    return accepted(screen(raw, columns, notation))
 
 
-def screen(raw: DataFrame) -> DataFrame:
+def screen(
+    raw: DataFrame, columns: Sequence[str] = STAGED_VALUES, notation: Notation = STANDARD
+) -> DataFrame:
     """Clean raw rows and ``collapse`` them."""
-    return collapse(clean_rows(raw))
+    return collapse(narrowed(clean_rows(raw, notation), columns))
 
 
 def dated(raw: DataFrame) -> DataFrame:
@@ -35,9 +61,13 @@ def dated(raw: DataFrame) -> DataFrame:
     return raw.withColumn("snapshot_date", snapshot_date("file_name", F.col("fetched_at")))
 
 
-def clean_rows(
-    raw: DataFrame, markers: Sequence[str] = MISSING_MARKERS, date_formats: Sequence[str] = ()
-) -> DataFrame:
+def snapshot_dates(raw: DataFrame) -> DataFrame:
+    """The ``snapshot_date`` of each delivered file, without parsing its name for every row."""
+    deliveries = raw.selectExpr("file_name", "date(fetched_at) AS fetched_at").distinct()
+    return dated(deliveries).select("snapshot_date")
+
+
+def clean_rows(raw: DataFrame, notation: Notation = STANDARD) -> DataFrame:
     """Date, fill, lower-case, parse and rename every raw row. Other columns pass through.
 
     No row is dropped: ``fault`` says why one cannot be loaded, and is null if it can.
@@ -45,10 +75,10 @@ def clean_rows(
     unknown = F.lit(UNKNOWN)
     values = []
     for field in TEXT_FIELDS:
-        filled = F.coalesce(present(field.raw, markers), unknown)
+        filled = F.coalesce(present(field.raw, notation.markers), unknown)
         values.append((F.lower(filled) if field.lowered else filled).alias(field.staged))
     for field in DATE_FIELDS:
-        values.append(parse_timestamp(F.col(field.raw), date_formats).alias(field.staged))
+        values.append(parse_timestamp(F.col(field.raw), notation.date_formats).alias(field.staged))
     record_columns = {field.raw for field in FIELDS}
     others = [column for column in raw.columns if column not in record_columns]
     return dated(raw).select(*others, *STAGED_KEY, *values, _fault().alias("fault"))
@@ -59,6 +89,23 @@ def sound_rows(raw: DataFrame) -> DataFrame:
     return clean_rows(raw).where("fault IS NULL").drop("fault")
 
 
+def narrowed(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the staged ``columns`` and fold the other staged values into a 64-bit ``digest``.
+
+    Rows that differ only in a folded value still conflict. A digest is compared only with those
+    of the same bug and date, so a conflict goes unseen with a chance of 2^-64 at any table size.
+    """
+    if strangers := set(columns) - set(STAGED_VALUES):
+        raise ValueError(f"These are not staged values: {', '.join(sorted(strangers))}.")
+    folded = [name for name in STAGED_VALUES if name not in columns]
+    if not folded:
+        return cleaned
+    # The hash skips nulls, so it must be told which of the dates is missing.
+    missing = [f"isnull({field.staged})" for field in DATE_FIELDS]
+    digest = F.expr(f"xxhash64({', '.join(folded + missing)})")
+    return cleaned.withColumn(DIGEST, digest).drop(*folded)
+
+
 def collapse(cleaned: DataFrame, *apart: str) -> DataFrame:
     """Reduce cleaned rows to one per snapshot date, bug and value of the columns ``apart``.
 
@@ -67,10 +114,14 @@ def collapse(cleaned: DataFrame, *apart: str) -> DataFrame:
     exactly when the least equals the greatest, so any number of copies or variants shrinks to
     two rows in each task before the only shuffle.
     """
-    keys = ("bug_id", "snapshot_date", *apart)
-    values = f"IF(fault IS NULL, struct({', '.join(STAGED_VALUES)}), NULL) AS _values"
+    keys, values = ("bug_id", "snapshot_date", *apart), _values_in(cleaned)
+    if values == [DIGEST]:
+        # A plain number is aggregated in a hash table, whereas a struct needs a sort.
+        packed, unpacked = DIGEST, f"_least AS {DIGEST}"
+    else:
+        packed, unpacked = f"struct({', '.join(values)})", "_least.*"
     return (
-        cleaned.selectExpr(*keys, values)
+        cleaned.selectExpr(*keys, f"IF(fault IS NULL, {packed}, NULL) AS _values")
         .groupBy(*keys)
         .agg(
             F.count("*").alias("raw_rows"),
@@ -78,13 +129,14 @@ def collapse(cleaned: DataFrame, *apart: str) -> DataFrame:
             F.min("_values").alias("_least"),
             F.max("_values").alias("_greatest"),
         )
-        .selectExpr(*keys, "raw_rows", "sound_rows", "_least = _greatest AS agree", "_least.*")
+        .selectExpr(*keys, "raw_rows", "sound_rows", "_least = _greatest AS agree", unpacked)
     )
 
 
 def accepted(collapsed: DataFrame, *extra: str) -> DataFrame:
     """The staged rows among the output of ``collapse``, with any ``extra`` columns."""
-    return collapsed.where("agree").selectExpr(*STAGED_KEY, *STAGED_VALUES, *extra)
+    staged = collapsed.where("agree").drop(DIGEST)
+    return staged.selectExpr(*STAGED_KEY, *_values_in(staged), *extra)
 
 
 def conflicts(collapsed: DataFrame) -> DataFrame:
@@ -92,9 +144,9 @@ def conflicts(collapsed: DataFrame) -> DataFrame:
     return collapsed.where("NOT agree").select(*STAGED_KEY)
 
 
-def find_rejected(raw: DataFrame) -> DataFrame:
-    """``rejected_rows`` for a caller that does not need the staged rows as well."""
-    return rejected_rows(raw, materialize(conflicts(screen(raw))))
+def find_conflicts(raw: DataFrame) -> DataFrame:
+    """``conflicts`` for a caller that does not need the staged rows, so shuffles no text."""
+    return materialize(conflicts(screen(raw, columns=())))
 
 
 def rejected_rows(raw: DataFrame, conflicting: DataFrame) -> DataFrame:
@@ -104,14 +156,24 @@ def rejected_rows(raw: DataFrame, conflicting: DataFrame) -> DataFrame:
     """
     marks = conflicting.withColumn("_conflict", F.lit("conflict"))
     flagged = lookup(dated(raw), marks, *STAGED_KEY)
-    too_long = {column: F.expr(condition) for column, condition in _TOO_LONG.items()}
+    too_long = ", ".join(f"IF({_TOO_LONG[name]}, '{name}', NULL)" for name in sorted(_TOO_LONG))
     return flagged.select(
         *raw.columns,
         F.coalesce(_fault(), "_conflict").alias("reason"),
-        names_where(too_long).alias("long_columns"),
+        F.expr(f"nullif(array_join(array_compact(array({too_long})), ','), '') AS long_columns"),
     ).where("reason IS NOT NULL")
 
 
+def find_rejected(raw: DataFrame) -> DataFrame:
+    """``rejected_rows`` for a caller that does not need the staged rows as well."""
+    return rejected_rows(raw, find_conflicts(raw))
+
+
+def _values_in(rows: DataFrame) -> list[str]:
+    held = set(rows.columns)
+    return [name for name in (DIGEST, *STAGED_VALUES) if name in held]
+
+
 def _fault() -> Column:
     return F.expr(
         "CASE WHEN bug_id IS NULL THEN 'no_id'"

@@ -24,9 +24,9 @@ def timeline(start: str = "start_date_id") -> WindowSpec:
     return Window.partitionBy("bug_id").orderBy(start)
 
 
-def next_known(expression: str, bug: str = "bug_id") -> Column:
+def next_known(expression: str, bug: str = "bug_id", start: str = "start_date_id") -> Column:
     """The first value of a SQL expression that is not null among a bug's later starts."""
-    by_start = f"PARTITION BY {bug} ORDER BY start_date_id"
+    by_start = f"PARTITION BY {bug} ORDER BY {start}"
     return F.expr(f"lead({expression}) IGNORE NULLS OVER ({by_start})")
 
 
@@ -110,7 +110,9 @@ def merge_versions(history: DataFrame, versions: DataFrame, starts: DataFrame) -
     placed = starts.where("is_new").selectExpr(
         *VERSION_KEY, "bug_fact_key", "next_start", "'inserted' AS action"
     )
-    inserted = valid_until(versions.join(placed, list(VERSION_KEY)), F.col("next_start"))
+    # Both sides grow with the load, and Spark's estimate of either can be far too low.
+    keyed = versions.join(placed.hint("merge"), list(VERSION_KEY))
+    inserted = valid_until(keyed, F.col("next_start"))
     return stored.unionByName(inserted.drop("next_start"))
 
 

@@ -45,4 +45,4 @@ def validate_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     ``too_long``, ``conflict`` (two different records of one bug) and ``ok``.
     """
     files = read_spread(spark, data_dir, "dump_files").where(is_dump(F.col("file_name")))
-    return file_verdicts(bugs_per_file(records_from_texts(files)))
+    return file_verdicts(bugs_per_file(records_from_texts(files), columns=()))

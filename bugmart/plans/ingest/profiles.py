@@ -27,8 +27,9 @@ def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     bugs = F.count("*")
     assigned = F.count_if(match_form("assignee_name") != UNKNOWN_MATCH)
     known_reporter = F.nullif(match_form("reporter_name"), F.lit(UNKNOWN_MATCH))
+    names = ("reporter_name", "assignee_name", "view_status_name", "resolution_name")
     return (
-        stage_dump_rows(spark, data_dir)
+        stage_dump_rows(spark, data_dir, [*names, "date_submitted"])
         .groupBy("snapshot_date")
         .agg(
             bugs.alias("bugs"),
@@ -45,7 +46,7 @@ def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_frequent_values(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The most frequent priorities, severities, categories, systems, states and resolutions."""
-    counts = _value_counts(stage_dump_rows(spark, data_dir))
+    counts = _value_counts(stage_dump_rows(spark, data_dir, PROFILED_COLUMNS))
     return (
         top_with_ties(counts, top, ["snapshot_date", "column_name"], [F.desc("bugs")], "value_rank")
         .withColumn("share", F.expr("bugs / max(bugs) OVER (PARTITION BY snapshot_date)"))
@@ -61,7 +62,7 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``drift`` is the share of bugs that would have to change value to restore the earlier mix,
     from 0 to 1. ``new_values`` counts the values that the earlier snapshot did not have.
     """
-    counts = materialize(_value_counts(stage_dump_rows(spark, data_dir)))
+    counts = materialize(_value_counts(stage_dump_rows(spark, data_dir, PROFILED_COLUMNS)))
     sizes = counts.where("column_name = ''").selectExpr("snapshot_date", "bugs AS size")
     value = Window.partitionBy("column_name", "value_text").orderBy("snapshot_date")
     was_there = F.lag("snapshot_date").over(value) == F.col("previous_date")
@@ -112,15 +113,13 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _value_counts(staged: DataFrame) -> DataFrame:
     """Bugs per snapshot, profiled column and value. The column without a name counts them all."""
-    values = [
-        F.struct(F.lit(name).alias("column_name"), match_form(name).alias("value_text"))
-        for name in PROFILED_COLUMNS
-    ]
-    every_row = F.expr("struct('' AS column_name, '' AS value_text)")
+    values = F.array(*map(match_form, PROFILED_COLUMNS), F.lit(""))
     return (
-        staged.select("snapshot_date", F.inline(F.array(*values, every_row)))
-        .groupBy("snapshot_date", "column_name", "value_text")
+        staged.select("snapshot_date", F.posexplode(values).alias("position", "value_text"))
+        .groupBy("snapshot_date", "position", "value_text")
         .agg(F.count("*").alias("bugs"))
+        .withColumn("column_name", F.get(F.lit([*PROFILED_COLUMNS, ""]), "position"))
+        .drop("position")
     )
 
 

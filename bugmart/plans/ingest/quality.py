@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.dates import parse_timestamp
 from bugmart.functions.text import names_where, present
-from bugmart.operators.staging import clean_rows, find_rejected
+from bugmart.operators.lookup import lookup
+from bugmart.operators.staging import dated, find_conflicts, sound_rows
 from bugmart.schema import DATE_FIELDS, FIELDS, STAGED_KEY, STAGED_VALUES, Field
 from bugmart.sources.tables import read_spread
+from bugmart.storage import materialize
 
 
 def check_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +34,10 @@ def check_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_bug_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bugs with differing rows in one snapshot, and name the columns in which they differ."""
-    rejected = find_rejected(read_spread(spark, data_dir, "dump_rows"))
+    raw = read_spread(spark, data_dir, "dump_rows")
+    contested = lookup(dated(raw), find_conflicts(raw), *STAGED_KEY, how="left_semi")
     variants = (
-        clean_rows(rejected.where("reason = 'conflict'"))
+        sound_rows(materialize(contested.drop("snapshot_date")))
         .groupBy(*STAGED_KEY, *STAGED_VALUES)
         .agg(F.count("*").alias("copies"))
     )

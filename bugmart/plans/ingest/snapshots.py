@@ -10,7 +10,7 @@ from bugmart.functions.text import match_form
 from bugmart.operators.dimensions import with_date_keys
 from bugmart.operators.staging import dated, screen, stage_rows
 from bugmart.operators.versioning import VERSION_KEY, timeline
-from bugmart.schema import NAME_COLUMNS, STAGED_VALUES
+from bugmart.schema import NAME_COLUMNS, STAGED_KEY
 from bugmart.sources.tables import read_spread, read_star, read_table
 from bugmart.storage import materialize
 
@@ -21,10 +21,12 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     Inserted rows are split further into those that follow an earlier version of their bug, those
     that replace a stored one, and those that are a bug's first.
     """
-    waiting = (
-        screen(read_spread(spark, data_dir, "dump_rows"))
-        .drop(*STAGED_VALUES)
-        .withColumn("start_date_id", date_key("snapshot_date"))
+    waiting = screen(read_spread(spark, data_dir, "dump_rows"), columns=()).select(
+        *STAGED_KEY,
+        date_key("snapshot_date").alias("start_date_id"),
+        "raw_rows",
+        "sound_rows",
+        "agree",
     )
     stored = read_star(spark, data_dir).facts.select(*VERSION_KEY).distinct()
     bug = timeline()

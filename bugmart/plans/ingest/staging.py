@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bugmart.operators.staging import find_rejected, stage_rows
+from bugmart.schema import STAGED_VALUES
 from bugmart.sources.revisions import publish
 from bugmart.sources.staging_export import staging_export, write_staging_files
 from bugmart.sources.tables import read_spread
 from bugmart.storage import new_folder
 
 
-def stage_dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_dump_rows(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = STAGED_VALUES
+) -> DataFrame:
     """Clean the raw dump rows into one row per snapshot date and bug.
 
     Missing text becomes ``Unknown``, categorical values are lower-cased and unreadable dates
     become null. Repeats count once. Rows without an id, with an impossible snapshot date or with
     over-long text are left out, and so are all rows of a bug that disagree within a snapshot.
+    Every value is checked, but only ``columns`` are shuffled and returned.
     """
-    return stage_rows(read_spread(spark, data_dir, "dump_rows"))
+    return stage_rows(read_spread(spark, data_dir, "dump_rows"), columns)
 
 
 def quarantine_dump_rows(

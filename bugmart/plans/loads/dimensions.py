@@ -15,6 +15,7 @@ from bugmart.plans.ingest.staging import stage_dump_rows
 from bugmart.schema import (
     CALENDAR,
     CATEGORY,
+    NAME_COLUMNS,
     NAME_DIMENSIONS,
     NAME_KEYS,
     OS,
@@ -24,6 +25,7 @@ from bugmart.schema import (
     USER,
     VERSION,
     Dimension,
+    roles_of,
 )
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_dimension
@@ -80,7 +82,7 @@ def merge_os_dimension(
 def merge_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extend the sparse calendar with every day in the waiting snapshots, and write it."""
     stored = read_dimension(spark, data_dir, CALENDAR)
-    added = new_days(stage_dump_rows(spark, data_dir), stored)
+    added = new_days(stage_dump_rows(spark, data_dir, ["date_submitted", "date_updated"]), stored)
     calendar = stored.withColumn("is_new", F.lit(False)).union(added.select("*", F.lit(True)))
     return publish(calendar, CALENDAR.table, output_dir)
 
@@ -88,13 +90,16 @@ def merge_calendar(spark: SparkSession, data_dir: str, output_dir: str | None =
 def lookup_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn staged names and dates into keys of the dimensions as stored; a miss gives key 0."""
     tables = _read(spark, data_dir, *NAME_DIMENSIONS)
-    return with_keys(stage_dump_rows(spark, data_dir), tables, costly=True).selectExpr(
+    staged = stage_dump_rows(spark, data_dir, [*NAME_COLUMNS, "date_submitted", "date_updated"])
+    return with_keys(staged, tables, costly=True).selectExpr(
         *VERSION_KEY, "date_submitted_id", "date_updated_id", *NAME_KEYS, "missed_lookups"
     )
 
 
 def _merged(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFrame:
-    return merge_members(stage_dump_rows(spark, data_dir), _read(spark, data_dir, *dimensions))
+    names = [name for each in dimensions for role in roles_of(each) for name in role.columns]
+    staged = stage_dump_rows(spark, data_dir, names)
+    return merge_members(staged, _read(spark, data_dir, *dimensions))
 
 
 def _read(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Tables:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from bugmart.functions.text import match_form
 from bugmart.model.attributes import RESOLVED
 from bugmart.operators.dimensions import with_date_keys
 from bugmart.operators.ranking import greatest_row
-from bugmart.operators.staging import dated, stage_rows
+from bugmart.operators.staging import dated, snapshot_dates, stage_rows
 from bugmart.operators.versioning import VERSION_KEY, apply_snapshot, backfill
 from bugmart.plans.ingest.staging import stage_dump_rows
 from bugmart.schema import FACT_TABLE, STAGED_KEY
@@ -50,17 +51,18 @@ def scd2_apply_snapshot(
     )
 
 
-def scd2_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the version history of all waiting snapshots in one job, in any order of arrival."""
-    history = backfill(stage_dump_rows(spark, data_dir)).select(
-        *VERSION_KEY,
-        "end_date_id",
-        "is_current",
-        "version_no",
-        "summary",
-        "assignee_name",
-        "status_name",
-        "resolution_name",
+def scd2_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    columns: Sequence[str] = ("summary", "assignee_name", "status_name", "resolution_name"),
+) -> DataFrame:
+    """Write the version history of all waiting snapshots in one job, in any order of arrival.
+
+    ``columns`` are the staged values that each version shows.
+    """
+    history = backfill(stage_dump_rows(spark, data_dir, columns)).select(
+        *VERSION_KEY, "end_date_id", "is_current", "version_no", *columns
     )
     return publish(history, "bug_history", output_dir)
 
@@ -72,7 +74,7 @@ def correction_rate_from_dumps(
 
     Each bug counts as the latest dump that lists it shows it.
     """
-    states = stage_dump_rows(spark, data_dir).select(
+    states = stage_dump_rows(spark, data_dir, ["product_version_name", "resolution_name"]).select(
         *STAGED_KEY,
         match_form("product_version_name").alias("product_version_name"),
         match_form("resolution_name").isin(*RESOLVED).alias("is_resolved"),
@@ -93,9 +95,8 @@ def correction_rate_from_dumps(
 def _next_snapshot(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """Stage only the first date after the stored starts, or the next if none of it is accepted."""
     last_start = facts.select(F.zeroifnull(F.max("start_date_id"))).scalar()
-    files = raw.selectExpr("file_name", "date(fetched_at) AS fetched_at").distinct()
     later = F.when(date_key("snapshot_date") > last_start, F.col("snapshot_date"))
-    for day in sorted(day for (day,) in dated(files).select(later).distinct().collect() if day):
+    for day in sorted(snapshot_dates(raw).agg(F.collect_set(later)).collect()[0][0]):
         rows = dated(raw).where(is_one_of("snapshot_date", [day])).drop("snapshot_date")
         staged = materialize(stage_rows(rows))
         if not staged.isEmpty():

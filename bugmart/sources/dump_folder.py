@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamReader
 from bugmart.functions.text import sql_list
 from bugmart.operators.csv_records import records_from_lines, records_from_texts
 from bugmart.operators.lookup import lookup
+from bugmart.operators.sizing import estimated_bytes
+from bugmart.session import with_settings
 from bugmart.sources.feed import file_stream
 from bugmart.storage import find_empty
 
@@ -20,7 +22,7 @@ DUMP_PREFIX = "tracker-dump-"
 DUMP_SUFFIX = ".csv"
 
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MODIFIED = "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at"
 
 
@@ -36,6 +38,9 @@ class DumpFolder:
     ``arrivals`` is an optional download log with ``file_name`` and ``fetched_at``; without it a
     file's arrival is its modification time. A file of up to ``split_bytes`` is read by one task,
     and a larger one by as many as it has blocks.
+
+    Hadoop cannot list a name with a colon, and none can hold a slash. A downloader can save such
+    names percent-encoded; with ``encoded_names`` they are reported as they were before.
     """
 
     spark: SparkSession
@@ -43,6 +48,7 @@ class DumpFolder:
     arrivals: DataFrame | None = None
     pattern: str = f"{DUMP_PREFIX}*{DUMP_SUFFIX}"
     split_bytes: int = 32 * 1024 * 1024
+    encoded_names: bool = False
 
     def read(self) -> DataFrame:
         """The records of all files, and at least one row for each file, even an empty one."""
@@ -55,20 +61,26 @@ class DumpFolder:
         """
         wanted = "true" if names is None else f"file_name IN ({sql_list(names or [''])})"
         is_large = f"_metadata.file_size > {self.split_bytes}"
+        name = self._name(_decoded("_metadata.file_name"))
 
         files = self._files(self.spark.read)
         texts = (
             files.where(f"NOT {is_large}")
-            .selectExpr(_FILE_NAME, _MODIFIED, "string(content) AS csv_text")
+            .selectExpr(name, _MODIFIED, "string(content) AS csv_text")
             .where(wanted)
         )
+        # Spark gives a task 32 files at most, too few to pay for setting up the parser if they
+        # are small. A folder that one wave of tasks can parse is therefore dealt out anew.
+        cores = self.spark.sparkContext.defaultParallelism
+        if estimated_bytes(files) <= cores * self.split_bytes:
+            texts = texts.repartition(cores, "file_name")
         records = records_from_texts(self._with_arrivals(texts))
-        if files.where(is_large).selectExpr(_FILE_NAME).where(wanted).isEmpty():
+        if files.where(is_large).selectExpr(name).where(wanted).isEmpty():
             return records
         lines = (
             self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=self.pattern)
             .where(is_large)
-            .selectExpr(_FILE_NAME, _MODIFIED, "_metadata.file_block_start block", "value line")
+            .selectExpr(name, _MODIFIED, "_metadata.file_block_start block", "value line")
             .where(wanted)
             .withColumn("line_no", F.monotonically_increasing_id())
         )
@@ -79,7 +91,7 @@ class DumpFolder:
         found = find_empty(self.spark, self.path, self.pattern)
         columns = [pa.array(list(found), "string"), pa.array(list(found.values()), "int64")]
         files = self.spark.createDataFrame(pa.table(columns, ["file_name", "modified"])).selectExpr(
-            "file_name",
+            self._name("file_name"),
             "CAST(timestamp_millis(modified) AS timestamp_ntz) AS fetched_at",
             "'' AS csv_text",
         )
@@ -87,8 +99,14 @@ class DumpFolder:
 
     def watch(self, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the ``file_name`` of each newly arrived file that has content."""
-        files = self._files(file_stream(self.spark, files_per_batch))
-        return files.select(F.substring_index("path", "/", -1).alias("file_name"))
+        # By default Spark starts one task per file of a batch, just to learn that file's size.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        session = with_settings(self.spark, {_LISTING_TASKS: tasks})
+        files = self._files(file_stream(session, files_per_batch))
+        return files.selectExpr(self._name("substring_index(path, '/', -1)"))
+
+    def _name(self, on_storage: str) -> str:
+        return f"{_decoded(on_storage) if self.encoded_names else on_storage} AS file_name"
 
     def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.load(self.path, "binaryFile", _BINARY_SCHEMA, pathGlobFilter=self.pattern)
@@ -102,3 +120,8 @@ class DumpFolder:
             .withColumn("fetched_at", F.coalesce("logged_at", "fetched_at"))
             .drop("logged_at")
         )
+
+
+def _decoded(text: str) -> str:
+    """SQL that undoes percent-encoding. ``url_decode`` alone would turn a plus into a space."""
+    return f"url_decode(replace({text}, '+', '%2B'))"

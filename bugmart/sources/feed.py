@@ -17,5 +17,6 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 def dump_row_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The raw dump rows in the Parquet files that arrive in ``folder``."""
-    return file_stream(spark, files_per_batch).schema(ddl(RAW_TYPES)).parquet(folder)
+    """The raw dump rows in the Parquet files that arrive in ``folder`` or its subfolders."""
+    reader = file_stream(spark, files_per_batch).schema(ddl(RAW_TYPES))
+    return reader.parquet(folder, recursiveFileLookup=True)

@@ -14,6 +14,7 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bugmart.functions.text import sql_list
 from bugmart.model.star import Star
@@ -36,7 +37,7 @@ from bugmart.storage import absolute, find, make_folder
 CURRENT_PERIOD = 999999
 HISTORY_PERIOD = (
     f"IF(is_current, {CURRENT_PERIOD},"
-    f" least(greatest(start_date_id, end_date_id, 0) div 100, {CURRENT_PERIOD}))"
+    f" least(greatest(start_date_id, end_date_id, 0) div 100, {CURRENT_PERIOD - 1}))"
 )
 
 # Stored beside each fact: what the load that last wrote it did to it, and the file it came from.
@@ -115,8 +116,15 @@ class Warehouse:
         return self.spark.table(f"{self.database}.{name}")
 
     def star(self) -> Star:
-        """The warehouse for analysis."""
-        return Star(self.facts().drop(*AUDIT_TYPES), self.dimension)
+        """The warehouse for analysis.
+
+        The flag of a row follows from its partition and is stated as a constant, so Spark leaves
+        the whole history out of a query on current rows.
+        """
+        current = self.facts(CURRENT_PERIOD).withColumn("is_current", F.lit(True))
+        past = self._facts.read_periods(range(CURRENT_PERIOD))
+        facts = current.union(past.withColumn("is_current", F.lit(False)))
+        return Star(facts.drop(*AUDIT_TYPES), self.dimension)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """The members as they are now. Later appends do not affect the result."""

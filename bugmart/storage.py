@@ -35,8 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage.
 
     Later steps read the files, so they survive a lost executor and Spark knows their true size.
+    The files are removed when the application ends.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "scratch"))
+    folder = new_folder(rows.sparkSession, "scratch")
+    written = _write_and_read(rows, folder)
+    filesystem, path = _resolve(rows.sparkSession, folder)
+    filesystem.deleteOnExit(path)
+    return written
 
 
 @contextmanager

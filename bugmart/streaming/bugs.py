@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import date_key, key_before
 from bugmart.operators.ranking import greatest_row
-from bugmart.operators.staging import collapse, dated, sound_rows
+from bugmart.operators.staging import DIGEST, collapse, screen, snapshot_dates, sound_rows
 from bugmart.operators.versioning import next_known, valid_until
-from bugmart.schema import STAGED_TYPES, ddl
+from bugmart.schema import STAGED_KEY, STAGED_TYPES, STAGED_VALUES, ddl
 from bugmart.sources.revisions import RevisedTable
 from bugmart.sources.warehouse import HISTORY_PERIOD, history_period
 from bugmart.streaming.sink import Sink
@@ -21,40 +23,48 @@ class HistorySink(Sink):
     A late row slots in by date. Rows that conflict are withdrawn even if they come in different
     batches, and leave a marker so that a further copy cannot bring them back. A batch rewrites
     only the versions that were still valid on the eve of its earliest snapshot.
+
+    ``columns`` are the staged values that each version shows, and must not change between runs.
     """
 
-    TYPES = STAGED_TYPES | {
-        "start_date_id": "bigint",
-        "end_date_id": "bigint",
-        "is_current": "boolean",
-        "fault": "string",
-    }
+    def __init__(
+        self, spark: SparkSession, location: str, columns: Sequence[str] = STAGED_VALUES
+    ) -> None:
+        super().__init__(spark, location)
+        self._columns = columns
+        self._types = {name: STAGED_TYPES[name] for name in (*STAGED_KEY, *columns)} | {
+            "start_date_id": "bigint",
+            "end_date_id": "bigint",
+            "is_current": "boolean",
+            DIGEST: "bigint",
+            "fault": "string",
+        }
+        self._history = self._table("bug_history", ddl(self._types), HISTORY_PERIOD)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        eve = dated(batch).agg(key_before(F.min("snapshot_date"))).collect()[0][0]
+        eve = snapshot_dates(batch).agg(key_before(F.min("snapshot_date"))).collect()[0][0]
         if eve is None:
             return
         since = history_period(eve)
-        rows = self._history.read(since).unionByName(sound_rows(batch), allowMissingColumns=True)
-        versions = collapse(rows).withColumns(
-            {
-                "fault": F.expr("IF(agree AND sound_rows = raw_rows, NULL, 'conflict')"),
-                "start_date_id": date_key("snapshot_date"),
-            }
+        arrived = (
+            screen(batch, self._columns)
+            .where("sound_rows > 0")
+            .withColumn("fault", F.expr("IF(agree, NULL, 'conflict')"))
+        )
+        # Each side has one row per bug and day by now, so one shuffle by bug serves all the rest.
+        rows = self._history.read(since).unionByName(arrived, allowMissingColumns=True)
+        versions = collapse(rows.repartition("bug_id")).withColumn(
+            "fault", F.expr("IF(agree AND sound_rows = raw_rows, NULL, 'conflict')")
         )
-        next_version = next_known("IF(fault IS NULL, snapshot_date, NULL)")
+        next_version = next_known("IF(fault IS NULL, snapshot_date, NULL)", start="snapshot_date")
         # A marker ends at once, so that it settles into the history with its month.
         history = valid_until(
             versions, F.when(F.isnull("fault"), next_version).otherwise(F.col("snapshot_date"))
-        )
-        self._history.replace(history.selectExpr(*self.TYPES), since)
+        ).withColumn("start_date_id", date_key("snapshot_date"))
+        self._history.replace(history.selectExpr(*self._types), since)
 
     def read(self) -> DataFrame:
-        return self._history.read().where("fault IS NULL").drop("fault")
-
-    @property
-    def _history(self) -> RevisedTable:
-        return self._table("bug_history", ddl(self.TYPES), HISTORY_PERIOD)
+        return self._history.read().where("fault IS NULL").drop(DIGEST, "fault")
 
 
 class CurrentStateSink(Sink):
@@ -81,7 +91,10 @@ class CurrentStateSink(Sink):
         touched = {number for (number,) in batch.selectExpr(self.BUG_RANGE).distinct().collect()}
         arrived = sound_rows(batch).selectExpr(*self.TYPES)
         candidates = self._states.read_periods(touched).union(arrived)
-        self._states.replace_periods(greatest_row(candidates, per=[key], by=state))
+        latest = greatest_row(candidates, per=[key], by=state)
+        # Without gathering the ranges, every task would write a small file into each of them.
+        gathered = latest.withColumn("_range", F.expr(self.BUG_RANGE)).hint("rebalance", "_range")
+        self._states.replace_periods(gathered.drop("_range"))
 
     def read(self) -> DataFrame:
         return self._states.read()

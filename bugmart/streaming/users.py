@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bugmart.functions.text import match_form, present
 from bugmart.operators.numbering import number_rows
 from bugmart.schema import FIELDS, UNKNOWN_KEY, UNKNOWN_MATCH, USER, WAREHOUSE_TYPES, ddl
-from bugmart.storage import materialized
+from bugmart.storage import scratch
 from bugmart.streaming.sink import Sink
 
 _USER_FIELDS = [field for field in FIELDS if field.raw in ("reporter", "assigned_to")]
@@ -33,13 +33,14 @@ class NewUsersSink(Sink):
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         unstored = _first_mentions(batch).join(self._stored_names, "match_name", "left_anti")
-        with materialized(unstored) as sighted:
+        with scratch(batch.sparkSession) as keep:
+            sighted = keep(unstored)
             self._sightings.append(sighted.select("match_name", "fetched_at"))
             users = self.users.read()
             unseen = sighted.join(users, F.col("match_name") == match_form("username"), "left_anti")
             last_key = users.select(F.greatest(F.max("user_id"), F.lit(UNKNOWN_KEY))).scalar()
             self.users.append(
-                number_rows(unseen, "position", order=["fetched_at", "match_name"]).select(
+                number_rows(unseen, "position", ["fetched_at", "match_name"], keep=keep).select(
                     (last_key + F.col("position")).alias("user_id"), F.col("name").alias("username")
                 )
             )
