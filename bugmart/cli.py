@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
+from bugmart import upkeep
+from bugmart.functions.text import MISSING_MARKERS
 from bugmart.loader import load_folder
+from bugmart.operators.staging import Notation
 from bugmart.plans.catalog import all_jobs
 from bugmart.schema import USER
 from bugmart.session import get_session
@@ -69,9 +73,32 @@ def _stream(arguments: argparse.Namespace) -> None:
     sink.start(dump_row_stream(spark, arguments.inbox), arguments.every).awaitTermination()
 
 
+def _withdraw(arguments: argparse.Namespace) -> None:
+    upkeep.withdraw(_existing_warehouse(arguments), arguments.day)
+
+
+def _mend(arguments: argparse.Namespace) -> None:
+    warehouse = _existing_warehouse(arguments)
+    upkeep.repair(warehouse)
+    upkeep.restore_members(warehouse)
+
+
+def _existing_warehouse(arguments: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(get_session(), arguments.warehouse, arguments.database)
+    if not warehouse.exists():
+        raise SystemExit(f"There is no warehouse at {arguments.warehouse}.")
+    return warehouse.create()
+
+
 def _warehouse_and_folder(arguments: argparse.Namespace) -> tuple[Warehouse, DumpFolder]:
     spark = get_session()
-    folder = DumpFolder(spark, arguments.folder, pattern=arguments.pattern)
+    folder = DumpFolder(
+        spark,
+        arguments.folder,
+        pattern=arguments.pattern,
+        encoded_names=arguments.encoded_names,
+        notation=Notation([*MISSING_MARKERS, *arguments.missing], arguments.date_format),
+    )
     return Warehouse(spark, arguments.warehouse, arguments.database), folder
 
 
@@ -87,13 +114,35 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bugmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    def add_command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(command=action)
+        return command
+
+    add_command("list", _list, "list the jobs")
+    _job_arguments(add_command("run", _run, "run a job on a data folder or warehouse"))
+    load = add_command("load", _load, "load a folder of CSV dumps, up to its first bad file")
+    watch = add_command("watch", _watch, "load the CSV dumps that are new in a folder")
+    stream = add_command("stream", _stream, "feed newly arrived dump rows to a streaming job")
+    withdraw = add_command("withdraw", _withdraw, "take a bad snapshot out of a warehouse")
+    mend = add_command("mend", _mend, "repair a warehouse's history and restore erased members")
+
+    _stream_arguments(stream)
+    for command in (load, watch):
+        _folder_arguments(command)
+    for command in (load, watch, withdraw, mend):
+        command.add_argument("warehouse")
+        command.add_argument("--database", help="the warehouse's name in the catalog")
+    for command in (watch, stream):
+        command.add_argument("--every", help='keep running at an interval such as "1 hour"')
+    withdraw.add_argument("day", type=datetime.date.fromisoformat, help="its date, as yyyy-MM-dd")
+    return parser
+
 
-    run = commands.add_parser("run", help="run a job on a data folder or warehouse")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("data_dir")
-    run.add_argument(
+def _job_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("job", choices=all_jobs(), metavar="job")
+    command.add_argument("data_dir")
+    command.add_argument(
         "--set",
         type=_parameter,
         action="append",
@@ -101,25 +150,24 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job, as JSON or plain text",
     )
-    run.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
+    command.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
-    load = commands.add_parser("load", help="load a folder of CSV dumps, up to its first bad file")
-    load.set_defaults(command=_load)
-    watch = commands.add_parser("watch", help="load the CSV dumps that are new in a folder")
-    watch.set_defaults(command=_watch)
-    for command in (load, watch):
-        command.add_argument("folder")
-        command.add_argument("warehouse")
-        command.add_argument("--pattern", default=DumpFolder.pattern, help="the files to load")
-        command.add_argument("--database", help="the warehouse's name in the catalog")
 
-    stream = commands.add_parser("stream", help="feed newly arrived dump rows to a streaming job")
-    stream.set_defaults(command=_stream)
-    stream.add_argument("job", choices=[*_PLAIN_SINKS, "users", "alerts"])
-    stream.add_argument("inbox", help="the folder in which Parquet files of dump rows arrive")
-    stream.add_argument("location", help="where the job keeps its tables and progress")
-    stream.add_argument("--stored", help="the data folder or warehouse to compare with")
-    for command in (watch, stream):
-        command.add_argument("--every", help='keep running at an interval such as "1 hour"')
-    return parser
+def _folder_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("folder")
+    command.add_argument("--pattern", default=DumpFolder.pattern, help="the files to load")
+    command.add_argument("--encoded-names", action="store_true", help="names are percent-encoded")
+    command.add_argument(
+        "--missing", action="append", default=[], help="a further text that means no value"
+    )
+    command.add_argument(
+        "--date-format", action="append", default=[], help="a further format, such as dd.MM.yyyy"
+    )
+
+
+def _stream_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("job", choices=[*_PLAIN_SINKS, "users", "alerts"])
+    command.add_argument("inbox", help="the folder in which Parquet files of dump rows arrive")
+    command.add_argument("location", help="where the job keeps its tables and progress")
+    command.add_argument("--stored", help="the data folder or warehouse to compare with")

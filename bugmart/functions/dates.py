@@ -61,6 +61,11 @@ def date_key_or_unknown(day: Column | str) -> Column:
     return F.coalesce(date_key(day), F.lit(UNKNOWN_KEY))
 
 
+def as_date(day: datetime.date | str) -> datetime.date:
+    """A date given as a parameter, either as such or as the text yyyy-MM-dd."""
+    return datetime.date.fromisoformat(day) if isinstance(day, str) else day
+
+
 def key_of(day: datetime.date) -> int:
     """The number yyyyMMdd of a date given as a parameter."""
     return day.year * 10000 + day.month * 100 + day.day

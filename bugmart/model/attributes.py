@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.dates import UNKNOWN_DATE, key_date
 from bugmart.functions.text import os_family, sql_list
-from bugmart.schema import CALENDAR, ROLES, STATUS, UNKNOWN_KEY, USER, VERSION, Dimension
+from bugmart.schema import CALENDAR, ROLES, STATUS, UNKNOWN_KEY, USER, VERSION, Dimension, roles_of
 
 # The resolutions behind the three meanings of "done", and the workflow states that count as open.
 RESOLVED = ("fixed", "resolved", "won't fix", "unable to reproduce", "no change required")
@@ -64,6 +64,11 @@ DERIVED = {
 
 ROLE_OF = {column: role for role in ROLES.values() for column in role.columns}
 
+# The attributes whose number of values grows with the data.
+UNBOUNDED = {"bug_fact_key", "bug_id", "summary"} | {
+    name for role in roles_of(USER) for name in (role.key, *role.columns)
+}
+
 # Attributes of shared dimensions, with the dimension and the position of the column in it. The
 # key is at position 0.
 SHARED: dict[str, tuple[Dimension, int]] = {

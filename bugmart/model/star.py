@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugmart.functions.dates import UNKNOWN_DATE, key_date
+from bugmart.functions.dates import UNKNOWN_DATE, as_date, key_date, key_of
 from bugmart.functions.text import match_form
 from bugmart.model.attributes import DERIVED, ROLE_OF
 from bugmart.operators.lookup import Lookup, lookup_all
-from bugmart.schema import CALENDAR, UNKNOWN_MATCH, USER, Dimension
+from bugmart.schema import CALENDAR, DIMENSIONS, UNKNOWN_MATCH, USER, Dimension
 
 _UNKNOWN_DAY = {
     "cal_date": f"DATE '{UNKNOWN_DATE}'",
@@ -29,6 +30,10 @@ class Star:
     facts: DataFrame
     dimension: Callable[[Dimension], DataFrame]
 
+    def tables(self, dimensions: Iterable[Dimension] = DIMENSIONS) -> dict[Dimension, DataFrame]:
+        """The members of each of ``dimensions``."""
+        return {dimension: self.dimension(dimension) for dimension in dimensions}
+
     def where(self, condition: Column | str) -> Star:
         """Only the facts that meet a condition on their own columns."""
         return replace(self, facts=self.facts.where(condition))
@@ -44,6 +49,20 @@ class Star:
         keys = ", ".join(str(key) for (key,) in days.collect())
         return self.where(f"date_submitted_id IN ({keys or 'NULL'})")
 
+    def as_of(self, day: datetime.date | str | None) -> Star:
+        """The facts as they stood on a past day, or today for None.
+
+        Rows that started later are left out, and those valid on that day are current again.
+        """
+        if day is None:
+            return self
+        key = key_of(as_date(day))
+        was_valid = F.expr(f"end_date_id IS NULL OR end_date_id >= {key}")
+        facts = self.facts.where(f"start_date_id <= {key}").withColumns(
+            {"is_current": was_valid, "end_date_id": F.when(~was_valid, F.col("end_date_id"))}
+        )
+        return replace(self, facts=facts)
+
     def current(self) -> Star:
         """The rows flagged as current. A damaged history can have several for a bug, or none."""
         return self.where("is_current")

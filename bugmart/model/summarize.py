@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugmart.model.attributes import active_roles, in_role
+from bugmart.model.attributes import UNBOUNDED, active_roles, in_role
 from bugmart.model.measure import Aggregate, Filter, Measure, as_filters
 from bugmart.model.star import Star
 
@@ -87,6 +87,24 @@ def summarize(
     )
 
 
+def facts_behind(
+    star: Star,
+    measure: Measure,
+    where: Mapping[str, Any] | None = None,
+    roles: Mapping[str, str] | None = None,
+    keep_filters: bool = False,
+) -> DataFrame:
+    """The fact rows that go into a measure's value when ``summarize`` gets the same request."""
+    filters, selections = as_filters(where or {}), []
+    for aggregate in measure.aggregates():
+        scope, resolved = _place(aggregate, (), filters, roles or {}, keep_filters)
+        selections.append(scope.filters + resolved.filters)
+    if not all(selections):
+        return star.facts
+    rows = star.describe(star.facts, *(item.attribute for each in selections for item in each))
+    return rows.where(reduce(operator.or_, map(_all_of, selections))).select(star.facts.columns)
+
+
 class _Scope(NamedTuple):
     """What an aggregate sees of the caller's request: (output, attribute) pairs, and filters."""
 
@@ -176,7 +194,10 @@ def _cells(
         return cells.withColumn("_level", F.lit(0)).drop("_grain")
 
     # With a bug's few cells in one task, copying them to every level needs no further shuffle.
-    copies = _copy_to_levels(cells.repartition("_grain") if grain else cells, scope, levels)
+    # Under a grouping such as the user, one bug can have any number of cells, so they stay spread.
+    if grain and UNBOUNDED.isdisjoint(attribute for _, attribute in scope.by):
+        cells = cells.repartition("_grain")
+    copies = _copy_to_levels(cells, scope, levels)
     if not grain:
         return copies
     return (

@@ -39,7 +39,7 @@ def unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:
     """The key-0 row of a dimension, to which missing values and failed lookups point."""
     key = F.lit(UNKNOWN_KEY).cast("bigint").alias(dimension.key)
     if dimension == CALENDAR:
-        values = _calendar_columns(F.lit(UNKNOWN_DATE.isoformat()).cast("date"))
+        values = calendar_columns(F.lit(UNKNOWN_DATE.isoformat()).cast("date"))
     else:
         values = [F.lit(UNKNOWN).alias(column) for column in dimension.columns]
     return spark.range(1, numPartitions=1).select(key, *values)
@@ -128,11 +128,17 @@ def new_days(staged: DataFrame, calendar: DataFrame) -> DataFrame:
         staged.selectExpr(f"explode(array({days})) AS day")
         .where("day IS NOT NULL")
         .distinct()
-        .select(date_key("day").alias(CALENDAR.key), *_calendar_columns(F.col("day")))
+        .select(date_key("day").alias(CALENDAR.key), *calendar_columns(F.col("day")))
         .join(calendar, CALENDAR.key, "left_anti")
     )
 
 
+def calendar_columns(day: Column) -> list[Column]:
+    """The values of a day's row in the calendar, apart from its key."""
+    values = (day, F.dayofmonth(day), F.month(day), F.year(day))
+    return [value.alias(column) for value, column in zip(values, CALENDAR.columns)]
+
+
 def with_date_keys(staged: DataFrame) -> DataFrame:
     """Add the three date keys of a fact. They are computed, so the calendar is not joined."""
     return staged.withColumns(
@@ -170,6 +176,12 @@ def with_keys(staged: DataFrame, tables: Tables, costly: bool = False) -> DataFr
     )
 
 
+def as_facts(staged: DataFrame, tables: Tables, *extra: str) -> DataFrame:
+    """Staged rows in the columns of a fact, apart from its own key, its end and its flag."""
+    columns = ("bug_id", "start_date_id", "summary", "date_submitted_id", "date_updated_id")
+    return with_keys(staged, tables).selectExpr(*columns, *NAME_KEYS, *extra)
+
+
 def _spellings(staged: DataFrame, roles: Sequence[Role]) -> Iterator[DataFrame]:
     """The uses of each spelling. Rows are counted by plain names, which is cheaper than arrays."""
     usage = (F.min("snapshot_date").alias("first_seen"), F.count("*").alias("uses"))
@@ -191,8 +203,3 @@ def _spellings(staged: DataFrame, roles: Sequence[Role]) -> Iterator[DataFrame]:
 
 def _match() -> Column:
     return F.transform("names", lambda name: match_form(name)).alias("match")
-
-
-def _calendar_columns(day: Column) -> list[Column]:
-    values = (day, F.dayofmonth(day), F.month(day), F.year(day))
-    return [value.alias(column) for value, column in zip(values, CALENDAR.columns)]

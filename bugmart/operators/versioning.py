@@ -9,10 +9,12 @@ the calendar however often a load was replayed.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bugmart.functions.dates import date_key, key_before, key_date
+from bugmart.functions.dates import date_key, key_before, key_date, key_of
 from bugmart.operators.lookup import lookup
 from bugmart.operators.numbering import key_lane, lane_key
 
@@ -48,6 +50,11 @@ def backfill(staged: DataFrame) -> DataFrame:
     )
 
 
+def relinked(versions: DataFrame) -> DataFrame:
+    """Set every end and flag anew from the order of a bug's starts, which must be distinct."""
+    return valid_until(versions, F.lead(key_date("start_date_id")).over(timeline()))
+
+
 def runs(versions: DataFrame, *columns: str) -> DataFrame:
     """The first version of each longest stretch in which a bug's ``columns`` do not change.
 
@@ -143,6 +150,32 @@ def merged_starts(history: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def withdraw(history: DataFrame, day: datetime.date) -> DataFrame:
+    """Take the snapshot of ``day`` out of a history, as if it had never been loaded.
+
+    The rows that it closed take over the end and flag of the version that followed them; their
+    ``action`` is ``extended`` and that of all others ``kept``. Only these rows are shuffled.
+    """
+    is_withdrawn = F.col("start_date_id") == key_of(day)
+    ended_then = F.col("end_date_id").eqNullSafe(key_of(day - datetime.timedelta(days=1)))
+    validity = F.struct("end_date_id", "is_current")
+    successors = (
+        history.where(is_withdrawn)
+        .groupBy("bug_id")
+        .agg(F.max_by(validity, "bug_fact_key").alias("_next"))
+    )
+    taken_over = F.coalesce("_next", validity)
+    closed = lookup(history.where(~is_withdrawn & ended_then), successors, "bug_id").withColumns(
+        {
+            "end_date_id": taken_over["end_date_id"],
+            "is_current": taken_over["is_current"],
+            "action": F.expr("IF(_next IS NULL, 'kept', 'extended')"),
+        }
+    )
+    others = history.where(~is_withdrawn & ~ended_then).withColumn("action", F.lit("kept"))
+    return others.unionByName(closed.drop("_next"))
+
+
 def load_counts(merged: DataFrame) -> DataFrame:
     """From the ``action`` of a merge: the rows that each snapshot date inserted and closed."""
     events = F.array(

@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import date_key, key_before, key_date
 from bugmart.functions.text import sql_list
-from bugmart.model.star import Star
+from bugmart.operators.foreign_keys import FOREIGN_KEYS, key_usage, member_keys
 from bugmart.operators.versioning import VERSION_KEY, timeline
-from bugmart.schema import (
-    DIMENSIONS,
-    NAME_DIMENSIONS,
-    NAME_ROLES,
-    ROLES,
-    UNKNOWN_KEY,
-    Dimension,
-    Role,
-    roles_of,
-)
+from bugmart.schema import NAME_DIMENSIONS, NAME_ROLES, UNKNOWN_KEY, Role, roles_of
 from bugmart.sources.tables import read_star
 
 
@@ -30,26 +19,20 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Facts are counted per key first, so only distinct keys are looked up.
     """
     star = read_star(spark, data_dir)
-    keys = [role.key for role in ROLES.values()]
-    columns = f"array({sql_list(keys)})"
-    dimensions = f"array({sql_list(role.dimension.name for role in ROLES.values())})"
-    used = (
-        star.facts.select(F.posexplode(F.array(*keys)).alias("role", "member_id"))
-        .groupBy("role", "member_id")
-        .agg(F.count("*").alias("facts"))
-        .selectExpr("*", f"{columns}[role] AS fact_column", f"{dimensions}[role] AS dimension")
+    members = member_keys(star.tables()).withColumn("is_member", F.lit(True))
+    every_column = spark.sql(
+        f"SELECT explode(array({sql_list(FOREIGN_KEYS)})) AS fact_column, 0L AS uses"
     )
-    members = _member_keys(star, DIMENSIONS).withColumn("is_member", F.lit(True))
-    every_column = spark.sql(f"SELECT explode({columns}) AS fact_column, 0L AS facts")
     return (
-        used.join(members, ["dimension", "member_id"], "left")
+        key_usage(star.facts)
+        .join(members, ["dimension", "member_id"], "left")
         .unionByName(every_column, allowMissingColumns=True)
         .withColumn("orphan", F.expr("IF(is_member, NULL, member_id)"))
         .groupBy("fact_column")
         .agg(
-            F.expr("sum(IF(member_id IS NULL, facts, 0)) AS null_rows"),
-            F.expr(f"sum(IF(member_id = {UNKNOWN_KEY}, facts, 0)) AS unknown_rows"),
-            F.expr("sum(IF(orphan IS NULL, 0, facts)) AS orphan_rows"),
+            F.expr("sum(IF(member_id IS NULL, uses, 0)) AS null_rows"),
+            F.expr(f"sum(IF(member_id = {UNKNOWN_KEY}, uses, 0)) AS unknown_rows"),
+            F.expr("sum(IF(orphan IS NULL, 0, uses)) AS orphan_rows"),
             F.count("orphan").alias("orphan_keys"),
             F.min("orphan").alias("first_orphan"),
         )
@@ -77,7 +60,7 @@ def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("dimension", F.get(names, "position"))
     )
     return (
-        _member_keys(star, NAME_DIMENSIONS)
+        member_keys(star.tables(NAME_DIMENSIONS))
         .join(usage.drop("position"), ["dimension", "member_id"], "left")
         .fillna(0, ["history_rows", "current_bugs"])
     )
@@ -117,16 +100,6 @@ def audit_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _member_keys(star: Star, dimensions: tuple[Dimension, ...]) -> DataFrame:
-    keys = (
-        star.dimension(dimension).selectExpr(
-            f"'{dimension.name}' AS dimension", f"{dimension.key} AS member_id"
-        )
-        for dimension in dimensions
-    )
-    return reduce(DataFrame.union, keys)
-
-
 def _unless_in_earlier_role(role: Role) -> Column:
     """A role's key, or null if the row has that member in an earlier role, so it counts once."""
     siblings = roles_of(role.dimension)

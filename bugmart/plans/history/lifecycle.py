@@ -11,7 +11,6 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugmart.functions.dates import key_of
 from bugmart.operators.dimensions import stored_members
 from bugmart.operators.lookup import Lookup, lookup_all
 from bugmart.operators.ranking import greatest_row
@@ -35,14 +34,11 @@ def bugs_as_of_date(
     spark: SparkSession, data_dir: str, day: datetime.date | str = "2025-05-18"
 ) -> DataFrame:
     """Show every bug as the warehouse knew it on a past day, by the stored validity intervals."""
-    key = key_of(datetime.date.fromisoformat(day) if isinstance(day, str) else day)
-    star = read_star(spark, data_dir)
+    star = read_star(spark, data_dir).as_of(day).current()
     shown = [ROLES[name] for name in ("assignee", "priority", "status", "resolution")]
     names = [role.columns[0] for role in shown]
     copied = ("bug_id", "bug_fact_key", "start_date_id", "summary")
-    valid = star.facts.where(
-        f"start_date_id <= {key} AND (end_date_id IS NULL OR end_date_id >= {key})"
-    ).select(*copied, *(role.key for role in shown))
+    valid = star.select(*copied, *(role.key for role in shown))
     bugs = greatest_row(valid, per=["bug_id"], by=["start_date_id", "bug_fact_key"])
     return star.describe(bugs, *names).select(*copied, *names)
 
@@ -67,7 +63,7 @@ def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("bug_id", "started_on AS changed_on", f"inline(array({pairs}))")
         .where("old_id != new_id")
     )
-    members = stored_members({role.dimension: star.dimension(role.dimension) for role in roles})
+    members = stored_members(star.tables(role.dimension for role in roles))
     lookups = [
         Lookup(
             members.selectExpr("dimension", f"member_id AS {side}_id", f"match[0] AS {side}_name"),

@@ -1,12 +1,18 @@
-"""Jobs that write a mended or smaller copy of the fact table, with new ends and flags."""
+"""Jobs that write a mended or smaller copy of a stored table.
+
+``bugmart.upkeep`` applies the same steps to a warehouse in place.
+"""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugmart.functions.dates import key_date
-from bugmart.operators.versioning import VERSION_KEY, runs, timeline, valid_until
+from bugmart.functions.dates import UNKNOWN_DATE, as_date
+from bugmart.operators.foreign_keys import erased_members
+from bugmart.operators.versioning import VERSION_KEY, relinked, runs, valid_until, withdraw
 from bugmart.schema import FACT_TABLE, FACT_TYPES, NAME_KEYS
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star
@@ -16,7 +22,7 @@ def repair_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Undo the damage of replayed loads: drop repeated versions and set ends and flags right."""
     validity = F.struct("end_date_id", "is_current")
     versions = read_star(spark, data_dir).versions().facts.withColumn("stored", validity)
-    repaired = valid_until(versions, F.lead(key_date("start_date_id")).over(timeline())).select(
+    repaired = relinked(versions).select(
         *FACT_TYPES,
         (F.col("stored") != validity).alias("was_changed"),
         F.expr("copies - 1 AS dropped_repeats"),
@@ -35,3 +41,25 @@ def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish(compacted, FACT_TABLE, output_dir).select(
         *VERSION_KEY, "bug_fact_key", "end_date_id", "is_current", *merged
     )
+
+
+def withdraw_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: datetime.date | str | None = None,
+) -> DataFrame:
+    """Undo the load of a bad snapshot, by default the latest, and reopen the rows it closed."""
+    star = read_star(spark, data_dir)
+    day = day or star.load_dates().agg(F.max("load_date")).collect()[0][0] or UNKNOWN_DATE
+    return publish(withdraw(star.facts, as_date(day)), FACT_TABLE, output_dir).select(
+        "bug_fact_key", *VERSION_KEY, "end_date_id", "is_current", "action"
+    )
+
+
+def restore_erased_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a placeholder member for every key that facts hold and their dimension lacks."""
+    star = read_star(spark, data_dir)
+    return publish(erased_members(star.facts, star.tables()), "restored_members", output_dir)

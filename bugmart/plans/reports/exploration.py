@@ -5,74 +5,16 @@ Subtotals are true distinct counts, so a bug under two children counts once in t
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bugmart.model import measures as m
 from bugmart.model.attributes import FIXED, HIERARCHIES, RESOLVED
-from bugmart.model.measure import Measure, distinct_count
+from bugmart.model.measure import distinct_count
 from bugmart.model.summarize import cube, rollup, summarize
 from bugmart.schema import VERSION
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star
 
-_SEVERE_OPEN = m.OPEN_BUGS.within(severity_name=["major", "crash", "block"])
-_SEVERE_UNASSIGNED = _SEVERE_OPEN.within(is_assigned=False)
-NEGLECT_MEASURES = {
-    "open_bugs": m.OPEN_BUGS,
-    "severe_open": _SEVERE_OPEN,
-    "severe_unassigned": _SEVERE_UNASSIGNED,
-    "neglect_ratio": _SEVERE_UNASSIGNED / m.OPEN_BUGS,
-}
-
-
-def ad_hoc_measure_query(
-    spark: SparkSession,
-    data_dir: str,
-    measures: Sequence[str] = ("created_bugs", "open_bugs", "correction_rate", "resolved_trend"),
-    by: Sequence[str] = ("os_family",),
-    where: Mapping[str, Any] | None = None,
-    drill: Mapping[str, int] | None = None,
-    roles: Mapping[str, str] | None = None,
-    keep_filters: bool = False,
-) -> DataFrame:
-    """Answer any report request: built-in measures under a grouping, filters and roles.
-
-    ``drill`` maps hierarchies to the number of levels to open, each with its subtotals. By
-    default the calendar is opened to years; ``{}`` opens nothing. ``where``, ``roles`` and
-    ``keep_filters`` are those of ``summarize``.
-    """
-    levels = [list(by)]
-    for hierarchy, depth in ({"calendar": 1} if drill is None else drill).items():
-        steps = _pick(HIERARCHIES, hierarchy, "hierarchy")
-        if not 0 <= depth <= len(steps):
-            raise ValueError(f"The {hierarchy} hierarchy has {len(steps)} levels, not {depth}.")
-        levels = [[*level, *steps[:n]] for level in levels for n in range(depth, -1, -1)]
-    return summarize(
-        read_star(spark, data_dir),
-        {name: _pick(m.BY_NAME, name, "measure") for name in measures},
-        by=levels[0],
-        where=where,
-        roles=roles,
-        subtotals=levels[1:],
-        keep_filters=keep_filters,
-    )
-
-
-def custom_measure(
-    spark: SparkSession,
-    data_dir: str,
-    measures: Mapping[str, Measure] = NEGLECT_MEASURES,
-    by: Sequence[str] = ("project_name", "category_name"),
-) -> DataFrame:
-    """Evaluate an analyst's own measures over the current bugs.
-
-    The default ones show where severe open bugs are left without a developer.
-    """
-    return summarize(read_star(spark, data_dir).current(), measures, by)
-
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bug counts for every submission day, month and year, and overall."""
@@ -203,9 +145,3 @@ def fix_version_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         where={"resolution_name": FIXED},
         keep_filters=True,
     )
-
-
-def _pick(choices: Mapping[str, Any], name: str, kind: str) -> Any:
-    if name not in choices:
-        raise ValueError(f"There is no {kind} named {name!r}; choose from {', '.join(choices)}.")
-    return choices[name]

@@ -14,6 +14,7 @@ from bugmart.functions.text import sql_list
 from bugmart.operators.csv_records import records_from_lines, records_from_texts
 from bugmart.operators.lookup import lookup
 from bugmart.operators.sizing import estimated_bytes
+from bugmart.operators.staging import STANDARD, Notation
 from bugmart.session import with_settings
 from bugmart.sources.feed import file_stream
 from bugmart.storage import find_empty
@@ -33,7 +34,7 @@ def is_dump(file_name: Column) -> Column:
 
 @dataclass(frozen=True)
 class DumpFolder:
-    """The files in ``path`` whose names match ``pattern``.
+    """The files in ``path`` whose names match ``pattern``, with values written in ``notation``.
 
     ``arrivals`` is an optional download log with ``file_name`` and ``fetched_at``; without it a
     file's arrival is its modification time. A file of up to ``split_bytes`` is read by one task,
@@ -49,6 +50,7 @@ class DumpFolder:
     pattern: str = f"{DUMP_PREFIX}*{DUMP_SUFFIX}"
     split_bytes: int = 32 * 1024 * 1024
     encoded_names: bool = False
+    notation: Notation = STANDARD
 
     def read(self) -> DataFrame:
         """The records of all files, and at least one row for each file, even an empty one."""

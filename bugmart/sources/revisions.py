@@ -17,6 +17,7 @@ from bugmart.schema import ddl
 from bugmart.storage import find, new_folder
 
 FIRST_PERIOD = 0
+MOST_APPENDS = 32
 
 _APPEND, _OWN_PERIODS, _FROM = "append", "periods", "from-"
 
@@ -58,8 +59,15 @@ class RevisedTable:
         self._write(rows, _OWN_PERIODS)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, all of them or none."""
-        self._write(rows, _APPEND)
+        """Add ``rows``, all of them or none.
+
+        After ``MOST_APPENDS`` folders the table is rewritten as one, so that a stream which runs
+        for years does not leave its readers with a small file for every batch.
+        """
+        if len(self.folders()) < MOST_APPENDS:
+            self._write(rows, _APPEND)
+        else:
+            self.replace(self.read().unionByName(rows).hint("rebalance"))
 
     def folders(self) -> dict[str, int]:
         """The folders that hold the table's rows, relative to ``path``, each with its period."""
@@ -117,5 +125,14 @@ def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFr
     return RevisedTable(rows.sparkSession, f"{folder}/{name}", ddl(dict(rows.dtypes))).replace(rows)
 
 
+def read_published(spark: SparkSession, name: str, output_dir: str) -> DataFrame:
+    """The table that was last published as ``name`` in ``output_dir``."""
+    path = f"{output_dir}/{name}"
+    finished = [entry.partition("/")[0] for entry in find(spark, path, "revision=*/_SUCCESS")]
+    if not finished:
+        raise FileNotFoundError(f"No table has been published at {path}.")
+    return spark.read.parquet(f"{path}/{max(finished, key=_number)}")
+
+
 def _number(revision: str) -> int:
     return int(revision.removeprefix("revision=").partition("-")[0])

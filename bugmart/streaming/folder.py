@@ -34,7 +34,7 @@ class FolderLoader(Sink):
         judged = log.read().where(F.col("batch_id") < batch_id)
         empty = self.folder.empty_files().join(judged, "file_name", "left_anti")
         records = self.folder.records(names).unionByName(empty)
-        with materialized(bugs_per_file(records)) as bugs:
+        with materialized(bugs_per_file(records, notation=self.folder.notation)) as bugs:
             verdicts = file_verdicts(bugs).withColumn("batch_id", F.lit(batch_id))
             fit = log.replace(verdicts, since=batch_id).where("verdict = 'ok'")
             first_day = fit.agg(date_key(F.min("snapshot_date"))).collect()[0][0]

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bugmart.cli import main
+from bugmart.sources.warehouse import Warehouse
 from bugmart.streaming.bugs import CurrentStateSink
 from tests.builders import arrow_table, csv_text, fact, raw_row, write_files, write_tables
 from tests.comparing import rows_of
@@ -33,6 +34,17 @@ def test_load_fails_at_a_bad_file_and_reports_run_on_what_it_loaded(spark, tmp_p
     assert "Linux" in capsys.readouterr().out
 
 
+def test_watch_reads_another_notation_and_encoded_names(spark, tmp_path):
+    text = csv_text([raw_row(1, os="-", updated="02.09.2025")])
+    folder = write_files(tmp_path / "dumps", {"tracker-dump-2025-10-06T08%3A00+1.csv": text})
+    location = str(tmp_path / "warehouse")
+    options = ["--missing=-", "--date-format", "dd.MM.yyyy", "--encoded-names"]
+    assert main(["watch", folder, location, *options]) == 0
+    assert rows_of(Warehouse(spark, location).facts(), "file_name", "os_id", "date_updated_id") == [
+        ("tracker-dump-2025-10-06T08:00+1.csv", 0, 20250902)
+    ]
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("dump_rows", [raw_row(7)]), tmp_path / "inbox" / "rows.parquet")

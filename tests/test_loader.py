@@ -185,3 +185,17 @@ def test_a_folder_loads_up_to_its_first_bad_file_on_every_run(spark, awkward_dir
         stop = loader.load_folder(warehouse, DumpFolder(spark, path))
         assert (stop.file_name, stop.verdict) == (first_bad, "missing_column")
         assert_same_rows(warehouse.star().select(*NAMED_FACT_COLUMNS).collect(), expected)
+
+
+def test_rejected_rows_stay_in_quarantine_until_their_file_is_corrected(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+
+    def load(*rows):
+        loader.load_rows(warehouse, frame(spark, "dump_rows", rows))
+        return rows_of(loader.quarantine(warehouse).read(), "bug_id", "reason")
+
+    assert load(raw_row(1, "2025-10-06", os="x" * 101)) == [(1, "too_long")]
+    for _ in range(2):
+        assert load(raw_row(None, "2025-10-13")) == [(None, "no_id"), (1, "too_long")]
+    assert load(raw_row(1, "2025-10-06")) == [(None, "no_id")]
+    assert rows_of(warehouse.facts(), "bug_id") == [(1,)]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from bugmart.operators.lookup import lookup
 from bugmart.operators.numbering import key_lane, lane_key, number_rows
 from bugmart.operators.ranking import greatest_row, rank_of, top_with_ties, with_count_rank
+from bugmart.operators.sizing import BROADCAST_ROWS, estimated_bytes
+from bugmart.storage import materialize
 from tests.comparing import rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,6 +42,13 @@ def test_a_lookup_in_a_large_table_spreads_hot_keys(spark, settings, skewed):
     assert largest_task_share(lookup(skewed, table, "key")) < 0.12
 
 
+def test_a_table_of_small_files_but_many_rows_is_not_broadcast(spark, skewed, capsys):
+    table = materialize(spark.range(BROADCAST_ROWS + 1).toDF("key"))
+    assert estimated_bytes(table) < 10 * 1024 * 1024
+    lookup(skewed, table, "key").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_rows_are_numbered_in_order_across_tasks(spark, settings):
     settings(NO_COALESCING)
     rows = spark.range(5_000).selectExpr("id % 10 = 0 AS rare", "string(id * 7919 % 5003) AS name")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 import datetime as dt
 
+import pytest
+
 from bugmart.operators.staging import find_rejected, stage_rows
 from bugmart.plans.ingest.staging import quarantine_dump_rows
-from bugmart.schema import RAW_TYPES, ddl
+from bugmart.schema import FIELDS, RAW_TYPES, STAGED_KEY, ddl
 from bugmart.sources.revisions import RevisedTable
 from bugmart.sources.staging_export import staging_export, write_staging_files
 from tests.awkward import SUMMARIES
@@ -52,6 +54,23 @@ def test_every_raw_row_is_staged_repeated_or_rejected_with_a_reason(spark):
     ]
 
 
+@pytest.mark.parametrize("columns", [[], ["summary"], ["os_name", "date_updated"]])
+def test_a_conflict_in_any_column_is_seen_whichever_columns_are_kept(spark, columns):
+    day = "2025-01-01"
+    pairs = [({}, {field.raw: day}) for field in FIELDS[1:]]
+    pairs.append(({"date_submitted": day, "updated": ""}, {"date_submitted": "", "updated": day}))
+    pairs.append(({"reporter": "a", "assigned_to": "b"}, {"reporter": "b", "assigned_to": "a"}))
+    rows = [raw_row(bug, **values) for bug, pair in enumerate(pairs, start=1) for values in pair]
+    raw = frame(spark, "dump_rows", [raw_row(0), raw_row(0, status="NEW"), *rows])
+    staged = rows_of(stage_rows(raw, columns))
+    assert len(staged) == 1 and staged == rows_of(stage_rows(raw), *STAGED_KEY, *columns)
+
+
+def test_only_staged_values_can_be_kept(spark):
+    with pytest.raises(ValueError, match="assigned_to"):
+        stage_rows(frame(spark, "dump_rows", []), ["assigned_to"])
+
+
 def test_a_second_run_replaces_the_quarantine_and_keeps_rows_whole(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", dump_rows=[raw_row(None, os="Haiku"), raw_row(1)])
     for _ in range(2):

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from bugmart.sources.revisions import RevisedTable, publish
+from bugmart.sources.revisions import MOST_APPENDS, RevisedTable, publish, read_published
 from bugmart.storage import materialized, shared_folder
 
 
@@ -72,3 +72,20 @@ def test_publishing_deletes_nothing_in_the_output_folder(spark, tmp_path):
     publish(spark.range(5), "report", str(tmp_path))
     assert ids(publish(spark.range(2), "report", str(tmp_path))) == [0, 1]
     assert (tmp_path / "report" / "notes.txt").read_text() == "keep me"
+
+
+def test_the_last_finished_publication_can_be_read_without_its_schema(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, "report", str(tmp_path))
+    for size in (5, 2):
+        publish(spark.range(size), "report", str(tmp_path))
+    (tmp_path / "report" / "revision=000003-from-0").mkdir()
+    assert ids(read_published(spark, "report", str(tmp_path))) == [0, 1]
+
+
+def test_many_appends_are_folded_into_one_folder(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), "id bigint")
+    for n in range(MOST_APPENDS + 2):
+        table.append(spark.range(n, n + 1, numPartitions=1))
+    assert ids(table.read()) == list(range(MOST_APPENDS + 2))
+    assert len(table.folders()) == 2
