@@ -8,17 +8,19 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from bugmart import upkeep
 from bugmart.functions.text import MISSING_MARKERS
 from bugmart.loader import load_folder
 from bugmart.operators.staging import Notation
-from bugmart.plans.catalog import all_jobs
+from bugmart.plans.catalog import STANDARD_REPORTS, all_jobs
 from bugmart.schema import USER
-from bugmart.session import get_session
+from bugmart.session import get_session, side_by_side
 from bugmart.sources.dump_folder import DumpFolder
 from bugmart.sources.feed import dump_row_stream
+from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star
 from bugmart.sources.warehouse import Warehouse
 from bugmart.streaming.alerts import ResolutionAlerts
@@ -51,6 +53,18 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(arguments.rows, truncate=False)
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    spark, jobs = get_session(), all_jobs()
+
+    def refresh(name: str) -> None:
+        takes = inspect.signature(jobs[name]).parameters
+        year = {"year": arguments.year} if "year" in takes else {}
+        publish(jobs[name](spark, arguments.data_dir, **year), name, arguments.output_dir)
+
+    names = dict.fromkeys(arguments.job or STANDARD_REPORTS)
+    side_by_side(spark, *(partial(refresh, name) for name in names))
+
+
 def _load(arguments: argparse.Namespace) -> int:
     return 1 if load_folder(*_warehouse_and_folder(arguments)) else 0
 
@@ -121,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command("list", _list, "list the jobs")
     _job_arguments(add_command("run", _run, "run a job on a data folder or warehouse"))
+    _publish_arguments(add_command("publish", _publish, "refresh the tables behind the reports"))
     load = add_command("load", _load, "load a folder of CSV dumps, up to its first bad file")
     watch = add_command("watch", _watch, "load the CSV dumps that are new in a folder")
     stream = add_command("stream", _stream, "feed newly arrived dump rows to a streaming job")
@@ -154,6 +169,15 @@ def _job_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
 
+def _publish_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir")
+    command.add_argument("output_dir")
+    command.add_argument("--year", type=int, help="the dashboards' year; all years without it")
+    command.add_argument(
+        "--job", choices=all_jobs(), action="append", metavar="JOB", help="instead of the usual set"
+    )
+
+
 def _folder_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("folder")
     command.add_argument("--pattern", default=DumpFolder.pattern, help="the files to load")

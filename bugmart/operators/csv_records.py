@@ -18,6 +18,8 @@ from bugmart.operators.sizing import unfused
 from bugmart.schema import FIELDS
 from bugmart.storage import materialize
 
+SPLIT_BYTES = 32 * 1024 * 1024
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -26,19 +28,17 @@ _BUG_ID = r"\A[0-9]{1,18}\z"
 _BYTE_ORDER_MARK = r"\A\ufeff"
 
 
-def records_from_texts(files: DataFrame) -> DataFrame:
-    """Read files given as ``file_name``, ``fetched_at`` and ``csv_text``, without a shuffle."""
-    records = F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    return _pick_fields(
-        files.withColumn("text", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
-        .select(
-            "file_name",
-            "fetched_at",
-            _positions(F.regexp_extract("text", _RECORD, 0)).alias("positions"),
-            records.alias("records"),
-        )
-        .withColumn("record", F.expr("explode_outer(slice(records, 2, size(records)))"))
-    )
+def records_from_texts(files: DataFrame, split_bytes: int | None = None) -> DataFrame:
+    """Read files given as ``file_name``, ``fetched_at`` and ``csv_text``.
+
+    A text longer than ``split_bytes`` is only cut into records by the task that holds it; these
+    are then dealt out to all tasks. Nothing else is shuffled.
+    """
+    if split_bytes is None:
+        return _pick_fields(_records(files))
+    is_large = F.octet_length("csv_text") > split_bytes
+    dealt_out = _records(files.where(is_large)).hint("rebalance")
+    return _pick_fields(_records(files.where(~is_large)).union(dealt_out))
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
@@ -95,6 +95,20 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _records(files: DataFrame) -> DataFrame:
+    """Each ``record`` after a file's header, with the ``positions`` of the columns in it."""
+    kept = ("file_name", "fetched_at")
+    return (
+        files.withColumn("text", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
+        .select(
+            *kept,
+            _positions(F.regexp_extract("text", _RECORD, 0)).alias("positions"),
+            F.regexp_extract_all("text", F.lit(_RECORD), 0).alias("records"),
+        )
+        .selectExpr(*kept, "positions", "explode_outer(slice(records, 2, size(records))) AS record")
+    )
+
+
 def _fields(record: Column) -> Column:
     """The fields of one record, unquoted. Most records have no quote and are simply split."""
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
@@ -111,8 +125,9 @@ def _unquote(field: Column) -> Column:
 def _positions(header: Column) -> Column:
     """Where each expected column stands in a header, counting from 1; 0 if it is absent."""
     expected = F.expr(f"array({sql_list(field.header for field in FIELDS)})")
-    names = _fields(header)
-    return F.transform(expected, lambda name: F.array_position(names, name).cast("int"))
+    # Inside the lambda, the header would be parsed again for every expected column.
+    headers = F.array_repeat(_fields(header), len(FIELDS))
+    return F.zip_with(headers, expected, F.array_position).cast("array<int>")
 
 
 def _pick_fields(records: DataFrame) -> DataFrame:

@@ -153,8 +153,8 @@ def with_date_keys(staged: DataFrame) -> DataFrame:
 def with_keys(staged: DataFrame, tables: Tables, costly: bool = False) -> DataFrame:
     """Replace the names of staged rows by dimension keys, and add their date keys.
 
-    Of several matching members the smallest key wins. A name without a member gets the Unknown
-    key and counts in ``missed_lookups``. ``costly`` is as in ``lookup_all``.
+    Of several matching members the smallest key wins. A name without a member in ``tables`` gets
+    the Unknown key and counts in ``missed_lookups``. ``costly`` is as in ``lookup_all``.
     """
     keys = {
         dimension: table.groupBy(*map(match_form, dimension.columns)).agg(F.min(dimension.key))
@@ -164,9 +164,11 @@ def with_keys(staged: DataFrame, tables: Tables, costly: bool = False) -> DataFr
     lookups = [
         Lookup(keys[role.dimension].toDF(*role.columns, role.key), role.columns)
         for role in sorted(NAME_ROLES, key=lambda role: role.dimension == USER)
+        if role.dimension in keys
     ]
+    no_key = {role.key: F.expr("bigint(NULL)") for role in NAME_ROLES if role.dimension not in keys}
     in_match_form = {name: match_form(name) for name in NAME_COLUMNS}
-    matchable = with_date_keys(staged).withColumns(in_match_form)
+    matchable = with_date_keys(staged).withColumns(in_match_form | no_key)
     misses = " + ".join(f"int({key} IS NULL)" for key in NAME_KEYS)
     return (
         lookup_all(matchable, lookups, costly=costly)

@@ -50,6 +50,20 @@ def backfill(staged: DataFrame) -> DataFrame:
     )
 
 
+def whole_versions(facts: DataFrame) -> DataFrame:
+    """The rows of ``Star.versions``, for a job that needs all their columns.
+
+    Rows are compared whole, which halves the shuffle but keeps Spark from pruning columns.
+    """
+    others = [name for name in facts.columns if name not in ("bug_fact_key", *VERSION_KEY)]
+    return (
+        facts.where(key_date("start_date_id").isNotNull())
+        .groupBy(*VERSION_KEY)
+        .agg(F.max(F.struct("bug_fact_key", *others)).alias("last"), F.count("*").alias("copies"))
+        .select(*VERSION_KEY, "last.*", "copies")
+    )
+
+
 def relinked(versions: DataFrame) -> DataFrame:
     """Set every end and flag anew from the order of a bug's starts, which must be distinct."""
     return valid_until(versions, F.lead(key_date("start_date_id")).over(timeline()))
@@ -93,7 +107,7 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     The current rows of its bugs are closed and its own rows become current. ``action`` says what
     happened to each row: kept, closed or inserted.
     """
-    listed = snapshot.selectExpr("bug_id", "start_date_id AS _closed_by")
+    listed = snapshot.select("bug_id", key_date("start_date_id").alias("_closed_on"))
     stored = _close(lookup(history, listed, "bug_id"), F.col("is_current"))
     inserted = snapshot.selectExpr("*", "true AS is_current", "'inserted' AS action")
     return stored.unionByName(inserted, allowMissingColumns=True)
@@ -108,11 +122,12 @@ def merge_versions(history: DataFrame, versions: DataFrame, starts: DataFrame) -
     as they are, flaws included. ``action`` is as in ``apply_snapshot``.
     """
     unreplaced = (
-        lookup(history, starts.select(*VERSION_KEY, "is_new", "_closed_by"), *VERSION_KEY)
+        lookup(history, starts.select(*VERSION_KEY, "is_new", "_closed_on"), *VERSION_KEY)
         .where("is_new IS NOT TRUE")
         .drop("is_new")
     )
-    stored = _close(unreplaced, F.expr("is_current OR end_date_id >= _closed_by"))
+    still_valid = F.col("is_current") | (F.col("end_date_id") >= date_key("_closed_on"))
+    stored = _close(unreplaced, still_valid)
 
     placed = starts.where("is_new").selectExpr(
         *VERSION_KEY, "bug_fact_key", "next_start", "'inserted' AS action"
@@ -143,10 +158,10 @@ def merged_starts(history: DataFrame, staged: DataFrame) -> DataFrame:
             "stored_key",
             "is_new",
             next_known("_day", bug).alias("next_start"),
-            next_known("IF(is_new, start_date_id, NULL)", bug).alias("_closed_by"),
+            next_known("IF(is_new, _day, NULL)", bug).alias("_closed_on"),
             lane_key("_lane", VERSION_KEY).alias("key_offset"),
         )
-        .where("is_new OR _closed_by IS NOT NULL")
+        .where("is_new OR _closed_on IS NOT NULL")
     )
 
 
@@ -202,13 +217,13 @@ def load_counts(merged: DataFrame) -> DataFrame:
 
 
 def _close(rows: DataFrame, is_open: Column) -> DataFrame:
-    """End the open rows that have a start key in ``_closed_by`` on the day before it."""
-    closes = F.col("_closed_by").isNotNull() & is_open
-    last_day = key_before(key_date("_closed_by"))
+    """End the open rows that have a date in ``_closed_on`` on the day before it."""
+    closes = F.col("_closed_on").isNotNull() & is_open
+    last_day = key_before("_closed_on")
     return rows.withColumns(
         {
             "end_date_id": F.when(closes, last_day).otherwise(F.col("end_date_id")),
             "is_current": F.when(closes, False).otherwise(F.col("is_current")),
             "action": F.when(closes, "closed").otherwise("kept"),
         }
-    ).drop("_closed_by")
+    ).drop("_closed_on")

@@ -11,6 +11,19 @@ from pyspark.sql import DataFrame
 
 from bugmart import plans
 
+# What is published after each load, unless other jobs are asked for.
+STANDARD_REPORTS = (
+    "kpi_scorecard",
+    "dashboard_general_activity",
+    "dashboard_product_quality",
+    "dashboard_developer_performance",
+    "dashboard_functional_analysis",
+    "dashboard_environment",
+    "top_developer",
+    "top_os",
+    "top_category",
+)
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions in this package that take ``spark`` and ``data_dir`` first."""

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.dates import UNKNOWN_DATE, as_date
 from bugmart.operators.foreign_keys import erased_members
-from bugmart.operators.versioning import VERSION_KEY, relinked, runs, valid_until, withdraw
+from bugmart.operators.versioning import (
+    VERSION_KEY,
+    relinked,
+    runs,
+    valid_until,
+    whole_versions,
+    withdraw,
+)
 from bugmart.schema import FACT_TABLE, FACT_TYPES, NAME_KEYS
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star
@@ -21,7 +28,7 @@ from bugmart.sources.tables import read_star
 def repair_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Undo the damage of replayed loads: drop repeated versions and set ends and flags right."""
     validity = F.struct("end_date_id", "is_current")
-    versions = read_star(spark, data_dir).versions().facts.withColumn("stored", validity)
+    versions = whole_versions(read_star(spark, data_dir).facts).withColumn("stored", validity)
     repaired = relinked(versions).select(
         *FACT_TYPES,
         (F.col("stored") != validity).alias("was_changed"),
@@ -34,7 +41,7 @@ def repair_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shrink the history by merging consecutive versions of a bug in which nothing changed."""
-    versions = read_star(spark, data_dir).versions().facts
+    versions = whole_versions(read_star(spark, data_dir).facts)
     changes = runs(versions, "summary", "date_submitted_id", "date_updated_id", *NAME_KEYS)
     merged = ("last_seen_date_id", "merged_versions")
     compacted = valid_until(changes, F.col("next_run_on")).select(*FACT_TYPES, *merged)

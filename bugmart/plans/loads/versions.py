@@ -12,12 +12,13 @@ from bugmart.functions.dates import date_key, is_one_of
 from bugmart.functions.numbers import percent_label
 from bugmart.functions.text import match_form
 from bugmart.model.attributes import RESOLVED
-from bugmart.operators.dimensions import with_date_keys
+from bugmart.operators.dimensions import as_facts
+from bugmart.operators.numbering import key_lane, lane_key
 from bugmart.operators.ranking import greatest_row
 from bugmart.operators.staging import dated, snapshot_dates, stage_rows
 from bugmart.operators.versioning import VERSION_KEY, apply_snapshot, backfill
 from bugmart.plans.ingest.staging import stage_dump_rows
-from bugmart.schema import FACT_TABLE, STAGED_KEY
+from bugmart.schema import FACT_TABLE, NAME_DIMENSIONS, STAGED_KEY
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star, read_table
 from bugmart.storage import materialize
@@ -26,22 +27,29 @@ logger = logging.getLogger(__name__)
 
 
 def scd2_apply_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, look_up: bool = False
 ) -> DataFrame:
     """Apply the next weekly snapshot to a copy of the stored facts, closing and inserting at once.
 
-    The next snapshot is the earliest that is later than every stored start. The dimension keys
-    of its rows are left null; ``weekly_load`` is the job that also maintains the dimensions.
+    The next snapshot is the earliest that is later than every stored start. Its rows get new fact
+    keys. They point to the Unknown members, unless their names are to be looked up in the stored
+    dimensions with ``look_up``. ``weekly_load`` is the job that also extends the dimensions.
     """
-    facts = read_star(spark, data_dir).facts
-    snapshot = with_date_keys(_next_snapshot(read_table(spark, data_dir, "dump_rows"), facts))
-    versions = snapshot.select(*VERSION_KEY, "summary", "date_submitted_id", "date_updated_id")
-    history = publish(apply_snapshot(facts, versions), FACT_TABLE, output_dir)
+    star = read_star(spark, data_dir)
+    staged = _next_snapshot(read_table(spark, data_dir, "dump_rows"), star.facts)
+    versions = as_facts(staged, star.tables(NAME_DIMENSIONS if look_up else ()))
+    last_key = star.facts.select(F.zeroifnull(F.max("bug_fact_key"))).scalar()
+    keyed = (
+        versions.withColumn("_lane", key_lane("bug_id"))
+        .withColumn("bug_fact_key", lane_key("_lane", ["bug_id"]) + last_key)
+        .drop("_lane")
+    )
+    history = publish(apply_snapshot(star.facts, keyed), FACT_TABLE, output_dir)
     counts = history.selectExpr("count_if(action = 'closed')", "count_if(action = 'inserted')")
     logger.info("%d rows closed, %d inserted.", *counts.collect()[0])
     return history.selectExpr(
         "bug_id",
-        "bug_fact_key AS stored_key",
+        "IF(action = 'inserted', NULL, bug_fact_key) AS stored_key",
         "action",
         "start_date_id",
         "end_date_id",

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM does not compile longer methods, so Spark should split them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # By default a file stream starts one task per file of a batch, just to learn that file's size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -29,16 +31,6 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` with some settings changed. ``spark`` itself keeps its own."""
-    session = spark.newSession()
-    defaults = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if defaults.get(key) != value:
-            session.conf.set(key, value)
-    return session
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from bugmart.functions.text import sql_list
-from bugmart.operators.csv_records import records_from_lines, records_from_texts
+from bugmart.operators.csv_records import SPLIT_BYTES, records_from_lines, records_from_texts
 from bugmart.operators.lookup import lookup
 from bugmart.operators.sizing import estimated_bytes
 from bugmart.operators.staging import STANDARD, Notation
-from bugmart.session import with_settings
 from bugmart.sources.feed import file_stream
 from bugmart.storage import find_empty
 
@@ -23,7 +22,6 @@ DUMP_PREFIX = "tracker-dump-"
 DUMP_SUFFIX = ".csv"
 
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MODIFIED = "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at"
 
 
@@ -48,7 +46,7 @@ class DumpFolder:
     path: str
     arrivals: DataFrame | None = None
     pattern: str = f"{DUMP_PREFIX}*{DUMP_SUFFIX}"
-    split_bytes: int = 32 * 1024 * 1024
+    split_bytes: int = SPLIT_BYTES
     encoded_names: bool = False
     notation: Notation = STANDARD
 
@@ -101,10 +99,7 @@ class DumpFolder:
 
     def watch(self, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the ``file_name`` of each newly arrived file that has content."""
-        # By default Spark starts one task per file of a batch, just to learn that file's size.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        session = with_settings(self.spark, {_LISTING_TASKS: tasks})
-        files = self._files(file_stream(session, files_per_batch))
+        files = self._files(file_stream(self.spark, files_per_batch))
         return files.selectExpr(self._name("substring_index(path, '/', -1)"))
 
     def _name(self, on_storage: str) -> str:

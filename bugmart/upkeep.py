@@ -7,7 +7,6 @@ import logging
 
 from bugmart.functions.dates import is_one_of, key_of
 from bugmart.loader import load_log
-from bugmart.model.star import Star
 from bugmart.operators import versioning
 from bugmart.operators.foreign_keys import erased_members, placeholder_rows
 from bugmart.schema import DIMENSIONS
@@ -35,7 +34,7 @@ def repair(warehouse: Warehouse) -> None:
 
     Loads cause no such damage, but a history that was taken over from elsewhere can have it.
     """
-    versions = Star(warehouse.facts(), warehouse.dimension).versions().facts
+    versions = versioning.whole_versions(warehouse.facts())
     warehouse.replace_facts(versioning.relinked(versions).drop("copies"))
 
 

@@ -6,6 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from bugmart.cli import main
+from bugmart.plans.catalog import STANDARD_REPORTS
+from bugmart.plans.reports.dashboards import dashboard_general_activity
+from bugmart.sources.revisions import read_published
 from bugmart.sources.warehouse import Warehouse
 from bugmart.streaming.bugs import CurrentStateSink
 from tests.builders import arrow_table, csv_text, fact, raw_row, write_files, write_tables
@@ -25,6 +28,15 @@ def test_run_takes_parameters_and_saves_the_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(saved), "bug_fact_key") == [(1,)]
 
 
+def test_publish_refreshes_the_standard_reports_or_those_named(spark, awkward_dir, tmp_path):
+    name, output_dir = "dashboard_general_activity", str(tmp_path)
+    for options, year in (([], None), (["--job", name, "--year", "2024"], 2024)):
+        assert main(["publish", awkward_dir, output_dir, *options]) == 0
+        expected = dashboard_general_activity(spark, awkward_dir, year)
+        assert rows_of(read_published(spark, name, output_dir)) == rows_of(expected)
+    assert {path.name for path in tmp_path.iterdir()} == set(STANDARD_REPORTS)
+
+
 def test_load_fails_at_a_bad_file_and_reports_run_on_what_it_loaded(spark, tmp_path, capsys):
     good = csv_text([raw_row(1, os="Debian")])
     texts = {"bugs-2025-10-06.csv": good, "bugs-2025-10-13.csv": "Busy"}

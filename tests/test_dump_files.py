@@ -51,6 +51,11 @@ def test_verdicts_on_archived_files(spark, request, folder):
     assert_same_rows(validate_dump_files(spark, data_dir).collect(), expected)
 
 
+def test_verdicts_are_the_same_when_large_files_are_dealt_out(spark, awkward_dir):
+    expected = expected_verdicts(table_rows(awkward_dir, "dump_files"))
+    assert_same_rows(validate_dump_files(spark, awkward_dir, split_bytes=1_500).collect(), expected)
+
+
 def test_the_awkward_files_get_every_verdict(awkward_dir):
     verdicts = {row[2] for row in expected_verdicts(table_rows(awkward_dir, "dump_files"))}
     assert verdicts == {"bad_date", "missing_column", "bad_id", "too_long", "conflict", "ok"}

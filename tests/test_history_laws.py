@@ -10,9 +10,11 @@ from bugmart.plans.history.integrity import audit_history_intervals
 from bugmart.plans.history.lifecycle import field_change_log
 from bugmart.plans.history.maintenance import compact_history, repair_history
 from bugmart.plans.ingest.staging import stage_dump_rows
+from bugmart.plans.loads.dimensions import lookup_fact_keys
+from bugmart.plans.loads.versions import scd2_apply_snapshot
 from bugmart.plans.loads.warehouse import weekly_load
-from bugmart.schema import CALENDAR, FACT_TABLE, FACT_TYPES, NAME_DIMENSIONS, ddl
-from bugmart.sources.revisions import RevisedTable
+from bugmart.schema import CALENDAR, FACT_TABLE, FACT_TYPES, NAME_DIMENSIONS, NAME_KEYS
+from bugmart.sources.revisions import read_published
 from bugmart.sources.tables import read_star
 from bugmart.storage import materialize
 from tests.awkward import awkward_tables
@@ -25,7 +27,7 @@ VALIDITY = ("bug_id", "start_date_id", "end_date_id", "is_current")
 def after(job, spark, awkward_dir, tmp_path):
     """The awkward data folder with the fact table that a maintenance job writes for it."""
     job(spark, awkward_dir, str(tmp_path))
-    written = RevisedTable(spark, f"{tmp_path}/{FACT_TABLE}", ddl(FACT_TYPES)).read().collect()
+    written = read_published(spark, FACT_TABLE, str(tmp_path)).select(*FACT_TYPES).collect()
     return write_tables(tmp_path / "after", **awkward_tables() | {FACT_TABLE: written})
 
 
@@ -39,6 +41,17 @@ def test_a_backfill_equals_applying_the_snapshots_one_by_one(spark, awkward_dir)
     assert rows_of(history, *VALIDITY) == rows_of(versioning.backfill(staged), *VALIDITY)
 
 
+def test_one_applied_snapshot_leaves_a_complete_fact_table(spark, awkward_dir, tmp_path):
+    scd2_apply_snapshot(spark, awkward_dir, str(tmp_path), look_up=True)
+    written = read_published(spark, FACT_TABLE, str(tmp_path))
+    inserted = written.where("action = 'inserted'")
+    new_keys = [key for (key,) in rows_of(inserted, "bug_fact_key")]
+    (last_stored,) = max(rows_of(read_star(spark, awkward_dir).facts, "bug_fact_key"))
+    assert len(set(new_keys)) == len(new_keys) and min(new_keys) > last_stored
+    keys = (*versioning.VERSION_KEY, *NAME_KEYS)
+    assert set(rows_of(inserted, *keys)) < set(rows_of(lookup_fact_keys(spark, awkward_dir), *keys))
+
+
 def test_the_order_in_which_snapshots_are_loaded_does_not_matter(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     late = [row for row in tables["dump_rows"] if row["file_name"] < "tracker-dump-2025-06"]

@@ -9,8 +9,8 @@ import pytest
 
 from bugmart.operators.staging import find_rejected, stage_rows
 from bugmart.plans.ingest.staging import quarantine_dump_rows
-from bugmart.schema import FIELDS, RAW_TYPES, STAGED_KEY, ddl
-from bugmart.sources.revisions import RevisedTable
+from bugmart.schema import FIELDS, STAGED_KEY
+from bugmart.sources.revisions import read_published
 from bugmart.sources.staging_export import staging_export, write_staging_files
 from tests.awkward import SUMMARIES
 from tests.builders import frame, raw_row, write_tables
@@ -75,8 +75,8 @@ def test_a_second_run_replaces_the_quarantine_and_keeps_rows_whole(spark, tmp_pa
     data_dir = write_tables(tmp_path / "data", dump_rows=[raw_row(None, os="Haiku"), raw_row(1)])
     for _ in range(2):
         quarantine_dump_rows(spark, data_dir, str(tmp_path))
-    written = RevisedTable(spark, f"{tmp_path}/quarantine", f"{ddl(RAW_TYPES)}, reason string")
-    assert rows_of(written.read(), "os", "reason") == [("Haiku", "no_id")]
+    written = read_published(spark, "quarantine", str(tmp_path))
+    assert rows_of(written, "os", "reason") == [("Haiku", "no_id")]
 
 
 def test_an_export_is_standard_csv_and_replaces_only_the_snapshots_in_it(spark, tmp_path):
