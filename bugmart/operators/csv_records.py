@@ -9,10 +9,11 @@ file. ``has_all_columns`` says whether the file's header is complete.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.functions.text import sql_list
+from bugmart.operators.csv_lines import rejoined
 from bugmart.operators.lookup import lookup
 from bugmart.operators.sizing import unfused
 from bugmart.schema import FIELDS
@@ -42,55 +43,14 @@ def records_from_texts(files: DataFrame, split_bytes: int | None = None) -> Data
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Read files that are too large for one task from their lines.
-
-    ``lines`` has ``file_name``, ``fetched_at``, ``line`` and the position ``block``, ``line_no``.
-    A line with an odd number of quotes opens or closes a record that spans several lines. These
-    lines are counted within each block and then across blocks, so no task sees a whole file.
-    """
-    lines = lines.withColumn("flips", F.expr("""(length(line) - length(replace(line, '"'))) % 2"""))
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(F.sum("flips").alias("own"))
-        .select("file_name", "block", (F.sum("own").over(in_file) - F.col("own")).alias("earlier"))
-    )
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
-    counted = materialize(
-        lines.join(blocks, ["file_name", "block"])
-        .withColumn("seen", F.col("earlier") + F.sum("flips").over(in_block))
-        .selectExpr(
-            "file_name",
-            "fetched_at",
-            "struct(block, line_no) AS place",
-            "line",
-            "IF(flips = 1 OR seen % 2 = 1, (seen + 1) div 2, NULL) AS span",
-        )
-    )
-    rejoined = (
-        counted.where("span IS NOT NULL")
-        .groupBy("file_name", "fetched_at", "span")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("parts"))
-        .selectExpr("file_name", "fetched_at", "parts[0].place", r"array_join(parts.line, '\n')")
-    )
-    records = (
-        counted.where("span IS NULL")
-        .drop("span")
-        .union(rejoined)
-        .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
-    )
-    headers = (
-        records.groupBy("file_name")
-        .agg(F.expr("min(struct(line = '' AS is_blank, place, line)) AS header"))
-        .select(
-            "file_name",
-            F.col("header.place").alias("header_place"),
-            _positions(F.col("header.line")).alias("positions"),
-        )
+    """Read files that are too large for one task from their lines, as in ``rejoined``."""
+    records = rejoined(lines, longest_record=SPLIT_BYTES)
+    headers = records.where("is_header").select(
+        "file_name", _positions(F.col("text")).alias("positions")
     )
     return _pick_fields(
         lookup(records, materialize(headers), "file_name").withColumn(
-            "record", F.expr("IF(place = header_place OR line = '', NULL, line)")
+            "record", F.expr("IF(is_header OR text = '', NULL, text)")
         )
     )
 
@@ -135,7 +95,7 @@ def _pick_fields(records: DataFrame) -> DataFrame:
     rows = records.withColumn("fields", _fields(F.col("record"))).selectExpr(
         "file_name",
         "fetched_at",
-        "NOT array_contains(positions, 0) AS has_all_columns",
+        "array_contains(positions, 0) IS FALSE AS has_all_columns",
         "record IS NOT NULL AS is_record",
         f"try_cast(IF({picked[0]} RLIKE r'{_BUG_ID}', {picked[0]}, NULL) AS bigint) AS bug_id",
         *(f"{value} AS {field.raw}" for value, field in zip(picked[1:], FIELDS[1:])),

@@ -82,7 +82,6 @@ class DumpFolder:
             .where(is_large)
             .selectExpr(name, _MODIFIED, "_metadata.file_block_start block", "value line")
             .where(wanted)
-            .withColumn("line_no", F.monotonically_increasing_id())
         )
         return records.union(records_from_lines(self._with_arrivals(lines)))
 

@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from bugmart.operators.csv_lines import rejoined
 from bugmart.operators.csv_records import records_from_texts
 from bugmart.operators.file_checks import bugs_per_file, file_verdicts
 from bugmart.plans.ingest.files import validate_dump_files
@@ -66,6 +67,7 @@ def test_a_folder_reads_the_same_whole_or_in_blocks(
     spark, settings, awkward_dir, tmp_path, split_bytes
 ):
     settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     files = table_rows(awkward_dir, "dump_files")
     path = write_files(tmp_path, {file["file_name"]: file["csv_text"] for file in files})
     arrivals = read_table(spark, awkward_dir, "dump_files")
@@ -77,6 +79,19 @@ def test_a_folder_reads_the_same_whole_or_in_blocks(
     assert_same_rows(file_verdicts(bugs_per_file(rows)).collect(), expected_verdicts(files))
 
 
+def test_a_quote_that_is_never_closed_does_not_gather_the_rest_of_its_file(spark):
+    # Deliberately broken CSV, made up for the test.
+    texts = ['Id,"Sum', 'mary"', '1,"two', 'lines"', '2,"open', *["3,swallowed"] * 50]
+    rows = [("dump.csv", None, 0, text) for text in texts]
+    schema = "file_name string, fetched_at timestamp_ntz, block long, line string"
+    records = rejoined(spark.createDataFrame(rows, schema).coalesce(1), longest_record=100)
+    assert rows_of(records, "is_header", "text") == [
+        (False, ","),
+        (False, '1,"two\nlines"'),
+        (True, 'Id,"Sum\nmary"'),
+    ]
+
+
 def test_without_a_download_log_an_undated_file_takes_its_modification_day(spark, tmp_path):
     write_files(tmp_path, {"bugs.txt": csv_text([raw_row(1)]), "empty.txt": "", "other.csv": "x"})
     noon = dt.datetime(2025, 10, 20, 12, tzinfo=dt.timezone.utc).timestamp()
