@@ -18,20 +18,20 @@ from pyspark.sql import functions as F
 
 from bugmart.operators.lookup import lookup
 from bugmart.schema import ddl
-from bugmart.storage import materialize
+from bugmart.storage import Keep, materialize
 
 _FILE = ("file_name", "fetched_at")
 
 
-def rejoined(lines: DataFrame, longest_record: int) -> DataFrame:
+def rejoined(lines: DataFrame, longest_record: int, keep: Keep = materialize) -> DataFrame:
     """The ``text`` of every record and empty line, and whether it ``is_header`` of its file.
 
     ``lines`` is a scan with ``file_name``, ``fetched_at``, ``block`` and ``line``. A quote that is
     never closed would make one record of the rest of a file. Beyond ``longest_record`` bytes, a
     record without an id stands in for it, for which the whole file is refused.
     """
-    counted = materialize(_count_odd_lines(lines))
-    placed = lookup(counted, materialize(_block_starts(counted)), "file_name", "block").selectExpr(
+    counted = keep(_count_odd_lines(lines))
+    placed = lookup(counted, keep(_block_starts(counted)), "file_name", "block").selectExpr(
         *_FILE,
         "block",
         "line_no",
@@ -43,7 +43,7 @@ def rejoined(lines: DataFrame, longest_record: int) -> DataFrame:
     return (
         placed.where("span IS NULL")
         .select(*_FILE, "is_header", "line")
-        .union(_join_spans(placed.where("span IS NOT NULL"), longest_record))
+        .union(_join_spans(placed.where("span IS NOT NULL"), longest_record, keep))
         .select(*_FILE, "is_header", without_return.alias("text"))
     )
 
@@ -85,9 +85,9 @@ def _block_starts(counted: DataFrame) -> DataFrame:
     )
 
 
-def _join_spans(lines: DataFrame, longest_record: int) -> DataFrame:
-    lines = materialize(lines)
-    runaway = materialize(
+def _join_spans(lines: DataFrame, longest_record: int, keep: Keep) -> DataFrame:
+    lines = keep(lines)
+    runaway = keep(
         lines.groupBy(*_FILE, "span")
         .agg(F.sum(F.octet_length("line") + 1).alias("size"))
         .where(F.col("size") > longest_record)

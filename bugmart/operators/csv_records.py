@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from bugmart.functions.text import sql_list
 from bugmart.operators.csv_lines import rejoined
 from bugmart.operators.lookup import lookup
-from bugmart.operators.sizing import unfused
+from bugmart.operators.sizing import estimated_bytes, unfused
 from bugmart.schema import FIELDS
-from bugmart.storage import materialize
+from bugmart.storage import Keep, materialize
 
 SPLIT_BYTES = 32 * 1024 * 1024
+_SMALLEST_SHARE = 1024 * 1024
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
@@ -29,32 +30,37 @@ _BUG_ID = r"\A[0-9]{1,18}\z"
 _BYTE_ORDER_MARK = r"\A\ufeff"
 
 
-def records_from_texts(files: DataFrame, split_bytes: int | None = None) -> DataFrame:
+def records_from_texts(files: DataFrame, is_large: Column | None = None) -> DataFrame:
     """Read files given as ``file_name``, ``fetched_at`` and ``csv_text``.
 
-    A text longer than ``split_bytes`` is only cut into records by the task that holds it; these
-    are then dealt out to all tasks. Nothing else is shuffled.
+    A file that ``is_large`` is only cut into records by the task that holds it; these are then
+    dealt out to all tasks. Nothing else is shuffled.
     """
-    if split_bytes is None:
+    if is_large is None:
         return _pick_fields(_records(files))
-    is_large = F.octet_length("csv_text") > split_bytes
     dealt_out = _records(files.where(is_large)).hint("rebalance")
     return _pick_fields(_records(files.where(~is_large)).union(dealt_out))
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
+def records_from_lines(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Read files that are too large for one task from their lines, as in ``rejoined``."""
-    records = rejoined(lines, longest_record=SPLIT_BYTES)
+    records = rejoined(lines, longest_record=SPLIT_BYTES, keep=keep)
     headers = records.where("is_header").select(
         "file_name", _positions(F.col("text")).alias("positions")
     )
     return _pick_fields(
-        lookup(records, materialize(headers), "file_name").withColumn(
+        lookup(records, keep(headers), "file_name").withColumn(
             "record", F.expr("IF(is_header OR text = '', NULL, text)")
         )
     )
 
 
+def fair_share(files: DataFrame, most: int) -> int:
+    """How many bytes of one file a task can parse without holding up the others."""
+    per_core = estimated_bytes(files) // files.sparkSession.sparkContext.defaultParallelism
+    return min(max(per_core, _SMALLEST_SHARE), most)
+
+
 def _records(files: DataFrame) -> DataFrame:
     """Each ``record`` after a file's header, with the ``positions`` of the columns in it."""
     kept = ("file_name", "fetched_at")

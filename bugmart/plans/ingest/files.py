@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import is_dated
-from bugmart.operators.csv_records import SPLIT_BYTES, records_from_texts
+from bugmart.operators.csv_records import SPLIT_BYTES, fair_share, records_from_texts
 from bugmart.operators.file_checks import bugs_per_file, file_verdicts
 from bugmart.operators.numbering import number_rows
 from bugmart.operators.staging import dated
@@ -45,7 +45,8 @@ def validate_dump_files(
 
     It is the first that applies of ``bad_date`` (in the name), ``missing_column``, ``bad_id``,
     ``too_long``, ``conflict`` (two different records of one bug) and ``ok``. The records of a file
-    over ``split_bytes`` are checked by all tasks.
+    over ``split_bytes``, or over one core's share of them all, are checked by all tasks.
     """
     files = read_spread(spark, data_dir, "dump_files").where(is_dump(F.col("file_name")))
-    return file_verdicts(bugs_per_file(records_from_texts(files, split_bytes), columns=()))
+    is_large = F.octet_length("csv_text") > fair_share(files, split_bytes)
+    return file_verdicts(bugs_per_file(records_from_texts(files, is_large), columns=()))

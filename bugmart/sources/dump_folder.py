@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from bugmart.functions.text import sql_list
-from bugmart.operators.csv_records import SPLIT_BYTES, records_from_lines, records_from_texts
+from bugmart.operators.csv_records import (
+    SPLIT_BYTES,
+    fair_share,
+    records_from_lines,
+    records_from_texts,
+)
 from bugmart.operators.lookup import lookup
-from bugmart.operators.sizing import estimated_bytes
 from bugmart.operators.staging import STANDARD, Notation
 from bugmart.sources.feed import file_stream
-from bugmart.storage import find_empty
+from bugmart.storage import Keep, find_empty, materialize
 
 DUMP_PREFIX = "tracker-dump-"
 DUMP_SUFFIX = ".csv"
@@ -50,40 +54,33 @@ class DumpFolder:
     encoded_names: bool = False
     notation: Notation = STANDARD
 
-    def read(self) -> DataFrame:
+    def read(self, keep: Keep = materialize) -> DataFrame:
         """The records of all files, and at least one row for each file, even an empty one."""
-        return self.records().union(self.empty_files())
+        return self.records(keep=keep).union(self.empty_files())
 
-    def records(self, names: Sequence[str] | None = None) -> DataFrame:
+    def records(self, names: Sequence[str] | None = None, keep: Keep = materialize) -> DataFrame:
         """The rows of ``read`` for the files that have content, or for those of them in ``names``.
 
         The conditions are on file metadata, so files that fail them are never opened.
         """
-        wanted = "true" if names is None else f"file_name IN ({sql_list(names or [''])})"
-        is_large = f"_metadata.file_size > {self.split_bytes}"
-        name = self._name(_decoded("_metadata.file_name"))
-
         files = self._files(self.spark.read)
-        texts = (
-            files.where(f"NOT {is_large}")
-            .selectExpr(name, _MODIFIED, "string(content) AS csv_text")
-            .where(wanted)
-        )
-        # Spark gives a task 32 files at most, too few to pay for setting up the parser if they
-        # are small. A folder that one wave of tasks can parse is therefore dealt out anew.
-        cores = self.spark.sparkContext.defaultParallelism
-        if estimated_bytes(files) <= cores * self.split_bytes:
-            texts = texts.repartition(cores, "file_name")
-        records = records_from_texts(self._with_arrivals(texts))
-        if files.where(is_large).selectExpr(name).where(wanted).isEmpty():
+        share = fair_share(files, self.split_bytes)
+        texts = self._select(files, names, "string(content) AS csv_text")
+        is_large, is_split = F.col("size") > share, F.col("size") > self.split_bytes
+        largest = texts.where(is_large).select("size").orderBy(F.desc("size")).first()
+
+        whole = texts.where(~is_split)
+        if share < self.split_bytes:
+            # Spark gives a task 32 files at most, too few to pay for setting up the parser if they
+            # are small. A folder that one wave of tasks can parse is therefore dealt out anew.
+            whole = whole.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
+        records = records_from_texts(self._with_arrivals(whole), is_large if largest else None)
+        if largest is None or largest.size <= self.split_bytes:
             return records
-        lines = (
-            self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=self.pattern)
-            .where(is_large)
-            .selectExpr(name, _MODIFIED, "_metadata.file_block_start block", "value line")
-            .where(wanted)
-        )
-        return records.union(records_from_lines(self._with_arrivals(lines)))
+        scan = self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=self.pattern)
+        lines = self._select(scan, names, "_metadata.file_block_start AS block", "value AS line")
+        # The lines must stay in order, so the download log is joined only to their records.
+        return records.union(self._with_arrivals(records_from_lines(lines.where(is_split), keep)))
 
     def empty_files(self) -> DataFrame:
         """The rows of ``read`` for files without a byte, which Spark leaves out of every scan."""
@@ -101,6 +98,11 @@ class DumpFolder:
         files = self._files(file_stream(self.spark, files_per_batch))
         return files.selectExpr(self._name("substring_index(path, '/', -1)"))
 
+    def _select(self, scan: DataFrame, names: Sequence[str] | None, *content: str) -> DataFrame:
+        name = self._name(_decoded("_metadata.file_name"))
+        rows = scan.selectExpr(name, _MODIFIED, "_metadata.file_size AS size", *content)
+        return rows if names is None else rows.where(f"file_name IN ({sql_list(names or [''])})")
+
     def _name(self, on_storage: str) -> str:
         return f"{_decoded(on_storage) if self.encoded_names else on_storage} AS file_name"
 

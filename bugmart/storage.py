@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# How a step stores what it reads more than once: ``materialize``, or what ``scratch`` yields.
 Keep = Callable[[DataFrame], DataFrame]
 
 

@@ -12,7 +12,7 @@ from bugmart.operators.lookup import lookup
 from bugmart.schema import STAGED_KEY
 from bugmart.sources.dump_folder import DumpFolder
 from bugmart.sources.warehouse import Warehouse, history_period
-from bugmart.storage import materialized
+from bugmart.storage import scratch
 from bugmart.streaming.sink import Sink
 
 
@@ -33,16 +33,16 @@ class FolderLoader(Sink):
         log = verdict_log(self.warehouse)
         judged = log.read().where(F.col("batch_id") < batch_id)
         empty = self.folder.empty_files().join(judged, "file_name", "left_anti")
-        records = self.folder.records(names).unionByName(empty)
-        with materialized(bugs_per_file(records, notation=self.folder.notation)) as bugs:
+        with scratch(self.spark) as keep:
+            records = self.folder.records(names, keep).unionByName(empty)
+            bugs = keep(bugs_per_file(records, notation=self.folder.notation))
             verdicts = file_verdicts(bugs).withColumn("batch_id", F.lit(batch_id))
             fit = log.replace(verdicts, since=batch_id).where("verdict = 'ok'")
             first_day = fit.agg(date_key(F.min("snapshot_date"))).collect()[0][0]
             if first_day is None:
                 return
             staged = stage_files(lookup(bugs, fit, "file_name", how="left_semi"))
-            with materialized(self._not_outranked(staged, first_day)) as winners:
-                load_snapshots(self.warehouse, winners)
+            load_snapshots(self.warehouse, keep(self._not_outranked(staged, first_day)))
 
     def read(self) -> DataFrame:
         """Every version with the file that it came from."""

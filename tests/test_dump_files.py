@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from bugmart.operators.csv_lines import rejoined
 from bugmart.operators.csv_records import records_from_texts
@@ -62,10 +63,15 @@ def test_the_awkward_files_get_every_verdict(awkward_dir):
     assert verdicts == {"bad_date", "missing_column", "bad_id", "too_long", "conflict", "ok"}
 
 
-@pytest.mark.parametrize("split_bytes", [10**9, 3_000, 0], ids=["whole", "mixed", "in_blocks"])
+@pytest.mark.parametrize(
+    ("split_bytes", "broadcast_bytes"),
+    [(10**9, "10MB"), (3_000, "10MB"), (0, "10MB"), (0, "-1")],
+    ids=["whole", "mixed", "in_blocks", "in_blocks_without_broadcasts"],
+)
 def test_a_folder_reads_the_same_whole_or_in_blocks(
-    spark, settings, awkward_dir, tmp_path, split_bytes
+    spark, settings, awkward_dir, tmp_path, split_bytes, broadcast_bytes
 ):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     files = table_rows(awkward_dir, "dump_files")
@@ -79,6 +85,15 @@ def test_a_folder_reads_the_same_whole_or_in_blocks(
     assert_same_rows(file_verdicts(bugs_per_file(rows)).collect(), expected_verdicts(files))
 
 
+def test_one_dominant_file_is_parsed_by_several_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {"tracker-dump-large.csv": 30_000, "tracker-dump-small.csv": 10}
+    texts = {name: csv_text(map(raw_row, range(size))) for name, size in sizes.items()}
+    records = DumpFolder(spark, write_files(tmp_path, texts)).records()
+    assert dict(records.groupBy("file_name").count().collect()) == sizes
+    assert max(rows_of(records.groupBy(F.spark_partition_id()).count(), "count")) < (10_000,)
+
+
 def test_a_quote_that_is_never_closed_does_not_gather_the_rest_of_its_file(spark):
     # Deliberately broken CSV, made up for the test.
     texts = ['Id,"Sum', 'mary"', '1,"two', 'lines"', '2,"open', *["3,swallowed"] * 50]
