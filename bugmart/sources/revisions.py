@@ -8,7 +8,7 @@ that it is reading, and nothing is deleted. A table must have one writer at a ti
 from __future__ import annotations
 
 import math
-from collections.abc import Container, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +46,15 @@ class RevisedTable:
         """The rows of the period ``since`` and later. Later writes do not affect the result."""
         return self._read([folder for folder, period in self.folders().items() if period >= since])
 
-    def read_periods(self, periods: Container[int]) -> DataFrame:
+    def read_split(self, at: int) -> tuple[DataFrame, DataFrame]:
+        """The rows before the period ``at``, and the others, both as of the same moment."""
+        folders = self.folders()
+        return (
+            self._read([folder for folder, period in folders.items() if period < at]),
+            self._read([folder for folder, period in folders.items() if period >= at]),
+        )
+
+    def read_periods(self, periods: set[int]) -> DataFrame:
         """The rows of the given periods."""
         return self._read([folder for folder, each in self.folders().items() if each in periods])
 

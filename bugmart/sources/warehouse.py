@@ -121,9 +121,10 @@ class Warehouse:
         The flag of a row follows from its partition and is stated as a constant, so Spark leaves
         the whole history out of a query on current rows.
         """
-        current = self.facts(CURRENT_PERIOD).withColumn("is_current", F.lit(True))
-        past = self._facts.read_periods(range(CURRENT_PERIOD))
-        facts = current.union(past.withColumn("is_current", F.lit(False)))
+        past, current = self._facts.read_split(at=CURRENT_PERIOD)
+        facts = current.withColumn("is_current", F.lit(True)).union(
+            past.withColumn("is_current", F.lit(False))
+        )
         return Star(facts.drop(*AUDIT_TYPES), self.dimension)
 
     def dimension(self, dimension: Dimension) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from bugmart.operators.lookup import lookup
 from bugmart.schema import STAGED_KEY
 from bugmart.sources.dump_folder import DumpFolder
 from bugmart.sources.warehouse import Warehouse, history_period
-from bugmart.storage import scratch
+from bugmart.storage import Keep, scratch
 from bugmart.streaming.sink import Sink
 
+logger = logging.getLogger(__name__)
+
 
 class FolderLoader(Sink):
     """Consumes ``folder.watch()``. A file that is unfit is logged and skipped; the rest are loaded.
@@ -37,12 +41,7 @@ class FolderLoader(Sink):
             records = self.folder.records(names, keep).unionByName(empty)
             bugs = keep(bugs_per_file(records, notation=self.folder.notation))
             verdicts = file_verdicts(bugs).withColumn("batch_id", F.lit(batch_id))
-            fit = log.replace(verdicts, since=batch_id).where("verdict = 'ok'")
-            first_day = fit.agg(date_key(F.min("snapshot_date"))).collect()[0][0]
-            if first_day is None:
-                return
-            staged = stage_files(lookup(bugs, fit, "file_name", how="left_semi"))
-            load_snapshots(self.warehouse, keep(self._not_outranked(staged, first_day)))
+            self._load_fit_files(bugs, log.replace(verdicts, since=batch_id), keep)
 
     def read(self) -> DataFrame:
         """Every version with the file that it came from."""
@@ -61,6 +60,17 @@ class FolderLoader(Sink):
             )
         )
 
+    def _load_fit_files(self, bugs: DataFrame, verdicts: DataFrame, keep: Keep) -> None:
+        is_fit = F.col("verdict") == "ok"
+        first_day, refused = verdicts.agg(
+            date_key(F.min(F.when(is_fit, F.col("snapshot_date")))), F.count_if(~is_fit)
+        ).collect()[0]
+        if refused:
+            logger.warning("%d files were refused; the table file_verdicts says why.", refused)
+        if first_day is not None:
+            staged = stage_files(lookup(bugs, verdicts.where(is_fit), "file_name", how="left_semi"))
+            load_snapshots(self.warehouse, keep(self._not_outranked(staged, first_day)))
+
     def _not_outranked(self, staged: DataFrame, first_day: int) -> DataFrame:
         loaded = (
             self.warehouse.facts(history_period(first_day))

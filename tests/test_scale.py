@@ -38,6 +38,19 @@ def test_staging_takes_one_scan_and_one_pre_aggregated_shuffle(plan):
     assert "partial_min" in text
 
 
+def test_a_job_shuffles_only_the_staged_values_that_it_uses(plan):
+    (carried,) = re.findall(r"struct\(digest, .*", plan("snapshot_profile"))
+    assert ", reporter_name, " in carried and ", summary, " not in carried
+
+
+@pytest.mark.parametrize("name", ["stage_dump_rows", "validate_dump_files", "lookup_fact_keys"])
+def test_generated_methods_are_short_enough_to_compile(spark, settings, sample_dir, capsys, name):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "65535"})
+    JOBS[name](spark, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_many_distinct_counts_take_one_narrow_scan_and_only_the_dimensions_named(plan):
     text = plan("model_measures")
     tables = sorted(re.findall(r"(\w+)\.parquet\]", text))
