@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from bugmart.functions.dates import date_key, key_before, key_date, key_of
 from bugmart.operators.lookup import lookup
 from bugmart.operators.numbering import key_lane, lane_key
+from bugmart.operators.sizing import fits_broadcast
 
 VERSION_KEY = ("bug_id", "start_date_id")
 
@@ -132,8 +133,9 @@ def merge_versions(history: DataFrame, versions: DataFrame, starts: DataFrame) -
     placed = starts.where("is_new").selectExpr(
         *VERSION_KEY, "bug_fact_key", "next_start", "'inserted' AS action"
     )
-    # Both sides grow with the load, and Spark's estimate of either can be far too low.
-    keyed = versions.join(placed.hint("merge"), list(VERSION_KEY))
+    # Left to itself, Spark can underestimate the wide side and broadcast all of it.
+    strategy = "broadcast" if fits_broadcast(placed) else "merge"
+    keyed = versions.join(placed.hint(strategy), list(VERSION_KEY))
     inserted = valid_until(keyed, F.col("next_start"))
     return stored.unionByName(inserted.drop("next_start"))
 
