@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bugmart.operators.sizing import fits_broadcast, for_sketching, shuffle_tasks
+from bugmart.operators.sizing import fits_broadcast, shuffle_tasks, task_group
 from bugmart.storage import materialize
 
 HOT_KEY_SHARE = 0.001
+_FEWEST_HOT_ROWS = 100
+_COUNTERS = 10_000
 
 
 class Lookup(NamedTuple):
@@ -49,11 +52,27 @@ def lookup_all(
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
-    """For each key, at most ``1 / HOT_KEY_SHARE`` hashes that include all its hot values."""
+    """For each key, at most ``2 / HOT_KEY_SHARE`` hashes that include all its hot values.
+
+    Each group of tasks reports the values that hold half that share of its rows. Whatever it
+    leaves out, the reports of a hot value add up to the other half.
+    """
     if not keys:
         return []
-    hashes = rows.select(*(F.xxhash64(*on).alias(f"key_{n}") for n, on in enumerate(keys)))
-    return list(for_sketching(hashes).freqItems(hashes.columns, HOT_KEY_SHARE).first())
+    half = HOT_KEY_SHARE / 2
+    frequent = (
+        f"filter(approx_top_k(xxhash64({', '.join(on)}), {round(1 / half)}, {_COUNTERS}),"
+        f" found -> found.count >= greatest(2, {half} * count(*)))"
+        for on in keys
+    )
+    groups = rows.withColumn("_group", task_group()).groupBy("_group")
+    reports = groups.agg(F.count("*").alias("rows"), F.array(*map(F.expr, frequent))).collect()
+    least = max(half * sum(report.rows for report in reports), _FEWEST_HOT_ROWS)
+    totals = [Counter() for _ in keys]
+    for *_, per_key in reports:
+        for total, found in zip(totals, per_key):
+            total.update(dict(found))
+    return [sorted(value for value, n in total.items() if n >= least) for total in totals]
 
 
 def _salted_join(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
 _UNCOUNTED_BYTES = 1024 * 1024
 _MORE_THAN_ALL_TASKS = 10**8
+_TASK_GROUPS = 128
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -36,6 +38,15 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
 
 
+def task_group() -> Column:
+    """Which of a fixed number of groups a row's task belongs to.
+
+    Every task emits its own sketch. Merging these by group first keeps one task from having to
+    merge them all, while the scan keeps its small tasks, which are cheap to run again.
+    """
+    return F.spark_partition_id() % _TASK_GROUPS
+
+
 def unfused(rows: DataFrame) -> DataFrame:
     """The same rows in the same tasks, but with the steps after this compiled apart.
 
