@@ -29,10 +29,6 @@ class Words(NamedTuple):
     owners: np.ndarray  # for each word, the number of its text
     counts: np.ndarray  # for each text, how many words it has
 
-    def places(self) -> np.ndarray:
-        """For each word, how many words of its text come before it."""
-        return np.arange(len(self.codes)) - offsets(self.counts)[self.owners]
-
 
 def text_function(
     compute: Callable[[pa.Array], Fields], fields: str, chunk_bytes: int = CHUNK_BYTES
@@ -98,11 +94,25 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value in a sorted array, or -1 if it is not there."""
+    if not len(table):
+        return np.full(len(values), -1)
+    places = np.searchsorted(table[:-1], values)
+    return np.where(table[places] == values, places, -1)
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """The numbers from 0 within each of several consecutive runs."""
+    starts = offsets(lengths)
+    return np.arange(starts[-1]) - np.repeat(starts[:-1], lengths)
+
+
 def run_edges(*keys: np.ndarray) -> np.ndarray:
     """The ``offsets`` of the runs over which none of the arrays ``keys`` changes."""
     is_edge = np.ones(len(keys[0]) + 1, bool)

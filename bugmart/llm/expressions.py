@@ -21,7 +21,7 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def split_on(text: Column, separator: str = r"\s+") -> Column:
+def split_on(text: Column | str, separator: str = r"\s+") -> Column:
     """The non-empty pieces between separators. Java's ``\\s`` is the six ASCII blanks."""
     return F.array_remove(F.split(text, separator), "")
 
@@ -35,8 +35,3 @@ def windows(items: Column, width: int, each: Callable[[Column, Column], Column])
         return F.transform(starts, lambda start: each(F.slice(bound, start, width), start))
 
     return let(items, slide)
-
-
-def phrases(words: Column, width: int) -> Column:
-    """Every run of ``width`` words, joined by spaces."""
-    return windows(words, width, lambda window, _: F.concat_ws(" ", window))

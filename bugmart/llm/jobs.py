@@ -8,10 +8,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugmart.llm import bpe, language_id, quality_ranker
+from bugmart.llm import bpe, language_id, license_scan, masked_lm, quality_ranker, warc
 from bugmart.llm.corpus import fold, read_corpus_table, read_documents
+from bugmart.llm.decontamination import contamination
+from bugmart.llm.jaccard_join import similar_groups
+from bugmart.llm.line_templates import dedup_lines
 from bugmart.llm.quality_rules import BASE_RULES, apply_rules
-from bugmart.storage import materialize
+from bugmart.storage import materialize, new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -43,6 +46,64 @@ def quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
 
 
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents, and score each by how predictable it is."""
+    docs = read_documents(spark, data_dir)
+    return masked_lm.score(docs, masked_lm.train(docs))
+
+
+def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the families of the licences that each document announces."""
+    return license_scan.scan(read_documents(spark, data_dir), license_scan.train(spark))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are copies or near copies of one another."""
+    return similar_groups(read_documents(spark, data_dir))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return dedup_lines(read_documents(spark, data_dir))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive every page in ``folder``, and describe its record as it is read back."""
+    folder = folder or new_folder(spark, "warc")
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder).select(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to",
+        "payload_digest",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "fault",
+    )
+    sound = materialize(records.where(F.isnull(F.assert_true(F.isnull("fault"), F.col("fault")))))
+    return warc.with_originals(sound, "page_id", "payload_bytes", "payload_digest").select(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of every document is quoted from the benchmark, and from which items."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return contamination(read_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+        "n_near",
+    )
+
+
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, learning from all but a held-out quarter."""
     docs = read_documents(spark, data_dir)

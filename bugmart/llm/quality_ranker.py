@@ -24,6 +24,7 @@ from bugmart.llm.batches import (
     flat_values,
     histograms,
     matrix_rows,
+    places_in_runs,
     run_edges,
     split_words,
     string_hashes,
@@ -198,7 +199,7 @@ def _features(texts: pa.Array) -> np.ndarray:
 
 def _repeated_runs(words: Words) -> list[np.ndarray]:
     """For runs of one, two and four words, how many in each text repeat an earlier one."""
-    runs, places = string_hashes(words.spellings)[words.codes], words.places()
+    runs, places = string_hashes(words.spellings)[words.codes], places_in_runs(words.counts)
     repeats = []
     for width in (1, 2, 4):
         whole = places >= width - 1
