@@ -1,18 +1,18 @@
 """Putting the records of a CSV file together again after Spark has split it into lines.
 
 A quoted field can hold line breaks, which is why Spark reads such a file in a single task. Here
-every block is read by a task of its own. A line with an odd number of quotes opens or closes a
-record that spans several lines, so a running count of these lines tells where each line belongs.
-Only the lines of such records are shuffled.
+every block is read by a task of its own. The task cannot know whether its block begins inside a
+quoted field, so it follows both cases. The ends of the blocks then tell, one after the other,
+which case was the true one. Only the lines of records that span several lines are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,85 +20,128 @@ from bugmart.operators.lookup import lookup
 from bugmart.schema import ddl
 from bugmart.storage import Keep, materialize
 
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+BETWEEN_QUOTES = r'(?:[^"]++|"")*+'
+# A quote opens a field only at its start; anywhere else it is an ordinary character.
+ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{BETWEEN_QUOTES}"|(?!"))[^,]*+,)*+"{BETWEEN_QUOTES}\z'
+
 _FILE = ("file_name", "fetched_at")
+_CASE = "struct<starts_inside boolean, ends_inside boolean, records_before long>"
 
 
-def rejoined(lines: DataFrame, longest_record: int, keep: Keep = materialize) -> DataFrame:
+def rejoined(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
     """The ``text`` of every record and empty line, and whether it ``is_header`` of its file.
 
-    ``lines`` is a scan with ``file_name``, ``fetched_at``, ``block`` and ``line``. A quote that is
-    never closed would make one record of the rest of a file. Beyond ``longest_record`` bytes, a
-    record without an id stands in for it, for which the whole file is refused.
+    ``lines`` is a scan with ``file_name``, ``fetched_at``, ``block`` and ``line``. A record is
+    kept whole however long it is. A quote that is never closed leaves no record, but one row whose
+    text is null in place of the rest of its file.
     """
-    counted = keep(_count_odd_lines(lines))
-    placed = lookup(counted, keep(_block_starts(counted)), "file_name", "block").selectExpr(
-        *_FILE,
-        "block",
-        "line_no",
-        "line",
-        "line_no <=> header_no AS is_header",
-        "IF(odd = 1 OR (seen + shift) % 2 = 1, (seen + shift + 1) div 2, NULL) AS span",
+    followed = keep(_follow_both_cases(lines))
+    placed = (
+        lookup(followed, keep(_block_starts(followed)), "file_name", "block")
+        .withColumn("place", F.expr("IF(begins_inside, if_inside, if_outside)"))
+        .selectExpr(
+            *_FILE,
+            "block",
+            "line_no",
+            "line",
+            "line_no <=> header_no AS is_header",
+            "place.starts_inside OR place.ends_inside AS is_part",
+            "place.starts_inside",
+            "earlier_records + place.records_before AS record_no",
+            "earlier_records + place.records_before = file_records AS is_unclosed",
+        )
     )
+    unclosed = placed.where("is_unclosed AND NOT starts_inside").withColumn("line", F.lit(None))
     without_return = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
     return (
-        placed.where("span IS NULL")
+        placed.where("NOT is_part")
+        .union(unclosed)
         .select(*_FILE, "is_header", "line")
-        .union(_join_spans(placed.where("span IS NOT NULL"), longest_record, keep))
+        .union(_join_parts(placed.where("is_part AND NOT is_unclosed")))
         .select(*_FILE, "is_header", without_return.alias("text"))
     )
 
 
-def _count_odd_lines(lines: DataFrame) -> DataFrame:
-    """Number each task's lines, and add whether one is ``odd`` and how many such were ``seen``."""
-
-    # A window would shuffle every line for this running sum, although they come in order.
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earlier = 0
-        for batch in batches:
-            odd = pc.count_substring(batch["line"], '"').to_numpy().astype(np.int64) % 2
-            seen = earlier + np.cumsum(odd)
-            earlier += odd.sum()
-            yield batch.append_column("odd", pa.array(odd)).append_column("seen", pa.array(seen))
-
-    return lines.mapInArrow(count, f"{ddl(dict(lines.dtypes))}, odd long, seen long").selectExpr(
+def _follow_both_cases(lines: DataFrame) -> DataFrame:
+    """Number each task's lines, and place each ``if_outside`` or ``if_inside`` its block begins."""
+
+    # A window would shuffle every line for these running values, although they come in order.
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        for part in (part for batch in batches for part in by_block(batch)):
+            if block != (block := (part["file_name"][0].as_py(), part["block"][0].as_py())):
+                states = {"if_outside": (False, 0), "if_inside": (True, 0)}
+            opens, stays = (np.asarray(part[name]) for name in ("opens", "stays_open"))
+            for case, (inside, records) in states.items():
+                ends = ends_inside(opens, stays, inside)
+                ended = records + np.cumsum(~ends)
+                fields = [np.append(inside, ends[:-1]), ends, np.append(records, ended[:-1])]
+                names = ["starts_inside", "ends_inside", "records_before"]
+                part = part.append_column(case, pa.StructArray.from_arrays(fields, names))
+                states[case] = ends[-1], ended[-1]
+            yield part
+
+    def by_block(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        keys = [batch["file_name"].dictionary_encode().indices, batch["block"]]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0))
+        return [batch[start:end] for start, end in pairwise([*starts, len(batch)])]
+
+    def ends_inside(opens: np.ndarray, stays: np.ndarray, at_first: bool) -> np.ndarray:
+        """A line keeps the state, flips it, or settles it whatever it was."""
+        flipped = np.logical_xor.accumulate(opens & ~stays)
+        settles = opens == stays
+        return np.append(at_first, (opens ^ flipped)[settles])[np.cumsum(settles)] ^ flipped
+
+    line, quote = F.col("line"), F.lit('"')
+    judged = lines.withColumns(
+        {
+            "opens": line.contains(quote) & line.rlike(ENDS_INSIDE_QUOTES),
+            "stays_open": ~line.contains(quote) | F.concat(quote, line).rlike(ENDS_INSIDE_QUOTES),
+        }
+    )
+    schema = f"{ddl(dict(judged.dtypes))}, if_outside {_CASE}, if_inside {_CASE}"
+    return judged.mapInArrow(follow, schema).selectExpr(
         "*", "monotonically_increasing_id() AS line_no", r"line IN ('', '\r') AS is_empty"
     )
 
 
-def _block_starts(counted: DataFrame) -> DataFrame:
-    """Per block, the ``shift`` from its task's count to its file's, and any ``header_no``."""
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    has_header = F.count("first_no").over(in_file) == 1
+def _block_starts(followed: DataFrame) -> DataFrame:
+    """Per block, whether it ``begins_inside`` quotes, its ``earlier_records`` and any header.
+
+    Like a line, a whole block keeps, flips or settles the state.
+    """
+    whole_file = Window.partitionBy("file_name")
+    so_far = whole_file.orderBy("block")
+    blocks = followed.groupBy("file_name", "block").agg(
+        *(F.max_by(case, "line_no").alias(case) for case in ("if_outside", "if_inside")),
+        F.expr("min(IF(is_empty, NULL, line_no)) AS first_no"),
+    )
+    opens, stays = F.col("if_outside.ends_inside"), F.col("if_inside.ends_inside")
+    settled = F.last(F.when(opens == stays, opens != F.col("flipped")), ignorenulls=True)
+    last_line = F.expr("IF(begins_inside, if_inside, if_outside)")
+    records = last_line["records_before"] + (~last_line["ends_inside"]).cast("long")
     return (
-        counted.groupBy("file_name", "block")
-        .agg(
-            F.sum("odd").alias("odd"),
-            F.max("seen").alias("seen"),
-            F.expr("min(IF(is_empty, NULL, line_no)) AS first_no"),
-        )
+        blocks.withColumn("flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1)
+        .withColumn("inside", F.coalesce(settled.over(so_far), F.lit(False)) != F.col("flipped"))
+        .withColumn("begins_inside", F.lag("inside", default=False).over(so_far))
         .select(
             "file_name",
             "block",
-            (F.sum("odd").over(in_file) - F.col("seen")).alias("shift"),
-            F.when(has_header, F.col("first_no")).alias("header_no"),
+            "begins_inside",
+            (F.sum(records).over(so_far) - records).alias("earlier_records"),
+            F.sum(records).over(whole_file).alias("file_records"),
+            F.when(F.count("first_no").over(so_far) == 1, F.col("first_no")).alias("header_no"),
         )
     )
 
 
-def _join_spans(lines: DataFrame, longest_record: int, keep: Keep) -> DataFrame:
-    lines = keep(lines)
-    runaway = keep(
-        lines.groupBy(*_FILE, "span")
-        .agg(F.sum(F.octet_length("line") + 1).alias("size"))
-        .where(F.col("size") > longest_record)
-    )
+def _join_parts(lines: DataFrame) -> DataFrame:
     return (
-        lookup(lines, runaway, "file_name", "span", how="left_anti")
-        .groupBy(*_FILE, "span")
+        lines.groupBy(*_FILE, "record_no")
         .agg(
             F.max("is_header").alias("is_header"),
             F.sort_array(F.collect_list(F.struct("block", "line_no", "line"))).alias("parts"),
         )
         .selectExpr(*_FILE, "is_header", r"array_join(parts.line, '\n')")
-        .union(runaway.selectExpr(*_FILE, "false", "','"))
     )

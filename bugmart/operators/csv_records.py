@@ -4,7 +4,9 @@ Spark's CSV source applies one column order to all files of a scan and says noth
 that lacks a column. Dumps each have their own header, so their fields are picked by name here.
 
 Both entry points give one row per record, with ``is_record`` true, and at least one row for every
-file. ``has_all_columns`` says whether the file's header is complete.
+file. They follow one grammar, so the size of a file does not affect its records. ``flaw`` is
+``missing_column`` if the file's header is incomplete, or else ``unclosed_quote`` if the file ends
+inside a quoted field; the records before that field are still returned.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.functions.text import sql_list
-from bugmart.operators.csv_lines import rejoined
+from bugmart.operators.csv_lines import BETWEEN_QUOTES, ENDS_INSIDE_QUOTES, rejoined
 from bugmart.operators.lookup import lookup
 from bugmart.operators.sizing import estimated_bytes, unfused
 from bugmart.schema import FIELDS
@@ -22,10 +24,10 @@ from bugmart.storage import Keep, materialize
 SPLIT_BYTES = 32 * 1024 * 1024
 _SMALLEST_SHARE = 1024 * 1024
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
-_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?=[^\r\n]|\r(?!\n)){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = f'(?:"{BETWEEN_QUOTES}"?+)?+'
+_LONE_RETURN = r"\r(?!\n|\z)"
+_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|{_LONE_RETURN})*+"
+_RECORD = rf"(?=[^\r\n]|{_LONE_RETURN}){_FIELD}(?:,{_FIELD})*+"
 _BUG_ID = r"\A[0-9]{1,18}\z"
 _BYTE_ORDER_MARK = r"\A\ufeff"
 
@@ -44,9 +46,12 @@ def records_from_texts(files: DataFrame, is_large: Column | None = None) -> Data
 
 def records_from_lines(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Read files that are too large for one task from their lines, as in ``rejoined``."""
-    records = rejoined(lines, longest_record=SPLIT_BYTES, keep=keep)
-    headers = records.where("is_header").select(
-        "file_name", _positions(F.col("text")).alias("positions")
+    records = rejoined(lines, keep)
+    headers = (
+        records.where("is_header OR text IS NULL")
+        .groupBy("file_name")
+        .agg(F.max("text").alias("header"), F.bool_or(F.isnull("text")).alias("is_unclosed"))
+        .select("file_name", "is_unclosed", _positions(F.col("header")).alias("positions"))
     )
     return _pick_fields(
         lookup(records, keep(headers), "file_name").withColumn(
@@ -63,15 +68,20 @@ def fair_share(files: DataFrame, most: int) -> int:
 
 def _records(files: DataFrame) -> DataFrame:
     """Each ``record`` after a file's header, with the ``positions`` of the columns in it."""
-    kept = ("file_name", "fetched_at")
+    text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
+    last = F.try_element_at("records", F.lit(-1))
     return (
-        files.withColumn("text", F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""))
-        .select(
-            *kept,
-            _positions(F.regexp_extract("text", _RECORD, 0)).alias("positions"),
-            F.regexp_extract_all("text", F.lit(_RECORD), 0).alias("records"),
+        files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .withColumn("is_unclosed", last.rlike(ENDS_INSIDE_QUOTES).eqNullSafe(True))
+        .withColumn("records", F.expr("slice(records, 1, size(records) - int(is_unclosed))"))
+        .withColumn("positions", _positions(F.get("records", 0)))
+        .selectExpr(
+            "file_name",
+            "fetched_at",
+            "is_unclosed",
+            "positions",
+            "explode_outer(slice(records, 2, size(records))) AS record",
         )
-        .selectExpr(*kept, "positions", "explode_outer(slice(records, 2, size(records))) AS record")
     )
 
 
@@ -85,7 +95,8 @@ def _fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _positions(header: Column) -> Column:
@@ -101,7 +112,8 @@ def _pick_fields(records: DataFrame) -> DataFrame:
     rows = records.withColumn("fields", _fields(F.col("record"))).selectExpr(
         "file_name",
         "fetched_at",
-        "array_contains(positions, 0) IS FALSE AS has_all_columns",
+        "CASE WHEN array_contains(positions, 0) IS NOT FALSE THEN 'missing_column'"
+        " WHEN is_unclosed THEN 'unclosed_quote' END AS flaw",
         "record IS NOT NULL AS is_record",
         f"try_cast(IF({picked[0]} RLIKE r'{_BUG_ID}', {picked[0]}, NULL) AS bigint) AS bug_id",
         *(f"{value} AS {field.raw}" for value, field in zip(picked[1:], FIELDS[1:])),

@@ -20,14 +20,14 @@ def bugs_per_file(
 ) -> DataFrame:
     """Clean the records of dump files and reduce them to one row per file and bug."""
     cleaned = narrowed(clean_rows(records, notation), columns)
-    return collapse(cleaned, "file_name", "has_all_columns", "is_record")
+    return collapse(cleaned, "file_name", "flaw", "is_record")
 
 
 def file_verdicts(bugs: DataFrame) -> DataFrame:
     """Each file's first fault, or ``ok``, from the output of ``bugs_per_file``."""
     files = bugs.groupBy("file_name", "snapshot_date").agg(
         F.expr(
-            "CASE WHEN NOT bool_and(has_all_columns) THEN 'missing_column'"
+            "CASE WHEN max(flaw) IS NOT NULL THEN max(flaw)"
             " WHEN bool_or(is_record AND bug_id IS NULL) THEN 'bad_id'"
             " WHEN bool_or(is_record AND sound_rows < raw_rows) THEN 'too_long'"
             " WHEN bool_or(NOT agree) THEN 'conflict' ELSE 'ok' END AS content"

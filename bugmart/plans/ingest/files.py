@@ -43,9 +43,10 @@ def validate_dump_files(
 ) -> DataFrame:
     """Give every snapshot file a verdict before anything is loaded from it.
 
-    It is the first that applies of ``bad_date`` (in the name), ``missing_column``, ``bad_id``,
-    ``too_long``, ``conflict`` (two different records of one bug) and ``ok``. The records of a file
-    over ``split_bytes``, or over one core's share of them all, are checked by all tasks.
+    It is the first that applies of ``bad_date`` (in the name), ``missing_column``,
+    ``unclosed_quote``, ``bad_id``, ``too_long``, ``conflict`` (two different records of one bug)
+    and ``ok``. The records of a file over ``split_bytes``, or over one core's share of them all,
+    are checked by all tasks.
     """
     files = read_spread(spark, data_dir, "dump_files").where(is_dump(F.col("file_name")))
     is_large = F.octet_length("csv_text") > fair_share(files, split_bytes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import os
+import random
 
 import pytest
 from hypothesis import given
@@ -12,13 +13,13 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bugmart.operators.csv_lines import rejoined
-from bugmart.operators.csv_records import records_from_texts
+from bugmart.operators.csv_records import SPLIT_BYTES, records_from_texts
 from bugmart.operators.file_checks import bugs_per_file, file_verdicts
 from bugmart.plans.ingest.files import validate_dump_files
 from bugmart.schema import FIELDS
 from bugmart.sources.dump_folder import DumpFolder
 from bugmart.sources.tables import read_table
+from bugmart.storage import materialize
 from tests import brute_force
 from tests.builders import HEADERS, csv_text, dump_file, frame, raw_row, table_rows, write_files
 from tests.comparing import assert_same_rows, rows_of
@@ -94,17 +95,46 @@ def test_one_dominant_file_is_parsed_by_several_tasks(spark, settings, tmp_path)
     assert max(rows_of(records.groupBy(F.spark_partition_id()).count(), "count")) < (10_000,)
 
 
-def test_a_quote_that_is_never_closed_does_not_gather_the_rest_of_its_file(spark):
+def read_folder(spark, path, split_bytes):
+    rows = materialize(DumpFolder(spark, path, split_bytes=split_bytes).read())
+    verdicts = rows_of(file_verdicts(bugs_per_file(rows, columns=())))
+    return rows_of(rows.where("is_record"), *RECORD_COLUMNS), [row[2:] for row in verdicts]
+
+
+def test_raw_quotes_give_the_same_records_and_verdicts_at_every_size(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
     # Deliberately broken CSV, made up for the test.
-    texts = ['Id,"Sum', 'mary"', '1,"two', 'lines"', '2,"open', *["3,swallowed"] * 50]
-    rows = [("dump.csv", None, 0, text) for text in texts]
-    schema = "file_name string, fetched_at timestamp_ntz, block long, line string"
-    records = rejoined(spark.createDataFrame(rows, schema).coalesce(1), longest_record=100)
-    assert rows_of(records, "is_header", "text") == [
-        (False, ","),
-        (False, '1,"two\nlines"'),
-        (True, 'Id,"Sum\nmary"'),
-    ]
+    pieces, shuffler = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "7", "é"], random.Random(0)
+    texts = {
+        f"tracker-dump-{n}.csv": csv_text([])[: 999 * (n % 8)]
+        + "".join(shuffler.choices(pieces, k=3_000 if n < 8 else n % 20))
+        for n in range(90)
+    }
+    path = write_files(tmp_path, texts)
+    records, verdicts = read_folder(spark, path, split_bytes=10**9)
+    assert read_folder(spark, path, split_bytes=0) == (records, verdicts)
+    assert {"unclosed_quote", "missing_column", "bad_id", "ok"} <= {kind for kind, _ in verdicts}
+
+
+@pytest.mark.parametrize("split_bytes", [0, 10**9])
+def test_a_quote_opens_a_field_only_at_its_start_and_must_close(spark, tmp_path, split_bytes):
+    # Deliberately unescaped quotes, made up for the test.
+    text = csv_text(raw_row(n, summary="Crash" if n % 2 else "MARK") for n in (1, 2, 3, 4))
+    texts = {
+        "tracker-dump-inches.csv": text.replace("MARK", 'margin of 5" is wrong'),
+        "tracker-dump-torn.csv": text.replace("MARK", '"never closed', 1),
+    }
+    records, verdicts = read_folder(spark, write_files(tmp_path, texts), split_bytes)
+    assert verdicts == [("ok", 4), ("unclosed_quote", 1)]
+    assert 'margin of 5" is wrong' in records[1]
+
+
+def test_a_closed_record_of_any_length_is_read_whole(spark, tmp_path):
+    summary = ("x" * 2**16 + "\n") * (SPLIT_BYTES // 2**16 + 1)
+    texts = {"tracker-dump-.csv": csv_text([raw_row(1, summary=summary), raw_row(2)])}
+    records, verdicts = read_folder(spark, write_files(tmp_path, texts), SPLIT_BYTES)
+    assert verdicts == [("too_long", 2)] and summary in records[0]
 
 
 def test_without_a_download_log_an_undated_file_takes_its_modification_day(spark, tmp_path):
