@@ -1,27 +1,28 @@
 """Models that are trained on the labelled rows of a table and applied to all its rows.
 
 Training rows are those in which the expression ``label`` is not null. Each function reads its
-rows several times and adds the column ``output``. The models have a bounded number of weights,
-however many rows there are.
+rows several times and adds the column ``output``. A model has a fixed number of weights, or is
+itself a table.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bugmart.operators.sizing import for_sketching
+from bugmart.operators.lookup import lookup
+from bugmart.storage import materialize
 
 HASHED_FEATURES = 1 << 14
-VOCABULARY_SIZE = 1 << 16
-LONGEST_ESTIMATE_DAYS = 36_525
+_LARGEST_EXPONENT = math.floor(math.log(sys.float_info.max))
 
 # The L2 penalty on the summed loss. It pulls the weights of rare members towards the average and
 # fades as the training set grows.
@@ -51,35 +52,53 @@ def with_duration(rows: DataFrame, label: Column, keys: Sequence[str], output: s
     model = LinearRegression(
         solver="l-bfgs", regParam=PENALTY / size, standardization=False, tol=1e-4
     ).fit(training)
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(LONGEST_ESTIMATE_DAYS)))
-    return model.transform(features).select(*rows.columns, F.exp(bounded).alias(output))
+    finite = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LARGEST_EXPONENT))
+    return model.transform(features).select(*rows.columns, F.exp(finite).alias(output))
 
 
 def with_text_class(rows: DataFrame, label: Column, text: str, output: str) -> DataFrame:
     """The likeliest of a small set of integer labels for a text; null without training rows.
 
     Complement naive Bayes on the lower-case words is used, as it copes with classes of very
-    different sizes. A text without a known word gets the most common label.
+    different sizes. Every word of the training rows counts, however many there are. A tie, or a
+    text without a known word, gets the most common label.
     """
-    examples = rows.withColumns(
-        {
-            "words": F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0),
-            "class": label.cast("string"),
-        }
+    examples = rows.withColumns({"_text": F.lower(text), "_class": label})
+    training = examples.where("_class IS NOT NULL")
+    sizes = training.groupBy("_class").count().collect()
+    classes = [value for value, _ in sorted(sizes, key=lambda row: (-row[1], row[0]))]
+    labels = F.lit(classes).cast("array<bigint>")
+    if len(classes) < 2:
+        return rows.withColumn(output, F.get(labels, 0))
+
+    word = F.explode(F.array_distinct(F.regexp_extract_all("_text", F.lit(r"\p{L}+"), 0)))
+    weights = _word_weights(training.select("_class", word.alias("word")), classes)
+    scores = F.array(*(F.expr(f"round(sum(weights[{n}]), 9)") for n in range(len(classes))))
+    words = examples.select("_text").distinct().withColumn("word", word)
+    chosen = (
+        lookup(words, weights, "word", how="inner")
+        .groupBy("_text")
+        .agg(scores.alias("scores"))
+        .selectExpr("_text", "int(array_position(scores, array_max(scores))) - 1 AS _choice")
     )
-    training = for_sketching(examples.where("class IS NOT NULL"))
-    indexer = StringIndexer(inputCol="class", outputCol="label").fit(training)
-    classes = F.lit(indexer.labels).cast("array<bigint>")
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    ).fit(training)
-    if len(indexer.labels) < 2 or not vectorizer.vocabulary:
-        return rows.withColumn(output, F.get(classes, 0))
-    encoded = indexer.transform(vectorizer.transform(training))
-    model = NaiveBayes(modelType="complement").fit(encoded)
-    return model.transform(vectorizer.transform(examples)).select(
-        *rows.columns, F.get(classes, F.col("prediction").cast("int")).alias(output)
+    return lookup(examples, materialize(chosen), "_text").select(
+        *rows.columns, labels[F.zeroifnull("_choice")].alias(output)
+    )
+
+
+def _word_weights(mentions: DataFrame, classes: Sequence[int]) -> DataFrame:
+    """For each ``word`` and class, how surprising the word would be in all the other classes."""
+    per_class = F.map_from_entries(F.collect_list(F.struct("_class", "count")))
+    counts = materialize(
+        mentions.groupBy("word", "_class")
+        .count()
+        .groupBy("word")
+        .agg(per_class.alias("uses"), (F.sum("count") + 1).alias("smoothed"))
     )
+    elsewhere = [f"smoothed - coalesce(uses[{value}], 0)" for value in classes]
+    totals = counts.selectExpr(*(f"coalesce(sum({uses}), 1)" for uses in elsewhere)).first()
+    weights = (f"ln({total} / ({uses}))" for total, uses in zip(totals, elsewhere))
+    return materialize(counts.selectExpr("word", f"array({', '.join(weights)}) AS weights"))
 
 
 def _hashed(

@@ -28,16 +28,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= _UNCOUNTED_BYTES or table.count() <= BROADCAST_ROWS
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The same rows in no more tasks than the cluster needs to be busy, without a shuffle.
-
-    Every task emits a sketch per group, and one task merges a group's sketches. This keeps their
-    number in step with the cluster rather than with the number of files.
-    """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
-
-
 def task_group() -> Column:
     """Which of a fixed number of groups a row's task belongs to.
 

@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import key_date
 from bugmart.functions.text import match_form, present
-from bugmart.operators.sizing import for_sketching
+from bugmart.operators.sizing import task_group
 from bugmart.schema import UNKNOWN_KEY, UNKNOWN_MATCH
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star, read_table
 
 # 2^14 registers give a standard error of 0.8%, in 16 KB at most.
 DISTINCT_SKETCH_BITS = 14
-# A quantile is off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 1_000
 # With this many counters per frequent name, a count is off by under a tenth of the share sought.
 COUNTERS_PER_NAME = 40
 
@@ -32,13 +30,20 @@ def approx_distinct_rollup(
     """
     known_reporter = F.nullif("reporter_id", F.lit(UNKNOWN_KEY))
     summaries = (
-        for_sketching(read_star(spark, data_dir).facts)
-        .groupBy("start_date_id", "project_id")
+        read_star(spark, data_dir)
+        .facts.withColumn("tasks", task_group())
+        .groupBy("start_date_id", "project_id", "tasks")
         .agg(
             F.count("*").alias("history_rows"),
             F.hll_sketch_agg("bug_id", DISTINCT_SKETCH_BITS).alias("bugs"),
             F.hll_sketch_agg(known_reporter, DISTINCT_SKETCH_BITS).alias("reporters"),
         )
+        .groupBy("start_date_id", "project_id")
+        .agg(
+            F.sum("history_rows").alias("history_rows"),
+            F.hll_union_agg("bugs").alias("bugs"),
+            F.hll_union_agg("reporters").alias("reporters"),
+        )
         .withColumn("load_date", key_date("start_date_id"))
         .where("load_date IS NOT NULL")
         .drop("start_date_id")
@@ -59,24 +64,26 @@ def approx_distinct_rollup(
 
 
 def approx_backlog_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the approximate median and upper percentiles of the age of open bugs at each load."""
-    age = F.datediff("started_on", "submitted_on")
+    """Track the approximate median and upper percentiles of the age of open bugs at each load.
+
+    Ages are whole days, so the summary that each task builds is a histogram, and loses nothing.
+    """
     facts = read_star(spark, data_dir).select("started_on", "submitted_on", "is_resolved")
+    load = Window.partitionBy("load_date")
+    quantiles = (
+        F.expr(f"min(IF(100 * up_to >= {percent} * total, age, NULL)) AS p{percent}_days")
+        for percent in (50, 90, 99)
+    )
     return (
-        for_sketching(facts.where("NOT is_resolved"))
-        .groupBy(F.col("started_on").alias("load_date"))
-        .agg(
-            F.count(age).alias("open_rows"),
-            F.percentile_approx(age, [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("ages"),
-        )
-        .where("open_rows > 0")
-        .selectExpr(
-            "load_date",
-            "open_rows",
-            "ages[0] AS p50_days",
-            "ages[1] AS p90_days",
-            "ages[2] AS p99_days",
-        )
+        facts.where("NOT is_resolved")
+        .selectExpr("started_on AS load_date", "datediff(started_on, submitted_on) AS age")
+        .groupBy("load_date", "age")
+        .agg(F.count("age").alias("n"))
+        .where("n > 0")
+        .withColumn("up_to", F.sum("n").over(load.orderBy("age")))
+        .withColumn("total", F.sum("n").over(load))
+        .groupBy("load_date")
+        .agg(F.sum("n").alias("open_rows"), *quantiles)
     )
 
 
@@ -93,14 +100,21 @@ def approx_frequent_users(spark: SparkSession, data_dir: str, share: float = 0.0
     ]
     most, counters = math.ceil(2 / share), math.ceil(COUNTERS_PER_NAME / share)
     return (
-        for_sketching(read_table(spark, data_dir, "dump_rows"))
+        read_table(spark, data_dir, "dump_rows")
         .select(F.inline(F.array(*mentions)))
         .where(F.col("user_name") != UNKNOWN_MATCH)
-        .groupBy("user_role")
+        .withColumn("tasks", task_group())
+        .groupBy("user_role", "tasks")
         .agg(
-            F.expr(f"approx_top_k(user_name, {most}, {counters}) AS frequent"),
+            F.expr(f"approx_top_k_accumulate(user_name, {counters}) AS sketch"),
             F.count("*").alias("role_rows"),
         )
+        .groupBy("user_role")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("role_rows").alias("role_rows"),
+        )
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {most})"))
         .selectExpr("user_role", "inline(frequent) AS (user_name, approx_rows)", "role_rows")
         .where(F.col("approx_rows") >= F.col("role_rows") * cutoff)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import itertools
 import math
 import statistics
 from collections import Counter
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bugmart.functions.text import MISSING_MARKERS
+from bugmart.operators.learning import with_text_class
 from bugmart.plans.insights import predictions, sketches
 from bugmart.sources.tables import read_star
 from tests.builders import fact, table_rows, write_tables
@@ -120,6 +122,15 @@ def test_most_held_out_bugs_get_their_own_category(spark, sample_dir):
     assert statistics.mean(bug.suggested_category_id == bug.category_id for bug in held_out) > 0.5
 
 
+def test_the_rarest_of_very_many_words_still_counts(spark):
+    words = " ".join(map("".join, itertools.product("abcdefghijklmnopq", repeat=4)))
+    rows = [(words, 1), (words, 1), (words, 1), (words, 2), (f"{words} zebra", 2), (words, 2)]
+    rows += [("", 1), ("Zebra", None), ("unseen", None)]
+    texts = spark.createDataFrame(rows, "summary string, known long")
+    suggested = with_text_class(texts, texts.known, "summary", "class").where("known IS NULL")
+    assert rows_of(suggested, "summary", "class") == [("Zebra", 2), ("unseen", 1)]
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_held_out_labels_and_letter_case_affect_no_prediction(spark, awkward_dir, tmp_path, model):
     label = {"category_id": 2} if model is predictions.suggest_category else {"resolution_id": 4}
