@@ -1,4 +1,8 @@
-"""Staged rows as CSV files, for a bulk load into another database."""
+"""Staged rows as CSV files, for a bulk load into another database.
+
+The export is a plain folder with one subfolder ``snapshot=<date>`` per snapshot, so any tool can
+read it, and each row is in it once.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,13 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.dates import format_timestamp
 from bugmart.schema import DATE_FIELDS, STAGED_TYPES, ddl
-from bugmart.sources.revisions import RevisedTable
+from bugmart.storage import find, materialized
 
 # Standard CSV with doubled quotes. Spark's defaults would trim values, treat the backslash as an
 # escape and rewrite line ends inside quotes.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "quoteAll": True,
     "escape": '"',
     "lineSep": "\n",
     "multiLine": True,
@@ -22,16 +25,50 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_TYPES = dict.fromkeys(STAGED_TYPES, "string") | {"bug_id": "bigint"}
+_FOLDER = "snapshot"
+
 
-def staging_export(spark: SparkSession, folder: str) -> RevisedTable:
-    """The export in ``folder``, with dates as text. Its ``folders`` are one per snapshot date."""
-    types = dict.fromkeys(STAGED_TYPES, "string") | {"bug_id": "bigint"}
-    day = "replace(snapshot_date, '-')"
-    return RevisedTable(spark, folder, ddl(types), day, "csv", CSV_DIALECT)
+def read_staging_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows exported to ``folder``, with dates as text."""
+    return _read(spark, folder).drop(_FOLDER)
 
 
 def write_staging_files(staged: DataFrame, folder: str) -> None:
-    """Write one folder per snapshot date, in place of any earlier folder of that date."""
+    """Add a folder for each snapshot date. One that holds the same rows already is left alone.
+
+    The library removes nothing that an earlier run wrote. So if a date was exported with other
+    rows, nothing is written, and the error names the folders that must first make way.
+    """
     as_text = {field.staged: format_timestamp(F.col(field.staged)) for field in DATE_FIELDS}
-    as_text["snapshot_date"] = F.col("snapshot_date").cast("string")
-    staging_export(staged.sparkSession, folder).replace_periods(staged.withColumns(as_text))
+    as_text |= dict.fromkeys(("snapshot_date", _FOLDER), F.col("snapshot_date").cast("string"))
+    rows = staged.withColumns(as_text)
+    exported = [name.partition("=")[2] for name in find(rows.sparkSession, folder, f"{_FOLDER}=*")]
+    if not exported:
+        _write(rows, folder)
+        return
+    with materialized(rows) as rows:
+        is_exported = F.col(_FOLDER).isin(exported)
+        if changed := _changed_dates(rows.where(is_exported), folder):
+            names = ", ".join(f"{_FOLDER}={day}" for day in changed)
+            raise FileExistsError(f"To export these anew, remove them from {folder}: {names}.")
+        _write(rows.where(~is_exported), folder)
+
+
+def _changed_dates(again: DataFrame, folder: str) -> list[str]:
+    earlier = _read(again.sparkSession, folder).where(F.col(_FOLDER).isin(_dates(again)))
+    both = again.withColumn("side", F.lit(1)).unionByName(earlier.withColumn("side", F.lit(-1)))
+    return _dates(both.groupBy(again.columns).agg(F.sum("side").alias("lead")).where("lead != 0"))
+
+
+def _dates(rows: DataFrame) -> list[str]:
+    return sorted(day for (day,) in rows.select(_FOLDER).distinct().collect())
+
+
+def _read(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.csv(folder, ddl(_TYPES | {_FOLDER: "string"}), **CSV_DIALECT)
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    writer = rows.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).options(**CSV_DIALECT)
+    writer.save(folder, "csv", "append")

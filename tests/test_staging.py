@@ -11,7 +11,7 @@ from bugmart.operators.staging import find_rejected, stage_rows
 from bugmart.plans.ingest.staging import quarantine_dump_rows
 from bugmart.schema import FIELDS, STAGED_KEY
 from bugmart.sources.revisions import read_published
-from bugmart.sources.staging_export import staging_export, write_staging_files
+from bugmart.sources.staging_export import read_staging_files, write_staging_files
 from tests.awkward import SUMMARIES
 from tests.builders import frame, raw_row, write_tables
 from tests.comparing import rows_of
@@ -79,21 +79,23 @@ def test_a_second_run_replaces_the_quarantine_and_keeps_rows_whole(spark, tmp_pa
     assert rows_of(written, "os", "reason") == [("Haiku", "no_id")]
 
 
-def test_an_export_is_standard_csv_and_replaces_only_the_snapshots_in_it(spark, tmp_path):
+def test_an_export_is_standard_csv_with_each_row_once_however_often_it_runs(spark, tmp_path):
     def export(*rows):
         write_staging_files(stage_rows(frame(spark, "dump_rows", rows)), str(tmp_path))
 
-    export(raw_row(1, "2025-10-06"), raw_row(99, "2025-10-13"))
-    export(*(raw_row(n, "2025-10-13", summary=text) for n, text in enumerate(SUMMARIES)))
-
-    exported = staging_export(spark, str(tmp_path))
-    assert rows_of(exported.read(), "snapshot_date", "bug_id", "summary") == [
-        ("2025-10-06", 1, "Crash"),
-        *(("2025-10-13", n, text) for n, text in enumerate(SUMMARIES)),
-    ]
-    folders, summaries = exported.folders(), []
-    assert sorted(folders.values()) == [20251006, 20251013]
-    for path in (tmp_path / max(folders, key=folders.get)).glob("*.csv"):
+    summaries = [*SUMMARIES, "lone\rreturn", "#hash"]
+    week = [raw_row(n, "2025-10-13", summary=text) for n, text in enumerate(summaries)]
+    export(*week)
+    export(*week, raw_row(1, "2025-10-06", updated=None))
+    with pytest.raises(FileExistsError, match="snapshot=2025-10-13"):
+        export(*week[1:], raw_row(1, "2025-10-20"))
+
+    expected = [("2025-10-06", "Crash"), *sorted(("2025-10-13", text) for text in summaries)]
+    assert rows_of(read_staging_files(spark, str(tmp_path)), "snapshot_date", "summary") == expected
+    found = []
+    for path in tmp_path.glob("**/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
-            summaries += [row["summary"] for row in csv.DictReader(file)]
-    assert sorted(summaries) == sorted(SUMMARIES)
+            found += [(path.parent.name, row["summary"]) for row in csv.DictReader(file)]
+    assert sorted(found) == [(f"snapshot={day}", text) for day, text in expected]
+    (undated,) = tmp_path.glob("snapshot=2025-10-06/*.csv")
+    assert '""' not in undated.read_text()
