@@ -64,6 +64,10 @@ DERIVED = {
 
 ROLE_OF = {column: role for role in ROLES.values() for column in role.columns}
 
+# The attributes that are names, each with SQL for its match form.
+NAMES = {name: name for name, role in ROLE_OF.items() if role.dimension != CALENDAR}
+NAMES["os_family"] = "lower(os_family)"
+
 # The attributes whose number of values grows with the data.
 UNBOUNDED = {"bug_fact_key", "bug_id", "summary"} | {
     name for role in roles_of(USER) for name in (role.key, *role.columns)

@@ -1,15 +1,16 @@
 """Cards: measures whose value is the leading member of a dimension.
 
-Each takes the ``by``, ``where``, ``roles`` and ``subtotals`` of ``summarize`` and gives one row
-per group, also where no member qualifies.
+Each takes the ``by``, ``where``, ``roles``, ``subtotals`` and ``level`` of ``summarize`` and gives
+one row per group, also where no member qualifies. ``report`` shows them beside numeric measures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.functions.numbers import number_label
@@ -25,33 +26,39 @@ from bugmart.schema import UNKNOWN_MATCH
 DEVELOPER_LABEL = "%s : %d bugs (%s d/bug)"
 NO_DEVELOPER_LABEL = "Aucune donnée"
 
+_NAMED_OS_ROWS = row_count().within(os_name=other_than(UNKNOWN_MATCH, ""))
+
 
 def top_developer_card(
-    star: Star, by: Sequence[str] = (), subtotals: Levels = (), **request: Any
+    star: Star,
+    by: Sequence[str] = (),
+    subtotals: Levels = (),
+    level: str | None = None,
+    **request: Any,
 ) -> DataFrame:
     """The ``label`` of the developer who resolved most; then the fastest, then the last by name."""
     record = {"bugs": measures.RESOLVED_BY_DEVELOPER, "days": measures.AVG_RESOLUTION_DAYS}
     developers = star.with_username(
-        _per_candidate(star, "user_id", record, by, subtotals, request), "user_id"
+        _per_candidate(star, "user_id", record, by, subtotals, request), "_candidate"
     )
     standing = F.expr(
         "IF(bugs > 0 AND days IS NOT NULL AND username IS NOT NULL,"
-        " struct(bugs, -days AS speed, lower(username) AS name, user_id, username), NULL)"
+        " struct(bugs, -days AS speed, lower(username) AS name, _candidate, username), NULL)"
     )
-    label = F.format_string(
+    text = F.format_string(
         DEVELOPER_LABEL, "best.username", "best.bugs", number_label(-F.col("best.speed"), 1)
     )
+    label = F.when(F.isnull("best"), NO_DEVELOPER_LABEL).otherwise(text)
     return (
-        developers.groupBy("_depth", *by)
+        developers.groupBy("_level", *by)
         .agg(F.max(standing).alias("best"))
-        .select(*by, F.when(F.isnull("best"), NO_DEVELOPER_LABEL).otherwise(label).alias("label"))
+        .select(*_level_as(level), *by, label.alias("label"))
     )
 
 
 def top_os_card(star: Star, by: Sequence[str] = (), **request: Any) -> DataFrame:
     """The named operating system with the most history rows. Tied names run together."""
-    rows = row_count().within(os_name=other_than(UNKNOWN_MATCH, ""))
-    return leaders(star, "os_name", rows, "", by, **request)
+    return leaders(star, "os_name", _NAMED_OS_ROWS, "", by, **request)
 
 
 def top_category_card(star: Star, by: Sequence[str] = (), **request: Any) -> DataFrame:
@@ -66,22 +73,69 @@ def leaders(
     separator: str,
     by: Sequence[str] = (),
     subtotals: Levels = (),
+    level: str | None = None,
     **request: Any,
 ) -> DataFrame:
     """A small dimension's ``leaders`` by a measure, their ``value`` and how many are ``tied``."""
     candidates = _per_candidate(star, attribute, {"value": measure}, by, subtotals, request)
-    best = top_with_ties(candidates, 1, ["_depth", *by], [F.desc_nulls_last("value")])
+    best = top_with_ties(candidates, 1, ["_level", *by], [F.desc_nulls_last("value")])
     return (
-        best.groupBy("_depth", *by)
+        best.groupBy("_level", *by)
         .agg(
-            joined(F.expr(f"IF(value IS NULL, NULL, {attribute})"), separator).alias("leaders"),
+            joined(F.expr("IF(value IS NULL, NULL, _candidate)"), separator).alias("leaders"),
             F.max("value").alias("value"),
             F.expr("int(count(value)) AS tied"),
         )
-        .drop("_depth")
+        .select(*_level_as(level), *by, "leaders", "value", "tied")
     )
 
 
+class Card(NamedTuple):
+    """A card as a measure: the ``column`` of ``evaluate``, and its text for a group without one.
+
+    ``basis`` is a measure that sees the facts on which the candidates are compared.
+    """
+
+    evaluate: Callable[..., DataFrame]
+    column: str
+    basis: Measure
+    blank: str | None = None
+
+
+BY_NAME = {
+    "top_developer": Card(
+        top_developer_card, "label", measures.RESOLVED_BY_DEVELOPER, NO_DEVELOPER_LABEL
+    ),
+    "top_os": Card(top_os_card, "leaders", _NAMED_OS_ROWS),
+    "top_category": Card(top_category_card, "leaders", measures.CREATED_BUGS),
+}
+
+
+def report(
+    star: Star, figures: Mapping[str, Measure | Card], by: Sequence[str] = (), **request: Any
+) -> DataFrame:
+    """``summarize`` for any mix of numeric measures and cards."""
+    cards = {name: card for name, card in figures.items() if isinstance(card, Card)}
+    numeric = {name: measure for name, measure in figures.items() if name not in cards}
+    if not cards:
+        return summarize(star, numeric, by, **request)
+    request["level"] = "_level"
+    row = F.struct("_level", *by).alias("_row")
+    tables = [
+        card.evaluate(star, by, **request).select(row, F.col(card.column).alias(name))
+        for name, card in cards.items()
+    ]
+    if numeric:
+        tables.append(summarize(star, numeric, by, **request).select(row, *numeric))
+    blanks = {name: F.coalesce(name, F.lit(card.blank)) for name, card in cards.items()}
+    together = reduce(lambda left, right: left.join(right, "_row", "full"), tables)
+    return together.withColumns(blanks).select("_row.*", *figures).drop("_level")
+
+
+def _level_as(name: str | None) -> list[Column]:
+    return [F.col("_level").alias(name)] if name else []
+
+
 def _per_candidate(
     star: Star,
     candidate: str,
@@ -90,10 +144,15 @@ def _per_candidate(
     subtotals: Levels,
     request: Mapping[str, Any],
 ) -> DataFrame:
-    """Measures per group and candidate. A grand total has a row even without any candidate."""
-    levels = [list(dict.fromkeys([*level, candidate])) for level in (by, *subtotals)]
-    rows = summarize(star, record, levels[0], subtotals=levels[1:], depth="_depth", **request)
-    if all((by, *subtotals)):
+    """Measures per group and ``_candidate``. A grand total has a row even without any."""
+    asked = [list(by), *map(list, subtotals)]
+    levels = [list(dict.fromkeys([*level, candidate])) for level in asked]
+    rows = summarize(star, record, levels[0], subtotals=levels[1:], level="_level", **request)
+    # The candidate's attribute may be among ``by`` too, and is then blank in its own subtotals.
+    is_grouped = F.col("_level").isin([n for n, level in enumerate(asked) if candidate in level])
+    member = F.col(candidate)
+    rows = rows.withColumns({"_candidate": member, candidate: F.when(is_grouped, member)})
+    if all(asked):
         return rows
-    nobody = star.facts.sparkSession.sql("SELECT 1 AS _depth")
+    nobody = star.facts.sparkSession.sql(f"SELECT {asked.index([])} AS _level")
     return rows.unionByName(nobody, allowMissingColumns=True)

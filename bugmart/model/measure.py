@@ -5,8 +5,8 @@ A new measure is derived from others with filters, role switches and arithmetic:
     severe = OPEN_BUGS.where(severity_name=["major", "crash"])
     severe_share = severe / OPEN_BUGS
 
-A condition is a value, a collection of values, or a function from the attribute's column to a
-Boolean column. Names are compared in match form, so conditions give them in lower case.
+A condition is a value, a collection of values, ``other_than`` some values, or a function from the
+attribute's column to a Boolean column. Names match whatever their case and trailing spaces.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bugmart.functions.numbers import ratio
-from bugmart.functions.text import joined
+from bugmart.functions.text import joined, sql_list
+from bugmart.model.attributes import NAMES
 
 Reducer = Callable[[Column], Column]
 
@@ -32,26 +33,36 @@ class Filter(NamedTuple):
     attribute: str
     condition: Any
     overrides: bool = False
+    negated: bool = False
 
-    def test(self, value: Column) -> Column:
-        """Whether ``value`` meets the condition."""
-        return self.condition(value) if callable(self.condition) else value.isin(*self.condition)
+    def test(self) -> Column:
+        """Whether a row meets the condition."""
+        if callable(self.condition):
+            met = self.condition(F.col(self.attribute))
+        elif self.attribute in NAMES and self.condition:
+            names = (f"lower(rtrim({sql_list([str(name)])}))" for name in self.condition)
+            met = F.expr(f"{NAMES[self.attribute]} IN ({', '.join(names)})")
+        else:
+            met = F.col(self.attribute).isin(list(self.condition))
+        return ~met if self.negated else met
 
 
 def as_filters(conditions: Mapping[str, Any], overrides: bool = False) -> tuple[Filter, ...]:
     """Turn ``{attribute: condition}`` into filters."""
 
-    def hashable(condition: Any) -> Any:
+    def as_filter(attribute: str, condition: Any) -> Filter:
+        if isinstance(condition, Mapping):
+            return as_filter(attribute, condition["not"])._replace(negated=True)
         if isinstance(condition, (list, tuple, set, frozenset, range)):
-            return tuple(condition)
-        return condition if callable(condition) else (condition,)
+            return Filter(attribute, tuple(condition), overrides)
+        return Filter(attribute, condition if callable(condition) else (condition,), overrides)
 
-    return tuple(Filter(name, hashable(value), overrides) for name, value in conditions.items())
+    return tuple(as_filter(*item) for item in conditions.items())
 
 
-def other_than(*values: Any) -> Callable[[Column], Column]:
-    """The condition that an attribute has none of ``values``."""
-    return lambda column: ~column.isin(*values)
+def other_than(*values: Any) -> Mapping[str, Any]:
+    """The condition that an attribute has none of ``values``, in a form that JSON can hold too."""
+    return {"not": values}
 
 
 class Measure(ABC):
@@ -75,6 +86,10 @@ class Measure(ABC):
         """Read shared dimensions in the given roles, as in ``using(calendar="updated")``."""
         return self._map(lambda part: replace(part, roles=tuple(roles.items()) + part.roles))
 
+    def per_bug(self) -> Measure:
+        """See one row for each bug: the one that ``Star.latest`` picks, before any filter."""
+        return self._map(lambda part: replace(part, latest=True))
+
     def or_zero(self) -> Measure:
         """Zero in place of null."""
         return Formula(lambda value: F.coalesce(value, F.lit(0)), (self,))
@@ -118,6 +133,7 @@ class Aggregate(Measure):
     filters: tuple[Filter, ...] = ()
     roles: tuple[tuple[str, str], ...] = ()
     ignored: tuple[str, ...] = ()
+    latest: bool = False
 
     def aggregates(self) -> Iterator[Aggregate]:
         yield self

@@ -46,12 +46,12 @@ EVER_FIXED_BUGS = ALL_BUGS.where(resolution_name="fixed")
 EVER_FIXED_BY_ASSIGNEE = EVER_FIXED_BUGS.using(user="assignee")
 UNFIXED_BUGS = (ALL_BUGS - EVER_FIXED_BUGS).where(is_current=True)
 
-# Headline indicators. They count current rows, so they are meant for `Star.latest()`.
-KPI_TOTAL = row_count().within(is_current=True).or_zero()
+# Headline indicators. A bug counts once, even if a damaged history gives it several current rows.
+KPI_TOTAL = row_count().per_bug().or_zero()
 KPI_FIXED = KPI_TOTAL.within(is_fixed=True)
 KPI_OPEN = KPI_TOTAL.within(is_open=True)
 KPI_FIX_RATE = KPI_FIXED * 100 / KPI_TOTAL
-KPI_RESOLUTION_DAYS = average("time_to_resolution_days").within(is_current=True)
+KPI_RESOLUTION_DAYS = average("time_to_resolution_days").per_bug()
 KPI_ASSIGNED_RATE = KPI_TOTAL.within(is_assigned=True) * 100 / KPI_TOTAL
 
 BY_NAME: dict[str, Measure] = {

@@ -13,6 +13,7 @@ from bugmart.functions.dates import UNKNOWN_DATE, as_date, key_date, key_of
 from bugmart.functions.text import match_form
 from bugmart.model.attributes import DERIVED, ROLE_OF
 from bugmart.operators.lookup import Lookup, lookup_all
+from bugmart.operators.sizing import fits_broadcast
 from bugmart.schema import CALENDAR, DIMENSIONS, UNKNOWN_MATCH, USER, Dimension
 
 _UNKNOWN_DAY = {
@@ -25,10 +26,14 @@ _UNKNOWN_DAY = {
 
 @dataclass(frozen=True)
 class Star:
-    """Facts, and a way to read each dimension. Only dimensions that a query names are read."""
+    """Facts, and a way to read each dimension. Only dimensions that a query names are read.
+
+    If the facts hold several states of the warehouse, the columns ``moment`` tell them apart.
+    """
 
     facts: DataFrame
     dimension: Callable[[Dimension], DataFrame]
+    moment: tuple[str, ...] = ()
 
     def tables(self, dimensions: Iterable[Dimension] = DIMENSIONS) -> dict[Dimension, DataFrame]:
         """The members of each of ``dimensions``."""
@@ -67,9 +72,16 @@ class Star:
         """The rows flagged as current. A damaged history can have several for a bug, or none."""
         return self.where("is_current")
 
-    def latest(self) -> Star:
-        """One row per bug: of its current rows, the one loaded last."""
-        return self.current()._loaded_last("bug_id")
+    def latest(self, among: DataFrame | None = None) -> Star:
+        """One row per bug: of its current rows, the one loaded last.
+
+        A caller that needs only the bugs of ``among`` can say so. If they are few enough to
+        broadcast, the other bugs are left out before anything is shuffled.
+        """
+        facts = self.current().facts
+        if among is not None and fits_broadcast(among):
+            facts = facts.join(F.broadcast(among.select("bug_id")), "bug_id", "left_semi")
+        return replace(self, facts=facts)._loaded_last("bug_id", *self.moment)
 
     def versions(self) -> Star:
         """One row per bug and known start: the one loaded last. ``copies`` counts them all."""

@@ -45,13 +45,15 @@ def summarize(
     subtotals: Levels = (),
     keep_filters: bool = False,
     depth: str | None = None,
+    level: str | None = None,
 ) -> DataFrame:
     """One row per combination of the attributes ``by`` that occurs, with a column per measure.
 
     ``where`` maps attributes to conditions, and ``roles`` picks the role of shared dimensions.
     Each of ``subtotals`` is a part of ``by`` to total over as well; the rest of ``by`` is null in
-    its rows, and the column named by ``depth`` counts the attributes that are not. A measure's
-    ``where`` sets aside the grouping and filter on the same attribute, unless ``keep_filters``.
+    its rows. The column named by ``depth`` counts the attributes that are not, and the one named
+    by ``level`` numbers the subtotals from 1. A measure's ``where`` sets aside the grouping and
+    filter on the same attribute, unless ``keep_filters``.
     """
     if not measures:
         raise ValueError("At least one measure is needed.")
@@ -79,8 +81,9 @@ def summarize(
             result = _repeat_on(result, coarser, ["_level", *kept] if subtotals else kept, parts)
 
     computed = {aggregate: F.col(name) for aggregate, name in names.items()}
-    depths = ", ".join(str(len(level)) for level in levels)
+    depths = ", ".join(str(len(kept)) for kept in levels)
     return result.select(
+        *([F.col("_level").alias(level)] if level else []),
         *([F.expr(f"array({depths})[_level]").alias(depth)] if depth else []),
         *by,
         *(measure.column(computed).alias(name) for name, measure in measures.items()),
@@ -95,21 +98,28 @@ def facts_behind(
     keep_filters: bool = False,
 ) -> DataFrame:
     """The fact rows that go into a measure's value when ``summarize`` gets the same request."""
-    filters, selections = as_filters(where or {}), []
+    filters, selections = as_filters(where or {}), {}
     for aggregate in measure.aggregates():
         scope, resolved = _place(aggregate, (), filters, roles or {}, keep_filters)
-        selections.append(scope.filters + resolved.filters)
-    if not all(selections):
-        return star.facts
-    rows = star.describe(star.facts, *(item.attribute for each in selections for item in each))
-    return rows.where(reduce(operator.or_, map(_all_of, selections))).select(star.facts.columns)
+        has_value = Filter(resolved.attribute or "bug_id", F.isnotnull)
+        conditions = (*scope.filters, *resolved.filters, has_value)
+        selections.setdefault(scope.latest, []).append(conditions)
+
+    def selected(latest: bool) -> DataFrame:
+        needed = (item.attribute for each in selections[latest] for item in each)
+        rows = star.describe((star.latest() if latest else star).facts, *needed)
+        is_used = reduce(operator.or_, map(_all_of, selections[latest]))
+        return rows.where(is_used).select(star.facts.columns)
+
+    return reduce(lambda some, others: some.union(others).distinct(), map(selected, selections))
 
 
 class _Scope(NamedTuple):
-    """What an aggregate sees of the caller's request: (output, attribute) pairs, and filters."""
+    """What an aggregate sees: (output, attribute) pairs, filters, and all facts or the latest."""
 
     by: tuple[tuple[str, str], ...]
     filters: tuple[Filter, ...]
+    latest: bool
 
 
 def _place(
@@ -131,6 +141,7 @@ def _place(
     scope = _Scope(
         tuple((name, in_role(name, roles)) for name in by if in_role(name, roles) not in aside),
         tuple(item for item in resolve(filters) if item.attribute not in aside),
+        aggregate.latest,
     )
     attribute = aggregate.attribute and in_role(aggregate.attribute, roles)
     return scope, Aggregate(aggregate.reduce, attribute, aggregate.distinct, own)
@@ -171,7 +182,8 @@ def _cells(
     star: Star, scope: _Scope, parts: Mapping[str, Aggregate], grain: str | None, levels: Levels
 ) -> DataFrame:
     """One row per level, group and value of ``grain``, with each aggregate's partial result."""
-    rows = star.describe(star.facts, *(item.attribute for item in scope.filters))
+    facts = (star.latest() if scope.latest else star).facts
+    rows = star.describe(facts, *(item.attribute for item in scope.filters))
     if scope.filters:
         rows = rows.where(_all_of(scope.filters))
     needed = [attribute for _, attribute in scope.by]
@@ -230,4 +242,4 @@ def _repeat_on(
 
 
 def _all_of(filters: Sequence[Filter]) -> Column:
-    return reduce(operator.and_, (item.test(F.col(item.attribute)) for item in filters))
+    return reduce(operator.and_, (item.test() for item in filters))

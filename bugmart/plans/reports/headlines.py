@@ -37,7 +37,8 @@ def all_measures_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The year is that of submission, except for ``resolved_trend``, which goes by the last update.
     """
-    return summarize(read_star(spark, data_dir), m.BY_NAME, by=["cal_year"], subtotals=TOTAL)
+    figures = m.BY_NAME | cards.BY_NAME
+    return cards.report(read_star(spark, data_dir), figures, by=["cal_year"], subtotals=TOTAL)
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     Here a bug is open by its workflow state, not by its resolution.
     """
     return summarize(
-        read_star(spark, data_dir).latest(),
+        read_star(spark, data_dir),
         {
             "total_bugs": m.KPI_TOTAL,
             "fixed_bugs": m.KPI_FIXED,

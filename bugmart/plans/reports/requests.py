@@ -10,12 +10,31 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bugmart.model import cards
 from bugmart.model import measures as m
 from bugmart.model.attributes import HIERARCHIES
-from bugmart.model.measure import Measure
+from bugmart.model.measure import Measure, other_than
 from bugmart.model.summarize import facts_behind, rollup, summarize
 from bugmart.sources.tables import read_star
 
+FIGURES = m.BY_NAME | cards.BY_NAME
+
+# An example of filters as an analyst types them, stray spaces and all.
+TYPED_FILTERS = {
+    "priority_name": ["Normal", "HIGH ", "urgent"],
+    "project_name": other_than(
+        "Quorvane Studio", "VÉLDRUNE STUDIO", "Veldrune Server", " Belmith Studio"
+    ),
+}
+CARD_FIGURES = (
+    "history_rows",
+    "current_bugs",
+    "resolved_bugs",
+    "correction_rate",
+    "avg_resolution_days",
+    *cards.BY_NAME,
+)
+
 _SEVERE_OPEN = m.OPEN_BUGS.within(severity_name=["major", "crash", "block"])
 _SEVERE_UNASSIGNED = _SEVERE_OPEN.within(is_assigned=False)
 NEGLECT_MEASURES = {
@@ -37,7 +56,7 @@ def ad_hoc_measure_query(
     keep_filters: bool = False,
     as_of: datetime.date | str | None = None,
 ) -> DataFrame:
-    """Answer any report request: built-in measures under a grouping, filters and roles.
+    """Answer any report request: built-in measures and cards under a grouping, filters and roles.
 
     ``drill`` maps hierarchies to the number of levels to open, each with its subtotals. By
     default the calendar is opened to years; ``{}`` opens nothing. ``where``, ``roles`` and
@@ -49,28 +68,47 @@ def ad_hoc_measure_query(
         if not 0 <= depth <= len(steps):
             raise ValueError(f"The {hierarchy} hierarchy has {len(steps)} levels, not {depth}.")
         levels = [[*level, *steps[:n]] for level in levels for n in range(depth, -1, -1)]
-    return summarize(
+    # What ``by`` names already is not opened again, and is never totalled over.
+    finest, *subtotals = dict.fromkeys(tuple(dict.fromkeys(level)) for level in levels)
+    return cards.report(
         read_star(spark, data_dir).as_of(as_of),
-        {name: _pick(m.BY_NAME, name, "measure") for name in measures},
-        by=levels[0],
+        {name: _pick(FIGURES, name, "measure") for name in measures},
+        by=finest,
         where=where,
         roles=roles,
-        subtotals=levels[1:],
+        subtotals=subtotals,
         keep_filters=keep_filters,
     )
 
 
+def sliced_report_cards(
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = CARD_FIGURES,
+    by: Sequence[str] = ("severity_name",),
+    where: Mapping[str, Any] = TYPED_FILTERS,
+) -> DataFrame:
+    """Show the top developer, system and category beside numeric measures, for a slice of facts.
+
+    Every figure sees only the filtered facts of its row. Each part of ``by`` gets its subtotals.
+    """
+    figures = {name: _pick(FIGURES, name, "measure") for name in measures}
+    star = read_star(spark, data_dir)
+    return cards.report(star, figures, by, where=where, subtotals=rollup(by), keep_filters=True)
+
+
 def custom_measure(
     spark: SparkSession,
     data_dir: str,
     measures: Mapping[str, Measure] = NEGLECT_MEASURES,
     by: Sequence[str] = ("project_name", "category_name"),
+    where: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Evaluate an analyst's own measures over the current bugs.
 
     The default ones show where severe open bugs are left without a developer.
     """
-    return summarize(read_star(spark, data_dir).current(), measures, by)
+    return summarize(read_star(spark, data_dir).current(), measures, by, where)
 
 
 def drill_through(
@@ -86,9 +124,10 @@ def drill_through(
 
     ``where`` names the figure's row and filters. Without it, the figure is the grand total.
     """
-    star = read_star(spark, data_dir)
-    rows = facts_behind(star, _pick(m.BY_NAME, measure, "measure"), where, roles, keep_filters)
-    columns = ("bug_fact_key", "bug_id", "started_on", "summary", *shown)
+    star, figure = read_star(spark, data_dir), _pick(FIGURES, measure, "measure")
+    basis = figure.basis if isinstance(figure, cards.Card) else figure
+    rows = facts_behind(star, basis, where, roles, keep_filters)
+    columns = dict.fromkeys(("bug_fact_key", "bug_id", "started_on", "summary", *shown))
     return star.describe(rows, *columns).select(*columns)
 
 
@@ -102,7 +141,8 @@ def measure_movement(
     """Show measures as they stood on a past day and as they stand now, with their change."""
     star = read_star(spark, data_dir)
     past = star.as_of(since).facts.withColumn("is_past", F.lit(True))
-    both = replace(star, facts=past.union(star.facts.withColumn("is_past", F.lit(False))))
+    present = star.facts.withColumn("is_past", F.lit(False))
+    both = replace(star, facts=past.union(present), moment=("is_past",))
     figures = {}
     for name in measures:
         measure = _pick(m.BY_NAME, name, "measure")
