@@ -13,14 +13,14 @@ from typing import Any
 
 from bugmart import upkeep
 from bugmart.functions.text import MISSING_MARKERS
-from bugmart.loader import load_folder
+from bugmart.loader import load_corrections, load_folder, load_rows
 from bugmart.operators.staging import Notation
 from bugmart.plans.catalog import STANDARD_REPORTS, all_jobs
 from bugmart.schema import USER
 from bugmart.session import get_session, side_by_side
 from bugmart.sources.dump_folder import DumpFolder
 from bugmart.sources.feed import dump_row_stream
-from bugmart.sources.revisions import publish
+from bugmart.sources.revisions import READABLE_STATES, publish
 from bugmart.sources.tables import read_star
 from bugmart.sources.warehouse import Warehouse
 from bugmart.streaming.alerts import ResolutionAlerts
@@ -71,7 +71,21 @@ def _load(arguments: argparse.Namespace) -> int:
 
 def _watch(arguments: argparse.Namespace) -> None:
     warehouse, folder = _warehouse_and_folder(arguments)
-    FolderLoader(warehouse, folder).start(folder.watch(), arguments.every).awaitTermination()
+    loader = FolderLoader(warehouse, folder, arguments.readable)
+    loader.start(folder.watch(), arguments.every).awaitTermination()
+
+
+def _add(arguments: argparse.Namespace) -> None:
+    load_rows(_existing_warehouse(arguments), get_session().read.parquet(arguments.rows))
+
+
+def _correct(arguments: argparse.Namespace) -> None:
+    load_corrections(_existing_warehouse(arguments), get_session().read.parquet(arguments.rows))
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    for folder in _existing_warehouse(arguments).expire(arguments.readable or READABLE_STATES):
+        print(folder)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -141,11 +155,18 @@ def _parser() -> argparse.ArgumentParser:
     stream = add_command("stream", _stream, "feed newly arrived dump rows to a streaming job")
     withdraw = add_command("withdraw", _withdraw, "take a bad snapshot out of a warehouse")
     mend = add_command("mend", _mend, "repair a warehouse's history and restore erased members")
+    add = add_command("add", _add, "load a further week of dump rows into a warehouse")
+    correct = add_command("correct", _correct, "load corrected rows and release their files")
+    superseded = add_command("superseded", _superseded, "list the folders that can be deleted")
 
     _stream_arguments(stream)
+    for command in (add, correct):
+        command.add_argument("rows", help="the Parquet file or folder that holds the rows")
+    for command in (watch, superseded):
+        command.add_argument("--readable", type=int, help="how many states of the facts to keep")
     for command in (load, watch):
         _folder_arguments(command)
-    for command in (load, watch, withdraw, mend):
+    for command in (load, watch, withdraw, mend, add, correct, superseded):
         command.add_argument("warehouse")
         command.add_argument("--database", help="the warehouse's name in the catalog")
     for command in (watch, stream):

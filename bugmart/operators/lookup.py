@@ -13,20 +13,27 @@ from bugmart.operators.sizing import fits_broadcast, shuffle_tasks, task_group
 from bugmart.storage import materialize
 
 HOT_KEY_SHARE = 0.001
-_FEWEST_HOT_ROWS = 100
+FEWEST_HOT_ROWS = 100
 _COUNTERS = 10_000
 
 
 class Lookup(NamedTuple):
-    """A table with at most one row for each value of the columns ``on``."""
+    """A table with at most one row for each value of the columns ``on``.
+
+    ``uses`` can name a column that says how many rows will ask for each key, which spares a pass
+    over them. The table must then have a row for every key with ``FEWEST_HOT_ROWS`` uses.
+    """
 
     table: DataFrame
     on: Sequence[str]
+    uses: str | None = None
 
 
-def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table that is unique on the columns ``on``."""
-    return lookup_all(rows, [Lookup(table, on)], how)
+def lookup(
+    rows: DataFrame, table: DataFrame, *on: str, how: str = "left", uses: str | None = None
+) -> DataFrame:
+    """Join ``rows`` to a table that is unique on the columns ``on``; see ``Lookup``."""
+    return lookup_all(rows, [Lookup(table, on, uses)], how)
 
 
 def lookup_all(
@@ -39,11 +46,13 @@ def lookup_all(
     One pass over the key columns finds the hot keys of all large tables; rows that are ``costly``
     to compute are stored first, so that this pass does not repeat the work.
     """
-    large = {n: item.on for n, item in enumerate(lookups) if not fits_broadcast(item.table)}
-    if large and costly:
+    large = {n: item for n, item in enumerate(lookups) if not fits_broadcast(item.table)}
+    uncounted = {n: item.on for n, item in large.items() if not item.uses}
+    if uncounted and costly:
         rows = materialize(rows)
-    hot_keys = dict(zip(large, _hot_key_hashes(rows, list(large.values()))))
-    for n, (table, on) in enumerate(lookups):
+    hot_keys = dict(zip(uncounted, _hot_key_hashes(rows, list(uncounted.values()))))
+    hot_keys |= {n: _most_used_hashes(item) for n, item in large.items() if item.uses}
+    for n, (table, on, _) in enumerate(lookups):
         if n in large:
             rows = _salted_join(rows, table.hint("merge"), on, hot_keys[n], how)
         else:
@@ -51,6 +60,13 @@ def lookup_all(
     return rows
 
 
+def _most_used_hashes(counted: Lookup) -> list[int]:
+    table, on, uses = counted
+    least = F.greatest(table.select(F.sum(uses) * HOT_KEY_SHARE).scalar(), F.lit(FEWEST_HOT_ROWS))
+    hot = table.where(F.col(uses) >= least).select(F.xxhash64(*on))
+    return [value for (value,) in hot.collect()]
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
     """For each key, at most ``2 / HOT_KEY_SHARE`` hashes that include all its hot values.
 
@@ -67,7 +83,7 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list
     )
     groups = rows.withColumn("_group", task_group()).groupBy("_group")
     reports = groups.agg(F.count("*").alias("rows"), F.array(*map(F.expr, frequent))).collect()
-    least = max(half * sum(report.rows for report in reports), _FEWEST_HOT_ROWS)
+    least = max(half * sum(report.rows for report in reports), FEWEST_HOT_ROWS)
     totals = [Counter() for _ in keys]
     for *_, per_key in reports:
         for total, found in zip(totals, per_key):

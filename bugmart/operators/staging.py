@@ -62,9 +62,9 @@ def dated(raw: DataFrame) -> DataFrame:
 
 
 def snapshot_dates(raw: DataFrame) -> DataFrame:
-    """The ``snapshot_date`` of each delivered file, without parsing its name for every row."""
+    """Each ``file_name`` with its ``snapshot_date``, without parsing the name for every row."""
     deliveries = raw.selectExpr("file_name", "date(fetched_at) AS fetched_at").distinct()
-    return dated(deliveries).select("snapshot_date")
+    return dated(deliveries).select("file_name", "snapshot_date")
 
 
 def clean_rows(raw: DataFrame, notation: Notation = STANDARD) -> DataFrame:
@@ -100,10 +100,7 @@ def narrowed(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
     folded = [name for name in STAGED_VALUES if name not in columns]
     if not folded:
         return cleaned
-    # The hash skips nulls, so it must be told which of the dates is missing.
-    missing = [f"isnull({field.staged})" for field in DATE_FIELDS]
-    digest = F.expr(f"xxhash64({', '.join(folded + missing)})")
-    return cleaned.withColumn(DIGEST, digest).drop(*folded)
+    return cleaned.withColumn(DIGEST, _digest(folded)).drop(*folded)
 
 
 def collapse(cleaned: DataFrame, *apart: str) -> DataFrame:
@@ -112,7 +109,8 @@ def collapse(cleaned: DataFrame, *apart: str) -> DataFrame:
     ``raw_rows`` counts the rows behind it and ``sound_rows`` those without a fault. ``agree``
     says whether the sound rows are all equal, and is null if there are none. They are equal
     exactly when the least equals the greatest, so any number of copies or variants shrinks to
-    two rows in each task before the only shuffle.
+    two rows in each task before the only shuffle. Rows that were ``narrowed`` are compared by a
+    digest anyway, so of those only one travels, with the least and greatest digest of all values.
     """
     keys, values = ("bug_id", "snapshot_date", *apart), _values_in(cleaned)
     if values == [DIGEST]:
@@ -120,16 +118,20 @@ def collapse(cleaned: DataFrame, *apart: str) -> DataFrame:
         packed, unpacked = DIGEST, f"_least AS {DIGEST}"
     else:
         packed, unpacked = f"struct({', '.join(values)})", "_least.*"
+    rows = cleaned.withColumn("_values", F.expr(f"IF(fault IS NULL, {packed}, NULL)"))
+    compared = "_values"
+    if DIGEST in values and len(values) > 1:
+        compared = "_digest"
+        rows = rows.withColumn(compared, F.when(F.isnull("fault"), _digest(values)))
     return (
-        cleaned.selectExpr(*keys, f"IF(fault IS NULL, {packed}, NULL) AS _values")
-        .groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(
             F.count("*").alias("raw_rows"),
             F.count("_values").alias("sound_rows"),
             F.min("_values").alias("_least"),
-            F.max("_values").alias("_greatest"),
+            (F.min(compared) == F.max(compared)).alias("agree"),
         )
-        .selectExpr(*keys, "raw_rows", "sound_rows", "_least = _greatest AS agree", unpacked)
+        .selectExpr(*keys, "raw_rows", "sound_rows", "agree", unpacked)
     )
 
 
@@ -169,6 +171,12 @@ def find_rejected(raw: DataFrame) -> DataFrame:
     return rejected_rows(raw, find_conflicts(raw))
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    # The hash skips nulls, so it must be told which of the dates is missing.
+    missing = [f"isnull({field.staged})" for field in DATE_FIELDS if field.staged in columns]
+    return F.expr(f"xxhash64({', '.join([*columns, *missing])})")
+
+
 def _values_in(rows: DataFrame) -> list[str]:
     held = set(rows.columns)
     return [name for name in (DIGEST, *STAGED_VALUES) if name in held]

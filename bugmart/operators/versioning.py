@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import date_key, key_before, key_date, key_of
-from bugmart.operators.lookup import lookup
+from bugmart.operators.lookup import FEWEST_HOT_ROWS, Lookup, lookup, lookup_all
 from bugmart.operators.numbering import key_lane, lane_key
 from bugmart.operators.sizing import fits_broadcast
 
@@ -120,31 +120,38 @@ def merge_versions(history: DataFrame, versions: DataFrame, starts: DataFrame) -
     ``versions`` has one row per bug and start, without key, end and flag. ``starts`` is the output
     of ``merged_starts`` for them, with a ``bug_fact_key`` added. A version replaces the stored
     rows of its bug and start, and cuts short those that were valid on that day. Other rows stay
-    as they are, flaws included. ``action`` is as in ``apply_snapshot``.
+    as they are, flaws included. ``action`` is as in ``apply_snapshot``, and ``replaced`` says
+    whether an inserted version took the place of any.
     """
+    effects = starts.select(*VERSION_KEY, "is_new", "_closed_on", "uses")
     unreplaced = (
-        lookup(history, starts.select(*VERSION_KEY, "is_new", "_closed_on"), *VERSION_KEY)
+        lookup_all(history, [Lookup(effects, VERSION_KEY, "uses")])
         .where("is_new IS NOT TRUE")
-        .drop("is_new")
+        .drop("is_new", "uses")
     )
     still_valid = F.col("is_current") | (F.col("end_date_id") >= date_key("_closed_on"))
     stored = _close(unreplaced, still_valid)
 
     placed = starts.where("is_new").selectExpr(
-        *VERSION_KEY, "bug_fact_key", "next_start", "'inserted' AS action"
+        *VERSION_KEY,
+        "bug_fact_key",
+        "next_start",
+        "'inserted' AS action",
+        "stored_key IS NOT NULL AS replaced",
     )
     # Left to itself, Spark can underestimate the wide side and broadcast all of it.
     strategy = "broadcast" if fits_broadcast(placed) else "merge"
     keyed = versions.join(placed.hint(strategy), list(VERSION_KEY))
     inserted = valid_until(keyed, F.col("next_start"))
-    return stored.unionByName(inserted.drop("next_start"))
+    return stored.unionByName(inserted.drop("next_start"), allowMissingColumns=True)
 
 
 def merged_starts(history: DataFrame, staged: DataFrame) -> DataFrame:
     """Lay stored and staged starts on one timeline per bug, and keep those that a merge affects.
 
     Only three narrow columns are shuffled for this. Each start learns the bug's next valid start
-    and its next staged one, and each staged start gets a unique positive ``key_offset``.
+    and its next staged one, and each staged start gets a unique positive ``key_offset``. Starts
+    with very many ``uses`` are kept as well, so that the merge knows its hot keys.
     """
     stored = history.selectExpr(*VERSION_KEY, "bug_fact_key", "false AS is_new")
     new = staged.select("bug_id", date_key("snapshot_date"), F.lit(None), F.lit(True))
@@ -153,17 +160,22 @@ def merged_starts(history: DataFrame, staged: DataFrame) -> DataFrame:
     return (
         stored.union(new)
         .groupBy(*VERSION_KEY)
-        .agg(F.max("bug_fact_key").alias("stored_key"), F.max("is_new").alias("is_new"))
+        .agg(
+            F.max("bug_fact_key").alias("stored_key"),
+            F.max("is_new").alias("is_new"),
+            F.count("*").alias("uses"),
+        )
         .withColumns({"_lane": key_lane("bug_id"), "_day": key_date("start_date_id")})
         .select(
             *VERSION_KEY,
             "stored_key",
             "is_new",
+            "uses",
             next_known("_day", bug).alias("next_start"),
             next_known("IF(is_new, _day, NULL)", bug).alias("_closed_on"),
             lane_key("_lane", VERSION_KEY).alias("key_offset"),
         )
-        .where("is_new OR _closed_on IS NOT NULL")
+        .where(f"is_new OR _closed_on IS NOT NULL OR uses >= {FEWEST_HOT_ROWS}")
     )
 
 

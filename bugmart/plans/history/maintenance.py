@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,11 @@ from bugmart.operators.versioning import (
     whole_versions,
     withdraw,
 )
-from bugmart.schema import FACT_TABLE, FACT_TYPES, NAME_KEYS
+from bugmart.plans.loads.warehouse import open_warehouse
+from bugmart.schema import DIMENSIONS, FACT_TABLE, FACT_TYPES, NAME_KEYS
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star
+from bugmart.upkeep import restore_members
 
 
 def repair_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,8 +68,22 @@ def withdraw_snapshot(
 
 
 def restore_erased_members(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Write a placeholder member for every key that facts hold and their dimension lacks."""
-    star = read_star(spark, data_dir)
-    return publish(erased_members(star.facts, star.tables()), "restored_members", output_dir)
+    """Write a warehouse in which every key that facts hold has a member, if only a placeholder.
+
+    Returns the added members as they are read back, with their ``uses``.
+    """
+    stored = read_star(spark, data_dir)
+    warehouse = open_warehouse(spark, warehouse_dir).create(stored)
+    restore_members(warehouse)
+    erased = erased_members(stored.facts, stored.tables()).drop("member_name")
+    written = (
+        warehouse.dimension(dimension).selectExpr(
+            f"'{dimension.name}' AS dimension",
+            f"{dimension.key} AS member_id",
+            f"string({dimension.columns[0]}) AS member_name",
+        )
+        for dimension in DIMENSIONS
+    )
+    return reduce(DataFrame.union, written).join(erased, ["dimension", "member_id"])

@@ -1,8 +1,7 @@
-"""Jobs that version the staged rows without needing the dimensions."""
+"""Jobs that version the staged rows: one snapshot at a time, or a whole series at once."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,52 +10,33 @@ from pyspark.sql import functions as F
 from bugmart.functions.dates import date_key, is_one_of
 from bugmart.functions.numbers import percent_label
 from bugmart.functions.text import match_form
+from bugmart.loader import load_next_snapshot
 from bugmart.model.attributes import RESOLVED
-from bugmart.operators.dimensions import as_facts
-from bugmart.operators.numbering import key_lane, lane_key
 from bugmart.operators.ranking import greatest_row
 from bugmart.operators.staging import dated, snapshot_dates, stage_rows
-from bugmart.operators.versioning import VERSION_KEY, apply_snapshot, backfill
+from bugmart.operators.versioning import VERSION_KEY, backfill
 from bugmart.plans.ingest.staging import stage_dump_rows
-from bugmart.schema import FACT_TABLE, NAME_DIMENSIONS, STAGED_KEY
+from bugmart.plans.loads.warehouse import CHANGED_FACT_COLUMNS, named_facts, open_warehouse
+from bugmart.schema import STAGED_KEY
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star, read_table
-from bugmart.storage import materialize
-
-logger = logging.getLogger(__name__)
+from bugmart.storage import Keep, scratch
 
 
 def scd2_apply_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, look_up: bool = False
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Apply the next weekly snapshot to a copy of the stored facts, closing and inserting at once.
+    """Apply the next weekly snapshot to a copy of the stored tables, closing and inserting at once.
 
-    The next snapshot is the earliest that is later than every stored start. Its rows get new fact
-    keys. They point to the Unknown members, unless their names are to be looked up in the stored
-    dimensions with ``look_up``. ``weekly_load`` is the job that also extends the dimensions.
+    The next snapshot is the earliest that is later than every start. Its unseen names and days
+    become members first. The copy is a warehouse, so another run on it applies the week after.
+    Returns every fact with its names and with what the snapshot did to it.
     """
-    star = read_star(spark, data_dir)
-    staged = _next_snapshot(read_table(spark, data_dir, "dump_rows"), star.facts)
-    versions = as_facts(staged, star.tables(NAME_DIMENSIONS if look_up else ()))
-    last_key = star.facts.select(F.zeroifnull(F.max("bug_fact_key"))).scalar()
-    keyed = (
-        versions.withColumn("_lane", key_lane("bug_id"))
-        .withColumn("bug_fact_key", lane_key("_lane", ["bug_id"]) + last_key)
-        .drop("_lane")
-    )
-    history = publish(apply_snapshot(star.facts, keyed), FACT_TABLE, output_dir)
-    counts = history.selectExpr("count_if(action = 'closed')", "count_if(action = 'inserted')")
-    logger.info("%d rows closed, %d inserted.", *counts.collect()[0])
-    return history.selectExpr(
-        "bug_id",
-        "IF(action = 'inserted', NULL, bug_fact_key) AS stored_key",
-        "action",
-        "start_date_id",
-        "end_date_id",
-        "is_current",
-        "summary",
-        "date_updated_id",
-    )
+    warehouse = open_warehouse(spark, warehouse_dir)
+    with warehouse.creating(read_star(spark, data_dir)), scratch(spark) as keep:
+        raw = read_table(spark, data_dir, "dump_rows")
+        load_next_snapshot(warehouse, _next_snapshot(raw, warehouse.facts(), keep))
+    return named_facts(warehouse, *CHANGED_FACT_COLUMNS)
 
 
 def scd2_backfill(
@@ -100,13 +80,17 @@ def correction_rate_from_dumps(
     return publish(report, "correction_rate", output_dir)
 
 
-def _next_snapshot(raw: DataFrame, facts: DataFrame) -> DataFrame:
+def _next_snapshot(raw: DataFrame, facts: DataFrame, keep: Keep) -> DataFrame:
     """Stage only the first date after the stored starts, or the next if none of it is accepted."""
     last_start = facts.select(F.zeroifnull(F.max("start_date_id"))).scalar()
     later = F.when(date_key("snapshot_date") > last_start, F.col("snapshot_date"))
-    for day in sorted(snapshot_dates(raw).agg(F.collect_set(later)).collect()[0][0]):
-        rows = dated(raw).where(is_one_of("snapshot_date", [day])).drop("snapshot_date")
-        staged = materialize(stage_rows(rows))
+    names = snapshot_dates(raw).withColumn("day", later).groupBy("day")
+    ranges = names.agg(F.min("file_name"), F.max("file_name")).collect()
+    for day, first_name, last_name in sorted(found for found in ranges if found.day):
+        # Unlike the date, the range of a day's file names is something that the scan can skip by.
+        named = dated(raw.where(F.col("file_name").between(first_name, last_name)))
+        rows = named.where(is_one_of("snapshot_date", [day])).drop("snapshot_date")
+        staged = keep(stage_rows(rows))
         if not staged.isEmpty():
             return staged
     return stage_rows(raw.where("false"))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from bugmart.functions.text import sql_list
 from bugmart.operators.csv_records import (
     SPLIT_BYTES,
     fair_share,
@@ -20,7 +19,7 @@ from bugmart.operators.csv_records import (
 from bugmart.operators.lookup import lookup
 from bugmart.operators.staging import STANDARD, Notation
 from bugmart.sources.feed import file_stream
-from bugmart.storage import Keep, find_empty, materialize
+from bugmart.storage import Keep, listed_files, literally, materialize, modified_millis
 
 DUMP_PREFIX = "tracker-dump-"
 DUMP_SUFFIX = ".csv"
@@ -61,11 +60,13 @@ class DumpFolder:
     def records(self, names: Sequence[str] | None = None, keep: Keep = materialize) -> DataFrame:
         """The rows of ``read`` for the files that have content, or for those of them in ``names``.
 
-        The conditions are on file metadata, so files that fail them are never opened.
+        ``names`` are as on storage; with them the folder is not listed. Large files are told from
+        small ones by their metadata, so each is opened by one scan only.
         """
-        files = self._files(self.spark.read)
+        paths = [literally(f"{self.path}/{name}") for name in ([""] if names is None else names)]
+        files = self._files(self.spark.read, paths)
         share = fair_share(files, self.split_bytes)
-        texts = self._select(files, names, "string(content) AS csv_text")
+        texts = self._select(files, "string(content) AS csv_text")
         is_large, is_split = F.col("size") > share, F.col("size") > self.split_bytes
         largest = texts.where(is_large).select("size").orderBy(F.desc("size")).first()
 
@@ -77,15 +78,19 @@ class DumpFolder:
         records = records_from_texts(self._with_arrivals(whole), is_large if largest else None)
         if largest is None or largest.size <= self.split_bytes:
             return records
-        scan = self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=self.pattern)
-        lines = self._select(scan, names, "_metadata.file_block_start AS block", "value AS line")
+        scan = self.spark.read.text(paths, lineSep="\n", pathGlobFilter=self.pattern)
+        lines = self._select(scan, "_metadata.file_block_start AS block", "value AS line")
         # The lines must stay in order, so the download log is joined only to their records.
         return records.union(self._with_arrivals(records_from_lines(lines.where(is_split), keep)))
 
     def empty_files(self) -> DataFrame:
         """The rows of ``read`` for files without a byte, which Spark leaves out of every scan."""
-        found = find_empty(self.spark, self.path, self.pattern)
-        columns = [pa.array(list(found), "string"), pa.array(list(found.values()), "int64")]
+        scan = self._files(self.spark.read, literally(self.path))
+        listed = listed_files(scan).selectExpr(_decoded("substring_index(uri, '/', -1)"))
+        scanned = scan.selectExpr(_decoded("_metadata.file_name"))
+        names = [name for (name,) in listed.subtract(scanned).collect()]
+        modified = [modified_millis(self.spark, f"{self.path}/{name}") for name in names]
+        columns = [pa.array(names, "string"), pa.array(modified, "int64")]
         files = self.spark.createDataFrame(pa.table(columns, ["file_name", "modified"])).selectExpr(
             self._name("file_name"),
             "CAST(timestamp_millis(modified) AS timestamp_ntz) AS fetched_at",
@@ -94,20 +99,19 @@ class DumpFolder:
         return records_from_texts(self._with_arrivals(files))
 
     def watch(self, files_per_batch: int = 10_000) -> DataFrame:
-        """A stream of the ``file_name`` of each newly arrived file that has content."""
-        files = self._files(file_stream(self.spark, files_per_batch))
-        return files.selectExpr(self._name("substring_index(path, '/', -1)"))
+        """A stream of the ``stored_name`` of each newly arrived file that has content."""
+        files = self._files(file_stream(self.spark, files_per_batch), self.path)
+        return files.selectExpr("substring_index(path, '/', -1) AS stored_name")
 
-    def _select(self, scan: DataFrame, names: Sequence[str] | None, *content: str) -> DataFrame:
+    def _select(self, scan: DataFrame, *content: str) -> DataFrame:
         name = self._name(_decoded("_metadata.file_name"))
-        rows = scan.selectExpr(name, _MODIFIED, "_metadata.file_size AS size", *content)
-        return rows if names is None else rows.where(f"file_name IN ({sql_list(names or [''])})")
+        return scan.selectExpr(name, _MODIFIED, "_metadata.file_size AS size", *content)
 
     def _name(self, on_storage: str) -> str:
         return f"{_decoded(on_storage) if self.encoded_names else on_storage} AS file_name"
 
-    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.load(self.path, "binaryFile", _BINARY_SCHEMA, pathGlobFilter=self.pattern)
+    def _files(self, reader: DataFrameReader | DataStreamReader, at: str | list[str]) -> DataFrame:
+        return reader.load(at, "binaryFile", _BINARY_SCHEMA, pathGlobFilter=self.pattern)
 
     def _with_arrivals(self, rows: DataFrame) -> DataFrame:
         if self.arrivals is None:

@@ -1,26 +1,31 @@
 """All-or-nothing updates of a table of plain files.
 
 Each write goes to a new folder, which counts only once Spark has marked it ``_SUCCESS``. Readers
-therefore see a table before or after a write and never in between, a job can replace the table
-that it is reading, and nothing is deleted. A table must have one writer at a time.
+therefore see a table before or after a write and never in between, and a job can replace the table
+that it is reading. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bugmart.schema import ddl
-from bugmart.storage import find, new_folder
+from bugmart.storage import find, new_folder, note_made, remove_if_made
 
 FIRST_PERIOD = 0
 MOST_APPENDS = 32
+# How many of a table's latest states stay readable, for queries that are still running.
+READABLE_STATES = 3
 
 _APPEND, _OWN_PERIODS, _FROM = "append", "periods", "from-"
 
+# The finished revisions, oldest first, each with its folders and their periods.
+Revisions = dict[str, dict[str, int]]
+
 
 @dataclass(frozen=True)
 class RevisedTable:
@@ -35,8 +40,6 @@ class RevisedTable:
     path: str
     schema: str
     period: str | None = None
-    file_format: str = "parquet"
-    options: Mapping[str, str | bool] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -66,61 +69,71 @@ class RevisedTable:
         """Put ``rows`` in the place of those periods that occur in them."""
         self._write(rows, _OWN_PERIODS)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+        most_appends: int = MOST_APPENDS,
+    ) -> None:
         """Add ``rows``, all of them or none.
 
-        After ``MOST_APPENDS`` folders the table is rewritten as one, so that a stream which runs
-        for years does not leave its readers with a small file for every batch.
+        After ``most_appends`` folders the table is rewritten as ``fold`` of all its rows, so that
+        a stream which runs for years does not leave its readers with a file for every batch.
         """
-        if len(self.folders()) < MOST_APPENDS:
+        if len(self.folders()) < most_appends:
             self._write(rows, _APPEND)
         else:
-            self.replace(self.read().unionByName(rows).hint("rebalance"))
+            self.replace(fold(self.read().unionByName(rows)))
 
     def folders(self) -> dict[str, int]:
         """The folders that hold the table's rows, relative to ``path``, each with its period."""
-        contents: dict[str, list[str]] = {}
-        for entry in find(self.spark, self.path, "revision=*/{_SUCCESS,period=*}"):
-            revision, name = entry.split("/")
-            contents.setdefault(revision, []).append(name)
-
-        live, replaced, replaced_from = {}, set(), math.inf
-        for revision in sorted(contents, key=_number, reverse=True):
-            if "_SUCCESS" not in contents[revision]:
-                continue
-            parts = self._parts(revision, contents[revision])
-            for folder, period in parts.items():
-                if period < replaced_from and period not in replaced:
-                    live[folder] = period
-            replaces = revision.partition("-")[2]
-            if replaces == _OWN_PERIODS:
-                replaced.update(parts.values())
-            elif replaces != _APPEND:
-                replaced_from = min(replaced_from, int(replaces.removeprefix(_FROM)))
-        return live
-
-    def _parts(self, revision: str, names: list[str]) -> dict[str, int]:
-        if not self.period:
-            return {revision: FIRST_PERIOD}
-        periods = (name for name in names if name != "_SUCCESS")
-        return {f"{revision}/{name}": int(name.removeprefix("period=")) for name in periods}
+        return dict(item for _, live, _ in _judged(self._revisions()) for item in live.items())
+
+    def expire(self, readable: int = READABLE_STATES) -> list[str]:
+        """Remove the folders that none of the table's last ``readable`` states needs.
+
+        Only those that this process wrote are removed. The others are returned, for whoever
+        operates the table to delete. Files that are no part of a revision are never touched.
+        """
+        if readable < 1:
+            raise ValueError("The latest state must stay readable.")
+        revisions = self._revisions()
+        oldest_state = dict(list(revisions.items())[: max(len(revisions) - readable + 1, 0)])
+        unneeded = []
+        for revision, live, hides_any in _judged(oldest_state):
+            dead = revisions[revision].keys() - live.keys() if live or hides_any else [revision]
+            unneeded += [f"{self.path}/{folder}" for folder in dead]
+        return [folder for folder in sorted(unneeded) if not remove_if_made(self.spark, folder)]
+
+    def _revisions(self) -> Revisions:
+        found = find(self.spark, self.path, "revision=*/{_SUCCESS,period=*}")
+        entries = [entry.split("/") for entry in found]
+        finished = sorted((folder for folder, name in entries if name == "_SUCCESS"), key=_number)
+        revisions = {folder: {} if self.period else {folder: FIRST_PERIOD} for folder in finished}
+        for folder, name in entries:
+            if folder in revisions and name != "_SUCCESS":
+                revisions[folder][f"{folder}/{name}"] = int(name.removeprefix("period="))
+        return revisions
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             no_rows = f"inline(CAST(NULL AS array<struct<{self.schema}>>))"
             return self.spark.sql(f"SELECT {no_rows} LIMIT 0")
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, replaces: str) -> str:
         number = max(map(_number, find(self.spark, self.path, "revision=*")), default=0) + 1
         revision = f"revision={number:06d}-{replaces}"
         if self.period:
-            writer = rows.selectExpr("*", f"{self.period} AS period").write.partitionBy("period")
+            # Without gathering the periods, every task would write a small file into each of them.
+            placed = rows.selectExpr("*", f"{self.period} AS period").hint("rebalance", "period")
+            writer = placed.write.partitionBy("period")
         else:
             writer = rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{revision}", self.file_format, **self.options)
+        writer.parquet(f"{self.path}/{revision}")
+        note_made(f"{self.path}/{revision}")
         return revision
 
 
@@ -142,5 +155,21 @@ def read_published(spark: SparkSession, name: str, output_dir: str) -> DataFrame
     return spark.read.parquet(f"{path}/{max(finished, key=_number)}")
 
 
+def _judged(revisions: Revisions) -> Iterator[tuple[str, dict[str, int], bool]]:
+    """Each revision, its folders that no later one has replaced, and whether its name counts.
+
+    A name counts for as long as it alone says that some periods were replaced.
+    """
+    replaced, replaced_from = set(), math.inf
+    for revision, parts in reversed(revisions.items()):
+        live = {part: n for part, n in parts.items() if n < replaced_from and n not in replaced}
+        replaces = revision.partition("-")[2]
+        since = int(replaces.removeprefix(_FROM)) if replaces.startswith(_FROM) else math.inf
+        yield revision, live, since < replaced_from
+        replaced_from = min(replaced_from, since)
+        if replaces == _OWN_PERIODS:
+            replaced.update(parts.values())
+
+
 def _number(revision: str) -> int:
     return int(revision.removeprefix("revision=").partition("-")[0])

@@ -15,6 +15,7 @@ TABLE_TYPES = {
     **WAREHOUSE_TYPES,
     "dim_rating": {"kind": "string", "rating_id": "bigint", "rating_name": "string"},
     "dump_rows": RAW_TYPES,
+    "corrected_rows": RAW_TYPES | {"replaces_file": "string"},
     "dump_files": {"file_name": "string", "fetched_at": "timestamp_ntz", "csv_text": "string"},
     "listing_pages": {
         "page_id": "bigint",

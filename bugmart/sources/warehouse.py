@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import unquote
 
@@ -31,7 +33,7 @@ from bugmart.schema import (
     roles_of,
 )
 from bugmart.session import side_by_side
-from bugmart.sources.revisions import FIRST_PERIOD, RevisedTable
+from bugmart.sources.revisions import FIRST_PERIOD, READABLE_STATES, RevisedTable
 from bugmart.storage import absolute, find, make_folder
 
 CURRENT_PERIOD = 999999
@@ -40,8 +42,9 @@ HISTORY_PERIOD = (
     f" least(greatest(start_date_id, end_date_id, 0) div 100, {CURRENT_PERIOD - 1}))"
 )
 
-# Stored beside each fact: what the load that last wrote it did to it, and the file it came from.
-AUDIT_TYPES = {"action": "string", "file_name": "string"}
+# Stored beside each fact: the run that last wrote it and what that run did to it, the file that it
+# came from, and whether it took the place of an earlier fact of its bug and start.
+AUDIT_TYPES = {"run_no": "int", "action": "string", "file_name": "string", "replaced": "boolean"}
 
 # The counter that holds the greatest fact key taken over from a stored warehouse.
 INHERITED_FACTS = "inherited_facts"
@@ -69,6 +72,7 @@ class Warehouse:
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"bugmart_{digest[:16]}"
         self._generation = _last_number(spark, self.location, "generation") or 1
+        self._uncopied: DataFrame | None = None
 
     @property
     def folder(self) -> str:
@@ -86,6 +90,15 @@ class Warehouse:
         gets its Unknown member. Calling this again reopens the warehouse, or completes it after a
         failure, and changes nothing else.
         """
+        with self.creating(stored):
+            return self
+
+    @contextmanager
+    def creating(self, stored: Star | None = None) -> Iterator[None]:
+        """``create`` around a first load, so that each stored fact is written once, not twice.
+
+        The stored facts are read where they are until the block replaces facts, or ends.
+        """
         self._create_database()
         if self._catalog_is_stale():
             self._drop_tables()
@@ -97,10 +110,16 @@ class Warehouse:
         steps.append(partial(self._create_table, _FACT_FILES, self._facts.schema, by_period))
         side_by_side(self.spark, *steps)
         if is_new and stored:
-            self._facts.replace(stored.facts)
-        self.record(_CREATED, 1)
-        self._show_facts()
-        return self
+            audit = {name: F.lit(None).cast(kind) for name, kind in AUDIT_TYPES.items()}
+            self._uncopied = stored.facts.withColumns(audit)
+        else:
+            self._show_facts()
+        try:
+            yield
+            if self._uncopied is not None:
+                self.replace_facts(self._uncopied)
+        finally:
+            self._uncopied = None
 
     def drop(self) -> Warehouse:
         """Drop whichever tables exist. Their files stay behind in the old generation's folder."""
@@ -138,14 +157,24 @@ class Warehouse:
 
     def facts(self, since: int = FIRST_PERIOD) -> DataFrame:
         """The facts of the period ``since`` and later, with their audit columns."""
+        if self._uncopied is not None:
+            return self._uncopied.where(f"{HISTORY_PERIOD} >= {since}")
         return self._facts.read(since)
 
     def replace_facts(self, rows: DataFrame, since: int = FIRST_PERIOD) -> DataFrame:
-        """Put ``rows`` in the place of ``facts(since)``, all at once; return them read back."""
+        """Put ``rows`` in the place of ``facts(since)``, all at once; return what was written."""
+        if self._uncopied is not None and since > FIRST_PERIOD:
+            settled = self._uncopied.where(f"{HISTORY_PERIOD} < {since}")
+            rows, since = rows.unionByName(settled), FIRST_PERIOD
         written = self._facts.replace(rows, since)
+        self._uncopied = None
         self._show_facts()
         return written
 
+    def expire(self, readable: int = READABLE_STATES) -> list[str]:
+        """``RevisedTable.expire`` for the facts, of which each load leaves a superseded copy."""
+        return self._facts.expire(readable)
+
     def side_table(self, name: str, schema: str, period: str | None = None) -> RevisedTable:
         """A log or other bookkeeping table that lives and ends with the warehouse's tables."""
         return RevisedTable(self.spark, f"{self.folder}/{name}", schema, period)
@@ -217,20 +246,26 @@ class Warehouse:
             self.record(name, value or 0)
 
     def _show_facts(self) -> None:
-        """Point the catalog's fact table at the live partitions, in a single statement."""
-        files, folders = f"{self.database}.{_FACT_FILES}", self._facts.folders()
-        if folders:
-            partitions = " ".join(
-                re.sub("revision=(.+)/period=(.+)", r"PARTITION (revision='\1', period=\2)", folder)
-                for folder in folders
-            )
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        """Point the catalog's fact table at the live partitions, and forget the others."""
+        self.record(_CREATED, 1)
+        files, folders = f"{self.database}.{_FACT_FILES}", self._facts.folders().keys()
+        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {files}").collect()}
+        if folders - known:
+            self.spark.sql(f"ALTER TABLE {files} ADD {' '.join(_partitions(folders - known))}")
         live = sql_list(folders or [""])
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.database}.{FACT_TABLE} AS"
             f" SELECT {', '.join(FACT_TYPES)} FROM {files}"
             f" WHERE concat('revision=', revision, '/period=', period) IN ({live})"
         )
+        if known - folders:
+            # The table is external, so this leaves the files where they are.
+            self.spark.sql(f"ALTER TABLE {files} DROP {', '.join(_partitions(known - folders))}")
+
+
+def _partitions(folders: Iterable[str]) -> list[str]:
+    clause = r"PARTITION (revision='\1', period=\2)"
+    return [re.sub("revision=(.+)/period=(.+)", clause, folder) for folder in folders]
 
 
 def _last_number(spark: SparkSession, folder: str, prefix: str) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # How a step stores what it reads more than once: ``materialize``, or what ``scratch`` yields.
 Keep = Callable[[DataFrame], DataFrame]
 
+_MADE_HERE: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -71,14 +74,40 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
-def find_empty(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """The empty files that match a glob, each with its modification time in milliseconds."""
-    filesystem, path = _resolve(spark, f"{folder}/{pattern}")
-    return {
-        status.getPath().getName(): status.getModificationTime()
-        for status in filesystem.globStatus(path) or ()
-        if status.getLen() == 0 and status.isFile()
-    }
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, also the empty ones that it skips.
+
+    The list stays in the JVM, so this takes a few calls however many files there are.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def modified_millis(spark: SparkSession, location: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getFileStatus(path).getModificationTime()
+
+
+def literally(location: str) -> str:
+    """``location`` as a glob that matches only itself."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
+def note_made(location: str) -> None:
+    """Remember that this process created ``location``, which did not exist before."""
+    _MADE_HERE.add(location)
+
+
+def remove_if_made(spark: SparkSession, location: str) -> bool:
+    """Remove a folder that this process made, or one directly inside it; tell whether it did."""
+    if _MADE_HERE.isdisjoint((location, location.rpartition("/")[0])):
+        return False
+    _MADE_HERE.discard(location)
+    filesystem, path = _resolve(spark, location)
+    return filesystem.delete(path, True)
 
 
 def absolute(spark: SparkSession, location: str) -> str:

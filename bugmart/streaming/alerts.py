@@ -10,6 +10,7 @@ from bugmart.functions.text import match_form
 from bugmart.model.attributes import RESOLVED
 from bugmart.model.star import Star
 from bugmart.operators.staging import sound_rows
+from bugmart.storage import materialized
 from bugmart.streaming.sink import Sink
 
 
@@ -21,9 +22,7 @@ class ResolutionAlerts(Sink):
 
     def __init__(self, spark: SparkSession, location: str, stored: Star) -> None:
         super().__init__(spark, location)
-        self._stored = stored.latest().select(
-            "bug_id", "start_date_id", "assignee_id", "is_resolved"
-        )
+        self._stored = stored
         self._alerts = self._table(
             "alerts", "bug_id bigint, alert string, assignee_id bigint, snapshot_date date"
         )
@@ -36,16 +35,19 @@ class ResolutionAlerts(Sink):
             .groupBy("bug_id", "shows_resolved")
             .agg(F.max("snapshot_date").alias("snapshot_date"))
         )
-        raised = (
-            self._stored.join(outcomes, "bug_id")
-            .where("shows_resolved != is_resolved")
-            .where(date_key("snapshot_date") > F.col("start_date_id"))
-            .withColumn("alert", F.expr("IF(shows_resolved, 'resolved', 'reopened')"))
-        )
-        earlier = self.read()
-        self._alerts.append(
-            raised.join(earlier, ["bug_id", "alert"], "left_anti").select(*earlier.columns)
-        )
+        with materialized(outcomes) as outcomes:
+            raised = (
+                self._stored.latest(among=outcomes)
+                .select("bug_id", "start_date_id", "assignee_id", "is_resolved")
+                .join(outcomes, "bug_id")
+                .where("shows_resolved != is_resolved")
+                .where(date_key("snapshot_date") > F.col("start_date_id"))
+                .withColumn("alert", F.expr("IF(shows_resolved, 'resolved', 'reopened')"))
+            )
+            earlier = self.read()
+            self._alerts.append(
+                raised.join(earlier, ["bug_id", "alert"], "left_anti").select(*earlier.columns)
+            )
 
     def read(self) -> DataFrame:
         return self._alerts.read()

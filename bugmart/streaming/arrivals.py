@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import monday_of
 from bugmart.operators.staging import dated
-from bugmart.sources.revisions import RevisedTable
 from bugmart.storage import materialized
 from bugmart.streaming.sink import Sink
 
@@ -24,6 +23,17 @@ class ArrivalMonitor(Sink):
 
     COLUMNS = ("file_name", "fetched_at", "bug_id")
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self._counts = self._table(
+            "arrival_counts",
+            "arrival_week date, snapshot_date date, raw_rows bigint, no_id_rows bigint,"
+            " first_deliveries bigint, max_delay_days int, batch_id bigint",
+        )
+        self._first_weeks = self._table(
+            "first_deliveries", "snapshot_date date, bug_id bigint, arrival_week date", _DAY_NUMBER
+        )
+
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Row counts add up, so they carry the batch that they include and are written last.
         if not self._counts.read().where(F.col("batch_id") >= batch_id).isEmpty():
@@ -52,20 +62,6 @@ class ArrivalMonitor(Sink):
         )
         return self._first_weeks.read_periods(days)
 
-    @property
-    def _counts(self) -> RevisedTable:
-        return self._table(
-            "arrival_counts",
-            "arrival_week date, snapshot_date date, raw_rows bigint, no_id_rows bigint,"
-            " first_deliveries bigint, max_delay_days int, batch_id bigint",
-        )
-
-    @property
-    def _first_weeks(self) -> RevisedTable:
-        return self._table(
-            "first_deliveries", "snapshot_date date, bug_id bigint, arrival_week date", _DAY_NUMBER
-        )
-
 
 def _deliveries(raw: DataFrame) -> DataFrame:
     return (

@@ -70,11 +70,12 @@ class HistorySink(Sink):
 class CurrentStateSink(Sink):
     """A serving table with one row per bug, which an older snapshot never overwrites.
 
-    The row with the greatest values wins, compared in the order of ``TYPES``. The table is
-    partitioned by ranges of bug numbers, and a batch rewrites only the ranges that it touches.
+    The row with the greatest values wins, compared in the order of ``TYPES``. A batch writes
+    only its own bugs, which take precedence when the table is read. Every ``BATCHES_PER_FOLD``
+    batches the table is written out whole, so that reading stays cheap.
     """
 
-    BUG_RANGE = "int(pmod(bug_id div 1000000, 4096))"
+    BATCHES_PER_FOLD = 8
     TYPES = {
         "bug_id": "bigint",
         "snapshot_date": "date",
@@ -86,19 +87,17 @@ class CurrentStateSink(Sink):
         "summary": "string",
     }
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self._states = self._table("current_state", ddl(self.TYPES))
+
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key, *state = self.TYPES
-        touched = {number for (number,) in batch.selectExpr(self.BUG_RANGE).distinct().collect()}
-        arrived = sound_rows(batch).selectExpr(*self.TYPES)
-        candidates = self._states.read_periods(touched).union(arrived)
-        latest = greatest_row(candidates, per=[key], by=state)
-        # Without gathering the ranges, every task would write a small file into each of them.
-        gathered = latest.withColumn("_range", F.expr(self.BUG_RANGE)).hint("rebalance", "_range")
-        self._states.replace_periods(gathered.drop("_range"))
+        arrived = self._latest(sound_rows(batch).selectExpr(*self.TYPES))
+        self._states.append(arrived, self._latest, self.BATCHES_PER_FOLD)
 
     def read(self) -> DataFrame:
-        return self._states.read()
+        return self._latest(self._states.read())
 
-    @property
-    def _states(self) -> RevisedTable:
-        return self._table("current_state", ddl(self.TYPES), self.BUG_RANGE)
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        key, *state = self.TYPES
+        return greatest_row(rows, per=[key], by=state)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
+import time
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,30 +22,46 @@ from bugmart.streaming.sink import Sink
 
 logger = logging.getLogger(__name__)
 
+SWEEP_SECONDS = 3600
+
 
 class FolderLoader(Sink):
     """Consumes ``folder.watch()``. A file that is unfit is logged and skipped; the rest are loaded.
 
-    Of several files that hold a bug for one date, the last name wins whichever came first.
+    Of several files that hold a bug for one date, the last name wins whichever came first. With
+    ``readable``, each batch is followed by ``Warehouse.expire``.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: DumpFolder) -> None:
+    def __init__(
+        self, warehouse: Warehouse, folder: DumpFolder, readable: int | None = None
+    ) -> None:
         super().__init__(warehouse.spark, warehouse.folder)
         self.warehouse = warehouse.create()
         self.folder = folder
+        self._readable = readable
+        self._last_sweep = -math.inf
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The stream carries a bounded number of file names; their content is read by the tasks.
-        names = [row.file_name for row in batch.collect()]
+        names = [row.stored_name for row in batch.collect()]
         log = verdict_log(self.warehouse)
-        judged = log.read().where(F.col("batch_id") < batch_id)
-        empty = self.folder.empty_files().join(judged, "file_name", "left_anti")
         with scratch(self.spark) as keep:
-            records = self.folder.records(names, keep).unionByName(empty)
+            arrived = [self.folder.records(names, keep)] if names else []
+            # No stream shows an empty file. Finding these takes a listing of the whole folder, so
+            # it is done now and then, and when a batch can have held nothing else.
+            if not names or time.monotonic() - self._last_sweep > SWEEP_SECONDS:
+                judged = log.read().where(F.col("batch_id") < batch_id)
+                arrived.append(self.folder.empty_files().join(judged, "file_name", "left_anti"))
+                self._last_sweep = time.monotonic()
+            records = reduce(DataFrame.unionByName, arrived)
             bugs = keep(bugs_per_file(records, notation=self.folder.notation))
             verdicts = file_verdicts(bugs).withColumn("batch_id", F.lit(batch_id))
             self._load_fit_files(bugs, log.replace(verdicts, since=batch_id), keep)
 
+    def tidy_up(self) -> None:
+        if self._readable is not None:
+            self.warehouse.expire(self._readable)
+
     def read(self) -> DataFrame:
         """Every version with the file that it came from."""
         names = ("assignee_name", "status_name", "resolution_name")

@@ -27,13 +27,14 @@ class Sink(ABC):
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
+        self._tables: list[RevisedTable] = []
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume ``stream`` at an interval such as ``"1 hour"``, or else just what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.select(*self.COLUMNS)
-            .writeStream.foreachBatch(self.add_batch)
+            .writeStream.foreachBatch(self._consume)
             .option("checkpointLocation", f"{self.location}/progress")
             .trigger(**trigger)
             .start()
@@ -51,5 +52,15 @@ class Sink(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def tidy_up(self) -> None:
+        """Expire the copies that earlier batches left, so that a long run does not pile them up."""
+        for table in self._tables:
+            table.expire()
+
+    def _consume(self, batch: DataFrame, batch_id: int) -> None:
+        self.add_batch(batch, batch_id)
+        self.tidy_up()
+
     def _table(self, name: str, schema: str, period: str | None = None) -> RevisedTable:
-        return RevisedTable(self.spark, f"{self.location}/{name}", schema, period)
+        self._tables.append(RevisedTable(self.spark, f"{self.location}/{name}", schema, period))
+        return self._tables[-1]

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from bugmart.operators import dimensions, versioning
+from bugmart.operators.foreign_keys import erased_members
 from bugmart.plans.history.backlog import backlog_flow
 from bugmart.plans.history.integrity import audit_history_intervals
 from bugmart.plans.history.lifecycle import field_change_log
 from bugmart.plans.history.maintenance import compact_history, repair_history
 from bugmart.plans.ingest.staging import stage_dump_rows
-from bugmart.plans.loads.dimensions import lookup_fact_keys
 from bugmart.plans.loads.versions import scd2_apply_snapshot
 from bugmart.plans.loads.warehouse import weekly_load
-from bugmart.schema import CALENDAR, FACT_TABLE, FACT_TYPES, NAME_DIMENSIONS, NAME_KEYS
+from bugmart.schema import CALENDAR, FACT_TABLE, FACT_TYPES, NAME_DIMENSIONS
 from bugmart.sources.revisions import read_published
 from bugmart.sources.tables import read_star
+from bugmart.sources.warehouse import Warehouse
 from bugmart.storage import materialize
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
@@ -42,14 +43,13 @@ def test_a_backfill_equals_applying_the_snapshots_one_by_one(spark, awkward_dir)
 
 
 def test_one_applied_snapshot_leaves_a_complete_fact_table(spark, awkward_dir, tmp_path):
-    scd2_apply_snapshot(spark, awkward_dir, str(tmp_path), look_up=True)
-    written = read_published(spark, FACT_TABLE, str(tmp_path))
-    inserted = written.where("action = 'inserted'")
+    scd2_apply_snapshot(spark, awkward_dir, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path))
+    inserted = warehouse.facts().where("action = 'inserted'")
     new_keys = [key for (key,) in rows_of(inserted, "bug_fact_key")]
     (last_stored,) = max(rows_of(read_star(spark, awkward_dir).facts, "bug_fact_key"))
     assert len(set(new_keys)) == len(new_keys) and min(new_keys) > last_stored
-    keys = (*versioning.VERSION_KEY, *NAME_KEYS)
-    assert set(rows_of(inserted, *keys)) < set(rows_of(lookup_fact_keys(spark, awkward_dir), *keys))
+    assert erased_members(inserted, warehouse.star().tables()).isEmpty()
 
 
 def test_the_order_in_which_snapshots_are_loaded_does_not_matter(spark, awkward_dir, tmp_path):

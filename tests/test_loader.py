@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from bugmart import loader
 from bugmart.operators.staging import stage_rows
 from bugmart.plans.history.integrity import audit_history_intervals, check_foreign_keys
+from bugmart.plans.loads.publishing import load_and_publish_dashboards
 from bugmart.plans.loads.warehouse import (
     NAMED_FACT_COLUMNS,
     create_warehouse,
@@ -199,3 +201,72 @@ def test_rejected_rows_stay_in_quarantine_until_their_file_is_corrected(spark, t
         assert load(raw_row(None, "2025-10-13")) == [(None, "no_id"), (1, "too_long")]
     assert load(raw_row(1, "2025-10-06")) == [(None, "no_id")]
     assert rows_of(warehouse.facts(), "bug_id") == [(1,)]
+
+
+def test_a_first_load_writes_each_fact_once_and_later_ones_can_be_expired(spark, tmp_path):
+    stored = [fact(1, 1, 20250106, 20250112), fact(2, 1, 20250113), fact(3, 2, 20250113)]
+    star = read_star(spark, write_tables(tmp_path / "data", fact_bug=stored))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def load(day):
+        loader.load_rows(warehouse, frame(spark, "dump_rows", [raw_row(1, day)]), star)
+        files = tmp_path.glob("warehouse/*/fact_bug*/*/*/*.parquet")
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    assert load("2025-10-06") == 4
+    assert load("2025-11-10") == 4 + 3
+    assert rows_of(loader.last_run(warehouse), "start_date_id", "stored_key", "action") == [
+        (20250106, 1, "kept"),
+        (20250113, 2, "kept"),
+        (20250113, 3, "kept"),
+        (20251006, None, "closed"),
+        (20251110, None, "inserted"),
+    ]
+    assert warehouse.expire(readable=1) == []
+    assert len(list(tmp_path.glob("warehouse/*/fact_bug*/*/*/*.parquet"))) == 4
+    assert warehouse.table("fact_bug_revisions").count() == warehouse.table(FACT_TABLE).count() == 5
+
+
+def test_corrections_release_their_files_and_only_the_last_attempt_counts(spark, tmp_path):
+    warehouse, long = Warehouse(spark, str(tmp_path)), "x" * 101
+    first = [raw_row(1), raw_row(2, os=long), raw_row(3, "new", os=long), raw_row(None, "other")]
+    loader.load_rows(warehouse, frame(spark, "dump_rows", first))
+
+    def attempt(day, replaces, *rows):
+        sent = {"fetched_at": dt.datetime(2026, 1, day), "replaces_file": replaces["file_name"]}
+        return [row | sent for row in rows]
+
+    corrected = [
+        *attempt(1, first[0], raw_row(9)),
+        *attempt(2, first[0], raw_row(1, summary="Better"), raw_row(2)),
+        *attempt(1, first[2], *[raw_row(3, "2025-10-13", os=long)] * 2),
+    ]
+    for replaced in (False, True):
+        loader.load_corrections(warehouse, frame(spark, "corrected_rows", corrected))
+        facts = rows_of(warehouse.facts(), "bug_id", "summary", "replaced")
+        assert facts == [(1, "Better", True), (2, "Crash", replaced)]
+        assert rows_of(loader.quarantine(warehouse).read(), "file_name", "reason") == [
+            *[("tracker-dump-2025-10-13.csv", "too_long")] * 2,
+            ("tracker-dump-other.csv", "no_id"),
+        ]
+
+
+def test_dashboards_are_published_from_the_loaded_warehouse_or_not_at_all(spark, tmp_path):
+    rows = [raw_row(1, assigned_to="ANN ", resolution="fixed"), raw_row(2, assigned_to="Zoe")]
+    data_dir = write_tables(tmp_path / "data", dump_rows=rows, dim_user=[(4, "Ann")])
+    folders = [str(tmp_path / name) for name in ("warehouse", "reports")]
+    figures = rows_of(load_and_publish_dashboards(spark, data_dir, *folders))
+    assert {
+        ("dashboard_general_activity", "9", None, "correction_rate", 0.5, None),
+        ("dashboard_general_activity", None, None, "open_bugs", 1.0, None),
+        ("dashboard_developer_performance", "ann", 4, "avg_resolution_days", 1.0, None),
+        ("dashboard_developer_performance", "zoe", None, "resolved_bugs", None, None),
+        ("dashboard_functional_analysis", "unknown", None, "top_severities", None, "unknown"),
+    } < set(figures)
+    assert len(figures) == 2 * 6 + 2 * 4 + 6 + 6 + 2 * 4
+    assert rows_of(load_and_publish_dashboards(spark, data_dir, *folders)) == figures
+
+    (tmp_path / "data" / "dump_rows.parquet").write_text("deliberately not Parquet")
+    with pytest.raises(Exception, match="dump_rows"):
+        load_and_publish_dashboards(spark, data_dir, folders[0], str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists()

@@ -89,3 +89,20 @@ def test_many_appends_are_folded_into_one_folder(spark, tmp_path):
         table.append(spark.range(n, n + 1, numPartitions=1))
     assert ids(table.read()) == list(range(MOST_APPENDS + 2))
     assert len(table.folders()) == 2
+
+
+def test_expiring_removes_only_superseded_revisions_of_this_process(spark, tmp_path):
+    spark.range(1).selectExpr("id", "0 AS period").write.parquet(
+        str(tmp_path / "revision=000001-from-0"), partitionBy="period"
+    )
+    (tmp_path / "notes.txt").write_text("keep me")
+    table, states = RevisedTable(spark, str(tmp_path), "id bigint", period="id div 10"), []
+    for n in range(10):
+        table.replace(spark.range(10 * n, 10 * n + 20, 10), since=n)
+        states.append(table.read())
+        left = table.expire(readable=2)
+
+    assert [ids(state) for state in states[-2:]] == [[*range(0, 100, 10)], [*range(0, 110, 10)]]
+    assert left == [str(tmp_path / "revision=000001-from-0")]
+    assert len(list(tmp_path.glob("*/period=*"))) == len(table.folders()) + 1 + len(left)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -20,6 +20,7 @@ from bugmart.sources.dump_folder import DumpFolder
 from bugmart.sources.feed import dump_row_stream
 from bugmart.sources.tables import read_star, read_table
 from bugmart.sources.warehouse import Warehouse
+from bugmart.storage import materialize
 from bugmart.streaming.alerts import ResolutionAlerts
 from bugmart.streaming.arrivals import ArrivalMonitor
 from bugmart.streaming.bugs import CurrentStateSink, HistorySink
@@ -88,14 +89,45 @@ def test_current_state_is_each_bugs_greatest_row(spark, awkward_dir, feed):
     assert rows_of(sink.read()) == list(last.values())
 
 
-def test_an_upsert_rewrites_only_the_bug_ranges_in_its_batch(spark, tmp_path):
-    sink, far = CurrentStateSink(spark, str(tmp_path)), 5_000_000
-    sink.add_batch(frame(spark, "dump_rows", [raw_row(1), raw_row(2), raw_row(far)]), 0)
-    untouched = {path for path in sink.read().inputFiles() if "period=5" in path}
+def test_an_upsert_writes_only_its_own_bugs_and_old_copies_do_not_pile_up(spark, tmp_path):
+    sink, rounds = CurrentStateSink(spark, str(tmp_path)), CurrentStateSink.BATCHES_PER_FOLD + 2
+    sink.add_batch(frame(spark, "dump_rows", map(raw_row, range(100))), 0)
     rows = [raw_row(1, "2025-10-13", summary="New"), raw_row(2, "2025-09-29", summary="Old")]
-    sink.add_batch(frame(spark, "dump_rows", rows), 1)
-    assert rows_of(sink.read(), "bug_id", "summary") == [(1, "New"), (2, "Crash"), (far, "Crash")]
-    assert untouched and untouched < set(sink.read().inputFiles())
+    stored = []
+    for batch_id in range(1, rounds + 1):
+        sink.add_batch(frame(spark, "dump_rows", rows), batch_id)
+        sink.tidy_up()
+        stored.append(sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")))
+    assert rows_of(sink.read(), "bug_id", "summary")[:3] == [(0, "Crash"), (1, "New"), (2, "Crash")]
+    assert (stored[0], stored[-1]) == (102, 104)
+
+
+def test_alerts_leave_out_other_bugs_before_anything_is_shuffled(spark, awkward_dir, capsys):
+    batch = materialize(spark.range(3).toDF("bug_id"))
+    read_star(spark, awkward_dir).latest(among=batch).facts.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("partial_max_by") < plan.index("LeftSemi") < plan.index("FileScan")
+
+
+def test_the_calls_for_a_one_file_batch_do_not_grow_with_the_folder(spark, tmp_path, monkeypatch):
+    calls, gateway = [], spark.sparkContext._gateway._gateway_client
+    send = gateway.send_command
+
+    def counted(command, *arguments, **options):
+        calls.append(command.startswith("c\n"))
+        return send(command, *arguments, **options)
+
+    def cost(files):
+        texts = {f"tracker-dump-[{n}].csv": csv_text([raw_row(n)]) for n in range(files)}
+        folder = DumpFolder(spark, write_files(tmp_path, texts | {"tracker-dump-.csv": ""}))
+        calls.clear()
+        rows = folder.records(["tracker-dump-[0].csv"]).union(folder.empty_files())
+        made = sum(calls)
+        assert rows_of(rows, "bug_id") == [(None,), (0,)] and len(rows.inputFiles()) == 1
+        return made
+
+    monkeypatch.setattr(gateway, "send_command", counted)
+    assert cost(2) >= cost(200) > 0
 
 
 def test_arrivals_are_counted_by_week_and_snapshot(awkward_dir, feed):
@@ -169,7 +201,7 @@ def test_a_watched_folder_loads_each_fit_file_once_in_any_order(spark, awkward_d
         sink = FolderLoader(Warehouse(spark, str(tmp_path / "warehouse")), folder)
         sink.catch_up(folder.watch())
     assert max(rows_of(load_log(sink.warehouse).read(), "run_no")) == (2,)
-    sink.add_batch(frame(spark, "dump_files", late).select("file_name"), 1)
+    sink.add_batch(frame(spark, "dump_files", late).selectExpr("file_name AS stored_name"), 1)
 
     verdicts = {file["file_name"]: brute_force.verdict(file) for file in brute_force.dumps(files)}
     fit = [file for file in brute_force.dumps(files) if verdicts[file["file_name"]] == "ok"]

@@ -11,7 +11,7 @@ from bugmart.cli import main
 from bugmart.operators.staging import stage_rows
 from bugmart.operators.versioning import backfill
 from bugmart.plans.history.integrity import audit_history_intervals, check_foreign_keys
-from bugmart.plans.history.maintenance import repair_history
+from bugmart.plans.history.maintenance import repair_history, restore_erased_members
 from bugmart.schema import FACT_TABLE, USER, WAREHOUSE_TYPES
 from bugmart.sources.tables import read_star
 from bugmart.sources.warehouse import Warehouse
@@ -57,6 +57,12 @@ def test_a_mended_warehouse_passes_every_check_and_needs_no_more(spark, awkward_
     assert {name: rows_of(warehouse.table(name)) for name in WAREHOUSE_TYPES} == mended
 
 
+def test_restoring_erased_members_writes_a_star_without_orphans(spark, awkward_dir, tmp_path):
+    assert max(rows_of(check_foreign_keys(spark, awkward_dir), "orphan_rows")) > (0,)
+    restore_erased_members(spark, awkward_dir, str(tmp_path))
+    assert set(rows_of(check_foreign_keys(spark, str(tmp_path)), "orphan_rows")) == {(0,)}
+
+
 def test_a_mistyped_location_is_not_turned_into_a_warehouse(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["withdraw", str(tmp_path), "2025-09-01"])
