@@ -6,14 +6,17 @@ and the plan does not grow with the number of steps.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.operators.lookup import Lookup, lookup, lookup_all
-from bugmart.storage import materialize
+from bugmart.storage import Keep, materialize
 
+LINKS_PER_TASK = 500_000
 LINKS_PER_SHARD = 100_000
 STEPS_PER_WRITE = 5
 
@@ -21,28 +24,38 @@ _BOTH_WAYS = "stack(2, src, dst, true, dst, src, false) AS (node, other, leaves)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` with the smallest node of its ``component`` and that component's ``size``.
+    """The rows of ``component_labels``, each with the ``size`` of its component."""
+    labels = component_labels(materialize(_undirected(links, "src", "dst")))
+    sizes = materialize(labels.groupBy("component").agg(F.count("*").alias("size")))
+    return lookup(labels, sizes, "component", uses="size").select("node", "component", "size")
+
+
+def component_labels(links: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """Each ``node`` of a stored table of links with the smallest node of its ``component``.
 
     Direction does not matter, and a link from a node to itself just declares the node.
 
-    The graph is contracted until no link is left (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020): nodes that pick the same neighbour by a hash become one.
-    It shrinks geometrically, so even a long chain takes a logarithmic number of steps.
+    The graph is contracted (Bögeholz, Brand and Todor, "In-database connected component analysis",
+    2020): nodes that pick the same neighbour by a hash become one. It shrinks geometrically, so
+    even a long chain takes a logarithmic number of steps. Once no more than ``LINKS_PER_TASK``
+    links are left, further steps would cost more than they do, and one task finishes them.
     """
-    remaining = materialize(_undirected(links, "src", "dst"))
     merges: list[DataFrame] = []
-    while not (merges and remaining.isEmpty()):
-        merges.append(materialize(_pick_neighbours(remaining, step=len(merges))))
+    while links.count() > LINKS_PER_TASK:
+        merges.append(keep(_pick_neighbours(links, step=len(merges))))
         ends = [Lookup(merges[-1].toDF(end, f"new_{end}"), [end]) for end in ("src", "dst")]
-        renamed = lookup_all(remaining, ends).where("new_src != new_dst")
-        remaining = materialize(_undirected(renamed, "new_src", "new_dst"))
+        renamed = lookup_all(links, ends).where("new_src != new_dst")
+        links = keep(_undirected(renamed, "new_src", "new_dst"))
+    labels = keep(_least_nodes(links))
+    if not merges:
+        return labels.toDF("node", "component")
 
     # Going backwards joins each step only to the smaller one after it.
-    labels = reduce(_follow, reversed(merges))
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(labels, components, "label").drop("label")
+    for earlier in reversed(merges):
+        followed = lookup(earlier, labels.toDF("label", "final"), "label")
+        labels = keep(followed.selectExpr("node", "coalesce(final, label) AS label"))
+    least = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("n"))
+    return keep(lookup(labels, keep(least), "label", uses="n").select("node", "component"))
 
 
 def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -101,9 +114,21 @@ def _pick_neighbours(pairs: DataFrame, step: int) -> DataFrame:
     return pairs.selectExpr(_BOTH_WAYS).groupBy("node").agg(F.expr(pick).alias("label"))
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = lookup(earlier, later.toDF("label", "final"), "label")
-    return materialize(followed.selectExpr("node", "coalesce(final, label) AS label"))
+def _least_nodes(links: DataFrame) -> DataFrame:
+    """Each ``node`` of a small graph with the least one that it can reach, as its ``label``."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.array([batch["src"], batch["dst"]]) for batch in batches)
+        ends = np.hstack([np.empty((2, 0), np.int64), *parts])
+        nodes, places = np.unique(ends, return_inverse=True)
+        parents = np.arange(len(nodes))
+        while np.not_equal(*(roots := parents[places.reshape(ends.shape)])).any():
+            np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
+            while (parents != parents[parents]).any():
+                parents = parents[parents]
+        yield pa.record_batch({"node": nodes, "label": nodes[parents]})
+
+    return links.coalesce(1).mapInArrow(label, "node long, label long")
 
 
 def _routes(weighted: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:

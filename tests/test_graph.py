@@ -11,7 +11,9 @@ from bugmart.operators import graph
 from tests.comparing import rows_of
 
 
-def test_components_of_a_long_chain_a_hub_and_stray_pairs(spark):
+@pytest.mark.parametrize("per_task", [40, graph.LINKS_PER_TASK])
+def test_components_of_a_long_chain_a_hub_and_stray_pairs(spark, monkeypatch, per_task):
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", per_task)
     chance = random.Random(3)
     chain = [(n, n + 1) for n in range(-5, 2_000)]
     hub = [(9_000, n) for n in range(5_000, 6_000)] * 2
