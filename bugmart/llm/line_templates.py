@@ -51,9 +51,10 @@ STANDARD_TREE = TemplateTree()
 def recurring_templates(docs: DataFrame, tree: TemplateTree = STANDARD_TREE) -> DataFrame:
     """Each recurring ``template``, the number ``n_docs`` that have it and the ``first_doc_id``."""
     with working_storage(docs.sparkSession) as keep:
-        lines, templates = _mine(docs, tree, keep)
+        lines = keep(_placed(docs, tree))
+        templates = keep(_templates(docs, lines, tree, keep))
         spelled = templates.select("leaf", "shape", "template").distinct()
-        found = _recurring(lines, tree).join(spelled, ["leaf", "shape"])
+        found = _recurring(_shaped(lines, templates), tree).join(spelled, ["leaf", "shape"])
         return materialize(found.selectExpr("template", "n_docs", "first.id AS first_doc_id"))
 
 
@@ -83,8 +84,10 @@ def without_boilerplate(docs: DataFrame, tree: TemplateTree = STANDARD_TREE) ->
 def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each whole ``row`` beside its cleaned ``text`` and its ``dropped_lines``."""
     with working_storage(docs.sparkSession) as keep:
-        lines, _ = _mine(docs, tree, keep)
-        recurring = lookup(lines, keep(_recurring(lines, tree)), "leaf", "shape", how="inner")
+        placed = keep(_placed(docs, tree))
+        lines = _shaped(placed, keep(_templates(docs, placed, tree, keep)))
+        shapes = keep(_recurring(lines, tree))
+        recurring = lookup(lines, shapes, "leaf", "shape", how="inner", uses="n_lines")
         if tree.keep_first:
             recurring = recurring.where(F.col("doc") != F.col("first"))
         numbers = F.sort_array(F.collect_set("line_no"))
@@ -108,28 +111,27 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return (
-        lines.select("leaf", "shape", "doc")
-        .distinct()
+        lines.groupBy("leaf", "shape", "doc")
+        .count()
         .groupBy("leaf", "shape")
-        .agg(F.count("*").alias("n_docs"), F.min("doc").alias("first"))
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.sum("count").alias("n_lines"),
+            F.min("doc").alias("first"),
+        )
         .where(F.col("n_docs") >= tree.min_docs)
     )
 
 
-def _mine(docs: DataFrame, tree: TemplateTree, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """The lines that may recur, and the ``template`` of each of their wordings.
-
-    Lines travel as hashes of their ``leaf``, their ``wording`` and their template's ``shape``.
-    A leaf with too few lines cannot hold a recurring template, so its tokens are never moved.
-    """
-    placed = keep(_placed(docs, tree))
-    busy = placed.groupBy("leaf").count().where(F.col("count") >= tree.min_docs).select("leaf")
-    lines = keep(lookup(placed, keep(busy), "leaf", how="left_semi"))
-    templates = keep(_templates(keep(_wordings(docs, lines)), tree, keep))
-    return keep(lookup(lines, templates.drop("template"), "leaf", "wording")), templates
+def _shaped(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """The lines that have a template, with its hash as their ``shape``."""
+    shapes = templates.drop("template")
+    return lookup(lines, shapes, "leaf", "wording", how="inner", uses="n_lines").drop("n_lines")
 
 
 def _placed(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Every line as hashes of its ``leaf`` and of its ``wording``, which is how lines travel."""
+
     def path(tokens: Column) -> Column:
         leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth))
         hashes = F.struct(leaf.alias("leaf"), F.xxhash64(tokens).alias("wording"))
@@ -158,16 +160,22 @@ def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return holders.select(fetched).drop("line_no")
 
 
-def _templates(wordings: DataFrame, tree: TemplateTree, keep: Keep) -> DataFrame:
+def _templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree, keep: Keep) -> DataFrame:
+    """The ``template`` of each wording, in the leaves that have enough lines for one to recur."""
+    busy = keep(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_docs))
+    wordings = keep(_wordings(docs, lookup(lines, busy, "leaf", how="left_semi", uses="count")))
     cells = wordings.select("leaf", "wording", "n_lines", F.posexplode("tokens")).select(
         "leaf", "wording", "n_lines", "pos", F.xxhash64("leaf", "pos", "col").alias("cell")
     )
-    supports = keep(cells.groupBy("cell").agg(F.sum("n_lines").alias("support")))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "support")))["support"]
-    supported = lookup(cells, supports, "cell").groupBy("leaf", "wording")
+    shared = cells.groupBy("cell").agg(F.sum("n_lines").alias("support"), F.count("*").alias("n"))
+    support = F.coalesce("support", "n_lines").alias("support")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", support)))["support"]
+    supported = lookup(cells, keep(shared.where("n > 1")), "cell", uses="n")
     template = _generalised(F.col("tokens"), F.col("supports"), tree)
     return (
-        wordings.join(supported.agg(in_order.alias("supports")), ["leaf", "wording"])
+        supported.groupBy("leaf", "wording")
+        .agg(in_order.alias("supports"))
+        .join(wordings, ["leaf", "wording"])
         .select("leaf", "wording", template.alias("template"))
         .withColumn("shape", F.xxhash64("template"))
     )
