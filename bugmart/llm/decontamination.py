@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from bugmart.llm.corpus import one_per_id, working_storage
 from bugmart.llm.expressions import let, windows
-from bugmart.llm.positional_index import PositionalIndex, terms
-from bugmart.operators.lookup import lookup
+from bugmart.llm.positional_index import PositionalIndex, phrase_side_join, terms
 from bugmart.storage import materialize
 
 WINDOW_WORDS = 13
@@ -39,12 +38,13 @@ def contamination(
     with working_storage(docs.sparkSession) as keep:
         index = PositionalIndex.build(docs, keep)
         phrases = keep(_phrases(benchmark, window))
-        matches = keep(index.search(phrases, slop, keep))
+        items = phrases.select("phrase_id", "items")
+        matches = index.search(phrases, slop, keep)
+        quotations = _quotations(phrase_side_join(phrases, keep)(matches, items, "phrase_id"))
         n_hit = F.zeroifnull("n_hit").cast("long")
         return materialize(
             index.lengths()
-            .join(_hits(matches), "doc_id", "left")
-            .join(_items(matches, phrases), "doc_id", "left")
+            .join(quotations, "doc_id", "left")
             .select(
                 "doc_id",
                 "n_words",
@@ -83,19 +83,11 @@ def _phrases(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _hits(matches: DataFrame) -> DataFrame:
+def _quotations(matches: DataFrame) -> DataFrame:
     words = F.expr("IF(exact, sequence(start, start + length - 1), NULL)")
+    items = F.flatten(F.collect_set(F.expr("IF(exact, items, NULL)")))
     return matches.groupBy("doc_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list(words)))).alias("n_hit"),
+        F.sort_array(F.array_distinct(items)).alias("items"),
         F.count_if(~F.col("exact")).alias("n_near"),
     )
-
-
-def _items(matches: DataFrame, phrases: DataFrame) -> DataFrame:
-    quoted = matches.where("exact").select("doc_id", "phrase_id")
-    return (
-        lookup(quoted, phrases.select("phrase_id", "items"), "phrase_id")
-        .select("doc_id", F.explode("items").alias("item"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-    )

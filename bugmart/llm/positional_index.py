@@ -8,6 +8,7 @@ stop word is spread over all segments.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,13 @@ from bugmart.operators.lookup import lookup
 from bugmart.storage import Keep, materialize
 
 LISTS_PER_PHRASE = 3
+BROADCAST_WORDS = 1_000_000
 
 # Every ASCII character but the letters and digits.
 _WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+Attach = Callable[..., DataFrame]
+
 
 def terms(text: Column | str) -> Column:
     """The words of a text as the index holds them, with A to Z in lower case."""
@@ -63,10 +67,11 @@ class PositionalIndex:
         long lists of common words stay unread. The few starts that remain are held against the
         text, which also rules out a collision of hashes.
         """
-        anchors = keep(self._anchors(phrases, keep))
-        starts = keep(_intersected(keep(self._lists(anchors, keep)), anchors, slop, keep))
+        attach = phrase_side_join(phrases, keep)
+        anchors = keep(self._anchors(phrases, attach))
+        starts = keep(_intersected(keep(self._lists(anchors, attach)), anchors, slop, attach))
         candidates = (
-            lookup(starts, phrases.select("phrase_id", "terms"), "phrase_id")
+            attach(starts, phrases.select("phrase_id", "terms"), "phrase_id")
             .groupBy("doc_id")
             .agg(F.collect_list(F.struct("phrase_id", "terms", "starts")).alias("candidates"))
         )
@@ -78,31 +83,47 @@ class PositionalIndex:
         matches = F.inline(let(terms("text"), confirm))
         return texts.join(candidates, "doc_id").select("doc_id", matches)
 
-    def _anchors(self, phrases: DataFrame, keep: Keep) -> DataFrame:
+    def _anchors(self, phrases: DataFrame, attach: Attach) -> DataFrame:
         """The ``term`` and ``offset`` of the rarest words of each phrase that can occur at all."""
-        slots = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "word"))
-        slots = slots.select("phrase_id", "offset", F.xxhash64("word").alias("term"))
-        wanted = keep(slots.select("term").distinct())
-        counts = keep(self.postings.groupBy("term").count().join(wanted, "term", "left_semi"))
-        slot = F.struct(F.zeroifnull("count").alias("count"), "term", "offset")
+        slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms)")
+        slots = slots.selectExpr("phrase_id", "length", "pos AS offset", "xxhash64(col) AS term")
+        lengths = self.postings.groupBy("term").count()
+        counts = attach(lengths, slots.select("term").distinct(), "term", "left_semi")
+        by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
         return (
-            lookup(slots, counts, "term")
-            .groupBy("phrase_id")
-            .agg(F.slice(F.sort_array(F.collect_list(slot)), 1, LISTS_PER_PHRASE).alias("anchors"))
-            .where("anchors[0].count > 0")
+            attach(slots, counts, "term")
+            .groupBy("phrase_id", "length")
+            .agg(by_rarity.alias("known"))
+            .where(F.size("known") == F.col("length"))
+            .select("phrase_id", F.slice("known", 1, LISTS_PER_PHRASE).alias("anchors"))
         )
 
-    def _lists(self, anchors: DataFrame, keep: Keep) -> DataFrame:
+    def _lists(self, anchors: DataFrame, attach: Attach) -> DataFrame:
         """The ``positions`` of each anchor's ``term`` in each ``doc_id``."""
-        wanted = keep(anchors.select(F.explode("anchors.term").alias("term")).distinct())
+        wanted = anchors.select(F.explode("anchors.term").alias("term")).distinct()
         return (
-            lookup(self.postings, wanted, "term", how="left_semi")
+            attach(self.postings, wanted, "term")
             .groupBy("doc_id", "term")
             .agg(F.collect_list("position").alias("positions"))
         )
 
 
-def _intersected(lists: DataFrame, anchors: DataFrame, slop: int, keep: Keep) -> DataFrame:
+def phrase_side_join(phrases: DataFrame, keep: Keep) -> Attach:
+    """How to look rows up in a table that is no larger than the words of ``phrases``.
+
+    Such tables are broadcast if there are at most ``BROADCAST_WORDS``, and else salted.
+    """
+    words = phrases.agg(F.zeroifnull(F.sum(F.size("terms")))).first()[0]
+
+    def attach(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        if words <= BROADCAST_WORDS:
+            return rows.join(F.broadcast(table), on, how)
+        return lookup(rows, keep(table), on, how=how)
+
+    return attach
+
+
+def _intersected(lists: DataFrame, anchors: DataFrame, slop: int, attach: Attach) -> DataFrame:
     """Per phrase and document, the ``starts`` on which the lists of all anchors agree."""
 
     def anchor(rank: int) -> Column:
@@ -116,7 +137,7 @@ def _intersected(lists: DataFrame, anchors: DataFrame, slop: int, keep: Keep) ->
         F.collect_list(F.struct("phrase_id", "anchors")).alias("phrases")
     )
     found = (
-        lookup(lists, keep(by_rarest), "term", how="inner")
+        attach(lists, by_rarest, "term")
         .select("doc_id", "positions", F.inline("phrases"))
         .withColumn("starts", starts_by(0))
     )
