@@ -147,21 +147,24 @@ def classify(strengths: DataFrame, reject_share: float) -> DataFrame:
     padded = np.concatenate([[values.min(initial=0) - 1], values, [values.max(initial=0) + 1]])
     quantile = float(padded[rejected : rejected + 2].mean())
     opponent = quantile - math.log(ACCEPT_SCORE / (1 - ACCEPT_SCORE))
-    score = 1 / (1 + F.exp(opponent - F.col("strength")))
+    score = 1 / (1 + F.exp(opponent - _clipped_strength()))
     predicted = (score >= ACCEPT_SCORE).cast("int")
     return strengths.withColumns({"score": score, "predicted": predicted})
 
 
 def _histogram(strengths: DataFrame, *sums: Column) -> dict[str, np.ndarray]:
     """How many ``documents`` lie in each ``bin`` of strength, in ascending order."""
-    clipped = F.greatest(F.least("strength", F.lit(_WIDEST_STRENGTH)), F.lit(-_WIDEST_STRENGTH))
-    counted = strengths.groupBy(F.rint(clipped * _BINS_PER_UNIT).alias("bin")).agg(
+    counted = strengths.groupBy(F.rint(_clipped_strength() * _BINS_PER_UNIT).alias("bin")).agg(
         F.count("*").alias("documents"), *sums
     )
     bins = counted.toArrow().sort_by("bin")
     return {name: bins[name].to_numpy() for name in bins.column_names}
 
 
+def _clipped_strength() -> Column:
+    return F.greatest(F.least("strength", F.lit(_WIDEST_STRENGTH)), F.lit(-_WIDEST_STRENGTH))
+
+
 def _maximise_likelihood(differences: np.ndarray) -> np.ndarray:
     """Newton's method on the logistic loss of winner-minus-loser features, with a ridge."""
     pairs, width = differences.shape

@@ -1,7 +1,7 @@
 """Writing pages to Zstandard-compressed WARC archives, and reading such archives as a table.
 
-Tasks stream the files through Arrow's file systems, so none holds more than a few megabytes
-beside its largest record. Frames are independent, so a large archive is read by many tasks.
+Tasks stream the files through Arrow's file systems, so none holds a whole archive. Frames are
+independent, so a large archive is read by many tasks.
 """
 
 from __future__ import annotations

@@ -56,10 +56,10 @@ def test_odd_and_repeated_rows_survive_a_round_trip(documents, vocabulary, libra
 
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabulary, library):
-    half_a_character = library.encode("😀").ids[:1]
-    rows = enumerate([None, [], [-5, None, 64, 10**6], half_a_character])
+    half_emoji = library.encode("😀").ids[:1]
+    rows = enumerate([None, [], [-5, None, 64, 10**6], half_emoji])
     decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), vocabulary)
-    assert [row.text for row in decoded.collect()] == ["", "", "a", library.decode(half_a_character)]
+    assert [row.text for row in decoded.collect()] == ["", "", "a", library.decode(half_emoji)]
 
 
 def test_tokenizers_of_other_kinds_are_refused():

@@ -26,8 +26,8 @@ def numbered(start, end):
 def index_of(sets, threshold):
     """For each set of ranked tokens, the reach of each of its signatures."""
     owners = np.repeat(np.arange(len(sets)), [len(tokens) for tokens in sets])
-    index = defaultdict(dict)
-    for found in signatures(owners, np.array([t for s in sets for t in s]), np.bincount(owners), threshold):
+    index, tokens = defaultdict(dict), np.array([token for each in sets for token in each])
+    for found in signatures(owners, tokens, np.bincount(owners), threshold):
         for owner, value, reach in zip(*found):
             index[owner][value] = reach
     return index

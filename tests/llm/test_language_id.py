@@ -54,7 +54,8 @@ def test_related_languages_are_separated_within_their_family(documents, model):
 
 def test_the_order_of_the_rows_does_not_change_the_model(training, model):
     again = language_id.train(training.repartition(3), texts_per_class=30)
-    assert all(np.allclose(again.machines[match], model.machines[match]) for match in model.machines)
+    for match, weights in model.machines.items():
+        assert np.allclose(again.machines[match], weights)
 
 
 def test_odd_rows_get_a_language_unless_they_have_no_letter(documents, model):

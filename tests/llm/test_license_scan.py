@@ -66,7 +66,7 @@ def test_notices_are_found_anywhere_in_a_long_text(documents, model):
 
 
 def test_a_likely_family_without_its_template_is_only_reported(documents, model):
-    (row,) = scanned(documents(["Something about Affero General terms and the GNU Affero"]), model).values()
+    row = scanned(documents(["Something about Affero General terms and the GNU Affero"]), model)[0]
     assert (row.license, row.families, row.unconfirmed) == ("unknown", [], ["AGPL"])
 
 

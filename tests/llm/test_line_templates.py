@@ -89,7 +89,8 @@ def test_the_job_drops_every_frequent_line_and_little_else(spark, sample_dir, sa
         own = list(enumerate(lines[row.doc_id]))
         assert row.text == "\n".join(line for n, line in own if n not in row.dropped_lines)
         for n, line in own:
-            if len(holders[line]) >= 5 and len(line.split()) >= 3 and row.doc_id > min(holders[line]):
+            recurs = len(holders[line]) >= 5 and len(line.split()) >= 3
+            if recurs and row.doc_id > min(holders[line]):
                 assert n in row.dropped_lines
             if len(leaves[leaf(line)]) < 5:
                 assert n not in row.dropped_lines

@@ -67,7 +67,8 @@ def test_the_network_learns_from_either_side(side):
 
 def test_held_out_text_is_far_likelier_in_order_than_shuffled(documents, model):
     words = counting(13, 500)
-    found = scores(documents([" ".join(words), " ".join(random.Random(0).sample(words, 500))]), model)
+    shuffled = random.Random(0).sample(words, len(words))
+    found = scores(documents([" ".join(words), " ".join(shuffled)]), model)
     assert found[0].pseudo_perplexity < 3 and found[1].pseudo_perplexity > 40
 
 
@@ -75,7 +76,7 @@ def test_rare_words_count_the_same_through_the_join_as_in_the_lexicon(documents,
     # With fewer common words than classes of their own, these two differ only in their counts.
     small = masked_lm.train(corpus, epochs=0, common_words=100)
     assert len(small.lexicon.words) == 40 and small.rare_counts.count() == 1
-    seen, unseen = (row for _, row in sorted(scores(documents(["seldom", "random"]), small).items()))
+    seen, unseen = sorted(scores(documents(["seldom", "random"]), small).values())
     gain = seen.pseudo_log_likelihood - unseen.pseudo_log_likelihood
     assert gain == pytest.approx(math.log(4), abs=0.002)
     total = 400 * 60 + 5 + CLASSES
@@ -98,10 +99,11 @@ def test_an_empty_corpus_gives_a_model_that_knows_nothing(documents):
     assert scores(documents(["any words"]), model)[0].pseudo_perplexity == pytest.approx(CLASSES)
 
 
-def test_copies_from_many_tasks_are_averaged_in_a_tree(documents):
-    docs = documents([" ".join(counting(0))] * 20)
-    alone, many = masked_lm.train(docs.limit(1)), masked_lm.train(docs.coalesce(1).repartition(20))
-    assert np.allclose(alone.parameters, many.parameters, atol=1e-5)
+def test_averaging_the_copies_in_a_tree_equals_averaging_them_at_once(corpus, monkeypatch):
+    docs = corpus.repartition(5, "doc_id")
+    at_once = masked_lm.train(docs)
+    monkeypatch.setattr(masked_lm, "_FAN_IN", 2)
+    assert np.allclose(masked_lm.train(docs).parameters, at_once.parameters, atol=1e-5)
 
 
 def test_neighbours_help_on_held_out_sample_documents(spark, sample_dir):

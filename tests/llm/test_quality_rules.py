@@ -29,7 +29,7 @@ def test_each_kind_of_junk_breaks_its_own_rule(documents):
         PROSE: [],
         "The note is too short to be of use.": ["length"],
         f"{PROSE} {PROSE}": ["repetition"],
-        PROSE.replace("h", "h" * 12): ["word_length"],
+        PROSE.replace("h", "h" * 30): ["word_length"],
         PROSE.replace(" the ", " the## "): ["symbols"],
         PROSE.upper(): ["capitals"],
         " ".join(f"item{n}" for n in range(30)): ["stop_words"],

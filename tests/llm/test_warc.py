@@ -112,7 +112,8 @@ def test_the_job_resolves_revisits_of_odd_pages(spark, tmp_path, pages):
         + (("response", None) if first[html or ""] == n else ("revisit", first[html or ""]))
         for n, _, html in rows
     ]
-    assert sorted(map(tuple, jobs.warc_round_trip(spark, str(tmp_path)).collect())) == expected[::-1]
+    found = jobs.warc_round_trip(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found), reverse=True) == expected
 
 
 def test_the_job_reads_back_every_page_of_the_sample(spark, sample_dir, sample):
