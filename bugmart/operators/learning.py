@@ -63,7 +63,7 @@ def with_text_class(rows: DataFrame, label: Column, text: str, output: str) -> D
     different sizes. Every word of the training rows counts, however many there are. A tie, or a
     text without a known word, gets the most common label.
     """
-    examples = rows.withColumns({"_text": F.lower(text), "_class": label})
+    examples = rows.withColumns({"_text": F.unhex(F.md5(F.lower(text))), "_class": label})
     training = examples.where("_class IS NOT NULL")
     sizes = training.groupBy("_class").count().collect()
     classes = [value for value, _ in sorted(sizes, key=lambda row: (-row[1], row[0]))]
@@ -71,10 +71,11 @@ def with_text_class(rows: DataFrame, label: Column, text: str, output: str) -> D
     if len(classes) < 2:
         return rows.withColumn(output, F.get(labels, 0))
 
-    word = F.explode(F.array_distinct(F.regexp_extract_all("_text", F.lit(r"\p{L}+"), 0)))
+    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)))
     weights = _word_weights(training.select("_class", word.alias("word")), classes)
     scores = F.array(*(F.expr(f"round(sum(weights[{n}]), 9)") for n in range(len(classes))))
-    words = examples.select("_text").distinct().withColumn("word", word)
+    distinct = examples.select("_text", F.lower(text).alias(text)).distinct()
+    words = distinct.select("_text", word.alias("word"))
     chosen = (
         lookup(words, weights, "word", how="inner")
         .groupBy("_text")

@@ -12,6 +12,7 @@ from bugmart.operators.numbering import number_rows
 from bugmart.operators.staging import dated
 from bugmart.sources.dump_folder import is_dump
 from bugmart.sources.tables import read_spread, read_table
+from bugmart.storage import materialize
 
 
 def catalog_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +51,12 @@ def validate_dump_files(
     """
     files = read_spread(spark, data_dir, "dump_files").where(is_dump(F.col("file_name")))
     is_large = F.octet_length("csv_text") > fair_share(files, split_bytes)
-    return file_verdicts(bugs_per_file(records_from_texts(files, is_large), columns=()))
+    verdicts = materialize(_verdicts(records_from_texts(files.where(~is_large))))
+    # A scan cannot skip texts by their size, so they are read again only if some were left out.
+    if verdicts.count() == files.count():
+        return verdicts
+    return verdicts.union(_verdicts(records_from_texts(files.where(is_large), F.lit(True))))
+
+
+def _verdicts(records: DataFrame) -> DataFrame:
+    return file_verdicts(bugs_per_file(records, columns=()))

@@ -12,7 +12,6 @@ from bugmart.operators.ranking import greatest_row
 from bugmart.operators.staging import DIGEST, collapse, screen, snapshot_dates, sound_rows
 from bugmart.operators.versioning import next_known, valid_until
 from bugmart.schema import STAGED_KEY, STAGED_TYPES, STAGED_VALUES, ddl
-from bugmart.sources.revisions import RevisedTable
 from bugmart.sources.warehouse import HISTORY_PERIOD, history_period
 from bugmart.streaming.sink import Sink
 

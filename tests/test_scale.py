@@ -14,6 +14,12 @@ JOBS = all_jobs()
 REPORTS = [name for name, job in JOBS.items() if re.search("reports|lifecycle", job.__module__)]
 
 
+@pytest.fixture(autouse=True)
+def unstored_verdicts(monkeypatch):
+    """Keep the parsing of dump files in the plan that their job returns."""
+    monkeypatch.setattr("bugmart.plans.ingest.files.materialize", lambda rows: rows)
+
+
 @pytest.fixture
 def plan(spark, data_root, capsys):
     def explain(name):
@@ -41,6 +47,7 @@ def test_staging_takes_one_scan_and_one_pre_aggregated_shuffle(plan):
 def test_a_job_shuffles_only_the_staged_values_that_it_uses(plan):
     (carried,) = re.findall(r"struct\(digest, .*", plan("snapshot_profile"))
     assert ", reporter_name, " in carried and ", summary, " not in carried
+    assert "partial_max(_values" not in plan("snapshot_profile")
 
 
 @pytest.mark.parametrize("name", ["stage_dump_rows", "validate_dump_files", "lookup_fact_keys"])

@@ -27,7 +27,7 @@ from bugmart.streaming.bugs import CurrentStateSink, HistorySink
 from bugmart.streaming.folder import FolderLoader
 from bugmart.streaming.users import NewUsersSink
 from tests import brute_force
-from tests.builders import arrow_table, frame, raw_row, table_rows, write_files
+from tests.builders import arrow_table, csv_text, frame, raw_row, table_rows, write_files
 from tests.comparing import assert_same_rows, in_order, rows_of
 
 
