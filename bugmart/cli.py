@@ -84,7 +84,8 @@ def _correct(arguments: argparse.Namespace) -> None:
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
-    for folder in _existing_warehouse(arguments).expire(arguments.readable or READABLE_STATES):
+    readable = arguments.readable or READABLE_STATES
+    for folder in upkeep.expire(_existing_warehouse(arguments), readable):
         print(folder)
 
 

@@ -146,6 +146,11 @@ def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFr
     return RevisedTable(rows.sparkSession, f"{folder}/{name}", ddl(dict(rows.dtypes))).replace(rows)
 
 
+def is_published(spark: SparkSession, name: str, output_dir: str) -> bool:
+    """Whether a table has been published as ``name`` in ``output_dir``."""
+    return bool(find(spark, f"{output_dir}/{name}", "revision=*/_SUCCESS"))
+
+
 def read_published(spark: SparkSession, name: str, output_dir: str) -> DataFrame:
     """The table that was last published as ``name`` in ``output_dir``."""
     path = f"{output_dir}/{name}"

@@ -19,6 +19,7 @@ from bugmart.sources.dump_folder import DumpFolder
 from bugmart.sources.warehouse import Warehouse, history_period
 from bugmart.storage import Keep, scratch
 from bugmart.streaming.sink import Sink
+from bugmart.upkeep import expire
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ class FolderLoader(Sink):
     """Consumes ``folder.watch()``. A file that is unfit is logged and skipped; the rest are loaded.
 
     Of several files that hold a bug for one date, the last name wins whichever came first. With
-    ``readable``, each batch is followed by ``Warehouse.expire``.
+    ``readable``, each batch is followed by ``upkeep.expire``.
     """
 
     def __init__(
@@ -60,7 +61,7 @@ class FolderLoader(Sink):
 
     def tidy_up(self) -> None:
         if self._readable is not None:
-            self.warehouse.expire(self._readable)
+            expire(self.warehouse, self._readable)
 
     def read(self) -> DataFrame:
         """Every version with the file that it came from."""

@@ -6,10 +6,11 @@ import datetime
 import logging
 
 from bugmart.functions.dates import is_one_of, key_of
-from bugmart.loader import load_log
+from bugmart.loader import load_log, quarantine, verdict_log
 from bugmart.operators import versioning
 from bugmart.operators.foreign_keys import erased_members, placeholder_rows
 from bugmart.schema import DIMENSIONS
+from bugmart.sources.revisions import READABLE_STATES
 from bugmart.sources.warehouse import Warehouse, history_period
 from bugmart.storage import materialized
 
@@ -47,3 +48,9 @@ def restore_members(warehouse: Warehouse) -> None:
             if dimension.name in counts:
                 warehouse.add_members(dimension, placeholder_rows(erased, dimension))
                 logger.info("%d members of %s restored.", counts[dimension.name], dimension.table)
+
+
+def expire(warehouse: Warehouse, readable: int = READABLE_STATES) -> list[str]:
+    """``RevisedTable.expire`` for the facts, the quarantine and the logs."""
+    tables = (warehouse, quarantine(warehouse), load_log(warehouse), verdict_log(warehouse))
+    return [folder for table in tables for folder in table.expire(readable)]

@@ -50,13 +50,31 @@ def test_watch_reads_another_notation_and_encoded_names(spark, tmp_path):
     text = csv_text([raw_row(1, os="-", updated="02.09.2025")])
     folder = write_files(tmp_path / "dumps", {"tracker-dump-2025-10-06T08%3A00+1.csv": text})
     location = str(tmp_path / "warehouse")
-    options = ["--missing=-", "--date-format", "dd.MM.yyyy", "--encoded-names"]
+    options = ["--missing=-", "--date-format", "dd.MM.yyyy", "--encoded-names", "--readable=1"]
     assert main(["watch", folder, location, *options]) == 0
     assert rows_of(Warehouse(spark, location).facts(), "file_name", "os_id", "date_updated_id") == [
         ("tracker-dump-2025-10-06T08:00+1.csv", 0, 20250902)
     ]
 
 
+def test_rows_are_added_and_corrected_and_old_copies_listed(spark, tmp_path, monkeypatch, capsys):
+    location = Warehouse(spark, str(tmp_path / "warehouse")).create().location
+    sent_again = raw_row(2, replaces_file=raw_row(2)["file_name"])
+    rows = [raw_row(1), raw_row(2, os="x" * 101)]
+    write_tables(tmp_path, dump_rows=rows, corrected_rows=[sent_again])
+    for command, table in (("add", "dump_rows"), ("correct", "corrected_rows")):
+        assert main([command, str(tmp_path / f"{table}.parquet"), location]) == 0
+
+    # As for a later process, which removes nothing that this one wrote.
+    monkeypatch.setattr("bugmart.storage._MADE_HERE", set())
+    files = set(tmp_path.rglob("*.parquet"))
+    assert main(["superseded", location, "--readable=1"]) == 0
+    listed = [line.partition("generation-1/")[2] for line in capsys.readouterr().out.split()]
+    assert [path.partition("/")[0] for path in listed] == ["fact_bug_revisions", "quarantine"]
+    assert set(tmp_path.rglob("*.parquet")) == files
+    assert rows_of(Warehouse(spark, location).facts(), "bug_id") == [(1,), (2,)]
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("dump_rows", [raw_row(7)]), tmp_path / "inbox" / "rows.parquet")
