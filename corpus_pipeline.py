@@ -1,8 +1,7 @@
 """From raw documents to the tokens of a training corpus.
 
 Each stage takes the documents that the one before it kept. All but the last return them with
-their own columns. A stage's result is written as Parquet before the next begins, so a failure
-costs one stage at most.
+their own columns. A stage's result is written as Parquet before the next begins.
 """
 
 from __future__ import annotations
@@ -16,36 +15,51 @@ from bugmart.llm.decontamination import without_contaminated
 from bugmart.llm.jaccard_join import one_of_each_group
 from bugmart.llm.jobs import load_vocabulary, token_digests
 from bugmart.llm.line_templates import without_boilerplate
+from bugmart.sources.revisions import is_published, publish, read_published
 from bugmart.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or whose language cannot be told with confidence.
 
-    The languages are learned from the labels in ``lang``; without any, no document stays.
+    The languages are learned from the labels in ``lang``; without any, no document stays. Null and
+    empty texts go. Rows are judged one by one, so a repeated row stays repeated.
     """
     docs = spread(docs)
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines and the documents that had no others, and bring ``n_chars`` in line."""
+    """Drop recurring lines and the documents that had no others, and bring ``n_chars`` in line.
+
+    The document with the least id keeps such lines. Null and empty texts stay as they are, and a
+    repeated row counts once and stays repeated.
+    """
     cleaned = without_boilerplate(spread(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    Texts without words all stay. Rows without an id go, and of rows that share one, one stays.
+    """
     return one_of_each_group(spread(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth or more is quoted from the benchmark.
+
+    Texts without words all stay. Rows without an id go, and of rows that share one, one stays.
+    """
     return without_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, with digests of them and of the text that they decode to."""
+    """Each document's token ``ids``, with digests of them and of the text that they decode to.
+
+    Every row gives one row, and a null or empty text has no tokens.
+    """
     return bpe.round_trip(spread(docs), load_vocabulary()).select("doc_id", *token_digests(), "ids")
 
 
@@ -58,9 +72,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` of a data folder through all stages."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the table ``documents`` of a data folder through all stages.
+
+    With ``output_dir``, each stage's table is published there under its name, and another run
+    takes up after the last stage that finished. Otherwise they last until the application ends.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if output_dir is None:
+            docs = materialize(stage(spark, docs, sf_dir))
+        elif is_published(spark, name, output_dir):
+            docs = read_published(spark, name, output_dir)
+        else:
+            docs = publish(stage(spark, docs, sf_dir), name, output_dir)
     return docs
