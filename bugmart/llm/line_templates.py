@@ -176,7 +176,7 @@ def _templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree, keep: Keep
         supported.groupBy("leaf", "wording")
         .agg(in_order.alias("supports"))
         .join(wordings, ["leaf", "wording"])
-        .select("leaf", "wording", template.alias("template"))
+        .select("leaf", "wording", "n_lines", template.alias("template"))
         .withColumn("shape", F.xxhash64("template"))
     )
 

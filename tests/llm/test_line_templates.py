@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 
 import pytest
@@ -68,6 +69,13 @@ def test_filtering_keeps_all_columns_and_drops_only_what_it_emptied(documents):
     assert sorted(row[:2] for row in kept.collect()) == [(0, "fresh"), (2, ""), (3, None)]
 
 
+def test_a_line_in_every_document_goes_also_when_nothing_is_broadcast(documents, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    names = ["".join(letters) for letters in itertools.product("abcdefg", repeat=3)]
+    docs = documents([f"{name}\nSent by {name} from a phone\nBack to top" for name in names])
+    assert [row.text for row in sorted(dedup_lines(docs).collect())][1:] == names[1:]
+
+
 def test_an_empty_table_stays_empty(documents):
     assert dedup_lines(documents([])).collect() == []
 
