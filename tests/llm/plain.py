@@ -6,7 +6,6 @@ import hashlib
 import itertools
 import re
 from collections import Counter, defaultdict
-from fractions import Fraction
 
 # Made up for the tests: texts that tend to break tokenisers.
 ODD_TEXTS = [
@@ -64,7 +63,7 @@ def base_counts(text):
 
 def is_similar(one, other, threshold):
     shared = len(one & other)
-    return shared > 0 and shared >= Fraction(str(threshold)) * (len(one) + len(other) - shared)
+    return shared > 0 and 100 * shared >= round(100 * threshold) * (len(one) + len(other) - shared)
 
 
 def jaccard_groups(texts, threshold=0.8, width=5):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -55,5 +57,24 @@ def test_each_stage_takes_out_its_own_cases(spark, write_folder):
     assert all(row.n_tokens == len(row.ids) > 60 for row in tokens)
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, write_folder):
-    assert corpus_pipeline.run(spark, write_folder([], [])).collect() == []
+@pytest.mark.parametrize(
+    ("name", "lost"),
+    [
+        ("language_id", [0, 1, 2, 4]),
+        ("line_dedup", []),
+        ("jaccard_join", [99, None]),
+        ("decontamination", [99, None]),
+        ("bpe", []),
+    ],
+)
+def test_every_stage_copes_with_odd_rows_and_columns(spark, documents, write_folder, name, lost):
+    rows = [*enumerate(plain.ODD_TEXTS), (99, "twice"), (99, "twice"), (None, "no id")]
+    docs = documents(rows, lang=[None, "en"] * (len(rows) // 2))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_folder([], [None, "unquoted"]))
+    assert Counter([row.doc_id for row in result.collect()] + lost) == Counter(n for n, _ in rows)
+
+
+def test_an_empty_corpus_passes_and_finished_stages_are_not_repeated(spark, write_folder, tmp_path):
+    folder, output_dir = write_folder([], []), str(tmp_path / "stages")
+    assert corpus_pipeline.run(spark, folder, output_dir).collect() == []
+    assert corpus_pipeline.run(spark, write_folder([body("a")], []), output_dir).collect() == []

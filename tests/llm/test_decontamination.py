@@ -19,8 +19,9 @@ def filler(words):
     return " ".join(["filler"] * words)
 
 
-@pytest.mark.parametrize("slop", [0, 2])
-def test_search_finds_what_a_scan_of_every_position_finds(spark, documents, slop):
+@pytest.mark.parametrize(("slop", "broadcast"), [(0, 0), (2, 10**6)])
+def test_search_finds_what_a_full_scan_finds(spark, documents, monkeypatch, slop, broadcast):
+    monkeypatch.setattr("bugmart.llm.positional_index.BROADCAST_WORDS", broadcast)
     shuffler = random.Random(slop)
     texts = [shuffler.choices("abcdefg", [20, 9, 5, 3, 2, 1, 1], k=n) for n in range(60)]
     phrases = [shuffler.choices("abcdefgh", k=1 + n % 6) for n in range(90)] + [["a"] * 5]

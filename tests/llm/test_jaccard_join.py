@@ -44,7 +44,7 @@ def test_similar_sets_share_a_signature_that_admits_their_overlap(threshold, fre
         sets = [set(generator.choice(universe, n, replace=False).tolist()) for n in sizes]
         index = index_of(sets, Fraction(threshold))
         for a, b in itertools.combinations(range(len(sets)), 2):
-            if plain.is_similar(sets[a], sets[b], threshold):
+            if plain.is_similar(sets[a], sets[b], float(threshold)):
                 common = index[a].keys() & index[b].keys()
                 assert max(min(index[a][s], index[b][s]) for s in common) >= len(sets[a] & sets[b])
 
