@@ -156,8 +156,9 @@ def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda w: w.withField("tokens", _tokens(text[w["line_no"]])))
 
     fetched = F.inline(let(F.split("text", "\n"), fetch))
-    holders = docs.select(_doc(), "text").join(wanted, "doc").dropDuplicates(["doc"])
-    return holders.select(fetched).drop("line_no")
+    holders = docs.select(_doc(), "text").join(wanted, "doc")
+    # A repeated row would bring its wordings twice.
+    return holders.select(fetched).drop("line_no").distinct()
 
 
 def _templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree, keep: Keep) -> DataFrame:
