@@ -90,7 +90,7 @@ def sound_rows(raw: DataFrame) -> DataFrame:
 
 
 def narrowed(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the staged ``columns`` and fold the other staged values into a 64-bit ``digest``.
+    """Keep the staged ``columns`` and, in place of the others, a 64-bit ``digest`` of all values.
 
     Rows that differ only in a folded value still conflict. A digest is compared only with those
     of the same bug and date, so a conflict goes unseen with a chance of 2^-64 at any table size.
@@ -100,7 +100,10 @@ def narrowed(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
     folded = [name for name in STAGED_VALUES if name not in columns]
     if not folded:
         return cleaned
-    return cleaned.withColumn(DIGEST, _digest(folded)).drop(*folded)
+    # The hash skips nulls, so it must be told which of the dates is missing.
+    missing = [f"isnull({field.staged})" for field in DATE_FIELDS]
+    digest = F.expr(f"xxhash64({', '.join([*STAGED_VALUES, *missing])})")
+    return cleaned.withColumn(DIGEST, digest).drop(*folded)
 
 
 def collapse(cleaned: DataFrame, *apart: str) -> DataFrame:
@@ -109,29 +112,27 @@ def collapse(cleaned: DataFrame, *apart: str) -> DataFrame:
     ``raw_rows`` counts the rows behind it and ``sound_rows`` those without a fault. ``agree``
     says whether the sound rows are all equal, and is null if there are none. They are equal
     exactly when the least equals the greatest, so any number of copies or variants shrinks to
-    two rows in each task before the only shuffle. Rows that were ``narrowed`` are compared by a
-    digest anyway, so of those only one travels, with the least and greatest digest of all values.
+    two rows in each task before the only shuffle. Rows that were ``narrowed`` are compared by
+    their digests, so of those only one travels.
     """
     keys, values = ("bug_id", "snapshot_date", *apart), _values_in(cleaned)
-    if values == [DIGEST]:
-        # A plain number is aggregated in a hash table, whereas a struct needs a sort.
-        packed, unpacked = DIGEST, f"_least AS {DIGEST}"
-    else:
-        packed, unpacked = f"struct({', '.join(values)})", "_least.*"
-    rows = cleaned.withColumn("_values", F.expr(f"IF(fault IS NULL, {packed}, NULL)"))
-    compared = "_values"
-    if DIGEST in values and len(values) > 1:
-        compared = "_digest"
-        rows = rows.withColumn(compared, F.when(F.isnull("fault"), _digest(values)))
+    whole = [name for name in values if name != DIGEST]
+    carried = {"_whole": f"struct({', '.join(whole)})"} if whole else {}
+    if DIGEST in values:
+        carried[DIGEST] = DIGEST
+    compared = "_whole" if len(whole) == len(STAGED_VALUES) else DIGEST
+    unpacked = (name if name == DIGEST else f"_whole.{name}" for name in values)
+    if_sound = (f"IF(fault IS NULL, {value}, NULL) AS {name}" for name, value in carried.items())
     return (
-        rows.groupBy(*keys)
+        cleaned.selectExpr(*keys, *if_sound)
+        .groupBy(*keys)
         .agg(
             F.count("*").alias("raw_rows"),
-            F.count("_values").alias("sound_rows"),
-            F.min("_values").alias("_least"),
+            F.count(compared).alias("sound_rows"),
             (F.min(compared) == F.max(compared)).alias("agree"),
+            *(F.min(name).alias(name) for name in carried),
         )
-        .selectExpr(*keys, "raw_rows", "sound_rows", "agree", unpacked)
+        .selectExpr(*keys, "raw_rows", "sound_rows", "agree", *unpacked)
     )
 
 
@@ -171,12 +172,6 @@ def find_rejected(raw: DataFrame) -> DataFrame:
     return rejected_rows(raw, find_conflicts(raw))
 
 
-def _digest(columns: Sequence[str]) -> Column:
-    # The hash skips nulls, so it must be told which of the dates is missing.
-    missing = [f"isnull({field.staged})" for field in DATE_FIELDS if field.staged in columns]
-    return F.expr(f"xxhash64({', '.join([*columns, *missing])})")
-
-
 def _values_in(rows: DataFrame) -> list[str]:
     held = set(rows.columns)
     return [name for name in (DIGEST, *STAGED_VALUES) if name in held]

@@ -45,9 +45,10 @@ def test_staging_takes_one_scan_and_one_pre_aggregated_shuffle(plan):
 
 
 def test_a_job_shuffles_only_the_staged_values_that_it_uses(plan):
-    (carried,) = re.findall(r"struct\(digest, .*", plan("snapshot_profile"))
-    assert ", reporter_name, " in carried and ", summary, " not in carried
-    assert "partial_max(_values" not in plan("snapshot_profile")
+    text = plan("snapshot_profile")
+    (carried,) = re.findall(r"struct\(reporter_name, .* AS _whole", text)
+    assert ", summary, " not in carried
+    assert "partial_min(_whole" in text and "partial_max(_whole" not in text
 
 
 @pytest.mark.parametrize("name", ["stage_dump_rows", "validate_dump_files", "lookup_fact_keys"])
