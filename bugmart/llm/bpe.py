@@ -3,7 +3,7 @@
 A task lays the distinct words of its texts end to end and maps every mergeable pair to all its
 positions. The ranks that occur are then applied in ascending order, each to all its positions at
 once, and the pairs that a merge forms join the lists of later ranks. A partition is indexed
-``INDEX_BYTES`` of text at a time, which bounds memory. Nothing is shuffled.
+``index_bytes`` of text at a time; less saves memory and costs time. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ _UNASSIGNED = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
 _NO_TOKEN = -1
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Each row's ``doc_id`` and the token ``ids`` of its whole text.
 
     Rows are encoded one by one, so repeated rows and null ids pass through. A null or empty text
@@ -42,7 +42,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     becomes that token, and none is added.
     """
     tokens = text_function(
-        lambda texts: {"ids": vocabulary.encode(texts)}, "ids array<int>", INDEX_BYTES
+        lambda texts: {"ids": vocabulary.encode(texts)}, "ids array<int>", index_bytes
     )
     return docs.select("doc_id", tokens("text")["ids"].alias("ids"))
 
@@ -60,14 +60,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select("doc_id", spell("ids").alias("text"))
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, index_bytes: int = INDEX_BYTES
+) -> DataFrame:
     """The rows of ``encode`` and the text ``decoded`` from their ids, in one visit to Python."""
 
     def both_ways(texts: pa.Array) -> Fields:
         ids = vocabulary.encode(texts)
         return {"ids": ids, "decoded": vocabulary.decode(ids)}
 
-    tokens = text_function(both_ways, "ids array<int>, decoded string", INDEX_BYTES)
+    tokens = text_function(both_ways, "ids array<int>, decoded string", index_bytes)
     return docs.select("doc_id", tokens("text").alias("tokens")).select("doc_id", "tokens.*")
 
 
