@@ -18,14 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bugmart.llm.batches import (
-    Fields,
-    flat_values,
-    histograms,
-    matrix_rows,
-    text_bytes,
-    text_function,
-)
+from bugmart.llm.batches import Fields, histograms, matrix_rows, text_bytes, text_function
 from bugmart.llm.corpus import working_storage
 from bugmart.operators.lookup import lookup
 from bugmart.storage import Keep
@@ -47,6 +40,8 @@ FAMILIES = {
     "malayic": ("id", "ms"),
 }
 
+# Counting n-grams takes some fifty times the memory of the text.
+_CHUNK_BYTES = 512 * 1024
 _FEATURE_BITS = 12
 _FEATURES = 1 << _FEATURE_BITS
 _HASH_FACTOR = np.uint32(2654435761)
@@ -69,7 +64,7 @@ class LanguageModel:
 
     def prediction(self, text: Column | str) -> Column:
         """A struct of ``lang_pred`` and ``score``."""
-        return text_function(self._predict, "lang_pred string, score double")(text)
+        return text_function(self._predict, "lang_pred string, score double", _CHUNK_BYTES)(text)
 
     def _predict(self, texts: pa.Array) -> Fields:
         languages = np.full(len(texts), UNDETERMINED, object)
@@ -161,6 +156,7 @@ def _examples(docs: DataFrame, most: int, keep: Keep) -> DataFrame:
     features = text_function(
         lambda texts: {"row": matrix_rows(_letter_ngrams(texts).astype(np.float32))},
         "row array<float>",
+        _CHUNK_BYTES,
     )
     return (
         lookup(labelled, sizes, "lang", how="inner")
@@ -195,13 +191,13 @@ def _fit_machines(
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
     """Minimise the hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
-    examples = examples.sort_by([("lot", "ascending"), ("sign", "ascending")])
     signs = examples["sign"].to_pylist()
-    features = flat_values(examples["features"]).reshape(len(signs), _FEATURES)
+    features = [row.values.to_numpy() for row in examples["features"]]
+    by_lot = np.lexsort((signs, examples["lot"].to_numpy()))
     weights, duals = np.zeros(_FEATURES), np.zeros(len(signs))
     shuffler = np.random.default_rng(0)
     for _ in range(_EPOCHS):
-        for row in shuffler.permutation(len(signs)):
+        for row in shuffler.permutation(by_lot):
             # The features have unit length, so the step needs no divisor.
             shortfall = 1 - signs[row] * (features[row] @ weights)
             dual = min(max(duals[row] + shortfall, 0), _SLACK_COST)
