@@ -18,6 +18,10 @@ from bugmart.llm.line_templates import without_boilerplate
 from bugmart.sources.revisions import is_published, publish, read_published
 from bugmart.storage import materialize
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 6 * 1024 * 1024
+BPE_INDEX_BYTES = 4 * 1024 * 1024
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or whose language cannot be told with confidence.
@@ -25,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the labels in ``lang``; without any, no document stays. Null and
     empty texts go. Rows are judged one by one, so a repeated row stays repeated.
     """
-    docs = spread(docs)
+    docs = _prepared(docs)
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
@@ -35,7 +39,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The document with the least id keeps such lines. Null and empty texts stay as they are, and a
     repeated row counts once and stays repeated.
     """
-    cleaned = without_boilerplate(spread(docs))
+    cleaned = without_boilerplate(_prepared(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -44,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words all stay. Rows without an id go, and of rows that share one, one stays.
     """
-    return one_of_each_group(spread(docs))
+    return one_of_each_group(_prepared(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts without words all stay. Rows without an id go, and of rows that share one, one stays.
     """
-    return without_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return without_contaminated(_prepared(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +64,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one row, and a null or empty text has no tokens.
     """
-    return bpe.round_trip(spread(docs), load_vocabulary()).select("doc_id", *token_digests(), "ids")
+    tokens = bpe.round_trip(_prepared(docs), load_vocabulary(), BPE_INDEX_BYTES)
+    return tokens.select("doc_id", *token_digests(), "ids")
 
 
 STAGES = [
@@ -87,3 +92,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         else:
             docs = publish(stage(spark, docs, sf_dir), name, output_dir)
     return docs
+
+
+def _prepared(docs: DataFrame) -> DataFrame:
+    """``spread``, in a session that sends Python small batches unless it has been told otherwise.
+
+    The stages share their executors. Some fill the heap, and next to that Spark's default batch,
+    which is held both by the JVM and by the worker, would leave no room to spare.
+    """
+    if docs.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+    return spread(docs)
