@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bugmart.llm.corpus import one_per_id, working_storage
 from bugmart.llm.shingle_index import describe_sets, index_entries, shingle_set
-from bugmart.operators.graph import connected_components
+from bugmart.operators.graph import component_labels
 from bugmart.operators.lookup import Lookup, lookup, lookup_all
 from bugmart.storage import Keep, materialize
 
@@ -50,15 +50,16 @@ def similar_groups(
         distinct = keep(
             described.where("size > 0")
             .groupBy("digest")
-            .agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+            .agg(*(F.min(name).alias(name) for name in ("doc_id", "size")), F.count("*").alias("n"))
         )
         entries = keep(index_entries(docs, described, distinct, width, exact))
-        by_digest = distinct.select("digest", F.col("doc_id").alias("component"))
-        copies = keep(lookup(described.drop("probes"), by_digest, "digest").drop("digest"))
-        alone_or_copy = copies.withColumn("component", F.coalesce("component", "doc_id"))
-        grouped = reduce(_relabelled, _merges(docs, entries, width, exact, keep), alone_or_copy)
+        merges = _merges(docs, entries, width, exact, keep)
+        labelled = reduce(_relabelled, merges, distinct.withColumn("component", F.col("doc_id")))
+        grouped = keep(labelled.where("n > 1 OR component != doc_id").drop("doc_id", "size"))
         return materialize(
-            grouped.selectExpr("doc_id", "size AS n_shingles", "component AS component_id")
+            lookup(described, grouped, "digest").selectExpr(
+                "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
+            )
         )
 
 
@@ -87,13 +88,10 @@ def _merges(
             return merges
         is_last = pairs <= _PAIRS_PER_ENTRY * count or pairs > pairs_before / 2
         candidates = _all_pairs(entries, threshold) if is_last else _leader_pairs(entries)
-        links = keep(_verified(keep(candidates), sets, threshold))
-        if links.count():
-            merges.append(keep(connected_components(links).select("node", "component")))
-            if not is_last:
-                entries = _undecided(keep(_relabelled(entries, merges[-1])), threshold, keep)
+        merges.append(component_labels(keep(_verified(keep(candidates), sets, threshold)), keep))
         if is_last:
             return merges
+        entries = _undecided(keep(_relabelled(entries, merges[-1])), threshold, keep)
         pairs_before = pairs
 
 
@@ -124,7 +122,7 @@ def _undecided(entries: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame
         )
         .where("outsiders > 0")
     )
-    found = lookup(entries, keep(shared), "signature", how="inner")
+    found = lookup(entries, keep(shared), "signature", how="inner", uses="members")
     return keep(found.where(_is_enough("reach", "size", "smallest", threshold)))
 
 
