@@ -4,6 +4,7 @@ Equal sets are folded into one first. The others are indexed by token-combinatio
 sets that share a signature are verified on all their shingles. Two sets that are already connected
 need no verifying, which is what keeps a huge group of near copies from costing its square: its
 members are first tried against a few leaders, and only what stays apart is compared in full.
+``similar_pairs`` is for those who need the links themselves, and costs as much as there are links.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,33 @@ _PAIRS_PER_ENTRY = 8
 _TILE_ENTRIES = 500
 
 
+class Links(NamedTuple):
+    """Every link of a corpus. Documents with equal sets go by the least id among them."""
+
+    members: DataFrame  # each ``doc_id``, its ``n_shingles`` and that ``set_id``
+    pairs: DataFrame  # a ``set_id``, a greater ``other_id`` and their ``similarity``
+
+    def per_document(self) -> DataFrame:
+        """The ``members``, each with ``n_links``: how many other documents are similar to it."""
+        copies = materialize(self.members.groupBy("set_id").count())
+        both_ways = self.pairs.selectExpr(
+            "stack(2, set_id, other_id, other_id, set_id) AS (holder, set_id)"
+        )
+        reached = lookup(both_ways, copies, "set_id").selectExpr("holder AS set_id", "count")
+        totals = reached.union(copies).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+        counted = lookup(self.members, materialize(totals), "set_id")
+        return counted.select(*self.members.columns, "n_links")
+
+
+class _Index(NamedTuple):
+    """The stored tables from which both kinds of join start."""
+
+    described: DataFrame  # the rows of ``describe_sets``
+    distinct: DataFrame  # for each ``digest``, the least ``doc_id`` of the ``n`` that have it
+    entries: DataFrame  # the signatures that several of those share
+    sets: DataFrame  # the ``shingles`` of each ``doc_id`` among the entries
+
+
 def similar_groups(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -41,19 +70,10 @@ def similar_groups(
 
     No link is lost at any size. Shingles are compared by 64-bit hashes.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    exact = Fraction(threshold).limit_denominator(10_000)
-    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    exact = _as_fraction(threshold)
     with working_storage(docs.sparkSession) as keep:
-        described = keep(describe_sets(docs, width))
-        distinct = keep(
-            described.where("size > 0")
-            .groupBy("digest")
-            .agg(*(F.min(name).alias(name) for name in ("doc_id", "size")), F.count("*").alias("n"))
-        )
-        entries = keep(index_entries(docs, described, distinct, width, exact))
-        merges = _merges(docs, entries, width, exact, keep)
+        described, distinct, entries, sets = _indexed(docs, width, exact, keep)
+        merges = _merges(entries, sets, exact, keep)
         labelled = reduce(_relabelled, merges, distinct.withColumn("component", F.col("doc_id")))
         grouped = keep(labelled.where("n > 1 OR component != doc_id").drop("doc_id", "size"))
         return materialize(
@@ -71,16 +91,55 @@ def one_of_each_group(
     return one_per_id(docs).join(groups.where("doc_id != component_id"), "doc_id", "left_anti")
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
+) -> Links:
+    """All the links that ``similar_groups`` follows, for the same documents and by the same rules.
+
+    Copies are not expanded into pairs, but no link between different sets is left out. A text
+    without words is a set of its own, and an empty table gives two empty ones.
+    """
+    exact = _as_fraction(threshold)
+    with working_storage(docs.sparkSession) as keep:
+        described, distinct, entries, sets = _indexed(docs, width, exact, keep)
+        copied = keep(distinct.where("n > 1").selectExpr("digest", "doc_id AS set_id"))
+        members = lookup(described, copied, "digest").selectExpr(
+            "doc_id", "size AS n_shingles", "coalesce(set_id, doc_id) AS set_id"
+        )
+        pairs = _verified(keep(_all_pairs(entries, exact)), sets, exact).selectExpr(
+            "dst AS set_id", "src AS other_id", "similarity"
+        )
+        return Links(materialize(members), materialize(pairs))
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _indexed(docs: DataFrame, width: int, threshold: Fraction, keep: Keep) -> _Index:
+    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    described = keep(describe_sets(docs, width))
+    distinct = keep(
+        described.where("size > 0")
+        .groupBy("digest")
+        .agg(*(F.min(name).alias(name) for name in ("doc_id", "size")), F.count("*").alias("n"))
+    )
+    entries = keep(index_entries(docs, described, distinct, width, threshold))
+    entries = _undecided(entries.withColumn("component", F.col("doc_id")), threshold, keep)
+    texts = docs.join(keep(entries.select("doc_id").distinct()), "doc_id", "left_semi")
+    sets = keep(texts.select("doc_id", shingle_set("text", width).alias("shingles")))
+    return _Index(described, distinct, entries, sets)
+
+
 def _merges(
-    docs: DataFrame, entries: DataFrame, width: int, threshold: Fraction, keep: Keep
+    entries: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep
 ) -> list[DataFrame]:
     """Tables that, applied in turn, map each set's id to the least id of its component.
 
     Rounds of leaders go on while they pay. The last round verifies all pairs that are left.
     """
-    entries = _undecided(entries.withColumn("component", F.col("doc_id")), threshold, keep)
-    texts = docs.join(keep(entries.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = keep(texts.select("doc_id", shingle_set("text", width).alias("shingles")))
     merges, pairs_before = [], math.inf
     while True:
         count, pairs = entries.agg(F.count("*"), F.sum(F.col("outsiders").cast("double"))).first()
@@ -88,7 +147,8 @@ def _merges(
             return merges
         is_last = pairs <= _PAIRS_PER_ENTRY * count or pairs > pairs_before / 2
         candidates = _all_pairs(entries, threshold) if is_last else _leader_pairs(entries)
-        merges.append(component_labels(keep(_verified(keep(candidates), sets, threshold)), keep))
+        links = keep(_verified(keep(candidates), sets, threshold).select("src", "dst"))
+        merges.append(component_labels(links, keep))
         if is_last:
             return merges
         entries = _undecided(keep(_relabelled(entries, merges[-1])), threshold, keep)
@@ -173,11 +233,12 @@ def _all_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The components ``src`` and ``dst`` of the pairs that are similar."""
+    """The components ``src`` and ``dst`` of the pairs that are similar, and how similar."""
     ends = [Lookup(sets.toDF(end, f"{end}_set"), [end]) for end in ("one", "other")]
     shared = F.size(F.array_intersect("one_set", "other_set"))
-    is_similar = _is_enough(shared, F.size("one_set"), F.size("other_set"), threshold)
-    return lookup_all(pairs, ends).where(is_similar).select("src", "dst")
+    size, other_size = F.size("one_set"), F.size("other_set")
+    similar = lookup_all(pairs, ends).where(_is_enough(shared, size, other_size, threshold))
+    return similar.select("src", "dst", (shared / (size + other_size - shared)).alias("similarity"))
 
 
 def _is_enough(

@@ -101,6 +101,29 @@ def test_dense_overlaps_under_other_settings_and_without_broadcasts(documents, s
     assert found == plain.jaccard_groups(dict(enumerate(texts)), threshold=0.55, width=2)
 
 
+def test_every_link_is_listed_once_and_counted_for_each_copy(documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_ENTRIES", 3)
+    shifted = [numbered(start, start + 58) for start in range(25)]
+    texts = [*shifted, *shifted[:4] * 2, *plain.ODD_TEXTS * 2]
+    sets = [set(plain.runs_or_whole(plain.words(plain.ascii_lower(text)), 5)) for text in texts]
+    set_ids = [sets.index(each) if each else n for n, each in enumerate(sets)]
+    links = jaccard_join.similar_pairs(documents(texts))
+
+    pairs = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in itertools.combinations(sorted(set(set_ids)), 2)
+        if plain.is_similar(sets[a], sets[b], 0.8)
+    ]
+    assert (0, 6, 0.8) in pairs
+    assert sorted(map(tuple, links.pairs.collect())) == pairs
+
+    def n_links(n):
+        return sum(plain.is_similar(sets[n], other, 0.8) for other in sets[:n] + sets[n + 1 :])
+
+    counted = [(n, len(each), set_ids[n], n_links(n)) for n, each in enumerate(sets)]
+    assert sorted(map(tuple, links.per_document().collect())) == counted
+
+
 def test_one_whole_row_of_each_group_stays(documents):
     docs = documents([(3, numbered(0, 50)), (2, numbered(0, 49)), (7, ""), (8, ""), (8, "")])
     kept = jaccard_join.one_of_each_group(docs)
@@ -110,6 +133,7 @@ def test_one_whole_row_of_each_group_stays(documents):
 
 def test_an_empty_table_and_an_impossible_threshold(documents):
     assert jaccard_join.similar_groups(documents([])).collect() == []
+    assert [table.collect() for table in jaccard_join.similar_pairs(documents([]))] == [[], []]
     with pytest.raises(ValueError, match="threshold"):
         jaccard_join.similar_groups(documents([]), threshold=0)
 
