@@ -89,7 +89,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
 
     A record that fails a check has only a ``fault``: ``bad_frame``, ``bad_version``,
     ``bad_header``, ``missing_header``, ``bad_length`` or ``bad_digest``, and reading goes on with
-    the next. ``bad_dictionary``, ``not_a_frame`` and ``truncated`` end their archive.
+    the next. After ``not_a_frame`` and ``truncated`` it goes on where the next frame seems to
+    start. Only ``bad_dictionary`` ends its archive.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
     tasks = max(2 * spark.sparkContext.defaultParallelism, estimated_bytes(files) // SPLIT_BYTES)

@@ -19,6 +19,7 @@ _DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 _SKIPPABLE_MAGICS = tuple(struct.pack("<I", 0x184D2A50 + n) for n in range(16))
 _SKIPPABLE_HEADER_BYTES = 8
 _DICTIONARY_BYTES = 64 * 1024
+_SEARCH_BYTES = 64 * 1024
 
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -93,15 +94,29 @@ def _load_dictionary(stream: BinaryIO) -> zstandard.ZstdDecompressor:
 
 
 def _frames(stream: BinaryIO) -> Iterator[tuple[int, bytes | Damaged]]:
-    """Each frame with its offset. A frame whose end cannot be found is the last, as a fault."""
+    """Each frame with its offset. Bytes that form none are one fault, up to the next frame."""
     offset = stream.tell()
-    try:
-        while magic := stream.read(len(_FRAME_MAGIC)):
+    while magic := stream.read(len(_FRAME_MAGIC)):
+        try:
             frame = _rest_of_frame(stream, magic)
+        except Damaged as fault:
+            yield offset, fault
+            offset = stream.seek(_next_frame(stream, offset + 1))
+        else:
             yield offset, frame
             offset += len(frame)
-    except Damaged as fault:
-        yield offset, fault
+
+
+def _next_frame(stream: BinaryIO, start: int) -> int:
+    """The offset of the first magic number of a frame from ``start`` on, or else of the end."""
+    while True:
+        stream.seek(start)
+        window = stream.read(_SEARCH_BYTES + len(_FRAME_MAGIC))
+        if _FRAME_MAGIC in window:
+            return start + window.index(_FRAME_MAGIC)
+        if len(window) <= _SEARCH_BYTES:
+            return start + len(window)
+        start += _SEARCH_BYTES
 
 
 def _rest_of_frame(stream: BinaryIO, magic: bytes) -> bytes:

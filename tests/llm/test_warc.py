@@ -62,6 +62,18 @@ def test_damaged_records_are_named_and_do_not_hide_the_next(spark, tmp_path):
     assert rows[-2].payload == bytes(500_000)
 
 
+@pytest.mark.parametrize("split_bytes", [1, warc.SPLIT_BYTES])
+def test_reading_goes_on_behind_bytes_that_are_no_frame(spark, tmp_path, split_bytes):
+    # All damage is deliberate: holes that end around the edge of a search, and a cut-off frame.
+    cut_off = zstandard.compress(record(random.Random(0).randbytes(5_000)))[:50]
+    damages = [*(bytes(size) for size in (1, *range(65_533, 65_540), 200_000)), cut_off]
+    sound = zstandard.compress(record())
+    (tmp_path / "holes.warc.zst").write_bytes(sound.join([b"", *damages, b"?"]))
+    rows = warc.read_archives(spark, str(tmp_path), split_bytes).orderBy("offset").collect()
+    assert [row.payload for row in rows[0::2]] == [b"hello"] * (len(damages) + 1)
+    assert [row.fault for row in rows[1::2]] == [*["not_a_frame"] * 9, "truncated", "not_a_frame"]
+
+
 def test_archives_without_a_usable_start(spark, tmp_path):
     rows = read(
         spark,
