@@ -22,13 +22,18 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A local session runs its tasks in the JVM that it starts, so that is tuned for throughput.
+LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """The running session, or a new one. Without ``master``, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName("bugmart").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("bugmart")
+    if master and master.startswith("local"):
+        builder = builder.config("spark.driver.extraJavaOptions", LOCAL_JAVA_OPTIONS)
+    builder = builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
