@@ -8,6 +8,7 @@ have none of its features, can only be unknown, and end at a broadcast join.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from bugmart.llm import license_texts
 from bugmart.llm.corpus import working_storage
 from bugmart.llm.expressions import let, split_on
-from bugmart.llm.license_texts import UNKNOWN
+from bugmart.llm.license_texts import PROPRIETARY, UNKNOWN
 
 MAX_EXAMPLES = 20_000
 MIN_PROBABILITY = 0.5
@@ -46,7 +47,8 @@ class LicenseModel:
     """A calibrated classifier and the templates of its ``families``, the first being unknown.
 
     Features are the n-grams in ``vocabulary``, all of which hold one of the ``cues``. ``weights``
-    has a row for each, and ``templates`` lists for each family the word pairs of its wordings.
+    has a row for each. ``templates`` lists each family's wordings: their word ``pairs``, and the
+    ``telling`` ones among those.
     """
 
     families: list[str]
@@ -54,7 +56,7 @@ class LicenseModel:
     vocabulary: list[str]
     weights: list[list[float]]
     intercepts: list[float]
-    templates: list[list[list[int]]]
+    templates: list[list[dict[str, list[int]]]]
 
     def probabilities(self, features: Column) -> Column:
         """The chance of each family for an array of feature numbers."""
@@ -67,9 +69,14 @@ class LicenseModel:
         return _softmax(logits)
 
     def similarity(self, features: Column, family: Column) -> Column:
-        """The greatest share of the word pairs of one of a family's templates that is present."""
-        wordings = _constant(self.templates, "array<array<array<int>>>")[family]
-        shares = F.transform(wordings, lambda w: F.size(F.array_intersect(w, features)) / F.size(w))
+        """The greatest share of the word pairs of one of a family's templates that is present.
+
+        A template counts only with a telling pair: "under the terms of the" fits every licence.
+        """
+        data_type = "array<array<struct<pairs array<int>, telling array<int>>>>"
+        wordings = _constant(self.templates, data_type)[family]
+        told = F.filter(wordings, lambda w: F.arrays_overlap(w["telling"], features))["pairs"]
+        shares = F.transform(told, lambda w: F.size(F.array_intersect(w, features)) / F.size(w))
         return F.zeroifnull(F.array_max(shares))
 
 
@@ -102,7 +109,7 @@ def train(
     for wording in _featured(wordings, families, cues).where("label > 0").collect():
         if known := [numbers[ngram] for ngram in wording.ngrams if ngram in numbers]:
             pairs[wording.label].append(known)
-    return LicenseModel(families, cues, encoder.vocabulary, weights, intercepts, pairs)
+    return LicenseModel(families, cues, encoder.vocabulary, weights, intercepts, _templates(pairs))
 
 
 def find_notices(
@@ -148,20 +155,28 @@ def find_notices(
 def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """One row for each distinct ``doc_id``, null included, with what ``find_notices`` found.
 
-    ``families`` are the confirmed ones, sorted. ``license`` is the likeliest of them, the last in
-    that order on a tie, with its ``probability`` and ``similarity``. Without any, as for a null or
-    empty text, it is ``unknown`` and both are null. ``unconfirmed`` families deserve a look.
+    ``families`` are the confirmed ones, sorted. ``license`` is the one announced first, since a
+    licence goes on to name others, with that notice's ``probability`` and ``similarity``. A tie
+    between rows of one id goes to the first in ``families``. Without any, as for a null or empty
+    text, it is ``unknown`` and both are null. ``unconfirmed`` families deserve a look.
+
+    Open licences often begin with "All rights reserved", so beside another confirmed family
+    ``proprietary`` is only unconfirmed.
     """
     confirmed = F.col("confirmed")
+    withholds = (F.col("family") == PROPRIETARY).alias("withholds")
+    notice = F.struct(withholds, "paragraph", "family", "probability", "similarity")
+    granting = F.array_remove("families", PROPRIETARY)
     found = (
         find_notices(docs, model)
         .unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
-            F.max(F.when(confirmed, F.struct("probability", "family", "similarity"))).alias("best"),
+            F.min(F.when(confirmed, notice)).alias("best"),
             F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
             F.sort_array(F.collect_set("family")).alias("proposed"),
         )
+        .withColumn("families", F.when(F.size(granting) > 0, granting).otherwise(F.col("families")))
     )
     return found.select(
         "doc_id",
@@ -173,6 +188,17 @@ def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
     )
 
 
+def _templates(pairs: list[list[list[int]]]) -> list[list[dict[str, list[int]]]]:
+    """Pairs that no other family uses are telling; in a wording without any, all are."""
+    families = Counter(pair for wordings in pairs for pair in set().union(*wordings))
+
+    def template(wording: list[int]) -> dict[str, list[int]]:
+        telling = [pair for pair in wording if families[pair] == 1]
+        return {"pairs": wording, "telling": telling or wording}
+
+    return [[template(wording) for wording in wordings] for wordings in pairs]
+
+
 def _calibrated_regression(examples: DataFrame, classes: int) -> tuple[list, list]:
     """The weights of each feature and the intercepts, with the calibration folded in."""
     held_out = F.col("fold") == 0

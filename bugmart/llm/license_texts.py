@@ -6,6 +6,7 @@ import random
 import re
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 # The usual names and SPDX identifiers of each family.
 NAMES = {
@@ -14,6 +15,8 @@ NAMES = {
     "BSD": ("BSD License", "3-Clause BSD License", "BSD-3-Clause", "BSD-2-Clause"),
     "ISC": ("ISC License", "ISC Licence", "ISC"),
     "MPL": ("Mozilla Public License, version 2.0", "Mozilla Public License", "MPL-2.0"),
+    "EPL": ("Eclipse Public License 2.0", "Eclipse Public License", "EPL-2.0"),
+    "Artistic": ("Artistic License 2.0", "Artistic License", "Artistic-2.0"),
     "GPL": (
         "GNU General Public License, version 3",
         "GNU General Public License, version 2",
@@ -22,8 +25,15 @@ NAMES = {
         "GPLv3",
         "GPL-2.0-or-later",
     ),
-    "LGPL": ("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1-only", "LGPL-3.0-or-later"),
+    "LGPL": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-2.1-only",
+        "LGPL-3.0-or-later",
+    ),
     "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0-only"),
+    "GFDL": ("GNU Free Documentation License", "GNU FDL", "GFDL-1.3-or-later"),
     "CC-BY": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC-BY-3.0"),
     "CC-BY-SA": ("Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC-BY-SA-3.0"),
     "CC-BY-ND": ("Creative Commons Attribution-NoDerivatives License", "CC BY-ND 4.0", "CC BY-ND"),
@@ -89,7 +99,7 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain.",
         "This work has been dedicated to the public domain.",
     ),
-    "proprietary": (
+    PROPRIETARY: (
         "All rights reserved.",
         "Copyright the publisher. All rights reserved.",
         "All rights reserved worldwide.",

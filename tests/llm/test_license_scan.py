@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from bugmart.llm import jobs, license_scan, license_texts
 from tests.llm import plain
@@ -70,6 +71,36 @@ def test_a_likely_family_without_its_template_is_only_reported(documents, model)
     assert (row.license, row.families, row.unconfirmed) == ("unknown", [], ["AGPL"])
 
 
+def test_the_first_grant_is_the_licence_and_outweighs_reserved_rights(documents, model):
+    # Made up for the test, after the way in which licence files are laid out.
+    reserved = "Copyright 2031 Example Ltd.\nAll rights reserved.\n\n"
+    texts = [
+        reserved,
+        reserved + license_texts.NOTICES["BSD"][0],
+        "GNU GENERAL PUBLIC LICENSE\n\nLibraries are released under the GNU LGPL.",
+        "GNU Free Documentation License\n\nExamples are licensed under the GNU GPL.",
+    ]
+    found = scanned(documents(texts), model)
+    assert [(row.license, row.families, row.unconfirmed) for row in sorted(found.values())] == [
+        ("proprietary", ["proprietary"], []),
+        ("BSD", ["BSD"], ["proprietary"]),
+        ("GPL", ["GPL", "LGPL"], []),
+        ("GFDL", ["GFDL", "GPL"], []),
+    ]
+
+
+def test_words_that_fit_every_licence_confirm_none(spark, model):
+    frame = "this project is distributed under the terms of the".split()
+    pairs = [" ".join(pair) for pair in plain.runs(frame, 2)]
+
+    def similarity(ngrams):
+        features = [model.vocabulary.index(ngram) for ngram in ngrams if ngram in model.vocabulary]
+        return model.similarity(F.lit(features), F.lit(model.families.index("MIT")))
+
+    both = spark.range(1).select(similarity(pairs), similarity([*pairs, "the mit"]))
+    assert tuple(both.first()) == (0, 1)
+
+
 def test_odd_repeated_and_absent_rows(documents, model):
     notice = "Released under the MIT License."
     rows = [*enumerate(plain.ODD_TEXTS), (98, notice), (99, notice), (99, notice), (None, notice)]
