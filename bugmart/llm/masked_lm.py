@@ -33,6 +33,7 @@ from bugmart.llm.batches import (
     text_function,
 )
 from bugmart.llm.window_network import CLASSES, INPUTS, SIDE_WORDS, WindowNetwork
+from bugmart.operators.lookup import lookup
 from bugmart.storage import materialize
 
 MASKED_SHARE = 0.15
@@ -128,9 +129,10 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
         .select("doc_id", "scores.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
+    # A word that was rare in training can be everywhere in the documents that are scored.
+    rare_words = scored.select("row", F.explode("rare_words").alias("word"))
     rare_parts = (
-        scored.select("row", F.explode("rare_words").alias("word"))
-        .join(model.rare_counts, "word")
+        lookup(rare_words, model.rare_counts, "word", how="inner")
         .groupBy("row")
         .agg(F.sum(F.log("n")).alias("rare_part"))
     )
