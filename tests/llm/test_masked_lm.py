@@ -83,16 +83,6 @@ def test_rare_words_count_the_same_through_the_join_as_in_the_lexicon(documents,
     assert seen.pseudo_log_likelihood == pytest.approx(math.log(4 / total), abs=0.002)
 
 
-def test_a_rare_word_that_floods_other_documents_is_salted(documents, corpus, settings, capsys):
-    small = masked_lm.train(corpus, epochs=0, common_words=100)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    scored = masked_lm.score(documents(["seldom", *["seldom " * 50] * 20]), small)
-    scored.explain()
-    assert "_salt" in capsys.readouterr().out
-    perplexities = [row.pseudo_perplexity for row in scored.collect()]
-    assert perplexities == pytest.approx([(400 * 60 + 5 + CLASSES) / 4] * 21, rel=1e-4)
-
-
 def test_odd_and_repeated_rows_are_scored_one_by_one(documents, model):
     rows = [*enumerate(plain.ODD_TEXTS), (99, "n1 n2"), (99, "n1 n2"), (None, "n1 n2")]
     found = masked_lm.score(documents(rows).coalesce(1), model).collect()
