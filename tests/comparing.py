@@ -9,13 +9,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from bugmart.sources.tables import TABLE_TYPES
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
     "DOUBLE": "double",
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
     "BOOLEAN": "boolean",
     "DATE": "date",
     "TIMESTAMP": "timestamp_ntz",
@@ -25,11 +24,9 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in TABLE_TYPES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
