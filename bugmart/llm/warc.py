@@ -87,10 +87,10 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     ``headers`` has names in lower case. ``payload`` is the block without any HTTP header, and
     ``payload_digest`` its SHA-1 as computed here; a revisit has neither. An empty file has no row.
 
-    A record that fails a check has only a ``fault``: ``bad_frame``, ``bad_version``,
-    ``bad_header``, ``missing_header``, ``bad_length`` or ``bad_digest``, and reading goes on with
-    the next. After ``not_a_frame`` and ``truncated`` it goes on where the next frame seems to
-    start. Only ``bad_dictionary`` ends its archive.
+    A record that fails a check has only a ``fault``: ``not_a_frame``, ``truncated``,
+    ``bad_frame``, ``bad_version``, ``bad_header``, ``missing_header``, ``bad_length`` or
+    ``bad_digest``. Reading goes on where the next frame seems to start, even if that is within
+    the bytes that the faulty one claims. Only ``bad_dictionary`` ends its archive.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
     tasks = max(2 * spark.sparkContext.defaultParallelism, estimated_bytes(files) // SPLIT_BYTES)

@@ -59,8 +59,8 @@ def start_archive(stream: BinaryIO, samples: Sequence[bytes]) -> zstandard.ZstdC
 def split_points(stream: BinaryIO, split_bytes: int) -> list[int]:
     """Offsets of frames about ``split_bytes`` apart, from 0 on, found without decoding any."""
     points = [0]
-    for offset, _ in _frames(stream):
-        if offset - points[-1] >= split_bytes:
+    for offset, frame in _frames(stream):
+        if offset - points[-1] >= split_bytes and not isinstance(frame, Damaged):
             points.append(offset)
     return points
 
@@ -80,7 +80,11 @@ def read_records(stream: BinaryIO, start: int, end: int) -> Iterator[dict]:
         if isinstance(frame, Damaged):
             yield {"offset": offset, "fault": str(frame)}
         elif frame.startswith(_FRAME_MAGIC):
-            yield {"offset": offset, **_decode(frame, decompressor)}
+            record = _decode(frame, decompressor)
+            if "fault" in record:
+                # A frame that has lost bytes seems to reach into the sound ones behind it.
+                stream.seek(min(_next_frame(stream, offset + 1), offset + len(frame)))
+            yield {"offset": offset, **record}
 
 
 def _load_dictionary(stream: BinaryIO) -> zstandard.ZstdDecompressor:
@@ -94,17 +98,18 @@ def _load_dictionary(stream: BinaryIO) -> zstandard.ZstdDecompressor:
 
 
 def _frames(stream: BinaryIO) -> Iterator[tuple[int, bytes | Damaged]]:
-    """Each frame with its offset. Bytes that form none are one fault, up to the next frame."""
-    offset = stream.tell()
+    """Each frame with its offset. Bytes that form none are one fault, up to the next frame.
+
+    The caller may move the stream between two frames.
+    """
     while magic := stream.read(len(_FRAME_MAGIC)):
+        offset = stream.tell() - len(magic)
         try:
             frame = _rest_of_frame(stream, magic)
         except Damaged as fault:
-            yield offset, fault
-            offset = stream.seek(_next_frame(stream, offset + 1))
-        else:
-            yield offset, frame
-            offset += len(frame)
+            frame = fault
+            stream.seek(_next_frame(stream, offset + 1))
+        yield offset, frame
 
 
 def _next_frame(stream: BinaryIO, start: int) -> int:

@@ -74,6 +74,20 @@ def test_reading_goes_on_behind_bytes_that_are_no_frame(spark, tmp_path, split_b
     assert [row.fault for row in rows[1::2]] == [*["not_a_frame"] * 9, "truncated", "not_a_frame"]
 
 
+@pytest.mark.parametrize("split_bytes", [1, warc.SPLIT_BYTES])
+def test_a_cut_off_frame_does_not_swallow_the_records_behind_it(spark, tmp_path, split_bytes):
+    # The damage is deliberate: each cut frame claims bytes that belong to the frames behind it.
+    large = record(random.Random(0).randbytes(5_000))
+    checked = zstandard.ZstdCompressor(write_checksum=True).compress(large)
+    cuts = [checked[:50], checked[:-2], zstandard.compress(large)[:500]]
+    payloads = [b"%d" % n for n in range(100)]
+    sound = b"".join(zstandard.compress(record(payload)) for payload in payloads)
+    (tmp_path / "cut.warc.zst").write_bytes(b"".join(cut + sound for cut in cuts))
+    rows = warc.read_archives(spark, str(tmp_path), split_bytes).orderBy("offset").collect()
+    assert [row.payload for row in rows] == [None, *payloads] * len(cuts)
+    assert all((row.fault is None) != (row.payload is None) for row in rows)
+
+
 def test_archives_without_a_usable_start(spark, tmp_path):
     rows = read(
         spark,
