@@ -3,7 +3,8 @@
 A tree of fixed depth sends every line to a leaf by its number of tokens and its leading tokens.
 Within a leaf, tokens that vary from line to line become wildcards. A sequential parser finds them
 by comparing each line with those before it; here they follow from counts per leaf and position,
-which can be added up in parts and do not depend on the order of the lines.
+which can be added up in parts and do not depend on the order of the lines. The same counts lead a
+rare line to the frequent one that it resembles, whose template it then shares.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = STANDARD_TREE) ->
     """Each recurring ``template``, the number ``n_docs`` that have it and the ``first_doc_id``."""
     with working_storage(docs.sparkSession) as keep:
         lines = keep(_placed(docs, tree))
-        templates = keep(_templates(docs, lines, tree, keep))
+        templates = _templates(docs, lines, tree, keep)
         spelled = templates.select("leaf", "shape", "template").distinct()
         found = _recurring(_shaped(lines, templates), tree).join(spelled, ["leaf", "shape"])
         return materialize(found.selectExpr("template", "n_docs", "first.id AS first_doc_id"))
@@ -85,7 +86,7 @@ def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each whole ``row`` beside its cleaned ``text`` and its ``dropped_lines``."""
     with working_storage(docs.sparkSession) as keep:
         placed = keep(_placed(docs, tree))
-        lines = _shaped(placed, keep(_templates(docs, placed, tree, keep)))
+        lines = _shaped(placed, _templates(docs, placed, tree, keep))
         shapes = keep(_recurring(lines, tree))
         recurring = lookup(lines, shapes, "leaf", "shape", how="inner", uses="n_lines")
         if tree.keep_first:
@@ -165,31 +166,71 @@ def _templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree, keep: Keep
     """The ``template`` of each wording, in the leaves that have enough lines for one to recur."""
     busy = keep(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_docs))
     wordings = keep(_wordings(docs, lookup(lines, busy, "leaf", how="left_semi", uses="count")))
+    own = keep(
+        _with_cell_counts(wordings, tree, keep).select(
+            "leaf",
+            "wording",
+            "n_lines",
+            _generalised(F.col("tokens"), F.col("supports"), tree).alias("template"),
+            _resembled(F.col("tokens"), F.col("votes"), tree).alias("model"),
+        )
+    )
+    models = own.where(_is_frequent(tree)).selectExpr("leaf", "wording AS model", "template")
+    variants = lookup(own.where(F.isnotnull("model")).drop("template"), models, "leaf", "model")
+    merged = own.where(F.isnull("model")).unionByName(keep(variants)).drop("model")
+    return merged.withColumn("shape", F.xxhash64("template"))
+
+
+def _with_cell_counts(wordings: DataFrame, tree: TemplateTree, keep: Keep) -> DataFrame:
+    """Add what the leaf knows about each cell of a wording, that is each token in its place.
+
+    ``supports`` says how many lines have the cell. Each cell of a rare wording also ``votes`` for
+    the most frequent wording that has it, if any is frequent.
+    """
     cells = wordings.select("leaf", "wording", "n_lines", F.posexplode("tokens")).select(
         "leaf", "wording", "n_lines", "pos", F.xxhash64("leaf", "pos", "col").alias("cell")
     )
-    shared = cells.groupBy("cell").agg(F.sum("n_lines").alias("support"), F.count("*").alias("n"))
+    # The hash adds less than half a line, so it only breaks ties.
+    standing = F.when(_is_frequent(tree), F.col("n_lines") + F.col("wording") / 2.0**65)
+    shared = cells.groupBy("cell").agg(
+        F.sum("n_lines").alias("support"),
+        F.max_by("wording", standing).alias("vote"),
+        F.count("*").alias("n"),
+    )
     support = F.coalesce("support", "n_lines").alias("support")
-    in_order = F.sort_array(F.collect_list(F.struct("pos", support)))["support"]
-    supported = lookup(cells, keep(shared.where("n > 1")), "cell", uses="n")
-    template = _generalised(F.col("tokens"), F.col("supports"), tree)
+    supports = F.sort_array(F.collect_list(F.struct("pos", support)))["support"]
+    votes = F.sort_array(F.collect_list(F.when(~_is_frequent(tree), F.col("vote"))))
     return (
-        supported.groupBy("leaf", "wording")
-        .agg(in_order.alias("supports"))
+        lookup(cells, keep(shared.where("n > 1")), "cell", uses="n")
+        .groupBy("leaf", "wording")
+        .agg(supports.alias("supports"), votes.alias("votes"))
         .join(wordings, ["leaf", "wording"])
-        .select("leaf", "wording", "n_lines", template.alias("template"))
-        .withColumn("shape", F.xxhash64("template"))
     )
 
 
+def _is_frequent(tree: TemplateTree) -> Column:
+    return F.col("n_lines") >= tree.min_docs
+
+
+def _core_size(tokens: Column, tree: TemplateTree) -> Column:
+    """How many tokens a line must have in common with its template."""
+    by_share = F.ceil(F.size(tokens) * tree.similarity).cast("int")
+    return F.greatest(by_share, F.lit(tree.min_constants))
+
+
+def _resembled(tokens: Column, votes: Column, tree: TemplateTree) -> Column:
+    """The wording that a whole core of a line votes for, or null. ``votes`` is sorted."""
+    last = _core_size(tokens, tree) - 1
+    return F.get(F.filter(votes, lambda vote, at: vote == F.get(votes, at + last)), 0)
+
+
 def _generalised(tokens: Column, supports: Column, tree: TemplateTree) -> Column:
     """A line with wildcards for the tokens that clearly fewer lines share than share its core.
 
-    ``supports`` says how many lines of the leaf have each token in the same place. The core is the
-    best supported tokens, as many as must stay.
+    The core is the best supported tokens, as many as must stay.
     """
-    core = F.greatest(F.ceil(F.size(tokens) * tree.similarity), F.lit(tree.min_constants))
-    core_support = F.array_min(F.slice(F.sort_array(supports, asc=False), 1, core.cast("int")))
+    best = F.slice(F.sort_array(supports, asc=False), 1, _core_size(tokens, tree))
+    core_support = F.array_min(best)
 
     def spell(least: Column) -> Column:
         return F.zip_with(tokens, supports, lambda t, n: F.when(n >= least, t).otherwise(WILDCARD))

@@ -53,6 +53,24 @@ def test_prose_short_lines_and_tables_stay_and_the_first_document_keeps_all(foru
         assert row[1:] == (f"{BODIES[n]}\n\nThe end\n{n} {n * n} {n + 7}", 6, 2, [0, 5])
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_rare_variants_of_a_frequent_line_share_its_template(documents, settings, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
+    lines = [
+        "Share this page with all your friends and family today",
+        "Share this offer by mail to win one free month",
+    ]
+    variants = [
+        "Share this post with all your friends and family today",
+        "Share this page with all your dear old school mates",
+        "Share this offer by phone to win one free month",
+    ]
+    half_alike = "Share this page with all who asked about our trip"
+    docs = documents([*lines * 20, *variants, half_alike])
+    staying = [row.text for row in sorted(dedup_lines(docs).collect()) if row.text]
+    assert staying == [*lines, half_alike]
+
+
 def test_documents_are_counted_rather_than_lines_or_repeated_rows(documents):
     line = "only two documents have this"
     rows = [*enumerate(plain.ODD_TEXTS), (50, f"{line}\n" * 9), *[(51, line)] * 4]
