@@ -38,9 +38,9 @@ def contamination(
     with working_storage(docs.sparkSession) as keep:
         index = PositionalIndex.build(docs, keep)
         phrases = keep(_phrases(benchmark, window))
-        items = phrases.select("phrase_id", "items")
         matches = index.search(phrases, slop, keep)
-        quotations = _quotations(phrase_side_join(phrases, keep)(matches, items, "phrase_id"))
+        attach = phrase_side_join(phrases, "items", keep)
+        quotations = _quotations(attach(matches, phrases.select("phrase_id", "items"), "phrase_id"))
         n_hit = F.zeroifnull("n_hit").cast("long")
         return materialize(
             index.lengths()

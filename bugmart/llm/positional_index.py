@@ -20,7 +20,7 @@ from bugmart.operators.lookup import lookup
 from bugmart.storage import Keep, materialize
 
 LISTS_PER_PHRASE = 3
-BROADCAST_WORDS = 1_000_000
+BROADCAST_VALUES = 1_000_000
 
 # Every ASCII character but the letters and digits.
 _WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -67,7 +67,7 @@ class PositionalIndex:
         long lists of common words stay unread. The few starts that remain are held against the
         text, which also rules out a collision of hashes.
         """
-        attach = phrase_side_join(phrases, keep)
+        attach = phrase_side_join(phrases, "terms", keep)
         anchors = keep(self._anchors(phrases, attach))
         starts = keep(_intersected(keep(self._lists(anchors, attach)), anchors, slop, attach))
         candidates = (
@@ -108,15 +108,16 @@ class PositionalIndex:
         )
 
 
-def phrase_side_join(phrases: DataFrame, keep: Keep) -> Attach:
-    """How to look rows up in a table that is no larger than the words of ``phrases``.
+def phrase_side_join(phrases: DataFrame, arrays: str, keep: Keep) -> Attach:
+    """How to look rows up in a table that is no larger than the column ``arrays`` of ``phrases``.
 
-    Such tables are broadcast if there are at most ``BROADCAST_WORDS``, and else salted.
+    Such tables are broadcast if it holds at most ``BROADCAST_VALUES``, an empty array counting as
+    one, and else salted.
     """
-    words = phrases.agg(F.zeroifnull(F.sum(F.size("terms")))).first()[0]
+    values = phrases.agg(F.zeroifnull(F.sum(F.greatest(F.size(arrays), F.lit(1))))).first()[0]
 
     def attach(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
-        if words <= BROADCAST_WORDS:
+        if values <= BROADCAST_VALUES:
             return rows.join(F.broadcast(table), on, how)
         return lookup(rows, keep(table), on, how=how)
 

@@ -8,7 +8,8 @@ import pytest
 
 from bugmart.llm import jobs
 from bugmart.llm.decontamination import contamination, without_contaminated
-from bugmart.llm.positional_index import PositionalIndex
+from bugmart.llm.positional_index import PositionalIndex, phrase_side_join
+from bugmart.storage import materialize
 from tests.llm import plain
 
 ITEMS = "item_id long, text string"
@@ -21,7 +22,7 @@ def filler(words):
 
 @pytest.mark.parametrize(("slop", "broadcast"), [(0, 0), (2, 10**6)])
 def test_search_finds_what_a_full_scan_finds(spark, documents, monkeypatch, slop, broadcast):
-    monkeypatch.setattr("bugmart.llm.positional_index.BROADCAST_WORDS", broadcast)
+    monkeypatch.setattr("bugmart.llm.positional_index.BROADCAST_VALUES", broadcast)
     shuffler = random.Random(slop)
     texts = [shuffler.choices("abcdefg", [20, 9, 5, 3, 2, 1, 1], k=n) for n in range(60)]
     phrases = [shuffler.choices("abcdefgh", k=1 + n % 6) for n in range(90)] + [["a"] * 5]
@@ -38,6 +39,19 @@ def test_search_finds_what_a_full_scan_finds(spark, documents, monkeypatch, slop
     assert sorted(map(tuple, index.search(wanted, slop).collect())) == expected
 
 
+@pytest.mark.parametrize(("arrays", "is_broadcast"), [("terms", True), ("items", False)])
+def test_the_many_items_of_a_short_phrase_are_not_broadcast(
+    spark, monkeypatch, settings, capsys, arrays, is_broadcast
+):
+    monkeypatch.setattr("bugmart.llm.positional_index.BROADCAST_VALUES", 100)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    matches = spark.range(1).toDF("phrase_id")
+    phrases = matches.selectExpr("*", "array('word') AS terms", "sequence(0, 100) AS items")
+    attach = phrase_side_join(phrases, arrays, materialize)
+    attach(matches, phrases.select("phrase_id", arrays), "phrase_id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_odd_documents_and_items(spark, documents):
     items = [(9, QUESTION), (10, QUESTION), (10, QUESTION), (None, "nameless item"), (1, None)]
     items += [(2, "?!"), (3, "école"), (4, "École"), (5, "again " * 20), (6, "k"), (7, "w7000 w0")]
