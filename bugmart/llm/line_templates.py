@@ -33,7 +33,8 @@ class TemplateTree:
 
     Lines of one template agree in their first ``depth`` tokens. Wildcards leave at least the share
     ``similarity`` of a line, and at least ``min_constants`` tokens. A template recurs if
-    ``min_docs`` documents have it. Lines of fewer than ``min_tokens`` recur by chance, and stay.
+    ``min_docs`` documents have it. A line of fewer than ``min_tokens`` has no room for a wildcard,
+    so its exact wording is its template. Blank lines have none, and stay.
     With ``keep_first``, the document with the least id keeps its lines of a template, so that no
     text vanishes from the corpus just because it was copied.
     """
@@ -134,17 +135,18 @@ def _placed(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Every line as hashes of its ``leaf`` and of its ``wording``, which is how lines travel."""
 
     def path(tokens: Column) -> Column:
-        leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth))
+        leading = F.when(_is_short(tokens, tree), tokens).otherwise(F.slice(tokens, 1, tree.depth))
+        leaf = F.xxhash64(F.size(tokens), leading)
         hashes = F.struct(leaf.alias("leaf"), F.xxhash64(tokens).alias("wording"))
-        return F.when(F.size(tokens) >= tree.min_tokens, F.array(hashes))
+        return F.when(F.size(tokens) > 0, F.array(hashes))
 
     lines = docs.select(_doc(), "text").select(
         "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    return lines.select("doc", "line_no", F.inline(let(_tokens(F.col("line")), path)))
+    return lines.select("doc", "line_no", F.inline(let(_tokens(F.col("line"), tree), path)))
 
 
-def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _wordings(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``tokens`` of each distinct wording, fetched from one of its ``n_lines`` lines."""
     wanted = (
         lines.groupBy("leaf", "wording")
@@ -154,7 +156,9 @@ def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
     def fetch(text: Column) -> Column:
-        return F.transform("wanted", lambda w: w.withField("tokens", _tokens(text[w["line_no"]])))
+        return F.transform(
+            "wanted", lambda w: w.withField("tokens", _tokens(text[w["line_no"]], tree))
+        )
 
     fetched = F.inline(let(F.split("text", "\n"), fetch))
     holders = docs.select(_doc(), "text").join(wanted, "doc")
@@ -165,7 +169,8 @@ def _wordings(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def _templates(docs: DataFrame, lines: DataFrame, tree: TemplateTree, keep: Keep) -> DataFrame:
     """The ``template`` of each wording, in the leaves that have enough lines for one to recur."""
     busy = keep(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_docs))
-    wordings = keep(_wordings(docs, lookup(lines, busy, "leaf", how="left_semi", uses="count")))
+    candidates = lookup(lines, busy, "leaf", how="left_semi", uses="count")
+    wordings = keep(_wordings(docs, candidates, tree))
     own = keep(
         _with_cell_counts(wordings, tree, keep).select(
             "leaf",
@@ -212,6 +217,10 @@ def _is_frequent(tree: TemplateTree) -> Column:
     return F.col("n_lines") >= tree.min_docs
 
 
+def _is_short(tokens: Column, tree: TemplateTree) -> Column:
+    return F.size(tokens) < tree.min_tokens
+
+
 def _core_size(tokens: Column, tree: TemplateTree) -> Column:
     """How many tokens a line must have in common with its template."""
     by_share = F.ceil(F.size(tokens) * tree.similarity).cast("int")
@@ -238,13 +247,14 @@ def _generalised(tokens: Column, supports: Column, tree: TemplateTree) -> Column
     return F.concat_ws(" ", let(core_support * _CONSTANT_SHARE, spell))
 
 
-def _tokens(line: Column) -> Column:
-    """A line's tokens with the variable ones masked, unless they are most of it, as in a table."""
+def _tokens(line: Column, tree: TemplateTree) -> Column:
+    """A line's tokens with the variable ones masked, unless it is short or they are most of it."""
 
     def masked(tokens: Column) -> Column:
         hidden = F.transform(tokens, lambda t: F.when(t.rlike(_VARIABLE), WILDCARD).otherwise(t))
         if_readable = let(hidden, lambda bound: F.when(_half_stays(bound), bound))
-        return F.coalesce(F.when(line.rlike(_VARIABLE), if_readable), tokens)
+        has_fields = ~_is_short(tokens, tree) & line.rlike(_VARIABLE)
+        return F.coalesce(F.when(has_fields, if_readable), tokens)
 
     return let(split_on(line), masked)
 

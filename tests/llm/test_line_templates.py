@@ -43,14 +43,22 @@ def test_variable_fields_become_wildcards(forum):
     assert sorted(map(tuple, recurring_templates(forum).collect())) == [
         ("Page <*> of <*> write to <*> for help", 6, 0),
         ("Posted by <*> in the garden forum", 6, 0),
+        ("The end", 6, 0),
     ]
 
 
-def test_prose_short_lines_and_tables_stay_and_the_first_document_keeps_all(forum):
+def test_prose_blank_lines_and_tables_stay_and_the_first_document_keeps_all(forum):
     first, *others = sorted(dedup_lines(forum).collect())
     assert (first.text, first.n_dropped) == (forum.first().text, 0)
     for n, row in enumerate(others, start=1):
-        assert row[1:] == (f"{BODIES[n]}\n\nThe end\n{n} {n * n} {n + 7}", 6, 2, [0, 5])
+        assert row[1:] == (f"{BODIES[n]}\n\n{n} {n * n} {n + 7}", 6, 3, [0, 3, 5])
+
+
+def test_short_lines_recur_by_their_exact_wording(documents):
+    common = "Advertisement\nRead more\nhttps://example.org/a\n続きを読む\nPage 99"
+    own = [f"Page {n}\n \nhttps://example.org/{n}" + "\nYes." * (n < 4) for n in range(5)]
+    found = sorted(dedup_lines(documents([f"{common}\n{text}" for text in own])).collect())
+    assert [row.text for row in found] == [f"{common}\n{own[0]}", *own[1:]]
 
 
 @pytest.mark.parametrize("broadcast", ["10m", "-1"])
@@ -115,7 +123,7 @@ def test_the_job_drops_every_frequent_line_and_little_else(spark, sample_dir, sa
         own = list(enumerate(lines[row.doc_id]))
         assert row.text == "\n".join(line for n, line in own if n not in row.dropped_lines)
         for n, line in own:
-            recurs = len(holders[line]) >= 5 and len(line.split()) >= 3
+            recurs = len(holders[line]) >= 5 and line.strip()
             if recurs and row.doc_id > min(holders[line]):
                 assert n in row.dropped_lines
             if len(leaves[leaf(line)]) < 5:
