@@ -5,17 +5,21 @@ Within a leaf, tokens that vary from line to line become wildcards. A sequential
 by comparing each line with those before it; here they follow from counts per leaf and position,
 which can be added up in parts and do not depend on the order of the lines. The same counts lead a
 rare line to the frequent one that it resembles, whose template it then shares.
+
+A whole paragraph does not recur by chance, so two documents that have it word for word are enough.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.llm.corpus import working_storage
-from bugmart.llm.expressions import let, split_on
+from bugmart.llm.expressions import let, split_on, windows
+from bugmart.llm.jaccard_join import SHINGLE_WORDS, THRESHOLD
 from bugmart.operators.lookup import lookup
 from bugmart.storage import Keep, materialize
 
@@ -37,6 +41,9 @@ class TemplateTree:
     so its exact wording is its template. Blank lines have none, and stay.
     With ``keep_first``, the document with the least id keeps its lines of a template, so that no
     text vanishes from the corpus just because it was copied.
+
+    A line of more than ``paragraph_tokens`` also recurs if fewer documents have it word for word.
+    Near copies of the first of them keep it: as fragments they would no longer be found as copies.
     """
 
     depth: int = 2
@@ -45,6 +52,7 @@ class TemplateTree:
     min_tokens: int = 3
     min_docs: int = 5
     keep_first: bool = True
+    paragraph_tokens: int = 50
 
 
 STANDARD_TREE = TemplateTree()
@@ -61,7 +69,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = STANDARD_TREE) ->
 
 
 def dedup_lines(docs: DataFrame, tree: TemplateTree = STANDARD_TREE) -> DataFrame:
-    """Each row's ``doc_id`` and ``text`` without the lines of recurring templates.
+    """Each row's ``doc_id`` and ``text`` without the lines of recurring templates and paragraphs.
 
     Lines end at ``\\n``. ``n_lines`` counts them before, and ``dropped_lines`` lists the
     ``n_dropped`` that went, from 0. Every other line stays exactly as it was, and a null text
@@ -90,6 +98,8 @@ def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         lines = _shaped(placed, _templates(docs, placed, tree, keep))
         shapes = keep(_recurring(lines, tree))
         recurring = lookup(lines, shapes, "leaf", "shape", how="inner", uses="n_lines")
+        paragraphs = _recurring_paragraphs(docs, placed, tree, keep)
+        recurring = recurring.select(paragraphs.columns).union(paragraphs)
         if tree.keep_first:
             recurring = recurring.where(F.col("doc") != F.col("first"))
         numbers = F.sort_array(F.collect_set("line_no"))
@@ -112,19 +122,59 @@ def _without(lines: Column, dropped: Column) -> Column:
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    return _counted(lines, "leaf", "shape").where(F.col("n_docs") >= tree.min_docs)
+
+
+def _counted(lines: DataFrame, *key: str) -> DataFrame:
     return (
-        lines.groupBy("leaf", "shape", "doc")
+        lines.groupBy(*key, "doc")
         .count()
-        .groupBy("leaf", "shape")
+        .groupBy(*key)
         .agg(
             F.count("*").alias("n_docs"),
             F.sum("count").alias("n_lines"),
             F.min("doc").alias("first"),
         )
-        .where(F.col("n_docs") >= tree.min_docs)
     )
 
 
+def _recurring_paragraphs(
+    docs: DataFrame, lines: DataFrame, tree: TemplateTree, keep: Keep
+) -> DataFrame:
+    """``doc``, ``line_no`` and ``first`` for paragraphs in too few documents for a template."""
+    lines = lines.where(F.isnotnull("paragraph")).select("paragraph", "doc", "line_no")
+    shared = keep(_counted(lines, "paragraph").where(F.col("n_docs") > 1))
+    repeats = keep(
+        lookup(lines, shared, "paragraph", how="inner", uses="n_lines")
+        .where(F.col("n_docs") < tree.min_docs)
+        .drop("n_docs", "n_lines")
+    )
+    pairs = repeats.where("doc.content != first.content").select("doc", "first").distinct()
+    found = repeats.join(_unlike(docs, pairs, keep), ["doc", "first"], "left_semi")
+    if not tree.keep_first:
+        firsts = repeats.where("doc = first").join(found, "paragraph", "left_semi")
+        found = found.unionByName(firsts)
+    return found.select("doc", "line_no", "first")
+
+
+def _unlike(docs: DataFrame, pairs: DataFrame, keep: Keep) -> DataFrame:
+    """The pairs of ``doc`` and ``first`` that the Jaccard join would not link."""
+    # Fetching by hash alone keeps the list of wanted texts small, and brings equal texts once.
+    wanted = keep(pairs.selectExpr("stack(2, doc.content, first.content) AS content").distinct())
+    texts = docs.select(_doc()["content"].alias("content"), "text")
+    texts = texts.join(wanted, "content", "left_semi").dropDuplicates(["content"])
+    words = split_on(F.translate("text", ascii_uppercase, ascii_lowercase))
+    shingles = F.array_distinct(windows(words, SHINGLE_WORDS, lambda run, _: F.xxhash64(run)))
+    sets = keep(texts.select("content", shingles.alias("shingles")))
+    for end in ("doc", "first"):
+        own = sets.toDF(f"{end}_content", f"{end}_set")
+        pairs = pairs.join(own, F.col(f"{end}.content") == F.col(f"{end}_content"))
+    sizes = F.size("doc_set") + F.size("first_set")
+    shared = F.size(F.array_intersect("doc_set", "first_set"))
+    similarity = let(shared, lambda n: F.try_divide(n, sizes - n))
+    return keep(pairs.where(similarity < THRESHOLD).select("doc", "first"))
+
+
 def _shaped(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """The lines that have a template, with its hash as their ``shape``."""
     shapes = templates.drop("template")
@@ -132,12 +182,20 @@ def _shaped(lines: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _placed(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Every line as hashes of its ``leaf`` and of its ``wording``, which is how lines travel."""
+    """Every line as hashes of its ``leaf`` and of its ``wording``, which is how lines travel.
+
+    A long line also has a ``paragraph``: the hash of its tokens with none of them masked.
+    """
 
     def path(tokens: Column) -> Column:
         leading = F.when(_is_short(tokens, tree), tokens).otherwise(F.slice(tokens, 1, tree.depth))
         leaf = F.xxhash64(F.size(tokens), leading)
-        hashes = F.struct(leaf.alias("leaf"), F.xxhash64(tokens).alias("wording"))
+        exact = F.when(F.array_contains(tokens, WILDCARD), split_on("line")).otherwise(tokens)
+        hashes = F.struct(
+            leaf.alias("leaf"),
+            F.xxhash64(tokens).alias("wording"),
+            F.when(F.size(tokens) > tree.paragraph_tokens, F.xxhash64(exact)).alias("paragraph"),
+        )
         return F.when(F.size(tokens) > 0, F.array(hashes))
 
     lines = docs.select(_doc(), "text").select(

@@ -79,6 +79,25 @@ def test_rare_variants_of_a_frequent_line_share_its_template(documents, settings
     assert staying == [*lines, half_alike]
 
 
+@pytest.mark.parametrize(("broadcast", "keep_first"), [("10m", True), ("-1", False)])
+def test_a_paragraph_recurs_from_two_documents_that_are_not_near_copies(
+    documents, settings, broadcast, keep_first
+):
+    def prose(name, length):
+        words = [name + a + b for a, b in itertools.product("abcdefgh", repeat=2)]
+        return " ".join(words[:length])
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
+    lines = [prose("p", 51)] * 2 + [prose("q", 50)] * 2 + [f"{prose('r', 51)} {n}" for n in (1, 2)]
+    texts = [f"{line}\n{prose(name, 30)}" for line, name in zip(lines, "abcdef")]
+    # After the original come a copy, a text that is exactly 80% similar and one just below that.
+    original = prose("s", 60)
+    texts += [original, original, f"{original}\n{prose('t', 14)}", f"{original}\n{prose('u', 15)}"]
+    found = dedup_lines(documents(texts), TemplateTree(keep_first=keep_first)).collect()
+    expected = dict.fromkeys([1, 9] if keep_first else [0, 1, 6, 9], [0])
+    assert {row.doc_id: row.dropped_lines for row in found if row.n_dropped} == expected
+
+
 def test_documents_are_counted_rather_than_lines_or_repeated_rows(documents):
     line = "only two documents have this"
     rows = [*enumerate(plain.ODD_TEXTS), (50, f"{line}\n" * 9), *[(51, line)] * 4]
@@ -113,6 +132,14 @@ def test_the_job_drops_every_frequent_line_and_little_else(spark, sample_dir, sa
     def leaf(line):
         return len(line.split()), *line.split()[:2]
 
+    def shingles(doc_id):
+        return set(plain.runs(plain.words(plain.ascii_lower("\n".join(lines[doc_id]))), 5))
+
+    def is_borrowed(line, doc_id):
+        first = min(holders[line])
+        is_repeat = len(line.split()) > 50 and doc_id != first
+        return is_repeat and not plain.is_similar(shingles(doc_id), shingles(first), 0.8)
+
     for doc_id, own in lines.items():
         for line in own:
             holders[line].add(doc_id)
@@ -127,4 +154,4 @@ def test_the_job_drops_every_frequent_line_and_little_else(spark, sample_dir, sa
             if recurs and row.doc_id > min(holders[line]):
                 assert n in row.dropped_lines
             if len(leaves[leaf(line)]) < 5:
-                assert n not in row.dropped_lines
+                assert (n in row.dropped_lines) == is_borrowed(line, row.doc_id)
