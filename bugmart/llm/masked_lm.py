@@ -36,7 +36,6 @@ from bugmart.llm.window_network import CLASSES, INPUTS, SIDE_WORDS, WindowNetwor
 from bugmart.operators.lookup import lookup
 from bugmart.storage import materialize
 
-MASKED_SHARE = 0.15
 COMMON_WORDS = 2_000_000
 
 _OWN_CLASSES = CLASSES // 2
@@ -86,7 +85,7 @@ class MaskedModel:
 
 
 def train(docs: DataFrame, epochs: int = 1, common_words: int = COMMON_WORDS) -> MaskedModel:
-    """Count the words of all documents, then train on ``MASKED_SHARE`` of them in every epoch.
+    """Count the words of all documents, then train on each of them once in every epoch.
 
     An epoch visits every document, in several rounds. In a round each task trains a copy of the
     network on its own documents, and the copies are averaged. So the network, though not the
@@ -186,9 +185,9 @@ def _train_copy(
     examples = 0
     for words in _chunked_words(batches):
         contexts, classes = lexicon.examples(words, _hashes(words))
-        masked = random.choice(len(classes), math.ceil(MASKED_SHARE * len(classes)), replace=False)
-        network.learn(contexts[masked], classes[masked], rate)
-        examples += len(masked)
+        order = random.permutation(len(classes))
+        network.learn(contexts[order], classes[order], rate)
+        examples += len(order)
     yield from _update(examples, examples * network.parameters.astype(np.float64))
 
 

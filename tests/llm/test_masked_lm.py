@@ -116,6 +116,18 @@ def test_averaging_the_copies_in_a_tree_equals_averaging_them_at_once(corpus, mo
     assert np.allclose(masked_lm.train(docs).parameters, at_once.parameters, atol=1e-5)
 
 
+def test_an_epoch_trains_on_every_word(corpus, monkeypatch):
+    average, examples = masked_lm._average, []
+
+    def counting_average(copies, *others):
+        examples.extend(row.examples for row in copies.select("examples").collect())
+        return average(copies, *others)
+
+    monkeypatch.setattr(masked_lm, "_average", counting_average)
+    masked_lm.train(corpus)
+    assert sum(examples) == 400 * 60 + 5
+
+
 def test_neighbours_help_on_held_out_sample_documents(spark, sample_dir):
     docs = read_documents(spark, sample_dir)
     training, held_out = docs.where("doc_id % 5 > 0"), docs.where("doc_id % 5 = 0")
