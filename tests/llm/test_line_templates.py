@@ -101,9 +101,9 @@ def test_a_paragraph_recurs_from_two_documents_that_are_not_near_copies(
 def test_documents_are_counted_rather_than_lines_or_repeated_rows(documents):
     line = "only two documents have this"
     rows = [*enumerate(plain.ODD_TEXTS), (50, f"{line}\n" * 9), *[(51, line)] * 4]
-    rows += [(doc_id, "all three have this\r\nand more") for doc_id in (61, 61, 60, None)]
+    rows += [(n, f"all three have this\r\nand more\nfrom {n}") for n in (61, 61, 60, None)]
     found = dedup_lines(documents(rows), TemplateTree(min_docs=3)).collect()
-    expected = [(doc_id, "and more" if doc_id in (60, 61) else text) for doc_id, text in rows]
+    expected = [(n, f"from {n}" if n in (60, 61) else text) for n, text in rows]
     assert sorted((row[:2] for row in found), key=str) == sorted(expected, key=str)
 
 
