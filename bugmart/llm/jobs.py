@@ -8,15 +8,26 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugmart.llm import bpe, language_id, license_scan, masked_lm, quality_ranker, warc
+from bugmart.llm import (
+    bpe,
+    language_id,
+    license_scan,
+    masked_lm,
+    merkle,
+    quality_ranker,
+    sentence_pieces,
+    warc,
+)
 from bugmart.llm.corpus import fold, read_corpus_table, read_documents
 from bugmart.llm.decontamination import contamination
 from bugmart.llm.jaccard_join import similar_groups
 from bugmart.llm.line_templates import dedup_lines
 from bugmart.llm.quality_rules import BASE_RULES, apply_rules
+from bugmart.llm.spelling_variants import count_words, group_variants, letter_runs
 from bugmart.storage import materialize, new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +123,35 @@ def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def manifest_audit(spark: SparkSession, data_dir: str, copy: DataFrame | None = None) -> DataFrame:
+    """Build the manifest of all documents, and prove each row of a ``copy`` of them against it.
+
+    Without a copy the documents themselves are proved. Each proof is shown as its digest.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    audited = merkle.verify(merkle.build(docs), docs if copy is None else copy)
+    siblings = F.transform("path", lambda step: F.concat(step["before"], step["after"]))
+    proof = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Encode and decode every document with a SentencePiece model; returns counts and digests."""
+    path = model or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    docs = read_documents(spark, data_dir)
+    return sentence_pieces.round_trip(docs, sentence_pieces.load_model(path)).selectExpr(
+        "doc_id",
+        "octet_length(packed) div 4 AS n_tokens",
+        "sha2(packed, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead the long, recurring words of all documents to their usual spellings."""
+    return group_variants(count_words(letter_runs(read_documents(spark, data_dir))))
+
+
 def load_vocabulary(tokenizer: str | None = None) -> bpe.Vocabulary:
     """The tokenizer at a path, by default the standard one in the folder ``TOKENIZER_DIR``."""
     return bpe.Vocabulary.load(tokenizer or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

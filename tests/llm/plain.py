@@ -95,3 +95,65 @@ def contamination(texts, items, width=13):
         named = sorted(str(item) for item in quoted - {None})
         result[doc_id] = (len(found), len(hit), named, bool(hit) and 20 * len(hit) >= len(found))
     return result
+
+
+def leaf(row, columns=("doc_id", "source", "lang", "n_chars", "text")):
+    values = (row[name] for name in columns)
+    return sha256("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+
+def merkle_tree(nodes, arity):
+    """The root, and for each leaf the siblings before and after it at every level."""
+    paths, span = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        for n, path in enumerate(paths):
+            at = n // span
+            start = at - at % arity
+            path.append(("".join(nodes[start:at]), "".join(nodes[at + 1 : start + arity])))
+        nodes = [sha256("".join(nodes[at : at + arity])) for at in range(0, len(nodes), arity)]
+        span *= arity
+    return nodes[0], paths
+
+
+def merkle_proofs(rows, arity=8, digest=leaf):
+    """Each row's id, leaf, subroot, root and path."""
+    trees = defaultdict(list)
+    for row in rows:
+        group = (row["lang"] is not None, (row["lang"] or "").encode())
+        trees[group].append((row["doc_id"] is not None, row["doc_id"], digest(row)))
+    trees = [sorted(trees[group]) for group in sorted(trees)]
+    grown = [merkle_tree([entry[2] for entry in tree], arity) for tree in trees]
+    root, upper_paths = merkle_tree([subroot for subroot, _ in grown], arity)
+    return [
+        (*entry[1:], subroot, root, path + upper)
+        for tree, (subroot, paths), upper in zip(trees, grown, upper_paths)
+        for entry, path in zip(tree, paths)
+    ]
+
+
+def near_words(counts):
+    """For each word, those that one of all its possible edits gives."""
+    alphabet = {"", *"".join(counts)}
+
+    def edits(word):
+        cuts = [(word[:at], word[at + gone :]) for at in range(len(word) + 1) for gone in (0, 1)]
+        return {before + letter + after for before, after in cuts for letter in alphabet}
+
+    return {word: (counts.keys() & edits(word)) - {word} for word in counts}
+
+
+def spelling_groups(counts, dominance=5):
+    """Each word, its form, its root, its count, its number of neighbours and its form's count."""
+    near, forms = near_words(counts), {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        if others and counts[best] >= dominance * counts[word]:
+            forms[word] = best
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in sorted(counts.items())
+    ]

@@ -11,7 +11,13 @@ from bugmart.plans.definitions import definition_of
 from tests.comparing import assert_matches_sql
 from tests.llm import plain
 
-JOBS = [jobs.quality_rules, jobs.jaccard_components, jobs.warc_round_trip, jobs.decontamination]
+JOBS = [
+    jobs.quality_rules,
+    jobs.jaccard_components,
+    jobs.warc_round_trip,
+    jobs.decontamination,
+    jobs.spelling_groups,
+]
 
 
 @pytest.fixture(scope="module")
