@@ -11,13 +11,13 @@ inside a quoted field; the records before that field are still returned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.functions.text import sql_list
 from bugmart.operators.csv_lines import BETWEEN_QUOTES, ENDS_INSIDE_QUOTES, rejoined
 from bugmart.operators.lookup import lookup
-from bugmart.operators.sizing import estimated_bytes, unfused
+from bugmart.operators.sizing import unfused
 from bugmart.schema import FIELDS
 from bugmart.storage import Keep, materialize
 
@@ -60,9 +60,9 @@ def records_from_lines(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
     )
 
 
-def fair_share(files: DataFrame, most: int) -> int:
-    """How many bytes of one file a task can parse without holding up the others."""
-    per_core = estimated_bytes(files) // files.sparkSession.sparkContext.defaultParallelism
+def fair_share(spark: SparkSession, total: int, most: int) -> int:
+    """How many of ``total`` bytes a task can parse as one file without holding up the others."""
+    per_core = total // spark.sparkContext.defaultParallelism
     return min(max(per_core, _SMALLEST_SHARE), most)
 
 

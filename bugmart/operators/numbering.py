@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bugmart.storage import Keep, materialize
 
 KEY_LANES = 1 << 16
+# Spark's increasing ids count a task's rows in their lower 33 bits.
+_ROWS_PER_TASK_ID = 1 << 33
 
 
 def number_rows(
@@ -41,15 +43,13 @@ def number_rows(
     )
 
 
-def key_lane(*columns: str) -> Column:
-    """Deal rows into ``KEY_LANES`` even lanes by a hash of ``columns``."""
-    return F.pmod(F.xxhash64(*columns), F.lit(KEY_LANES))
+def with_lane_keys(rows: DataFrame, name: str, order: Sequence[str], lanes: int) -> DataFrame:
+    """Add unique, repeatable, positive keys to a table that is too large to number in order.
 
-
-def lane_key(lane: str, order: Sequence[Column | str]) -> Column:
-    """Unique, repeatable, positive keys for a table that is too large to number in order.
-
-    Each lane hands out every ``KEY_LANES``-th number, so lanes need not know each other's size.
+    The rows are dealt to ``lanes`` tasks by a hash of the first column of ``order``, and stay
+    there for the next step. No two rows may agree in all of ``order``. Each lane hands out every
+    ``KEY_LANES``-th number, so lanes need not know each other's size.
     """
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*order)).cast("bigint") - 1
-    return turn * KEY_LANES + F.col(lane) + 1
+    placed = rows.repartition(min(lanes, KEY_LANES), order[0]).sortWithinPartitions(*order)
+    turn = F.monotonically_increasing_id() % _ROWS_PER_TASK_ID
+    return placed.withColumn(name, turn * KEY_LANES + F.spark_partition_id() + 1)

@@ -10,17 +10,19 @@ the calendar however often a load was replayed.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bugmart.functions.dates import date_key, key_before, key_date, key_of
-from bugmart.operators.lookup import FEWEST_HOT_ROWS, Lookup, lookup, lookup_all
-from bugmart.operators.numbering import key_lane, lane_key
-from bugmart.operators.sizing import fits_broadcast
+from bugmart.operators.lookup import lookup
 
 VERSION_KEY = ("bug_id", "start_date_id")
 
+_SMALLEST_SKETCH = 16
+
 
 def timeline(start: str = "start_date_id") -> WindowSpec:
     """A bug's versions, oldest first."""
@@ -102,81 +104,77 @@ def runs(versions: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def apply_snapshot(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+def apply_snapshot(
+    history: DataFrame,
+    snapshot: DataFrame,
+    starts: DataFrame | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
     """Add one snapshot that is later than the whole history.
 
     The current rows of its bugs are closed and its own rows become current. ``action`` says what
-    happened to each row: kept, closed or inserted.
+    happened to each row: kept, closed or inserted. ``starts`` can give the snapshot's bugs and
+    start more cheaply. A history that is read in ``buckets`` by bug is not shuffled.
     """
-    listed = snapshot.select("bug_id", key_date("start_date_id").alias("_closed_on"))
-    stored = _close(lookup(history, listed, "bug_id"), F.col("is_current"))
+    listed = _in_buckets(snapshot if starts is None else starts, buckets)
+    listed = listed.select("bug_id", key_date("start_date_id").alias("_closed_on"))
+    stored = _close(_beside(history, listed, buckets), F.col("is_current"))
     inserted = snapshot.selectExpr("*", "true AS is_current", "'inserted' AS action")
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
-def merge_versions(history: DataFrame, versions: DataFrame, starts: DataFrame) -> DataFrame:
+def merge_versions(
+    history: DataFrame,
+    versions: DataFrame,
+    starts: DataFrame,
+    buckets: int | None = None,
+    first_start: int = 0,
+    inherited_keys: int = 0,
+) -> DataFrame:
     """Merge versions of any dates into a history: new weeks, late ones and ones sent again.
 
-    ``versions`` has one row per bug and start, without key, end and flag. ``starts`` is the output
-    of ``merged_starts`` for them, with a ``bug_fact_key`` added. A version replaces the stored
-    rows of its bug and start, and cuts short those that were valid on that day. Other rows stay
-    as they are, flaws included. ``action`` is as in ``apply_snapshot``, and ``replaced`` says
-    whether an inserted version took the place of any.
+    ``versions`` has one row per bug and start, none before ``first_start``, without end and flag.
+    A version replaces the stored rows of its bug and start, and cuts short those that were valid
+    on that day. Other rows stay as they are, flaws included. ``starts``, ``buckets`` and
+    ``action`` are as in ``apply_snapshot``.
+
+    ``replaced`` says whether an inserted version took the place of any row. It then takes over
+    that row's key, so a repeated load changes nothing. Keys up to ``inherited_keys`` are not
+    handed on, as they tell the rows that a warehouse began with from loaded ones.
     """
-    effects = starts.select(*VERSION_KEY, "is_new", "_closed_on", "uses")
+    listed = _in_buckets(starts, buckets).groupBy("bug_id")
+    listed = listed.agg(F.collect_list("start_date_id").alias("_starts"))
     unreplaced = (
-        lookup_all(history, [Lookup(effects, VERSION_KEY, "uses")])
-        .where("is_new IS NOT TRUE")
-        .drop("is_new", "uses")
+        _beside(history, listed, buckets)
+        .where("array_contains(_starts, start_date_id) IS NOT TRUE")
+        .withColumn("_cut", _first_later("_starts"))
+        .withColumn("_closed_on", key_date("_cut"))
     )
-    still_valid = F.col("is_current") | (F.col("end_date_id") >= date_key("_closed_on"))
-    stored = _close(unreplaced, still_valid)
-
-    placed = starts.where("is_new").selectExpr(
-        *VERSION_KEY,
-        "bug_fact_key",
-        "next_start",
-        "'inserted' AS action",
-        "stored_key IS NOT NULL AS replaced",
-    )
-    # Left to itself, Spark can underestimate the wide side and broadcast all of it.
-    strategy = "broadcast" if fits_broadcast(placed) else "merge"
-    keyed = versions.join(placed.hint(strategy), list(VERSION_KEY))
-    inserted = valid_until(keyed, F.col("next_start"))
-    return stored.unionByName(inserted.drop("next_start"), allowMissingColumns=True)
-
+    stored = _close(unreplaced, F.expr("is_current OR end_date_id >= _cut")).drop("_starts", "_cut")
 
-def merged_starts(history: DataFrame, staged: DataFrame) -> DataFrame:
-    """Lay stored and staged starts on one timeline per bug, and keep those that a merge affects.
-
-    Only three narrow columns are shuffled for this. Each start learns the bug's next valid start
-    and its next staged one, and each staged start gets a unique positive ``key_offset``. Starts
-    with very many ``uses`` are kept as well, so that the merge knows its hot keys.
-    """
-    stored = history.selectExpr(*VERSION_KEY, "bug_fact_key", "false AS is_new")
-    new = staged.select("bug_id", date_key("snapshot_date"), F.lit(None), F.lit(True))
-    # A bug lies within one lane, so its window shares the shuffle and sort that number the lanes.
-    bug = "_lane, bug_id"
-    return (
-        stored.union(new)
+    # A new week finds no such start, and the scan can tell that from the files' statistics.
+    later_starts = (
+        history.where(F.col("start_date_id") >= first_start)
+        .where(key_date("start_date_id").isNotNull())
         .groupBy(*VERSION_KEY)
-        .agg(
-            F.max("bug_fact_key").alias("stored_key"),
-            F.max("is_new").alias("is_new"),
-            F.count("*").alias("uses"),
-        )
-        .withColumns({"_lane": key_lane("bug_id"), "_day": key_date("start_date_id")})
-        .select(
-            *VERSION_KEY,
-            "stored_key",
-            "is_new",
-            "uses",
-            next_known("_day", bug).alias("next_start"),
-            next_known("IF(is_new, _day, NULL)", bug).alias("_closed_on"),
-            lane_key("_lane", VERSION_KEY).alias("key_offset"),
-        )
-        .where(f"is_new OR _closed_on IS NOT NULL OR uses >= {FEWEST_HOT_ROWS}")
+        .agg(F.max("bug_fact_key").alias("key"))
+        .groupBy("bug_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(start_date_id, key))) AS _stored"))
+    )
+    stored_key = F.try_element_at("_stored", F.col("start_date_id"))
+    next_new = F.lead("start_date_id").over(timeline())
+    placed = versions.join(later_starts.hint("merge"), "bug_id", "left").withColumns(
+        {
+            "bug_fact_key": F.coalesce(
+                F.when(stored_key > inherited_keys, stored_key), "bug_fact_key"
+            ),
+            "action": F.lit("inserted"),
+            "replaced": stored_key.isNotNull(),
+            "_next_start": F.least(next_new, _first_later("map_keys(_stored)")),
+        }
     )
+    inserted = valid_until(placed, key_date("_next_start")).drop("_stored", "_next_start")
+    return stored.unionByName(inserted, allowMissingColumns=True)
 
 
 def withdraw(history: DataFrame, day: datetime.date) -> DataFrame:
@@ -205,29 +203,47 @@ def withdraw(history: DataFrame, day: datetime.date) -> DataFrame:
     return others.unionByName(closed.drop("_next"))
 
 
-def load_counts(merged: DataFrame) -> DataFrame:
-    """From the ``action`` of a merge: the rows that each snapshot date inserted and closed."""
-    events = F.array(
-        F.struct(
-            F.when(F.col("action") == "inserted", key_date("start_date_id")).alias("snapshot_date"),
-            F.lit(True).alias("inserts"),
-        ),
-        F.struct(
-            F.date_add(key_date("end_date_id"), 1).alias("snapshot_date"),
-            F.lit(False).alias("inserts"),
-        ),
-    )
-    return (
-        merged.where("action != 'kept'")
-        .select(F.inline(events))
-        .where("snapshot_date IS NOT NULL")
-        .groupBy("snapshot_date")
-        .agg(
-            F.count_if("inserts").alias("inserted_rows"),
-            F.count_if(~F.col("inserts")).alias("closed_rows"),
-        )
-        .where("inserted_rows > 0")
-    )
+def change_counters(days: Sequence[datetime.date]) -> dict[str, Column]:
+    """Aggregates over the result of merging the snapshots of ``days``, for ``load_counts``.
+
+    Their sketches have room for every day, so they are exact, and two serve any number of days.
+    """
+    eves = ", ".join(str(_eve(day)) for day in days)
+    counted = {
+        "starts": "IF(action = 'inserted', start_date_id, 0)",
+        "ends": f"IF(action != 'kept' AND end_date_id IN ({eves}), end_date_id, 0)",
+    }
+    room = max(len(days) + 1, _SMALLEST_SKETCH)
+    return {name: F.expr(f"approx_top_k({key}, {room}, {room})") for name, key in counted.items()}
+
+
+def load_counts(
+    days: Sequence[datetime.date], counters: Mapping[str, Any]
+) -> list[tuple[datetime.date, int, int]]:
+    """Each day with the rows that it inserted and closed, from its ``change_counters``."""
+    starts, ends = dict(counters["starts"]), dict(counters["ends"])
+    return [(day, starts.get(key_of(day), 0), ends.get(_eve(day), 0)) for day in days]
+
+
+def _eve(day: datetime.date) -> int:
+    """The key of the day before, which for the first day of year 1 lies outside Python's dates."""
+    return key_of(day - datetime.timedelta(days=1)) if day > datetime.date.min else 1231
+
+
+def _in_buckets(rows: DataFrame, buckets: int | None) -> DataFrame:
+    return rows.repartition(buckets, "bug_id") if buckets else rows
+
+
+def _beside(history: DataFrame, per_bug: DataFrame, buckets: int | None) -> DataFrame:
+    """Each stored row with its bug's row of ``per_bug``, if there is one."""
+    if not buckets:
+        return lookup(history, per_bug, "bug_id")
+    # With a broadcast Spark would not read by bucket, and the writer relies on that too.
+    return history.join(per_bug.hint("merge"), "bug_id", "left")
+
+
+def _first_later(starts: str) -> Column:
+    return F.expr(f"array_min(filter({starts}, start -> start > start_date_id))")
 
 
 def _close(rows: DataFrame, is_open: Column) -> DataFrame:

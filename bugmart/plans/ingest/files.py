@@ -10,6 +10,7 @@ from bugmart.operators.csv_records import SPLIT_BYTES, fair_share, records_from_
 from bugmart.operators.file_checks import bugs_per_file, file_verdicts
 from bugmart.operators.numbering import number_rows
 from bugmart.operators.staging import dated
+from bugmart.operators.sizing import estimated_bytes
 from bugmart.sources.dump_folder import is_dump
 from bugmart.sources.tables import read_spread, read_table
 from bugmart.storage import materialize
@@ -50,7 +51,7 @@ def validate_dump_files(
     are checked by all tasks.
     """
     files = read_spread(spark, data_dir, "dump_files").where(is_dump(F.col("file_name")))
-    is_large = F.octet_length("csv_text") > fair_share(files, split_bytes)
+    is_large = F.octet_length("csv_text") > fair_share(spark, estimated_bytes(files), split_bytes)
     verdicts = materialize(_verdicts(records_from_texts(files.where(~is_large))))
     # A scan cannot skip texts by their size, so they are read again only if some were left out.
     if verdicts.count() == files.count():

@@ -33,9 +33,9 @@ def scd2_apply_snapshot(
     Returns every fact with its names and with what the snapshot did to it.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    with warehouse.creating(read_star(spark, data_dir)), scratch(spark) as keep:
+    with warehouse.creating(read_star(spark, data_dir)) as writer, scratch(spark) as keep:
         raw = read_table(spark, data_dir, "dump_rows")
-        load_next_snapshot(warehouse, _next_snapshot(raw, warehouse.facts(), keep))
+        load_next_snapshot(writer, _next_snapshot(raw, writer.facts(), keep))
     return named_facts(warehouse, *CHANGED_FACT_COLUMNS)
 
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from bugmart.operators.csv_records import (
     SPLIT_BYTES,
@@ -18,14 +15,14 @@ from bugmart.operators.csv_records import (
 )
 from bugmart.operators.lookup import lookup
 from bugmart.operators.staging import STANDARD, Notation
-from bugmart.sources.feed import file_stream
-from bugmart.storage import Keep, listed_files, literally, materialize, modified_millis
+from bugmart.sources.folder_listing import list_folder, watch_folder, with_content, with_lines
+from bugmart.storage import Keep, absolute, materialize
 
 DUMP_PREFIX = "tracker-dump-"
 DUMP_SUFFIX = ".csv"
 
-_BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_MODIFIED = "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at"
+# What opening a file counts for, so that a task is not given endless tiny ones.
+_OPENING_BYTES = 32 * 1024
 
 
 def is_dump(file_name: Column) -> Column:
@@ -53,72 +50,65 @@ class DumpFolder:
     encoded_names: bool = False
     notation: Notation = STANDARD
 
-    def read(self, keep: Keep = materialize) -> DataFrame:
-        """The records of all files, and at least one row for each file, even an empty one."""
-        return self.records(keep=keep).union(self.empty_files())
-
-    def records(self, names: Sequence[str] | None = None, keep: Keep = materialize) -> DataFrame:
-        """The rows of ``read`` for the files that have content, or for those of them in ``names``.
-
-        ``names`` are as on storage; with them the folder is not listed. Large files are told from
-        small ones by their metadata, so each is opened by one scan only.
-        """
-        paths = [literally(f"{self.path}/{name}") for name in ([""] if names is None else names)]
-        files = self._files(self.spark.read, paths)
-        share = fair_share(files, self.split_bytes)
-        texts = self._select(files, "string(content) AS csv_text")
-        is_large, is_split = F.col("size") > share, F.col("size") > self.split_bytes
-        largest = texts.where(is_large).select("size").orderBy(F.desc("size")).first()
-
-        whole = texts.where(~is_split)
-        if share < self.split_bytes:
-            # Spark gives a task 32 files at most, too few to pay for setting up the parser if they
-            # are small. A folder that one wave of tasks can parse is therefore dealt out anew.
-            whole = whole.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        records = records_from_texts(self._with_arrivals(whole), is_large if largest else None)
-        if largest is None or largest.size <= self.split_bytes:
-            return records
-        scan = self.spark.read.text(paths, lineSep="\n", pathGlobFilter=self.pattern)
-        lines = self._select(scan, "_metadata.file_block_start AS block", "value AS line")
-        # The lines must stay in order, so the download log is joined only to their records.
-        return records.union(self._with_arrivals(records_from_lines(lines.where(is_split), keep)))
-
-    def empty_files(self) -> DataFrame:
-        """The rows of ``read`` for files without a byte, which Spark leaves out of every scan."""
-        scan = self._files(self.spark.read, literally(self.path))
-        listed = listed_files(scan).selectExpr(_decoded("substring_index(uri, '/', -1)"))
-        scanned = scan.selectExpr(_decoded("_metadata.file_name"))
-        names = [name for (name,) in listed.subtract(scanned).collect()]
-        modified = [modified_millis(self.spark, f"{self.path}/{name}") for name in names]
-        columns = [pa.array(names, "string"), pa.array(modified, "int64")]
-        files = self.spark.createDataFrame(pa.table(columns, ["file_name", "modified"])).selectExpr(
-            self._name("file_name"),
-            "CAST(timestamp_millis(modified) AS timestamp_ntz) AS fetched_at",
-            "'' AS csv_text",
-        )
-        return records_from_texts(self._with_arrivals(files))
-
-    def watch(self, files_per_batch: int = 10_000) -> DataFrame:
-        """A stream of the ``stored_name`` of each newly arrived file that has content."""
-        files = self._files(file_stream(self.spark, files_per_batch), self.path)
-        return files.selectExpr("substring_index(path, '/', -1) AS stored_name")
+    def files(self) -> DataFrame:
+        """The ``name``, ``size`` and time ``modified`` of every file, listed by the executors."""
+        return list_folder(self.spark, self._uri, self.pattern)
 
-    def _select(self, scan: DataFrame, *content: str) -> DataFrame:
-        name = self._name(_decoded("_metadata.file_name"))
-        return scan.selectExpr(name, _MODIFIED, "_metadata.file_size AS size", *content)
+    def watch(self) -> DataFrame:
+        """A stream that brings all ``files`` whenever the folder has changed."""
+        return watch_folder(self.spark, self._uri, self.pattern)
 
-    def _name(self, on_storage: str) -> str:
-        return f"{_decoded(on_storage) if self.encoded_names else on_storage} AS file_name"
+    def file_name(self) -> Column:
+        """The name by which one of the ``files`` is reported."""
+        return F.expr(_decoded("name") if self.encoded_names else "name").alias("file_name")
 
-    def _files(self, reader: DataFrameReader | DataStreamReader, at: str | list[str]) -> DataFrame:
-        return reader.load(at, "binaryFile", _BINARY_SCHEMA, pathGlobFilter=self.pattern)
-
-    def _with_arrivals(self, rows: DataFrame) -> DataFrame:
+    def read(self, keep: Keep = materialize) -> DataFrame:
+        """The records of all files, and at least one row for each file, even an empty one."""
+        return self.records(self.files(), keep)
+
+    def records(self, files: DataFrame, keep: Keep = materialize) -> DataFrame:
+        """The rows of ``read`` for some of the ``files``. Each is opened by the tasks only."""
+        files = keep(self._with_arrivals(files))
+        size = F.col("size")
+        measured = files.agg(F.sum(size + _OPENING_BYTES), F.max(size)).first()
+        total, largest = (value or 0 for value in measured)
+        task_bytes = min(self.spark._jconf.filesMaxPartitionBytes(), SPLIT_BYTES)
+        cores = min(self.spark.sparkContext.defaultParallelism, total // _OPENING_BYTES)
+        tasks = max(total // SPLIT_BYTES + 1, cores)
+
+        def texts(condition: Column, is_large: bool) -> DataFrame:
+            dealt = files.where(condition).repartition(tasks, "name")
+            return with_content(dealt, self._uri).selectExpr(
+                "file_name", "fetched_at", "string(content) AS csv_text", f"{is_large} AS is_large"
+            )
+
+        share = fair_share(self.spark, total, self.split_bytes)
+        if largest <= share:
+            return records_from_texts(texts(F.lit(True), False))
+        whole = texts(size <= share, False).union(
+            texts(size.between(share + 1, self.split_bytes), True)
+        )
+        records = records_from_texts(whole, F.col("is_large"))
+        if largest <= self.split_bytes:
+            return records
+        starts = f"explode(sequence(0L, size - 1, {task_bytes})) AS block"
+        blocks = files.where(size > self.split_bytes).selectExpr("*", starts)
+        lines = with_lines(blocks.repartition(tasks, "name", "block"), self._uri, task_bytes)
+        lines = lines.selectExpr("file_name", "fetched_at", "block", "string(line) AS line")
+        return records.union(records_from_lines(lines, keep))
+
+    @property
+    def _uri(self) -> str:
+        return absolute(self.spark, self.path)
+
+    def _with_arrivals(self, files: DataFrame) -> DataFrame:
+        modified = F.col("modified").cast("timestamp_ntz").alias("fetched_at")
+        files = files.select("name", "size", self.file_name(), modified)
         if self.arrivals is None:
-            return rows
+            return files
         logged = self.arrivals.selectExpr("file_name", "fetched_at AS logged_at")
         return (
-            lookup(rows, logged, "file_name")
+            lookup(files, logged, "file_name")
             .withColumn("fetched_at", F.coalesce("logged_at", "fetched_at"))
             .drop("logged_at")
         )

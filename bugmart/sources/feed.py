@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from bugmart.schema import RAW_TYPES, ddl
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def _file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every new file. By default Spark skips those with an old date."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
@@ -18,5 +18,5 @@ def dump_row_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The raw dump rows in the Parquet files that arrive in ``folder`` or its subfolders."""
-    reader = file_stream(spark, files_per_batch).schema(ddl(RAW_TYPES))
+    reader = _file_stream(spark, files_per_batch).schema(ddl(RAW_TYPES))
     return reader.parquet(folder, recursiveFileLookup=True)

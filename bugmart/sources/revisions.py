@@ -2,13 +2,14 @@
 
 Each write goes to a new folder, which counts only once Spark has marked it ``_SUCCESS``. Readers
 therefore see a table before or after a write and never in between, and a job can replace the table
-that it is reading. A table must have one writer at a time.
+that it is reading. A table must have one writer at a time, which a ``Claim`` can see to.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,15 @@ class RevisedTable:
 
     ``period`` is an optional SQL expression that gives each row a non-negative number, such as
     its month. Such a table is partitioned by it, and some of its periods can be read and replaced
-    without touching the others.
+    without touching the others. ``drafting`` says where a revision is written before it takes its
+    place, as ``Claim.creating`` does.
     """
 
     spark: SparkSession
     path: str
     schema: str
     period: str | None = None
+    drafting: Callable[[str], AbstractContextManager[str]] = nullcontext
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -61,6 +64,22 @@ class RevisedTable:
         """The rows of the given periods."""
         return self._read([folder for folder, each in self.folders().items() if each in periods])
 
+    def read_changed(self, after: int, latest: int) -> tuple[int, int, DataFrame]:
+        """The last revision's number, a period and its ``read``, all as of the same moment.
+
+        The period is the first that was rewritten ``after`` a revision, and ``latest`` at most.
+        """
+        revisions = self._revisions()
+        later = [name.partition("-")[2] for name in revisions if _number(name) > after]
+        since = min([latest, *(int(kind.partition(_FROM)[2] or FIRST_PERIOD) for kind in later)])
+        live = (item for _, parts, _ in _judged(revisions) for item in parts.items())
+        rows = self._read([folder for folder, period in live if period >= since])
+        return max(map(_number, revisions), default=0), since, rows
+
+    def replacing(self, since: int = FIRST_PERIOD) -> AbstractContextManager[str]:
+        """``replace`` for a caller that writes the revision itself, to the folder that it gets."""
+        return self._revising(self._next(f"{_FROM}{since}"))
+
     def replace(self, rows: DataFrame, since: int = FIRST_PERIOD) -> DataFrame:
         """Put ``rows`` in the place of all that ``read(since)`` returns; return them read back."""
         return self._read([self._write(rows, f"{_FROM}{since}")]).drop("period")
@@ -89,12 +108,20 @@ class RevisedTable:
         """The folders that hold the table's rows, relative to ``path``, each with its period."""
         return dict(item for _, live, _ in _judged(self._revisions()) for item in live.items())
 
+    def finished(self) -> list[str]:
+        """The folders of the finished revisions, oldest first."""
+        return [f"{self.path}/{name}" for name in self._revisions()]
+
     def expire(self, readable: int = READABLE_STATES) -> list[str]:
         """Remove the folders that none of the table's last ``readable`` states needs.
 
         Only those that this process wrote are removed. The others are returned, for whoever
         operates the table to delete. Files that are no part of a revision are never touched.
         """
+        return [each for each in self.unneeded(readable) if not remove_if_made(self.spark, each)]
+
+    def unneeded(self, readable: int = READABLE_STATES) -> list[str]:
+        """The folders that none of the table's last ``readable`` states needs."""
         if readable < 1:
             raise ValueError("The latest state must stay readable.")
         revisions = self._revisions()
@@ -103,7 +130,7 @@ class RevisedTable:
         for revision, live, hides_any in _judged(oldest_state):
             dead = revisions[revision].keys() - live.keys() if live or hides_any else [revision]
             unneeded += [f"{self.path}/{folder}" for folder in dead]
-        return [folder for folder in sorted(unneeded) if not remove_if_made(self.spark, folder)]
+        return sorted(unneeded)
 
     def _revisions(self) -> Revisions:
         found = find(self.spark, self.path, "revision=*/{_SUCCESS,period=*}")
@@ -117,24 +144,41 @@ class RevisedTable:
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
-            no_rows = f"inline(CAST(NULL AS array<struct<{self.schema}>>))"
-            return self.spark.sql(f"SELECT {no_rows} LIMIT 0")
+            return no_rows(self.spark, self.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, replaces: str) -> str:
+        revision = self._next(replaces)
+        with self._revising(revision) as folder:
+            write_periods(rows, folder, self.period)
+        return revision
+
+    def _next(self, replaces: str) -> str:
         number = max(map(_number, find(self.spark, self.path, "revision=*")), default=0) + 1
-        revision = f"revision={number:06d}-{replaces}"
-        if self.period:
-            # Without gathering the periods, every task would write a small file into each of them.
-            placed = rows.selectExpr("*", f"{self.period} AS period").hint("rebalance", "period")
-            writer = placed.write.partitionBy("period")
-        else:
-            writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{revision}")
+        return f"revision={number:06d}-{replaces}"
+
+    @contextmanager
+    def _revising(self, revision: str) -> Iterator[str]:
+        with self.drafting(f"{self.path}/{revision}") as folder:
+            yield folder
         note_made(f"{self.path}/{revision}")
-        return revision
+
+
+def write_periods(rows: DataFrame, folder: str, period: str | None) -> None:
+    """Write the folder of one revision, partitioned by the expression ``period`` if any."""
+    if period:
+        # Without gathering the periods, every task would write a small file into each of them.
+        placed = rows.selectExpr("*", f"{period} AS period").hint("rebalance", "period")
+        writer = placed.write.partitionBy("period")
+    else:
+        writer = rows.write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:

@@ -3,14 +3,17 @@
 Everything needed to carry on is in that folder, so any session can reopen it. Dimensions are only
 appended to. Facts are partitioned by the month in which a row stopped being valid, with the
 current rows last; a load rewrites the months from its earliest snapshot on, in one atomic step,
-and leaves the settled history alone.
+and leaves the settled history alone. ``layout`` says how they lie within a month.
+
+Every write happens under a ``Claim``. Of two writers that overlap, the earlier one fails.
 """
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from urllib.parse import unquote
@@ -33,8 +36,10 @@ from bugmart.schema import (
     roles_of,
 )
 from bugmart.session import side_by_side
-from bugmart.sources.revisions import FIRST_PERIOD, READABLE_STATES, RevisedTable
-from bugmart.storage import absolute, find, make_folder
+from bugmart.sources.claims import Claim, abandoned_drafts, claimed
+from bugmart.sources.fact_revision import FactRevision, open_history
+from bugmart.sources.revisions import FIRST_PERIOD, READABLE_STATES, RevisedTable, no_rows
+from bugmart.storage import absolute, find, last_number, make_folder, remove_if_made
 
 CURRENT_PERIOD = 999999
 HISTORY_PERIOD = (
@@ -49,7 +54,14 @@ AUDIT_TYPES = {"run_no": "int", "action": "string", "file_name": "string", "repl
 # The counter that holds the greatest fact key taken over from a stored warehouse.
 INHERITED_FACTS = "inherited_facts"
 
-_CREATED = "created"
+LOAD_LOG_TYPES = {
+    "snapshot_date": "date",
+    "inserted_rows": "bigint",
+    "closed_rows": "bigint",
+    "run_no": "int",
+}
+
+_LOAD_LOG = "load_log"
 _FACT_FILES = f"{FACT_TABLE}_revisions"
 
 
@@ -60,7 +72,7 @@ def history_period(date_key: int) -> int:
 
 def is_warehouse(spark: SparkSession, location: str) -> bool:
     """Whether a warehouse has been created at ``location``."""
-    return _last_number(spark, location, "generation") > 0
+    return last_number(spark, location, "generation") > 0
 
 
 class Warehouse:
@@ -71,7 +83,8 @@ class Warehouse:
         self.location = absolute(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"bugmart_{digest[:16]}"
-        self._generation = _last_number(spark, self.location, "generation") or 1
+        self._generation = last_number(spark, self.location, "generation") or 1
+        self._claim: Claim | None = None
         self._uncopied: DataFrame | None = None
 
     @property
@@ -81,52 +94,63 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether ``create`` has run to its end."""
-        return self.counter(_CREATED) > 0
+        return self.fact_table.exists()
+
+    @contextmanager
+    def claimed(self) -> Iterator[Warehouse]:
+        """This warehouse, as the one writer's. What it reads in the block is current as it writes.
+
+        Once another writer has claimed it, each write raises ``ClaimLostError`` and shows nothing.
+        Claiming what the block yields again is still the same writer.
+        """
+        if self._claim:
+            yield self
+            return
+        with claimed(self.spark, self._claims) as claim:
+            self._generation = last_number(self.spark, self.location, "generation") or 1
+            writer = copy.copy(self)
+            writer._claim = claim
+            yield writer
 
     def create(self, stored: Star | None = None) -> Warehouse:
         """Create the database and tables that are absent, and fill a new warehouse.
 
         A new warehouse takes over the rows of ``stored``, and each dimension that lacks key 0
-        gets its Unknown member. Calling this again reopens the warehouse, or completes it after a
-        failure, and changes nothing else.
+        gets its Unknown member. Calling this again completes it after a failure. Otherwise it only
+        reopens the warehouse, which does not disturb a running load.
         """
+        if self.exists():
+            self._declare_tables()
+            self._show_facts()
+            return self
         with self.creating(stored):
             return self
 
     @contextmanager
-    def creating(self, stored: Star | None = None) -> Iterator[None]:
-        """``create`` around a first load, so that each stored fact is written once, not twice.
+    def creating(self, stored: Star | None = None) -> Iterator[Warehouse]:
+        """``claimed`` and ``create`` around a load, so that each stored fact is written only once.
 
         The stored facts are read where they are until the block replaces facts, or ends.
         """
         self._create_database()
-        if self._catalog_is_stale():
-            self._drop_tables()
-        is_new = not self.exists()
-        steps = [partial(self._create_dimension, each, stored, is_new) for each in DIMENSIONS]
-        if is_new and stored:
-            steps.append(partial(self._reserve_keys, stored.facts))
-        by_period = "PARTITIONED BY (revision string, period int)"
-        steps.append(partial(self._create_table, _FACT_FILES, self._facts.schema, by_period))
-        side_by_side(self.spark, *steps)
-        if is_new and stored:
-            audit = {name: F.lit(None).cast(kind) for name, kind in AUDIT_TYPES.items()}
-            self._uncopied = stored.facts.withColumns(audit)
-        else:
-            self._show_facts()
-        try:
-            yield
-            if self._uncopied is not None:
-                self.replace_facts(self._uncopied)
-        finally:
-            self._uncopied = None
+        with self.claimed() as writer:
+            writer._declare_tables()
+            if writer.exists():
+                writer._show_facts()
+            else:
+                writer._take_over(stored)
+            yield writer
+            if writer._uncopied is not None:
+                with writer.revising() as revision:
+                    revision.write(revision.history.facts)
 
     def drop(self) -> Warehouse:
         """Drop whichever tables exist. Their files stay behind in the old generation's folder."""
         self._create_database()
-        self._drop_tables()
-        self._generation = _last_number(self.spark, self.location, "generation") + 1
-        make_folder(self.spark, self.folder)
+        with self.claimed():
+            self._drop_tables()
+            self._generation = last_number(self.spark, self.location, "generation") + 1
+            make_folder(self.spark, self.folder)
         return self
 
     def table(self, name: str) -> DataFrame:
@@ -140,7 +164,7 @@ class Warehouse:
         The flag of a row follows from its partition and is stated as a constant, so Spark leaves
         the whole history out of a query on current rows.
         """
-        past, current = self._facts.read_split(at=CURRENT_PERIOD)
+        past, current = self.fact_table.read_split(at=CURRENT_PERIOD)
         facts = current.withColumn("is_current", F.lit(True)).union(
             past.withColumn("is_current", F.lit(False))
         )
@@ -153,46 +177,118 @@ class Warehouse:
 
     def add_members(self, dimension: Dimension, rows: DataFrame) -> None:
         """Append rows to a dimension."""
-        rows.write.insertInto(f"{self.database}.{dimension.table}")
+        types, folder = WAREHOUSE_TYPES[dimension.table], f"{self.folder}/{dimension.table}"
+        typed = rows.toDF(*types).select(*(F.col(name).cast(kind) for name, kind in types.items()))
+        with self.claimed() as writer, writer._claim.adding_to(folder) as draft:
+            typed.write.parquet(draft)
+        self.spark.catalog.refreshTable(f"{self.database}.{dimension.table}")
+
+    @property
+    def fact_table(self) -> RevisedTable:
+        """The files of the facts, for reading. They are written through ``revising``."""
+        return self.side_table(_FACT_FILES, ddl(FACT_TYPES | AUDIT_TYPES), HISTORY_PERIOD)
 
     def facts(self, since: int = FIRST_PERIOD) -> DataFrame:
         """The facts of the period ``since`` and later, with their audit columns."""
         if self._uncopied is not None:
             return self._uncopied.where(f"{HISTORY_PERIOD} >= {since}")
-        return self._facts.read(since)
-
-    def replace_facts(self, rows: DataFrame, since: int = FIRST_PERIOD) -> DataFrame:
-        """Put ``rows`` in the place of ``facts(since)``, all at once; return what was written."""
-        if self._uncopied is not None and since > FIRST_PERIOD:
-            settled = self._uncopied.where(f"{HISTORY_PERIOD} < {since}")
-            rows, since = rows.unionByName(settled), FIRST_PERIOD
-        written = self._facts.replace(rows, since)
-        self._uncopied = None
-        self._show_facts()
-        return written
+        return self.fact_table.read(since)
+
+    def load_log(self) -> DataFrame:
+        """One row for each time a snapshot was loaded. It changes in one step with the facts."""
+        stored = self._stored_log()
+        return no_rows(self.spark, ddl(LOAD_LOG_TYPES)) if stored is None else stored
+
+    @contextmanager
+    def revising(
+        self, since: int = FIRST_PERIOD, arriving: Collection[int] = ()
+    ) -> Iterator[FactRevision]:
+        """Replace ``facts(since)`` and the load log by what the block leaves, both or neither.
+
+        ``arriving`` are the sizes of the snapshots that it will add.
+        """
+        with self.claimed() as writer, writer.fact_table.replacing(since) as folder:
+            table = writer.fact_table
+            history = open_history(table, writer.facts(since), since, arriving, self.database)
+            revision = FactRevision(history, writer._stored_log(), folder, table, self.database)
+            if writer._uncopied is not None and since > FIRST_PERIOD:
+                revision.settled = writer._uncopied.where(f"{HISTORY_PERIOD} < {since}")
+            yield revision
+            if revision.last_key is None:
+                raise RuntimeError("A revision must write its facts, even if there are none.")
+            if revision.load_log is not None:
+                revision.load_log.coalesce(1).write.parquet(f"{folder}/{_LOAD_LOG}")
+            writer.record(FACT_TABLE, revision.last_key)
+        writer._uncopied = None
+        writer._show_facts()
+
+    def unneeded(self, readable: int = READABLE_STATES) -> list[str]:
+        """The folders of facts and load logs that none of the last ``readable`` states needs."""
+        folders = self.fact_table.unneeded(readable)
+        partly_live = set(self.fact_table.finished()[:-readable]).difference(folders)
+        return sorted([*folders, *self._logs_in(partly_live)])
 
     def expire(self, readable: int = READABLE_STATES) -> list[str]:
         """``RevisedTable.expire`` for the facts, of which each load leaves a superseded copy."""
-        return self._facts.expire(readable)
+        return [each for each in self.unneeded(readable) if not remove_if_made(self.spark, each)]
+
+    def leftovers(self) -> list[str]:
+        """The folders of dropped generations, and the drafts of writers that did not finish."""
+        generations = (f"{self.location}/generation-{n}" for n in range(1, self._generation))
+        dropped = [folder for folder in generations if find(self.spark, folder, "*")]
+        return dropped + abandoned_drafts(self.spark, self._claims)
 
     def side_table(self, name: str, schema: str, period: str | None = None) -> RevisedTable:
         """A log or other bookkeeping table that lives and ends with the warehouse's tables."""
-        return RevisedTable(self.spark, f"{self.folder}/{name}", schema, period)
+        return RevisedTable(self.spark, f"{self.folder}/{name}", schema, period, self._drafting)
 
     def counter(self, name: str) -> int:
         """The greatest value recorded under ``name``, or 0.
 
         A table's counter is a key that new rows of that table must exceed.
         """
-        return _last_number(self.spark, f"{self.folder}/counters", name)
+        return last_number(self.spark, f"{self.folder}/counters", name)
 
     def record(self, name: str, value: int) -> None:
         """Raise a counter on storage."""
-        make_folder(self.spark, f"{self.folder}/counters/{name}-{value}")
+        with self.claimed() as writer:
+            writer._claim.check()
+            make_folder(self.spark, f"{self.folder}/counters/{name}-{value}")
 
     @property
-    def _facts(self) -> RevisedTable:
-        return self.side_table(_FACT_FILES, ddl(FACT_TYPES | AUDIT_TYPES), HISTORY_PERIOD)
+    def _claims(self) -> str:
+        return f"{self.location}/claims"
+
+    @contextmanager
+    def _drafting(self, target: str) -> Iterator[str]:
+        with self.claimed() as writer, writer._claim.creating(target) as draft:
+            yield draft
+
+    def _stored_log(self) -> DataFrame | None:
+        folders = self._logs_in(self.fact_table.finished()[-1:])
+        return self.spark.read.schema(ddl(LOAD_LOG_TYPES)).parquet(*folders) if folders else None
+
+    def _logs_in(self, revisions: Iterable[str]) -> list[str]:
+        return [f"{each}/{_LOAD_LOG}" for each in revisions if find(self.spark, each, _LOAD_LOG)]
+
+    def _declare_tables(self) -> None:
+        self._create_database()
+        if self._catalog_is_stale():
+            self._drop_tables()
+        for dimension in DIMENSIONS:
+            self._create_table(dimension.table, ddl(WAREHOUSE_TYPES[dimension.table]))
+        by_period = "PARTITIONED BY (revision string, period int)"
+        self._create_table(_FACT_FILES, self.fact_table.schema, by_period)
+
+    def _take_over(self, stored: Star | None) -> None:
+        """Fill the dimensions of a new warehouse, and note the facts that are still to copy."""
+        steps = [partial(self._fill_dimension, each, stored) for each in DIMENSIONS]
+        if stored:
+            steps.append(partial(self._reserve_keys, stored.facts))
+        side_by_side(self.spark, *steps)
+        facts = stored.facts if stored else no_rows(self.spark, ddl(FACT_TYPES))
+        audit = {name: F.lit(None).cast(kind) for name, kind in AUDIT_TYPES.items()}
+        self._uncopied = facts.withColumns(audit)
 
     def _create_database(self) -> None:
         """Create the database if it is absent, and refuse one of that name that is not ours."""
@@ -222,10 +318,7 @@ class Warehouse:
             f" COMMENT {sql_list([self.folder])}"
         )
 
-    def _create_dimension(self, dimension: Dimension, stored: Star | None, fill: bool) -> None:
-        self._create_table(dimension.table, ddl(WAREHOUSE_TYPES[dimension.table]))
-        if not fill:
-            return
+    def _fill_dimension(self, dimension: Dimension, stored: Star | None) -> None:
         rows = unknown_member(self.spark, dimension)
         if stored:
             members = stored.dimension(dimension)
@@ -247,11 +340,11 @@ class Warehouse:
 
     def _show_facts(self) -> None:
         """Point the catalog's fact table at the live partitions, and forget the others."""
-        self.record(_CREATED, 1)
-        files, folders = f"{self.database}.{_FACT_FILES}", self._facts.folders().keys()
+        files, folders = f"{self.database}.{_FACT_FILES}", self.fact_table.folders().keys()
         known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {files}").collect()}
         if folders - known:
-            self.spark.sql(f"ALTER TABLE {files} ADD {' '.join(_partitions(folders - known))}")
+            added = " ".join(_partitions(folders - known))
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {added}")
         live = sql_list(folders or [""])
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.database}.{FACT_TABLE} AS"
@@ -260,14 +353,10 @@ class Warehouse:
         )
         if known - folders:
             # The table is external, so this leaves the files where they are.
-            self.spark.sql(f"ALTER TABLE {files} DROP {', '.join(_partitions(known - folders))}")
+            dropped = ", ".join(_partitions(known - folders))
+            self.spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {dropped}")
 
 
 def _partitions(folders: Iterable[str]) -> list[str]:
     clause = r"PARTITION (revision='\1', period=\2)"
     return [re.sub("revision=(.+)/period=(.+)", clause, folder) for folder in folders]
-
-
-def _last_number(spark: SparkSession, folder: str, prefix: str) -> int:
-    names = find(spark, folder, f"{prefix}-[0-9]*")
-    return max((int(name.removeprefix(f"{prefix}-")) for name in names), default=0)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -74,26 +76,10 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark listed for a scan, also the empty ones that it skips.
-
-    The list stays in the JVM, so this takes a few calls however many files there are.
-    """
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
-
-
-def modified_millis(spark: SparkSession, location: str) -> int:
-    """When a file was last changed, in milliseconds since 1970."""
-    filesystem, path = _resolve(spark, location)
-    return filesystem.getFileStatus(path).getModificationTime()
-
-
-def literally(location: str) -> str:
-    """``location`` as a glob that matches only itself."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+def last_number(spark: SparkSession, folder: str, prefix: str) -> int:
+    """The greatest number among the entries ``<prefix>-<number>`` of a folder, or 0."""
+    names = find(spark, folder, f"{prefix}-[0-9]*")
+    return max((int(name.removeprefix(f"{prefix}-")) for name in names), default=0)
 
 
 def note_made(location: str) -> None:
@@ -122,6 +108,31 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(path)
 
 
+def create_if_absent(spark: SparkSession, location: str) -> bool:
+    """Create an empty file. Of all who try at the same time, one gets True."""
+    filesystem, path = _resolve(spark, location)
+    if filesystem.getUri().getScheme() == "file":
+        # On a mounted folder Hadoop would look first and create afterwards.
+        return filesystem.pathToFile(path).createNewFile()
+    try:
+        filesystem.create(path, False).close()
+    except Py4JJavaError:
+        if not filesystem.exists(path):
+            raise
+        return False
+    return True
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a new path in one step, or raise ``OSError``."""
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if filesystem.getUri().getScheme() == "file":
+        # On a mounted folder Hadoop would fall back to copying.
+        os.rename(*(filesystem.pathToFile(path).getPath() for path in (old, new)))
+    elif not filesystem.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

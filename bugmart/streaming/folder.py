@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
-import time
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +20,14 @@ from bugmart.upkeep import expire
 
 logger = logging.getLogger(__name__)
 
-SWEEP_SECONDS = 3600
-
 
 class FolderLoader(Sink):
     """Consumes ``folder.watch()``. A file that is unfit is logged and skipped; the rest are loaded.
 
+    A file is new until its verdict is logged, which happens after its facts are written. So a batch
+    that failed is done again and one that is merely replayed finds nothing to do, and no file name
+    ever reaches the driver.
+
     Of several files that hold a bug for one date, the last name wins whichever came first. With
     ``readable``, each batch is followed by ``upkeep.expire``.
     """
@@ -40,24 +39,20 @@ class FolderLoader(Sink):
         self.warehouse = warehouse.create()
         self.folder = folder
         self._readable = readable
-        self._last_sweep = -math.inf
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The stream carries a bounded number of file names; their content is read by the tasks.
-        names = [row.stored_name for row in batch.collect()]
-        log = verdict_log(self.warehouse)
+        judged = verdict_log(self.warehouse).read().where("batch_id IS NOT NULL")
+        listed = batch.select("*", self.folder.file_name())
         with scratch(self.spark) as keep:
-            arrived = [self.folder.records(names, keep)] if names else []
-            # No stream shows an empty file. Finding these takes a listing of the whole folder, so
-            # it is done now and then, and when a batch can have held nothing else.
-            if not names or time.monotonic() - self._last_sweep > SWEEP_SECONDS:
-                judged = log.read().where(F.col("batch_id") < batch_id)
-                arrived.append(self.folder.empty_files().join(judged, "file_name", "left_anti"))
-                self._last_sweep = time.monotonic()
-            records = reduce(DataFrame.unionByName, arrived)
+            arrived = keep(listed.join(judged, "file_name", "left_anti"))
+            if arrived.isEmpty():
+                return
+            records = self.folder.records(arrived, keep)
             bugs = keep(bugs_per_file(records, notation=self.folder.notation))
-            verdicts = file_verdicts(bugs).withColumn("batch_id", F.lit(batch_id))
-            self._load_fit_files(bugs, log.replace(verdicts, since=batch_id), keep)
+            verdicts = keep(file_verdicts(bugs).withColumn("batch_id", F.lit(batch_id)))
+            with self.warehouse.claimed() as writer:
+                self._load_fit_files(writer, bugs, verdicts, keep)
+                verdict_log(writer).append(verdicts)
 
     def tidy_up(self) -> None:
         if self._readable is not None:
@@ -80,7 +75,9 @@ class FolderLoader(Sink):
             )
         )
 
-    def _load_fit_files(self, bugs: DataFrame, verdicts: DataFrame, keep: Keep) -> None:
+    def _load_fit_files(
+        self, writer: Warehouse, bugs: DataFrame, verdicts: DataFrame, keep: Keep
+    ) -> None:
         is_fit = F.col("verdict") == "ok"
         first_day, refused = verdicts.agg(
             date_key(F.min(F.when(is_fit, F.col("snapshot_date")))), F.count_if(~is_fit)
@@ -89,7 +86,7 @@ class FolderLoader(Sink):
             logger.warning("%d files were refused; the table file_verdicts says why.", refused)
         if first_day is not None:
             staged = stage_files(lookup(bugs, verdicts.where(is_fit), "file_name", how="left_semi"))
-            load_snapshots(self.warehouse, keep(self._not_outranked(staged, first_day)))
+            load_snapshots(writer, keep(self._not_outranked(staged, first_day)))
 
     def _not_outranked(self, staged: DataFrame, first_day: int) -> DataFrame:
         loaded = (

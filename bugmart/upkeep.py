@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Collection
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bugmart.functions.dates import is_one_of, key_of
-from bugmart.loader import load_log, quarantine, verdict_log
+from bugmart.loader import quarantine, verdict_log
 from bugmart.operators import versioning
 from bugmart.operators.foreign_keys import erased_members, placeholder_rows
 from bugmart.schema import DIMENSIONS
-from bugmart.sources.revisions import READABLE_STATES
+from bugmart.sources.folder_listing import with_disk_usage
+from bugmart.sources.revisions import READABLE_STATES, RevisedTable
 from bugmart.sources.warehouse import Warehouse, history_period
-from bugmart.storage import materialized
+from bugmart.storage import find, materialize, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -20,14 +26,13 @@ logger = logging.getLogger(__name__)
 def withdraw(warehouse: Warehouse, day: datetime.date) -> None:
     """Take a bad snapshot out again. Members that it brought stay, as their keys may be in use.
 
-    The log forgets the snapshot first, so no load takes it for finished once its facts are gone.
+    The load log forgets the snapshot in the same step, so no load takes it for finished.
     """
-    log = load_log(warehouse)
-    log.replace(log.read().where(~is_one_of("snapshot_date", [day])))
-    since = history_period(key_of(day - datetime.timedelta(days=1)))
-    written = warehouse.replace_facts(versioning.withdraw(warehouse.facts(since), day), since)
-    extended = written.where("action = 'extended'").count()
-    logger.info("Snapshot %s withdrawn: %d earlier rows extended.", day, extended)
+    with warehouse.revising(history_period(key_of(day - datetime.timedelta(days=1)))) as revision:
+        remaining = versioning.withdraw(revision.history.facts, day)
+        counted = revision.write(remaining, extended=F.count_if(F.col("action") == "extended"))
+        revision.load_log = warehouse.load_log().where(~is_one_of("snapshot_date", [day]))
+    logger.info("Snapshot %s withdrawn: %d earlier rows extended.", day, counted.get("extended", 0))
 
 
 def repair(warehouse: Warehouse) -> None:
@@ -35,22 +40,74 @@ def repair(warehouse: Warehouse) -> None:
 
     Loads cause no such damage, but a history that was taken over from elsewhere can have it.
     """
-    versions = versioning.whole_versions(warehouse.facts())
-    warehouse.replace_facts(versioning.relinked(versions).drop("copies"))
+    with warehouse.revising() as revision:
+        versions = versioning.whole_versions(revision.history.facts)
+        revision.write(versioning.relinked(versions).drop("copies"))
+
+
+def reorganize(warehouse: Warehouse) -> None:
+    """Rewrite the whole history in the layout that suits its present size. No fact changes.
+
+    Loads adapt only the periods that they rewrite, so this is due after much growth.
+    """
+    with warehouse.revising() as revision:
+        revision.write(revision.history.facts)
 
 
 def restore_members(warehouse: Warehouse) -> None:
     """Add a placeholder for every erased member, so that joins to the dimensions lose no fact."""
-    star = warehouse.star()
-    with materialized(erased_members(star.facts, star.tables())) as erased:
+    with warehouse.claimed() as writer, scratch(warehouse.spark) as keep:
+        star = writer.star()
+        erased = keep(erased_members(star.facts, star.tables()))
         counts = dict(erased.groupBy("dimension").count().collect())
         for dimension in DIMENSIONS:
             if dimension.name in counts:
-                warehouse.add_members(dimension, placeholder_rows(erased, dimension))
+                writer.add_members(dimension, placeholder_rows(erased, dimension))
                 logger.info("%d members of %s restored.", counts[dimension.name], dimension.table)
 
 
 def expire(warehouse: Warehouse, readable: int = READABLE_STATES) -> list[str]:
     """``RevisedTable.expire`` for the facts, the quarantine and the logs."""
-    tables = (warehouse, quarantine(warehouse), load_log(warehouse), verdict_log(warehouse))
+    tables = (warehouse, quarantine(warehouse), verdict_log(warehouse))
     return [folder for table in tables for folder in table.expire(readable)]
+
+
+def storage_report(warehouse: Warehouse, readable: int = READABLE_STATES) -> DataFrame:
+    """Each ``folder`` of a warehouse with its ``state``, its size and its ``share`` of all bytes.
+
+    The state is ``live`` for what the tables show now, ``recent`` for what readers of the last
+    ``readable`` states may still be using, ``superseded`` for older copies, and ``leftover`` for
+    dropped generations and unfinished writes. The last two are not ``is_needed``, and whoever
+    operates the warehouse can delete them. The folders are measured by the executors.
+    """
+    states = {f"{warehouse.folder}/{dimension.table}": "live" for dimension in DIMENSIONS}
+    states |= _folder_states(warehouse.fact_table, warehouse.unneeded(readable))
+    for table in (quarantine(warehouse), verdict_log(warehouse)):
+        states |= _folder_states(table, table.unneeded(readable))
+    states |= dict.fromkeys(warehouse.leftovers(), "leftover")
+    names = [uri.removeprefix(f"{warehouse.location}/") for uri in states]
+    listed = pa.table({"uri": list(states), "folder": names, "state": list(states.values())})
+    measured = materialize(with_disk_usage(warehouse.spark.createDataFrame(listed)))
+    return measured.select(
+        "folder",
+        F.nullif(F.regexp_extract("folder", "^generation-[0-9]+/([^/]+)", 1), F.lit("")).alias(
+            "table_name"
+        ),
+        "state",
+        F.col("state").isin("live", "recent").alias("is_needed"),
+        "files",
+        "bytes",
+        (F.col("bytes") / measured.select(F.sum("bytes")).scalar()).alias("share"),
+    )
+
+
+def _folder_states(table: RevisedTable, unneeded: Collection[str]) -> dict[str, str]:
+    """The states of folders that cover a table's revisions and do not contain one another."""
+    revisions, states = table.finished(), dict.fromkeys(unneeded, "superseded")
+    live = {f"{table.path}/{folder}" for folder in table.folders()}
+    for revision in (each for each in revisions if each not in states):
+        parts = find(table.spark, revision, "[a-z]*") if table.period else []
+        for folder in [f"{revision}/{part}" for part in parts] or [revision]:
+            is_live = folder in live or revision == revisions[-1]
+            states.setdefault(folder, "live" if is_live else "recent")
+    return states

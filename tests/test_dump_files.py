@@ -90,7 +90,7 @@ def test_one_dominant_file_is_parsed_by_several_tasks(spark, settings, tmp_path)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sizes = {"tracker-dump-large.csv": 30_000, "tracker-dump-small.csv": 10}
     texts = {name: csv_text(map(raw_row, range(size))) for name, size in sizes.items()}
-    records = DumpFolder(spark, write_files(tmp_path, texts)).records()
+    records = DumpFolder(spark, write_files(tmp_path, texts)).read()
     assert dict(records.groupBy("file_name").count().collect()) == sizes
     assert max(rows_of(records.groupBy(F.spark_partition_id()).count(), "count")) < (10_000,)
 

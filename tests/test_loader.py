@@ -210,7 +210,7 @@ def test_a_first_load_writes_each_fact_once_and_later_ones_can_be_expired(spark,
 
     def load(day):
         loader.load_rows(warehouse, frame(spark, "dump_rows", [raw_row(1, day)]), star)
-        files = tmp_path.glob("warehouse/*/fact_bug*/*/*/*.parquet")
+        files = tmp_path.glob("warehouse/*/fact_bug*/*/period=*/*.parquet")
         return sum(pq.read_metadata(path).num_rows for path in files)
 
     assert load("2025-10-06") == 4
@@ -223,7 +223,7 @@ def test_a_first_load_writes_each_fact_once_and_later_ones_can_be_expired(spark,
         (20251110, None, "inserted"),
     ]
     assert warehouse.expire(readable=1) == []
-    assert len(list(tmp_path.glob("warehouse/*/fact_bug*/*/*/*.parquet"))) == 4
+    assert len(list(tmp_path.glob("warehouse/*/fact_bug*/*/period=*/*.parquet"))) == 4
     assert warehouse.table("fact_bug_revisions").count() == warehouse.table(FACT_TABLE).count() == 5
 
 

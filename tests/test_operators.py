@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bugmart.operators.lookup import lookup
-from bugmart.operators.numbering import key_lane, lane_key, number_rows
+from bugmart.operators.numbering import number_rows, with_lane_keys
 from bugmart.operators.ranking import greatest_row, rank_of, top_with_ties, with_count_rank
 from bugmart.operators.sizing import BROADCAST_ROWS, estimated_bytes
 from bugmart.storage import materialize
@@ -61,8 +61,8 @@ def test_rows_are_numbered_in_order_across_tasks(spark, settings):
 
 def test_lane_keys_are_unique_positive_and_independent_of_partitioning(spark):
     def keys(partitions):
-        rows = spark.range(100_000, numPartitions=partitions).withColumn("lane", key_lane("id"))
-        return dict(rows.select("id", lane_key("lane", ["id"])).collect())
+        rows = spark.range(100_000, numPartitions=partitions)
+        return dict(with_lane_keys(rows, "key", ["id"], lanes=4).collect())
 
     assigned = keys(3)
     assert assigned == keys(7)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bugmart.functions.text import MISSING_MARKERS
-from bugmart.loader import load_log, verdict_log
+from bugmart.loader import verdict_log
 from bugmart.model.attributes import RESOLVED
 from bugmart.operators.staging import sound_rows
 from bugmart.plans.loads.versions import scd2_backfill
@@ -121,7 +121,7 @@ def test_the_calls_for_a_one_file_batch_do_not_grow_with_the_folder(spark, tmp_p
         texts = {f"tracker-dump-[{n}].csv": csv_text([raw_row(n)]) for n in range(files)}
         folder = DumpFolder(spark, write_files(tmp_path, texts | {"tracker-dump-.csv": ""}))
         calls.clear()
-        rows = folder.records(["tracker-dump-[0].csv"]).union(folder.empty_files())
+        rows = folder.records(folder.files().where("size = 0 OR name = 'tracker-dump-[0].csv'"))
         made = sum(calls)
         assert rows_of(rows, "bug_id") == [(None,), (0,)] and len(rows.inputFiles()) == 1
         return made
@@ -200,8 +200,9 @@ def test_a_watched_folder_loads_each_fit_file_once_in_any_order(spark, awkward_d
         write_files(tmp_path / "dumps", {file["file_name"]: file["csv_text"] for file in delivery})
         sink = FolderLoader(Warehouse(spark, str(tmp_path / "warehouse")), folder)
         sink.catch_up(folder.watch())
-    assert max(rows_of(load_log(sink.warehouse).read(), "run_no")) == (2,)
-    sink.add_batch(frame(spark, "dump_files", late).selectExpr("file_name AS stored_name"), 1)
+    assert max(rows_of(sink.warehouse.load_log(), "run_no")) == (2,)
+    sink.add_batch(folder.files(), 1)
+    assert max(rows_of(sink.warehouse.load_log(), "run_no")) == (2,)
 
     verdicts = {file["file_name"]: brute_force.verdict(file) for file in brute_force.dumps(files)}
     fit = [file for file in brute_force.dumps(files) if verdicts[file["file_name"]] == "ok"]

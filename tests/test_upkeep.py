@@ -12,6 +12,7 @@ from bugmart.operators.staging import stage_rows
 from bugmart.operators.versioning import backfill
 from bugmart.plans.history.integrity import audit_history_intervals, check_foreign_keys
 from bugmart.plans.history.maintenance import repair_history, restore_erased_members
+from bugmart.plans.loads.storage import expire_superseded
 from bugmart.schema import FACT_TABLE, USER, WAREHOUSE_TYPES
 from bugmart.sources.tables import read_star
 from bugmart.sources.warehouse import Warehouse
@@ -67,3 +68,27 @@ def test_a_mistyped_location_is_not_turned_into_a_warehouse(spark, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["withdraw", str(tmp_path), "2025-09-01"])
     assert not list(tmp_path.iterdir())
+
+
+def test_the_storage_report_covers_every_file_and_readers_need_only_what_it_says(spark, tmp_path):
+    days = ["2025-08-04", "2025-09-01", "2025-09-08", "2025-10-06"]
+    rows = [raw_row(bug, day) for day in days for bug in (1, 2, None)]
+    data_dir, folder = write_tables(tmp_path / "data", dump_rows=rows), tmp_path / "warehouse"
+    warehouse = Warehouse(spark, str(folder)).create().drop()
+
+    report = expire_superseded(spark, data_dir, str(folder), readable=2).collect()
+
+    files = {row: [p for p in (folder / row.folder).rglob("*") if p.is_file()] for row in report}
+    covered = [path for paths in files.values() for path in paths]
+    assert len(set(covered)) == len(covered) and set(folder.rglob("*.parquet")) <= set(covered)
+    for row, paths in files.items():
+        assert (row.files, row.bytes) == (len(paths), sum(path.stat().st_size for path in paths))
+    assert sum(row.share for row in report) == pytest.approx(1)
+    current = sorted((row.folder, row.state) for row in report if row.folder.endswith("=999999"))
+    assert [state for _, state in current][-3:] == ["superseded", "recent", "live"]
+    assert [row.folder for row in report if row.state == "leftover"] == ["generation-1"]
+
+    for path in (path for row, paths in files.items() if not row.is_needed for path in paths):
+        path.write_text("deliberately not Parquet, so that reading it fails")
+    assert (warehouse.facts().count(), warehouse.load_log().count()) == (8, 4)
+    assert loader.quarantine(warehouse).read().count() == 4
