@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column
@@ -60,6 +61,11 @@ def as_filters(conditions: Mapping[str, Any], overrides: bool = False) -> tuple[
     return tuple(as_filter(*item) for item in conditions.items())
 
 
+def all_of(filters: Iterable[Filter]) -> Column:
+    """Whether a row meets every one of the filters."""
+    return reduce(operator.and_, [item.test() for item in filters] or [F.lit(True)])
+
+
 def other_than(*values: Any) -> Mapping[str, Any]:
     """The condition that an attribute has none of ``values``, in a form that JSON can hold too."""
     return {"not": values}
@@ -135,6 +141,15 @@ class Aggregate(Measure):
     ignored: tuple[str, ...] = ()
     latest: bool = False
 
+    def needs(self) -> list[str]:
+        """The attributes that ``row_value`` reads."""
+        return [*filter(None, [self.attribute]), *(item.attribute for item in self.filters)]
+
+    def row_value(self) -> Column:
+        """What a fact contributes, which is null if the filters leave it out."""
+        value = F.col(self.attribute) if self.attribute else F.lit(1)
+        return F.when(all_of(self.filters), value) if self.filters else value
+
     def aggregates(self) -> Iterator[Aggregate]:
         yield self
 

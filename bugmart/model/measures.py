@@ -57,3 +57,20 @@ KPI_ASSIGNED_RATE = KPI_TOTAL.within(is_assigned=True) * 100 / KPI_TOTAL
 BY_NAME: dict[str, Measure] = {
     name.lower(): value for name, value in dict(vars()).items() if isinstance(value, Measure)
 }
+
+# The main figures, under the names that published reports give them.
+MAIN: dict[str, Measure] = {
+    "current_bugs": CURRENT_BUGS,
+    "history_rows": HISTORY_ROWS,
+    "assigned_bugs": ASSIGNED_BUGS,
+    "open_bugs": OPEN_BUGS,
+    "resolved_bugs": RESOLVED_BUGS,
+    "fixed_bugs": FIXED_BUGS,
+    "resolved_assigned_bugs": RESOLVED_BY_DEVELOPER,
+    "always_reproducible": ALWAYS_REPRODUCIBLE,
+    "correction_rate": CORRECTION_RATE,
+    "always_ratio": ALWAYS_REPRODUCIBLE_RATIO,
+    "avg_resolution_days": AVG_RESOLUTION_DAYS,
+}
+# The same for report tools, which show a total without facts blank in every count.
+PUBLISHED: dict[str, Measure] = MAIN | {"history_rows": row_count()}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import combinations
 from typing import Any, NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.model.attributes import UNBOUNDED, active_roles, in_role
-from bugmart.model.measure import Aggregate, Filter, Measure, as_filters
+from bugmart.model.measure import Aggregate, Filter, Measure, all_of, as_filters, distinct_count
 from bugmart.model.star import Star
 
 Levels = Sequence[Sequence[str]]
@@ -108,12 +109,31 @@ def facts_behind(
     def selected(latest: bool) -> DataFrame:
         needed = (item.attribute for each in selections[latest] for item in each)
         rows = star.describe((star.latest() if latest else star).facts, *needed)
-        is_used = reduce(operator.or_, map(_all_of, selections[latest]))
+        is_used = reduce(operator.or_, map(all_of, selections[latest]))
         return rows.where(is_used).select(star.facts.columns)
 
     return reduce(lambda some, others: some.union(others).distinct(), map(selected, selections))
 
 
+def plain_aggregates(
+    measures: Mapping[str, Measure], by: Sequence[str]
+) -> dict[Aggregate, Aggregate]:
+    """The measures' aggregates, each with a form in which shared attributes have their roles.
+
+    All must be plain under the grouping ``by``: they see just the facts of their own group, and
+    count nothing distinct but bugs. Such measures can be evaluated from one row per group and bug.
+    """
+    plain, _ = _place(Aggregate(F.sum), by, (), {}, False)
+    bugs, found = distinct_count("bug_id"), {}
+    for name, measure in measures.items():
+        for aggregate in measure.aggregates():
+            scope, part = _place(aggregate, by, (), {}, False)
+            if scope != plain or part.distinct and replace(part, filters=()) != bugs:
+                raise ValueError(f"{name} needs more than the facts and bugs of its own group.")
+            found[aggregate] = part
+    return found
+
+
 class _Scope(NamedTuple):
     """What an aggregate sees: (output, attribute) pairs, filters, and all facts or the latest."""
 
@@ -185,22 +205,18 @@ def _cells(
     facts = (star.latest() if scope.latest else star).facts
     rows = star.describe(facts, *(item.attribute for item in scope.filters))
     if scope.filters:
-        rows = rows.where(_all_of(scope.filters))
+        rows = rows.where(all_of(scope.filters))
     needed = [attribute for _, attribute in scope.by]
     for part in parts.values():
-        needed += [part.attribute, *(item.attribute for item in part.filters)]
-    rows = star.describe(rows, *filter(None, needed))
+        needed += part.needs()
+    rows = star.describe(rows, *needed)
 
     def partial(part: Aggregate, value: Column) -> Column:
         return F.max(value) if part.distinct else part.reduce(value)
 
-    def value_of(part: Aggregate) -> Column:
-        value = F.col(part.attribute) if part.attribute else F.lit(1)
-        return F.when(_all_of(part.filters), value) if part.filters else value
-
     keys = [*scope.by, *([("_grain", grain)] if grain else [])]
     cells = rows.groupBy(*(F.expr(f"{attribute} AS {name}") for name, attribute in keys)).agg(
-        *(partial(part, value_of(part)).alias(name) for name, part in parts.items())
+        *(partial(part, part.row_value()).alias(name) for name, part in parts.items())
     )
     if len(levels) == 1:
         return cells.withColumn("_level", F.lit(0)).drop("_grain")
@@ -239,7 +255,3 @@ def _repeat_on(
         return result.withColumn("_overall", overall).select(*result.columns, "_overall.*")
     key = F.struct(*shared).alias("_key")
     return result.select("*", key).join(coarser.select(key, *values), "_key", "left").drop("_key")
-
-
-def _all_of(filters: Sequence[Filter]) -> Column:
-    return reduce(operator.and_, (item.test() for item in filters))

@@ -12,24 +12,7 @@ from bugmart.sources.tables import read_star
 
 def model_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main counts, ratios and durations per project and overall, from one scan of the facts."""
-    return summarize(
-        read_star(spark, data_dir),
-        {
-            "current_bugs": m.CURRENT_BUGS,
-            "history_rows": m.HISTORY_ROWS,
-            "assigned_bugs": m.ASSIGNED_BUGS,
-            "open_bugs": m.OPEN_BUGS,
-            "resolved_bugs": m.RESOLVED_BUGS,
-            "fixed_bugs": m.FIXED_BUGS,
-            "resolved_assigned_bugs": m.RESOLVED_BY_DEVELOPER,
-            "always_reproducible": m.ALWAYS_REPRODUCIBLE,
-            "correction_rate": m.CORRECTION_RATE,
-            "always_ratio": m.ALWAYS_REPRODUCIBLE_RATIO,
-            "avg_resolution_days": m.AVG_RESOLUTION_DAYS,
-        },
-        by=["project_name"],
-        subtotals=TOTAL,
-    )
+    return summarize(read_star(spark, data_dir), m.MAIN, by=["project_name"], subtotals=TOTAL)
 
 
 def all_measures_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
