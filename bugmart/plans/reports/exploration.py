@@ -5,15 +5,32 @@ Subtotals are true distinct counts, so a bug under two children counts once in t
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bugmart.model import measures as m
-from bugmart.model.attributes import FIXED, HIERARCHIES, RESOLVED
+from bugmart.model.attributes import FIXED, HIERARCHIES, OPEN_STATES, RESOLVED
 from bugmart.model.measure import distinct_count
-from bugmart.model.summarize import cube, rollup, summarize
+from bugmart.model.slices import count_slices, summaries
+from bugmart.model.summarize import TOTAL, cube, rollup, summarize
 from bugmart.schema import VERSION
-from bugmart.sources.revisions import publish
+from bugmart.sources.revisions import publish, read_published
 from bugmart.sources.tables import read_star
+from bugmart.storage import scratch
+
+_SEVERE = {"severity_name": ["major", "crash", "block"]}
+_OPEN = {"status_name": OPEN_STATES}
+_RECENT = {"submit_year": [2023, 2024, 2025]}
+USUAL_SLICES = {
+    "all": {},
+    "severe": _SEVERE,
+    "open": _OPEN,
+    "recent": _RECENT,
+    "combined": _SEVERE | _OPEN | _RECENT,
+}
+_SUMMARIES = "slice_summaries"
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +90,27 @@ def slice_and_dice_cube(
     return publish(slices.where("current_bugs IS NOT NULL"), "bug_cube", output_dir)
 
 
+def exact_slice_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    slices: Mapping[str, Mapping[str, Any]] = USUAL_SLICES,
+    refresh: bool = True,
+) -> DataFrame:
+    """Count rows, bugs and reporters exactly for filters on several members, from summaries.
+
+    A slice has conditions on the project, severity, status and ``submit_year``. The summaries are
+    written first; without ``refresh``, those in ``output_dir`` serve and no fact is read.
+    """
+    if refresh:
+        with scratch(spark) as keep:
+            sets = summaries(read_star(spark, data_dir), keep=keep)
+            stored = publish(sets, _SUMMARIES, output_dir)
+    else:
+        stored = read_published(spark, _SUMMARIES, output_dir)
+    return count_slices(stored, slices, by=["project_name"], subtotals=TOTAL)
+
+
 def filter_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures grouped by resolution, where a measure's own resolution filter replaces the row's.
 
