@@ -26,6 +26,7 @@ from bugmart.schema import UNKNOWN_MATCH
 DEVELOPER_LABEL = "%s : %d bugs (%s d/bug)"
 NO_DEVELOPER_LABEL = "Aucune donnée"
 
+DEVELOPER_RECORD = {"bugs": measures.RESOLVED_BY_DEVELOPER, "days": measures.AVG_RESOLUTION_DAYS}
 _NAMED_OS_ROWS = row_count().within(os_name=other_than(UNKNOWN_MATCH, ""))
 
 
@@ -37,33 +38,40 @@ def top_developer_card(
     **request: Any,
 ) -> DataFrame:
     """The ``label`` of the developer who resolved most; then the fastest, then the last by name."""
-    record = {"bugs": measures.RESOLVED_BY_DEVELOPER, "days": measures.AVG_RESOLUTION_DAYS}
     developers = star.with_username(
-        _per_candidate(star, "user_id", record, by, subtotals, request), "_candidate"
+        _per_candidate(star, "user_id", DEVELOPER_RECORD, by, subtotals, request), "_candidate"
     )
-    standing = F.expr(
-        "IF(bugs > 0 AND days IS NOT NULL AND username IS NOT NULL,"
-        " struct(bugs, -days AS speed, lower(username) AS name, _candidate, username), NULL)"
+    return (
+        developers.groupBy("_level", *by)
+        .agg(F.max(developer_standing()).alias("best"))
+        .select(*_level_as(level), *by, developer_label().alias("label"))
+    )
+
+
+def developer_standing() -> Column:
+    """What a ``_candidate`` with a record and a ``username`` is ranked by; null if not at all."""
+    return F.expr(
+        "IF(bugs > 0 AND days IS NOT NULL AND username IS NOT NULL, named_struct('bugs', bugs,"
+        " 'speed', -days, 'name', lower(username), 'key', _candidate, 'username', username), NULL)"
     )
+
+
+def developer_label() -> Column:
+    """The text of the developer card for the ``best`` standing."""
     text = F.format_string(
         DEVELOPER_LABEL, "best.username", "best.bugs", number_label(-F.col("best.speed"), 1)
     )
-    label = F.when(F.isnull("best"), NO_DEVELOPER_LABEL).otherwise(text)
-    return (
-        developers.groupBy("_level", *by)
-        .agg(F.max(standing).alias("best"))
-        .select(*_level_as(level), *by, label.alias("label"))
-    )
+    return F.when(F.isnull("best"), NO_DEVELOPER_LABEL).otherwise(text)
 
 
 def top_os_card(star: Star, by: Sequence[str] = (), **request: Any) -> DataFrame:
     """The named operating system with the most history rows. Tied names run together."""
-    return leaders(star, "os_name", _NAMED_OS_ROWS, "", by, **request)
+    return BY_NAME["top_os"].evaluate(star, by, **request)
 
 
 def top_category_card(star: Star, by: Sequence[str] = (), **request: Any) -> DataFrame:
     """The category in which most bugs were created."""
-    return leaders(star, "category_name", measures.CREATED_BUGS, ", ", by, **request)
+    return BY_NAME["top_category"].evaluate(star, by, **request)
 
 
 def leaders(
@@ -93,21 +101,37 @@ def leaders(
 class Card(NamedTuple):
     """A card as a measure: the ``column`` of ``evaluate``, and its text for a group without one.
 
-    ``basis`` is a measure that sees the facts on which the candidates are compared.
+    The members of the attribute ``candidate`` are compared on the facts that the measure ``basis``
+    sees. A card that shows all who tie joins them with ``separator``.
     """
 
     evaluate: Callable[..., DataFrame]
     column: str
+    candidate: str
     basis: Measure
+    separator: str | None = None
     blank: str | None = None
 
+    def on(self, star: Star) -> Card:
+        """This card of the facts of ``star``, whichever facts the rest of a report shows."""
+        return self._replace(evaluate=lambda _, by, **request: self.evaluate(star, by, **request))
+
+
+def leader_card(attribute: str, measure: Measure, separator: str) -> Card:
+    """The card that names a small dimension's ``leaders``."""
+
+    def evaluate(star: Star, by: Sequence[str] = (), **request: Any) -> DataFrame:
+        return leaders(star, attribute, measure, separator, by, **request)
+
+    return Card(evaluate, "leaders", attribute, measure, separator)
+
 
 BY_NAME = {
     "top_developer": Card(
-        top_developer_card, "label", measures.RESOLVED_BY_DEVELOPER, NO_DEVELOPER_LABEL
+        top_developer_card, "label", "user_id", DEVELOPER_RECORD["bugs"], blank=NO_DEVELOPER_LABEL
     ),
-    "top_os": Card(top_os_card, "leaders", _NAMED_OS_ROWS),
-    "top_category": Card(top_category_card, "leaders", measures.CREATED_BUGS),
+    "top_os": leader_card("os_name", _NAMED_OS_ROWS, ""),
+    "top_category": leader_card("category_name", measures.CREATED_BUGS, ", "),
 }
 
 

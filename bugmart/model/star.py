@@ -111,11 +111,11 @@ class Star:
         Names are in match form. A key without a member reads as the Unknown member, and a null
         key, which only an open end has, as null.
         """
-        missing = _with_prerequisites(attributes, set(rows.columns))
+        missing = with_prerequisites(attributes, set(rows.columns))
         looked_up = [name for name in missing if name in ROLE_OF]
         if looked_up:
             rows = self._join_members(rows, looked_up, as_stored=False).withColumns(
-                {name: _or_unknown(name) for name in looked_up}
+                {name: or_unknown(name) for name in looked_up}
             )
         for name in missing:
             if name in DERIVED:
@@ -164,21 +164,22 @@ class Star:
         return replace(self, facts=facts)
 
 
-def _with_prerequisites(attributes: Iterable[str], present: set[str]) -> list[str]:
+def with_prerequisites(attributes: Iterable[str], present: set[str]) -> list[str]:
     """The attributes that are not ``present``, each after those that it is derived from."""
     ordered: dict[str, None] = {}
     for name in attributes:
         if name in present:
             continue
         if name in DERIVED:
-            ordered.update(dict.fromkeys(_with_prerequisites(DERIVED[name].needs, present)))
+            ordered.update(dict.fromkeys(with_prerequisites(DERIVED[name].needs, present)))
         elif name not in ROLE_OF:
             raise ValueError(f"There is no attribute named {name!r}.")
         ordered[name] = None
     return list(ordered)
 
 
-def _or_unknown(attribute: str) -> Column:
+def or_unknown(attribute: str) -> Column:
+    """A looked-up attribute, with that of the Unknown member where its key found none."""
     role = ROLE_OF[attribute]
     column = role.dimension.columns[role.columns.index(attribute)]
     unknown = _UNKNOWN_DAY.get(column, f"'{UNKNOWN_MATCH}'")

@@ -6,10 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bugmart.functions.text import sql_list
 from bugmart.model.star import Star
 from bugmart.operators.sizing import estimated_bytes
-from bugmart.schema import FACT_TABLE, RATINGS, RAW_TYPES, WAREHOUSE_TYPES, Dimension, ddl
+from bugmart.schema import (
+    DIMENSIONS,
+    FACT_TABLE,
+    RATINGS,
+    RAW_TYPES,
+    WAREHOUSE_TYPES,
+    Dimension,
+    ddl,
+)
 from bugmart.sources.warehouse import Warehouse, is_warehouse
+from bugmart.storage import absolute, new_folder
 
 TABLE_TYPES = {
     **WAREHOUSE_TYPES,
@@ -55,6 +65,29 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(read_table(spark, data_dir, FACT_TABLE), partial(read_dimension, spark, data_dir))
 
 
+def declare_star(spark: SparkSession, data_dir: str, database: str) -> None:
+    """Let SQL users find the eleven tables of ``read_star`` in a database. Nothing is copied."""
+    if is_warehouse(spark, data_dir):
+        Warehouse(spark, data_dir, database).create()
+        return
+    folder = absolute(spark, data_dir)
+    place = f"COMMENT {sql_list([folder])} LOCATION {sql_list([new_folder(spark, 'database')])}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
+    if spark.catalog.getDatabase(database).description != folder:
+        raise ValueError(f"The database {database} is already in use for other tables.")
+    own_tables = (each.table for each in DIMENSIONS if each not in RATINGS)
+    for name in (FACT_TABLE, "dim_rating", *own_tables):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl(TABLE_TYPES[name])})"
+            f" USING parquet OPTIONS (path {sql_list([f'{folder}/{name}.parquet'])})"
+        )
+    for each in RATINGS:
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{each.table} ({each.key}, {each.columns[0]}) AS"
+            f" SELECT rating_id, rating_name FROM {database}.dim_rating WHERE kind = '{each.name}'"
+        )
+
+
 def read_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     """A stored dimension. Priorities, severities and reproducibilities share one table there."""
     if dimension not in RATINGS:
