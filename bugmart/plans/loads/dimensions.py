@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.operators.dimensions import Tables, merge_members, new_days, with_keys
+from bugmart.operators.os_spellings import SPELLING, usual_spellings
 from bugmart.operators.versioning import VERSION_KEY
 from bugmart.plans.ingest.staging import stage_dump_rows
 from bugmart.schema import (
@@ -29,6 +30,7 @@ from bugmart.schema import (
 )
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_dimension
+from bugmart.storage import scratch
 
 
 def merge_user_dimension(
@@ -79,6 +81,18 @@ def merge_os_dimension(
     return publish(systems, OS.table, output_dir).drop(*OS.columns)
 
 
+def normalize_os_spellings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a mapping from each staged spelling of a system and its version to the usual one.
+
+    Reports join it so as not to split one system over several names. The dimension is not touched.
+    """
+    with scratch(spark) as keep:
+        mapping = usual_spellings(stage_dump_rows(spark, data_dir, SPELLING), keep)
+        return publish(mapping, "os_spellings", output_dir)
+
+
 def merge_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extend the sparse calendar with every day in the waiting snapshots, and write it."""
     stored = read_dimension(spark, data_dir, CALENDAR)
