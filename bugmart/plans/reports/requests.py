@@ -138,17 +138,25 @@ def measure_movement(
     measures: Sequence[str] = ("open_bugs", "resolved_bugs", "correction_rate"),
     by: Sequence[str] = ("project_name",),
 ) -> DataFrame:
-    """Show measures as they stood on a past day and as they stand now, with their change."""
-    star = read_star(spark, data_dir)
-    past = star.as_of(since).facts.withColumn("is_past", F.lit(True))
-    present = star.facts.withColumn("is_past", F.lit(False))
-    both = replace(star, facts=past.union(present), moment=("is_past",))
-    figures = {}
-    for name in measures:
-        measure = _pick(m.BY_NAME, name, "measure")
-        before, now = measure.within(is_past=True), measure.within(is_past=False)
-        figures |= {f"{name}_before": before, name: now, f"{name}_change": now - before}
-    return summarize(both, figures, by, subtotals=rollup(by))
+    """Show measures as they stood on a past day and as they stand now, with their change.
+
+    The change of a card says whether its text differs.
+    """
+    star, chosen = read_star(spark, data_dir), {n: _pick(FIGURES, n, "measure") for n in measures}
+    past = star.as_of(since)
+    moments = (each.facts.withColumn("is_past", F.lit(each is past)) for each in (past, star))
+    figures, changes = {}, {}
+    for name, figure in chosen.items():
+        if isinstance(figure, cards.Card):
+            figures |= {f"{name}_before": figure.on(past), name: figure.on(star)}
+            changes[f"{name}_change"] = ~F.col(name).eqNullSafe(F.col(f"{name}_before"))
+        else:
+            before, now = figure.within(is_past=True), figure.within(is_past=False)
+            figures |= {f"{name}_before": before, name: now, f"{name}_change": now - before}
+    both = replace(star, facts=DataFrame.union(*moments), moment=("is_past",))
+    shown = (f"{name}{suffix}" for name in chosen for suffix in ("_before", "", "_change"))
+    report = cards.report(both, figures, by, subtotals=rollup(by))
+    return report.withColumns(changes).select(*by, *shown)
 
 
 def _pick(choices: Mapping[str, Any], name: str, kind: str) -> Any:

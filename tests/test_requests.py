@@ -9,7 +9,12 @@ import pytest
 from bugmart.model import measures as m
 from bugmart.model.summarize import facts_behind, summarize
 from bugmart.plans.reports.headlines import all_measures_by_year, kpi_scorecard
-from bugmart.plans.reports.requests import ad_hoc_measure_query, drill_through, measure_movement
+from bugmart.plans.reports.requests import (
+    ad_hoc_measure_query,
+    drill_through,
+    measure_movement,
+    sliced_report_cards,
+)
 from bugmart.sources.tables import read_star
 from tests.builders import fact, write_tables
 from tests.comparing import rows_of
@@ -110,3 +115,21 @@ def test_the_rows_behind_a_figure_give_that_figure(spark, data_dir, name):
     star, figure = read_star(spark, data_dir), {name: m.BY_NAME[name]}
     behind = replace(star, facts=facts_behind(star, figure[name]))
     assert rows_of(summarize(behind, figure)) == rows_of(summarize(star, figure))
+
+
+def test_a_movement_shows_cards_as_they_were_and_are(spark, data_dir):
+    moved = measure_movement(spark, data_dir, "2025-03-05", ["top_os", "current_bugs"])
+    assert rows_of(moved) == [
+        (None, "debian", "debian", False, 2, 3, 1),
+        ("lib", None, "windows", True, None, 1, 1),
+        ("vélo app", "debian", "debian", False, 2, 2, 0),
+    ]
+
+
+def test_sliced_cards_see_only_the_facts_of_their_row(spark, data_dir):
+    where = {"category_name": ["UI ", "core"], "resolution_name": "Fixed"}
+    assert rows_of(sliced_report_cards(spark, data_dir, by=["project_name"], where=where)) == [
+        (None, 3, 3, 3, 1.0, 2.0, "Ann : 1 bugs (2.0 d/bug)", "debian", "ui"),
+        ("lib", 1, 1, 1, 1.0, None, "Aucune donnée", "windows", "core"),
+        ("vélo app", 2, 2, 2, 1.0, 2.0, "Ann : 1 bugs (2.0 d/bug)", "debian", "ui"),
+    ]
