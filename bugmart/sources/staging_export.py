@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bugmart.functions.dates import format_timestamp
 from bugmart.schema import DATE_FIELDS, STAGED_TYPES, ddl
-from bugmart.storage import find, materialized
+from bugmart.storage import find, materialized, note_made, remove_if_made
 
 # Standard CSV with doubled quotes. Spark's defaults would trim values, treat the backslash as an
 # escape and rewrite line ends inside quotes.
@@ -37,22 +37,30 @@ def read_staging_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_staging_files(staged: DataFrame, folder: str) -> None:
     """Add a folder for each snapshot date. One that holds the same rows already is left alone.
 
-    The library removes nothing that an earlier run wrote. So if a date was exported with other
-    rows, nothing is written, and the error names the folders that must first make way.
+    A date that was exported with other rows is replaced if this process wrote its folder. The
+    library removes nothing that an earlier run wrote, so such folders stay as they are: all other
+    dates are exported, and an error then names those that must first make way.
     """
+    spark = staged.sparkSession
     as_text = {field.staged: format_timestamp(F.col(field.staged)) for field in DATE_FIELDS}
     as_text |= dict.fromkeys(("snapshot_date", _FOLDER), F.col("snapshot_date").cast("string"))
-    rows = staged.withColumns(as_text)
-    exported = [name.partition("=")[2] for name in find(rows.sparkSession, folder, f"{_FOLDER}=*")]
+    rows, exported = staged.withColumns(as_text), _exported(spark, folder)
     if not exported:
         _write(rows, folder)
         return
     with materialized(rows) as rows:
-        is_exported = F.col(_FOLDER).isin(exported)
-        if changed := _changed_dates(rows.where(is_exported), folder):
-            names = ", ".join(f"{_FOLDER}={day}" for day in changed)
-            raise FileExistsError(f"To export these anew, remove them from {folder}: {names}.")
-        _write(rows.where(~is_exported), folder)
+        changed = _changed_dates(rows.where(F.col(_FOLDER).isin(*exported)), folder)
+        blocked = [day for day in changed if not remove_if_made(spark, exported[day])]
+        _write(rows.where(~F.col(_FOLDER).isin(list(_exported(spark, folder)))), folder)
+    if blocked:
+        names = ", ".join(f"{_FOLDER}={day}" for day in blocked)
+        raise FileExistsError(f"To export these anew, remove them from {folder}: {names}.")
+
+
+def _exported(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The folder of each date that has one."""
+    names = find(spark, folder, f"{_FOLDER}=*")
+    return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
 
 def _changed_dates(again: DataFrame, folder: str) -> list[str]:
@@ -70,5 +78,9 @@ def _read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, folder: str) -> None:
+    before = _exported(rows.sparkSession, folder)
     writer = rows.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).options(**CSV_DIALECT)
     writer.save(folder, "csv", "append")
+    for day, path in _exported(rows.sparkSession, folder).items():
+        if day not in before:
+            note_made(path)

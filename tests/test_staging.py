@@ -79,16 +79,21 @@ def test_a_second_run_replaces_the_quarantine_and_keeps_rows_whole(spark, tmp_pa
     assert rows_of(written, "os", "reason") == [("Haiku", "no_id")]
 
 
-def test_an_export_is_standard_csv_with_each_row_once_however_often_it_runs(spark, tmp_path):
+def test_an_export_is_standard_csv_with_each_row_once_however_often_it_runs(
+    spark, tmp_path, monkeypatch
+):
     def export(*rows):
         write_staging_files(stage_rows(frame(spark, "dump_rows", rows)), str(tmp_path))
 
     summaries = [*SUMMARIES, "lone\rreturn", "#hash"]
     week = [raw_row(n, "2025-10-13", summary=text) for n, text in enumerate(summaries)]
+    export(*week[2:])
+    export(*week)
+    # As for a later process, which removes nothing that this one wrote.
+    monkeypatch.setattr("bugmart.storage._MADE_HERE", set())
     export(*week)
-    export(*week, raw_row(1, "2025-10-06", updated=None))
     with pytest.raises(FileExistsError, match="snapshot=2025-10-13"):
-        export(*week[1:], raw_row(1, "2025-10-20"))
+        export(*week[1:], raw_row(1, "2025-10-06", updated=None))
 
     expected = [("2025-10-06", "Crash"), *sorted(("2025-10-13", text) for text in summaries)]
     assert rows_of(read_staging_files(spark, str(tmp_path)), "snapshot_date", "summary") == expected
