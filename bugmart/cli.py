@@ -14,14 +14,17 @@ from typing import Any
 from bugmart import upkeep
 from bugmart.functions.text import MISSING_MARKERS
 from bugmart.loader import load_corrections, load_folder, load_rows
+from bugmart.model.sql_measures import publish_measures
 from bugmart.operators.staging import Notation
 from bugmart.plans.catalog import STANDARD_REPORTS, all_jobs
+from bugmart.refresh import refresh_model
 from bugmart.schema import USER
 from bugmart.session import get_session, side_by_side
+from bugmart.sources.claims import ClaimLostError
 from bugmart.sources.dump_folder import DumpFolder
 from bugmart.sources.feed import dump_row_stream
 from bugmart.sources.revisions import READABLE_STATES, publish
-from bugmart.sources.tables import read_star
+from bugmart.sources.tables import declare_star, read_star
 from bugmart.sources.warehouse import Warehouse
 from bugmart.streaming.alerts import ResolutionAlerts
 from bugmart.streaming.arrivals import ArrivalMonitor
@@ -30,6 +33,8 @@ from bugmart.streaming.folder import FolderLoader
 from bugmart.streaming.users import NewUsersSink
 
 _PLAIN_SINKS = {"history": HistorySink, "state": CurrentStateSink, "arrivals": ArrivalMonitor}
+# The conventional exit status for a failure that a later attempt may not meet.
+TRY_AGAIN = 75
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -37,7 +42,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("bugmart").setLevel(logging.INFO)
-    return arguments.command(arguments) or 0
+    try:
+        return arguments.command(arguments) or 0
+    except ClaimLostError as error:
+        logging.getLogger("bugmart").error("%s", error)
+        return TRY_AGAIN
 
 
 def _list(arguments: argparse.Namespace) -> None:
@@ -65,6 +74,22 @@ def _publish(arguments: argparse.Namespace) -> None:
     side_by_side(spark, *(partial(refresh, name) for name in names))
 
 
+def _refresh(arguments: argparse.Namespace) -> None:
+    refresh_model(get_session(), _existing_warehouse(arguments).location, arguments.output_dir)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = get_session().newSession()
+    declare_star(spark, arguments.data_dir, arguments.database)
+    publish_measures(spark, arguments.database)
+    spark.catalog.setCurrentDatabase(arguments.database)
+    spark.sql(arguments.statement).show(arguments.rows, truncate=False)
+
+
+def _reorganize(arguments: argparse.Namespace) -> None:
+    upkeep.reorganize(_existing_warehouse(arguments))
+
+
 def _load(arguments: argparse.Namespace) -> int:
     return 1 if load_folder(*_warehouse_and_folder(arguments)) else 0
 
@@ -85,7 +110,8 @@ def _correct(arguments: argparse.Namespace) -> None:
 
 def _superseded(arguments: argparse.Namespace) -> None:
     readable = arguments.readable or READABLE_STATES
-    for folder in upkeep.expire(_existing_warehouse(arguments), readable):
+    warehouse = _existing_warehouse(arguments)
+    for folder in (*upkeep.expire(warehouse, readable), *warehouse.leftovers()):
         print(folder)
 
 
@@ -159,7 +185,10 @@ def _parser() -> argparse.ArgumentParser:
     add = add_command("add", _add, "load a further week of dump rows into a warehouse")
     correct = add_command("correct", _correct, "load corrected rows and release their files")
     superseded = add_command("superseded", _superseded, "list the folders that can be deleted")
+    refresh = add_command("refresh", _refresh, "update the wide table and report from the changes")
+    reorganize = add_command("reorganize", _reorganize, "lay the whole history out anew")
 
+    _sql_arguments(add_command("sql", _sql, "publish the measures, and run a statement on them"))
     _stream_arguments(stream)
     for command in (add, correct):
         command.add_argument("rows", help="the Parquet file or folder that holds the rows")
@@ -167,15 +196,23 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--readable", type=int, help="how many states of the facts to keep")
     for command in (load, watch):
         _folder_arguments(command)
-    for command in (load, watch, withdraw, mend, add, correct, superseded):
+    for command in (load, watch, withdraw, mend, add, correct, superseded, refresh, reorganize):
         command.add_argument("warehouse")
         command.add_argument("--database", help="the warehouse's name in the catalog")
     for command in (watch, stream):
         command.add_argument("--every", help='keep running at an interval such as "1 hour"')
     withdraw.add_argument("day", type=datetime.date.fromisoformat, help="its date, as yyyy-MM-dd")
+    refresh.add_argument("output_dir")
     return parser
 
 
+def _sql_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir")
+    command.add_argument("statement", nargs="?", default="TABLE published_measures")
+    command.add_argument("--database", default="bugs", help="the name to publish under")
+    command.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+
 def _job_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("job", choices=all_jobs(), metavar="job")
     command.add_argument("data_dir")

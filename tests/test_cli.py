@@ -8,7 +8,9 @@ import pytest
 from bugmart.cli import main
 from bugmart.plans.catalog import STANDARD_REPORTS
 from bugmart.plans.reports.dashboards import dashboard_general_activity
+from bugmart.refresh import Publication
 from bugmart.sources.revisions import read_published
+from bugmart.sources.tables import read_star
 from bugmart.sources.warehouse import Warehouse
 from bugmart.streaming.bugs import CurrentStateSink
 from tests.builders import arrow_table, csv_text, fact, raw_row, write_files, write_tables
@@ -75,6 +77,16 @@ def test_rows_are_added_and_corrected_and_old_copies_listed(spark, tmp_path, mon
     assert rows_of(Warehouse(spark, location).facts(), "bug_id") == [(1,), (2,)]
 
 
+def test_a_warehouse_is_reorganized_refreshed_and_asked_in_sql(spark, tmp_path, capsys):
+    stored = read_star(spark, write_tables(tmp_path / "data", fact_bug=[fact(1, 1, 20240101)]))
+    location = Warehouse(spark, str(tmp_path / "warehouse")).create(stored).location
+    assert main(["reorganize", location]) == 0
+    assert main(["refresh", location, str(tmp_path / "out")]) == 0
+    assert rows_of(Publication(spark, str(tmp_path / "out")).report(), "open_bugs") == [(1,), (1,)]
+    assert main(["sql", location, "SELECT concat(value, ' open') FROM open_bugs()"]) == 0
+    assert "|1 open" in capsys.readouterr().out
+
+
 def test_stream_catches_up_and_stops(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("dump_rows", [raw_row(7)]), tmp_path / "inbox" / "rows.parquet")
