@@ -32,17 +32,20 @@ from bugmart.llm.batches import (
     string_hashes,
     text_function,
 )
+from bugmart.llm.corpus import working_storage
 from bugmart.llm.window_network import CLASSES, INPUTS, SIDE_WORDS, WindowNetwork
 from bugmart.operators.lookup import lookup
 from bugmart.storage import materialize
 
 COMMON_WORDS = 2_000_000
+SHARD_WORDS = 300_000
 
 _OWN_CLASSES = CLASSES // 2
 _OWN_INPUTS = INPUTS // 2
 _BEYOND_TEXT = INPUTS - 1
 _ENDING_LETTERS = 2
-_ROUNDS_PER_EPOCH = 4
+_ROUND_GROWTH = 4
+_MOST_SHARD_GROWTH = 8
 _LEARNING_RATE = 0.1
 _FAN_IN = 16
 _UPDATES = "examples long, weighted array<double>"
@@ -84,12 +87,18 @@ class MaskedModel:
     rare_counts: DataFrame
 
 
-def train(docs: DataFrame, epochs: int = 1, common_words: int = COMMON_WORDS) -> MaskedModel:
+def train(
+    docs: DataFrame,
+    epochs: int = 1,
+    common_words: int = COMMON_WORDS,
+    shard_words: int = SHARD_WORDS,
+) -> MaskedModel:
     """Count the words of all documents, then train on each of them once in every epoch.
 
-    An epoch visits every document, in several rounds. In a round each task trains a copy of the
-    network on its own documents, and the copies are averaged. So the network, though not the
-    counts, depends slightly on how the corpus is partitioned.
+    A hash of its id and text gives each document a place in one shard of one round. Every shard of
+    a round trains a copy of the network, and the copies and their optimisers are averaged. The
+    first round is one shard of about ``shard_words``, and later ones have more and longer shards.
+    So the model depends on the rows alone, and not on their order, partitions or the cluster.
 
     Tasks are sent the counts of at most ``common_words`` words; this does not cap the vocabulary.
     """
@@ -101,15 +110,23 @@ def train(docs: DataFrame, epochs: int = 1, common_words: int = COMMON_WORDS) ->
     )
     lexicon, least_common = _lexicon(counts, common_words)
     shares = lexicon.class_sizes / lexicon.class_sizes.sum()
-    parameters = WindowNetwork.untrained(shares).parameters
-    turn = F.pmod(F.xxhash64("text"), F.lit(_ROUNDS_PER_EPOCH))
-    tasks = texts.rdd.getNumPartitions()
-    for number in range(epochs * _ROUNDS_PER_EPOCH):
-        learn = partial(_train_copy, lexicon, parameters, number)
-        copies = texts.where(turn == number % _ROUNDS_PER_EPOCH).mapInArrow(learn, _UPDATES)
-        parameters = _average(copies, tasks, parameters)
+    state = _state_of(WindowNetwork.untrained(shares))
+    lots = docs.select(
+        (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2.0**53).alias("lot"),
+        readable("text").alias("text"),
+    )
+    with working_storage(docs.sparkSession):
+        for start, end, shards in _rounds(lexicon.class_sizes.sum(), shard_words) * epochs:
+            shard = F.floor((F.col("lot") - start) / (end - start) * shards)
+            copies = (
+                lots.where((F.col("lot") >= start) & (F.col("lot") < end))
+                .repartitionById(shards, shard.cast("int"))
+                .sortWithinPartitions("lot")
+                .mapInArrow(partial(_train_copy, lexicon, state), _UPDATES)
+            )
+            state = _average(copies, shards, state)
     rare = counts.where(F.col("n").between(2, least_common - 1)).select("word", "n")
-    return MaskedModel(lexicon, parameters, rare)
+    return MaskedModel(lexicon, np.split(state, 2)[0], rare)
 
 
 def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -159,6 +176,21 @@ def _lexicon(counts: DataFrame, most: int) -> tuple[Lexicon, int]:
     return Lexicon(words, np.append(n, 1), np.append(np.argsort(by_rank), INPUTS), sizes), least
 
 
+def _rounds(words: float, shard_words: int) -> list[tuple[float, float, int]]:
+    """Each round's range of lots, which run from 0 to 1, and its number of shards.
+
+    Averaging gains little while the network is far from trained, and costs little once it is near.
+    So the rounds widen, and a corpus of any size needs only a few.
+    """
+    rounds, start = [], 0.0
+    while start < 1:
+        end = min(start + shard_words * _ROUND_GROWTH ** len(rounds) / words, 1.0)
+        per_shard = shard_words * min(2 ** len(rounds), _MOST_SHARD_GROWTH)
+        rounds.append((start, float(end), max(round((end - start) * words / per_shard), 1)))
+        start = float(end)
+    return rounds
+
+
 def _average(copies: DataFrame, tasks: int, unchanged: np.ndarray) -> np.ndarray:
     """The mean of the trained copies. They are added up in a tree, a few to each task."""
     while tasks > _FAN_IN:
@@ -177,18 +209,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train_copy(
-    lexicon: Lexicon, parameters: np.ndarray, round_number: int, batches: Iterator[pa.RecordBatch]
+    lexicon: Lexicon, state: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    network = WindowNetwork(parameters)
-    random = np.random.default_rng(round_number)
-    rate = _LEARNING_RATE / math.sqrt(1 + round_number)
+    network = WindowNetwork(*np.split(state, 2))
+    random = np.random.default_rng(0)
     examples = 0
     for words in _chunked_words(batches):
         contexts, classes = lexicon.examples(words, _hashes(words))
         order = random.permutation(len(classes))
-        network.learn(contexts[order], classes[order], rate)
+        network.learn(contexts[order], classes[order], _LEARNING_RATE)
         examples += len(order)
-    yield from _update(examples, examples * network.parameters.astype(np.float64))
+    yield from _update(examples, examples * _state_of(network).astype(np.float64))
+
+
+def _state_of(network: WindowNetwork) -> np.ndarray:
+    return np.concatenate([network.parameters, network.squared_gradients])
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

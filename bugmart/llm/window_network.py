@@ -28,12 +28,13 @@ class WindowNetwork:
 
     All layers are views of the one vector ``parameters``, which makes networks easy to average.
     ``contexts`` is a matrix with the input numbers of one word's neighbours in each row.
+    ``squared_gradients`` is the optimiser's state, with which another task can train on.
     """
 
-    def __init__(self, parameters: np.ndarray) -> None:
+    def __init__(self, parameters: np.ndarray, squared_gradients: np.ndarray | float = 1.0) -> None:
         self.parameters = parameters.astype(np.float32)
         self._layers = _layers(self.parameters)
-        self._squared_gradients = np.ones_like(self.parameters)
+        self.squared_gradients = np.full_like(self.parameters, squared_gradients)
 
     @classmethod
     def untrained(cls, class_shares: np.ndarray) -> WindowNetwork:
@@ -61,8 +62,8 @@ class WindowNetwork:
         for start in range(0, len(classes), _BATCH):
             rows = slice(start, start + _BATCH)
             gradient = self.gradient(contexts[rows], classes[rows])
-            self._squared_gradients += gradient**2
-            self.parameters -= rate * gradient / np.sqrt(self._squared_gradients)
+            self.squared_gradients += gradient**2
+            self.parameters -= rate * gradient / np.sqrt(self.squared_gradients)
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of minus the summed ``log_probabilities``, laid out like ``parameters``."""

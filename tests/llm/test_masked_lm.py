@@ -7,10 +7,11 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from bugmart.llm import jobs, masked_lm
 from bugmart.llm.corpus import read_documents
-from bugmart.llm.window_network import CLASSES, SIDE_WORDS, WindowNetwork
+from bugmart.llm.window_network import CLASSES, INPUTS, SIDE_WORDS, WindowNetwork
 from tests.llm import plain
 
 
@@ -110,10 +111,30 @@ def test_an_empty_corpus_gives_a_model_that_knows_nothing(documents):
 
 
 def test_averaging_the_copies_in_a_tree_equals_averaging_them_at_once(corpus, monkeypatch):
-    docs = corpus.repartition(5, "doc_id")
-    at_once = masked_lm.train(docs)
+    at_once = masked_lm.train(corpus, shard_words=1000)
     monkeypatch.setattr(masked_lm, "_FAN_IN", 2)
-    assert np.allclose(masked_lm.train(docs).parameters, at_once.parameters, atol=1e-5)
+    in_a_tree = masked_lm.train(corpus, shard_words=1000)
+    assert np.allclose(in_a_tree.parameters, at_once.parameters, atol=1e-5)
+
+
+def test_the_model_does_not_depend_on_the_partitions(corpus):
+    one, *others = (masked_lm.train(corpus.repartition(n), shard_words=1000) for n in (1, 8, 64))
+    assert all(np.allclose(other.parameters, one.parameters, atol=1e-6) for other in others)
+
+
+def test_a_score_is_the_sum_over_hiding_one_word_after_the_other(documents, model):
+    words, lexicon = [*counting(5, 9), "seldom", "n3", "once"], model.lexicon
+    hashes = lexicon.words.view(np.uint64).tolist()
+    entries = [hashes.index(xxhash.xxh3_64_intdigest(word.encode())) for word in words]
+    padded = [*[INPUTS - 1] * SIDE_WORDS, *lexicon.ranks[entries], *[INPUTS - 1] * SIDE_WORDS]
+    network, total = WindowNetwork(model.parameters), 0
+    for at, entry in enumerate(entries):
+        window = padded[at : at + 2 * SIDE_WORDS + 1]
+        hidden = window.pop(SIDE_WORDS)
+        total += network.log_probabilities(np.array([window]), np.array([hidden]))[0]
+        total += math.log(lexicon.counts[entry] / lexicon.class_sizes[hidden])
+    found = scores(documents(["n1 n2", " ".join(words), "n7"]).coalesce(1), model)
+    assert found[1].pseudo_log_likelihood == pytest.approx(total, abs=0.002)
 
 
 def test_an_epoch_trains_on_every_word(corpus, monkeypatch):
@@ -124,7 +145,7 @@ def test_an_epoch_trains_on_every_word(corpus, monkeypatch):
         return average(copies, *others)
 
     monkeypatch.setattr(masked_lm, "_average", counting_average)
-    masked_lm.train(corpus)
+    masked_lm.train(corpus, shard_words=1000)
     assert sum(examples) == 400 * 60 + 5
 
 
