@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bugmart.llm.corpus import working_storage
 from bugmart.llm.expressions import let, split_on, windows
 from bugmart.llm.jaccard_join import SHINGLE_WORDS, THRESHOLD
-from bugmart.operators.lookup import lookup
+from bugmart.operators.lookup import Lookup, lookup, lookup_all
 from bugmart.storage import Keep, materialize
 
 WILDCARD = "<*>"
@@ -29,30 +29,32 @@ WILDCARD = "<*>"
 _VARIABLE = r"[0-9@]|://"
 # A constant token may be missing from a few lines of its template.
 _CONSTANT_SHARE = 0.8
+_COPY_LENGTH_RATIO = 1.5
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are grouped, and when they count as boilerplate.
 
-    Lines of one template agree in their first ``depth`` tokens. Wildcards leave at least the share
-    ``similarity`` of a line, and at least ``min_constants`` tokens. A template recurs if
-    ``min_docs`` documents have it. A line of fewer than ``min_tokens`` has no room for a wildcard,
-    so its exact wording is its template. Blank lines have none, and stay.
+    Lines of one template agree in their first ``depth`` tokens. Numbers, addresses and links are
+    wildcards in a line of any length that has some other token; a line of nothing else counts by
+    its exact wording. Of the other tokens, learned wildcards leave at least the share
+    ``similarity``. A template recurs if ``min_docs`` documents have it. Blank lines always stay.
     With ``keep_first``, the document with the least id keeps its lines of a template, so that no
     text vanishes from the corpus just because it was copied.
 
     A line of more than ``paragraph_tokens`` also recurs if fewer documents have it word for word.
     Near copies of the first of them keep it: as fragments they would no longer be found as copies.
+    With ``spare_copies`` that holds for every line, however many documents have it, provided that
+    neither text is over one and a half times as long as the other.
     """
 
     depth: int = 2
     similarity: float = 0.6
-    min_constants: int = 4
-    min_tokens: int = 3
     min_docs: int = 5
     keep_first: bool = True
     paragraph_tokens: int = 50
+    spare_copies: bool = False
 
 
 STANDARD_TREE = TemplateTree()
@@ -74,7 +76,8 @@ def dedup_lines(docs: DataFrame, tree: TemplateTree = STANDARD_TREE) -> DataFram
     Lines end at ``\\n``. ``n_lines`` counts them before, and ``dropped_lines`` lists the
     ``n_dropped`` that went, from 0. Every other line stays exactly as it was, and a null text
     stays null. A document is a pair of id and text: a repeated row counts once and comes back as
-    often as it came, and a null id is less than any other.
+    often as it came, and a null id is less than any other. Texts and lines of any length are read
+    whole, and travel as hashes.
     """
     return _cleaned(docs, tree).select(
         "row.doc_id",
@@ -99,7 +102,10 @@ def _cleaned(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         shapes = keep(_recurring(lines, tree))
         recurring = lookup(lines, shapes, "leaf", "shape", how="inner", uses="n_lines")
         paragraphs = _recurring_paragraphs(docs, placed, tree, keep)
-        recurring = recurring.select(paragraphs.columns).union(paragraphs)
+        recurring = recurring.select(paragraphs.columns)
+        if tree.spare_copies:
+            recurring = _not_in_copies(docs, keep(recurring), keep)
+        recurring = recurring.unionByName(paragraphs)
         if tree.keep_first:
             recurring = recurring.where(F.col("doc") != F.col("first"))
         numbers = F.sort_array(F.collect_set("line_no"))
@@ -157,6 +163,28 @@ def _recurring_paragraphs(
     return found.select("doc", "line_no", "first")
 
 
+def _not_in_copies(docs: DataFrame, lines: DataFrame, keep: Keep) -> DataFrame:
+    """The lines but for those whose ``doc`` is a near copy of their ``first``, though no exact one.
+
+    A footer pairs its first holder with half the corpus, so lengths rule most pairs out before.
+    """
+    sizes = keep(docs.select(_doc()["content"], F.octet_length("text")).distinct())
+    pairs = keep(lines.where("doc.content != first.content").select("doc", "first").distinct())
+    longer, shorter = F.greatest("of_doc", "of_first"), F.least("of_doc", "of_first")
+    close = _with_both(pairs, sizes).where(longer <= shorter * _COPY_LENGTH_RATIO)
+    close = keep(close.select("doc", "first"))
+    copies = close.join(_unlike(docs, close, keep), ["doc", "first"], "left_anti")
+    return lines.join(copies, ["doc", "first"], "left_anti")
+
+
+def _with_both(pairs: DataFrame, by_content: DataFrame) -> DataFrame:
+    """Add the values ``of_doc`` and ``of_first`` from a table of text hashes and values."""
+    ends = ("doc", "first")
+    keyed = pairs.withColumns({f"{end}_content": F.col(f"{end}.content") for end in ends})
+    tables = (by_content.toDF(f"{end}_content", f"of_{end}") for end in ends)
+    return lookup_all(keyed, [Lookup(table, table.columns[:1]) for table in tables])
+
+
 def _unlike(docs: DataFrame, pairs: DataFrame, keep: Keep) -> DataFrame:
     """The pairs of ``doc`` and ``first`` that the Jaccard join would not link."""
     # Fetching by hash alone keeps the list of wanted texts small, and brings equal texts once.
@@ -166,13 +194,10 @@ def _unlike(docs: DataFrame, pairs: DataFrame, keep: Keep) -> DataFrame:
     words = split_on(F.translate("text", ascii_uppercase, ascii_lowercase))
     shingles = F.array_distinct(windows(words, SHINGLE_WORDS, lambda run, _: F.xxhash64(run)))
     sets = keep(texts.select("content", shingles.alias("shingles")))
-    for end in ("doc", "first"):
-        own = sets.toDF(f"{end}_content", f"{end}_set")
-        pairs = pairs.join(own, F.col(f"{end}.content") == F.col(f"{end}_content"))
-    sizes = F.size("doc_set") + F.size("first_set")
-    shared = F.size(F.array_intersect("doc_set", "first_set"))
-    similarity = let(shared, lambda n: F.try_divide(n, sizes - n))
-    return keep(pairs.where(similarity < THRESHOLD).select("doc", "first"))
+    sizes = F.size("of_doc") + F.size("of_first")
+    shared = F.size(F.array_intersect("of_doc", "of_first"))
+    similarity = let(shared, lambda n: F.zeroifnull(F.try_divide(n, sizes - n)))
+    return keep(_with_both(pairs, sets).where(similarity < THRESHOLD).select("doc", "first"))
 
 
 def _shaped(lines: DataFrame, templates: DataFrame) -> DataFrame:
@@ -188,8 +213,7 @@ def _placed(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """
 
     def path(tokens: Column) -> Column:
-        leading = F.when(_is_short(tokens, tree), tokens).otherwise(F.slice(tokens, 1, tree.depth))
-        leaf = F.xxhash64(F.size(tokens), leading)
+        leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth))
         exact = F.when(F.array_contains(tokens, WILDCARD), split_on("line")).otherwise(tokens)
         hashes = F.struct(
             leaf.alias("leaf"),
@@ -201,7 +225,7 @@ def _placed(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = docs.select(_doc(), "text").select(
         "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    return lines.select("doc", "line_no", F.inline(let(_tokens(F.col("line"), tree), path)))
+    return lines.select("doc", "line_no", F.inline(let(_tokens(F.col("line")), path)))
 
 
 def _wordings(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -214,9 +238,7 @@ def _wordings(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFram
     )
 
     def fetch(text: Column) -> Column:
-        return F.transform(
-            "wanted", lambda w: w.withField("tokens", _tokens(text[w["line_no"]], tree))
-        )
+        return F.transform("wanted", lambda w: w.withField("tokens", _tokens(text[w["line_no"]])))
 
     fetched = F.inline(let(F.split("text", "\n"), fetch))
     holders = docs.select(_doc(), "text").join(wanted, "doc")
@@ -275,20 +297,19 @@ def _is_frequent(tree: TemplateTree) -> Column:
     return F.col("n_lines") >= tree.min_docs
 
 
-def _is_short(tokens: Column, tree: TemplateTree) -> Column:
-    return F.size(tokens) < tree.min_tokens
-
-
 def _core_size(tokens: Column, tree: TemplateTree) -> Column:
-    """How many tokens a line must have in common with its template."""
-    by_share = F.ceil(F.size(tokens) * tree.similarity).cast("int")
-    return F.greatest(by_share, F.lit(tree.min_constants))
+    """How many tokens a line must have in common with its template. Masked ones are no merit."""
+    constants = F.size(F.array_remove(tokens, WILDCARD))
+    return F.size(tokens) - constants + F.ceil(constants * tree.similarity).cast("int")
 
 
 def _resembled(tokens: Column, votes: Column, tree: TemplateTree) -> Column:
     """The wording that a whole core of a line votes for, or null. ``votes`` is sorted."""
-    last = _core_size(tokens, tree) - 1
-    return F.get(F.filter(votes, lambda vote, at: vote == F.get(votes, at + last)), 0)
+
+    def elected(core: Column) -> Column:
+        return F.get(F.filter(votes, lambda vote, at: vote == F.get(votes, at + core - 1)), 0)
+
+    return let(_core_size(tokens, tree), elected)
 
 
 def _generalised(tokens: Column, supports: Column, tree: TemplateTree) -> Column:
@@ -305,21 +326,16 @@ def _generalised(tokens: Column, supports: Column, tree: TemplateTree) -> Column
     return F.concat_ws(" ", let(core_support * _CONSTANT_SHARE, spell))
 
 
-def _tokens(line: Column, tree: TemplateTree) -> Column:
-    """A line's tokens with the variable ones masked, unless it is short or they are most of it."""
+def _tokens(line: Column) -> Column:
+    """A line's tokens with the variable ones masked, unless that would leave none."""
 
     def masked(tokens: Column) -> Column:
         hidden = F.transform(tokens, lambda t: F.when(t.rlike(_VARIABLE), WILDCARD).otherwise(t))
-        if_readable = let(hidden, lambda bound: F.when(_half_stays(bound), bound))
-        has_fields = ~_is_short(tokens, tree) & line.rlike(_VARIABLE)
-        return F.coalesce(F.when(has_fields, if_readable), tokens)
+        if_readable = let(hidden, lambda own: F.when(F.exists(own, lambda t: t != WILDCARD), own))
+        return F.coalesce(F.when(line.rlike(_VARIABLE), if_readable), tokens)
 
     return let(split_on(line), masked)
 
 
-def _half_stays(tokens: Column) -> Column:
-    return 2 * F.size(F.array_remove(tokens, WILDCARD)) >= F.size(tokens)
-
-
 def _doc() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content")).alias("doc")

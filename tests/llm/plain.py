@@ -157,3 +157,30 @@ def spelling_groups(counts, dominance=5):
         (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
         for word, n in sorted(counts.items())
     ]
+
+
+def masked_tokens(line):
+    masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in words(line)]
+    return words(line) if set(masked) == {"<*>"} else masked
+
+
+def boilerplate_lines(pages, depth=2, similarity=0.6, min_docs=5):
+    """For each list of lines, the numbers of those that a tree filled line by line would drop."""
+    leaves = defaultdict(list)
+    for page, lines in enumerate(pages):
+        for number, tokens in enumerate(map(masked_tokens, lines)):
+            groups = leaves[len(tokens), *tokens[:depth]]
+            for template, members in groups:
+                agreeing = [a == b for a, b in zip(tokens, template) if a != "<*>"]
+                if sum(agreeing) >= similarity * len(agreeing):
+                    template[:] = [a if a == b else "<*>" for a, b in zip(tokens, template)]
+                    members.append((page, number))
+                    break
+            else:
+                groups.append((tokens, [(page, number)]))
+    dropped = [[] for _ in pages]
+    for _, members in itertools.chain(*leaves.values()):
+        for page, number in members:
+            if len(dict(members)) >= min_docs and page != members[0][0]:
+                dropped[page].append(number)
+    return list(map(sorted, dropped))

@@ -54,13 +54,44 @@ def test_prose_blank_lines_and_tables_stay_and_the_first_document_keeps_all(foru
         assert row[1:] == (f"{BODIES[n]}\n\n{n} {n * n} {n + 7}", 6, 3, [0, 3, 5])
 
 
-def test_short_lines_recur_by_their_exact_wording(documents):
-    common = "Advertisement\nRead more\nhttps://example.org/a\n続きを読む\nPage 99"
-    own = [f"Page {n}\n \nhttps://example.org/{n}" + "\nYes." * (n < 4) for n in range(5)]
+def test_short_lines_without_a_field_or_without_a_word_recur_by_their_exact_wording(documents):
+    common = "Advertisement\nRead more\nhttps://example.org/a\n続きを読む\n7 99"
+    own = [f"7 {n}\n \nhttps://example.org/{n}" + "\nYes." * (n < 4) for n in range(5)]
     found = sorted(dedup_lines(documents([f"{common}\n{text}" for text in own])).collect())
     assert [row.text for row in found] == [f"{common}\n{own[0]}", *own[1:]]
 
 
+def test_short_and_log_like_lines_go_as_in_a_plain_template_tree(documents):
+    def page(n, name):
+        return [
+            f"2024-03-{n + 1:02} 10:11:{n:02} INFO 10.0.0.{n} connected",
+            f"Posted 2024-03-{n + 1:02} 10:{n:02}",
+            f"Written by {name}",
+            f"Posted by {name} today",
+            f"Page {n}",
+            f"{n} comments",
+            f"{n} {n + 1} {name}ville {n + 2} {name}land",
+            f"The cat {name}ed {name}ly {name}s",
+        ]
+
+    names = map("".join, itertools.product("BDKLM", "aeio"))
+    pages = [page(n, name) for n, name in enumerate(names)]
+    found = sorted(dedup_lines(documents(map("\n".join, pages))).collect())
+    dropped = [row.dropped_lines for row in found]
+    assert dropped == plain.boilerplate_lines(pages) == [[], *[list(range(6))] * 19]
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_any_number_of_near_copies_can_be_left_whole(documents, settings, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
+    words = ["".join(letters) for letters in itertools.product("abcdef", repeat=3)]
+    story, other = " ".join(words[:100]), " ".join(words[100:140])
+    copies = [f"{story}\n{word}" for word in words[-8:]]
+    docs = documents([*copies, f"{story}\n{other}"])
+    found = sorted(dedup_lines(docs, TemplateTree(spare_copies=True)).collect())
+    assert [row.text for row in found] == [*copies, other]
+
+
 @pytest.mark.parametrize("broadcast", ["10m", "-1"])
 def test_rare_variants_of_a_frequent_line_share_its_template(documents, settings, broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
@@ -101,9 +132,9 @@ def test_a_paragraph_recurs_from_two_documents_that_are_not_near_copies(
 def test_documents_are_counted_rather_than_lines_or_repeated_rows(documents):
     line = "only two documents have this"
     rows = [*enumerate(plain.ODD_TEXTS), (50, f"{line}\n" * 9), *[(51, line)] * 4]
-    rows += [(n, f"all three have this\r\nand more\nfrom {n}") for n in (61, 61, 60, None)]
+    rows += [(n, f"all three have this\r\nand more\n{n}") for n in (61, 61, 60, None)]
     found = dedup_lines(documents(rows), TemplateTree(min_docs=3)).collect()
-    expected = [(n, f"from {n}" if n in (60, 61) else text) for n, text in rows]
+    expected = [(n, str(n) if n in (60, 61) else text) for n, text in rows]
     assert sorted((row[:2] for row in found), key=str) == sorted(expected, key=str)
 
 
@@ -130,7 +161,7 @@ def test_the_job_drops_every_frequent_line_and_little_else(spark, sample_dir, sa
     holders, leaves = defaultdict(set), defaultdict(set)
 
     def leaf(line):
-        return len(line.split()), *line.split()[:2]
+        return len(line.split()), *plain.masked_tokens(line)[:2]
 
     def shingles(doc_id):
         return set(plain.runs(plain.words(plain.ascii_lower("\n".join(lines[doc_id]))), 5))
