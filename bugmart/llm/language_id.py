@@ -45,7 +45,7 @@ _CHUNK_BYTES = 512 * 1024
 _FEATURE_BITS = 12
 _FEATURES = 1 << _FEATURE_BITS
 _HASH_FACTOR = np.uint32(2654435761)
-_LETTER = r"\p{L}"
+LETTER = r"\p{L}"
 _SLACK_COST = 1.0
 _EPOCHS = 15
 # A text on a machine's margin gets a confidence of 0.98 from it.
@@ -70,7 +70,7 @@ class LanguageModel:
         languages = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.families:
-            has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+            has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
             features = _letter_ngrams(texts)
             winners, confidence = self._tournament(self.families, features)
             for number, family in enumerate(self.families):
@@ -99,7 +99,8 @@ def train(
     """Learn from the columns ``text`` and ``lang``; rows without a label or a letter are ignored.
 
     Each machine is fitted by a task of its own, on at most ``texts_per_class`` distinct whole
-    texts for each of its sides. They are chosen by hash, so the order of the rows does not matter.
+    texts for each of its sides. The languages of a side take turns to give one, so a common one
+    cannot crowd out a rare one. Each chooses by hash, so the order of the rows does not matter.
     """
     with working_storage(docs.sparkSession) as keep:
         examples = keep(_examples(docs, texts_per_class, keep))
@@ -150,7 +151,7 @@ def _grouped(labels: Sequence[str], families: Mapping[str, Collection[str]]) ->
 def _examples(docs: DataFrame, most: int, keep: Keep) -> DataFrame:
     """The ``features`` of somewhat over ``most`` texts per language, each with its ``lot``."""
     labelled = docs.select("lang", "text", F.xxhash64("text").alias("lot")).where(
-        F.isnotnull("lang") & F.col("text").rlike(_LETTER)
+        F.isnotnull("lang") & F.col("text").rlike(LETTER)
     )
     sizes = keep(labelled.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts")))
     features = text_function(
@@ -178,9 +179,11 @@ def _fit_machines(
     if not roles:
         return []
     roles = examples.sparkSession.createDataFrame(pa.Table.from_pylist(roles))
-    place = F.row_number().over(Window.partitionBy("machine", "sign").orderBy("lot"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    place = F.row_number().over(Window.partitionBy("machine", "sign").orderBy("turn", "lang"))
     fitted = (
-        examples.join(F.broadcast(roles), "lang")
+        examples.withColumn("turn", turn)
+        .join(F.broadcast(roles), "lang")
         .withColumn("place", place)
         .where(F.col("place") <= most)
         .groupBy("machine")

@@ -52,6 +52,20 @@ def test_related_languages_are_separated_within_their_family(documents, model):
     assert [row.lang_pred for row in predicted] == labels
 
 
+def test_a_language_with_a_thousandth_of_its_familys_texts_is_still_learned(documents):
+    shuffler = random.Random(4)
+    # Made up so that the rare language sounds more like the other family than like its own.
+    syllables = {"en": "th wh ou ing ly ed", "de": "le re en sch ei", "fr": "le re en que eau"}
+
+    def texts(labels):
+        return [" ".join(shuffler.choices(syllables[label].split(), k=60)) for label in labels]
+
+    labels = ["en"] * 20_000 + ["de"] * 20 + ["fr"] * 200
+    model = language_id.train(documents(texts(labels), lang=labels), texts_per_class=40)
+    predicted = language_id.identify(documents(texts(["de"] * 200)), model)
+    assert predicted.where("lang_pred = 'de'").count() >= 196
+
+
 def test_the_order_of_the_rows_does_not_change_the_model(training, model):
     again = language_id.train(training.repartition(3), texts_per_class=30)
     for match, weights in model.machines.items():
