@@ -31,11 +31,12 @@ from bugmart.llm.warc_format import (
 )
 from bugmart.operators.lookup import lookup
 from bugmart.operators.sizing import estimated_bytes
-from bugmart.storage import absolute, find, make_folder
+from bugmart.storage import absolute, find, last_number, make_folder
 
 SUFFIX = ".warc.zst"
 SPLIT_BYTES = 64 * 1024 * 1024
 
+_BEGUN, _FINISHED = "_begun", "_finished"
 _BATCH_BYTES = 4 * 1024 * 1024
 _SAMPLE_BYTES = 1024 * 1024
 _ROW_BYTES = 1024
@@ -64,21 +65,26 @@ def write_archives(
     ``about:blank``, and a null id comes last and gets no ``Page-ID`` header. A repeated row is
     written again. Records are dated ``captured``, by default now.
 
-    ``folder`` must not hold archives yet. Each task writes one under a hidden name and renames
-    it when it is whole, so a task that is run again leaves no doubled or partial records.
+    Each task writes one archive under a hidden name and renames it when it is whole, so a task
+    that is run again leaves no doubled or partial records. The folder is marked when all are done.
+    It must hold no archives yet but those of attempts that failed, which readers then pass over.
     """
     spark = pages.sparkSession
-    if find(spark, folder, f"*{SUFFIX}"):
+    failed = last_number(spark, folder, _BEGUN)
+    if last_number(spark, folder, _FINISHED) or not failed and find(spark, folder, f"*{SUFFIX}"):
         raise FileExistsError(f"{folder} already holds archives.")
-    make_folder(spark, folder)
+    attempt = failed + 1
+    make_folder(spark, f"{folder}/{_BEGUN}-{attempt}")
     date = f"{(captured or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     described = _described(pages)
     with working_storage(spark) as keep:
         originals = keep(_originals(described.where(F.length("payload") >= min_revisit_bytes)))
         written = lookup(described, originals, "content").mapInArrow(
-            partial(_write_archive, absolute(spark, folder), date), "records long"
+            partial(_write_archive, absolute(spark, folder), attempt, date), "records long"
         )
-        return written.agg(F.zeroifnull(F.sum("records"))).first()[0]
+        records = written.agg(F.zeroifnull(F.sum("records"))).first()[0]
+    make_folder(spark, f"{folder}/{_FINISHED}-{attempt}")
+    return records
 
 
 def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -91,8 +97,15 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     ``bad_frame``, ``bad_version``, ``bad_header``, ``missing_header``, ``bad_length`` or
     ``bad_digest``. Reading goes on where the next frame seems to start, even if that is within
     the bytes that the faulty one claims. Only ``bad_dictionary`` ends its archive.
+
+    A payload of any size is read whole, but no frame is decoded beyond the length that its record
+    announces. A folder that ``write_archives`` has not finished is an error.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
+    finished = last_number(spark, folder, _FINISHED)
+    if not finished and last_number(spark, folder, _BEGUN):
+        raise OSError(f"The archives in {folder} are unfinished; write them again.")
+    pattern = f"pages-{finished}-*{SUFFIX}" if finished > 1 else f"*{SUFFIX}"
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
     tasks = max(2 * spark.sparkContext.defaultParallelism, estimated_bytes(files) // SPLIT_BYTES)
     records = (
         files.select("path", "length")
@@ -148,7 +161,7 @@ def _originals(described: DataFrame) -> DataFrame:
 
 
 def _write_archive(
-    folder: str, date: str, batches: Iterator[pa.RecordBatch]
+    folder: str, attempt: int, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     records = (_page_record(page, date) for batch in batches for page in batch.to_pylist())
     samples, sampled_bytes = [], 0
@@ -159,7 +172,7 @@ def _write_archive(
         return
     task = TaskContext.get()
     files, path = _locate(folder)
-    name = f"pages-{task.partitionId():06d}{SUFFIX}"
+    name = f"pages-{attempt}-{task.partitionId():06d}{SUFFIX}"
     unfinished = f"{path}/.{name}.{task.taskAttemptId()}"
     with files.open_output_stream(unfinished, compression=None, buffer_size=_BATCH_BYTES) as stream:
         compressor = start_archive(stream, samples)

@@ -20,6 +20,7 @@ _SKIPPABLE_MAGICS = tuple(struct.pack("<I", 0x184D2A50 + n) for n in range(16))
 _SKIPPABLE_HEADER_BYTES = 8
 _DICTIONARY_BYTES = 64 * 1024
 _SEARCH_BYTES = 64 * 1024
+_MOST_HEADER_BYTES = 8 * 1024 * 1024
 
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -152,28 +153,49 @@ def _rest_of_frame(stream: BinaryIO, magic: bytes) -> bytes:
 
 def _decode(frame: bytes, decompressor: zstandard.ZstdDecompressor) -> dict:
     try:
-        return _parse(decompressor.decompressobj().decompress(frame))
+        return _parse(decompressor.stream_reader(frame))
     except zstandard.ZstdError:
         return {"fault": "bad_frame"}
     except Damaged as fault:
         return {"fault": str(fault)}
 
 
-def _parse(record: bytes) -> dict:
-    head, _, rest = record.partition(_BLANK_LINE)
-    headers = _parse_headers(head)
-    length = headers["content-length"]
-    if not _LENGTH.fullmatch(length) or rest[int(length) :] != _BLANK_LINE:
+def _parse(record: BinaryIO) -> dict:
+    """Decode the headers, and then only as much as they announce, into the one buffer."""
+    block = bytearray()
+    while (end := block.find(_BLANK_LINE)) < 0 and len(block) <= _MOST_HEADER_BYTES:
+        if not _fill(block, record, 2 * len(block) + _SEARCH_BYTES):
+            end = len(block)
+            break
+    if end < 0:
+        raise Damaged("bad_header")
+    headers = _parse_headers(block[:end])
+    del block[: end + len(_BLANK_LINE)]
+    if not _LENGTH.fullmatch(headers["content-length"]):
+        raise Damaged("bad_length")
+    length = int(headers["content-length"])
+    _fill(block, record, length + len(_BLANK_LINE) + 1)
+    if block[length:] != _BLANK_LINE:
         raise Damaged("bad_length")
-    block = rest[: int(length)]
+    del block[length:]
+
     if "warc-block-digest" in headers:
         _checked_digest(block, headers["warc-block-digest"])
     if headers["warc-type"] == "revisit":
         return {"headers": headers}
-    is_http = headers.get("content-type", "").startswith("application/http")
-    payload = block.partition(_BLANK_LINE)[2] if is_http else block
-    digest = _checked_digest(payload, headers.get("warc-payload-digest", ""))
-    return {"headers": headers, "payload": payload, "payload_digest": digest}
+    if headers.get("content-type", "").startswith("application/http"):
+        end = block.find(_BLANK_LINE)
+        del block[: end + len(_BLANK_LINE) if end >= 0 else None]
+    digest = _checked_digest(block, headers.get("warc-payload-digest", ""))
+    return {"headers": headers, "payload": block, "payload_digest": digest}
+
+
+def _fill(buffer: bytearray, stream: BinaryIO, size: int) -> bool:
+    """Read on until ``buffer`` has ``size`` bytes, which may be a lie; tell whether it grew."""
+    before = len(buffer)
+    while len(buffer) < size and (more := stream.read(min(size - len(buffer), _SEARCH_BYTES))):
+        buffer += more
+    return len(buffer) > before
 
 
 def _parse_headers(head: bytes) -> dict[str, str]:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import random
 import struct
+import tracemalloc
 
 import pytest
 import zstandard
+from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from bugmart.llm import jobs, warc
+from bugmart.llm.warc_format import read_records
 from tests.llm import plain
 
 PAGES = "page_id long, url string, html string"
@@ -105,7 +110,7 @@ def test_a_written_archive_starts_with_its_dictionary_and_can_be_split(spark, tm
     pages = [(n, f"http://example.org/{n}", f"<p>{shuffler.random()}</p>" * 9) for n in range(500)]
     folder = tmp_path / "with space%20"
     assert warc.write_archives(spark.createDataFrame(pages, PAGES).coalesce(1), str(folder)) == 500
-    (archive,) = folder.iterdir()
+    (archive,) = folder.glob("[!_]*")
     magic, length = struct.unpack_from("<II", content := archive.read_bytes())
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + length]))
     reader = zstandard.ZstdDecompressor(dictionary).stream_reader(content, read_across_frames=True)
@@ -118,6 +123,41 @@ def test_a_written_archive_starts_with_its_dictionary_and_can_be_split(spark, tm
         warc.write_archives(spark.createDataFrame(pages, PAGES), str(folder))
 
 
+def test_a_failed_write_is_noticed_and_can_be_finished(spark, tmp_path, monkeypatch):
+    pages = spark.range(100, numPartitions=4).selectExpr("id page_id", "'u' url", "string(id) html")
+    write = warc._write_archive
+
+    def failing(*arguments):
+        yield from write(*arguments)
+        if TaskContext.get().partitionId() == 3:
+            raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(warc, "_write_archive", failing)
+        warc.write_archives(pages, str(tmp_path))
+    with pytest.raises(OSError, match="unfinished"):
+        warc.read_archives(spark, str(tmp_path))
+    warc.write_archives(pages.coalesce(2), str(tmp_path))
+    assert sorted(row.page_id for row in read(spark, tmp_path)) == list(range(100))
+
+
+def test_a_large_record_is_held_once_and_a_frame_beyond_its_length_not_at_all():
+    size = 100_000_000
+
+    def decoded(content):
+        frame = zstandard.compress(content)
+        tracemalloc.start()
+        (found,) = read_records(io.BytesIO(frame), 0, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found.get("fault") or len(found["payload"]), round(peak / size)
+
+    assert decoded(record(bytes(size))) == (size, 1)
+    # These two are deliberately inflated.
+    assert decoded(record() + bytes(size)) == ("bad_length", 0)
+    assert decoded(bytes(size)) == ("bad_header", 0)
+
+
 def test_null_ids_repeated_rows_and_small_payloads(spark, tmp_path):
     rows = [(None, None, "long"), (2, "u", "long"), (2, "u", "long"), (3, "u", "x"), (4, "u", "x")]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS content", "2 AS original")
