@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
+from pathlib import Path
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -37,6 +39,7 @@ _FUNCTION_WORDS = (
 _RIDGE = 1e-4
 _ITERATIONS = 40
 _FOLDS = 5
+_NOTICE = ("family", "probability", "similarity", "confirmed")
 
 # Pairs of a family and a text.
 Labelled = Sequence[tuple[str, str]]
@@ -58,6 +61,15 @@ class LicenseModel:
     intercepts: list[float]
     templates: list[list[dict[str, list[int]]]]
 
+    def save(self, path: str | Path) -> None:
+        """Write the model as JSON, so that later scans need not train it again."""
+        Path(path).write_text(json.dumps(asdict(self)), encoding="utf-8")
+
+    @classmethod
+    def load(cls, path: str | Path) -> LicenseModel:
+        """The model that was saved at ``path``."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
+
     def probabilities(self, features: Column) -> Column:
         """The chance of each family for an array of feature numbers."""
         weights = _constant(self.weights, "array<array<double>>")
@@ -109,7 +121,8 @@ def train(
     for wording in _featured(wordings, families, cues).where("label > 0").collect():
         if known := [numbers[ngram] for ngram in wording.ngrams if ngram in numbers]:
             pairs[wording.label].append(known)
-    return LicenseModel(families, cues, encoder.vocabulary, weights, intercepts, _templates(pairs))
+    told = _templates(pairs, encoder.vocabulary)
+    return LicenseModel(families, cues, encoder.vocabulary, weights, intercepts, told)
 
 
 def find_notices(
@@ -120,8 +133,11 @@ def find_notices(
 ) -> DataFrame:
     """Each ``paragraph`` of a ``doc_id``, from 0, for which a ``family`` is likely enough.
 
-    It is ``confirmed`` if its ``similarity`` to a template of that family is high enough too.
-    Of equally likely families the first in ``model.families`` wins. A repeated row counts once.
+    The ``probability`` is that of this family rather than none, as a paragraph can announce
+    several. It is ``confirmed`` if that is a half or more and its ``similarity`` to a template of
+    the family is high enough too. Beside the likeliest family, on a tie the first in
+    ``model.families``, only confirmed grants are shown. A repeated row counts once, and a text of
+    any length is read whole.
     """
     paragraphs = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
     vocabulary = docs.sparkSession.range(1, numPartitions=1).select(
@@ -137,19 +153,29 @@ def find_notices(
     )
 
     def finding(chances: Column) -> Column:
-        probability = F.array_max(chances)
-        family = F.array_position(chances, probability).cast("int") - 1
-        found = F.struct(
-            F.lit(model.families)[family].alias("family"),
-            F.round(probability, 6).alias("probability"),
-            model.similarity(F.col("features"), family).alias("similarity"),
-        )
-        return F.when((family > 0) & (probability >= min_probability), F.array(found))
+        known = F.slice(chances, 2, len(model.families))
+        return let(F.array_position(known, F.array_max(known)), partial(shown, chances))
+
+    def shown(chances: Column, likeliest: Column) -> Column:
+        def judged(chance: Column, family: Column) -> Column:
+            name, against_none = F.lit(model.families)[family], chance / (chance + chances[0])
+            is_likely = against_none >= MIN_PROBABILITY
+
+            def notice(similarity: Column) -> Column:
+                confirmed = is_likely & (similarity >= min_similarity)
+                values = (name, F.round(against_none, 6), similarity, confirmed)
+                fields = (value.alias(field) for value, field in zip(values, _NOTICE))
+                grants = confirmed & (name != PROPRIETARY)
+                return F.when((family == likeliest) | grants, F.struct(*fields))
+
+            counts = (against_none >= min_probability) & (is_likely | (family == likeliest))
+            found = let(model.similarity(F.col("features"), family), notice)
+            return F.when((family > 0) & (chance > 0) & counts, found)
+
+        return F.array_compact(F.transform(chances, judged))
 
     findings = F.inline(let(model.probabilities(F.col("features")), finding))
-    return features.select("doc_id", "paragraph", findings).withColumn(
-        "confirmed", F.col("similarity") >= min_similarity
-    )
+    return features.select("doc_id", "paragraph", findings)
 
 
 def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -158,7 +184,8 @@ def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
     ``families`` are the confirmed ones, sorted. ``license`` is the one announced first, since a
     licence goes on to name others, with that notice's ``probability`` and ``similarity``. A tie
     between rows of one id goes to the first in ``families``. Without any, as for a null or empty
-    text, it is ``unknown`` and both are null. ``unconfirmed`` families deserve a look.
+    text, it is ``unknown`` and both are null. ``unconfirmed`` families deserve a look: they are
+    likely but match no template, or are named in what seems to be a denial or a mere mention.
 
     Open licences often begin with "All rights reserved", so beside another confirmed family
     ``proprietary`` is only unconfirmed.
@@ -168,7 +195,8 @@ def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
     notice = F.struct(withholds, "paragraph", "family", "probability", "similarity")
     granting = F.array_remove("families", PROPRIETARY)
     found = (
-        find_notices(docs, model)
+        find_notices(docs, model, min_probability=0)
+        .where((F.col("probability") >= MIN_PROBABILITY) | (F.col("similarity") > 0))
         .unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
@@ -188,13 +216,18 @@ def scan(docs: DataFrame, model: LicenseModel) -> DataFrame:
     )
 
 
-def _templates(pairs: list[list[list[int]]]) -> list[list[dict[str, list[int]]]]:
-    """Pairs that no other family uses are telling; in a wording without any, all are."""
+def _templates(
+    pairs: list[list[list[int]]], vocabulary: list[str]
+) -> list[list[dict[str, list[int]]]]:
+    """Pairs that no other family uses are telling; in a wording without any, all are.
+
+    A bare number such as "1 0" is not, since any licence can have that version.
+    """
     families = Counter(pair for wordings in pairs for pair in set().union(*wordings))
 
     def template(wording: list[int]) -> dict[str, list[int]]:
-        telling = [pair for pair in wording if families[pair] == 1]
-        return {"pairs": wording, "telling": telling or wording}
+        worded = (pair for pair in wording if any(map(str.isalpha, vocabulary[pair])))
+        return {"pairs": wording, "telling": [n for n in worded if families[n] == 1] or wording}
 
     return [[template(wording) for wording in wordings] for wordings in pairs]
 

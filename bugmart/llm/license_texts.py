@@ -8,6 +8,18 @@ import re
 UNKNOWN = "unknown"
 PROPRIETARY = "proprietary"
 
+
+def _versioned(name: str, *versions: str) -> tuple[str, ...]:
+    """The usual ways to write the short name of a GNU licence with each of its versions."""
+    forms = ("{}v{short}", "{} v{short}", "{}-{full}-only", "{}-{full}-or-later")
+    spelled = (
+        form.format(name, short=version.removesuffix(".0"), full=version)
+        for version in versions
+        for form in forms
+    )
+    return (f"GNU {name}", name, *spelled)
+
+
 # The usual names and SPDX identifiers of each family.
 NAMES = {
     "Apache": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License", "Apache-2.0"),
@@ -21,18 +33,14 @@ NAMES = {
         "GNU General Public License, version 3",
         "GNU General Public License, version 2",
         "GNU General Public License",
-        "GNU GPL",
-        "GPLv3",
-        "GPL-2.0-or-later",
+        *_versioned("GPL", "2.0", "3.0"),
     ),
     "LGPL": (
         "GNU Lesser General Public License",
         "GNU Library General Public License",
-        "GNU LGPL",
-        "LGPL-2.1-only",
-        "LGPL-3.0-or-later",
+        *_versioned("LGPL", "2.1", "3.0"),
     ),
-    "AGPL": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0-only"),
+    "AGPL": ("GNU Affero General Public License", *_versioned("AGPL", "3.0")),
     "GFDL": ("GNU Free Documentation License", "GNU FDL", "GFDL-1.3-or-later"),
     "CC-BY": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC-BY-3.0"),
     "CC-BY-SA": ("Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC-BY-SA-3.0"),
@@ -59,6 +67,18 @@ FRAMES = (
     "Copyright the authors. All rights reserved. Licensed under the {}.",
     "License: {}",
     "SPDX-License-Identifier: {}",
+    "SPDX-License-Identifier: LicenseRef OR {}",
+)
+
+# Sentences that name a licence and grant nothing.
+IDLE_FRAMES = (
+    "This project is not licensed under the {}.",
+    "It is not released under {}.",
+    "The text is no longer available under the {}.",
+    "The code was never distributed under the terms of the {}.",
+    "He wrote the {} in that year.",
+    "They wrote the {} together.",
+    "She read the {} with a lawyer.",
 )
 
 # Telling sentences from the standard notices and texts of the licences.
@@ -108,8 +128,18 @@ NOTICES = {
     ),
 }
 
-# Made-up names and sentences that look like those above but announce none of the families.
+# Real and made-up names and sentences that look like those above but are of none of the families.
 OTHER_NAMES = (
+    "Boost Software License, Version 1.0",
+    "Common Development and Distribution License 1.0",
+    "European Union Public Licence 1.2",
+    "Microsoft Public License",
+    "Open Database License",
+    "Python Software Foundation License, version 2",
+    "SIL Open Font License, Version 1.1",
+    "zlib License",
+    "BSL-1.0",
+    "OSL-3.0",
     "License",
     "same license",
     "Example Public License, version 2.0",
@@ -151,7 +181,8 @@ def examples() -> list[tuple[str, str]]:
     """Labelled paragraphs: the templates, notices with words left out, and others as unknown.
 
     The unknown ones include licence words alone and in random order, so that only whole phrases
-    become evidence.
+    become evidence, and sentences that deny or merely mention a licence. Its full name on its own
+    is a title, and announces it.
     """
     shuffler = random.Random(0)
     known = templates()
@@ -163,4 +194,10 @@ def examples() -> list[tuple[str, str]]:
     jumbles = [" ".join(shuffler.sample(words, 2 + n % 10)) for n in range(len(known))]
     others = [frame.format(name) for name in OTHER_NAMES for frame in FRAMES]
     others = [text for text in others if "reserved" not in text]
+    for family, names in NAMES.items():
+        for name in names:
+            is_full = "License" in name
+            frames = IDLE_FRAMES if is_full else shuffler.sample(IDLE_FRAMES, 2)
+            others += [frame.format(name) for frame in frames]
+            known += [(family, name)] * is_full
     return known + [(UNKNOWN, text) for text in (*words, *jumbles, *others, *LOOKALIKES)]

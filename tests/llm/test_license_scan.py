@@ -47,6 +47,25 @@ def test_unseen_notices_get_their_family_and_lookalikes_none(documents, model):
     assert [found[n].license for n in sorted(found)] == expected
 
 
+def test_versions_choices_denials_and_mentions(documents, model):
+    expected = {
+        "SPDX-License-Identifier: GPL-3.0-only": ["GPL"],
+        "Licensed under GPLv2.": ["GPL"],
+        "Licensed under the Boost Software License, Version 1.0.": [],
+        "This project is not licensed under the MIT License.": [],
+        "A programmer wrote the GNU General Public License in 1989.": [],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "License: MIT\nLicense: GPLv3": ["GPL", "MIT"],
+    }
+    found = scanned(documents(expected), model)
+    assert {text: found[n].families for n, text in enumerate(expected)} == expected
+
+
+def test_a_saved_model_is_the_same_model(model, tmp_path):
+    model.save(tmp_path / "model.json")
+    assert license_scan.LicenseModel.load(tmp_path / "model.json") == model
+
+
 def test_probabilities_are_as_high_as_predictions_are_right(documents, model):
     families, texts = zip(*license_texts.examples())
     found = license_scan.find_notices(documents(texts), model, min_probability=0).collect()
