@@ -2,10 +2,15 @@
 
 Each stage takes the documents that the one before it kept. All but the last return them with
 their own columns. A stage's result is written as Parquet before the next begins.
+
+In every stage an empty table gives an empty one, a text of any length is read whole, and further
+columns play no part, whatever their names.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,8 @@ from bugmart.llm.corpus import read_corpus_table, spread
 from bugmart.llm.decontamination import without_contaminated
 from bugmart.llm.jaccard_join import one_of_each_group
 from bugmart.llm.jobs import load_vocabulary, token_digests
-from bugmart.llm.line_templates import without_boilerplate
+from bugmart.llm.line_templates import TemplateTree, without_boilerplate
+from bugmart.session import changed_settings
 from bugmart.sources.revisions import is_published, publish, read_published
 from bugmart.storage import materialize
 
@@ -26,20 +32,25 @@ BPE_INDEX_BYTES = 4 * 1024 * 1024
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or whose language cannot be told with confidence.
 
-    The languages are learned from the labels in ``lang``; without any, no document stays. Null and
-    empty texts go. Rows are judged one by one, so a repeated row stays repeated.
+    The languages are learned from the labels in ``lang``. Without any there is nothing to judge by,
+    and all texts with a letter stay. Null and empty texts go. Rows are judged one by one, so a
+    repeated row stays repeated.
     """
     docs = _prepared(docs)
-    return language_id.keep_identified(docs, language_id.train(docs))
+    model = language_id.train(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(language_id.LETTER))
+    return language_id.keep_identified(docs, model)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines and the documents that had no others, and bring ``n_chars`` in line.
 
-    The document with the least id keeps such lines. Null and empty texts stay as they are, and a
-    repeated row counts once and stays repeated.
+    The document with the least id keeps such lines, and so do its near copies, which the next stage
+    would not know as fragments. Null and empty texts stay as they are, and a repeated row counts
+    once and stays repeated.
     """
-    cleaned = without_boilerplate(_prepared(docs))
+    cleaned = without_boilerplate(_prepared(docs), TemplateTree(spare_copies=True))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -80,20 +91,35 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the table ``documents`` of a data folder through all stages.
 
-    With ``output_dir``, each stage's table is published there under its name, and another run
-    takes up after the last stage that finished. Otherwise they last until the application ends.
+    With ``output_dir``, each stage's table is published there under its name, in a folder that is
+    named for the input files. So another run takes up after the last stage that finished, unless
+    the input has changed. Otherwise the tables last until the application ends.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        if output_dir is None:
-            docs = materialize(stage(spark, docs, sf_dir))
-        elif is_published(spark, name, output_dir):
-            docs = read_published(spark, name, output_dir)
-        else:
-            docs = publish(stage(spark, docs, sf_dir), name, output_dir)
+    folder = output_dir and f"{output_dir}/input-{_fingerprint(spark, sf_dir)}"
+    batch_bytes = spark.conf.get(ARROW_BATCH_SETTING, None) or str(ARROW_BATCH_BYTES)
+    with changed_settings(spark, {ARROW_BATCH_SETTING: batch_bytes}):
+        for name, stage in STAGES:
+            if folder is None:
+                docs = materialize(stage(spark, docs, sf_dir))
+            elif is_published(spark, name, folder):
+                docs = read_published(spark, name, folder)
+            else:
+                docs = publish(stage(spark, docs, sf_dir), name, folder)
     return docs
 
 
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the paths, sizes and times of the input files. No column is read for it."""
+    identity = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+    documents, benchmark = (
+        read_corpus_table(spark, sf_dir, name).select(F.xxhash64(*identity).alias("file"))
+        for name in ("documents", "benchmark")
+    )
+    combined = documents.union(benchmark).distinct().agg(F.bit_xor("file")).first()[0]
+    return hashlib.sha256(str(combined).encode()).hexdigest()[:16]
+
+
 def _prepared(docs: DataFrame) -> DataFrame:
     """``spread``, in a session that sends Python small batches unless it has been told otherwise.
 

@@ -74,7 +74,14 @@ def test_every_stage_copes_with_odd_rows_and_columns(spark, documents, write_fol
     assert Counter([row.doc_id for row in result.collect()] + lost) == Counter(n for n, _ in rows)
 
 
-def test_an_empty_corpus_passes_and_finished_stages_are_not_repeated(spark, write_folder, tmp_path):
-    folder, output_dir = write_folder([], []), str(tmp_path / "stages")
-    assert corpus_pipeline.run(spark, folder, output_dir).collect() == []
-    assert corpus_pipeline.run(spark, write_folder([body("a")], []), output_dir).collect() == []
+def test_without_any_label_no_text_is_rejected_for_its_language(spark, documents):
+    docs = documents(["some words", "123", None], lang=[None] * 3)
+    assert corpus_pipeline.keep_known_languages(spark, docs, "unused").collect() == docs.take(1)
+
+
+def test_finished_stages_are_repeated_only_for_other_input(spark, write_folder, tmp_path):
+    folder, output_dir = write_folder([], []), tmp_path / "stages"
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, folder, str(output_dir)).collect() == []
+        assert len(list(output_dir.rglob("_SUCCESS"))) == len(corpus_pipeline.STAGES)
+    assert corpus_pipeline.run(spark, write_folder([body("a")], []), str(output_dir)).count() == 1
