@@ -38,7 +38,7 @@ class DumpFolder:
     file's arrival is its modification time. A file of up to ``split_bytes`` is read by one task,
     and a larger one by as many as it has blocks.
 
-    Hadoop cannot list a name with a colon, and none can hold a slash. A downloader can save such
+    Some stores allow no colon in a name, and none allows a slash. A downloader can save such
     names percent-encoded; with ``encoded_names`` they are reported as they were before.
     """
 

@@ -186,5 +186,6 @@ def test_a_year_that_is_asked_for_in_sql_prunes_the_scan(spark, large_dir, tmp_p
 
 def test_a_warehouse_is_written_that_way_from_the_start(spark, large_dir, tmp_path):
     facts = Warehouse(spark, str(tmp_path)).create(read_star(spark, large_dir)).table("fact_bug")
-    assert rows_scanned(facts.where(facts.date_submitted_id.between(20150101, 20151231))) < FACTS * 0.2
+    one_year = facts.where("date_submitted_id BETWEEN 20150101 AND 20151231")
+    assert rows_scanned(one_year) < FACTS * 0.2
     assert rows_scanned(facts.where("bug_id = 50000")) < FACTS * 0.1

@@ -123,7 +123,8 @@ def test_the_calls_for_a_one_file_batch_do_not_grow_with_the_folder(spark, tmp_p
         calls.clear()
         rows = folder.records(folder.files().where("size = 0 OR name = 'tracker-dump-[0].csv'"))
         made = sum(calls)
-        assert rows_of(rows, "bug_id") == [(None,), (0,)] and len(rows.inputFiles()) == 1
+        assert rows_of(rows, "bug_id") == [(None,), (0,)]
+        assert not [path for path in rows.inputFiles() if path.endswith(".csv")]
         return made
 
     monkeypatch.setattr(gateway, "send_command", counted)
