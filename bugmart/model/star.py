@@ -43,6 +43,11 @@ class Star:
         """Only the facts that meet a condition on their own columns."""
         return replace(self, facts=self.facts.where(condition))
 
+    def with_members(self, dimension: Dimension, members: DataFrame) -> Star:
+        """The same facts, with other rows standing for one dimension."""
+        read = self.dimension
+        return replace(self, dimension=lambda each: members if each == dimension else read(each))
+
     def submitted_in(self, year: int | None) -> Star:
         """The facts that the calendar places in ``year`` by their submission; all for None.
 

@@ -19,6 +19,7 @@ from bugmart.storage import Keep, materialize
 
 SPELLING = ("os_name", "os_version")
 SHORTEST_MENDED = 5
+MAPPING_TABLE = "os_spellings"
 
 
 def usual_spellings(staged: DataFrame, keep: Keep = materialize) -> DataFrame:

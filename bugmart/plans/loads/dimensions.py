@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.operators.dimensions import Tables, merge_members, new_days, with_keys
-from bugmart.operators.os_spellings import SPELLING, usual_spellings
+from bugmart.operators.os_spellings import MAPPING_TABLE, SPELLING, usual_spellings
 from bugmart.operators.versioning import VERSION_KEY
 from bugmart.plans.ingest.staging import stage_dump_rows
 from bugmart.schema import (
@@ -90,7 +90,7 @@ def normalize_os_spellings(
     """
     with scratch(spark) as keep:
         mapping = usual_spellings(stage_dump_rows(spark, data_dir, SPELLING), keep)
-        return publish(mapping, "os_spellings", output_dir)
+        return publish(mapping, MAPPING_TABLE, output_dir)
 
 
 def merge_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,10 +15,11 @@ from bugmart.model.attributes import FIXED, HIERARCHIES, OPEN_STATES, RESOLVED
 from bugmart.model.measure import distinct_count
 from bugmart.model.slices import count_slices, summaries
 from bugmart.model.summarize import TOTAL, cube, rollup, summarize
-from bugmart.schema import VERSION
+from bugmart.operators.os_spellings import MAPPING_TABLE, SPELLING, respelled, usual_spellings
+from bugmart.schema import OS, VERSION
 from bugmart.sources.revisions import publish, read_published
 from bugmart.sources.tables import read_star
-from bugmart.storage import scratch
+from bugmart.storage import materialize, scratch
 
 _SEVERE = {"severity_name": ["major", "crash", "block"]}
 _OPEN = {"status_name": OPEN_STATES}
@@ -68,6 +69,24 @@ def os_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def usual_os_rollup(
+    spark: SparkSession, data_dir: str, mapping_dir: str | None = None
+) -> DataFrame:
+    """Bug counts per family, usual name and usual version of a system, whatever its spelling.
+
+    The mapping is the one that ``normalize_os_spellings`` wrote to ``mapping_dir``. Without one, it
+    is made in the same way from the spellings that the facts point to.
+    """
+    star, systems = read_star(spark, data_dir), ("os_family", *SPELLING)
+    if mapping_dir:
+        mapping = read_published(spark, MAPPING_TABLE, mapping_dir)
+    else:
+        mapping = usual_spellings(star.spell_out(star.facts, *SPELLING).select(*SPELLING).dropna())
+    usual = star.with_members(OS, materialize(respelled(star.dimension(OS), mapping)))
+    counts = {"all_bugs": m.ALL_BUGS, "current_bugs": m.CURRENT_BUGS, "open_bugs": m.OPEN_BUGS}
+    return summarize(usual, counts, by=systems, subtotals=rollup(systems), depth="depth")
+
+
 def slice_and_dice_cube(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,10 @@ import pytest
 
 from bugmart.operators.os_spellings import respelled, usual_spellings
 from bugmart.operators.pointers import chain_ends
+from bugmart.plans.loads.dimensions import normalize_os_spellings
+from bugmart.plans.reports.exploration import usual_os_rollup
 from bugmart.storage import materialize
+from tests.builders import fact, raw_row, write_tables
 from tests.comparing import rows_of
 
 
@@ -89,6 +92,21 @@ def test_the_mapping_equals_brute_force_and_usual_spellings_stay(staged, setting
     assert all(row[:2] == row[3:] for row in again) and sum(row[2] for row in again) == len(rows)
 
 
+def test_a_report_unites_the_spellings_by_the_facts_or_by_a_written_mapping(spark, tmp_path):
+    # The misspelling is made up for the test.
+    data_dir = write_tables(
+        tmp_path / "data",
+        dim_os=[(1, "PC", "Ubuntu", "22 LTS"), (2, "PC", "Ubunto", "22lts")],
+        fact_bug=[fact(n, n // 2, 20250303, os_id=os_id) for n, os_id in enumerate([1, 2, 1])],
+        dump_rows=[raw_row(1, os="Ubunto", os_version="22lts")]
+        + [raw_row(bug, os="UBUNTU", os_version="22 lts") for bug in (2, 3)],
+    )
+    normalize_os_spellings(spark, data_dir, str(tmp_path))
+    for mapping_dir in (None, str(tmp_path)):
+        finest = usual_os_rollup(spark, data_dir, mapping_dir).where("depth = 3")
+        assert rows_of(finest) == [(3, "Linux", "ubuntu", "22 lts", 2, 2, 2)]
+
+
 def test_a_long_chain_is_followed_to_its_end(spark):
     pointers = spark.range(1, 100).selectExpr("id", "id - 1")
     assert rows_of(chain_ends(pointers)) == [(node, 0) for node in range(1, 100)]
