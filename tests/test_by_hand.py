@@ -9,10 +9,13 @@ import pytest
 from bugmart import loader
 from bugmart.plans.history.backlog import weekly_backlog
 from bugmart.plans.history.lifecycle import reopen_episodes, time_in_status
-from bugmart.plans.ingest.snapshots import load_metrics
-from bugmart.plans.insights.forecasts import backlog_projection
+from bugmart.plans.ingest.profiles import snapshot_drift
+from bugmart.plans.ingest.snapshots import load_metrics, preview_amendments
+from bugmart.plans.insights.forecasts import backlog_projection, forecast_weekly_reports
 from bugmart.plans.insights.predictions import predict_fix, predict_resolution_days
-from bugmart.plans.reports.resolution_times import resolution_survival_curve
+from bugmart.plans.loads.exchange import model_refresh
+from bugmart.plans.reports.exploration import slice_and_dice_cube
+from bugmart.plans.reports.resolution_times import cohort_fix_rates, resolution_survival_curve
 from bugmart.sources.warehouse import Warehouse
 from tests.builders import fact, frame, raw_row, write_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -165,3 +168,55 @@ def test_the_summary_of_two_runs(spark, tmp_path):
         (march(10), 2, 2, 1, 1, 1),
         (march(17), 2, 1, 1, 1, 0),
     ]
+
+
+def test_a_cohort_counts_a_fix_on_the_last_day_of_its_span(spark, folder):
+    bugs = [(20250308, FIXED), (20250309, FIXED), (20250530, FIXED), (20250302, WONT_FIX)]
+    facts = [
+        fact(n, n, 20250602, date_submitted_id=20250301, date_updated_id=day, resolution_id=outcome)
+        for n, (day, outcome) in enumerate(bugs)
+    ]
+    rates = cohort_fix_rates(spark, folder(fact_bug=[*facts, fact(9, 9, 20250602)]))
+    assert rows_of(rates) == [(march(1), 4, 0.25, 0.5, 0.75)]
+
+
+def test_a_falling_forecast_leaves_out_the_running_week_and_stops_at_zero(spark, folder):
+    days = [3] * 5 + [16] * 3 + [17] * 9
+    facts = [
+        fact(n, n, 20250317, project_id=1, date_submitted_id=20250300 + day)
+        for n, day in enumerate(days)
+    ]
+    forecast = forecast_weekly_reports(spark, folder(fact_bug=facts), past_weeks=2, coming_weeks=2)
+    assert rows_of(forecast) == [("app", march(17), 1, -2), ("app", march(24), 0, -2)]
+
+
+def test_drift_is_the_share_of_bugs_that_would_have_to_change_back(spark, folder):
+    weeks = {"2025-03-03": "AAAB", "2025-03-17": "ABBC"}
+    rows = [raw_row(n, day, priority=name) for day in weeks for n, name in enumerate(weeks[day])]
+    drift = snapshot_drift(spark, folder(dump_rows=rows)).where("drift > 0")
+    assert rows_of(drift, "previous_date", "drift", "new_values") == [(march(3), 0.5, 1)]
+
+
+def test_a_preview_shows_changed_values_but_not_respelled_ones_or_other_weeks(spark, folder):
+    blank = dict.fromkeys(["reporter", "date_submitted", "updated", "resolution"])
+    rows = [raw_row(1, day, project="APP ", **blank) for day in ("2025-03-03", "2025-03-10")]
+    stored = [fact(1, 1, 20250303, project_id=1, status_id=CLOSED)]
+    assert rows_of(preview_amendments(spark, folder(fact_bug=stored, dump_rows=rows))) == [
+        (march(3), 1, "status_name", "closed", "new"),
+        (march(3), 1, "summary", "Stored", "Crash"),
+    ]
+
+
+def test_the_wide_table_keeps_spellings_and_has_null_for_a_missing_member(spark, folder):
+    stored = [fact(1, 1, 20250303, 20250309, project_id=9, resolution_id=FIXED)]
+    data_dir = folder(fact_bug=stored, dim_calendar=[(20250303, march(3), 3, 3, 2025)])
+    shown = ("start_date", "end_date", "project_name", "resolution_name", "status_name")
+    wide = rows_of(model_refresh(spark, data_dir), *shown)
+    assert wide == [(march(3), None, None, "Fixed ", "Unknown")]
+
+
+def test_a_bug_in_two_cells_of_the_cube_counts_once_above_them(spark, folder):
+    facts = [fact(n, bug, 20250303, project_id=n % 2 + 1) for n, bug in enumerate([1, 1, 2])]
+    cube = slice_and_dice_cube(spark, folder(fact_bug=facts))
+    cells = rows_of(cube, "project_name", "current_bugs")
+    assert cells == [(None, 2)] * 8 + [("app", 2)] * 8 + [("lib", 1)] * 8
