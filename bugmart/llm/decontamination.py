@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bugmart.llm.corpus import one_per_id, working_storage
 from bugmart.llm.expressions import let, windows
-from bugmart.llm.positional_index import PositionalIndex, phrase_side_join, terms
-from bugmart.storage import materialize
+from bugmart.llm.positional_index import PositionalIndex, terms
+from bugmart.operators.lookup import lookup
+from bugmart.storage import Keep, materialize
 
 WINDOW_WORDS = 13
 SLOP = 2
@@ -16,7 +17,7 @@ CONTAMINATED_PERCENT = 5
 
 
 def contamination(
-    docs: DataFrame,
+    docs: DataFrame | PositionalIndex,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     slop: int = SLOP,
@@ -32,15 +33,14 @@ def contamination(
     - ``contaminated``, true if some and at least ``percent`` of its words are hit;
     - ``n_near``, its matches in which words have moved by up to ``slop``, as after light editing.
 
-    Documents are the rows that ``one_per_id`` leaves. A null or empty text is not contaminated,
-    and nothing is if the benchmark is empty.
+    Documents are the rows that ``one_per_id`` leaves, each searched whole however long it is. A
+    null or empty text is not contaminated, and nothing is if the benchmark is empty. To search for
+    several benchmarks, pass the index of the documents in their place.
     """
-    with working_storage(docs.sparkSession) as keep:
-        index = PositionalIndex.build(docs, keep)
-        phrases = keep(_phrases(benchmark, window))
-        matches = index.search(phrases, slop, keep)
-        attach = phrase_side_join(phrases, "items", keep)
-        quotations = _quotations(attach(matches, phrases.select("phrase_id", "items"), "phrase_id"))
+    with working_storage(benchmark.sparkSession) as keep:
+        index = docs if isinstance(docs, PositionalIndex) else PositionalIndex.build(docs, keep)
+        phrases, holders = _phrases(benchmark, window, keep)
+        quotations = _quotations(keep(index.search(phrases, slop, keep)), holders)
         n_hit = F.zeroifnull("n_hit").cast("long")
         return materialize(
             index.lengths()
@@ -68,26 +68,31 @@ def without_contaminated(
     return one_per_id(docs).join(tainted, "doc_id", "left_anti")
 
 
-def _phrases(benchmark: DataFrame, width: int) -> DataFrame:
-    """The ``terms`` of each distinct window, with the ``items`` that have it."""
+def _phrases(benchmark: DataFrame, width: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The ``terms`` of each distinct window by ``phrase_id``, and each ``item`` that has it."""
 
     def cut(words: Column) -> Column:
         runs = windows(words, width, lambda run, _: run)
         return F.when(F.size(words).between(1, width), F.array(words)).otherwise(runs)
 
-    return (
-        benchmark.select("item_id", F.explode(let(terms("text"), cut)).alias("terms"))
-        .groupBy("terms")
-        .agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
-        .withColumn("phrase_id", F.monotonically_increasing_id())
-    )
+    item = F.col("item_id").cast("string").alias("item")
+    runs = F.explode(let(terms("text"), cut)).alias("terms")
+    held = keep(benchmark.select(item, runs).distinct())
+    distinct = held.select("terms").distinct()
+    phrases = keep(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))
+    return phrases, keep(lookup(held, phrases, "terms").drop("terms"))
 
 
-def _quotations(matches: DataFrame) -> DataFrame:
+def _quotations(matches: DataFrame, holders: DataFrame) -> DataFrame:
+    # The salted join spreads a window that many documents quote, however many items have it.
+    quoted = lookup(matches.where("exact").select("doc_id", "phrase_id"), holders, "phrase_id")
     words = F.expr("IF(exact, sequence(start, start + length - 1), NULL)")
-    items = F.flatten(F.collect_set(F.expr("IF(exact, items, NULL)")))
-    return matches.groupBy("doc_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list(words)))).alias("n_hit"),
-        F.sort_array(F.array_distinct(items)).alias("items"),
-        F.count_if(~F.col("exact")).alias("n_near"),
+    return (
+        matches.unionByName(quoted, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list(words)))).alias("n_hit"),
+            F.sort_array(F.collect_set("item")).alias("items"),
+            F.count_if(~F.col("exact")).alias("n_near"),
+        )
     )

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.llm.corpus import one_per_id
-from bugmart.llm.expressions import let, split_on
+from bugmart.llm.expressions import let, split_on, text_or_empty
 from bugmart.operators.lookup import lookup
 from bugmart.storage import Keep, materialize
 
 LISTS_PER_PHRASE = 3
 BROADCAST_VALUES = 1_000_000
 
+_SKIPPED_LISTS = 64
 # Every ASCII character but the letters and digits.
 _WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -37,25 +38,29 @@ def terms(text: Column | str) -> Column:
 class PositionalIndex:
     """The ``postings`` of ``docs``: a hash of the ``term``, the ``doc_id`` and the ``position``.
 
-    A document without words has one posting with a null position.
+    Each document ends in a posting with a null term. ``term_counts`` has the length of each list.
     """
 
     docs: DataFrame
     postings: DataFrame
+    term_counts: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, keep: Keep = materialize) -> PositionalIndex:
         """Index every word of the rows that ``one_per_id`` leaves, and store it with ``keep``."""
         docs = one_per_id(docs.select("doc_id", "text"))
-        words = F.posexplode_outer(split_on("text", _WORD_BREAK)).alias("position", "word")
-        postings = docs.select("doc_id", words).select(
-            F.xxhash64(_ascii_lower(F.col("word"))).alias("term"), "doc_id", "position"
+        ended = F.array_append(split_on(text_or_empty(), _WORD_BREAK), F.lit(None).cast("string"))
+        term = F.when(F.isnotnull("word"), F.xxhash64(_ascii_lower(F.col("word"))))
+        postings = keep(
+            docs.select("doc_id", F.posexplode_outer(ended).alias("position", "word"))
+            .select(term.alias("term"), "doc_id", "position")
+            .sortWithinPartitions("term")
         )
-        return cls(docs, keep(postings.sortWithinPartitions("term")))
+        return cls(docs, postings, keep(postings.groupBy("term").count()))
 
     def lengths(self) -> DataFrame:
-        """Each ``doc_id`` with its ``n_words``."""
-        return self.postings.groupBy("doc_id").agg(F.count("position").alias("n_words"))
+        """Each ``doc_id`` with its ``n_words``. The ends lie together at the head of a segment."""
+        return self.postings.where("term IS NULL").selectExpr("doc_id", "bigint(position) n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0, keep: Keep = materialize) -> DataFrame:
         """Every match of each phrase, given as a unique ``phrase_id`` and an array of ``terms``.
@@ -63,9 +68,9 @@ class PositionalIndex:
         A phrase matches at ``start``, counted from 0, if its first term stands there and each of
         the others within ``slop`` words of its place. A match is ``exact`` if none has moved.
 
-        The lists of a phrase's rarest terms are shifted by their offsets and intersected, so the
-        long lists of common words stay unread. The few starts that remain are held against the
-        text, which also rules out a collision of hashes.
+        The lists of a phrase's rarest terms are shifted by their offsets and intersected. Only
+        these are shuffled, and the scan skips the pages of the longest others. The few starts that
+        remain are held against the text, which also rules out a collision of hashes.
         """
         attach = phrase_side_join(phrases, "terms", keep)
         anchors = keep(self._anchors(phrases, attach))
@@ -87,8 +92,7 @@ class PositionalIndex:
         """The ``term`` and ``offset`` of the rarest words of each phrase that can occur at all."""
         slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms)")
         slots = slots.selectExpr("phrase_id", "length", "pos AS offset", "xxhash64(col) AS term")
-        lengths = self.postings.groupBy("term").count()
-        counts = attach(lengths, slots.select("term").distinct(), "term", "left_semi")
+        counts = attach(self.term_counts, slots.select("term").distinct(), "term", "left_semi")
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
         return (
             attach(slots, counts, "term")
@@ -101,8 +105,11 @@ class PositionalIndex:
     def _lists(self, anchors: DataFrame, attach: Attach) -> DataFrame:
         """The ``positions`` of each anchor's ``term`` in each ``doc_id``."""
         wanted = anchors.select(F.explode("anchors.term").alias("term")).distinct()
+        unwanted = attach(self.term_counts.dropna(), wanted, "term", "left_anti")
+        longest = unwanted.orderBy(F.desc("count")).take(_SKIPPED_LISTS)
+        is_other = " AND ".join(["true", *(f"term != {row.term}" for row in longest)])
         return (
-            attach(self.postings, wanted, "term")
+            attach(self.postings.where(is_other), wanted, "term")
             .groupBy("doc_id", "term")
             .agg(F.collect_list("position").alias("positions"))
         )
@@ -134,14 +141,8 @@ def _intersected(lists: DataFrame, anchors: DataFrame, slop: int, attach: Attach
         first, last = (anchor(rank)["offset"] + shift for shift in (slop, -slop))
         return F.flatten(F.transform("positions", lambda at: F.sequence(at - first, at - last)))
 
-    by_rarest = anchors.groupBy(anchor(0)["term"].alias("term")).agg(
-        F.collect_list(F.struct("phrase_id", "anchors")).alias("phrases")
-    )
-    found = (
-        attach(lists, by_rarest, "term")
-        .select("doc_id", "positions", F.inline("phrases"))
-        .withColumn("starts", starts_by(0))
-    )
+    by_rarest = anchors.withColumn("term", anchor(0)["term"])
+    found = attach(lists, by_rarest, "term").withColumn("starts", starts_by(0))
     for rank in range(1, LISTS_PER_PHRASE):
         found = (
             found.select("doc_id", "phrase_id", "anchors", "starts")

@@ -11,6 +11,7 @@ from bugmart.llm.decontamination import contamination, without_contaminated
 from bugmart.llm.positional_index import PositionalIndex, phrase_side_join
 from bugmart.storage import materialize
 from tests.llm import plain
+from tests.plans import rows_scanned
 
 ITEMS = "item_id long, text string"
 QUESTION = " ".join(f"q{n}" for n in range(20))
@@ -84,6 +85,14 @@ def test_filtering_keeps_whole_clean_rows(spark, documents, texts, items, stayin
     assert sorted(row.doc_id for row in kept.collect()) == staying
 
 
+def test_an_index_serves_several_benchmarks_and_gives_lengths_without_a_full_scan(spark, documents):
+    index = PositionalIndex.build(documents([f"{filler(200_000)} {QUESTION}", None]).coalesce(1))
+    assert rows_scanned(index.lengths()) < 50_000
+    for item, hit in ((QUESTION, 20), ("q3 q4", 2)):
+        found = contamination(index, spark.createDataFrame([(1, item)], ITEMS))
+        assert sorted(row[:3] for row in found.collect()) == [(0, 200_020, hit), (1, 0, 0)]
+
+
 def test_the_job_equals_a_scan_of_every_window(spark, sample_dir, sample):
     expected = plain.contamination(
         {doc["doc_id"]: doc["text"] for doc in sample("documents")},
