@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -66,6 +69,31 @@ def test_a_language_with_a_thousandth_of_its_familys_texts_is_still_learned(docu
     assert predicted.where("lang_pred = 'de'").count() >= 196
 
 
+def test_predictions_equal_tournaments_that_are_played_out_text_by_text(documents, model):
+    def features(text):
+        raw = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text.lower()} ".encode())
+        counts = np.zeros(4096)
+        for before, letter, after in plain.runs(raw, 3):
+            for length in (1, 2, 3) * (letter != ord(" ")):
+                ngram = int.from_bytes([letter, before, after][:length], "big")
+                counts[ngram * 2654435761 % 2**32 >> 20] += 1
+        return np.sqrt(counts / counts.sum())
+
+    def winner(sides, vector):
+        margins = {side: [math.inf] for side in sides}
+        for one, other in itertools.combinations(sides, 2):
+            margins[one].append(vector @ model.machines[one, other])
+            margins[other].append(-margins[one][-1])
+        best = max(sides, key=lambda side: (sum(m > 0 for m in margins[side]), min(margins[side])))
+        return best, 1 / (1 + math.exp(-4 * min(margins[best])))
+
+    texts = [*invented(5, 2)[0], "Och AV, gli 12 και af", "x"]
+    for text, row in zip(texts, language_id.identify(documents(texts), model).collect()):
+        family, first = winner(model.families, features(text))
+        (language,), second = winner([(each,) for each in family], features(text))
+        assert row[1:] == (language, pytest.approx(first * second, abs=1e-6))
+
+
 def test_the_order_of_the_rows_does_not_change_the_model(training, model):
     again = language_id.train(training.repartition(3), texts_per_class=30)
     for match, weights in model.machines.items():

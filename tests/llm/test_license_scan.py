@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
@@ -61,6 +62,19 @@ def test_versions_choices_denials_and_mentions(documents, model):
     assert {text: found[n].families for n, text in enumerate(expected)} == expected
 
 
+def test_probabilities_equal_the_weights_added_up_by_hand(documents, model):
+    texts = [*UNSEEN_NOTICES, *OTHER_TEXTS]
+    found = license_scan.find_notices(documents(texts), model, min_probability=0).collect()
+    assert len(found) >= len(texts)
+    for row in found:
+        words = re.findall("[a-z0-9]+", texts[row.doc_id].lower())
+        ngrams = {*words, *map(" ".join, plain.runs(words, 2))}
+        held = [weights for each, weights in zip(model.vocabulary, model.weights) if each in ngrams]
+        logits = dict(zip(model.families, map(sum, zip(model.intercepts, *held))))
+        odds_against = math.exp(logits["unknown"] - logits[row.family])
+        assert row.probability == pytest.approx(1 / (1 + odds_against), abs=1e-6)
+
+
 def test_a_saved_model_is_the_same_model(model, tmp_path):
     model.save(tmp_path / "model.json")
     assert license_scan.LicenseModel.load(tmp_path / "model.json") == model

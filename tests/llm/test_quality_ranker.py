@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import string
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from bugmart.llm import jobs, quality_ranker
@@ -40,6 +43,45 @@ def test_preferences_order_documents_that_were_never_compared(spark, documents):
     assert scored[-1].score == scored[-2].score == scored[-3].score
 
 
+def plain_features(text):
+    raw, words = (text or "").encode(), plain.words(text)
+    small = string.ascii_lowercase + bytes(range(128, 256)).decode("latin-1")
+    kinds = [small, string.ascii_uppercase, string.digits, " \t", "\n", *string.punctuation]
+    by_kind = [sum(raw.count(ord(each)) for each in kind) for kind in kinds]
+    edges = [1, 2, 4, 7, 12, 25, math.inf]
+    by_length = [sum(low <= len(word) < top for word in words) for low, top in plain.runs(edges, 2)]
+    repeats = [len(runs) - len(set(runs)) for runs in (plain.runs(words, n) for n in (1, 2, 4))]
+    shares = [n / max(len(raw), 1) for n in by_kind]
+    shares += [n / max(len(words), 1) for n in (*by_length, *repeats, 1)]
+    return np.sqrt(shares)
+
+
+def test_strengths_are_the_plain_sums_and_no_step_would_make_the_pairs_likelier(spark, documents):
+    texts = [*plain.ODD_TEXTS, *map(shouting, range(9))]
+    pairs = [(n, (7 * n + 3) % len(texts)) for n in range(15)]
+    ranker = quality_ranker.fit(documents(texts), spark.createDataFrame(pairs, ["winner", "loser"]))
+    features = np.array([plain_features(text) for text in texts])
+    found = [strength for _, strength in sorted(ranker.strengths(documents(texts)).collect())]
+    assert found == pytest.approx(features @ ranker.weights)
+
+    def loss(weights):
+        leads = ((features[winner] - features[loser]) @ weights for winner, loser in pairs)
+        ridge = quality_ranker._RIDGE * len(pairs) * (weights @ weights) / 2
+        return sum(math.log1p(math.exp(-lead)) for lead in leads) + ridge
+
+    steps = 0.01 * np.eye(len(ranker.weights))
+    assert all(loss(ranker.weights + step) > loss(ranker.weights) for step in (*steps, *-steps))
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_with_labels_of_one_kind_all_documents_tie_and_are_of_that_kind(spark, documents, label):
+    docs = documents(["one", "TWO!"])
+    labels = spark.createDataFrame([(0, label)], "doc_id long, label int")
+    found = quality_ranker.fit(docs, quality_ranker.preferences_from_labels(labels)).strengths(docs)
+    scored = quality_ranker.classify(found, quality_ranker.best_reject_share(found, labels))
+    assert [(row.strength, row.predicted) for row in scored.collect()] == [(0, label)] * 2
+
+
 def test_labels_give_few_pairs_for_each_document(spark):
     rows = [(n, int(n >= 50)) for n in range(300)] + [(None, 1), (400, None), (7, 0)]
     labels = spark.createDataFrame(rows, "doc_id long, label int")
