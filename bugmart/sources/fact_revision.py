@@ -52,6 +52,9 @@ class FactRevision:
         rows = rows.withColumn("period", F.expr(self.table.period))
         if not in_buckets:
             rows = layouts.gathered(rows, layout, "period")
+        elif layout.buckets == 1:
+            # Spark pairs the stored and new rows of each bucket by itself, unless it is alone.
+            rows = rows.coalesce(1)
         metrics["last_key"] = F.max("bug_fact_key")
         rows = rows.observe(seen, *(metric.alias(name) for name, metric in metrics.items()))
         layouts.write_clustered(rows, self.folder, layout, "period", database=self.database)

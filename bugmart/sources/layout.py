@@ -113,7 +113,8 @@ def read_buckets(
             f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS (path {sql_list([path])})"
             f" CLUSTERED BY (bug_id) INTO {buckets} BUCKETS"
         )
-        return spark.table(name).select("*")
+        # With the table's name on the column, Spark would lose sight of the buckets in a union.
+        return spark.table(name).withColumn("bug_id", F.col("bug_id"))
 
 
 @contextmanager

@@ -100,12 +100,12 @@ def test_a_load_does_not_shuffle_the_stored_facts(
     third = week("10-20", range(20, 60))
     load(warehouse, first)
     load(warehouse, second)
+    assert set(files_per_bucket(warehouse.facts()).values()) == {1}
     loader.load_next_snapshot(warehouse, materialize(stage_rows(frame(spark, "dump_rows", third))))
 
     assert [len(scans) for scans in writes] == [0, 2, 1]
     assert not any(map(is_shuffled, writes))
-    # One task writes a bucket's stored rows, and one its new ones.
-    assert max(files_per_bucket(warehouse.facts(CURRENT_PERIOD)).values()) <= 2
+    assert set(files_per_bucket(warehouse.facts(CURRENT_PERIOD)).values()) == {1}
     assert_equals_a_backfill(warehouse, first + second + third)
 
 
