@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from bugmart.operators.versioning import VERSION_KEY, backfill
 from bugmart.plans.ingest.staging import stage_dump_rows
 from bugmart.plans.loads.warehouse import CHANGED_FACT_COLUMNS, named_facts, open_warehouse
 from bugmart.schema import STAGED_KEY
+from bugmart.session import side_by_side
 from bugmart.sources.revisions import publish
 from bugmart.sources.tables import read_star, read_table
 from bugmart.storage import Keep, scratch
@@ -32,10 +35,15 @@ def scd2_apply_snapshot(
     become members first. The copy is a warehouse, so another run on it applies the week after.
     Returns every fact with its names and with what the snapshot did to it.
     """
-    warehouse = open_warehouse(spark, warehouse_dir)
-    with warehouse.creating(read_star(spark, data_dir)) as writer, scratch(spark) as keep:
-        raw = read_table(spark, data_dir, "dump_rows")
-        load_next_snapshot(writer, _next_snapshot(raw, writer.facts(), keep))
+    warehouse, stored = open_warehouse(spark, warehouse_dir), read_star(spark, data_dir)
+    with warehouse.claimed() as writer, scratch(spark) as keep, ExitStack() as copying:
+        facts = writer.facts() if writer.exists() else stored.facts
+        staged, _ = side_by_side(
+            spark,
+            partial(_next_snapshot, read_table(spark, data_dir, "dump_rows"), facts, keep),
+            partial(copying.enter_context, writer.creating(stored)),
+        )
+        load_next_snapshot(writer, staged)
     return named_facts(warehouse, *CHANGED_FACT_COLUMNS)
 
 
