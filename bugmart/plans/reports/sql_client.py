@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -31,8 +30,7 @@ def publish_sql_measures(
     The client is another session, which sends only SQL. It lists the measures, and asks for each
     under all ``years`` and ``groupings``; the year None stands for all facts.
     """
-    database = database or f"bugmart_sql_{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
-    declare_star(spark, data_dir, database)
+    database = declare_star(spark, data_dir, database)
     publish_measures(spark, database)
 
     client, answers = spark.newSession(), new_folder(spark, "output")

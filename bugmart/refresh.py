@@ -82,7 +82,7 @@ class Publication:
         note = f"_shows-{hashlib.sha256(source.encode()).hexdigest()[:32]}"
         with claimed(self.spark, f"{self.location}/claims") as claim, scratch(self.spark) as keep:
             table = RevisedTable(self.spark, self._table.path, _SCHEMA, _PERIOD, claim.creating)
-            last = "".join(table.finished()[-1:])
+            last = table.finished()[-1] if table.exists() else None
             shown = last_number(self.spark, last, note) if last else 0
             latest, since, facts = warehouse.fact_table.read_changed(
                 after=shown, latest=_UNRESOLVED_PERIOD if shown else FIRST_PERIOD

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +66,15 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(read_table(spark, data_dir, FACT_TABLE), partial(read_dimension, spark, data_dir))
 
 
-def declare_star(spark: SparkSession, data_dir: str, database: str) -> None:
-    """Let SQL users find the eleven tables of ``read_star`` in a database. Nothing is copied."""
+def declare_star(spark: SparkSession, data_dir: str, database: str | None = None) -> str:
+    """Let SQL users find the eleven tables of ``read_star`` in a database, and return its name.
+
+    Nothing is copied. The database of a warehouse follows the loads that are given the same name.
+    """
     if is_warehouse(spark, data_dir):
-        Warehouse(spark, data_dir, database).create()
-        return
+        return Warehouse(spark, data_dir, database).create().database
     folder = absolute(spark, data_dir)
+    database = database or f"bugmart_data_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     place = f"COMMENT {sql_list([folder])} LOCATION {sql_list([new_folder(spark, 'database')])}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
     if spark.catalog.getDatabase(database).description != folder:
@@ -86,6 +90,7 @@ def declare_star(spark: SparkSession, data_dir: str, database: str) -> None:
             f"CREATE OR REPLACE VIEW {database}.{each.table} ({each.key}, {each.columns[0]}) AS"
             f" SELECT rating_id, rating_name FROM {database}.dim_rating WHERE kind = '{each.name}'"
         )
+    return database
 
 
 def read_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
