@@ -58,32 +58,46 @@ class WindowNetwork:
         return result
 
     def learn(self, contexts: np.ndarray, classes: np.ndarray, rate: float) -> None:
-        """Take one Adagrad step on the cross-entropy for each batch of the examples."""
+        """Take one Adagrad step on the cross-entropy for each batch of the examples.
+
+        A batch has few of the inputs, and the embeddings of the others are not touched.
+        """
+        embeddings, others = self._layers[0], self.parameters[_ENDS[0] :]
+        embedding_squares = _layers(self.squared_gradients)[0]
+        other_squares = self.squared_gradients[_ENDS[0] :]
         for start in range(0, len(classes), _BATCH):
             rows = slice(start, start + _BATCH)
-            gradient = self.gradient(contexts[rows], classes[rows])
-            self.squared_gradients += gradient**2
-            self.parameters -= rate * gradient / np.sqrt(self.squared_gradients)
+            inputs, by_input, by_others = self._slopes(contexts[rows], classes[rows])
+            embedding_squares[inputs] = squares = embedding_squares.take(inputs, 0) + by_input**2
+            embeddings[inputs] = embeddings.take(inputs, 0) - rate * by_input / np.sqrt(squares)
+            other_squares += by_others**2
+            others -= rate * by_others / np.sqrt(other_squares)
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of minus the summed ``log_probabilities``, laid out like ``parameters``."""
-        embeddings, hidden_weights, _, output_weights, _ = self._layers
+        inputs, by_input, by_others = self._slopes(contexts, classes)
+        by_embedding = np.zeros(_SHAPES[0], np.float32)
+        by_embedding[inputs] = by_input
+        return np.concatenate([by_embedding.ravel(), by_others])
+
+    def _slopes(self, contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The distinct inputs, the gradient for their embeddings, and that for all other layers."""
+        _, hidden_weights, _, output_weights, _ = self._layers
         window, hidden, logits = self._forward(contexts)
         by_logit = np.exp(logits, out=logits)
-        by_logit /= by_logit.sum(axis=0)
+        by_logit *= 1 / by_logit.sum(axis=0)
         by_logit[classes, np.arange(len(classes))] -= 1
         by_hidden = (by_logit.T @ output_weights) * (hidden > 0)
-        by_embedding = np.zeros(embeddings.size, np.float32)
-        cells = contexts.reshape(-1, 1) * _EMBEDDING + np.arange(_EMBEDDING)
-        np.add.at(by_embedding, cells.ravel(), (by_hidden @ hidden_weights.T).ravel())
-        by_layer = [
-            by_embedding,
-            window.T @ by_hidden,
-            by_hidden.sum(axis=0),
-            by_logit @ hidden,
-            by_logit.sum(axis=1),
-        ]
-        return np.concatenate([layer.ravel() for layer in by_layer])
+        is_used = np.zeros(INPUTS, bool)
+        is_used[contexts] = True
+        inputs, places = np.flatnonzero(is_used), np.empty(INPUTS, np.intp)
+        places[inputs] = np.arange(len(inputs))
+        by_input = np.zeros(len(inputs) * _EMBEDDING, np.float32)
+        cells = np.arange(by_input.size).reshape(-1, _EMBEDDING).take(places[contexts], 0)
+        np.add.at(by_input, cells.ravel(), (by_hidden @ hidden_weights.T).ravel())
+        by_layer = [window.T @ by_hidden, by_hidden.sum(0), by_logit @ hidden, by_logit.sum(1)]
+        by_others = np.concatenate([layer.ravel() for layer in by_layer])
+        return inputs, by_input.reshape(-1, _EMBEDDING), by_others
 
     def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The logits have a column for each example, and its greatest is 0."""
