@@ -1,6 +1,6 @@
 """Listing and reading a folder's files on the executors.
 
-Spark's own file sources list a folder in the driver, hold every name there and pass over empty
+Spark's own file sources list a folder in one process, hold every name there and pass over empty
 files. This source lists in tasks and gives a row for every file, so the names are a table like any
 other: they can be filtered, joined to a log and dealt out to the tasks that then read the content.
 

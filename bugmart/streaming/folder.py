@@ -26,7 +26,7 @@ class FolderLoader(Sink):
 
     A file is new until its verdict is logged, which happens after its facts are written. So a batch
     that failed is done again and one that is merely replayed finds nothing to do, and no file name
-    ever reaches the driver.
+    is ever collected.
 
     Of several files that hold a bug for one date, the last name wins whichever came first. With
     ``readable``, each batch is followed by ``upkeep.expire``.
