@@ -25,8 +25,6 @@ from bugmart.storage import Keep, materialize
 
 WILDCARD = "<*>"
 
-# Numbers, dates, addresses and links are variable wherever they stand.
-_VARIABLE = r"[0-9@]|://"
 # A constant token may be missing from a few lines of its template.
 _CONSTANT_SHARE = 0.8
 _COPY_LENGTH_RATIO = 1.5
@@ -330,12 +328,20 @@ def _tokens(line: Column) -> Column:
     """A line's tokens with the variable ones masked, unless that would leave none."""
 
     def masked(tokens: Column) -> Column:
-        hidden = F.transform(tokens, lambda t: F.when(t.rlike(_VARIABLE), WILDCARD).otherwise(t))
+        hidden = F.transform(tokens, lambda t: F.when(_has_field(t), WILDCARD).otherwise(t))
         if_readable = let(hidden, lambda own: F.when(F.exists(own, lambda t: t != WILDCARD), own))
-        return F.coalesce(F.when(line.rlike(_VARIABLE), if_readable), tokens)
+        return F.coalesce(F.when(_has_field(line), if_readable), tokens)
 
     return let(split_on(line), masked)
 
 
+def _has_field(text: Column) -> Column:
+    """Whether a text holds a number, date, address or link, which vary wherever they stand.
+
+    As a single pattern with two branches, the search would be slower.
+    """
+    return text.rlike("[0-9@]") | text.contains("://")
+
+
 def _doc() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content")).alias("doc")
