@@ -3,7 +3,7 @@
 Each word in turn is hidden and predicted from both sides, and the logarithms of these chances add
 up to the score. A word's chance is that of its class, from a ``WindowNetwork``, times its share of
 that class in the corpus. The commonest words are classes of their own and the others are classed
-by their ending, so the softmax stays small while the vocabulary has no limit.
+by their ending and initial capital, so the network stays small while the vocabulary has no limit.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from bugmart.llm.batches import (
     text_function,
 )
 from bugmart.llm.corpus import working_storage
-from bugmart.llm.window_network import CLASSES, INPUTS, SIDE_WORDS, WindowNetwork
+from bugmart.llm.window_network import BATCH, CLASSES, INPUTS, SIDE_WORDS, WindowNetwork
 from bugmart.operators.lookup import lookup
 from bugmart.storage import materialize
 
@@ -64,18 +64,25 @@ class Lexicon:
     ranks: np.ndarray
     class_sizes: np.ndarray
 
-    def examples(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def entries(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word, or -1. Searching in ascending order spares the CPU's cache."""
+        order, places = np.argsort(hashes), np.empty(len(hashes), np.intp)
+        places[order] = find_sorted(self.words, hashes[order])
+        return places
+
+    def examples(self, words: Words, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word in turn, the input numbers of its neighbours and its own class."""
-        ranks, endings = self.ranks[find_sorted(self.words, hashes)], _endings(words.spellings)
+        ranks, endings = self.ranks[entries], _endings(words.spellings)
         by_ending = _OWN_INPUTS + endings % (_BEYOND_TEXT - _OWN_INPUTS)
         inputs = np.where(ranks < _OWN_INPUTS, ranks, by_ending)
         # Gaps between the texts keep a window from reaching into another document.
         slots = np.arange(len(words.codes)) + SIDE_WORDS * (words.owners + 1)
-        spaced = np.full(len(slots) + SIDE_WORDS * (len(words.counts) + 1), _BEYOND_TEXT, np.int32)
-        spaced[slots] = inputs[words.codes]
-        steps = [step for step in range(-SIDE_WORDS, SIDE_WORDS + 1) if step]
-        contexts = np.column_stack([spaced[slots + step] for step in steps])
-        return contexts, _classes(ranks, endings)[words.codes]
+        spaced = np.full(len(slots) + SIDE_WORDS * (len(words.counts) + 1), _BEYOND_TEXT, np.int16)
+        spaced[slots] = inputs.astype(np.int16).take(words.codes)
+        starts = slots - SIDE_WORDS
+        steps = [step for step in range(2 * SIDE_WORDS + 1) if step != SIDE_WORDS]
+        contexts = np.column_stack([spaced[step:].take(starts) for step in steps])
+        return contexts, _classes(ranks, endings).astype(np.int16).take(words.codes)
 
 
 @dataclass(frozen=True)
@@ -97,8 +104,9 @@ def train(
 
     A hash of its id and text gives each document a place in one shard of one round. Every shard of
     a round trains a copy of the network, and the copies and their optimisers are averaged. The
-    first round is one shard of about ``shard_words``, and later ones have more and longer shards.
-    So the model depends on the rows alone, and not on their order, partitions or the cluster.
+    first round is one shard of about ``shard_words``, and later ones have more and longer shards,
+    which learn from larger batches. So the model depends on the rows alone, and not on their
+    order, partitions or the cluster.
 
     Tasks are sent the counts of at most ``common_words`` words; this does not cap the vocabulary.
     """
@@ -116,13 +124,13 @@ def train(
         readable("text").alias("text"),
     )
     with working_storage(docs.sparkSession):
-        for start, end, shards in _rounds(lexicon.class_sizes.sum(), shard_words) * epochs:
+        for start, end, shards, batch in _rounds(lexicon.class_sizes.sum(), shard_words) * epochs:
             shard = F.floor((F.col("lot") - start) / (end - start) * shards)
             copies = (
                 lots.where((F.col("lot") >= start) & (F.col("lot") < end))
                 .repartitionById(shards, shard.cast("int"))
                 .sortWithinPartitions("lot")
-                .mapInArrow(partial(_train_copy, lexicon, state), _UPDATES)
+                .mapInArrow(partial(_train_copy, lexicon, state, batch), _UPDATES)
             )
             state = _average(copies, shards, state)
     rare = counts.where(F.col("n").between(2, least_common - 1)).select("word", "n")
@@ -176,17 +184,19 @@ def _lexicon(counts: DataFrame, most: int) -> tuple[Lexicon, int]:
     return Lexicon(words, np.append(n, 1), np.append(np.argsort(by_rank), INPUTS), sizes), least
 
 
-def _rounds(words: float, shard_words: int) -> list[tuple[float, float, int]]:
-    """Each round's range of lots, which run from 0 to 1, and its number of shards.
+def _rounds(words: float, shard_words: int) -> list[tuple[float, float, int, int]]:
+    """Each round's range of lots, which run from 0 to 1, its number of shards and its batch size.
 
     Averaging gains little while the network is far from trained, and costs little once it is near.
-    So the rounds widen, and a corpus of any size needs only a few.
+    So the rounds widen, and a corpus of any size needs only a few. Batches grow with the shards,
+    so that every shard takes the same number of steps.
     """
     rounds, start = [], 0.0
     while start < 1:
         end = min(start + shard_words * _ROUND_GROWTH ** len(rounds) / words, 1.0)
-        per_shard = shard_words * min(2 ** len(rounds), _MOST_SHARD_GROWTH)
-        rounds.append((start, float(end), max(round((end - start) * words / per_shard), 1)))
+        growth = min(2 ** len(rounds), _MOST_SHARD_GROWTH)
+        shards = max(round((end - start) * words / (shard_words * growth)), 1)
+        rounds.append((start, float(end), shards, BATCH * growth))
         start = float(end)
     return rounds
 
@@ -209,15 +219,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train_copy(
-    lexicon: Lexicon, state: np.ndarray, batches: Iterator[pa.RecordBatch]
+    lexicon: Lexicon, state: np.ndarray, batch_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     network = WindowNetwork(*np.split(state, 2))
     random = np.random.default_rng(0)
     examples = 0
     for words in _chunked_words(batches):
-        contexts, classes = lexicon.examples(words, _hashes(words))
+        contexts, classes = lexicon.examples(words, lexicon.entries(_hashes(words)))
         order = random.permutation(len(classes))
-        network.learn(contexts[order], classes[order], _LEARNING_RATE)
+        network.learn(contexts.take(order, axis=0), classes[order], _LEARNING_RATE, batch_size)
         examples += len(order)
     yield from _update(examples, examples * _state_of(network).astype(np.float64))
 
@@ -243,8 +253,8 @@ def _score_texts(lexicon: Lexicon, parameters: np.ndarray, texts: pa.Array) -> F
     """Each text's score but for the counts of its rare words, which are joined in afterwards."""
     words = split_words(texts)
     hashes = _hashes(words)
-    contexts, classes = lexicon.examples(words, hashes)
-    entries = find_sorted(lexicon.words, hashes)
+    entries = lexicon.entries(hashes)
+    contexts, classes = lexicon.examples(words, entries)
     chances = WindowNetwork(parameters).log_probabilities(contexts, classes)
     chances += np.log(lexicon.counts[entries])[words.codes] - np.log(lexicon.class_sizes)[classes]
     rare = np.flatnonzero((entries < 0)[words.codes])
@@ -266,9 +276,11 @@ def _hashes(words: Words) -> np.ndarray:
 
 
 def _endings(spellings: pa.Array) -> np.ndarray:
-    """A non-negative hash of the last letters of each word."""
+    """A non-negative hash of the last letters of each word, odd if the word is capitalised."""
     endings = pc.utf8_slice_codeunits(spellings, -_ENDING_LETTERS).dictionary_encode()
-    return (string_hashes(endings.dictionary) >> 1).view(np.int64)[endings.indices.to_numpy()]
+    hashes = (string_hashes(endings.dictionary) >> 33).astype(np.int64)
+    is_capitalised = pc.utf8_is_title(spellings).to_numpy(zero_copy_only=False)
+    return 2 * hashes[endings.indices.to_numpy()] + is_capitalised
 
 
 def _classes(ranks: np.ndarray, endings: np.ndarray) -> np.ndarray:

@@ -1,30 +1,64 @@
-"""A small network that predicts a hidden word's class from its neighbours on both sides."""
+"""A small network that predicts a hidden word's class from its neighbours on both sides.
+
+The prediction has two steps (Goodman, "Classes for Fast Maximum Entropy Training", 2001): first
+the class's group, then the class among the members of that group. The chances are exact and add
+up to one, yet an example costs only ``GROUPS + MEMBERS`` outputs and not their product.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 SIDE_WORDS = 2
 INPUTS = 8192
-CLASSES = 128
+GROUPS = MEMBERS = 16
+CLASSES = GROUPS * MEMBERS
+BATCH = 512
 
 _EMBEDDING = 16
 _HIDDEN = 32
 _SHAPES = (
     (INPUTS, _EMBEDDING),
-    (2 * SIDE_WORDS * _EMBEDDING, _HIDDEN),
-    (_HIDDEN,),
-    (CLASSES, _HIDDEN),
-    (CLASSES, 1),
+    (_HIDDEN, 2 * SIDE_WORDS * _EMBEDDING),
+    (_HIDDEN, 1),
+    (GROUPS, _HIDDEN + 1),
+    (GROUPS, MEMBERS, _HIDDEN + 1),
 )
 _ENDS = np.cumsum([math.prod(shape) for shape in _SHAPES])
-_BATCH = 512
+_SCORING_BATCH = 2048
+_CELL_PAIRS = np.arange(INPUTS * _EMBEDDING // 2).reshape(INPUTS, -1)
+
+
+class _Layers(NamedTuple):
+    """Views of a vector of parameters. The last weight of each output is its bias."""
+
+    embeddings: np.ndarray
+    hidden_weights: np.ndarray
+    hidden_bias: np.ndarray
+    group_weights: np.ndarray
+    member_weights: np.ndarray
+
+    @classmethod
+    def of(cls, vector: np.ndarray) -> _Layers:
+        return cls(*map(np.reshape, np.split(vector, _ENDS[:-1]), _SHAPES))
+
+
+class _Batch(NamedTuple):
+    """Examples ordered by group, so that each group's members take one matrix product."""
+
+    rows: np.ndarray  # where each example came from
+    contexts: np.ndarray
+    spans: list[slice]  # for each group, its examples
+    targets: np.ndarray  # for both steps, the flat place of each example's right output
 
 
 class WindowNetwork:
-    """Embeddings of the neighbours, one rectified layer, and a softmax over the classes.
+    """Embeddings of the neighbours, one rectified layer, and a softmax for each of the two steps.
 
     All layers are views of the one vector ``parameters``, which makes networks easy to average.
     ``contexts`` is a matrix with the input numbers of one word's neighbours in each row.
@@ -33,82 +67,105 @@ class WindowNetwork:
 
     def __init__(self, parameters: np.ndarray, squared_gradients: np.ndarray | float = 1.0) -> None:
         self.parameters = parameters.astype(np.float32)
-        self._layers = _layers(self.parameters)
+        self._layers = _Layers.of(self.parameters)
         self.squared_gradients = np.full_like(self.parameters, squared_gradients)
 
     @classmethod
     def untrained(cls, class_shares: np.ndarray) -> WindowNetwork:
         """A network that predicts ``class_shares`` whatever the neighbours."""
         network = cls(np.zeros(_ENDS[-1]))
-        embeddings, hidden_weights, _, _, output_bias = network._layers
+        embeddings, hidden_weights, _, group_weights, member_weights = network._layers
         random = np.random.default_rng(0)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
-        hidden_weights[:] = random.normal(0, len(hidden_weights) ** -0.5, hidden_weights.shape)
-        output_bias[:, 0] = np.log(class_shares)
+        hidden_weights[:] = random.normal(0, hidden_weights.shape[1] ** -0.5, hidden_weights.shape)
+        by_group = class_shares.reshape(MEMBERS, GROUPS).T
+        group_weights[:, -1] = np.log(by_group.sum(axis=1))
+        member_weights[:, :, -1] = np.log(by_group)
         return network
 
     def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the chance of each class, given its context."""
         result = np.empty(len(classes))
-        for start in range(0, len(classes), _BATCH):
-            rows = slice(start, start + _BATCH)
-            _, _, logits = self._forward(contexts[rows])
-            chosen = logits[classes[rows], np.arange(logits.shape[1])]
-            result[rows] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        for batch in _batches(contexts, classes, _SCORING_BATCH):
+            _, _, logits = self._forward(batch)
+            chosen = logits.take(batch.targets)
+            result[batch.rows] = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(0)
         return result
 
-    def learn(self, contexts: np.ndarray, classes: np.ndarray, rate: float) -> None:
-        """Take one Adagrad step on the cross-entropy for each batch of the examples.
-
-        A batch has few of the inputs, and the embeddings of the others are not touched.
-        """
-        embeddings, others = self._layers[0], self.parameters[_ENDS[0] :]
-        embedding_squares = _layers(self.squared_gradients)[0]
-        other_squares = self.squared_gradients[_ENDS[0] :]
-        for start in range(0, len(classes), _BATCH):
-            rows = slice(start, start + _BATCH)
-            inputs, by_input, by_others = self._slopes(contexts[rows], classes[rows])
-            embedding_squares[inputs] = squares = embedding_squares.take(inputs, 0) + by_input**2
-            embeddings[inputs] = embeddings.take(inputs, 0) - rate * by_input / np.sqrt(squares)
-            other_squares += by_others**2
-            others -= rate * by_others / np.sqrt(other_squares)
+    def learn(
+        self, contexts: np.ndarray, classes: np.ndarray, rate: float, batch_size: int = BATCH
+    ) -> None:
+        """Take one Adagrad step on the cross-entropy for each batch of the examples."""
+        slopes, scales = np.empty_like(self.parameters), np.empty_like(self.parameters)
+        by_layer = _Layers.of(slopes)
+        for batch in _batches(contexts, classes, batch_size):
+            self._backward(batch, by_layer)
+            self.squared_gradients += np.square(slopes, out=scales)
+            slopes /= np.sqrt(self.squared_gradients, out=scales)
+            slopes *= rate
+            self.parameters -= slopes
 
     def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of minus the summed ``log_probabilities``, laid out like ``parameters``."""
-        inputs, by_input, by_others = self._slopes(contexts, classes)
-        by_embedding = np.zeros(_SHAPES[0], np.float32)
-        by_embedding[inputs] = by_input
-        return np.concatenate([by_embedding.ravel(), by_others])
-
-    def _slopes(self, contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct inputs, the gradient for their embeddings, and that for all other layers."""
-        _, hidden_weights, _, output_weights, _ = self._layers
-        window, hidden, logits = self._forward(contexts)
-        by_logit = np.exp(logits, out=logits)
-        by_logit *= 1 / by_logit.sum(axis=0)
-        by_logit[classes, np.arange(len(classes))] -= 1
-        by_hidden = (by_logit.T @ output_weights) * (hidden > 0)
-        is_used = np.zeros(INPUTS, bool)
-        is_used[contexts] = True
-        inputs, places = np.flatnonzero(is_used), np.empty(INPUTS, np.intp)
-        places[inputs] = np.arange(len(inputs))
-        by_input = np.zeros(len(inputs) * _EMBEDDING, np.float32)
-        cells = np.arange(by_input.size).reshape(-1, _EMBEDDING).take(places[contexts], 0)
-        np.add.at(by_input, cells.ravel(), (by_hidden @ hidden_weights.T).ravel())
-        by_layer = [window.T @ by_hidden, by_hidden.sum(0), by_logit @ hidden, by_logit.sum(1)]
-        by_others = np.concatenate([layer.ravel() for layer in by_layer])
-        return inputs, by_input.reshape(-1, _EMBEDDING), by_others
-
-    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The logits have a column for each example, and its greatest is 0."""
-        embeddings, hidden_weights, hidden_bias, output_weights, output_bias = self._layers
-        window = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.maximum(window @ hidden_weights + hidden_bias, 0)
-        logits = output_weights @ hidden.T
-        logits += output_bias
-        logits -= logits.max(axis=0)
+        slopes = np.zeros_like(self.parameters)
+        for batch in _batches(contexts, classes, max(len(classes), 1)):
+            self._backward(batch, _Layers.of(slopes))
+        return slopes
+
+    def _forward(self, batch: _Batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The logits are a matrix for each step, with a column per example whose greatest is 0."""
+        layers, size = self._layers, len(batch.rows)
+        window = layers.embeddings.take(batch.contexts, axis=0).reshape(size, -1)
+        hidden = np.empty((_HIDDEN + 1, size), np.float32)
+        np.matmul(layers.hidden_weights, window.T, out=hidden[:-1])
+        hidden[:-1] += layers.hidden_bias
+        hidden[-1] = 1
+        np.maximum(hidden, np.zeros(size, np.float32), out=hidden)
+        logits = np.empty((2, MEMBERS, size), np.float32)
+        np.matmul(layers.group_weights, hidden, out=logits[0])
+        for weights, span in zip(layers.member_weights, batch.spans):
+            np.matmul(weights, hidden[:, span], out=logits[1, :, span])
+        logits -= logits.max(axis=1, keepdims=True)
         return window, hidden, logits
 
-
-def _layers(parameters: np.ndarray) -> list[np.ndarray]:
-    return [part.reshape(shape) for part, shape in zip(np.split(parameters, _ENDS[:-1]), _SHAPES)]
+    def _backward(self, batch: _Batch, slopes: _Layers) -> None:
+        """Overwrite ``slopes`` with the gradient of a batch's cross-entropy."""
+        layers = self._layers
+        window, hidden, logits = self._forward(batch)
+        by_logit = np.exp(logits, out=logits)
+        by_logit *= 1 / by_logit.sum(axis=1, keepdims=True)
+        by_logit.ravel()[batch.targets] -= 1
+
+        np.matmul(by_logit[0], hidden.T, out=slopes.group_weights)
+        by_hidden = np.empty_like(hidden[:-1])
+        for group, span in enumerate(batch.spans):
+            by_member = by_logit[1, :, span]
+            np.matmul(by_member, hidden[:, span].T, out=slopes.member_weights[group])
+            np.matmul(layers.member_weights[group, :, :-1].T, by_member, out=by_hidden[:, span])
+        by_hidden += layers.group_weights[:, :-1].T @ by_logit[0]
+        by_hidden *= hidden[:-1] > 0
+
+        np.matmul(by_hidden, window, out=slopes.hidden_weights)
+        slopes.hidden_bias[:, 0] = by_hidden.sum(axis=1)
+        _sum_rows(by_hidden.T @ layers.hidden_weights, batch.contexts, slopes.embeddings)
+
+
+def _batches(contexts: np.ndarray, classes: np.ndarray, size: int) -> Iterator[_Batch]:
+    members, groups = np.divmod(classes.astype(np.int32), GROUPS)
+    for start in range(0, len(classes), size):
+        rows = start + np.argsort(groups[start : start + size].astype(np.uint8), kind="stable")
+        outputs = np.stack([groups[rows], GROUPS + members[rows]])
+        edges = np.searchsorted(outputs[0], np.arange(GROUPS + 1)).tolist()
+        spans = [slice(*ends) for ends in pairwise(edges)]
+        targets = outputs * len(rows) + np.arange(len(rows))
+        yield _Batch(rows, contexts.take(rows, axis=0), spans, targets)
+
+
+def _sum_rows(values: np.ndarray, inputs: np.ndarray, sums: np.ndarray) -> None:
+    """Overwrite each row of ``sums`` with the total of the ``values`` of its input.
+
+    Seen as complex numbers, two floats are added at a time.
+    """
+    cells = _CELL_PAIRS.take(inputs, axis=0).ravel()
+    sums[:] = 0
+    np.add.at(sums.view(np.complex64).ravel(), cells, values.view(np.complex64).ravel())
