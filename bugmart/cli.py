@@ -15,11 +15,13 @@ from bugmart import upkeep
 from bugmart.functions.text import MISSING_MARKERS
 from bugmart.loader import load_corrections, load_folder, load_rows
 from bugmart.model.sql_measures import publish_measures
+from bugmart.model.summarize import TOTAL
 from bugmart.operators.staging import Notation
 from bugmart.plans.catalog import STANDARD_REPORTS, all_jobs
 from bugmart.refresh import refresh_model
 from bugmart.schema import USER
 from bugmart.session import get_session, side_by_side
+from bugmart.slice_store import SliceStore
 from bugmart.sources.claims import ClaimLostError
 from bugmart.sources.dump_folder import DumpFolder
 from bugmart.sources.feed import dump_row_stream
@@ -78,6 +80,14 @@ def _refresh(arguments: argparse.Namespace) -> None:
     refresh_model(get_session(), _existing_warehouse(arguments).location, arguments.output_dir)
 
 
+def _slice(arguments: argparse.Namespace) -> None:
+    store = SliceStore(get_session(), arguments.output_dir)
+    store.refresh(_existing_warehouse(arguments))
+    by, where = arguments.by, dict(arguments.where)
+    counts = store.count({"asked": where}, by, TOTAL if by else ())
+    counts.drop("slice_name").show(arguments.rows, truncate=False)
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     spark = get_session().newSession()
     declare_star(spark, arguments.data_dir, arguments.database)
@@ -187,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     superseded = add_command("superseded", _superseded, "list the folders that can be deleted")
     refresh = add_command("refresh", _refresh, "update the wide table and report from the changes")
     reorganize = add_command("reorganize", _reorganize, "lay the whole history out anew")
+    slicing = add_command("slice", _slice, "count a slice exactly, from summaries that are kept up")
 
     _sql_arguments(add_command("sql", _sql, "publish the measures, and run a statement on them"))
     _stream_arguments(stream)
@@ -196,16 +207,32 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--readable", type=int, help="how many states of the facts to keep")
     for command in (load, watch):
         _folder_arguments(command)
-    for command in (load, watch, withdraw, mend, add, correct, superseded, refresh, reorganize):
+    writers = (load, watch, withdraw, mend, add, correct, reorganize)
+    for command in (*writers, superseded, refresh, slicing):
         command.add_argument("warehouse")
         command.add_argument("--database", help="the warehouse's name in the catalog")
     for command in (watch, stream):
         command.add_argument("--every", help='keep running at an interval such as "1 hour"')
     withdraw.add_argument("day", type=datetime.date.fromisoformat, help="its date, as yyyy-MM-dd")
     refresh.add_argument("output_dir")
+    _slice_arguments(slicing)
     return parser
 
 
+def _slice_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("output_dir", help="where the summaries are kept")
+    command.add_argument(
+        "--where",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="ATTRIBUTE=VALUE",
+        help="a member, or a JSON list of members",
+    )
+    command.add_argument("--by", action="append", default=[], help="an attribute to group by")
+    command.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+
 def _sql_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("data_dir")
     command.add_argument("statement", nargs="?", default="TABLE published_measures")

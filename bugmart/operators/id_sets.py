@@ -44,6 +44,22 @@ def as_sets(
     return lists.unionByName(bitmaps, allowMissingColumns=True)
 
 
+def reconciled(
+    sets: DataFrame, keep: Keep = materialize, bitmap_ids: int = BITMAP_IDS
+) -> DataFrame:
+    """The stored rows of several calls of ``as_sets``, as if one call had made them all.
+
+    The calls can disagree on whether a chunk is crowded, and an id would then be counted both ways.
+    """
+    fill = sets.groupBy("chunk").agg(
+        F.expr(f"sum(coalesce(array_size(positions), {bitmap_ids})) >= {bitmap_ids} AS is_crowded"),
+        F.count("*").alias("sets"),
+    )
+    lists = sets.where("positions IS NOT NULL").drop("is_crowded")
+    judged = lookup(lists, keep(fill), "chunk", uses="sets").drop("sets")
+    return sets.where("positions IS NULL").unionByName(judged)
+
+
 def union_sizes(sets: DataFrame, by: Sequence[str]) -> DataFrame:
     """For each group of rows from one call of ``as_sets``, the number ``n_ids`` in their union.
 

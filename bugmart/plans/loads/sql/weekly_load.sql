@@ -1,24 +1,2 @@
--- with: staged_versions, facts
-WITH starts AS (
-    SELECT bug_id, started FROM facts UNION SELECT bug_id, snapshot_date FROM staged_versions
-),
-merged AS (
-    SELECT *, bug_fact_key AS stored_key,
-           (SELECT min(snapshot_date) FROM staged_versions s
-            WHERE s.bug_id = f.bug_id AND s.start_date_id > f.start_date_id
-              AND (f.is_current OR f.end_date_id >= s.start_date_id)) AS cut
-    FROM facts f ANTI JOIN staged_versions USING (bug_id, start_date_id)
-    UNION ALL BY NAME
-    SELECT *, true AS is_current,
-           (SELECT min(started) FROM starts
-            WHERE starts.bug_id = s.bug_id AND started > s.snapshot_date) AS cut
-    FROM staged_versions s
-)
-SELECT bug_id, start_date_id, stored_key,
-       coalesce(strftime(cut - 1, '%Y%m%d')::BIGINT, end_date_id) AS end_date_id,
-       is_current AND cut IS NULL AS is_current, summary, date_submitted_id, date_updated_id,
-       project_name, reporter_name, assignee_name, priority_name, severity_name,
-       reproducibility_name,
-       product_version_name, version_fixed_name, category_name, os_platform, os_name, os_version,
-       view_status_name, status_name, resolution_name
-FROM merged
+-- with: loaded_facts
+SELECT * FROM loaded_facts
