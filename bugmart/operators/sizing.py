@@ -9,6 +9,9 @@ BROADCAST_ROWS = 1_000_000
 _UNCOUNTED_BYTES = 1024 * 1024
 _MORE_THAN_ALL_TASKS = 10**8
 _TASK_GROUPS = 128
+# Spark gives a scan task at least 4 MB, and no common writer makes a row group of over 1 GB.
+_LEAST_TASK_BYTES = 4 * 1024 * 1024
+_MOST_GROUP_BYTES = 1024 * 1024 * 1024
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -28,6 +31,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= _UNCOUNTED_BYTES or table.count() <= BROADCAST_ROWS
 
 
+def scans_within(table: DataFrame, tasks: int) -> bool:
+    """Whether a scan of a stored table gives rows to no more than ``tasks`` tasks.
+
+    Spark cuts a file by bytes, but a row group goes whole to one of the pieces. So where sizes and
+    files leave the answer open, the tasks with rows are counted, which reads only the footers.
+    """
+    size = estimated_bytes(table)
+    if size < tasks * _LEAST_TASK_BYTES:
+        return True
+    if size >= tasks * _MOST_GROUP_BYTES or len(table.inputFiles()) > tasks:
+        return False
+    return table.select(F.spark_partition_id()).distinct().count() <= tasks
+
+
 def task_group() -> Column:
     """Which of a fixed number of groups a row's task belongs to.
 

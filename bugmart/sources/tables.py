@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bugmart.functions.text import sql_list
 from bugmart.model.star import Star
-from bugmart.operators.sizing import estimated_bytes
+from bugmart.operators.sizing import estimated_bytes, scans_within
 from bugmart.schema import (
     DIMENSIONS,
     FACT_TABLE,
@@ -36,8 +36,7 @@ TABLE_TYPES = {
     },
 }
 
-# Spark gives a scan task at least 4 MB, which as compressed text is seconds of cleaning.
-_SCAN_TASK_BYTES = 4 * 1024 * 1024
+# A scan task's megabytes of compressed text would be seconds of cleaning.
 _WORK_TASK_BYTES = 128 * 1024
 
 
@@ -49,14 +48,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table for costly work on each row, such as cleaning or parsing.
 
-    A table so small that its scan would leave most cores idle is dealt out by row number. Larger
-    ones are read as they are.
+    A table with so few bytes or row groups that its scan would leave most cores idle is dealt out
+    by row number. Others are read as they are.
     """
     rows = read_table(spark, data_dir, name)
-    size = estimated_bytes(rows)
-    scan_tasks = size // _SCAN_TASK_BYTES + 1
-    tasks = min(size // _WORK_TASK_BYTES, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, "_metadata.row_index") if tasks >= 4 * scan_tasks else rows
+    tasks = min(estimated_bytes(rows) // _WORK_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    is_narrow = scans_within(rows, tasks // 4)
+    return rows.repartition(tasks, "_metadata.row_index") if is_narrow else rows
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
