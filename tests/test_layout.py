@@ -6,12 +6,14 @@ import datetime as dt
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bugmart import loader, upkeep
 from bugmart.model.measures import HISTORY_ROWS
 from bugmart.model.sql_measures import publish_measures
+from bugmart.operators import sizing
 from bugmart.operators.staging import stage_rows
 from bugmart.operators.versioning import backfill
 from bugmart.plans.loads.storage import reorganize_fact_storage
@@ -120,6 +122,36 @@ def test_loads_in_buckets_give_the_rows_of_a_single_load(
     assert rows_of(in_steps) == rows_of(weekly_load(spark, awkward_dir))
 
 
+def test_the_quarantine_is_rewritten_only_when_one_of_its_files_comes_again(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    table = loader.quarantine(warehouse)
+
+    def load_unreadable(day, *summaries):
+        load(warehouse, [raw_row(None, f"2025-{day}", summary=text) for text in summaries])
+
+    load_unreadable("10-06", "first", "first")
+    oldest = table.folders().keys()
+    load(warehouse, week("10-13", [1]))
+    assert table.folders().keys() == oldest
+    load_unreadable("10-20", "second")
+    assert table.folders().keys() > oldest
+    assert rows_of(table.read(), "summary") == [("first",), ("first",), ("second",)]
+    load_unreadable("10-06", "resent")
+    assert rows_of(table.read(), "summary") == [("resent",), ("second",)]
+
+
+@pytest.mark.parametrize(("group_rows", "is_narrow"), [(100_000, True), (5_000, False)])
+def test_a_scan_is_only_as_wide_as_its_row_groups(
+    spark, settings, monkeypatch, tmp_path, group_rows, is_narrow
+):
+    monkeypatch.setattr(sizing, "_LEAST_TASK_BYTES", 50_000)
+    settings({"spark.sql.files.maxPartitionBytes": "50000"})
+    path = str(tmp_path / "numbers.parquet")
+    pq.write_table(spark.range(100_000).toArrow(), path, row_group_size=group_rows)
+    assert sizing.scans_within(spark.read.parquet(path), 2) == is_narrow
+    assert not sizing.scans_within(spark.read.parquet(path).limit(0), 0)
+
+
 def test_an_overfull_bucket_is_spread_instead(spark, writes, monkeypatch, tmp_path):
     monkeypatch.setattr(fact_revision, "MOST_TASK_ROWS", 30)
     warehouse = Warehouse(spark, str(tmp_path))
