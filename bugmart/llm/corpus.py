@@ -8,11 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bugmart.operators.sizing import estimated_bytes
+from bugmart.operators.sizing import estimated_bytes, scans_within
 from bugmart.session import changed_settings
 from bugmart.storage import Keep, scratch
 
-_SCAN_TASK_BYTES = 4 * 1024 * 1024
 _WORK_TASK_BYTES = 512 * 1024
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -28,11 +27,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal out a table so small that its scan would leave most cores idle."""
+    """Deal out a table with so few bytes or row groups that its scan leaves most cores idle."""
     size = estimated_bytes(docs)
     tasks = min(size // _WORK_TASK_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
-    scan_tasks = size // _SCAN_TASK_BYTES + 1
-    return docs.repartition(tasks, "doc_id") if tasks >= 2 * scan_tasks else docs
+    return docs.repartition(tasks, "doc_id") if scans_within(docs, tasks // 2) else docs
 
 
 def fold(doc_id: str, folds: int) -> Column:
