@@ -11,7 +11,7 @@ import xxhash
 
 from bugmart.llm import jobs, masked_lm
 from bugmart.llm.corpus import read_documents
-from bugmart.llm.window_network import CLASSES, INPUTS, SIDE_WORDS, WindowNetwork
+from bugmart.llm.window_network import CLASSES, GROUPS, INPUTS, SIDE_WORDS, WindowNetwork
 from tests.llm import plain
 
 
@@ -46,6 +46,29 @@ def test_the_chances_of_all_classes_add_up_to_one(network):
     assert np.exp(network.log_probabilities(contexts, np.arange(CLASSES))).sum() == pytest.approx(1)
 
 
+def test_a_class_is_as_likely_as_its_group_times_its_share_of_that_group(network):
+    def softmax(logits):
+        return np.exp(logits) / np.exp(logits).sum()
+
+    layers, chance = network._layers, np.random.default_rng(2)
+    contexts = chance.integers(0, INPUTS, (4097, 2 * SIDE_WORDS))
+    classes, expected = chance.integers(0, CLASSES, len(contexts)), []
+    for context, member, group in zip(contexts, *np.divmod(classes, GROUPS)):
+        sums = layers.hidden_weights @ layers.embeddings[context].ravel() + layers.hidden_bias[:, 0]
+        hidden = np.append(sums.clip(min=0), 1)
+        of_group = softmax(layers.group_weights @ hidden)[group]
+        expected.append(math.log(of_group * softmax(layers.member_weights[group] @ hidden)[member]))
+    assert network.log_probabilities(contexts, classes) == pytest.approx(expected, abs=1e-4)
+
+
+def test_context_tells_where_a_word_that_was_never_seen_takes_a_capital(documents):
+    # Made-up sentences, all of whose words are too rare for a class of their own.
+    texts = [" ".join(f"A{n}{k}-00 b{n}{k}-00 c{n}{k}." for k in range(50)) for n in range(100)]
+    model = masked_lm.train(documents(texts), common_words=100)
+    found = scores(documents(["c. Q-00 r-00 c.", "c. q-00 R-00 c."]), model)
+    assert found[0].pseudo_log_likelihood > found[1].pseudo_log_likelihood + 2
+
+
 def test_the_gradient_is_the_slope_of_the_loss(network):
     contexts, classes = np.array([[1, 2, 2, 3], [3, 9, 1, 1]]), np.array([5, 77])
     gradient = network.gradient(contexts, classes)
