@@ -11,15 +11,15 @@ import math
 import sys
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bugmart.operators.lookup import lookup
-from bugmart.storage import materialize
+from bugmart.storage import materialize, scratch_folder
 
 HASHED_FEATURES = 1 << 14
 _LARGEST_EXPONENT = math.floor(math.log(sys.float_info.max))
@@ -38,7 +38,8 @@ def with_probability(rows: DataFrame, label: Column, keys: Sequence[str], output
         family="binomial", regParam=PENALTY / size, standardization=False, tol=1e-4
     ).fit(training)
     chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(features).select(*rows.columns, chance.alias(output))
+    scored = _without_summary(rows.sparkSession, model).transform(features)
+    return scored.select(*rows.columns, chance.alias(output))
 
 
 def with_duration(rows: DataFrame, label: Column, keys: Sequence[str], output: str) -> DataFrame:
@@ -87,6 +88,19 @@ def with_text_class(rows: DataFrame, label: Column, text: str, output: str) -> D
     )
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model, saved and loaded again so that it can be sent to tasks.
+
+    A model that was just fitted holds the session in its training summary, and a session cannot be
+    serialised once it has served an ``Observation``, as it does in every load.
+    """
+    with scratch_folder(spark) as folder:
+        model.write().session(spark).save(folder)
+        return LogisticRegressionModel.read().session(spark).load(folder)
+
+
 def _word_weights(mentions: DataFrame, classes: Sequence[int]) -> DataFrame:
     """For each ``word`` and class, how surprising the word would be in all the other classes."""
     per_class = F.map_from_entries(F.collect_list(F.struct("_class", "count")))

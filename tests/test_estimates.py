@@ -9,10 +9,11 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from bugmart.functions.text import MISSING_MARKERS
-from bugmart.operators.learning import with_text_class
+from bugmart.operators.learning import with_probability, with_text_class
 from bugmart.plans.insights import predictions, sketches
 from bugmart.sources.tables import read_star
 from tests.builders import fact, table_rows, write_tables
@@ -156,3 +157,11 @@ def test_models_cope_with_degenerate_training_sets(spark, tmp_path, bug_ids, exp
     for model, value in zip(MODELS, expected):
         predicted = [row[-1] for row in model(spark, data_dir).collect()]
         assert predicted == pytest.approx([value] * len(bug_ids))
+
+
+def test_probabilities_are_given_in_a_session_that_has_observed_a_job(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = spark.range(200).selectExpr("id % 2 AS kind")
+    scored = with_probability(rows, F.col("kind") == 1, ["kind"], "chance")
+    (_, low), (_, high) = rows_of(scored.distinct())
+    assert 0 < low < 0.5 < high < 1
