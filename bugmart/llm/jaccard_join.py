@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,8 +72,10 @@ def similar_groups(
     exact = _as_fraction(threshold)
     with working_storage(docs.sparkSession) as keep:
         described, distinct, entries, sets = _indexed(docs, width, exact, keep)
-        merges = _merges(entries, sets, exact, keep)
-        labelled = reduce(_relabelled, merges, distinct.withColumn("component", F.col("doc_id")))
+        labels = _components(entries, sets, exact, keep).withColumnRenamed("node", "doc_id")
+        labelled = distinct.join(labels, "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")
+        )
         grouped = keep(labelled.where("n > 1 OR component != doc_id").drop("doc_id", "size"))
         return materialize(
             lookup(described, grouped, "digest").selectExpr(
@@ -133,25 +134,25 @@ def _indexed(docs: DataFrame, width: int, threshold: Fraction, keep: Keep) -> _I
     return _Index(described, distinct, entries, sets)
 
 
-def _merges(
-    entries: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep
-) -> list[DataFrame]:
-    """Tables that, applied in turn, map each set's id to the least id of its component.
+def _components(entries: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
+    """The id of each set that has a link, as ``node``, with the least id of its ``component``.
 
     Rounds of leaders go on while they pay. The last round verifies all pairs that are left.
     """
-    merges, pairs_before = [], math.inf
+    unlinked = entries.selectExpr("doc_id AS node", "component").limit(0)
+    labels, pairs_before = unlinked, math.inf
     while True:
         count, pairs = entries.agg(F.count("*"), F.sum(F.col("outsiders").cast("double"))).first()
         if not count:
-            return merges
+            return labels
         is_last = pairs <= _PAIRS_PER_ENTRY * count or pairs > pairs_before / 2
         candidates = _all_pairs(entries, threshold) if is_last else _leader_pairs(entries)
         links = keep(_verified(keep(candidates), sets, threshold).select("src", "dst"))
-        merges.append(component_labels(links, keep))
+        merged = component_labels(links, keep)
+        labels = merged if labels is unlinked else keep(_followed_by(labels, merged))
         if is_last:
-            return merges
-        entries = _undecided(keep(_relabelled(entries, merges[-1])), threshold, keep)
+            return labels
+        entries = _undecided(keep(_relabelled(entries, merged)), threshold, keep)
         pairs_before = pairs
 
 
@@ -253,6 +254,11 @@ def _is_enough(
     return shared * (whole + part) >= (size + other_size) * part
 
 
+def _followed_by(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """The ``labels`` after a further merge, and those of the sets that it is the first to link."""
+    return _relabelled(labels, merged).unionByName(merged.join(labels, "node", "left_anti"))
+
+
 def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
     found = lookup(rows, merged.toDF("component", "merged"), "component")
     return found.withColumn("component", F.coalesce("merged", "component")).drop("merged")

@@ -141,3 +141,20 @@ def test_an_empty_table_and_an_impossible_threshold(documents):
 def test_the_job_equals_a_comparison_of_all_pairs(spark, sample_dir, sample):
     expected = plain.jaccard_groups({doc["doc_id"]: doc["text"] for doc in sample("documents")})
     assert grouped(jobs.jaccard_components(spark, sample_dir)) == expected
+
+
+def test_sets_without_a_link_are_not_relabelled_by_any_merge(documents, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_PAIRS_PER_ENTRY", 0)
+    chain = [numbered(start, start + 58) for start in range(0, 80, 2)]
+    texts = [*chain, *(numbered(1000 * n, 1000 * n + 20) for n in range(1, 30))]
+    relabelled, relabel = [], jaccard_join._relabelled
+
+    def noting(rows, merged):
+        ids = rows.withColumnRenamed("node", "doc_id").select("doc_id")
+        relabelled.extend(doc_id for (doc_id,) in ids.collect())
+        return relabel(rows, merged)
+
+    monkeypatch.setattr(jaccard_join, "_relabelled", noting)
+    found = grouped(jaccard_join.similar_groups(documents(texts)))
+    assert found == plain.jaccard_groups(dict(enumerate(texts)))
+    assert max(relabelled) < len(chain)
