@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,12 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan, _ in scans)
 
 
+def fixed_task_counts(rows: DataFrame) -> set[int]:
+    """The numbers of tasks of those shuffles that Spark may not merge into fewer."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return set(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)))
+
+
 def _scans(step, above: list[str]) -> Iterator[tuple]:
     kind = step.getClass().getSimpleName()
     if kind == "FileSourceScanExec":

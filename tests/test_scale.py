@@ -6,9 +6,12 @@ import re
 
 import pytest
 
+from bugmart.operators.sizing import estimated_bytes
 from bugmart.plans.catalog import all_jobs
 from bugmart.plans.definitions import definition_of
+from bugmart.sources.tables import read_star
 from tests.comparing import assert_matches_sql
+from tests.plans import fixed_task_counts
 
 JOBS = all_jobs()
 REPORTS = [name for name, job in JOBS.items() if re.search("reports|lifecycle", job.__module__)]
@@ -82,3 +85,20 @@ def test_top_lists_are_cut_before_their_shuffle(plan):
 def test_results_are_the_same_when_no_table_fits_a_broadcast(spark, settings, awkward_dir, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(JOBS[name](spark, awkward_dir), definition_of(JOBS[name]), awkward_dir)
+
+
+@pytest.fixture
+def a_task_for_each_copy(spark, awkward_dir, monkeypatch):
+    """Let a task group as many bytes as the facts have, even where that leaves cores idle."""
+    size = estimated_bytes(read_star(spark, awkward_dir).facts)
+    monkeypatch.setattr("bugmart.operators.sizing.GROUPED_BYTES", size)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+
+
+@pytest.mark.usefixtures("a_task_for_each_copy")
+def test_a_cube_takes_tasks_for_all_its_levels(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("bugmart.plans.reports.exploration.publish", lambda rows, *_: rows)
+    job = JOBS["slice_and_dice_cube"]
+    cube = job(spark, awkward_dir)
+    assert fixed_task_counts(cube) == {16}
+    assert_matches_sql(cube, definition_of(job), awkward_dir)
