@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from bugmart.functions.dates import date_key, key_before, key_date
 from bugmart.functions.text import sql_list
 from bugmart.operators.foreign_keys import FOREIGN_KEYS, key_usage, member_keys
+from bugmart.operators.sizing import dealt_for_copies
 from bugmart.operators.versioning import VERSION_KEY, timeline
-from bugmart.schema import NAME_DIMENSIONS, NAME_ROLES, UNKNOWN_KEY, Role, roles_of
+from bugmart.schema import NAME_DIMENSIONS, NAME_KEYS, NAME_ROLES, UNKNOWN_KEY, Role, roles_of
 from bugmart.sources.tables import read_star
 
 
@@ -45,23 +46,33 @@ def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     # Dimensions go by their position until the counts are in, which is much faster than by name.
     positions = F.lit([NAME_DIMENSIONS.index(role.dimension) for role in NAME_ROLES])
     names = F.lit([dimension.name for dimension in NAME_DIMENSIONS])
-    usage = (
-        star.facts.select(
-            F.expr("IF(is_current, bug_id, NULL) AS current_bug"),
-            "start_date_id",
-            F.posexplode(F.array(*map(_unless_in_earlier_role, NAME_ROLES))).alias("role", "key"),
-        )
-        .groupBy(F.get(positions, "role").alias("position"), F.col("key").alias("member_id"))
-        .agg(
-            F.count("*").alias("history_rows"),
-            F.count_distinct("current_bug").alias("current_bugs"),
-            F.max("start_date_id").alias("last_start_date_id"),
-        )
-        .withColumn("dimension", F.get(names, "position"))
+    member = ("position", "member_id")
+
+    def uses(facts: DataFrame, column: str) -> DataFrame:
+        keys = F.posexplode(F.array(*map(_unless_in_earlier_role, NAME_ROLES)))
+        per_role = facts.select(column, keys.alias("role", "member_id"))
+        return per_role.select(F.get(positions, "role").alias("position"), "member_id", column)
+
+    history = (
+        uses(star.facts, "start_date_id")
+        .groupBy(*member)
+        .agg(F.count("*").alias("history_rows"), F.max("start_date_id").alias("last_start_date_id"))
+    )
+    # A scan task would have to hold each of its bugs once per role, so those pairs are dealt out
+    # first. Repeated rows go before that, as they would all meet in one task.
+    current = star.current().facts.select("bug_id", *NAME_KEYS).distinct()
+    bugs = (
+        dealt_for_copies(uses(current, "bug_id"), [*member, "bug_id"], star.facts, len(NAME_ROLES))
+        .groupBy(*member)
+        .agg(F.count_distinct("bug_id").alias("current_bugs"))
+    )
+    usage = history.join(bugs, list(member), "left").withColumn(
+        "dimension", F.get(names, "position")
     )
     return (
         member_keys(star.tables(NAME_DIMENSIONS))
-        .join(usage.drop("position"), ["dimension", "member_id"], "left")
+        .join(usage, ["dimension", "member_id"], "left")
+        .select("dimension", "member_id", "history_rows", "current_bugs", "last_start_date_id")
         .fillna(0, ["history_rows", "current_bugs"])
     )
 

@@ -102,3 +102,11 @@ def test_a_cube_takes_tasks_for_all_its_levels(spark, awkward_dir, monkeypatch):
     cube = job(spark, awkward_dir)
     assert fixed_task_counts(cube) == {16}
     assert_matches_sql(cube, definition_of(job), awkward_dir)
+
+
+@pytest.mark.usefixtures("a_task_for_each_copy")
+def test_member_usage_takes_tasks_for_all_roles_of_a_bug(spark, awkward_dir):
+    job = JOBS["dimension_member_usage"]
+    usage = job(spark, awkward_dir)
+    assert fixed_task_counts(usage) == {13}
+    assert_matches_sql(usage, definition_of(job), awkward_dir)
