@@ -7,6 +7,8 @@ import datetime as dt
 
 import pytest
 
+from bugmart.loader import screened
+from bugmart.operators import staging
 from bugmart.operators.staging import find_rejected, stage_rows
 from bugmart.plans.ingest.staging import quarantine_dump_rows
 from bugmart.schema import FIELDS, STAGED_KEY
@@ -104,3 +106,32 @@ def test_an_export_is_standard_csv_with_each_row_once_however_often_it_runs(
     assert sorted(found) == [(f"snapshot={day}", text) for day, text in expected]
     (undated,) = tmp_path.glob("snapshot=2025-10-06/*.csv")
     assert '""' not in undated.read_text()
+
+
+@pytest.fixture
+def mostly_lone(spark):
+    """300 bugs in one snapshot, of which three have a second row, and rows that have faults."""
+    second = [raw_row(1), raw_row(2, summary="Other"), raw_row(3, os="x" * 101)]
+    faulty = [raw_row(None), raw_row(4, "2025-11-31"), raw_row(300, os="x" * 101)]
+    return frame(spark, "dump_rows", [*map(raw_row, range(300)), *second, *faulty])
+
+
+def test_a_load_compares_only_rows_that_share_their_bug_and_date(mostly_lone, monkeypatch):
+    expected, compared, collapse = rows_of(stage_rows(mostly_lone)), [], staging.collapse
+
+    def noting(cleaned):
+        compared.extend(rows_of(cleaned, "bug_id"))
+        return collapse(cleaned)
+
+    monkeypatch.setattr(staging, "collapse", noting)
+    with screened(mostly_lone) as rows:
+        assert rows_of(rows.staged) == expected
+    assert compared == [(1,), (1,), (2,), (2,), (3,), (3,)]
+
+
+def test_a_load_stages_the_same_rows_with_a_crowded_filter(mostly_lone, monkeypatch):
+    monkeypatch.setattr("bugmart.operators.sifting.FILTER_WORDS", 1)
+    raw = mostly_lone.union(mostly_lone.where("bug_id % 10 = 0"))
+    with screened(raw) as rows:
+        assert rows_of(rows.staged) == rows_of(stage_rows(raw))
+        assert rows_of(rows.rejected) == rows_of(find_rejected(raw))
