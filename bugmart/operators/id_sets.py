@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bugmart.operators.lookup import lookup
@@ -21,6 +21,12 @@ _POSITION_BITS = 15
 # From this many ids on, a chunk is worth a bitmap.
 BITMAP_IDS = 256
 
+# Spark sorts what goes into a bitmap, and sizes tasks by compressed bytes. Ids and bitmaps take
+# many times that in memory, so their tasks are sized by what they will hold.
+TASK_BYTES = 128 * 1024 * 1024
+_LEAST_TASK_BYTES = 4 * 1024 * 1024
+_ID_BYTES, _BITMAP_BYTES = 128, 2**_POSITION_BITS // 8
+
 
 def as_sets(
     rows: DataFrame, by: Sequence[str], keep: Keep = materialize, bitmap_ids: int = BITMAP_IDS
@@ -40,7 +46,11 @@ def as_sets(
         (F.sum(F.size("positions")) >= bitmap_ids).alias("is_crowded"), F.count("*").alias("sets")
     )
     lists = lookup(chunks.where(~is_dense), keep(fill), "chunk", uses="sets").drop("sets")
-    bitmaps = _as_bitmaps(chunks.where(is_dense), [*by, "n_rows"])
+    bitmaps = (
+        _positions(chunks.where(is_dense), by, in_bitmap=F.lit(True))
+        .groupBy(*by, "n_rows", "chunk")
+        .agg(F.bitmap_construct_agg("position").alias("bitmap"))
+    )
     return lists.unionByName(bitmaps, allowMissingColumns=True)
 
 
@@ -65,21 +75,33 @@ def union_sizes(sets: DataFrame, by: Sequence[str]) -> DataFrame:
 
     The rows may have been filtered, copied or given other groups. A group without ids is left out.
     """
-    stored = sets.where("bitmap IS NOT NULL").select(*by, "chunk", "bitmap")
+    in_bitmap = F.expr("bitmap IS NOT NULL OR is_crowded")
+    ids = _positions(sets.select(*by, "chunk", "positions", "bitmap", "is_crowded"), by, in_bitmap)
+    stored_and_listed = F.array(F.bitmap_or_agg("bitmap"), F.bitmap_construct_agg("position"))
     crowded = (
-        stored.union(_as_bitmaps(sets.where("is_crowded"), by))
+        ids.where(in_bitmap)
+        .groupBy(*by, "chunk")
+        .agg(stored_and_listed.alias("bitmaps"))
+        .select(*by, "chunk", F.explode("bitmaps").alias("bitmap"))
         .groupBy(*by, "chunk")
         .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("n_ids"))
     )
-    scattered = _positions(sets.where("NOT is_crowded"), by).distinct()
-    counts = crowded.union(scattered.select(*by, "chunk", F.lit(1)))
+    scattered = ids.where("NOT is_crowded AND position IS NOT NULL")
+    counts = crowded.union(
+        scattered.select(*by, "chunk", "position").distinct().select(*by, "chunk", F.lit(1))
+    )
     return counts.groupBy(*by).agg(F.sum("n_ids").alias("n_ids"))
 
 
-def _positions(lists: DataFrame, by: Sequence[str]) -> DataFrame:
-    return lists.select(*by, "chunk", F.explode("positions").alias("position"))
-
+def _positions(sets: DataFrame, by: Sequence[str], in_bitmap: Column) -> DataFrame:
+    """A row for each ``position`` of a list, and for each other row, in tasks of ``TASK_BYTES``.
 
-def _as_bitmaps(lists: DataFrame, by: Sequence[str]) -> DataFrame:
-    bitmap = F.bitmap_construct_agg("position").alias("bitmap")
-    return _positions(lists, by).groupBy(*by, "chunk").agg(bitmap)
+    A group's chunk lies in one task. So the bitmap for rows that go ``in_bitmap`` is built once,
+    instead of in part by every task, and is not shuffled.
+    """
+    listed = F.sum(F.coalesce(F.array_size("positions") * _ID_BYTES, F.lit(_BITMAP_BYTES)))
+    built = F.approx_count_distinct(F.when(in_bitmap, F.xxhash64(*by, "chunk")))
+    (size,) = sets.select(F.zeroifnull(listed) + 2 * _BITMAP_BYTES * built).first()
+    busy = min(size // _LEAST_TASK_BYTES, sets.sparkSession.sparkContext.defaultParallelism)
+    dealt = sets.repartition(max(-(-size // TASK_BYTES), busy, 1), *by, "chunk")
+    return dealt.withColumn("position", F.explode_outer("positions")).drop("positions")

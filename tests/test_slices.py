@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 
@@ -71,3 +72,19 @@ def test_other_grains_and_counts_equal_the_measures(spark, awkward_dir):
         count_slices(stored, {"new": {"status_name": "new"}})
     with pytest.raises(ValueError, match="not a distinct count"):
         summaries(star, counts={"rate": m.CORRECTION_RATE})
+
+
+def test_unions_take_more_tasks_for_more_ids_and_shuffle_no_partial_bitmap(
+    spark, monkeypatch, capsys
+):
+    def tasks(chunks):
+        ids = spark.range(0, chunks * 32768, 64).selectExpr("id % 5 AS name", "id")
+        united = union_sizes(materialize(as_sets(ids, ["name"])), [])
+        united.explain()
+        plan = capsys.readouterr().out
+        assert not re.search(r"Exchange.*\n.*partial_bitmap", plan)
+        assert rows_of(united) == [(chunks * 512,)]
+        return int(re.search(r"hashpartitioning\(chunk#\w+, (\d+)\)", plan)[1])
+
+    monkeypatch.setattr("bugmart.operators.id_sets.TASK_BYTES", 75_000)
+    assert tasks(12) >= 3 * tasks(3)
