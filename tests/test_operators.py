@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from bugmart.operators.lookup import lookup
+from bugmart.operators.lookup import Lookup, lookup, lookup_all
 from bugmart.operators.numbering import number_rows, with_lane_keys
 from bugmart.operators.ranking import greatest_row, rank_of, top_with_ties, with_count_rank
 from bugmart.operators.sizing import BROADCAST_ROWS, estimated_bytes
@@ -42,6 +42,16 @@ def test_a_lookup_in_a_large_table_spreads_hot_keys(spark, settings, skewed):
     assert largest_task_share(lookup(skewed, table, "key")) < 0.12
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_the_few_keys_asked_of_a_large_table_are_broadcast(spark, settings, skewed, capsys, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    table = spark.range(0, 300_000, 3).selectExpr("id AS key", "-id AS value")
+    found = lookup_all(skewed, [Lookup(table, ["key"], few=True)], how)
+    found.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(found) == rows_of(skewed.join(table, "key", how))
+
+
 def test_a_table_of_small_files_but_many_rows_is_not_broadcast(spark, skewed, capsys):
     table = materialize(spark.range(BROADCAST_ROWS + 1).toDF("key"))
     assert estimated_bytes(table) < 10 * 1024 * 1024
