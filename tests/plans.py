@@ -14,6 +14,12 @@ def steps_above_scans(rows: DataFrame, folder: str) -> list[list[str]]:
     return [above for scan, above in _scans(plan, []) if folder in _first_path(scan)]
 
 
+def columns_scanned(rows: DataFrame, folder: str) -> list[list[str]]:
+    """For each scan of files in ``folder``, the columns that it reads."""
+    scans = (scan for scan, _ in _scans(rows._jdf.queryExecution().executedPlan(), []))
+    return [list(scan.schema().fieldNames()) for scan in scans if folder in _first_path(scan)]
+
+
 def rows_scanned(rows: DataFrame) -> int:
     """Run a query, and tell how many rows its scans took from the files."""
     rows.collect()

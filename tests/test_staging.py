@@ -6,6 +6,7 @@ import csv
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bugmart.loader import screened
 from bugmart.operators import staging
@@ -14,9 +15,12 @@ from bugmart.plans.ingest.staging import quarantine_dump_rows
 from bugmart.schema import FIELDS, STAGED_KEY
 from bugmart.sources.revisions import read_published
 from bugmart.sources.staging_export import read_staging_files, write_staging_files
+from bugmart.sources.tables import read_table
+from bugmart.storage import materialize
 from tests.awkward import SUMMARIES
 from tests.builders import frame, raw_row, write_tables
 from tests.comparing import rows_of
+from tests.plans import columns_scanned
 
 
 def test_values_are_filled_lowered_and_parsed_but_never_trimmed(spark):
@@ -135,3 +139,39 @@ def test_a_load_stages_the_same_rows_with_a_crowded_filter(mostly_lone, monkeypa
     with screened(raw) as rows:
         assert rows_of(rows.staged) == rows_of(stage_rows(raw))
         assert rows_of(rows.rejected) == rows_of(find_rejected(raw))
+
+
+def test_a_load_reads_the_text_of_its_raw_rows_once(spark, awkward_dir, monkeypatch):
+    raw, written, write = read_table(spark, awkward_dir, "dump_rows"), [], DataFrameWriter.parquet
+
+    def noting(writer, folder):
+        written.append(writer._df)
+        write(writer, folder)
+
+    expected = rows_of(stage_rows(raw)), rows_of(find_rejected(raw))
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with screened(raw) as rows:
+        assert (rows_of(rows.staged), rows_of(rows.rejected)) == expected
+        scans = [each for step in (*written, *rows) for each in columns_scanned(step, "dump_rows")]
+    assert sum("summary" in columns for columns in scans) == 1
+
+
+@pytest.mark.parametrize("most_files", [0, 100])
+def test_dating_each_file_once_gives_every_row_its_own_date(spark, monkeypatch, most_files):
+    monkeypatch.setattr(staging, "BROADCAST_FILES", most_files)
+    late, early = dt.datetime(2025, 12, 1, 23, 59), dt.datetime(2025, 12, 2)
+    cases = [
+        ("dump-2025-10-06.csv", late, dt.date(2025, 10, 6)),
+        ("dump-2025-10-06.csv", early, dt.date(2025, 10, 6)),
+        ("dump-2025-10-06.csv", None, dt.date(2025, 10, 6)),
+        ("latest.csv", late, late.date()),
+        ("latest.csv", early, early.date()),
+        ("latest.csv", None, None),
+        ("dump-2025-11-31.csv", late, None),
+        (None, late, None),
+    ]
+    rows = [raw_row(n, file_name=name, fetched_at=at) for n, (name, at, _) in enumerate(cases)]
+    raw = frame(spark, "dump_rows", rows)
+    dated = staging.dated_by_file(raw, materialize(staging.arrivals(raw)))
+    expected = [(n, day) for n, (*_, day) in enumerate(cases)]
+    assert rows_of(dated, "bug_id", "snapshot_date") == expected
